@@ -1,0 +1,60 @@
+"""Small questions to the file system, asked through Hadoop so that any path Spark can read works."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+SUCCESS = "_SUCCESS"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write to `folder` ran to its end."""
+    return exists(spark, f"{folder}/{SUCCESS}")
+
+
+def complete_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The names of the folders in `parent` that were written to the end."""
+    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", parent)
+    system, pattern = _locate(spark, f"{literal}/*/{SUCCESS}")
+    return [status.getPath().getParent().getName() for status in system.globStatus(pattern) or ()]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Leave an empty marker file."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder that does not exist yet, to be removed again when the application ends."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+
+
+def fingerprint(spark: SparkSession, path: str) -> int:
+    """A number that changes when a file under `path` is added, removed or rewritten. No file is read."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return found.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
