@@ -57,3 +57,8 @@ def flag_severity(pct: Column, threshold: Column, rules: FlagRules = FlagRules()
         .when(excess > rules.medium_excess, MEDIUM)
         .when(excess.isNotNull(), LOW)
     )
+
+
+def is_clear_gap(gap: Column, base: Column, rules: FlagRules = FlagRules()) -> Column:
+    """Whether a gap exceeds both base thresholds, the relative one measured on a positive `base` price."""
+    return (base > 0) & (gap > rules.min_gap) & (gap > base * (rules.base_pct / 100))

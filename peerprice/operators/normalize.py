@@ -55,12 +55,3 @@ def normalize_listings(raw: DataFrame, focal: str = Settings.focal) -> DataFrame
     parsed = [expression.alias(name) for name, expression in parsed_fields().items()]
     listings = raw.select(*COPIED, is_operator(focal).alias("is_focal"), *parsed)
     return listings.withColumn("load_factor", load_factor(F.col("total_seats"), F.col("available_seats")))
-
-
-def where_parsed(listings: DataFrame, condition: Column) -> DataFrame:
-    """Filter on parsed fields while parsing each of them only once.
-
-    A plain `where` is pushed below the parsing, which then runs again for every mention of a field,
-    and a file scan cannot use such a filter anyway. Filters on raw columns belong in a plain `where`.
-    """
-    return listings.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")

@@ -30,6 +30,11 @@ def rank_order(rank: str = "search_rank") -> Column:
     return F.struct(F.coalesce(F.col(rank).cast("bigint"), F.lit(2**63 - 1)).alias("rank"), "listing_id")
 
 
+def recency_order() -> Column:
+    """Orders snapshots from oldest to newest, the undated first, and equals by source order."""
+    return F.struct("extracted_at", "listing_id")
+
+
 def dedup_best_rank(listings: DataFrame, keys: Sequence[str] = DEPARTURE) -> DataFrame:
     """The best-ranked snapshot of each departure. Product is not part of a departure's identity."""
     return first_per_group(listings, keys, rank_order())

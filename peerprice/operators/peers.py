@@ -56,13 +56,13 @@ def attach_peer_stats(focal: DataFrame, stats: DataFrame, keys: Sequence[str] =
     return block_join(named, stats, keys, "left").withColumn("pool_size", F.coalesce("pool_size", F.lit(0)))
 
 
-def price_deviation(rows: DataFrame, benchmark: str = "peer_median") -> DataFrame:
-    """Round the peer median and mean to cents, and add the gap to `benchmark` in money and percent.
+def price_deviation(rows: DataFrame) -> DataFrame:
+    """Round the peer median and mean to cents, and add the gap to the median in money and percent.
 
     Each figure is computed from the rounded one before it, so a reader can retrace the table.
     """
-    diff = round_scaled(F.col("focal_price") - F.col(benchmark), 2)
-    pct = round_scaled(divide(F.col("price_diff"), F.col(benchmark)) * 100, 1)
+    diff = round_scaled(F.col("focal_price") - F.col("peer_median"), 2)
+    pct = round_scaled(divide(F.col("price_diff"), F.col("peer_median")) * 100, 1)
     rounded = rows.withColumns({name: round_scaled(F.col(name), 2) for name in ("peer_median", "peer_mean")})
     return rounded.withColumn("price_diff", diff).withColumn("price_diff_pct", pct)
 

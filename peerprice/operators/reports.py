@@ -13,10 +13,9 @@ from peerprice.functions.rules import CRITICAL, FLAGGED, NO_COMPARABLES, TOO_HIG
 from peerprice.keys import DEPARTURE
 from peerprice.operators.flags import filter_flags, flag_against
 from peerprice.operators.matching import band_join, profiles
-from peerprice.operators.normalize import where_parsed
 from peerprice.operators.offers import focal_and_offers
 from peerprice.operators.quantiles import exact_quantiles
-from peerprice.operators.relational import first_per_group, present, stack
+from peerprice.operators.relational import first_per_group, present, stack, where_parsed
 from peerprice.workspace import materialize
 
 # The rows of the stats table, in order.

@@ -48,13 +48,12 @@ class Table:
 
         Keys in `cleared` lose their earlier rows even if `rows` has none for them.
         """
-        stored = self._numbers("_revisions")
-        number = max(stored, default=-1) + 1 if number is None else number
-        if number not in stored:
-            parts = [rows.select(*self.schema.names, F.lit(False).alias("_cleared"))]
-            if cleared is not None:
-                parts.append(cleared.select(*self.keys, F.lit(True).alias("_cleared")))
-            self._write(stack(parts), self._folder("_revisions", number))
+        if number is None:
+            number = max(self._numbers("_revisions"), default=-1) + 1
+        parts = [rows.select(*self.schema.names, F.lit(False).alias("_cleared"))]
+        if cleared is not None:
+            parts.append(cleared.select(*self.keys, F.lit(True).alias("_cleared")))
+        self._write(stack(parts), self._folder("_revisions", number))
         return self._live(self._scan_revisions([number]))
 
     def compact(self) -> None:
@@ -67,10 +66,23 @@ class Table:
         """Whether any write to the table has finished."""
         return files.is_complete(self.spark, self.path) or bool(self._numbers("_revisions"))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def require(self) -> None:
+        """Stop unless the table exists."""
         if not self.exists():
             raise MissingTableError(f"no finished table at {self.path}")
+
+    def mark(self, label: str) -> None:
+        """Label the table's present content, for example with the run that wrote it."""
+        files.touch(self.spark, f"{self.path}/_{label}")
+
+    def is_marked(self, label: str) -> bool:
+        """Whether the table got this label and has been neither replaced nor revised since."""
+        is_whole = files.is_complete(self.spark, self.path) and not self._numbers("_revisions")
+        return is_whole and files.exists(self.spark, f"{self.path}/_{label}")
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        self.require()
         return self.read_before(float("inf"))
 
     def read_before(self, number: float) -> DataFrame:
