@@ -49,6 +49,18 @@ class ListingStore:
         return outcomes.join(self.listings.read(), "listing_id", "left")
 
 
+def load_store(spark: SparkSession, listings_path: str, store_root: str) -> None:
+    """Start a listing store from raw listings."""
+    ListingStore(spark, store_root).load(read_listings(spark, listings_path))
+
+
+def merge_changes(spark: SparkSession, changes_path: str, store_root: str) -> DataFrame:
+    """Merge changes into a listing store, and return the stored listings."""
+    store = ListingStore(spark, store_root)
+    store.merge(read_changes(spark, changes_path))
+    return store.listings.read()
+
+
 def refresh_flags(
     spark: SparkSession, listings_path: str, changes_path: str, output: str, settings: Settings = Settings()
 ) -> DataFrame:

@@ -72,20 +72,26 @@ def run_brief_stage(
     return brief
 
 
-def write_route_briefs(
-    flags: DataFrame, output: str, as_of: dt.date, write: TextFunction = draft_brief, settings: Settings = Settings()
+def run_route_briefs(
+    spark: SparkSession,
+    flags_root: str,
+    output: str,
+    as_of: dt.date,
+    write: TextFunction = draft_brief,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Store one brief per route with a critical flag, in `route_briefs` and as texts in `route_brief_texts`."""
     by = ("route_number",)
-    requests = brief_requests(flag_digest(flags, settings, by), as_of, settings.focal)
+    digests = flag_digest(read_stage(spark, flags_root, "flags"), settings, by)
     # Requests are small but slow to answer, so they are spread by number rather than by size.
-    spread = requests.repartition(flags.sparkSession.sparkContext.defaultParallelism, *by)
-    briefs = write_table(generate_briefs(spread, write), f"{output}/route_briefs")
+    requests = brief_requests(digests, as_of, settings.focal).repartition(spark.sparkContext.defaultParallelism, *by)
+    briefs = write_table(generate_briefs(requests, write), f"{output}/route_briefs")
     write_brief(briefs, f"{output}/route_brief_texts", by)
     return briefs
 
 
-def export_flag_tables(flags: DataFrame, output: str) -> None:
-    """Write `flags`, `stats` and `breakdown` as CSV folders that read back without loss."""
+def export_flag_tables(spark: SparkSession, flags_root: str, output: str) -> None:
+    """Write the stored flags, their stats and their breakdown as CSV folders that read back without loss."""
+    flags = read_stage(spark, flags_root, "flags")
     for name, rows in {"flags": flags, **flag_totals(flags)}.items():
         write_csv(rows, output, name)

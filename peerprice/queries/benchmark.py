@@ -24,6 +24,13 @@ RUN_DATE = dt.date(2025, 9, 29)
 TEXT_FUNCTION_SETTING = "spark.peerprice.textFunction"
 
 
+def _stored_flags(spark: SparkSession, data_dir: str) -> str:
+    """A new output folder that holds the flags table."""
+    output = work_folder(spark, "run")
+    write_stage({"flags": flags(spark, data_dir)}, output)
+    return output
+
+
 def normalize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing with its fields parsed, and junk turned into nulls."""
     return listings(spark, data_dir)
@@ -73,8 +80,8 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) ->
 
 def export_flag_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the flags and their counts as CSV folders, and return the flags as read back."""
-    output = work_folder(spark, "export")
-    stages.export_flag_tables(materialize(flags(spark, data_dir), "flags"), output)
+    output = _stored_flags(spark, data_dir)
+    stages.export_flag_tables(spark, output, output)
     listing = ("route_number", "departure_date", "focal_departure_time", "focal_bus_type")
     return read_csv(spark, output, "flags").select(*FLAG_KEY, *listing, *VERDICT, "load_factor", "is_top_rank")
 
@@ -107,15 +114,14 @@ def critical_flag_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_brief(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
     """Store the flags, run the brief job on them and return the stored brief."""
-    output = work_folder(spark, "run")
-    write_stage({"flags": flags(spark, data_dir)}, output)
+    output = _stored_flags(spark, data_dir)
     return stages.run_brief_stage(spark, output, output, as_of).drop("answer")
 
 
 def route_briefs(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
     """Write and return one brief for each route that has a critical flag."""
-    written = stages.write_route_briefs(flags(spark, data_dir), work_folder(spark, "briefs"), as_of)
-    return written.drop("as_of", "title", "answer")
+    output = _stored_flags(spark, data_dir)
+    return stages.run_route_briefs(spark, output, output, as_of).drop("as_of", "title", "answer")
 
 
 def brief_prose(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:

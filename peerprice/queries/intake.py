@@ -54,10 +54,9 @@ def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the listings, merge the change feed into them and return the stored table."""
-    store = corrections.ListingStore(spark, work_folder(spark, "store"))
-    store.load(raw_listings(spark, data_dir))
-    store.merge(changes(spark, data_dir))
-    return store.listings.read()
+    root = work_folder(spark, "store")
+    corrections.load_store(spark, table_path(data_dir), root)
+    return corrections.merge_changes(spark, table_path(data_dir, "listing_changes"), root)
 
 
 def refresh_flags(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,15 +21,15 @@ _CSV_OPTIONS = {
 
 
 def write_csv(rows: DataFrame, root: str, name: str) -> None:
-    """Replace the CSV folder `name`. Null is written as nothing, and empty text as two quotes."""
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(f"{root}/{name}")
+    """Replace the folder `name`.csv. Null is written as nothing, and empty text as two quotes."""
+    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(f"{root}/{name}.csv")
 
 
 def read_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the CSV copy of a result table back, with every value as it was."""
     # Spark reads two quotes as null unless its marker for null is some text that never occurs.
     reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
-    return reader.schema(STAGE_SCHEMAS[name]).csv(f"{root}/{name}")
+    return reader.schema(STAGE_SCHEMAS[name]).csv(f"{root}/{name}.csv")
 
 
 def write_brief(briefs: DataFrame, path: str, by: Sequence[str] = ()) -> None:
