@@ -29,7 +29,8 @@ def relative_prices(offers: DataFrame) -> DataFrame:
 def all_operator_benchmark(listings: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """Every operator's priced offers, the focal one's too, against comparable offers of all others."""
     offers = best_offers(listings.where(present("operator_name", *MARKET)), rules).where(F.col("price") > 0)
-    offers = materialize(offers, "offers")
+    # Both sides are the whole table, which is far larger in memory than its files suggest.
+    offers = materialize(offers, "offers").hint("merge")
     pairs = band_join(offers, offers, rules.tolerances).where(F.col("operator_name") != F.col("comp_operator"))
     pools = pairs.groupBy("listing_id").agg(F.count("*").alias("pool_size"), F.median("comp_price").alias("peer_median"))
     shown = offers.select("listing_id", "operator_name", *BLOCK, "price")

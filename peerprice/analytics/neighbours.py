@@ -13,7 +13,7 @@ from peerprice.functions.numeric import divide
 from peerprice.keys import MARKET, PROFILE
 from peerprice.operators.components import connected_components
 from peerprice.operators.matching import band_join, pair_deltas, passes, profiles, salted_band_join
-from peerprice.operators.offers import focal_and_offers, split_focal
+from peerprice.operators.offers import focal_and_offers, matchable_rows, split_focal
 from peerprice.operators.relational import block_join, first_per_group, present, stack, top_rows
 from peerprice.workspace import materialize
 
@@ -107,9 +107,7 @@ def competitive_sets(listings: DataFrame, rules: MatchRules = MatchRules()) -> D
 
     Rows with one profile have the same partners, so the graph is one of profiles, not of listings.
     """
-    focal, offers = focal_and_offers(listings, rules)
-    both = stack([focal, offers.withColumn("is_focal", F.lit(False))])
-    members = materialize(both.select("listing_id", "is_focal", *PROFILE), "members")
+    members = materialize(matchable_rows(listings, rules).select("listing_id", "is_focal", *PROFILE), "members")
     nodes = profiles(members, "is_focal")
     links = band_join(*split_focal(nodes), rules.tolerances)
     components = connected_components(links, "profile_id", "comp_profile_id").toDF("profile_id", "set_id")

@@ -15,7 +15,7 @@ from peerprice.operators.flags import judge
 from peerprice.operators.matching import band_join, profiles
 from peerprice.operators.offers import focal_and_offers
 from peerprice.operators.peers import price_deviation
-from peerprice.operators.relational import all_of
+from peerprice.operators.relational import all_of, one_row
 from peerprice.operators.reports import flag_counts
 
 Grid = Mapping[str, Sequence]
@@ -30,7 +30,7 @@ def _for_each(rows: DataFrame, grid: Grid) -> DataFrame:
 
 def _complete(counts: DataFrame, grid: Grid) -> DataFrame:
     """The counts of every combination, zero for those that no row reached."""
-    combinations = _for_each(counts.sparkSession.range(1), grid).drop("id")
+    combinations = _for_each(one_row(counts.sparkSession), grid)
     return combinations.join(counts, list(grid), "left").fillna(0)
 
 

@@ -15,9 +15,9 @@ from peerprice.config import MatchRules, Tolerance
 from peerprice.functions.parsing import minute_of_day
 from peerprice.keys import BLOCK, MARKET, PROFILE
 from peerprice.operators.matching import band_join, gap, profiles
-from peerprice.operators.offers import focal_and_offers, split_focal
+from peerprice.operators.offers import focal_and_offers, matchable_rows, split_focal
 from peerprice.operators.quantiles import exact_quantiles
-from peerprice.operators.relational import block_join, present, stack
+from peerprice.operators.relational import block_join, one_row, present, stack
 from peerprice.workspace import materialize
 
 # The diagnosis is stricter than matching: a narrower rating window, on the unrounded gap.
@@ -82,7 +82,7 @@ def describe_deltas(focal: DataFrame, competitors: DataFrame, tolerances: Sequen
     )
     fractions = {"min": 0.0, **QUARTILES, "max": 1.0}
     described = moments.join(exact_quantiles(histogram, ["gap"], "delta", fractions, weight="pairs"), "gap")
-    gaps = focal.sparkSession.range(1).select(F.explode(F.lit([t.column for t in tolerances])).alias("gap"))
+    gaps = one_row(focal.sparkSession).select(F.explode(F.lit([t.column for t in tolerances])).alias("gap"))
     return gaps.join(described, "gap", "left").fillna({"pair_count": 0}).select("gap", "pair_count", "mean", "std", *fractions)
 
 
@@ -132,9 +132,7 @@ def gap_distribution(counted: DataFrame, rules: MatchRules = STRICT_RULES) -> Da
 
 def _matching_profiles(listings: DataFrame, rules: MatchRules) -> tuple[DataFrame, DataFrame]:
     """The `profiles` of the two sides as the matching job sees them."""
-    focal, offers = focal_and_offers(listings, rules)
-    both = stack([focal, offers.withColumn("is_focal", F.lit(False))])
-    return split_focal(materialize(profiles(both, "is_focal"), "profiles"))
+    return split_focal(materialize(profiles(matchable_rows(listings, rules), "is_focal"), "profiles"))
 
 
 def route_match_funnel(listings: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:

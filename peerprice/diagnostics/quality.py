@@ -38,11 +38,11 @@ def with_problems(raw: DataFrame) -> DataFrame:
         "duration": parsed["duration"] > 0,
         "seats": load_factor(parsed["total_seats"], parsed["available_seats"]).between(0, 1),
     }
-    broken = F.array_compact(F.array(*[F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items()]))
+    broken = F.concat_ws(",", *[F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items()])
     return (
         raw.withColumn("_parsed", F.struct(*[value.alias(name) for name, value in parsed_fields().items()]))
         .withColumn("problems", broken)
-        .withColumn("problems", F.when(F.size("problems") > 0, F.col("problems")))
+        .withColumn("problems", F.when(F.col("problems") != "", F.split("problems", ",")))
         .drop("_parsed")
     )
 

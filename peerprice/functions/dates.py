@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from peerprice.functions.numeric import finite
+from peerprice.functions.parsing import clock_text
 
 # The spellings of a date in delivered files, and the one shown to readers.
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "dd MMM yyyy")
@@ -22,6 +23,10 @@ MINUTES_PER_DAY = 24 * 60
 SECONDS_PER_DAY = MINUTES_PER_DAY * 60
 
 
+def _start_of_1970() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def _shape(date_format: str) -> str:
     """A pattern for text of the format's shape, which spares other text a slow, failing parse."""
     return "^" + re.sub("[A-Za-z]+", "[0-9A-Za-z]+", re.escape(date_format.replace("'", ""))) + r"\z"
@@ -49,10 +54,7 @@ def delivered_date(text: Column) -> Column:
 def fraction_to_time(fraction: Column) -> Column:
     """'HH:MM:SS' for a spreadsheet day fraction, to the nearest second. Whole days are dropped."""
     second = F.pmod(F.floor(finite(fraction) % 1 * SECONDS_PER_DAY + 0.5), F.lit(SECONDS_PER_DAY))
-    return F.when(
-        second.isNotNull(),
-        F.format_string("%02d:%02d:%02d", F.floor(second / 3600), F.floor(second / 60) % 60, second % 60),
-    )
+    return clock_text(_start_of_1970() + F.make_dt_interval(secs=second))
 
 
 def display_date(date: Column) -> Column:
@@ -62,7 +64,7 @@ def display_date(date: Column) -> Column:
 
 def epoch_seconds(timestamp: Column) -> Column:
     """Seconds from the start of 1970 to a zoneless timestamp, as a double."""
-    elapsed = timestamp - F.lit("1970-01-01").cast("timestamp_ntz")
+    elapsed = timestamp - _start_of_1970()
     return elapsed.cast("decimal(19,6)").cast("double")
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from peerprice.functions.numeric import finite
 
-# A bare cast is too lenient: it reads '1d', 'nan' and '0x1p3' as numbers.
-_NUMBER = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# A bare cast reads '1d', 'nan' and '0x1p3' as numbers. Given only these characters, it is strict.
+_NUMBER = r"^[-+.0-9eE ]++\z"
 _HOUR_AND_MINUTE = r"^ *+[+-]?+[0-9]++ *+: *+[+-]?+[0-9]++ *+"
 _DIGIT_RUN = r"(?<![0-9])[0-9]++"
 
@@ -30,7 +30,8 @@ def whole_number(value: Column) -> Column:
 
 def indicator(value: Column) -> Column:
     """True for the number 1 and for a true boolean. Everything else, the text 'true' too, is false."""
-    return _numeric_only(value).try_cast("double").eqNullSafe(1.0)
+    is_usual_spelling = value.cast("string").eqNullSafe("1.0")
+    return is_usual_spelling | _numeric_only(value).try_cast("double").eqNullSafe(1.0)
 
 
 def parse_rank(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from peerprice.config import MatchRules
 from peerprice.keys import DEPARTURE
-from peerprice.operators.relational import first_per_group
+from peerprice.operators.relational import first_per_group, stack, where_parsed
 
 # What matching needs to know about an offer besides its departure.
 OFFER_FIELDS = ("listing_id", "product", "search_rank", "dep_min", "duration", "rating", "reviews", "price")
@@ -22,7 +22,7 @@ def split_focal(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def require_reviews(listings: DataFrame, minimum: float) -> DataFrame:
     """Rows with at least `minimum` reviews, whose rating can be trusted. An unknown count fails."""
-    return listings.where(F.col("reviews") >= minimum)
+    return where_parsed(listings, F.col("reviews") >= minimum)
 
 
 def rank_order(rank: str = "search_rank") -> Column:
@@ -57,3 +57,9 @@ def focal_and_offers(
     """Every focal snapshot, whatever its reviews, and the competitors' `best_offers`."""
     focal, competitors = split_focal(listings)
     return focal, best_offers(competitors, rules, by, carry)
+
+
+def matchable_rows(listings: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+    """The `focal_and_offers` as one table, told apart by `is_focal`."""
+    focal, offers = focal_and_offers(listings, rules)
+    return stack([focal, offers.withColumn("is_focal", F.lit(False))])

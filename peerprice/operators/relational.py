@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # `salt_sides` broadcasts at most this many keys. Lesser ones are joined unsalted, with the same result.
@@ -38,6 +38,18 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share rows among all cores, for work that is slow per row. Spark would size the tasks by bytes."""
+    spark = rows.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, to explode lists of settings from."""
+    return spark.range(1, numPartitions=1).drop("id")
+
+
 def select_output(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Keep those of `columns` that exist, in that order."""
     existing = set(rows.columns)

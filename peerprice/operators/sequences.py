@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,22 +13,21 @@ from peerprice.workspace import materialize
 
 
 def running_totals(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]) -> DataFrame:
-    """Add, under each name, the sum of its amount over this and all earlier rows of the whole table.
+    """Add, under each name, the sum of a whole-number amount over this and all earlier rows of the table.
 
     The table is cut into ranges of `order`, which must have no ties. Each range is summed by its own
-    task and shifted by the totals of the ranges before it, a table of one row per shuffle partition.
+    task and shifted by the totals of the ranges before it, which are one number per shuffle partition.
     """
     ranges = rows.withColumns(dict(amounts)).repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     ranges = materialize(ranges, "ranges")
-    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (
-        ranges.groupBy("_range")
-        .agg(*[F.sum(name).alias(name) for name in amounts])
-        .select("_range", F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts]).alias("_shift"))
-    )
+    sums = {row["_range"]: row for row in ranges.groupBy("_range").agg(*[F.sum(n).alias(n) for n in amounts]).collect()}
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.sum(name).over(so_far) + F.coalesce(F.col("_shift")[name], F.lit(0)) for name in amounts}
-    return ranges.join(F.broadcast(shifts), "_range").withColumns(totals).drop("_range", "_shift")
+
+    def total(name: str) -> Column:
+        per_range = [sums[index][name] if index in sums else 0 for index in range(max(sums, default=0))]
+        return F.sum(name).over(so_far) + F.lit([0, *accumulate(per_range)])[F.col("_range")]
+
+    return ranges.withColumns({name: total(name) for name in amounts}).drop("_range")
 
 
 def time_slice(time: str) -> Column:

@@ -17,7 +17,6 @@ from peerprice.plans.stages import run_brief_stage, run_flagging_stage, run_simi
 from peerprice.prose import draft_brief
 from peerprice.sources import files
 from peerprice.sources.stages import STAGE_SCHEMAS, read_stage, stage_table
-from peerprice.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -73,9 +72,9 @@ def run_daily(
 
 def output_counts(spark: SparkSession, output: str) -> DataFrame:
     """The number of rows in each result table under `output`, 0 for a table that was not written."""
-    tables = {name: stage_table(spark, output, name) for name in STAGE_SCHEMAS}
-    stored = {name: table.read() if table.exists() else no_rows(spark, table.schema) for name, table in tables.items()}
-    return stack(rows.agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count")) for name, rows in stored.items())
+    count = F.count("*").alias("row_count")
+    tables = {name: stage_table(spark, output, name).read_or_empty() for name in STAGE_SCHEMAS}
+    return stack(rows.agg(F.lit(name).alias("output_name"), count) for name, rows in tables.items())
 
 
 def run_from_workbooks(

@@ -13,9 +13,10 @@ from peerprice.analytics.timelines import price_periods, with_run_date
 from peerprice.config import Settings
 from peerprice.operators.flags import flag_listings
 from peerprice.operators.normalize import normalize_listings
+from peerprice.operators.relational import one_row
 from peerprice.sources.listings import read_listings
 from peerprice.sources.schemas import DATE, FLAGS, schema
-from peerprice.sources.tables import Table, no_rows, write_table
+from peerprice.sources.tables import Table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -47,8 +48,8 @@ def backfill_daily_runs(
         step = days[start : start + days_per_step]
         log.info("judging %d day(s) from %s to %s", len(step), step[0], step[-1])
         flags = flag_listings(listings.where(F.col("run_date").isin(step)), settings, by=["run_date"])
-        history.revise(flags, cleared=spark.range(1).select(F.explode(F.lit(step)).alias("run_date")))
-    return history.read() if history.exists() else no_rows(spark, history.schema)
+        history.revise(flags, cleared=one_row(spark).select(F.explode(F.lit(step)).alias("run_date")))
+    return history.read_or_empty()
 
 
 def build_price_history(spark: SparkSession, listings_path: str, output: str) -> DataFrame:

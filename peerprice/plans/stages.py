@@ -13,6 +13,7 @@ from peerprice.operators.matching import match_comparables
 from peerprice.operators.normalize import normalize_listings
 from peerprice.operators.offers import split_focal
 from peerprice.operators.peers import peer_stats, summarize
+from peerprice.operators.relational import spread
 from peerprice.operators.reports import flag_breakdown, flag_stats
 from peerprice.prose import draft_brief
 from peerprice.sources import files
@@ -83,10 +84,9 @@ def run_route_briefs(
     """Store one brief per route with a critical flag, in `route_briefs` and as texts in `route_brief_texts`."""
     by = ("route_number",)
     digests = flag_digest(read_stage(spark, flags_root, "flags"), settings, by)
-    # Requests are small but slow to answer, so they are spread by number rather than by size.
-    requests = brief_requests(digests, as_of, settings.focal).repartition(spark.sparkContext.defaultParallelism, *by)
+    requests = spread(brief_requests(digests, as_of, settings.focal), *by)
     briefs = write_table(generate_briefs(requests, write), f"{output}/route_briefs")
-    write_brief(briefs, f"{output}/route_brief_texts", by)
+    write_brief(spread(briefs, *by), f"{output}/route_brief_texts", by)
     return briefs
 
 

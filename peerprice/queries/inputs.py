@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerprice.operators.flags import flag_listings
 from peerprice.operators.normalize import normalize_listings
+from peerprice.sources.inbox import read_archive
 from peerprice.sources.listings import read_changes, read_listings
 
 # The short form of a flag row: the price, its benchmark and the verdict.
@@ -40,4 +41,4 @@ def changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deliveries(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The archive of delivered files `workbooks` or `csv_exports`, one row per file."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_archive(spark, table_path(data_dir, name))

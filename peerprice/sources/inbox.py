@@ -13,7 +13,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerprice.operators.relational import spread
 from peerprice.sources import files
+from peerprice.sources.schemas import require_columns
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -44,6 +46,13 @@ def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     return describe_files(found.unionByName(empty, allowMissingColumns=True))
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """Deliveries that were archived as the rows of a Parquet table, shared among all cores."""
+    archive = spark.read.parquet(path)
+    require_columns(archive, ("file_id", "file_name", "received_at", "content"), path)
+    return spread(archive, "file_id")
+
+
 def restore_inbox(deliveries: DataFrame, inbox: str) -> str:
     """Write archived deliveries back into a folder, one file each, and return the folder.
 

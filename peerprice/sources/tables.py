@@ -83,6 +83,10 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows."""
         self.require()
+        return self.read_or_empty()
+
+    def read_or_empty(self) -> DataFrame:
+        """The current rows, none if nothing has been stored yet."""
         return self.read_before(float("inf"))
 
     def read_before(self, number: float) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
 
 from peerprice.functions.dates import delivered_date, fraction_to_time, serial_to_date
 from peerprice.functions.parsing import coerce_numeric, indicator, whole_number
@@ -35,7 +34,8 @@ OK, EMPTY, MISSING_HEADERS, UNREADABLE = "ok", "empty", "missing_headers", "unre
 
 _ROWS_PER_BATCH = 5_000
 _REPORT = schema(file_name=STRING, sheet_name=STRING, missing_headers=STRING, error=STRING, rows=BIGINT, last_row=INT)
-_DECODED = schema(file_id=BIGINT, row_no=INT, kinds=ArrayType(STRING), values=ArrayType(STRING), report=_REPORT)
+_CELLS = dict.fromkeys(SOURCE_COLUMNS, schema(kind=STRING, value=STRING))
+_DECODED = schema(file_id=BIGINT, row_no=INT, **_CELLS, report=_REPORT)
 
 
 def decode_workbooks(deliveries: DataFrame, sheet: str = LISTINGS_SHEET) -> DataFrame:
@@ -44,7 +44,7 @@ def decode_workbooks(deliveries: DataFrame, sheet: str = LISTINGS_SHEET) -> Data
     Rows are passed on as they are read, so a file may still turn out to be broken after some of
     them. Use `workbook_reports` and `workbook_listings` to take the result apart.
     """
-    headers, layout = list(SOURCE_HEADERS), to_arrow_schema(_DECODED)
+    headers, layout = SOURCE_HEADERS, to_arrow_schema(_DECODED)
 
     def decode(file_id, file_name, content):
         report = {"file_name": file_name, "rows": 0}
@@ -55,9 +55,9 @@ def decode_workbooks(deliveries: DataFrame, sheet: str = LISTINGS_SHEET) -> Data
                 if row_no == 1:
                     columns = {value: column for column, (_, value) in reversed(cells.items()) if value in headers}
                 elif len(columns) == len(headers) and not cells.keys().isdisjoint(columns.values()):
-                    kinds, values = zip(*[cells.get(columns[header], (None, None)) for header in headers])
+                    named = {headers[header]: cells.get(column) for header, column in columns.items()}
                     report.update(rows=report["rows"] + 1, last_row=row_no)
-                    yield {"file_id": file_id, "row_no": row_no, "kinds": kinds, "values": values}
+                    yield {"file_id": file_id, "row_no": row_no, **named}
             report["missing_headers"] = "|".join(header for header in headers if header not in columns)
         except MemoryError:
             raise
@@ -87,8 +87,8 @@ def workbook_reports(decoded: DataFrame) -> DataFrame:
     return reports.withColumnRenamed("rows", "row_count").withColumn("status", status)
 
 
-def _typed(position: int, name: str) -> Column:
-    kind, value = F.col("kinds")[position], F.col("values")[position]
+def _typed(name: str) -> Column:
+    kind, value = F.col(name)["kind"], F.col(name)["value"]
     is_number = kind == xlsx.NUMBER
     if name in INDICATOR_COLUMNS:
         return indicator(value)
@@ -112,7 +112,7 @@ def workbook_listings(decoded: DataFrame) -> DataFrame:
         "file_id",
         "row_no",
         (F.col("last_id") - F.col("last_row") + F.col("row_no")).alias("listing_id"),
-        *[_typed(position, name).alias(name) for position, name in enumerate(SOURCE_COLUMNS)],
+        *[_typed(name).alias(name) for name in SOURCE_COLUMNS],
     )
 
 

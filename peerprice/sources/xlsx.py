@@ -13,33 +13,38 @@ TEXT, NUMBER, BOOLEAN = "text", "number", "boolean"
 
 Cell = tuple[str, str]
 
+_KINDS = {"n": NUMBER, "b": BOOLEAN}
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
+def _name(tag: str) -> str:
+    return tag.rpartition("}")[2]
+
+
 def _elements(archive: zipfile.ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:
     with archive.open(member) as stream:
         for _, element in ElementTree.iterparse(stream):
-            if element.tag.rpartition("}")[2] == tag:
+            if _name(element.tag) == tag:
                 yield element
                 element.clear()
 
 
 def _text(item: ElementTree.Element) -> str:
-    runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), "".join(run.text or "" for run in runs))
+    """The text of a string item, which may be split into formatted runs."""
+    runs = (part.text or "" if _name(part.tag) == "t" else _text(part) for part in item if _name(part.tag) != "rPh")
+    return "".join(runs)
 
 
 def _cell(cell: ElementTree.Element, shared: list[str]) -> Cell | None:
     stored_as = cell.get("t", "n")
-    if stored_as == "inlineStr":
-        value = "".join(_text(item) for item in cell.findall("{*}is"))
-    else:
-        value = cell.findtext("{*}v")
-        if value and stored_as == "s":
-            value = shared[int(value)]
+    value = _text(cell) if stored_as == "inlineStr" else cell.findtext(cell.tag.removesuffix("c") + "v")
+    if value and stored_as == "s":
+        value = shared[int(value)]
     if not value or stored_as == "e":
         return None
-    return {"n": NUMBER, "b": BOOLEAN}.get(stored_as, TEXT), value
+    if "_x" in value:
+        value = _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), value)
+    return _KINDS.get(stored_as, TEXT), value
 
 
 def _column(address: str) -> int:

@@ -16,7 +16,8 @@ from peerprice.operators.relational import block_join, first_per_group, present,
 from peerprice.sources.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, schema
 from peerprice.sources.tables import Table
 from peerprice.streaming.benchmark import listing_stream
-from peerprice.streaming.feeds import Feed, on_dates_of
+from peerprice.streaming.feeds import Feed, look_back
+from peerprice.workspace import materialize
 
 PRICE_JUMPS = schema(
     listing_id=BIGINT,
@@ -59,8 +60,8 @@ def stream_price_jumps(spark: SparkSession, feed: Feed, output: str, settings: S
 
     def take_in(batch: DataFrame, number: int) -> None:
         arrived = seen.revise(batch, number=number)
-        touched = arrived.groupBy(*DEPARTURE).agg(F.min("extracted_at").alias("since"))
-        history = block_join(on_dates_of(seen.read_before(number + 1), arrived), touched, DEPARTURE)
+        touched = materialize(arrived.groupBy(*DEPARTURE).agg(F.min("extracted_at").alias("since")), "departures")
+        history = look_back(seen.read_before(number + 1), touched, DEPARTURE)
         # All unaffected sightings of a departure form one group, of which only the latest is needed.
         grouped = history.withColumn("moment", F.when(is_affected, F.col("extracted_at")))
         latest_first_seen = F.struct("extracted_at", F.bitwise_not("listing_id"))
@@ -97,8 +98,9 @@ def stream_undercut_alerts(spark: SparkSession, feed: Feed, output: str, setting
 
     def take_in(batch: DataFrame, number: int) -> None:
         arrived = seen.revise(batch, number=number)
+        searches = materialize(arrived.select(*SEARCH).distinct(), "searches")
         new_focal, new_rivals = split_focal(arrived)
-        old_focal, old_rivals = split_focal(on_dates_of(seen.read_before(number), arrived))
+        old_focal, old_rivals = split_focal(look_back(seen.read_before(number), searches, SEARCH))
         found = undercuts(new_focal, new_rivals.unionByName(old_rivals)).unionByName(undercuts(old_focal, new_rivals))
         alerts.revise(found, number=number)
 

@@ -10,12 +10,13 @@ from peerprice.config import Settings
 from peerprice.keys import DEPARTURE, MARKET
 from peerprice.operators.flags import flag_listings
 from peerprice.operators.normalize import normalize_listings
-from peerprice.operators.offers import OFFER_FIELDS, rank_order, require_reviews, split_focal
-from peerprice.operators.relational import block_join, first_per_group, present, where_parsed
+from peerprice.operators.offers import OFFER_FIELDS, matchable_rows, rank_order, require_reviews, split_focal
+from peerprice.operators.relational import first_per_group, present
 from peerprice.sources.schemas import BIGINT, DATE, DOUBLE, INT, LISTINGS, STRING, TIMESTAMP, schema
 from peerprice.sources.stages import stage_table
 from peerprice.sources.tables import Table
-from peerprice.streaming.feeds import Feed, on_dates_of
+from peerprice.streaming.feeds import Feed, look_back
+from peerprice.workspace import materialize
 
 OFFERS = schema(
     listing_id=BIGINT,
@@ -82,18 +83,16 @@ def stream_route_prices(
 def stream_flags(spark: SparkSession, feed: Feed, output: str, settings: Settings = Settings()) -> StreamingQuery:
     """Keep the `flags` table equal to a full run over all listings seen so far.
 
-    The rows that can matter are stored by date. After each batch, the markets it touches are judged
-    again from all of their rows, and their flags are replaced.
+    Of each batch, the focal rows and the competitors' best offers are stored by date. The markets that
+    it touches are then judged again from all of their stored rows, and their flags are replaced.
     """
-    can_matter = F.col("is_focal") | (F.col("reviews") >= settings.match.min_reviews)
-    listings = where_parsed(listing_stream(spark, feed, settings), can_matter)
+    listings = listing_stream(spark, feed, settings)
     seen = Table(spark, f"{output}/listings_seen", listings.schema, partition_by=("departure_date",))
     flags = stage_table(spark, output, "flags")
 
     def take_in(batch: DataFrame, number: int) -> None:
-        arrived = seen.revise(batch, number=number)
-        history = on_dates_of(seen.read_before(number + 1), arrived)
-        touched = block_join(history, arrived.select(*MARKET).distinct(), MARKET, "left_semi")
-        flags.revise(flag_listings(touched, settings), number=number)
+        arrived = seen.revise(matchable_rows(batch, settings.match), number=number)
+        markets = materialize(arrived.select(*MARKET).distinct(), "markets")
+        flags.revise(flag_listings(look_back(seen.read_before(number + 1), markets, MARKET), settings), number=number)
 
     return feed.maintain(flags, listings, take_in)

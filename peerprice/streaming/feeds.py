@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from peerprice.operators.relational import block_join
 from peerprice.sources.inbox import restore_inbox
 from peerprice.sources.tables import Table
+from peerprice.workspace import short_lived_folders
 
 # State has no watermark, so unless the session chooses otherwise it is kept on disk, not on the heap.
 _STATE_DEFAULTS = {
@@ -60,10 +62,14 @@ class Feed:
     ) -> StreamingQuery:
         """Keep `table` current. Each batch goes to `take_in` with its number, or is upserted as it is."""
 
-        def upsert(batch: DataFrame, number: int) -> None:
-            table.revise(batch, number=number)
+        def handle(batch: DataFrame, number: int) -> None:
+            if take_in is None:
+                table.revise(batch, number=number)
+                return
+            with short_lived_folders():
+                take_in(batch, number)
 
-        writer = stream.writeStream.outputMode("update").foreachBatch(take_in or upsert)
+        writer = stream.writeStream.outputMode("update").foreachBatch(handle)
         return self.start(table.spark, writer, f"{table.path}/_checkpoint")
 
 
@@ -80,8 +86,12 @@ def replay_deliveries(deliveries: DataFrame, folder: str, batches: int) -> Feed:
     return Feed(restore_inbox(deliveries, folder), math.ceil(deliveries.count() / batches))
 
 
-def on_dates_of(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows of `history` on the batch's departure dates, so that other date partitions are not read."""
-    dates = [row.departure_date for row in batch.select("departure_date").distinct().collect()]
+def look_back(history: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `history` under the distinct `keys` that a batch has `touched`, joined to those.
+
+    Only the date partitions of these keys are read.
+    """
+    dates = [row.departure_date for row in touched.select("departure_date").distinct().collect()]
     date = F.col("departure_date")
-    return history.where(date.isin([day for day in dates if day]) | (date.isNull() & F.lit(None in dates)))
+    on_dates = history.where(date.isin([day for day in dates if day]) | (date.isNull() & F.lit(None in dates)))
+    return block_join(on_dates, touched, keys)

@@ -5,11 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from peerprice.sources import files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -21,12 +26,22 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder under `spark.checkpoint.dir`. It lasts until the application ends."""
+    """Make a new, empty folder under `spark.checkpoint.dir`, which goes when the application ends."""
     path = f"{_shared_root(spark)}/peerprice-{label}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
+    remove = files.make_temporary_folder(spark, path)
+    if scope := _scope.get():
+        scope.callback(remove)
     return path
 
 
+@contextmanager
+def short_lived_folders() -> Iterator[None]:
+    """Remove the work folders made within the block when it ends, for applications that never do."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once and read them back, for results that several steps use.
 
