@@ -13,7 +13,7 @@ from peerprice.functions.numeric import divide
 from peerprice.keys import MARKET, PROFILE
 from peerprice.operators.components import connected_components
 from peerprice.operators.matching import band_join, pair_deltas, passes, profiles, salted_band_join
-from peerprice.operators.offers import focal_and_offers, matchable_rows, split_focal
+from peerprice.operators.offers import focal_and_offers, matchable_rows, split_focal, stored_sides
 from peerprice.operators.relational import block_join, first_per_group, present, stack, top_rows
 from peerprice.workspace import materialize
 
@@ -59,8 +59,8 @@ def widen_until_confident(
     Only the listings that the first factor leaves short are matched again, once, at the last one.
     """
     rules, wanted = settings.match, settings.flag.medium_confidence_pool
-    focal, offers = focal_and_offers(listings.where(present(*MARKET)), rules)
-    offers = materialize(offers.where(present("price")).select(*PROFILE, "price"), "offers")
+    focal, offers = stored_sides(listings.where(present(*MARKET)), rules, ("listing_id", *PROFILE, "price"))
+    offers = offers.where(present("price"))
 
     def pools(buses: DataFrame, steps: Sequence[float]) -> DataFrame:
         pairs = band_join(buses, offers, rules.widened(steps[-1]).tolerances)

@@ -11,7 +11,7 @@ from peerprice.functions.rules import FLAGGED, TOO_HIGH, pool_confidence
 from peerprice.keys import BLOCK, MARKET, POOL, PROFILE
 from peerprice.operators.flags import filter_flags, flag_against
 from peerprice.operators.matching import band_join, profiles
-from peerprice.operators.offers import focal_and_offers
+from peerprice.operators.offers import focal_and_offers, stored_sides
 from peerprice.operators.peers import pool_members
 from peerprice.operators.quantiles import exact_quantiles
 from peerprice.operators.relational import block_join, present
@@ -54,8 +54,8 @@ def listing_pools(listings: DataFrame, settings: Settings = Settings()) -> DataF
 
 def thin_pool_audit(listings: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Flags whose pool is a single operator or a single price, however confident they look."""
-    focal, offers = focal_and_offers(listings, settings.match)
-    offers = materialize(offers.where(present("price")), "offers")
+    focal, offers = stored_sides(listings, settings.match)
+    offers = offers.where(present("price"))
     members = pool_members(focal, offers, settings.match).select(*POOL, "comp_operator", "comp_listing_id").distinct()
     pools = members.groupBy(*POOL).agg(F.count("*").alias("offers"), _operator_count().alias("operators"))
     flagged = filter_flags(flag_against(focal, offers, settings), flag=FLAGGED)
@@ -74,8 +74,8 @@ def budget_peer_audit(listings: DataFrame, settings: Settings = Settings(), budg
 
     An operator is a budget one if it typically asks less than `budget_below` of its markets' median.
     """
-    focal, offers = focal_and_offers(listings, settings.match)
-    offers = materialize(offers.where(present("price")), "offers")
+    focal, offers = stored_sides(listings, settings.match)
+    offers = offers.where(present("price"))
     levels = exact_quantiles(relative_prices(offers), ["operator_name"], "relative_price", {"level": 0.5})
     budget = levels.where(F.col("level") < budget_below).select(F.col("operator_name").alias("comp_operator"), "level")
     pairs = band_join(profiles(focal.where(present(*MARKET))), offers, settings.match.tolerances)

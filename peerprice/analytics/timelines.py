@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from peerprice.config import FlagRules, MatchRules
 from peerprice.functions.dates import epoch_seconds
 from peerprice.functions.rules import FLAGGED, is_clear_gap
-from peerprice.keys import BLOCK, DEPARTURE, MARKET, PROFILE, SEARCH
+from peerprice.keys import BLOCK, DEPARTURE, MARKET, POOL, PROFILE, SEARCH
 from peerprice.operators.flags import filter_flags
 from peerprice.operators.matching import band_join, profiles
+from peerprice.operators.normalize import has_plausible_load
 from peerprice.operators.offers import require_reviews, split_focal
 from peerprice.operators.relational import block_join, first_per_group, present, where_parsed
 from peerprice.operators.sequences import time_slice, with_neighbour
@@ -43,6 +44,35 @@ def persistent_flags(history: DataFrame, min_days: int = 2) -> DataFrame:
     return streaks.where(F.col("days") >= min_days).drop("streak")
 
 
+def flag_outcomes(history: DataFrame, lead_days: int = 3) -> DataFrame:
+    """What became of departures after each verdict, which tells whether the flags are worth acting on.
+
+    A departure's last verdict at least `lead_days` ahead is set beside its load and price in the run
+    of its day of travel. Within a run, a departure is represented by its last listing.
+    """
+    ahead = F.datediff("departure_date", "run_date")
+    order = F.struct("run_date", "listing_id", "context_id")
+    state = F.struct("flag", "direction", "severity", "focal_price", "load_factor")
+    departures = (
+        history.where(present(*POOL) & (F.col("focal_price") > 0) & has_plausible_load())
+        .groupBy(*POOL)
+        .agg(
+            F.max_by(state, F.when(ahead >= lead_days, order)).alias("early"),
+            F.max_by(state, F.when(ahead == 0, order)).alias("final"),
+        )
+    )
+    return (
+        departures.where(present("early", "final"))
+        .groupBy("early.flag", "early.direction", "early.severity")
+        .agg(
+            F.count("*").alias("departures"),
+            F.avg("early.load_factor").alias("mean_early_load"),
+            F.avg("final.load_factor").alias("mean_final_load"),
+            F.avg(F.col("final.focal_price") / F.col("early.focal_price")).alias("mean_price_ratio"),
+        )
+    )
+
+
 def price_sightings(listings: DataFrame) -> DataFrame:
     """The rows that give a known departure a price at a known time."""
     return where_parsed(listings.where(present(*SNAPSHOT)), present("price")).select(*SNAPSHOT, "listing_id", "price")

@@ -100,6 +100,7 @@ def _add_feed(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--feed", required=True, help="folder into which files arrive")
     parser.add_argument("--files-per-batch", type=int, help="most files in one batch")
     parser.add_argument("--every", help="keep running and look for files this often, like '1 minute'")
+    parser.add_argument("--compact-every", type=int, help="compact the result table after this many batches")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -129,7 +130,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "settings" in parameters:
         values["settings"] = _settings(values)
     if "feed" in parameters:
-        values["feed"] = Feed(values["feed"], values["files_per_batch"], values["every"])
+        values["feed"] = Feed(values["feed"], values["files_per_batch"], values["every"], values["compact_every"])
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("peerprice").setLevel(logging.INFO)
     result = job(SparkSession.getActiveSession() or build_session(), **{name: values[name] for name in parameters})

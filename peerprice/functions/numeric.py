@@ -46,11 +46,10 @@ def share(condition: Column) -> Column:
 def exact_mean(value: Column, weight: Column) -> Column:
     """Aggregate: a weighted mean whose last digit does not depend on the order of the rows.
 
-    Values are summed as decimals. A group with a value that has no exact decimal form of this size
-    is summed in doubles instead.
+    Values are summed as whole millionths, which doubles add without error. A group with a value that
+    has more decimal places than that is summed as it is.
     """
-    as_decimal = value.try_cast("decimal(22,10)")
-    is_exact = F.bool_and(as_decimal.cast("double").eqNullSafe(value))
-    decimal_sum = F.try_sum(as_decimal * weight.cast("decimal(15,0)")).cast("double")
-    total = F.coalesce(F.when(is_exact, decimal_sum), F.sum(value * weight))
+    millionths = F.rint(value * 1e6)
+    is_exact = F.bool_and(millionths / 1e6 == value)
+    total = F.when(is_exact, F.sum(millionths * weight) / 1e6).otherwise(F.sum(value * weight))
     return F.try_divide(total, F.sum(F.when(value.isNotNull(), weight)))

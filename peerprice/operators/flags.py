@@ -15,6 +15,7 @@ from peerprice.operators.offers import focal_and_offers
 from peerprice.operators.peers import pool_stats, summarize
 from peerprice.operators.relational import all_of, select_output
 from peerprice.sources.schemas import FLAGS
+from peerprice.workspace import materialize
 
 
 def judge(rows: DataFrame, rules: FlagRules = FlagRules()) -> DataFrame:
@@ -56,7 +57,7 @@ def flag_prices(
 def flag_against(
     focal: DataFrame, offers: DataFrame, settings: Settings, by: Sequence[str] = (), carry: Sequence[str] = ()
 ) -> DataFrame:
-    """The flags of `focal` rows when compared with the given offers."""
+    """The flags of `focal` rows, which are read three times, when compared with the given offers."""
     summary = summarize(focal, pool_stats(focal, offers, settings.match, by), by)
     return flag_prices(summary, focal, settings.flag, by, carry)
 
@@ -64,8 +65,9 @@ def flag_against(
 def flag_listings(
     listings: DataFrame, settings: Settings = Settings(), by: Sequence[str] = (), carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Go from normalised listings to flags in one plan. Rows that differ in `by` never meet."""
-    return flag_against(*focal_and_offers(listings, settings.match, by), settings, by, carry)
+    """Go from normalised listings to flags, reading them once per side. Rows that differ in `by` never meet."""
+    focal, offers = focal_and_offers(listings, settings.match, by)
+    return flag_against(materialize(focal, "focal"), offers, settings, by, carry)
 
 
 def filter_flags(

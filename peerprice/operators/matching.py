@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from peerprice.config import MatchRules, Tolerance
 from peerprice.functions.numeric import clamp, round_scaled
 from peerprice.keys import BLOCK, PROFILE
-from peerprice.operators.offers import focal_and_offers
+from peerprice.operators.offers import best_offers, split_focal
 from peerprice.operators.relational import ROWS_PER_SALT, all_of, block_join, hot_keys, salt_sides
 from peerprice.sources.schemas import COMPARABLES
 
@@ -92,12 +92,17 @@ def salted_band_join(
     return band_join(rows, offers, tolerances, (*BLOCK, "salt")).drop("salt")
 
 
-def match_comparables(listings: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """One row for each focal listing and competitor offer that are comparable.
+def comparable_pairs(focal: DataFrame, competitors: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+    """The comparables table: one row for each focal listing and competitor offer that are comparable.
 
     All matches are kept, not only the nearest. Price plays no part, a missing route or date matches
     another missing one, and time does not wrap at midnight.
     """
-    focal, offers = focal_and_offers(listings, rules, carry=("bus_type",))
-    pairs = salted_band_join(focal, offers, rules.tolerances).withColumn("dep_delta", F.col("dep_delta").cast("int"))
-    return project_side(pairs, "focal_", keep=COMPARABLES.names).select(*COMPARABLES.names)
+    pairs = salted_band_join(focal, best_offers(competitors, rules, carry=("bus_type",)), rules.tolerances)
+    named = project_side(pairs, "focal_", keep=COMPARABLES.names).select(*COMPARABLES.names)
+    return named.withColumn("dep_delta", F.col("dep_delta").cast("int"))
+
+
+def match_comparables(listings: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+    """The `comparable_pairs` of the two sides of normalised listings."""
+    return comparable_pairs(*split_focal(listings), rules)

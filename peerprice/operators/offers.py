@@ -63,3 +63,9 @@ def matchable_rows(listings: DataFrame, rules: MatchRules = MatchRules()) -> Dat
     """The `focal_and_offers` as one table, told apart by `is_focal`."""
     focal, offers = focal_and_offers(listings, rules)
     return stack([focal, offers.withColumn("is_focal", F.lit(False))])
+
+
+def stored_sides(listings: DataFrame, rules: MatchRules, columns: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """The `focal_and_offers`, or just these `columns` of them, computed once for many steps to read."""
+    rows = matchable_rows(listings, rules)
+    return split_focal(materialize(rows.select("is_focal", *columns) if columns else rows, "sides"))

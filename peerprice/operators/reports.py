@@ -13,7 +13,7 @@ from peerprice.functions.rules import CRITICAL, FLAGGED, NO_COMPARABLES, TOO_HIG
 from peerprice.keys import DEPARTURE
 from peerprice.operators.flags import filter_flags, flag_against
 from peerprice.operators.matching import band_join, profiles
-from peerprice.operators.offers import focal_and_offers
+from peerprice.operators.offers import stored_sides
 from peerprice.operators.quantiles import exact_quantiles
 from peerprice.operators.relational import first_per_group, present, stack, where_parsed
 from peerprice.workspace import materialize
@@ -57,8 +57,7 @@ def flag_breakdown(flags: DataFrame) -> DataFrame:
 
 def headline_metrics(listings: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """One row: volumes, pair count, coverage, flag rate, typical deviation and critical flags."""
-    focal, offers = focal_and_offers(listings, settings.match)
-    offers = materialize(offers, "offers")
+    focal, offers = stored_sides(listings, settings.match)
     per_deviation = materialize(
         flag_against(focal, offers, settings)
         .groupBy(finite(F.col("price_diff_pct")).alias("pct"))

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from peerprice.diagnostics.quality import with_problems
 from peerprice.sources import exports, workbooks
+from peerprice.sources.files import replacing
 from peerprice.sources.inbox import read_inbox
 from peerprice.sources.listings import read_listings
-from peerprice.sources.tables import write_table
+from peerprice.sources.schemas import EXPORT_LISTINGS, WORKBOOK_LISTINGS
+from peerprice.sources.tables import Table, write_table
 from peerprice.workspace import materialize
 
 
@@ -22,7 +24,7 @@ def ingest_workbooks(spark: SparkSession, inbox: str, output: str, sheet: str =
     rejected = workbooks.workbook_reports(decoded).where(~F.col("status").isin(workbooks.OK, workbooks.EMPTY))
     reason = F.coalesce("error", F.concat(F.lit("lacks the header(s) "), "missing_headers"))
     write_table(rejected.select("file_id", "file_name", "status", reason.alias("reason")), f"{output}/quarantine")
-    return write_table(workbooks.workbook_listings(decoded), f"{output}/listings")
+    return Table(spark, f"{output}/listings", WORKBOOK_LISTINGS).overwrite(workbooks.workbook_listings(decoded))
 
 
 def ingest_csv_exports(spark: SparkSession, inbox: str, output: str) -> DataFrame:
@@ -32,7 +34,7 @@ def ingest_csv_exports(spark: SparkSession, inbox: str, output: str) -> DataFram
     """
     records = materialize(exports.export_records(read_inbox(spark, inbox)), "records")
     write_table(exports.rejected_records(records), f"{output}/quarantine")
-    return write_table(exports.export_listings(records), f"{output}/listings")
+    return Table(spark, f"{output}/listings", EXPORT_LISTINGS).overwrite(exports.export_listings(records))
 
 
 def validate_listings(spark: SparkSession, listings_path: str, output: str) -> tuple[DataFrame, DataFrame]:
@@ -43,9 +45,8 @@ def validate_listings(spark: SparkSession, listings_path: str, output: str) -> t
     """
     verdict = F.when(F.col("problems").isNull(), "clean").otherwise("quarantine")
     checked = with_problems(read_listings(spark, listings_path)).withColumn("verdict", verdict)
-    checked.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-        f"{output}/validated", partitionBy="verdict"
-    )
-    stored = spark.read.schema(checked.schema).parquet(f"{output}/validated")
+    folder = f"{output}/validated"
+    replacing(checked, folder).partitionBy("verdict").parquet(folder)
+    stored = spark.read.schema(checked.schema).parquet(folder)
     clean, quarantined = (stored.where(F.col("verdict") == name).drop("verdict") for name in ("clean", "quarantine"))
     return clean.drop("problems"), quarantined

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from peerprice.config import Settings
 from peerprice.operators.briefs import TextFunction, brief_requests, flag_digest, generate_briefs
 from peerprice.operators.flags import flag_prices
-from peerprice.operators.matching import match_comparables
+from peerprice.operators.matching import comparable_pairs
 from peerprice.operators.normalize import normalize_listings
 from peerprice.operators.offers import split_focal
 from peerprice.operators.peers import peer_stats, summarize
@@ -28,10 +28,10 @@ def run_similarity_stage(
     spark: SparkSession, listings_path: str, output: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Store the `comparables` and `summary` tables under `output`, and return the stored summary."""
-    listings = normalize_listings(read_listings(spark, listings_path), settings.focal)
-    comparables = stage_table(spark, output, "comparables").overwrite(match_comparables(listings, settings.match))
-    focal, _ = split_focal(listings)
-    return stage_table(spark, output, "summary").overwrite(summarize(focal, peer_stats(comparables)))
+    focal, competitors = split_focal(normalize_listings(read_listings(spark, listings_path), settings.focal))
+    focal = materialize(focal, "focal")
+    pairs = stage_table(spark, output, "comparables").overwrite(comparable_pairs(focal, competitors, settings.match))
+    return stage_table(spark, output, "summary").overwrite(summarize(focal, peer_stats(pairs)))
 
 
 def flag_totals(flags: DataFrame) -> dict[str, DataFrame]:

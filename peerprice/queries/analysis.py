@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerprice.analytics import actions, market, neighbours, pools, sweeps, timelines
 from peerprice.operators.flags import flag_listings
-from peerprice.queries.inputs import flags, listings
+from peerprice.queries.inputs import daily_flags, flags, listings
 
 
 def listing_pools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +116,12 @@ def approx_market_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def persistent_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departures that consecutive daily runs flagged in the same direction."""
-    history = flag_listings(timelines.with_run_date(listings(spark, data_dir)), by=["run_date"])
-    return timelines.persistent_flags(history)
+    return timelines.persistent_flags(daily_flags(spark, data_dir))
+
+
+def flag_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full departures got, and how their price moved, after each verdict."""
+    return timelines.flag_outcomes(daily_flags(spark, data_dir))
 
 
 def asof_peer_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerprice.config import MatchRules
-from peerprice.keys import DEPARTURE
+from peerprice.config import FlagRules, MatchRules
+from peerprice.keys import DEPARTURE, MARKET
 from peerprice.operators import briefs, context, matching, offers, peers, reports
 from peerprice.plans import daily, stages
 from peerprice.prose import text_function
@@ -52,6 +52,13 @@ def peer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return peers.pool_stats(*offers.focal_and_offers(listings(spark, data_dir)), MatchRules())
 
 
+def focal_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per focal departure: the load, rank and seats of its best-ranked snapshot."""
+    focal, _ = offers.split_focal(listings(spark, data_dir))
+    marked = context.mark_top_rank(context.focal_context(focal), FlagRules.top_rank_fraction)
+    return marked.select("context_id", *MARKET, "departure_time", *context.CONTEXT_FIELDS, "rank_cutoff", "is_top_rank")
+
+
 def demand_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each focal listing with its departure's load, and whether it ranks near the top."""
     focal, _ = offers.split_focal(listings(spark, data_dir))
@@ -106,9 +113,14 @@ def modal_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.modal_price(listings(spark, data_dir))
 
 
+def top_critical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The worst critical flags with all their columns, pool size and peer range included."""
+    return briefs.top_critical(flags(spark, data_dir))
+
+
 def critical_flag_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worst critical flags, each as one line of text."""
-    lines = briefs.flag_lines(briefs.top_critical(flags(spark, data_dir)))
+    lines = briefs.flag_lines(top_critical(spark, data_dir))
     return lines.select("position", *FLAG_KEY, "price_diff_pct", "line")
 
 

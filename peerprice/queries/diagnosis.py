@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerprice.diagnostics import funnel, keys, quality
+from peerprice.diagnostics import funnel, keys, quality, repairs
+from peerprice.keys import BLOCK
+from peerprice.operators.offers import split_focal
 from peerprice.plans import reports
 from peerprice.queries.inputs import deliveries, listings, raw_listings, table_path
 from peerprice.sources.exports import export_records, is_accepted
@@ -13,6 +15,11 @@ from peerprice.sources.listings import read_fare_tiers
 from peerprice.workspace import work_folder
 
 
+def side_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of focal and of competitor rows."""
+    return keys.side_counts(raw_listings(spark, data_dir))
+
+
 def diagnose_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each side's size, and the first raw values and the types of the columns that matching uses."""
     return keys.join_key_samples(raw_listings(spark, data_dir))
@@ -23,6 +30,11 @@ def diagnose_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.key_overlap_report(listings(spark, data_dir))
 
 
+def key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every route, date and product that both sides offer."""
+    return keys.key_overlap(*split_focal(listings(spark, data_dir)), BLOCK).select(*BLOCK)
+
+
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass estimate of each side's distinct join keys and of the shared ones."""
     return keys.approx_key_overlap(listings(spark, data_dir))
@@ -63,12 +75,27 @@ def review_gate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.review_gate_count(listings(spark, data_dir))
 
 
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing and unparsable values per side and field."""
+    return quality.null_profile(raw_listings(spark, data_dir))
+
+
 def daily_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and unparsable values per extraction day, side and field."""
     dated = raw_listings(spark, data_dir).withColumn("extraction_date", F.col("extracted_at").cast("date"))
     return quality.null_profile(dated, by=["extraction_date"])
 
 
+def unparsed_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shapes of text that fail to parse, per field, with counts and examples."""
+    return repairs.unparsed_values(raw_listings(spark, data_dir))
+
+
+def repair_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage and flags with and without repairing the common junk spellings."""
+    return repairs.repair_impact(raw_listings(spark, data_dir))
+
+
 def snapshot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Competitor departures whose snapshots disagree on price or product."""
     return quality.snapshot_conflicts(listings(spark, data_dir))

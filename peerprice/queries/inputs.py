@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerprice.analytics.timelines import with_run_date
 from peerprice.operators.flags import flag_listings
 from peerprice.operators.normalize import normalize_listings
 from peerprice.sources.inbox import read_archive
@@ -30,10 +31,15 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flags of all listings, as one plan that stores nothing."""
+    """The flags of all listings, without the result tables of a full run."""
     return flag_listings(listings(spark, data_dir))
 
 
+def daily_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flags of every extraction day, each judged on its own."""
+    return flag_listings(with_run_date(listings(spark, data_dir)), by=["run_date"])
+
+
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed."""
     return read_changes(spark, table_path(data_dir, "listing_changes"))

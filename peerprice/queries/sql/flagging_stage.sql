@@ -16,6 +16,7 @@ SELECT listing_id, context_id, route_number, departure_date, focal_rank, focal_d
   CASE WHEN excess IS NOT NULL THEN if(price_diff > 0, 'TOO HIGH', 'TOO LOW') END AS direction,
   CASE WHEN excess > 30 THEN 'CRITICAL' WHEN excess > 15 THEN 'HIGH' WHEN excess > 5 THEN 'MEDIUM'
        WHEN excess > 0 THEN 'LOW' END AS severity,
-  CASE WHEN pool_size >= 5 THEN 'HIGH' WHEN pool_size >= 3 THEN 'MEDIUM' WHEN pool_size > 0 THEN 'LOW' END AS confidence,
+  CASE WHEN pool_size >= 5 THEN 'HIGH' WHEN pool_size >= 3 THEN 'MEDIUM'
+       WHEN pool_size > 0 THEN 'LOW' END AS confidence,
   upper_pct, lower_pct, load_factor, round_even(load_factor * 1000, 0) / 1000 + 0 AS load_factor_3dp, is_top_rank
 FROM breaches

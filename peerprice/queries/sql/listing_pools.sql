@@ -6,7 +6,8 @@ WITH pools AS (
   GROUP BY ALL
 )
 SELECT listing_id, own_pool, operators, own_median,
-  CASE WHEN own_pool >= 5 THEN 'HIGH' WHEN own_pool >= 3 THEN 'MEDIUM' WHEN own_pool > 0 THEN 'LOW' END AS own_confidence,
+  CASE WHEN own_pool >= 5 THEN 'HIGH' WHEN own_pool >= 3 THEN 'MEDIUM'
+       WHEN own_pool > 0 THEN 'LOW' END AS own_confidence,
   reported_pool,
   (own_pool < 1 AND reported_pool >= 1) OR (own_pool < 3 AND reported_pool >= 3)
     OR (own_pool < 5 AND reported_pool >= 5) AS is_inflated

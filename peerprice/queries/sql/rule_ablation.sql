@@ -9,7 +9,8 @@ WITH by_mean AS (
     if(variant = 'mean_benchmark', mean_pct, price_diff_pct) AS pct,
     coalesce(pct > 15 + if(load_factor > 0.8, for_load, 0) + if(is_top_rank, for_rank, 0)
       AND (variant = 'percent_only' OR diff > 75), false) AS is_high,
-    coalesce(pct < -15 - if(load_factor < 0.3, for_load, 0) AND (variant = 'percent_only' OR diff < -75), false) AS is_low
+    coalesce(pct < -15 - if(load_factor < 0.3, for_load, 0)
+      AND (variant = 'percent_only' OR diff < -75), false) AS is_low
   FROM (VALUES ('standard', 10, 5), ('no_load', 0, 5), ('no_rank', 10, 0), ('flat', 0, 0), ('percent_only', 10, 5),
                ('mean_benchmark', 10, 5)) AS variants(variant, for_load, for_rank)
   LEFT JOIN by_mean ON true

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import islice
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 
+# What Spark leaves in an output folder: data files, partition folders and hidden entries.
+_SPARK_OUTPUT = re.compile(r"part-|[_.]|\w+=")
+_ENTRIES_CHECKED = 8
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -40,6 +45,15 @@ def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     return [status.getPath().getParent().getName() for status in system.globStatus(pattern) or ()]
 
 
+def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output in `folder`. A folder of other files is refused."""
+    system, location = _locate(rows.sparkSession, folder)
+    for entry in islice(system.listStatus(location) if system.exists(location) else (), _ENTRIES_CHECKED):
+        if not _SPARK_OUTPUT.match(name := entry.getPath().getName()):
+            raise FileExistsError(f"{folder} holds {name}, so it is not an earlier output and is left alone")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Leave an empty marker file."""
     system, location = _locate(spark, path)

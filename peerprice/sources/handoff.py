@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerprice.sources.files import replacing
 from peerprice.sources.stages import STAGE_SCHEMAS
 
 # With a fixed line separator, line breaks inside quoted fields are left as they are.
@@ -22,7 +23,8 @@ _CSV_OPTIONS = {
 
 def write_csv(rows: DataFrame, root: str, name: str) -> None:
     """Replace the folder `name`.csv. Null is written as nothing, and empty text as two quotes."""
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(f"{root}/{name}.csv")
+    folder = f"{root}/{name}.csv"
+    replacing(rows, folder).options(**_CSV_OPTIONS).csv(folder)
 
 
 def read_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,5 +36,4 @@ def read_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def write_brief(briefs: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Replace the folder `path` with one UTF-8 text per brief, filed by run date and `by`."""
-    writer = briefs.select("as_of", *by, "brief").write.partitionBy("as_of", *by)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(path)
+    replacing(briefs.select("as_of", *by, "brief"), path).partitionBy("as_of", *by).text(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 BIGINT, INT, DOUBLE = T.LongType(), T.IntegerType(), T.DoubleType()
-STRING, BINARY, BOOLEAN = T.StringType(), T.BinaryType(), T.BooleanType()
+STRING, BOOLEAN = T.StringType(), T.BooleanType()
 DATE, TIMESTAMP = T.DateType(), T.TimestampNTZType()
 
 # The header of each delivered column, in source order, and its name in our tables.

@@ -120,9 +120,7 @@ class Table:
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            folder, partitionBy=list(self.partition_by)
-        )
+        files.replacing(rows, folder).partitionBy(*self.partition_by).parquet(folder)
 
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(folder).select(*self.schema.names)

@@ -31,12 +31,14 @@ class Feed:
     """A folder into which files arrive.
 
     With `every`, such as '1 minute', a job keeps watching it. Without, the job takes in what is
-    there, `files_per_batch` at a time, and ends.
+    there, `files_per_batch` at a time, and ends. Its result table is compacted after every
+    `compact_every` batches.
     """
 
     path: str
     files_per_batch: int | None = None
     every: str | None = None
+    compact_every: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType | str, format: str = "parquet") -> DataFrame:
         """The rows of the folder's files as a stream, under a declared schema."""
@@ -65,9 +67,11 @@ class Feed:
         def handle(batch: DataFrame, number: int) -> None:
             if take_in is None:
                 table.revise(batch, number=number)
-                return
-            with short_lived_folders():
-                take_in(batch, number)
+            else:
+                with short_lived_folders():
+                    take_in(batch, number)
+            if self.compact_every and (number + 1) % self.compact_every == 0:
+                table.compact()
 
         writer = stream.writeStream.outputMode("update").foreachBatch(handle)
         return self.start(table.spark, writer, f"{table.path}/_checkpoint")

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType
 
 from peerprice.operators.normalize import normalize_listings
 from peerprice.queries.definitions import definition
@@ -23,7 +24,7 @@ TABLES = {
     "listings": schemas.LISTINGS,
     "listing_changes": schemas.LISTING_CHANGES,
     "fare_tiers": schemas.FARE_TIERS,
-    "workbooks": schemas.schema(_DELIVERY, content=schemas.BINARY),
+    "workbooks": schemas.schema(_DELIVERY, content=BinaryType()),
     "csv_exports": schemas.schema(_DELIVERY, content=schemas.STRING),
 }
 

@@ -34,8 +34,10 @@ def test_options_reach_the_daily_run_and_its_flags_can_be_exported(spark, tmp_pa
 
 def test_a_stream_runs_to_the_end_of_its_feed(spark, tmp_path):
     write_rows(tmp_path / "feed/1.parquet", ROWS)
-    main(["stream-offers", "--feed", str(tmp_path / "feed"), "--output", str(tmp_path), "--focal", "Alder"])
-    assert [row.operator_name for row in offers_table(spark, str(tmp_path)).read().collect()] == ["Birch"]
+    main(["stream-offers", "--feed", str(tmp_path / "feed"), "--output", str(tmp_path), "--focal", "Alder", "--compact-every", "1"])
+    offers = offers_table(spark, str(tmp_path)).read()
+    assert [row.operator_name for row in offers.collect()] == ["Birch"]
+    assert all("_compacted" in path for path in offers.inputFiles())
 
 
 def test_a_query_is_stored_under_its_name(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import defaultdict
+from statistics import fmean
 
 import pytest
 
@@ -175,6 +176,26 @@ def test_streaks_follow_the_daily_runs(spark, messy_dir, daily_flags):
     assert_same_rows(analysis.persistent_flags(spark, messy_dir), wanted)
 
 
+def test_outcomes_compare_the_last_early_verdict_with_the_day_of_travel(spark, messy_dir, daily_flags):
+    keys, verdict = ("route_number", "departure_date", "focal_departure_time", "focal_product"), ("flag", "direction", "severity")
+    early, final = {}, {}
+    for flag in sorted(daily_flags, key=lambda row: (row["run_date"], row["listing_id"], row["context_id"])):
+        departure = tuple(flag[key] for key in keys)
+        if None in (*departure, flag["focal_price"], flag["load_factor"]):
+            continue
+        ahead = (flag["departure_date"] - flag["run_date"]).days
+        if flag["focal_price"] > 0 and 0 <= flag["load_factor"] <= 1 and (ahead >= 3 or ahead == 0):
+            (early if ahead else final)[departure] = flag
+    groups = defaultdict(list)
+    for departure in early.keys() & final.keys():
+        before, after = early[departure], final[departure]
+        outcome = before["load_factor"], after["load_factor"], after["focal_price"] / before["focal_price"]
+        groups[tuple(before[part] for part in verdict)].append(outcome)
+    result = analysis.flag_outcomes(spark, messy_dir)
+    assert len(groups) > 1
+    assert_same_rows(result, [dict(zip(result.columns, (*group, len(rows), *map(fmean, zip(*rows))))) for group, rows in groups.items()])
+
+
 def test_a_backfill_resumes_with_missing_days_and_redoes_only_what_it_is_told(spark, tmp_path):
     def backfill(price, days, **options):
         rows = [listing(day, "Focal", price, extracted_at=NOON + dt.timedelta(days=day)) for day in days]

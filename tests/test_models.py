@@ -1,6 +1,5 @@
 """Models against exact solutions, held-out data and planted patterns."""
 
-import datetime as dt
 import random
 from collections import defaultdict
 
