@@ -12,7 +12,13 @@ from peerprice.keys import MARKET
 from peerprice.operators.flags import filter_flags
 from peerprice.operators.normalize import has_plausible_load
 from peerprice.operators.quantiles import exact_quantiles
-from peerprice.operators.relational import block_join, first_per_group, present, top_rows, where_parsed
+from peerprice.operators.relational import (
+    block_join,
+    first_per_group,
+    present,
+    top_rows,
+    where_parsed,
+)
 from peerprice.operators.reports import flag_counts
 from peerprice.operators.sequences import running_totals
 from peerprice.workspace import materialize
@@ -34,16 +40,19 @@ def price_actions(flags: DataFrame, rules: FlagRules = FlagRules()) -> DataFrame
     The flags must carry `available_seats`.
     """
     median, seats = F.col("peer_median"), F.col("available_seats")
-    above, below = (F.greatest(median * F.col(pct) / 100, F.lit(rules.min_gap)) for pct in ("upper_pct", "lower_pct"))
+    above, below = (
+        F.greatest(median * F.col(pct) / 100, F.lit(rules.min_gap))
+        for pct in ("upper_pct", "lower_pct")
+    )
     target = F.when(F.col("direction") == TOO_HIGH, median + above).otherwise(median - below)
     change = target - F.col("focal_price")
-    action = F.create_map(*[F.lit(text) for entry in ACTIONS.items() for text in entry])[F.col("severity")]
+    actions = F.map_from_arrays(F.lit(list(ACTIONS)), F.lit(list(ACTIONS.values())))
     return filter_flags(flags, flag=FLAGGED).select(
         "listing_id",
         "context_id",
         "direction",
         "severity",
-        action.alias("action"),
+        actions[F.col("severity")].alias("action"),
         "focal_price",
         target.alias("target_price"),
         change.alias("price_change"),
@@ -53,10 +62,18 @@ def price_actions(flags: DataFrame, rules: FlagRules = FlagRules()) -> DataFrame
 
 def route_hotspots(flags: DataFrame) -> DataFrame:
     """All routes ranked by their critical flags, with each one's share of them and the running share."""
-    counts = flags.where(present("route_number")).groupBy("route_number").agg(*flag_counts(*_POSITION_COUNTS, "critical"))
+    counts = (
+        flags.where(present("route_number"))
+        .groupBy("route_number")
+        .agg(*flag_counts(*_POSITION_COUNTS, "critical"))
+    )
     routes = materialize(counts, "routes")
     total = F.lit(routes.agg(F.sum("critical")).first()[0] or 0)
-    ranked = running_totals(routes, [F.desc("critical"), "route_number"], {"position": F.lit(1), "so_far": F.col("critical")})
+    ranked = running_totals(
+        routes,
+        [F.desc("critical"), "route_number"],
+        {"position": F.lit(1), "so_far": F.col("critical")},
+    )
     return ranked.select(
         "route_number",
         "position",
@@ -70,24 +87,32 @@ def route_hotspots(flags: DataFrame) -> DataFrame:
 def demand_mismatches(flags: DataFrame, rules: FlagRules = FlagRules()) -> DataFrame:
     """Departures whose demand confirms their flag, each shown by its widest gap."""
     direction, load = F.col("direction"), F.col("load_factor")
-    kind = F.when((direction == TOO_HIGH) & F.col("is_top_rank") & (load < rules.low_load), "visible_and_empty")
-    kind = kind.when((direction == TOO_LOW) & (load > rules.high_load), "full_and_cheap")
+    is_shunned = (direction == TOO_HIGH) & F.col("is_top_rank") & (load < rules.low_load)
+    is_selling_out = (direction == TOO_LOW) & (load > rules.high_load)
+    kind = F.when(is_shunned, "visible_and_empty").when(is_selling_out, "full_and_cheap")
     confirmed = where_parsed(flags.withColumn("kind", kind), present("kind") & has_plausible_load())
     keys = (*MARKET, "focal_departure_time", "kind")
     shown = ("listing_id", "focal_price", "peer_median", "price_diff_pct", "load_factor")
     widest_first = F.struct(-F.abs("price_diff_pct"), "listing_id", "context_id")
-    worst = first_per_group(confirmed.select(*keys, *shown, "context_id"), keys, widest_first, *flag_counts("flag_rows"))
+    worst = first_per_group(
+        confirmed.select(*keys, *shown, "context_id"), keys, widest_first, *flag_counts("flag_rows")
+    )
     return worst.select(*keys, "flag_rows", *shown)
 
 
 def price_position_rollup(flags: DataFrame) -> DataFrame:
     """Flag counts and the median gap overall (`depth` 0), by product, by route within it, and by date."""
     levels = ("focal_product", *MARKET)
-    finest = flags.groupBy(*levels, finite(F.col("price_diff_pct")).alias("pct")).agg(*flag_counts(*_POSITION_COUNTS))
+    finest = (
+        flags.groupBy(*levels, finite(F.col("price_diff_pct")).alias("pct"))
+        .agg(*flag_counts(*_POSITION_COUNTS))
+    )
     rolled = (
         materialize(finest, "positions")
         .withColumn("depth", F.explode(F.lit(list(range(len(levels) + 1)))))
-        .withColumns({name: F.when(F.col("depth") > above, F.col(name)) for above, name in enumerate(levels)})
+        .withColumns(
+            {name: F.when(F.col("depth") > above, F.col(name)) for above, name in enumerate(levels)}
+        )
     )
     keys = ("depth", *levels)
     counts = rolled.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _POSITION_COUNTS])
@@ -106,4 +131,6 @@ def flag_review_sample(flags: DataFrame, per_stratum: int = 25, seed: int = 0) -
     sizes = flagged.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
     drawn = top_rows(flagged, lottery, per_stratum, by=strata).join(F.broadcast(sizes), strata)
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
-    return drawn.select(*strata, F.col("position").alias("draw_no"), "stratum_size", weight.alias("weight"), *shown)
+    return drawn.select(
+        *strata, F.col("position").alias("draw_no"), "stratum_size", weight.alias("weight"), *shown
+    )

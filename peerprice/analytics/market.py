@@ -12,6 +12,7 @@ from peerprice.keys import BLOCK, DEPARTURE, MARKET
 from peerprice.operators.matching import band_join
 from peerprice.operators.normalize import has_plausible_load, is_operator
 from peerprice.operators.offers import best_offers, recency_order, split_focal
+from peerprice.operators.peers import size_and_median
 from peerprice.operators.quantiles import exact_quantiles
 from peerprice.operators.relational import block_join, first_per_group, present, where_parsed
 from peerprice.workspace import materialize
@@ -23,16 +24,25 @@ def relative_prices(offers: DataFrame) -> DataFrame:
     """The priced offers of named operators, with `relative_price`: their price over their block's median."""
     priced = offers.where(present("operator_name", *MARKET) & (F.col("price") > 0))
     medians = priced.groupBy(*BLOCK).agg(F.median("price").alias("block_median"))
-    return block_join(priced, medians, BLOCK).withColumn("relative_price", F.col("price") / F.col("block_median"))
+    return block_join(priced, medians, BLOCK).withColumn(
+        "relative_price", F.col("price") / F.col("block_median")
+    )
 
 
 def all_operator_benchmark(listings: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """Every operator's priced offers, the focal one's too, against comparable offers of all others."""
-    offers = best_offers(listings.where(present("operator_name", *MARKET)), rules).where(F.col("price") > 0)
+    offers = (
+        best_offers(listings.where(present("operator_name", *MARKET)), rules)
+        .where(F.col("price") > 0)
+    )
     # Both sides are the whole table, which is far larger in memory than its files suggest.
     offers = materialize(offers, "offers").hint("merge")
-    pairs = band_join(offers, offers, rules.tolerances).where(F.col("operator_name") != F.col("comp_operator"))
-    pools = pairs.groupBy("listing_id").agg(F.count("*").alias("pool_size"), F.median("comp_price").alias("peer_median"))
+    pools = (
+        band_join(offers, offers, rules.tolerances)
+        .where(F.col("operator_name") != F.col("comp_operator"))
+        .groupBy("listing_id")
+        .agg(*size_and_median())
+    )
     shown = offers.select("listing_id", "operator_name", *BLOCK, "price")
     benchmarked = shown.join(pools, "listing_id", "left").fillna({"pool_size": 0})
     return benchmarked.withColumn("price_ratio", F.try_divide("price", "peer_median"))
@@ -41,15 +51,20 @@ def all_operator_benchmark(listings: DataFrame, rules: MatchRules = MatchRules()
 def route_price_bands(listings: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """How widely competitors price around their own peers on each route, and how many leave the base band."""
     benchmarked = all_operator_benchmark(listings, settings.match)
-    trusted = benchmarked.where((F.col("pool_size") >= settings.flag.medium_confidence_pool) & ~is_operator(settings.focal))
+    trusted = benchmarked.where(
+        (F.col("pool_size") >= settings.flag.medium_confidence_pool) & ~is_operator(settings.focal)
+    )
     ratios = materialize(trusted.select("route_number", "price_ratio"), "ratios")
     low, high = (100 - settings.flag.base_pct) / 100, (100 + settings.flag.base_pct) / 100
     routes = ratios.groupBy("route_number").agg(
-        F.count("*").alias("offers"), share(~F.col("price_ratio").between(low, high)).alias("outside_share")
+        F.count("*").alias("offers"),
+        share(~F.col("price_ratio").between(low, high)).alias("outside_share"),
     )
     fractions = {f"ratio_{name}": fraction for name, fraction in _DECILES.items()}
     spread = exact_quantiles(ratios, ["route_number"], "price_ratio", fractions)
-    return routes.join(spread, "route_number").select("route_number", "offers", *fractions, "outside_share")
+    return routes.join(spread, "route_number").select(
+        "route_number", "offers", *fractions, "outside_share"
+    )
 
 
 def market_seat_share(listings: DataFrame) -> DataFrame:
@@ -57,7 +72,9 @@ def market_seat_share(listings: DataFrame) -> DataFrame:
     seats, is_focal = F.col("total_seats"), F.col("is_focal")
     sold = seats - F.col("available_seats")
     counted = where_parsed(listings.where(present(*MARKET)), (seats > 0) & has_plausible_load())
-    snapshots = counted.select(*DEPARTURE, "listing_id", "extracted_at", "product", is_focal, seats, "available_seats")
+    snapshots = counted.select(
+        *DEPARTURE, "listing_id", "extracted_at", "product", is_focal, seats, "available_seats"
+    )
     return first_per_group(snapshots, DEPARTURE, recency_order(), last=True).groupBy(*BLOCK).agg(
         F.count("*").alias("departures"),
         F.count_if(is_focal).alias("focal_departures"),
@@ -71,33 +88,46 @@ def market_seat_share(listings: DataFrame) -> DataFrame:
 def booking_curve(listings: DataFrame, rules: FlagRules = FlagRules()) -> DataFrame:
     """Price and load by route, side and days to departure, and how often the load limits are crossed."""
     keys, load = ["route_number", "is_focal", "days_ahead"], F.col("load_factor")
-    dated = listings.withColumn("days_ahead", days_ahead()).where(present("route_number") & (F.col("days_ahead") >= 0))
-    per_price = where_parsed(dated, (F.col("price") > 0) & has_plausible_load()).groupBy(*keys, "price").agg(
-        F.count("*").alias("snapshots"),
-        F.sum(load).alias("mean_load"),
-        F.count_if(load > rules.high_load).alias("high_load_share"),
-        F.count_if(load < rules.low_load).alias("low_load_share"),
+    per_price = (
+        listings.withColumn("days_ahead", days_ahead())
+        .where(present("route_number") & (F.col("days_ahead") >= 0))
+        .transform(where_parsed, (F.col("price") > 0) & has_plausible_load())
+        .groupBy(*keys, "price")
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum(load).alias("load_sum"),
+            F.count_if(load > rules.high_load).alias("high_rows"),
+            F.count_if(load < rules.low_load).alias("low_rows"),
+        )
+        .transform(materialize, "prices")
     )
-    per_price = materialize(per_price, "prices")
-    means = ("mean_load", "high_load_share", "low_load_share")
+    means = {"mean_load": "load_sum", "high_load_share": "high_rows", "low_load_share": "low_rows"}
     loads = per_price.groupBy(*keys).agg(
-        F.sum("snapshots").alias("snapshots"), *[(F.sum(name) / F.sum("snapshots")).alias(name) for name in means]
+        F.sum("rows").alias("snapshots"),
+        *[(F.sum(total) / F.sum("rows")).alias(name) for name, total in means.items()],
     )
-    medians = exact_quantiles(per_price, keys, "price", {"median_price": 0.5}, weight="snapshots")
+    medians = exact_quantiles(per_price, keys, "price", {"median_price": 0.5}, weight="rows")
     return loads.join(medians, keys).select(*keys, "snapshots", "median_price", *means)
 
 
-def approx_market_prices(listings: DataFrame, rules: MatchRules = MatchRules(), accuracy: int = 2000) -> DataFrame:
+def approx_market_prices(
+    listings: DataFrame, rules: MatchRules = MatchRules(), accuracy: int = 2000
+) -> DataFrame:
     """Low, middle and high competitor prices per product and route, and per product with a null route.
 
     The quantiles come from mergeable summaries, and their rank is off by at most 1 / `accuracy`.
     """
     _, competitors = split_focal(listings.where(present("route_number")))
-    priced = where_parsed(competitors, (F.col("price") > 0) & (F.col("reviews") >= rules.min_reviews))
+    priced = where_parsed(
+        competitors, (F.col("price") > 0) & (F.col("reviews") >= rules.min_reviews)
+    )
     quantiles = F.percentile_approx("price", list(_DECILES.values()), accuracy)
-    return priced.groupingSets([["product", "route_number"], ["product"]], "product", "route_number").agg(
-        F.count("*").alias("price_count"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        *[quantiles[index].alias(name) for index, name in enumerate(_DECILES)],
+    return (
+        priced.groupingSets([["product", "route_number"], ["product"]], "product", "route_number")
+        .agg(
+            F.count("*").alias("price_count"),
+            F.min("price").alias("min_price"),
+            F.max("price").alias("max_price"),
+            *[quantiles[index].alias(name) for index, name in enumerate(_DECILES)],
+        )
     )

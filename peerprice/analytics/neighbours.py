@@ -14,6 +14,7 @@ from peerprice.keys import MARKET, PROFILE
 from peerprice.operators.components import connected_components
 from peerprice.operators.matching import band_join, pair_deltas, passes, profiles, salted_band_join
 from peerprice.operators.offers import focal_and_offers, matchable_rows, split_focal, stored_sides
+from peerprice.operators.peers import size_and_median
 from peerprice.operators.relational import block_join, first_per_group, present, stack, top_rows
 from peerprice.workspace import materialize
 
@@ -32,17 +33,23 @@ def nearest_peers(listings: DataFrame, rules: MatchRules = MatchRules(), k: int
     """
     focal, offers = focal_and_offers(listings.where(present(*MARKET)), rules)
     offers = offers.where(present(*PROFILE)).select(*PROFILE, "listing_id", "price")
+    # Offers of one profile are equally near and ties go to the lowest id, so later ones never count.
     offers = materialize(top_rows(offers, ["listing_id"], k, by=PROFILE), "offers")
-    distance = F.greatest(F.lit(0.0), *[divide(F.col(t.delta), F.lit(t.max_gap)) for t in rules.tolerances])
+    distance = F.greatest(
+        F.lit(0.0), *[divide(F.col(t.delta), F.lit(t.max_gap)) for t in rules.tolerances]
+    )
 
     def closest(pairs: DataFrame) -> DataFrame:
-        measured = pairs.select("profile_id", "comp_listing_id", distance.alias("distance"), "comp_price")
+        measured = pairs.select(
+            "profile_id", "comp_listing_id", distance.alias("distance"), "comp_price"
+        )
         return top_rows(measured, ["distance", "comp_listing_id"], k, by=["profile_id"])
 
     buses = pending = materialize(profiles(focal).where(present(*PROFILE)), "profiles")
     found = []
     for radius in _SEARCH_RADII:
-        near = materialize(closest(band_join(pending, offers, rules.widened(radius).tolerances)), "near")
+        within_radius = band_join(pending, offers, rules.widened(radius).tolerances)
+        near = materialize(closest(within_radius), "near")
         served = near.where(F.col("position") == k).select("profile_id")
         found.append(near.join(served, "profile_id", "left_semi"))
         pending = pending.join(served, "profile_id", "left_anti")
@@ -51,30 +58,49 @@ def nearest_peers(listings: DataFrame, rules: MatchRules = MatchRules(), k: int
     return peers.select("listing_id", "position", "comp_listing_id", "distance", "comp_price")
 
 
-def widen_until_confident(
-    listings: DataFrame, settings: Settings = Settings(), factors: Sequence[float] = WIDENING_FACTORS
+def _pools_by_factor(
+    buses: DataFrame, offers: DataFrame, rules: MatchRules, factors: Sequence[float]
 ) -> DataFrame:
-    """Each focal listing's pool at the first of the ascending `factors` that earns medium confidence.
+    """The pool of each profile at each `factor`, from one match at the widest of them."""
+    admitting = [F.when(passes(rules.widened(each).tolerances), float(each)) for each in factors]
+    return (
+        band_join(buses, offers, rules.widened(max(factors)).tolerances)
+        .withColumn("factor", F.explode(F.array(*admitting)))
+        .where(present("factor"))
+        .groupBy(*PROFILE, "factor")
+        .agg(*size_and_median())
+    )
 
-    Only the listings that the first factor leaves short are matched again, once, at the last one.
-    """
-    rules, wanted = settings.match, settings.flag.medium_confidence_pool
-    focal, offers = stored_sides(listings.where(present(*MARKET)), rules, ("listing_id", *PROFILE, "price"))
-    offers = offers.where(present("price"))
 
-    def pools(buses: DataFrame, steps: Sequence[float]) -> DataFrame:
-        pairs = band_join(buses, offers, rules.widened(steps[-1]).tolerances)
-        admitting = F.array(*[F.when(passes(rules.widened(step).tolerances), float(step)) for step in steps])
-        sized = pairs.withColumn("factor", F.explode(admitting)).where(present("factor")).groupBy(*PROFILE, "factor")
-        return sized.agg(F.count("*").alias("pool_size"), F.median("comp_price").alias("peer_median"))
+def widen_until_confident(
+    listings: DataFrame,
+    settings: Settings = Settings(),
+    factors: Sequence[float] = WIDENING_FACTORS,
+) -> DataFrame:
+    """Each focal listing's pool at the least of the `factors` that earns medium confidence.
 
-    is_confident, last = F.col("pool_size") >= wanted, float(factors[-1])
+    Only the listings that the narrowest match leaves short are matched again, once, at the widest.
+    """
+    rules, widest = settings.match, float(max(factors))
+    is_confident = F.col("pool_size") >= settings.flag.medium_confidence_pool
+    needed = ("listing_id", *PROFILE, "price")
+    focal, offers = stored_sides(listings.where(present(*MARKET)), rules, needed)
     buses = profiles(focal)
-    at_once = materialize(pools(buses, factors[:1]).where(is_confident), "confident")
-    wider = pools(block_join(buses, at_once, PROFILE, "left_anti"), factors)
-    widened = first_per_group(wider.where(is_confident | (F.col("factor") == last)), PROFILE, F.col("factor"))
-    rows = block_join(focal, at_once.unionByName(widened), PROFILE, "left").fillna({"factor": last, "pool_size": 0})
-    return rows.select("listing_id", "factor", "pool_size", is_confident.alias("is_confident"), "peer_median")
+
+    narrow = _pools_by_factor(buses, offers, rules, [min(factors)]).where(is_confident)
+    narrow = materialize(narrow, "confident")
+    widened = (
+        block_join(buses, narrow, PROFILE, "left_anti")
+        .transform(_pools_by_factor, offers, rules, factors)
+        .where(is_confident | (F.col("factor") == widest))
+        .transform(first_per_group, PROFILE, F.col("factor"))
+    )
+    return (
+        block_join(focal, narrow.unionByName(widened), PROFILE, "left")
+        .fillna({"factor": widest, "pool_size": 0})
+        .withColumn("is_confident", is_confident)
+        .select("listing_id", "factor", "pool_size", "is_confident", "peer_median")
+    )
 
 
 def overnight_matches(listings: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
@@ -107,10 +133,15 @@ def competitive_sets(listings: DataFrame, rules: MatchRules = MatchRules()) -> D
 
     Rows with one profile have the same partners, so the graph is one of profiles, not of listings.
     """
-    members = materialize(matchable_rows(listings, rules).select("listing_id", "is_focal", *PROFILE), "members")
+    members = materialize(
+        matchable_rows(listings, rules).select("listing_id", "is_focal", *PROFILE), "members"
+    )
     nodes = profiles(members, "is_focal")
     links = band_join(*split_focal(nodes), rules.tolerances)
-    components = connected_components(links, "profile_id", "comp_profile_id").toDF("profile_id", "set_id")
+    components = (
+        connected_components(links, "profile_id", "comp_profile_id")
+        .toDF("profile_id", "set_id")
+    )
     placed = nodes.join(components, "profile_id")
     sizes = placed.groupBy("set_id").agg(
         F.sum(F.when(F.col("is_focal"), F.col("snapshots"))).alias("focal_members"),

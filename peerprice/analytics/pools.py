@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerprice.analytics.market import relative_prices
-from peerprice.config import FlagRules, MatchRules, Settings
+from peerprice.config import MatchRules, Settings
 from peerprice.functions.rules import FLAGGED, TOO_HIGH, pool_confidence
 from peerprice.keys import BLOCK, MARKET, POOL, PROFILE
 from peerprice.operators.flags import filter_flags, flag_against
@@ -23,44 +23,65 @@ def _operator_count() -> Column:
     return F.count_distinct(F.col("comp_operator").isNull(), F.coalesce("comp_operator", F.lit("")))
 
 
-def _grade_differs(size: str, other: str, rules: FlagRules) -> Column:
-    return ~pool_confidence(F.col(size), rules).eqNullSafe(pool_confidence(F.col(other), rules))
-
-
 def listing_pools(listings: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Each focal listing's own pool beside the reported one, which every snapshot of its bus adds to."""
+    """Each focal listing's own pool beside the reported one, which every snapshot adds to."""
     focal, offers = focal_and_offers(listings, settings.match)
-    bus = (*PROFILE, "departure_time")
-    pairs = band_join(profiles(focal, "departure_time"), offers.where(present("price")), settings.match.tolerances)
-    pools = pairs.groupBy(*bus, "snapshots").agg(
-        F.count("*").alias("own_pool"), _operator_count().alias("operators"), F.median("comp_price").alias("own_median")
-    )
-    pools = materialize(pools, "pools")
-    shared = (*BLOCK, "departure_time")
-    reported = pools.where(present(*MARKET)).groupBy(*shared)
-    reported = reported.agg(F.sum(F.col("snapshots") * F.col("own_pool")).alias("reported_pool"))
-    rows = block_join(block_join(focal, pools, bus, "left"), reported, shared, "left")
-    is_larger = F.col("reported_pool") > F.col("own_pool")
-    return rows.fillna(0, ["own_pool", "operators", "reported_pool"]).select(
-        "listing_id",
-        "own_pool",
-        "operators",
-        "own_median",
-        pool_confidence(F.col("own_pool"), settings.flag).alias("own_confidence"),
-        "reported_pool",
-        (is_larger & _grade_differs("reported_pool", "own_pool", settings.flag)).alias("is_inflated"),
+    own_key, shared_key = (*PROFILE, "departure_time"), (*BLOCK, "departure_time")
+    buses = profiles(focal, "departure_time")
+    own = (
+        band_join(buses, offers.where(present("price")), settings.match.tolerances)
+        .groupBy(*own_key, "snapshots")
+        .agg(
+            F.count("*").alias("own_pool"),
+            _operator_count().alias("operators"),
+            F.median("comp_price").alias("own_median"),
+        )
+        .transform(materialize, "pools")
+    )
+    reported = (
+        own.where(present(*MARKET))
+        .groupBy(*shared_key)
+        .agg(F.sum(F.col("snapshots") * F.col("own_pool")).alias("reported_pool"))
+    )
+
+    own_size, reported_size = F.col("own_pool"), F.col("reported_pool")
+    own_grade = pool_confidence(own_size, settings.flag)
+    same_grade = own_grade.eqNullSafe(pool_confidence(reported_size, settings.flag))
+    return (
+        block_join(focal, own, own_key, "left")
+        .transform(block_join, reported, shared_key, "left")
+        .fillna(0, ["own_pool", "operators", "reported_pool"])
+        .select(
+            "listing_id",
+            "own_pool",
+            "operators",
+            "own_median",
+            own_grade.alias("own_confidence"),
+            "reported_pool",
+            ((reported_size > own_size) & ~same_grade).alias("is_inflated"),
+        )
     )
 
 
 def thin_pool_audit(listings: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Flags whose pool is a single operator or a single price, however confident they look."""
     focal, offers = stored_sides(listings, settings.match)
-    offers = offers.where(present("price"))
-    members = pool_members(focal, offers, settings.match).select(*POOL, "comp_operator", "comp_listing_id").distinct()
-    pools = members.groupBy(*POOL).agg(F.count("*").alias("offers"), _operator_count().alias("operators"))
+    pools = (
+        pool_members(focal, offers.where(present("price")), settings.match)
+        .select(*POOL, "comp_operator", "comp_listing_id")
+        .distinct()
+        .groupBy(*POOL)
+        .agg(F.count("*").alias("offers"), _operator_count().alias("operators"))
+    )
     flagged = filter_flags(flag_against(focal, offers, settings), flag=FLAGGED)
     audited = block_join(flagged, pools, POOL).select(
-        *("listing_id", "context_id", "route_number", "direction", "severity", "confidence", "pool_size"),
+        "listing_id",
+        "context_id",
+        "route_number",
+        "direction",
+        "severity",
+        "confidence",
+        "pool_size",
         "offers",
         "operators",
         (F.col("operators") == 1).alias("is_single_operator"),
@@ -69,15 +90,21 @@ def thin_pool_audit(listings: DataFrame, settings: Settings = Settings()) -> Dat
     return audited.where(F.col("is_single_operator") | F.col("is_flat"))
 
 
-def budget_peer_audit(listings: DataFrame, settings: Settings = Settings(), budget_below: float = 0.8) -> DataFrame:
+def budget_peer_audit(
+    listings: DataFrame, settings: Settings = Settings(), budget_below: float = 0.8
+) -> DataFrame:
     """Overpriced listings that have budget operators among their peers, and the benchmark without those.
 
     An operator is a budget one if it typically asks less than `budget_below` of its markets' median.
     """
     focal, offers = stored_sides(listings, settings.match)
     offers = offers.where(present("price"))
-    levels = exact_quantiles(relative_prices(offers), ["operator_name"], "relative_price", {"level": 0.5})
-    budget = levels.where(F.col("level") < budget_below).select(F.col("operator_name").alias("comp_operator"), "level")
+    levels = exact_quantiles(
+        relative_prices(offers), ["operator_name"], "relative_price", {"level": 0.5}
+    )
+    budget = levels.where(F.col("level") < budget_below).select(
+        F.col("operator_name").alias("comp_operator"), "level"
+    )
     pairs = band_join(profiles(focal.where(present(*MARKET))), offers, settings.match.tolerances)
     pools = block_join(pairs, budget, ["comp_operator"], "left").groupBy(*PROFILE).agg(
         F.count("*").alias("peers"),
@@ -85,18 +112,33 @@ def budget_peer_audit(listings: DataFrame, settings: Settings = Settings(), budg
         F.median("comp_price").alias("own_median"),
         F.median(F.when(F.col("level").isNull(), F.col("comp_price"))).alias("clean_median"),
     )
-    overpriced = filter_flags(flag_against(focal, offers, settings), direction=TOO_HIGH).select("listing_id")
-    audited = block_join(focal.join(overpriced, "listing_id", "left_semi"), pools.where(F.col("budget_peers") > 0), PROFILE)
+    overpriced = (
+        filter_flags(flag_against(focal, offers, settings), direction=TOO_HIGH)
+        .select("listing_id")
+    )
+    audited = block_join(
+        focal.join(overpriced, "listing_id", "left_semi"),
+        pools.where(F.col("budget_peers") > 0),
+        PROFILE,
+    )
     return audited.select(
-        "listing_id", F.col("price").alias("focal_price"), "peers", "budget_peers", "own_median", "clean_median"
+        "listing_id",
+        F.col("price").alias("focal_price"),
+        "peers",
+        "budget_peers",
+        "own_median",
+        "clean_median",
     )
 
 
 def rival_scorecard(listings: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """For each competitor: how often it is a peer, and how often and how far it undercuts."""
     focal, offers = (side.where(F.col("price") > 0) for side in focal_and_offers(listings, rules))
-    pairs = band_join(profiles(focal, "price"), offers, rules.tolerances)
-    pairs = materialize(pairs.select("profile_id", "snapshots", "route_number", "price", "comp_operator", "comp_price"), "pairs")
+    pairs = (
+        band_join(profiles(focal, "price"), offers, rules.tolerances)
+        .select("profile_id", "snapshots", "route_number", "price", "comp_operator", "comp_price")
+        .transform(materialize, "pairs")
+    )
     rivalries = pairs.groupBy("profile_id", "snapshots", "route_number", "comp_operator").agg(
         F.count("*").alias("pairs"),
         F.count_if(F.col("comp_price") < F.col("price")).alias("undercuts"),
@@ -115,7 +157,15 @@ def rival_scorecard(listings: DataFrame, rules: MatchRules = MatchRules()) -> Da
         over_listings(F.col("is_cheapest")).alias("cheapest_for"),
     )
     ratios = pairs.withColumn("ratio", F.col("comp_price") / F.col("price"))
-    medians = exact_quantiles(ratios, ["comp_operator"], "ratio", {"median_price_ratio": 0.5}, weight="snapshots")
+    medians = exact_quantiles(
+        ratios, ["comp_operator"], "ratio", {"median_price_ratio": 0.5}, weight="snapshots"
+    )
     return block_join(scores, medians, ["comp_operator"]).select(
-        "comp_operator", "pair_count", "focal_listings", "routes", "undercut_share", "median_price_ratio", "cheapest_for"
+        "comp_operator",
+        "pair_count",
+        "focal_listings",
+        "routes",
+        "undercut_share",
+        "median_price_ratio",
+        "cheapest_for",
     )

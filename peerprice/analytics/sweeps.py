@@ -43,18 +43,25 @@ def tolerance_sweep(
     well_covered: int = FlagRules.high_confidence_pool,
 ) -> DataFrame:
     """Pairs, and listings with any or with `well_covered` priced peers, for each combination of tolerances."""
-    grid = {"dep_window": dep_windows, "duration_tolerance": duration_tolerances, "rating_window": rating_windows}
+    grid = {
+        "dep_window": dep_windows,
+        "duration_tolerance": duration_tolerances,
+        "rating_window": rating_windows,
+    }
     widest = replace(rules, **{name: max(values) for name, values in grid.items()})
     focal, offers = focal_and_offers(listings, rules)
     pairs = _for_each(band_join(profiles(focal), offers, widest.tolerances), grid)
-    admitted = pairs.where(all_of(F.col(t.delta) <= F.col(limit) for t, limit in zip(widest.tolerances, grid)))
+    admitted = pairs.where(
+        all_of(F.col(t.delta) <= F.col(limit) for t, limit in zip(widest.tolerances, grid))
+    )
     pools = admitted.groupBy(*grid, "profile_id", "snapshots").agg(
         F.count("*").alias("pairs"), F.count("comp_price").alias("priced")
     )
     counts = pools.groupBy(*grid).agg(
         F.sum(F.col("pairs") * F.col("snapshots")).alias("pair_count"),
         F.sum(F.when(F.col("priced") > 0, F.col("snapshots"))).alias("covered_listings"),
-        F.sum(F.when(F.col("priced") >= well_covered, F.col("snapshots"))).alias("well_covered_listings"),
+        F.sum(F.when(F.col("priced") >= well_covered, F.col("snapshots")))
+        .alias("well_covered_listings"),
     )
     return _complete(counts, grid)
 
@@ -68,7 +75,9 @@ def threshold_sweep(
     """The number of flags that each combination of relative and absolute threshold would raise."""
     grid = {"base_pct": base_pcts, "min_gap": min_gaps}
     judged = judge(_for_each(flags, grid), replace(rules, **{name: F.col(name) for name in grid}))
-    return _complete(judged.groupBy(*grid).agg(*flag_counts("too_high", "too_low", "critical")), grid)
+    return _complete(
+        judged.groupBy(*grid).agg(*flag_counts("too_high", "too_low", "critical")), grid
+    )
 
 
 # The rule values that each variant of `rule_ablation` changes.
@@ -88,10 +97,17 @@ def rule_ablation(flags: DataFrame, rules: FlagRules = FlagRules()) -> DataFrame
     varied = {}
     for name, changes in ABLATIONS.items():
         for field, value in changes.items():
-            varied[field] = F.when(variant == name, value).otherwise(varied.get(field, getattr(rules, field)))
-    benchmark = F.when(variant == "mean_benchmark", F.col("peer_mean")).otherwise(F.col("peer_median"))
+            varied[field] = F.when(variant == name, value).otherwise(
+                varied.get(field, getattr(rules, field))
+            )
+    benchmark = (
+        F.when(variant == "mean_benchmark", F.col("peer_mean"))
+        .otherwise(F.col("peer_median"))
+    )
     was_flagged, is_flagged = F.col("was_flagged"), F.col("flag") == FLAGGED
-    variants = _for_each(flags, grid).withColumns({"was_flagged": is_flagged, "peer_median": benchmark})
+    variants = _for_each(flags, grid).withColumns(
+        {"was_flagged": is_flagged, "peer_median": benchmark}
+    )
     counts = judge(price_deviation(variants), replace(rules, **varied)).groupBy("variant").agg(
         *flag_counts("too_high", "too_low"),
         F.count_if(is_flagged & ~was_flagged).alias("newly_flagged"),

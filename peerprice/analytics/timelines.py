@@ -16,6 +16,7 @@ from peerprice.operators.flags import filter_flags
 from peerprice.operators.matching import band_join, profiles
 from peerprice.operators.normalize import has_plausible_load
 from peerprice.operators.offers import require_reviews, split_focal
+from peerprice.operators.peers import size_and_median
 from peerprice.operators.relational import block_join, first_per_group, present, where_parsed
 from peerprice.operators.sequences import time_slice, with_neighbour
 
@@ -27,14 +28,22 @@ _SLOT_SIZES, _SLOT_RATIO = 6, 32
 
 def with_run_date(listings: DataFrame) -> DataFrame:
     """The rows that belong to a daily run, with its `run_date`: the day they were extracted."""
-    return listings.where(present("extracted_at")).withColumn("run_date", F.col("extracted_at").cast("date"))
+    return listings.where(present("extracted_at")).withColumn(
+        "run_date", F.col("extracted_at").cast("date")
+    )
 
 
 def persistent_flags(history: DataFrame, min_days: int = 2) -> DataFrame:
     """Each unbroken streak of daily runs that flagged a departure in the same direction."""
     keys = (*MARKET, "focal_departure_time", "direction")
-    days = filter_flags(history, flag=FLAGGED).groupBy(*keys, "run_date").agg(F.max(F.abs("price_diff_pct")).alias("worst"))
-    streak = F.date_sub("run_date", F.row_number().over(Window.partitionBy(*keys).orderBy("run_date")))
+    days = (
+        filter_flags(history, flag=FLAGGED)
+        .groupBy(*keys, "run_date")
+        .agg(F.max(F.abs("price_diff_pct")).alias("worst"))
+    )
+    # A date minus its number among the flagged dates stays the same until a day is skipped.
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy("run_date"))
+    streak = F.date_sub("run_date", number)
     streaks = days.withColumn("streak", streak).groupBy(*keys, "streak").agg(
         F.min("run_date").alias("first_run"),
         F.max("run_date").alias("last_run"),
@@ -68,14 +77,17 @@ def flag_outcomes(history: DataFrame, lead_days: int = 3) -> DataFrame:
             F.count("*").alias("departures"),
             F.avg("early.load_factor").alias("mean_early_load"),
             F.avg("final.load_factor").alias("mean_final_load"),
-            F.avg(F.col("final.focal_price") / F.col("early.focal_price")).alias("mean_price_ratio"),
+            F.avg(F.try_divide("final.focal_price", "early.focal_price")).alias("mean_price_ratio"),
         )
     )
 
 
 def price_sightings(listings: DataFrame) -> DataFrame:
     """The rows that give a known departure a price at a known time."""
-    return where_parsed(listings.where(present(*SNAPSHOT)), present("price")).select(*SNAPSHOT, "listing_id", "price")
+    return (
+        where_parsed(listings.where(present(*SNAPSHOT)), present("price"))
+        .select(*SNAPSHOT, "listing_id", "price")
+    )
 
 
 def one_per_moment(rows: DataFrame) -> DataFrame:
@@ -96,7 +108,9 @@ def _merge_periods(periods: DataFrame, within: Sequence[str]) -> DataFrame:
         }
     )
     changes = F.count_if(~F.col("price").eqNullSafe(F.col("previous_price")))
-    runs = linked.withColumn("run", changes.over(timeline.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = linked.withColumn(
+        "run", changes.over(timeline.rowsBetween(Window.unboundedPreceding, 0))
+    )
     return runs.groupBy(*within, "run", "price").agg(
         F.min("valid_from").alias("valid_from"),
         F.max_by("valid_to", "valid_from").alias("valid_to"),
@@ -122,54 +136,85 @@ def price_periods(listings: DataFrame) -> DataFrame:
     )
     within = (*DEPARTURE, "slice")
     pieces = _merge_periods(moments, within)
-    periods = _merge_periods(pieces.withColumn("slice", F.when(present("previous_price", "valid_to"), F.col("slice"))), within)
-    return periods.select(*DEPARTURE, "valid_from", "valid_to", "price", "previous_price", "snapshots")
+    is_closed = present("previous_price", "valid_to")
+    periods = _merge_periods(pieces.withColumn("slice", F.when(is_closed, F.col("slice"))), within)
+    return periods.select(
+        *DEPARTURE, "valid_from", "valid_to", "price", "previous_price", "snapshots"
+    )
 
 
 def price_jumps(moments: DataFrame, rules: FlagRules = FlagRules()) -> DataFrame:
     """The sightings, `one_per_moment`, whose price is clearly off that of their departure's last one."""
-    linked = with_neighbour(moments, DEPARTURE, "extracted_at", "previous", F.struct("listing_id", "price"), later=False)
+    linked = with_neighbour(
+        moments, DEPARTURE, "extracted_at", "previous", F.struct("listing_id", "price"), later=False
+    )
     before = F.col("previous.price")
     jumps = linked.where(is_clear_gap(F.abs(F.col("price") - before), before, rules))
     return jumps.select(
-        "listing_id", F.col("previous.listing_id").alias("previous_id"), *SNAPSHOT, before.alias("previous_price"), "price"
+        "listing_id",
+        F.col("previous.listing_id").alias("previous_id"),
+        *SNAPSHOT,
+        before.alias("previous_price"),
+        "price",
     )
 
 
+def _slot(second: Column, longest: float) -> Column:
+    """The time slot of a moment, among slots of `longest` seconds that are split `fineness` times."""
+    return F.floor(second / longest * F.pow(F.lit(_SLOT_RATIO), "fineness"))
+
+
+def _file_periods(periods: DataFrame, longest: float) -> DataFrame:
+    """Put each period into the one or two slots that it covers at the finest size that fits it."""
+    start = epoch_seconds(F.col("extracted_at"))
+    end = epoch_seconds(F.least("replaced_at", "expires_at"))
+    splits = F.floor(F.log(float(_SLOT_RATIO), F.try_divide(F.lit(longest), end - start)))
+    fineness = F.greatest(F.least(splits, F.lit(_SLOT_SIZES - 1)), F.lit(0)).cast("int")
+    covered = F.sequence(_slot(start, longest), _slot(end, longest))
+    return periods.withColumn("fineness", fineness).withColumn("slot", F.explode(covered))
+
+
+def _file_moments(moments: DataFrame, longest: float) -> DataFrame:
+    """Put each moment into its slot of every size."""
+    sized = moments.withColumn("fineness", F.explode(F.lit(list(range(_SLOT_SIZES)))))
+    return sized.withColumn("slot", _slot(epoch_seconds(F.col("extracted_at")), longest))
+
+
 def asof_peer_prices(
-    listings: DataFrame, rules: MatchRules = MatchRules(), max_age: dt.timedelta = dt.timedelta(hours=24)
+    listings: DataFrame,
+    rules: MatchRules = MatchRules(),
+    max_age: dt.timedelta = dt.timedelta(hours=24),
 ) -> DataFrame:
-    """Each focal snapshot against the competitors' latest snapshots at that moment, up to `max_age` old.
+    """Each focal snapshot against the competitors' latest snapshots at that moment.
 
-    A competitor snapshot holds until the next one or until it is too old. That period is filed in
-    time slots about as long as itself, and a focal moment looks into its slot of every size. So it
-    meets a bounded number of snapshots of each bus, however often the route is searched.
+    A competitor snapshot holds until the next one, or for `max_age`. That period is filed in time
+    slots about as long as itself, and a focal moment looks into its slot of every size. So it meets
+    a bounded number of snapshots of each bus, however often the route is searched.
     """
     focal, competitors = split_focal(listings.where(present(*SEARCH)))
-    fields = ("listing_id", "product", "dep_min", "duration", "rating", "price")
-    moments = one_per_moment(require_reviews(competitors, rules.min_reviews).select(*SNAPSHOT, *fields))
-    periods = with_neighbour(moments, DEPARTURE, "extracted_at", "replaced_at", F.col("extracted_at"), later=True)
-
-    longest, start = max(max_age.total_seconds(), 1.0), epoch_seconds(F.col("extracted_at"))
-    end = epoch_seconds(F.least("replaced_at", F.col("extracted_at") + max_age))
-
-    def slot(second: Column) -> Column:
-        return F.floor(second / longest * F.pow(F.lit(_SLOT_RATIO), "fineness"))
-
-    fitting = F.floor(F.log(float(_SLOT_RATIO), F.try_divide(F.lit(longest), end - start)))
-    filed = (
-        periods.where(present("price"))
-        .withColumn("fineness", F.greatest(F.least(fitting, F.lit(_SLOT_SIZES - 1)), F.lit(0)).cast("int"))
-        .withColumn("slot", F.explode(F.sequence(slot(start), slot(end))))
-    )
-    probes = profiles(focal, "extracted_at").withColumn("fineness", F.explode(F.lit(list(range(_SLOT_SIZES)))))
-    pairs = band_join(probes.withColumn("slot", slot(start)), filed, rules.tolerances, (*BLOCK, "fineness", "slot"), axes=1)
-
-    now, seen = F.col("extracted_at"), F.col("comp_extracted_at")
-    is_current = now.between(seen, seen + max_age) & F.coalesce(now < F.col("comp_replaced_at"), F.lit(True))
-    moment = (*PROFILE, "extracted_at")
-    pools = pairs.where(is_current).groupBy(*moment)
-    pools = pools.agg(F.count("*").alias("pool_size"), F.median("comp_price").alias("peer_median"))
-    return block_join(focal, pools, moment, "left").fillna({"pool_size": 0}).select(
-        "listing_id", "extracted_at", F.col("price").alias("focal_price"), "pool_size", "peer_median"
+    time, longest = F.col("extracted_at"), max(max_age.total_seconds(), 1.0)
+    periods = (
+        require_reviews(competitors, rules.min_reviews)
+        .select(*SNAPSHOT, "listing_id", "product", "dep_min", "duration", "rating", "price")
+        .transform(one_per_moment)
+        .transform(with_neighbour, DEPARTURE, "extracted_at", "replaced_at", time, later=True)
+        .withColumn("expires_at", time + max_age)
+        .where(present("price"))
+        .transform(_file_periods, longest)
+    )
+    moments = _file_moments(profiles(focal, "extracted_at"), longest)
+
+    is_fresh = time.between(F.col("comp_extracted_at"), F.col("comp_expires_at"))
+    is_latest = F.col("comp_replaced_at").isNull() | (time < F.col("comp_replaced_at"))
+    pools = (
+        band_join(moments, periods, rules.tolerances, (*BLOCK, "fineness", "slot"), axes=1)
+        .where(is_fresh & is_latest)
+        .groupBy(*PROFILE, "extracted_at")
+        .agg(*size_and_median())
+    )
+    return (
+        block_join(focal, pools, (*PROFILE, "extracted_at"), "left")
+        .fillna({"pool_size": 0})
+        .withColumnRenamed("price", "focal_price")
+        .select("listing_id", "extracted_at", "focal_price", "pool_size", "peer_median")
     )

@@ -68,16 +68,31 @@ OPTIONS = {
     "store_root": ("--store", {"help": "folder of the listing store"}),
     "data_dir": ("--data", {"help": "folder that holds listings.parquet and the other tables"}),
     "output": ("--output", {"help": "folder that the result tables go into"}),
-    "name": ("--name", {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"}),
+    "name": (
+        "--name",
+        {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    ),
     "as_of": ("--as-of", {"type": dt.date.fromisoformat, "help": "run date, like 2025-09-29"}),
-    "write": ("--writer", {"type": text_function, "help": "text function, as package.module:function"}),
+    "write": (
+        "--writer",
+        {"type": text_function, "help": "text function, as package.module:function"},
+    ),
     "until": ("--until", {"choices": list(daily.STAGE_OUTPUTS), "help": "last stage to run"}),
-    "resume": ("--resume", {"action": argparse.BooleanOptionalAction, "help": "skip stages this run has finished"}),
+    "resume": (
+        "--resume",
+        {"action": argparse.BooleanOptionalAction, "help": "skip stages this run has finished"},
+    ),
     "focal": ("--focal", {"help": "the operator being priced"}),
     "window": ("--window", {"help": "length of a window of extraction time, like '6 hours'"}),
     "sheet": ("--sheet", {"help": "sheet to read where a workbook has it"}),
-    "redo": ("--redo", {"type": dt.date.fromisoformat, "nargs": "+", "help": "extraction days to judge again"}),
-    "days_per_step": ("--days-per-step", {"type": int, "help": "days that are judged and stored together"}),
+    "redo": (
+        "--redo",
+        {"type": dt.date.fromisoformat, "nargs": "+", "help": "extraction days to judge again"},
+    ),
+    "days_per_step": (
+        "--days-per-step",
+        {"type": int, "help": "days that are judged and stored together"},
+    ),
 }
 _RULES = {"match": MatchRules, "flag": FlagRules}
 
@@ -88,28 +103,41 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
         if field.name not in _RULES:
             kind = float if field.type == "float" else type(field.default)
             option = "--" + field.name.replace("_", "-")
-            group.add_argument(option, type=kind, default=field.default, help="default: %(default)s")
+            group.add_argument(
+                option, type=kind, default=field.default, help="default: %(default)s"
+            )
 
 
 def _settings(values: dict) -> Settings:
-    rules = {name: kind(**{field.name: values[field.name] for field in fields(kind)}) for name, kind in _RULES.items()}
+    rules = {
+        name: kind(**{field.name: values[field.name] for field in fields(kind)})
+        for name, kind in _RULES.items()
+    }
     return Settings(focal=values["focal"], brief_size=values["brief_size"], **rules)
 
 
 def _add_feed(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--feed", required=True, help="folder into which files arrive")
     parser.add_argument("--files-per-batch", type=int, help="most files in one batch")
-    parser.add_argument("--every", help="keep running and look for files this often, like '1 minute'")
-    parser.add_argument("--compact-every", type=int, help="compact the result table after this many batches")
+    parser.add_argument(
+        "--every", help="keep running and look for files this often, like '1 minute'"
+    )
+    parser.add_argument(
+        "--compact-every", type=int, help="compact the result table after this many batches"
+    )
 
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand for each of the `JOBS`."""
-    parser = argparse.ArgumentParser(prog="peerprice", description="Benchmark listings against their peers.")
+    parser = argparse.ArgumentParser(
+        prog="peerprice", description="Benchmark listings against their peers."
+    )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for command, job in JOBS.items():
         description = inspect.getdoc(job)
-        subparser = commands.add_parser(command, help=description.splitlines()[0], description=description)
+        subparser = commands.add_parser(
+            command, help=description.splitlines()[0], description=description
+        )
         for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
             if name == "settings":
                 _add_settings(subparser)
@@ -118,7 +146,9 @@ def build_parser() -> argparse.ArgumentParser:
             else:
                 option, details = OPTIONS[name]
                 required = parameter.default is parameter.empty
-                subparser.add_argument(option, dest=name, required=required, default=parameter.default, **details)
+                subparser.add_argument(
+                    option, dest=name, required=required, default=parameter.default, **details
+                )
     return parser
 
 
@@ -130,9 +160,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if "settings" in parameters:
         values["settings"] = _settings(values)
     if "feed" in parameters:
-        values["feed"] = Feed(values["feed"], values["files_per_batch"], values["every"], values["compact_every"])
+        values["feed"] = Feed(
+            values["feed"], values["files_per_batch"], values["every"], values["compact_every"]
+        )
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("peerprice").setLevel(logging.INFO)
-    result = job(SparkSession.getActiveSession() or build_session(), **{name: values[name] for name in parameters})
+    result = job(
+        SparkSession.getActiveSession() or build_session(),
+        **{name: values[name] for name in parameters},
+    )
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -31,7 +31,9 @@ class MatchRules:
     def __post_init__(self) -> None:
         for tolerance in self.tolerances:
             if not 0 <= tolerance.max_gap < float("inf"):
-                raise ValueError(f"the tolerance on {tolerance.column} must be finite and not negative")
+                raise ValueError(
+                    f"the tolerance on {tolerance.column} must be finite and not negative"
+                )
 
     @property
     def tolerances(self) -> tuple[Tolerance, ...]:

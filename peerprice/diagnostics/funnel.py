@@ -15,7 +15,7 @@ from peerprice.config import MatchRules, Tolerance
 from peerprice.functions.parsing import minute_of_day
 from peerprice.keys import BLOCK, MARKET, PROFILE
 from peerprice.operators.matching import band_join, gap, profiles
-from peerprice.operators.offers import focal_and_offers, matchable_rows, split_focal
+from peerprice.operators.offers import matchable_rows, split_focal, stored_sides
 from peerprice.operators.quantiles import exact_quantiles
 from peerprice.operators.relational import block_join, one_row, present, stack
 from peerprice.workspace import materialize
@@ -33,11 +33,17 @@ def _total(amount: Column | str) -> Column:
 
 def _coarsen(counted: DataFrame, tolerances: Sequence[Tolerance]) -> DataFrame:
     """Merge the profiles that these tolerances cannot tell apart."""
-    return counted.groupBy(*BLOCK, *[t.column for t in tolerances]).agg(F.sum("snapshots").alias("snapshots"))
+    return (
+        counted.groupBy(*BLOCK, *[t.column for t in tolerances])
+        .agg(F.sum("snapshots").alias("snapshots"))
+    )
 
 
 def match_funnel(
-    focal: DataFrame, competitors: DataFrame, tolerances: Sequence[Tolerance], by: Sequence[str] = ()
+    focal: DataFrame,
+    competitors: DataFrame,
+    tolerances: Sequence[Tolerance],
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Each side's rows, the pairs with equal keys, and the pairs left after each further tolerance.
 
@@ -51,25 +57,44 @@ def match_funnel(
         applied = tolerances[:depth]
         pairs = band_join(_coarsen(focal, applied), _coarsen(competitors, applied), applied)
         parts.append(pairs.select(*by, (F.col("snapshots") * F.col("comp_snapshots")).alias(step)))
-    return stack(parts).groupBy(*by).agg(*[_total(name).alias(name) for name in ("focal_rows", "offers", *STEPS)])
+    return (
+        stack(parts)
+        .groupBy(*by)
+        .agg(*[_total(name).alias(name) for name in ("focal_rows", "offers", *STEPS)])
+    )
 
 
 def gap_histogram(
-    focal: DataFrame, competitors: DataFrame, tolerances: Sequence[Tolerance], by: Sequence[str] = ()
+    focal: DataFrame,
+    competitors: DataFrame,
+    tolerances: Sequence[Tolerance],
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """For each `gap`, the number of `pairs` with equal keys at each `delta`. Both sides are `profiles`."""
 
     def values(counted: DataFrame, prefix: str) -> DataFrame:
-        long = counted.unpivot([*BLOCK, "snapshots"], [t.column for t in tolerances], "gap", "value").where(present("value"))
+        long = (
+            counted.unpivot([*BLOCK, "snapshots"], [t.column for t in tolerances], "gap", "value")
+            .where(present("value"))
+        )
         counts = long.groupBy(*BLOCK, "gap", F.col("value").alias(f"{prefix}value"))
         return counts.agg(F.sum("snapshots").alias(f"{prefix}rows"))
 
-    delta = F.coalesce(*[F.when(F.col("gap") == t.column, gap(F.col("value"), F.col("comp_value"), t)) for t in tolerances])
+    delta = F.coalesce(
+        *[
+            F.when(F.col("gap") == t.column, gap(F.col("value"), F.col("comp_value"), t))
+            for t in tolerances
+        ]
+    )
     pairs = block_join(values(focal, ""), values(competitors, "comp_"), (*BLOCK, "gap"))
-    return pairs.groupBy(*by, "gap", delta.alias("delta")).agg(F.sum(F.col("rows") * F.col("comp_rows")).alias("pairs"))
+    return pairs.groupBy(*by, "gap", delta.alias("delta")).agg(
+        F.sum(F.col("rows") * F.col("comp_rows")).alias("pairs")
+    )
 
 
-def describe_deltas(focal: DataFrame, competitors: DataFrame, tolerances: Sequence[Tolerance]) -> DataFrame:
+def describe_deltas(
+    focal: DataFrame, competitors: DataFrame, tolerances: Sequence[Tolerance]
+) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each gap, before any tolerance."""
     histogram = materialize(gap_histogram(focal, competitors, tolerances), "gaps")
     pairs, delta = F.col("pairs"), F.col("delta")
@@ -81,15 +106,26 @@ def describe_deltas(focal: DataFrame, competitors: DataFrame, tolerances: Sequen
         .agg(F.sum(pairs).alias("pair_count"), F.sqrt(variance).alias("std"))
     )
     fractions = {"min": 0.0, **QUARTILES, "max": 1.0}
-    described = moments.join(exact_quantiles(histogram, ["gap"], "delta", fractions, weight="pairs"), "gap")
-    gaps = one_row(focal.sparkSession).select(F.explode(F.lit([t.column for t in tolerances])).alias("gap"))
-    return gaps.join(described, "gap", "left").fillna({"pair_count": 0}).select("gap", "pair_count", "mean", "std", *fractions)
+    described = moments.join(
+        exact_quantiles(histogram, ["gap"], "delta", fractions, weight="pairs"), "gap"
+    )
+    gaps = one_row(focal.sparkSession).select(
+        F.explode(F.lit([t.column for t in tolerances])).alias("gap")
+    )
+    return (
+        gaps.join(described, "gap", "left")
+        .fillna({"pair_count": 0})
+        .select("gap", "pair_count", "mean", "std", *fractions)
+    )
 
 
 def review_gate_count(listings: DataFrame, minimum: float = MatchRules.min_reviews) -> DataFrame:
     """One row: the competitor rows, and how many of them have enough reviews to be matched."""
     _, competitors = split_focal(listings)
-    return competitors.agg(F.count("*").alias("comp_rows"), F.count_if(F.col("reviews") >= minimum).alias("comp_reviewed"))
+    return competitors.agg(
+        F.count("*").alias("comp_rows"),
+        F.count_if(F.col("reviews") >= minimum).alias("comp_reviewed"),
+    )
 
 
 def strict_profiles(listings: DataFrame, rules: MatchRules = STRICT_RULES) -> DataFrame:
@@ -98,7 +134,9 @@ def strict_profiles(listings: DataFrame, rules: MatchRules = STRICT_RULES) -> Da
     This one pass is all that `strict_funnel` and `gap_distribution` need from the listings.
     """
     strict = listings.withColumn("dep_min", minute_of_day(F.col("departure_time"), strict=True))
-    groups = strict.groupBy("is_focal", (F.col("reviews") >= rules.min_reviews).alias("is_reviewed"), *PROFILE)
+    groups = strict.groupBy(
+        "is_focal", (F.col("reviews") >= rules.min_reviews).alias("is_reviewed"), *PROFILE
+    )
     return materialize(groups.agg(F.count("*").alias("snapshots")), "profiles")
 
 
@@ -119,8 +157,13 @@ def strict_funnel(counted: DataFrame, rules: MatchRules = STRICT_RULES) -> DataF
         },
         "comp_null_reviews": sides["comp"] & F.col("is_reviewed").isNull(),
     }
-    losses = counted.agg(*[_total(F.when(test, F.col("snapshots"))).alias(name) for name, test in conditions.items()])
-    pairs = match_funnel(*_gated_sides(counted), rules.tolerances).withColumnRenamed("offers", "comp_reviewed")
+    losses = counted.agg(
+        *[_total(F.when(test, F.col("snapshots"))).alias(name) for name, test in conditions.items()]
+    )
+    pairs = (
+        match_funnel(*_gated_sides(counted), rules.tolerances)
+        .withColumnRenamed("offers", "comp_reviewed")
+    )
     names = ("focal_rows", *conditions, "comp_reviewed", *STEPS)
     return stack([losses, pairs]).agg(*[_total(name).alias(name) for name in names])
 
@@ -132,12 +175,16 @@ def gap_distribution(counted: DataFrame, rules: MatchRules = STRICT_RULES) -> Da
 
 def _matching_profiles(listings: DataFrame, rules: MatchRules) -> tuple[DataFrame, DataFrame]:
     """The `profiles` of the two sides as the matching job sees them."""
-    return split_focal(materialize(profiles(matchable_rows(listings, rules), "is_focal"), "profiles"))
+    return split_focal(
+        materialize(profiles(matchable_rows(listings, rules), "is_focal"), "profiles")
+    )
 
 
 def route_match_funnel(listings: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """The funnel of the real matching job for each route that the focal operator serves."""
-    funnel = match_funnel(*_matching_profiles(listings, rules), rules.tolerances, by=["route_number"])
+    funnel = match_funnel(
+        *_matching_profiles(listings, rules), rules.tolerances, by=["route_number"]
+    )
     return funnel.where(F.col("focal_rows") > 0)
 
 
@@ -147,34 +194,57 @@ def route_gap_quartiles(listings: DataFrame, rules: MatchRules = MatchRules()) -
     sides = _matching_profiles(listings.where(present("route_number")), rules)
     histogram = materialize(gap_histogram(*sides, rules.tolerances, by=["route_number"]), "gaps")
     counts = histogram.groupBy(*keys).agg(F.sum("pairs").alias("pair_count"))
-    return counts.join(exact_quantiles(histogram, keys, "delta", QUARTILES, weight="pairs", interpolate=False), keys)
+    return counts.join(
+        exact_quantiles(histogram, keys, "delta", QUARTILES, weight="pairs", interpolate=False),
+        keys,
+    )
 
 
-def no_comparables_reasons(listings: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
-    """Every focal listing with an empty pool, the first test that left it no offer, and its `candidates`."""
-    focal, offers = focal_and_offers(listings, rules)
-    offers = materialize(profiles(offers.where(present(*MARKET)).withColumn("priced", present("price")), "priced"), "offers")
+def _without_benchmark(focal: DataFrame, priced: DataFrame, rules: MatchRules) -> DataFrame:
+    """The focal rows of departures and products for which no snapshot matches a priced offer."""
     pool = (*BLOCK, "departure_time")
-    benchmarked = band_join(profiles(focal, "departure_time"), offers.where(F.col("priced")), rules.tolerances)
-    uncovered = block_join(focal, benchmarked.select(*pool).distinct(), pool, "left_anti")
-    uncovered = materialize(uncovered.select("listing_id", *PROFILE), "uncovered")
+    matches = band_join(profiles(focal, "departure_time"), priced, rules.tolerances)
+    return block_join(focal, matches.select(*pool).distinct(), pool, "left_anti")
+
+
+def _tests_passed(buses: DataFrame, offers: DataFrame, rules: MatchRules) -> DataFrame:
+    """For each profile, how many of the tolerances in a row some offer `passed`, if any."""
+    reached = []
+    for depth in range(1, len(rules.tolerances) + 1):
+        applied = rules.tolerances[:depth]
+        pairs = band_join(buses, _coarsen(offers, applied), applied)
+        reached.append(pairs.select("profile_id", F.lit(depth).alias("passed")))
+    return stack(reached).groupBy("profile_id").agg(F.max("passed").alias("passed"))
+
+
+def no_comparables_reasons(listings: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+    """Every focal listing with an empty pool, and the first test that left it no offer.
+
+    `candidates` counts the offers of its route, date and product.
+    """
+    needed = ("listing_id", *PROFILE, "departure_time", "price")
+    focal, offers = stored_sides(listings, rules, needed)
+    offers = offers.where(present(*MARKET)).withColumn("snapshots", F.lit(1))
+    uncovered = _without_benchmark(focal, offers.where(present("price")), rules)
+    uncovered = materialize(uncovered, "uncovered")
 
     buses = profiles(uncovered)
     served = offers.select(*MARKET).distinct().withColumn("has_market", F.lit(True))
     candidates = _coarsen(offers, ()).withColumnRenamed("snapshots", "candidates")
-    survivors = stack(
-        band_join(buses, _coarsen(offers, rules.tolerances[:depth]), rules.tolerances[:depth])
-        .select("profile_id", F.lit(depth).alias("passed"))
-        for depth in range(1, len(rules.tolerances) + 1)
-    )
-    furthest = survivors.groupBy("profile_id").agg(F.max("passed").alias("passed"))
+    failed_next = F.lit(["time", "duration", "rating", "no_price"])
     reason = (
         F.when(~present(*MARKET), "missing_key")
         .when(~present(*PROFILE), "unparsed")
         .when(~present("has_market"), "no_market")
         .when(~present("candidates"), "product")
-        .otherwise(F.lit(["time", "duration", "rating", "no_price"])[F.coalesce("passed", F.lit(0))])
+        .otherwise(failed_next[F.coalesce("passed", F.lit(0))])
+    )
+    explained = (
+        buses.join(_tests_passed(buses, offers, rules), "profile_id", "left")
+        .transform(block_join, served, MARKET, "left")
+        .transform(block_join, candidates, BLOCK, "left")
+        .withColumn("reason", reason)
+        .fillna({"candidates": 0})
     )
-    explained = block_join(block_join(buses, served, MARKET, "left"), candidates, BLOCK, "left")
-    explained = explained.join(furthest, "profile_id", "left").withColumn("reason", reason).fillna({"candidates": 0})
-    return block_join(uncovered, explained, PROFILE).select("listing_id", *MARKET, "reason", "candidates")
+    reasons = block_join(uncovered, explained, PROFILE)
+    return reasons.select("listing_id", *MARKET, "reason", "candidates")

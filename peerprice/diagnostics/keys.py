@@ -50,17 +50,26 @@ def sample_values(rows: DataFrame, sizes: Mapping[str, int]) -> DataFrame:
         )
         for name, size in sizes.items()
     ]
-    return first.select(F.inline(F.array(*cells))).where(F.col("position") <= F.col("size")).drop("size")
+    return (
+        first.select(F.inline(F.array(*cells)))
+        .where(F.col("position") <= F.col("size"))
+        .drop("size")
+    )
 
 
 def join_key_samples(raw: DataFrame, focal: str = Settings.focal) -> DataFrame:
     """Each side's size and its first raw values of the columns that matching depends on."""
     sides = {FOCAL: raw.where(is_operator(focal)), COMPETITOR: raw.where(~is_operator(focal))}
-    samples = stack(sample_values(rows, SAMPLE_SIZES[name]).withColumn("side", F.lit(name)) for name, rows in sides.items())
+    samples = stack(
+        sample_values(rows, SAMPLE_SIZES[name]).withColumn("side", F.lit(name))
+        for name, rows in sides.items()
+    )
     return samples.join(side_counts(raw, focal), "side")
 
 
-def key_types(records: DataFrame, keys: Sequence[str] = MARKET, focal: str = Settings.focal) -> DataFrame:
+def key_types(
+    records: DataFrame, keys: Sequence[str] = MARKET, focal: str = Settings.focal
+) -> DataFrame:
     """Per side and key, how many values are empty, a number, a date or junk."""
     texts = records.select(side(is_operator(focal)), *[F.col(key).cast("string") for key in keys])
     text = F.col("text")
@@ -71,21 +80,31 @@ def key_types(records: DataFrame, keys: Sequence[str] = MARKET, focal: str = Set
         .otherwise("junk")
     )
     forms = texts.unpivot("side", list(keys), "column_name", "text").withColumn("form", form)
-    counts = [F.count_if(F.col("form") == name).alias(f"{name}_count") for name in ("empty", "number", "date", "junk")]
+    counts = [
+        F.count_if(F.col("form") == name).alias(f"{name}_count")
+        for name in ("empty", "number", "date", "junk")
+    ]
     return forms.groupBy("side", "column_name").agg(F.count("*").alias("row_count"), *counts)
 
 
-def value_counts(rows: DataFrame, column: str, n: int, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+def value_counts(
+    rows: DataFrame, column: str, n: int, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """The `n` most frequent non-null values of a column, with their counts in `n`."""
     count = F.sum(weight) if weight else F.count("*")
     counts = rows.where(F.col(column).isNotNull()).groupBy(*by, column).agg(count.alias("n"))
     return top_rows(counts, [F.desc("n"), column], n, by)
 
 
-def distinct_values(rows: DataFrame, column: str, n: int, by: Sequence[str] = (), first_seen: bool = False) -> DataFrame:
+def distinct_values(
+    rows: DataFrame, column: str, n: int, by: Sequence[str] = (), first_seen: bool = False
+) -> DataFrame:
     """The `n` smallest distinct values, null last, or with `first_seen` the first `n` in source order."""
     values = rows.groupBy(*by, column).agg(F.min("listing_id").alias("listing_id"))
-    return top_rows(values, ["listing_id" if first_seen else F.asc_nulls_last(column)], n, by).drop("listing_id")
+    return (
+        top_rows(values, ["listing_id" if first_seen else F.asc_nulls_last(column)], n, by)
+        .drop("listing_id")
+    )
 
 
 def key_overlap(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -96,7 +115,9 @@ def key_overlap(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
 def key_overlap_report(listings: DataFrame) -> DataFrame:
     """Each side's products, first routes and first dates, and the keys that the sides share."""
-    per_key = listings.groupBy("is_focal", *BLOCK).agg(F.min("listing_id").alias("listing_id"), F.count("*").alias("rows"))
+    per_key = listings.groupBy("is_focal", *BLOCK).agg(
+        F.min("listing_id").alias("listing_id"), F.count("*").alias("rows")
+    )
     per_key = materialize(per_key, "keys").withColumn("side", side(F.col("is_focal")))
     markets, blocks = (key_overlap(*split_focal(per_key), keys) for keys in (MARKET, BLOCK))
     sections = {
@@ -108,7 +129,9 @@ def key_overlap_report(listings: DataFrame) -> DataFrame:
         "shared_key": top_rows(blocks, ["listing_id"], 10),
     }
     report = stack(rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
-    return report.fillna({"side": BOTH, "position": 1}).select("section", "side", "position", *BLOCK, "n")
+    return report.fillna({"side": BOTH, "position": 1}).select(
+        "section", "side", "position", *BLOCK, "n"
+    )
 
 
 def approx_key_overlap(listings: DataFrame) -> DataFrame:
@@ -117,9 +140,13 @@ def approx_key_overlap(listings: DataFrame) -> DataFrame:
     estimates = []
     for name, keys in KEY_SETS.items():
         key = F.xxhash64(*keys, *[F.col(each).isNull() for each in keys])
-        own, other = (F.theta_sketch_agg(F.when(rows, key), _SKETCH_BITS) for rows in (is_focal, ~is_focal))
+        own, other = (
+            F.theta_sketch_agg(F.when(rows, key), _SKETCH_BITS) for rows in (is_focal, ~is_focal)
+        )
         focal_keys, comp_keys = F.theta_sketch_estimate(own), F.theta_sketch_estimate(other)
-        shared = F.least(F.theta_sketch_estimate(F.theta_intersection(own, other)), focal_keys, comp_keys)
+        shared = F.least(
+            F.theta_sketch_estimate(F.theta_intersection(own, other)), focal_keys, comp_keys
+        )
         estimates.append(
             F.struct(
                 F.lit(name).alias("key_set"),

@@ -38,9 +38,13 @@ def with_problems(raw: DataFrame) -> DataFrame:
         "duration": parsed["duration"] > 0,
         "seats": load_factor(parsed["total_seats"], parsed["available_seats"]).between(0, 1),
     }
-    broken = F.concat_ws(",", *[F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items()])
+    broken = F.concat_ws(
+        ",", *[F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items()]
+    )
     return (
-        raw.withColumn("_parsed", F.struct(*[value.alias(name) for name, value in parsed_fields().items()]))
+        raw.withColumn(
+            "_parsed", F.struct(*[value.alias(name) for name, value in parsed_fields().items()])
+        )
         .withColumn("problems", broken)
         .withColumn("problems", F.when(F.col("problems") != "", F.split("problems", ",")))
         .drop("_parsed")
@@ -74,20 +78,32 @@ def snapshot_conflicts(listings: DataFrame, rules: MatchRules = MatchRules()) ->
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
     )
-    return departures.where((F.col("products") > 1) | (F.col("min_price") < F.col("max_price"))).drop(*DEPARTURE)
+    return (
+        departures.where((F.col("products") > 1) | (F.col("min_price") < F.col("max_price")))
+        .drop(*DEPARTURE)
+    )
 
 
 def operator_spellings(raw: DataFrame, focal: str = Settings.focal) -> DataFrame:
     """Operator names that differ from another only in case or spacing, with the most common spelling."""
-    spellings = raw.where(present("operator_name")).groupBy("operator_name").agg(F.count("*").alias("row_count"))
+    spellings = (
+        raw.where(present("operator_name"))
+        .groupBy("operator_name")
+        .agg(F.count("*").alias("row_count"))
+    )
     spellings = spellings.withColumn("folded_name", fold_name(F.col("operator_name")))
     names = spellings.groupBy("folded_name").agg(
-        F.min_by("operator_name", F.struct(-F.col("row_count"), "operator_name")).alias("main_spelling"),
+        F.min_by("operator_name", F.struct(-F.col("row_count"), "operator_name"))
+        .alias("main_spelling"),
         F.count("*").alias("spellings"),
     )
     is_missed = (F.col("folded_name") == fold_name(F.lit(focal))) & ~is_operator(focal)
     return block_join(spellings, names.where(F.col("spellings") > 1), ["folded_name"]).select(
-        "operator_name", "folded_name", "main_spelling", "row_count", is_missed.alias("is_missed_focal")
+        "operator_name",
+        "folded_name",
+        "main_spelling",
+        "row_count",
+        is_missed.alias("is_missed_focal"),
     )
 
 
@@ -101,14 +117,20 @@ def search_completeness(listings: DataFrame) -> DataFrame:
     chunks = (
         where_parsed(listings.where(present(*SEARCH)), rank.isNotNull())
         .groupBy(*SEARCH, F.floor(rank / _RANKS_PER_CHUNK).alias("chunk"))
-        .agg(F.sort_array(F.collect_set(rank)).alias("ranks"), F.max("total_listings").alias("stated_total"))
+        .agg(
+            F.sort_array(F.collect_set(rank)).alias("ranks"),
+            F.max("total_listings").alias("stated_total"),
+        )
     )
     search = Window.partitionBy(*SEARCH)
     earlier = search.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
 
     def hole_before(seen, index):
         previous = F.coalesce(F.get("ranks", index - 1), "last_before", F.lit(0))
-        return F.when(seen - previous > 1, F.struct((previous + 1).alias("start"), (seen - previous - 1).alias("size")))
+        return F.when(
+            seen - previous > 1,
+            F.struct((previous + 1).alias("start"), (seen - previous - 1).alias("size")),
+        )
 
     searches = (
         chunks.withColumn("stated_total", F.max(total).over(search))
@@ -132,7 +154,9 @@ def search_completeness(listings: DataFrame) -> DataFrame:
     )
 
 
-def reconcile_fare_tiers(tiers: DataFrame, listings: DataFrame, tolerance: float = 1.0) -> DataFrame:
+def reconcile_fare_tiers(
+    tiers: DataFrame, listings: DataFrame, tolerance: float = 1.0
+) -> DataFrame:
     """The seat-weighted fare of each listing with a seat map, checked against its listed price."""
     usable = tiers.where((finite(F.col("fare")) > 0) & (F.col("seat_count") > 0)).distinct()
     priced = usable.groupBy("listing_id").agg(
@@ -143,6 +167,10 @@ def reconcile_fare_tiers(tiers: DataFrame, listings: DataFrame, tolerance: float
         (F.sum(F.col("fare") * F.col("seat_count")) / F.sum("seat_count")).alias("tier_price"),
     )
     difference = F.abs(F.col("tier_price") - F.col("listed_price"))
-    status = F.when(difference.isNull(), "no_price").when(difference <= tolerance, "agrees").otherwise("differs")
+    status = (
+        F.when(difference.isNull(), "no_price")
+        .when(difference <= tolerance, "agrees")
+        .otherwise("differs")
+    )
     listed = listings.select("listing_id", F.col("price").alias("listed_price"))
     return priced.join(listed, "listing_id", "left").withColumn("status", status)

@@ -24,7 +24,10 @@ _RUPEES = r"^₹?[0-9]+(?:(?:,[0-9]{2,3})*,[0-9]{3})?(?:\.[0-9]+)?\z"
 def unparsed_values(raw: DataFrame) -> DataFrame:
     """Each `shape` of text that fails to parse, with its digits as 9s, its rows and its first `example`."""
     failures = [
-        F.struct(F.lit(field).alias("field"), F.when(parsed_fields()[field].isNull(), F.col(source)).alias("text"))
+        F.struct(
+            F.lit(field).alias("field"),
+            F.when(parsed_fields()[field].isNull(), F.col(source)).alias("text"),
+        )
         for field, source in WATCHED_FIELDS.items()
     ]
     return (
@@ -43,7 +46,9 @@ def _standard_time() -> Column:
     """'HH:MM:SS' for any readable time, so that the snapshots of one bus share one spelling."""
     hour, minute, second, half = (_group("departure_time", _CLOCK, index) for index in (1, 2, 3, 4))
     hour = hour.cast("int")
-    of_day = F.when(half.isNull(), hour).when(hour.between(1, 12), hour % 12 + (half == "PM").cast("int") * 12)
+    of_day = F.when(half.isNull(), hour).when(
+        hour.between(1, 12), hour % 12 + (half == "PM").cast("int") * 12
+    )
     fields = F.lpad(of_day.cast("string"), 2, "0"), minute, F.coalesce(second, F.lit("00"))
     return F.when(of_day.isNotNull(), F.concat_ws(":", *fields))
 
@@ -54,17 +59,27 @@ def repair_listings(raw: DataFrame, focal: str = Settings.focal) -> DataFrame:
     These are '₹1,200', '4,2' stars, '1.2k' reviews, '7h 30m', '9:55 PM', an indicator 'true', and the
     focal operator's name in another case or spacing. The standard run applies none of this.
     """
-    hours, minutes = (_group("journey_duration_min", _HOURS_AND_MINUTES, index).cast("int") for index in (1, 2))
+    hours, minutes = (
+        _group("journey_duration_min", _HOURS_AND_MINUTES, index).cast("int") for index in (1, 2)
+    )
     repairs = {
-        "operator_name": F.when(fold_name(F.col("operator_name")) == fold_name(F.lit(focal)), focal),
+        "operator_name": F.when(
+            fold_name(F.col("operator_name")) == fold_name(F.lit(focal)), focal
+        ),
         "departure_time": _standard_time(),
-        "weighted_average_price": F.translate(_group("weighted_average_price", _RUPEES, 0), "₹,", ""),
+        "weighted_average_price": F.translate(
+            _group("weighted_average_price", _RUPEES, 0), "₹,", ""
+        ),
         "total_ratings": F.translate(_group("total_ratings", r"^[0-9],[0-9]{1,2}\z", 0), ",", "."),
-        "number_of_reviews": F.rint(_group("number_of_reviews", _THOUSANDS, 1).cast("double") * 1000).cast("int"),
+        "number_of_reviews": F.rint(
+            _group("number_of_reviews", _THOUSANDS, 1).cast("double") * 1000
+        ).cast("int"),
         "journey_duration_min": hours * 60 + minutes,
         **{name: F.when(F.col(name) == "true", "1.0") for name in INDICATOR_COLUMNS},
     }
-    return raw.withColumns({name: F.coalesce(repaired.cast("string"), name) for name, repaired in repairs.items()})
+    return raw.withColumns(
+        {name: F.coalesce(repaired.cast("string"), name) for name, repaired in repairs.items()}
+    )
 
 
 def repair_impact(raw: DataFrame, settings: Settings = Settings()) -> DataFrame:

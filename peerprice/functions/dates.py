@@ -29,7 +29,9 @@ def _start_of_1970() -> Column:
 
 def _shape(date_format: str) -> str:
     """A pattern for text of the format's shape, which spares other text a slow, failing parse."""
-    return "^" + re.sub("[A-Za-z]+", "[0-9A-Za-z]+", re.escape(date_format.replace("'", ""))) + r"\z"
+    return (
+        "^" + re.sub("[A-Za-z]+", "[0-9A-Za-z]+", re.escape(date_format.replace("'", ""))) + r"\z"
+    )
 
 
 def coerce_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:

@@ -42,13 +42,19 @@ def parse_rank(text: Column) -> Column:
 def parse_rank_total(text: Column) -> tuple[Column, Column]:
     """Position and result count from text like '12/105'. Both are null unless both are there."""
     both = F.regexp_substr(text, F.lit(_DIGIT_RUN + "/[0-9]+"))
-    return F.substring_index(both, "/", 1).try_cast("int"), F.substring_index(both, "/", -1).try_cast("int")
+    return (
+        F.substring_index(both, "/", 1).try_cast("int"),
+        F.substring_index(both, "/", -1).try_cast("int"),
+    )
 
 
 def clock_text(time: Column) -> Column:
     """A time as text: 'HH:MM:SS' for a timestamp, and text as it is."""
     text = time.cast("string")
-    return F.when(F.typeof(time).startswith("timestamp"), F.substring_index(text, " ", -1)).otherwise(text)
+    return (
+        F.when(F.typeof(time).startswith("timestamp"), F.substring_index(text, " ", -1))
+        .otherwise(text)
+    )
 
 
 def minute_of_day(time: Column, strict: bool = False) -> Column:

@@ -27,7 +27,9 @@ def pool_confidence(pool_size: Column, rules: FlagRules = FlagRules()) -> Column
     )
 
 
-def dynamic_thresholds(load: Column, is_top_rank: Column, rules: FlagRules = FlagRules()) -> tuple[Column, Column]:
+def dynamic_thresholds(
+    load: Column, is_top_rank: Column, rules: FlagRules = FlagRules()
+) -> tuple[Column, Column]:
     """The accepted gap above and below the benchmark, both as positive percentages.
 
     A full or prominently ranked bus may charge more, and an empty one may charge less.
@@ -41,7 +43,9 @@ def dynamic_thresholds(load: Column, is_top_rank: Column, rules: FlagRules = Fla
     return above + allowance(is_top_rank, rules.rank_allowance), below
 
 
-def flag_direction(pct: Column, diff: Column, upper: Column, lower: Column, rules: FlagRules = FlagRules()) -> Column:
+def flag_direction(
+    pct: Column, diff: Column, upper: Column, lower: Column, rules: FlagRules = FlagRules()
+) -> Column:
     """The side on which a price is out of band, both in percent and in money. Null if it is not."""
     is_high = (pct > upper) & (diff > rules.min_gap)
     is_low = (-pct > lower) & (-diff > rules.min_gap)

@@ -26,7 +26,11 @@ _VARIANCE_FLOOR = 1e-4
 def _signals(listings: DataFrame) -> DataFrame:
     """Each listing's log price relative to its block's median, its load, relative rank and rating."""
     price = F.when(F.col("price") > 0, F.col("price"))
-    blocks = listings.where(present(*MARKET)).groupBy(*BLOCK).agg(F.percentile_approx(price, 0.5, 1000).alias("typical"))
+    blocks = (
+        listings.where(present(*MARKET))
+        .groupBy(*BLOCK)
+        .agg(F.percentile_approx(price, 0.5, 1000).alias("typical"))
+    )
     return block_join(listings, blocks, BLOCK, "left").select(
         "listing_id",
         "is_focal",
@@ -44,13 +48,21 @@ def _fit(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     moments = rows.where(present(*SIGNALS)).agg(means, covariances).first()
     centre, spread = (np.nan_to_num(np.array(values, dtype=float)) for values in moments)
     size = len(SIGNALS)
-    return centre.round(9), np.linalg.inv(spread.reshape(size, size) + _VARIANCE_FLOOR * np.eye(size))
+    return (
+        centre.round(9),
+        np.linalg.inv(spread.reshape(size, size) + _VARIANCE_FLOOR * np.eye(size)),
+    )
 
 
 def _with_distance(rows: DataFrame, centre: Sequence[float], precision: np.ndarray) -> DataFrame:
     """Add the squared Mahalanobis `distance` and each signal's part in it. A missing signal is taken as usual."""
-    offsets = [F.coalesce(F.col(name) - float(mean), F.lit(0.0)) for name, mean in zip(SIGNALS, centre)]
-    parts = [F.col("offsets")[index] * linear_score("offsets", weights, 0) for index, weights in enumerate(precision)]
+    offsets = [
+        F.coalesce(F.col(name) - float(mean), F.lit(0.0)) for name, mean in zip(SIGNALS, centre)
+    ]
+    parts = [
+        F.col("offsets")[index] * linear_score("offsets", weights, 0)
+        for index, weights in enumerate(precision)
+    ]
     total: Column = sum(F.col("parts")[index] for index in range(len(SIGNALS)))
     measured = rows.withColumn("offsets", F.array(*offsets)).withColumn("parts", F.array(*parts))
     return measured.withColumn("distance", F.greatest(total, F.lit(0.0)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerprice.keys import BLOCK, DEPARTURE, MARKET
@@ -23,58 +23,105 @@ def load_price_slopes(listings: DataFrame) -> DataFrame:
     slope follows from each departure's variance and covariance, which one aggregation gives.
     """
     _, competitors = split_focal(listings.where(present(*DEPARTURE)))
-    departures = where_parsed(competitors, (F.col("price") > 0) & has_plausible_load()).groupBy(*DEPARTURE).agg(
-        F.count("*").alias("snapshots"),
-        F.covar_pop("load_factor", F.log("price")).alias("covariance"),
-        F.var_pop("load_factor").alias("variance"),
-        (F.min("load_factor") < F.max("load_factor")).alias("load_moved"),
+    departures = (
+        where_parsed(competitors, (F.col("price") > 0) & has_plausible_load())
+        .groupBy(*DEPARTURE)
+        .agg(
+            F.count("*").alias("snapshots"),
+            F.covar_pop("load_factor", F.log("price")).alias("covariance"),
+            F.var_pop("load_factor").alias("variance"),
+            (F.min("load_factor") < F.max("load_factor")).alias("load_moved"),
+        )
     )
-    slope = F.try_divide(*[F.sum(F.col(moment) * F.col("snapshots")) for moment in ("covariance", "variance")])
-    return departures.where(F.col("load_moved")).groupBy("route_number").agg(
-        F.count("*").alias("departures"), F.sum("snapshots").alias("snapshots"), F.exp(slope).alias("full_load_ratio")
+    slope = F.try_divide(
+        *[F.sum(F.col(moment) * F.col("snapshots")) for moment in ("covariance", "variance")]
     )
+    return (
+        departures.where(F.col("load_moved"))
+        .groupBy("route_number")
+        .agg(
+            F.count("*").alias("departures"),
+            F.sum("snapshots").alias("snapshots"),
+            F.exp(slope).alias("full_load_ratio"),
+        )
+    )
+
+
+def _block_means(cells: DataFrame, value: str) -> DataFrame:
+    """Each block's number of rows, and the mean of `value` over them."""
+    mean = F.sum(F.col("rows") * F.col(value)) / F.sum("rows")
+    return cells.groupBy(*BLOCK).agg(F.sum("rows").alias("block_rows"), mean.alias("block_mean"))
 
 
-def _net_of_markets(cells: DataFrame, value: str, *aggregates: Column) -> DataFrame:
-    """Per operator, in `net`, the sum over its rows of `value` minus the mean `value` of their block."""
+def _starting_point(cells: DataFrame) -> DataFrame:
+    """Each operator's row of the system at zero effects: its `residual` and its `diagonal` entry."""
     rows = F.col("rows")
-    blocks = cells.groupBy(*BLOCK).agg(
-        (F.sum(rows * F.col(value)) / F.sum(rows)).alias("block_mean"), F.sum(rows).alias("block_rows")
+    return (
+        block_join(cells, _block_means(cells, "log_price"), BLOCK)
+        .groupBy("operator_name")
+        .agg(
+            F.sum(rows).alias("row_count"),
+            F.sum(rows * (F.col("log_price") - F.col("block_mean"))).alias("residual"),
+            (1 + F.sum(rows * (1 - rows / F.col("block_rows")))).alias("diagonal"),
+        )
+        .withColumns({"effect": F.lit(0.0), "heading": F.lit(0.0)})
     )
-    net = F.sum(rows * (F.col(value) - F.col("block_mean"))).alias("net")
-    return block_join(cells, blocks, BLOCK).groupBy("operator_name").agg(net, *aggregates)
 
 
-def operator_price_effects(listings: DataFrame, tolerance: float = 0.004, max_steps: int = 1000) -> DataFrame:
-    """Each operator's `premium`: its price level relative to the routes, dates and products it serves.
+def _with_response(state: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add `response`: the matrix of the system times the operators' `heading`."""
+    headed = block_join(cells, state.select("operator_name", "heading"), ["operator_name"])
+    absorbed = (
+        block_join(cells, _block_means(headed, "heading"), BLOCK, "left")
+        .groupBy("operator_name")
+        .agg(F.sum(F.col("rows") * F.col("block_mean")).alias("response"))
+    )
+    response = (F.col("row_count") + 1) * F.col("heading") - F.col("response")
+    return state.join(absorbed, "operator_name").withColumn("response", response)
 
-    Log price is a block effect plus an operator effect, with a unit ridge penalty on the latter. With
-    the block effects eliminated, the operator effects solve (L + I) x = b, where L is the Laplacian
-    of operators that meet. Preconditioned conjugate gradients solve this without ever forming L, on
-    tables of one row per operator. The inverse of L + I is non-negative with unit row sums, so no
-    effect is further from the exact one than the largest residual, which ends below `tolerance`.
-    """
-    priced = where_parsed(listings.where(present("operator_name", *MARKET)), F.col("price") > 0)
-    cells = priced.groupBy("operator_name", *BLOCK).agg(F.count("*").alias("rows"), F.avg(F.log("price")).alias("log_price"))
-    cells = materialize(cells, "cells")
-    rows, residual, heading = F.col("rows"), F.col("residual"), F.col("heading")
-    diagonal = 1 + F.sum(rows * (1 - rows / F.col("block_rows")))
-    start = _net_of_markets(cells, "log_price", F.sum(rows).alias("row_count"), diagonal.alias("diagonal"))
-    state = materialize(start.withColumnRenamed("net", "residual"), "effects")
-    state = state.withColumns({"effect": F.lit(0.0), "heading": F.lit(0.0)})
-
-    scaled, last_energy = residual / F.col("diagonal"), float("inf")
+
+def _solve(cells: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
+    """Conjugate gradients with a diagonal preconditioner. Every vector is a column of `state`."""
+    residual, heading, response = F.col("residual"), F.col("heading"), F.col("response")
+    scaled = residual / F.col("diagonal")
+    progress = F.max(F.abs(residual)), F.sum(residual * scaled), F.avg(scaled)
+
+    state, last_energy = materialize(_starting_point(cells), "effects"), float("inf")
     for step in range(max_steps):
-        worst, energy, drift = state.agg(F.max(F.abs(residual)), F.sum(residual * scaled), F.avg(scaled)).first()
+        worst, energy, drift = state.agg(*progress).first()
         log.info("step %d: effects are within %s of the solution", step, worst)
         if worst is None or worst <= tolerance:
-            return state.select("operator_name", "row_count", F.exp("effect").alias("premium"))
+            return state
         # The exact effects sum to zero, and headings that do too converge in far fewer steps.
         state = state.withColumn("heading", scaled - drift + heading * (energy / last_energy))
-        pulls = _net_of_markets(block_join(cells, state.select("operator_name", heading), ["operator_name"]), "heading")
-        state = materialize(state.join(pulls, "operator_name"), "effects")
-        response = heading + F.col("net")
+        state = materialize(_with_response(state, cells), "effects")
         length = energy / state.agg(F.sum(heading * response)).first()[0]
-        moved = {"effect": F.col("effect") + heading * length, "residual": residual - response * length}
-        state, last_energy = state.withColumns(moved).drop("net"), energy
+        state = (
+            state.withColumn("effect", F.col("effect") + heading * length)
+            .withColumn("residual", residual - response * length)
+            .drop("response")
+        )
+        last_energy = energy
     raise RuntimeError(f"operator effects did not come within {tolerance} in {max_steps} steps")
+
+
+def operator_price_effects(
+    listings: DataFrame, tolerance: float = 0.004, max_steps: int = 1000
+) -> DataFrame:
+    """Each operator's `premium`: its price level relative to the routes, dates and products it serves.
+
+    Log price is a block effect plus an operator effect, with a unit ridge penalty on the latter. With
+    the block effects eliminated, the operator effects solve (L + I) x = b, where L is the Laplacian
+    of operators that meet. L is never formed: multiplying by it takes two joins. The inverse of
+    L + I is non-negative with unit row sums, so no effect is further from the exact one than the
+    largest residual, which ends below `tolerance`.
+    """
+    cells = (
+        where_parsed(listings.where(present("operator_name", *MARKET)), F.col("price") > 0)
+        .groupBy("operator_name", *BLOCK)
+        .agg(F.count("*").alias("rows"), F.avg(F.log("price")).alias("log_price"))
+        .hint("rebalance", *BLOCK)
+        .transform(materialize, "cells")
+    )
+    effects = _solve(cells, tolerance, max_steps)
+    return effects.select("operator_name", "row_count", F.exp("effect").alias("premium"))

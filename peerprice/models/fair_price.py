@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from peerprice.config import MatchRules
 from peerprice.functions.dates import MINUTES_PER_DAY, days_ahead
 from peerprice.functions.numeric import clamp
 from peerprice.functions.products import SEAT_CATEGORIES, category_of
-from peerprice.models.holdout import WEIGHT_PLACES, Evaluation, linear_score, one_hot
+from peerprice.models.holdout import WEIGHT_PLACES, Evaluation, fit_linear, one_hot
 from peerprice.operators.normalize import has_plausible_load
 from peerprice.operators.offers import focal_and_offers
 from peerprice.operators.quantiles import exact_quantiles
@@ -33,7 +33,15 @@ def _features() -> Column:
     load = F.when(has_plausible_load(), F.col("load_factor"))
     rating = F.when(F.col("rating").between(1, 5), F.col("rating"))
     log_duration = clamp(F.log("duration"), 0.0, 10.0)
-    measures = [load, load * load, rating, log_duration, clamp(days_ahead(), 0, 365), F.sin(angle), F.cos(angle)]
+    measures = [
+        load,
+        load * load,
+        rating,
+        log_duration,
+        clamp(days_ahead(), 0, 365),
+        F.sin(angle),
+        F.cos(angle),
+    ]
     return F.array(
         *[F.coalesce(measure, F.lit(0.0)) for measure in measures],
         *[measure.isNull().cast("double") for measure in (load, rating, log_duration)],
@@ -43,45 +51,68 @@ def _features() -> Column:
     )
 
 
-def fair_prices(listings: DataFrame, split: dt.date, rules: MatchRules = MatchRules()) -> Evaluation:
-    """Learn from the offers that depart before `split`, and price all offers and focal rows from then on.
-
-    The log price is a regression on product, timing, load and rating, plus the `LEVELS`. Those are
-    tables, so the model grows with the routes and operators. With nothing to learn from, it is null.
-    """
-    focal, offers = focal_and_offers(listings.where(present("departure_date")), rules, carry=("load_factor", "extracted_at"))
+def _examples(listings: DataFrame, split: dt.date, rules: MatchRules) -> DataFrame:
+    """All offers and the later focal rows with their features. Only earlier offers have a `label`."""
+    dated = listings.where(present("departure_date"))
+    focal, offers = focal_and_offers(
+        dated, rules, carry=("is_focal", "load_factor", "extracted_at")
+    )
     is_later = F.col("departure_date") >= F.lit(split)
-    rows = stack([focal.where(is_later), offers.withColumn("is_focal", F.lit(False))]).select(
-        *("listing_id", "is_focal", "price", "route_number", "operator_name", "product"),
+    return stack([focal.where(is_later), offers]).select(
+        "listing_id",
+        "is_focal",
+        "price",
+        *LEVELS[-1],
         is_later.alias("is_later"),
         F.when(~is_later, F.log("price")).alias("label"),
         _features().alias("inputs"),
     )
-    rows = materialize(rows, "features")
+
+
+def _add_level(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Move each `score` by the mean error of its group's labelled rows. An unseen group stays put."""
+    level = F.sum(F.col("label") - F.col("score")) / (F.count("*") + _SHRINKAGE)
+    levels = (
+        rows.where(present("label", *keys))
+        .groupBy(*keys)
+        .agg(F.round(level, WEIGHT_PLACES).alias("level"))
+        .transform(materialize, "levels")
+    )
+    moved = F.col("score") + F.coalesce("level", F.lit(0.0))
+    return block_join(rows, levels, keys, "left").withColumn("score", moved).drop("level")
+
+
+def _errors(predictions: DataFrame, baseline: float | None) -> DataFrame:
+    """One row: the error on priced competitor offers, and that of always guessing `baseline`."""
+
+    def error(guess: Column) -> Column:
+        return F.avg(F.abs(F.log(guess / F.col("price"))))
+
+    return predictions.where(~F.col("is_focal") & (F.col("price") > 0)).agg(
+        F.count("*").alias("held_out_offers"),
+        error(F.col("fair_price")).alias("mean_abs_log_error"),
+        error(F.lit(baseline).cast("double")).alias("baseline_error"),
+    )
+
+
+def fair_prices(
+    listings: DataFrame, split: dt.date, rules: MatchRules = MatchRules()
+) -> Evaluation:
+    """Learn from offers that depart before `split`, and price all later offers and focal rows.
+
+    The log price is a regression on product, timing, load and rating, plus the `LEVELS`. Those are
+    tables, so the model grows with the routes and operators. With nothing to learn from, it is null.
+    """
+    rows = materialize(_examples(listings, split, rules), "features")
     training = rows.where(present("label"))
     seen = exact_quantiles(training, [], "price", {"low": 0.0, "median": 0.5, "high": 1.0}).first()
 
     fair_price = F.lit(None).cast("double")
     if seen.median is not None:
-        regression = LinearRegression(solver="normal", regParam=1e-4)
-        fitted = regression.fit(training.select("label", array_to_vector(F.col("inputs")).alias("features")))
-        rows = rows.withColumn("score", linear_score("inputs", fitted.coefficients, fitted.intercept)).drop("inputs")
+        rows = rows.withColumn("score", fit_linear(training, "gaussian"))
         for keys in LEVELS:
-            level = F.round(F.sum(F.col("label") - F.col("score")) / (F.count("*") + _SHRINKAGE), WEIGHT_PLACES)
-            levels = materialize(rows.where(present("label", *keys)).groupBy(*keys).agg(level.alias("level")), "levels")
-            rows = block_join(rows, levels, keys, "left")
-            rows = rows.withColumn("score", F.col("score") + F.coalesce("level", F.lit(0.0))).drop("level")
+            rows = _add_level(rows, keys)
         fair_price = clamp(F.exp("score"), seen.low, seen.high)
-
-    def measure(predictions: DataFrame) -> DataFrame:
-        def error(guess: Column) -> Column:
-            return F.avg(F.abs(F.log(guess / F.col("price"))))
-
-        return predictions.where(~F.col("is_focal") & (F.col("price") > 0)).agg(
-            F.count("*").alias("held_out_offers"),
-            error(F.col("fair_price")).alias("mean_abs_log_error"),
-            error(F.lit(seen.median).cast("double")).alias("baseline_error"),
-        )
-
-    predictions = rows.where(F.col("is_later")).select("listing_id", "is_focal", "price", fair_price.alias("fair_price"))
-    return Evaluation(predictions, measure)
+    later = rows.where(F.col("is_later"))
+    predictions = later.select("listing_id", "is_focal", "price", fair_price.alias("fair_price"))
+    return Evaluation(predictions, partial(_errors, baseline=seen.median))

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from peerprice.config import FlagRules
 from peerprice.functions.dates import days_ahead
 from peerprice.functions.numeric import clamp
 from peerprice.keys import DEPARTURE
-from peerprice.models.holdout import Evaluation, linear_score, one_hot
+from peerprice.models.holdout import Evaluation, fit_linear, one_hot
 from peerprice.operators.normalize import has_plausible_load
 from peerprice.operators.offers import recency_order
 from peerprice.operators.relational import present, where_parsed
@@ -25,47 +23,65 @@ _CURVE_PLACES = 5
 
 def _features() -> Column:
     load, lead = F.col("early_load"), F.log(clamp(F.col("days_ahead"), 1, 365))
-    return F.array(load, F.sqrt(load), lead, load * lead, *one_hot(F.weekday("departure_date"), range(1, 7)))
+    return F.array(
+        load, F.sqrt(load), lead, load * lead, *one_hot(F.weekday("departure_date"), range(1, 7))
+    )
 
 
 def area_under_curve(predictions: DataFrame) -> DataFrame:
     """One row: the labelled departures of each class, and the chance that a full one outranks another."""
-    steps = predictions.where(present("is_high_load")).groupBy(F.round("probability", _CURVE_PLACES).alias("step")).agg(
-        F.count_if("is_high_load").alias("full"), F.count_if(~F.col("is_high_load")).alias("other")
+    steps = (
+        predictions.where(present("is_high_load"))
+        .groupBy(F.round("probability", _CURVE_PLACES).alias("step"))
+        .agg(
+            F.count_if("is_high_load").alias("full"),
+            F.count_if(~F.col("is_high_load")).alias("other"),
+        )
     )
     outranked = F.sum("other").over(Window.orderBy("step")) - F.col("other") / 2
     return steps.withColumn("wins", F.col("full") * outranked).agg(
         F.sum("full").alias("high_load_departures"),
         F.sum("other").alias("other_departures"),
-        F.try_divide(F.sum("wins"), F.sum("full").cast("double") * F.sum("other")).alias("area_under_curve"),
+        F.try_divide(F.sum("wins"), F.sum("full").cast("double") * F.sum("other"))
+        .alias("area_under_curve"),
     )
 
 
-def high_load_chances(listings: DataFrame, split: dt.date, rules: FlagRules = FlagRules(), lead_days: int = 3) -> Evaluation:
-    """Learn from departures before `split`, and give each later one its chance of a high final load.
-
-    The features come from the departure's last snapshot at least `lead_days` ahead, and the label
-    from its last snapshot on the day itself.
-    """
-    dated = listings.where(present(*DEPARTURE, "extracted_at")).withColumn("days_ahead", days_ahead())
+def _departures(listings: DataFrame, high_load: float, lead_days: int) -> DataFrame:
+    """Each departure's last early snapshot, and whether its last one on the day shows a high load."""
     is_early, is_final = F.col("days_ahead") >= lead_days, F.col("days_ahead") == 0
-    early = F.struct("listing_id", F.col("load_factor").alias("early_load"), "days_ahead")
-    departures = where_parsed(dated.where(is_early | is_final), has_plausible_load()).groupBy(*DEPARTURE).agg(
-        F.max_by(early, F.when(is_early, recency_order())).alias("early"),
-        (F.max_by("load_factor", F.when(is_final, recency_order())) > rules.high_load).alias("is_high_load"),
+    snapshot = F.struct("listing_id", F.col("load_factor").alias("early_load"), "days_ahead")
+    early = F.max_by(snapshot, F.when(is_early, recency_order()))
+    final_load = F.max_by("load_factor", F.when(is_final, recency_order()))
+    return (
+        listings.withColumn("days_ahead", days_ahead())
+        .where(present(*DEPARTURE) & (is_early | is_final))
+        .transform(where_parsed, has_plausible_load())
+        .groupBy(*DEPARTURE)
+        .agg(early.alias("early"), (final_load > high_load).alias("is_high_load"))
+        .where(present("early"))
+        .select("departure_date", "early.*", "is_high_load")
     )
-    rows = departures.where(present("early")).select("departure_date", "early.*", "is_high_load")
-    rows = materialize(rows.withColumn("inputs", _features()), "features")
 
+
+def high_load_chances(
+    listings: DataFrame, split: dt.date, rules: FlagRules = FlagRules(), lead_days: int = 3
+) -> Evaluation:
+    """Learn from departures before `split`, and give each later one its chance of a high final load.
+
+    This is a logistic regression on a departure's last snapshot at least `lead_days` ahead. Unless
+    both outcomes occur in training, every departure gets the same, smoothed, base rate.
+    """
+    departures = _departures(listings, rules.high_load, lead_days)
+    rows = materialize(departures.withColumn("inputs", _features()), "features")
     is_later = F.col("departure_date") >= F.lit(split)
-    training = rows.where(~is_later & present("is_high_load"))
-    full, labelled = training.agg(F.count_if("is_high_load"), F.count("*")).first()
+    training = rows.withColumnRenamed("is_high_load", "label").where(~is_later & present("label"))
+
+    full, labelled = training.agg(F.count_if("label"), F.count("*")).first()
     probability = F.lit((full + 1) / (labelled + 2))
     if 0 < full < labelled:
-        examples = training.select(
-            F.col("is_high_load").cast("double").alias("label"), array_to_vector(F.col("inputs")).alias("features")
-        )
-        fitted = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-5).fit(examples)
-        probability = 1 / (1 + F.exp(-linear_score("inputs", fitted.coefficients, fitted.intercept)))
-    predictions = rows.where(is_later).select("listing_id", "early_load", "is_high_load", probability.alias("probability"))
+        probability = 1 / (1 + F.exp(-fit_linear(training, "binomial")))
+    predictions = rows.where(is_later).select(
+        "listing_id", "early_load", "is_high_load", probability.alias("probability")
+    )
     return Evaluation(predictions, area_under_curve)

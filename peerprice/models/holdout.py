@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,3 +32,14 @@ def linear_score(features: str, weights: Sequence[float], intercept: float) -> C
     for index, weight in enumerate(weights):
         score = score + F.col(features)[index] * round(float(weight), WEIGHT_PLACES)
     return score
+
+
+def fit_linear(training: DataFrame, family: str) -> Column:
+    """Fit a generalised linear model of `label` on the array `inputs`, and return its linear score.
+
+    A slight ridge penalty keeps the fit well defined when features are constant or collinear.
+    """
+    features = array_to_vector(F.col("inputs")).alias("features")
+    regression = GeneralizedLinearRegression(family=family, regParam=1e-3)
+    fitted = regression.fit(training.select(F.col("label").cast("double"), features))
+    return linear_score("inputs", fitted.coefficients, fitted.intercept)

@@ -21,15 +21,22 @@ _HASH_BUCKETS = 2**15
 def _with_features(texts: DataFrame) -> DataFrame:
     """Hash the words of `bus_type` and their pairs, which tell a 'semi sleeper' from a 'sleeper'."""
     folded = F.lower(F.upper(F.coalesce("bus_type", F.lit(""))))
-    pairs = F.transform("words", lambda word, index: F.concat_ws(" ", word, F.get("words", index + 1), F.lit("")))
-    terms = texts.withColumn("words", F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}]+|[0-9]+"), 0))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)
+    pairs = F.transform(
+        "words", lambda word, index: F.concat_ws(" ", word, F.get("words", index + 1), F.lit(""))
+    )
+    terms = texts.withColumn(
+        "words", F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}]+|[0-9]+"), 0)
+    )
+    hashing = HashingTF(
+        inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True
+    )
     return hashing.transform(terms.withColumn("terms", F.concat("words", pairs)))
 
 
 def _accuracy(predictions: DataFrame) -> DataFrame:
     return predictions.where(F.col("category") != UNKNOWN).agg(
-        F.count("*").alias("held_out_rows"), share(F.col("predicted") == F.col("category")).alias("accuracy")
+        F.count("*").alias("held_out_rows"),
+        share(F.col("predicted") == F.col("category")).alias("accuracy"),
     )
 
 
@@ -42,7 +49,8 @@ def seat_categories(listings: DataFrame, split: dt.date) -> Evaluation:
     is_wanted = ~is_known | (date >= F.lit(split))
     rows = listings.withColumn("category", category_of(F.col("product")))
     texts = rows.groupBy("bus_type", "category").agg(
-        F.count_if(is_known & (date < F.lit(split))).alias("weight"), F.bool_or(is_wanted).alias("is_wanted")
+        F.count_if(is_known & (date < F.lit(split))).alias("weight"),
+        F.bool_or(is_wanted).alias("is_wanted"),
     )
     texts = materialize(texts, "texts")
     training = texts.where(F.col("weight") > 0)
@@ -52,8 +60,16 @@ def seat_categories(listings: DataFrame, split: dt.date) -> Evaluation:
     if len(classes) < 2:
         verdicts = wanted.withColumn("predicted", F.lit((classes or SEAT_CATEGORIES)[0]))
     else:
-        labelled = training.withColumn("label", F.array_position(F.lit(classes), F.col("category")) - 1.0)
-        scored = NaiveBayes(weightCol="weight", smoothing=0.01).fit(_with_features(labelled)).transform(_with_features(wanted))
-        verdicts = scored.select("bus_type", F.lit(classes)[F.col("prediction").cast("int")].alias("predicted"))
+        labelled = training.withColumn(
+            "label", F.array_position(F.lit(classes), F.col("category")) - 1.0
+        )
+        scored = (
+            NaiveBayes(weightCol="weight", smoothing=0.01)
+            .fit(_with_features(labelled))
+            .transform(_with_features(wanted))
+        )
+        verdicts = scored.select(
+            "bus_type", F.lit(classes)[F.col("prediction").cast("int")].alias("predicted")
+        )
     predictions = block_join(where_parsed(rows, is_wanted), verdicts, ["bus_type"])
     return Evaluation(predictions.select("listing_id", "category", "predicted"), _accuracy)

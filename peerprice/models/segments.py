@@ -20,23 +20,38 @@ _CELLS_PER_DEVIATION, _MOST_CELLS = 16, 20_000
 _STARTS, _MOST_STEPS = 30, 100
 
 
-def operator_profiles(listings: DataFrame, rules: MatchRules = MatchRules(), min_offers: int = 5) -> DataFrame:
+def operator_profiles(
+    listings: DataFrame, rules: MatchRules = MatchRules(), min_offers: int = 5
+) -> DataFrame:
     """Each rated competitor with enough offers: its median price relative to its markets, and median rating."""
     _, offers = focal_and_offers(listings, rules)
-    priced = relative_prices(materialize(offers, "offers")).withColumnRenamed("relative_price", "price_index")
+    priced = (
+        relative_prices(materialize(offers, "offers"))
+        .withColumnRenamed("relative_price", "price_index")
+    )
     values = priced.unpivot("operator_name", list(_AXES.values()), "measure", "value")
     medians = exact_quantiles(values, ["operator_name", "measure"], "value", {"median": 0.5})
-    wide = medians.groupBy("operator_name").pivot("measure", list(_AXES.values())).agg(F.max("median"))
+    wide = (
+        medians.groupBy("operator_name")
+        .pivot("measure", list(_AXES.values()))
+        .agg(F.max("median"))
+    )
     counts = priced.groupBy("operator_name").agg(F.count("*").alias("offers"))
-    return counts.where(F.col("offers") >= min_offers).join(wide.where(present("rating")), "operator_name")
+    return counts.where(F.col("offers") >= min_offers).join(
+        wide.where(present("rating")), "operator_name"
+    )
 
 
 def _starting_centres(points: DataFrame, k: int) -> list[tuple[float, float]]:
     """The best of many seeded k-means runs over a coarse summary of the points, of bounded size."""
     cells = points.groupBy(*[F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES]).agg(
-        F.round(F.avg("x"), 9).alias("x"), F.round(F.avg("y"), 9).alias("y"), F.count("*").alias("weight")
+        F.round(F.avg("x"), 9).alias("x"),
+        F.round(F.avg("y"), 9).alias("y"),
+        F.count("*").alias("weight"),
+    )
+    summary = np.array(
+        cells.select("x", "y", "weight").orderBy(F.desc("weight"), "x", "y").take(_MOST_CELLS)
     )
-    summary = np.array(cells.select("x", "y", "weight").orderBy(F.desc("weight"), "x", "y").take(_MOST_CELLS))
     spots, weights = summary[:, :2], summary[:, 2]
     random, trials = np.random.default_rng(0), []
 
@@ -50,16 +65,23 @@ def _starting_centres(points: DataFrame, k: int) -> list[tuple[float, float]]:
             odds = weights * distances(centres).min(axis=1)
         for _ in range(_MOST_STEPS):
             nearest, before = distances(centres).argmin(axis=1), centres
-            centres = np.array([np.average(spots, 0, weights * (nearest == used)) for used in np.unique(nearest)])
+            centres = np.array(
+                [np.average(spots, 0, weights * (nearest == used)) for used in np.unique(nearest)]
+            )
             if np.array_equal(centres, before):
                 break
-        trials.append((weights @ distances(centres).min(axis=1), sorted(map(tuple, centres.tolist()))))
+        trials.append(
+            (weights @ distances(centres).min(axis=1), sorted(map(tuple, centres.tolist())))
+        )
     return min(trials)[1]
 
 
 def _nearest(centres: list[tuple[float, float]]) -> Column:
     options = [
-        F.struct(((F.col("x") - x) ** 2 + (F.col("y") - y) ** 2).alias("distance"), F.lit(index).alias("segment"))
+        F.struct(
+            ((F.col("x") - x) ** 2 + (F.col("y") - y) ** 2).alias("distance"),
+            F.lit(index).alias("segment"),
+        )
         for index, (x, y) in enumerate(centres)
     ]
     return F.array_min(F.array(*options))
@@ -89,11 +111,18 @@ def k_means(points: DataFrame, k: int) -> DataFrame:
     return points.withColumn("segment", _nearest(centres)["segment"])
 
 
-def operator_segments(listings: DataFrame, rules: MatchRules = MatchRules(), k: int = 3) -> DataFrame:
+def operator_segments(
+    listings: DataFrame, rules: MatchRules = MatchRules(), k: int = 3
+) -> DataFrame:
     """The `operator_profiles` with their `segment`, from 0 for the cheapest. Both measures weigh the same."""
     operators = materialize(operator_profiles(listings, rules), "operators")
-    scales = operators.agg(*[F.struct(F.avg(name), F.stddev_pop(name)).alias(axis) for axis, name in _AXES.items()]).first()
+    scales = operators.agg(
+        *[F.struct(F.avg(name), F.stddev_pop(name)).alias(axis) for axis, name in _AXES.items()]
+    ).first()
     if scales.x[0] is None:
         return operators.withColumn("segment", F.lit(0))
-    standardised = {axis: (F.col(name) - scales[axis][0]) / (scales[axis][1] or 1.0) for axis, name in _AXES.items()}
+    standardised = {
+        axis: (F.col(name) - scales[axis][0]) / (scales[axis][1] or 1.0)
+        for axis, name in _AXES.items()
+    }
     return k_means(operators.withColumns(standardised), k).drop(*_AXES)

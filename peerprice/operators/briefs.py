@@ -53,10 +53,16 @@ def _fill(template: str, **fields: Column | str) -> Column:
 
 def _number(value: Column, places: int = 0) -> Column:
     digits = F.format_string(f"%.{places}f", round_scaled(value, places))
-    return F.when(value == INFINITY, "inf").when(value == -INFINITY, "-inf").when(value.isNotNull(), digits)
+    return (
+        F.when(value == INFINITY, "inf")
+        .when(value == -INFINITY, "-inf")
+        .when(value.isNotNull(), digits)
+    )
 
 
-def top_critical(flags: DataFrame, k: int = Settings.brief_size, by: Sequence[str] = ()) -> DataFrame:
+def top_critical(
+    flags: DataFrame, k: int = Settings.brief_size, by: Sequence[str] = ()
+) -> DataFrame:
     """The `k` critical flags furthest from their benchmark in percent, in either direction."""
     worst_first = [F.abs("price_diff_pct").desc(), "listing_id", "context_id"]
     return top_rows(filter_flags(flags, severity=CRITICAL), worst_first, k, by)
@@ -83,7 +89,9 @@ def flag_lines(flags: DataFrame, settings: Settings = Settings()) -> DataFrame:
     return flags.withColumn("line", line)
 
 
-def flag_digest(flags: DataFrame, settings: Settings = Settings(), by: Sequence[str] = ()) -> DataFrame:
+def flag_digest(
+    flags: DataFrame, settings: Settings = Settings(), by: Sequence[str] = ()
+) -> DataFrame:
     """For each group with a critical flag: their number, the number shown, and the shown lines."""
     shown = flag_lines(top_critical(flags, settings.brief_size, by), settings)
     entries = shown.select(*by, F.struct("position", "line").alias("entry"))
@@ -97,7 +105,10 @@ def flag_digest(flags: DataFrame, settings: Settings = Settings(), by: Sequence[
 
 
 def brief_requests(
-    digests: DataFrame, as_of: dt.date, focal: str = Settings.focal, template: str = REQUEST_TEMPLATE
+    digests: DataFrame,
+    as_of: dt.date,
+    focal: str = Settings.focal,
+    template: str = REQUEST_TEMPLATE,
 ) -> DataFrame:
     """Add the run date, the `request` for a text function and the `title` of the brief."""
     date = display_date(F.lit(as_of))
@@ -120,5 +131,9 @@ def generate_briefs(requests: DataFrame, write: TextFunction) -> DataFrame:
         for batch in batches:
             yield batch.assign(answer=batch["request"].map(write))
 
-    answered = requests.mapInPandas(answer, StructType([*requests.schema, StructField("answer", StringType())]))
-    return answered.withColumn("brief", _fill(BRIEF_TEMPLATE, title=F.col("title"), answer=F.col("answer")))
+    answered = requests.mapInPandas(
+        answer, StructType([*requests.schema, StructField("answer", StringType())])
+    )
+    return answered.withColumn(
+        "brief", _fill(BRIEF_TEMPLATE, title=F.col("title"), answer=F.col("answer"))
+    )

@@ -29,32 +29,50 @@ def winning_changes(changes: DataFrame) -> DataFrame:
 def apply_changes(raw: DataFrame, changes: DataFrame) -> DataFrame:
     """The raw listings after all changes. An update that follows a withdrawal revives the listing."""
     untouched = raw.join(changes.select("listing_id").distinct(), "listing_id", "left_anti")
-    return untouched.unionByName(winning_changes(changes).where(~is_withdrawal()).select(*raw.columns))
+    return untouched.unionByName(
+        winning_changes(changes).where(~is_withdrawal()).select(*raw.columns)
+    )
 
 
 def change_outcomes(raw: DataFrame, changes: DataFrame) -> DataFrame:
     """For each changed listing: the winning `change_id`, the number of `changes` and the `outcome`."""
     distinct = changes.select("listing_id", "change_id", "change_kind", "changed_at").distinct()
     order = F.struct("changed_at", "change_id")
-    winners = first_per_group(distinct, ["listing_id"], order, F.count("*").alias("changes"), last=True)
-    known = winners.join(raw.select("listing_id", F.lit(True).alias("existed")), "listing_id", "left")
-    outcome = F.when(is_withdrawal(), "deleted").when(F.col("existed"), "updated").otherwise("inserted")
+    winners = first_per_group(
+        distinct, ["listing_id"], order, F.count("*").alias("changes"), last=True
+    )
+    known = winners.join(
+        raw.select("listing_id", F.lit(True).alias("existed")), "listing_id", "left"
+    )
+    outcome = (
+        F.when(is_withdrawal(), "deleted")
+        .when(F.col("existed"), "updated")
+        .otherwise("inserted")
+    )
     return known.select("listing_id", "change_id", "changes", outcome.alias("outcome"))
 
 
 def touched_markets(raw: DataFrame, changes: DataFrame) -> DataFrame:
     """Every market that any version of a changed listing belongs to. Flags elsewhere cannot change."""
     originals = raw.join(changes.select("listing_id").distinct(), "listing_id", "left_semi")
-    return originals.select(*MARKET).unionByName(changes.where(~is_withdrawal()).select(*MARKET)).distinct()
+    return (
+        originals.select(*MARKET)
+        .unionByName(changes.where(~is_withdrawal()).select(*MARKET))
+        .distinct()
+    )
 
 
-def flag_transitions(raw: DataFrame, changes: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def flag_transitions(
+    raw: DataFrame, changes: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
     """The focal listings whose flag the changes add, remove, raise, clear or regrade.
 
     Only the touched markets are judged, before and after in one pass. A listing with several context
     rows is represented by the first.
     """
-    before = block_join(raw, materialize(touched_markets(raw, changes), "markets"), MARKET, "left_semi")
+    before = block_join(
+        raw, materialize(touched_markets(raw, changes), "markets"), MARKET, "left_semi"
+    )
     versions = stack(
         normalize_listings(rows, settings.focal).withColumn("is_new", F.lit(is_new))
         for is_new, rows in ((False, before), (True, apply_changes(before, changes)))
@@ -73,6 +91,10 @@ def flag_transitions(raw: DataFrame, changes: DataFrame, settings: Settings = Se
         .when(was_flagged, "cleared")
         .otherwise("coverage")
     )
-    sides = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for name in _VERDICT for side in ("old", "new")]
+    sides = [
+        F.col(f"{side}.{name}").alias(f"{side}_{name}")
+        for name in _VERDICT
+        for side in ("old", "new")
+    ]
     changed = verdicts.where(~F.col("old").eqNullSafe(F.col("new")))
     return changed.select("listing_id", transition.alias("transition"), *sides)

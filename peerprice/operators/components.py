@@ -25,7 +25,9 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent to that parent's lowest parent."""
     above = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return block_join(links, above, ["parent"], "left").select("node", F.coalesce("lowest", "parent").alias("parent"))
+    return block_join(links, above, ["parent"], "left").select(
+        "node", F.coalesce("lowest", "parent").alias("parent")
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -37,7 +39,11 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _is_settled(links: DataFrame) -> bool:
     """Whether every node with a parent has no other link, which makes each component a star."""
-    nodes = _both_ways(links).groupBy("node").agg(F.min("other").alias("lowest"), F.count("*").alias("links"))
+    nodes = (
+        _both_ways(links)
+        .groupBy("node")
+        .agg(F.min("other").alias("lowest"), F.count("*").alias("links"))
+    )
     return nodes.where((F.col("lowest") < F.col("node")) & (F.col("links") > 1)).isEmpty()
 
 
@@ -48,7 +54,9 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     grows, and neighbours are only ever aggregated, so no component has to fit in one task.
     """
     links = edges.where(F.col(left) != F.col(right))
-    links = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("parent"))
+    links = links.select(
+        F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
+    )
     links = materialize(links, "links")
     while not _is_settled(links):
         links = materialize(_small_star(_large_star(links)), "links")

@@ -23,8 +23,13 @@ def focal_context(focal: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     keys = (*MARKET, *by, "departure_time")
     snapshots = focal.select(*keys, "listing_id", *CONTEXT_FIELDS)
-    best = first_per_group(snapshots, keys, rank_order("rank_num"), F.min("listing_id").alias("first_seen"))
-    return best.withColumn("time_key", time_key(F.col("departure_time"))).withColumnRenamed("listing_id", "context_id")
+    best = first_per_group(
+        snapshots, keys, rank_order("rank_num"), F.min("listing_id").alias("first_seen")
+    )
+    return (
+        best.withColumn("time_key", time_key(F.col("departure_time")))
+        .withColumnRenamed("listing_id", "context_id")
+    )
 
 
 def rank_cutoff(context: DataFrame, fraction: float, by: Sequence[str] = ()) -> DataFrame:
@@ -50,19 +55,27 @@ def mark_top_rank(context: DataFrame, fraction: float, by: Sequence[str] = ()) -
     return rank_cutoff(context, fraction, by).withColumn("is_top_rank", is_top)
 
 
-def attach_context(rows: DataFrame, context: DataFrame, time: str, by: Sequence[str] = ()) -> DataFrame:
+def attach_context(
+    rows: DataFrame, context: DataFrame, time: str, by: Sequence[str] = ()
+) -> DataFrame:
     """Join rows to the context of their market and minute of departure, whatever the product.
 
     Times that differ only in their seconds are separate departures within one minute, so a row can
     meet several context rows. It then appears once with each.
     """
     keyed = rows.withColumn("time_key", time_key(F.col(time)))
-    joined = block_join(keyed, context.drop("departure_time", "first_seen"), (*MARKET, *by, "time_key"), "left")
+    joined = block_join(
+        keyed, context.drop("departure_time", "first_seen"), (*MARKET, *by, "time_key"), "left"
+    )
     return joined.drop("time_key")
 
 
 def demand_context(focal: DataFrame, rules: FlagRules = FlagRules()) -> DataFrame:
     """Every focal listing with the load and the rank by which its price will be judged."""
     context = mark_top_rank(focal_context(focal), rules.top_rank_fraction)
-    attached = attach_context(focal.select("listing_id", *MARKET, "departure_time"), context, "departure_time")
-    return attached.select("listing_id", "context_id", *MARKET, *CONTEXT_FIELDS, "rank_cutoff", "is_top_rank")
+    attached = attach_context(
+        focal.select("listing_id", *MARKET, "departure_time"), context, "departure_time"
+    )
+    return attached.select(
+        "listing_id", "context_id", *MARKET, *CONTEXT_FIELDS, "rank_cutoff", "is_top_rank"
+    )

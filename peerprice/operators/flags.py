@@ -26,12 +26,16 @@ def judge(rows: DataFrame, rules: FlagRules = FlagRules()) -> DataFrame:
     above, below = R.dynamic_thresholds(F.col("load_factor"), F.col("is_top_rank"), rules)
     breached = F.when(direction == R.TOO_HIGH, upper).when(direction == R.TOO_LOW, lower)
     verdict = {
-        "flag": F.when(direction.isNotNull(), R.FLAGGED).when(has_peers, R.OK).otherwise(R.NO_COMPARABLES),
+        "flag": F.when(direction.isNotNull(), R.FLAGGED)
+        .when(has_peers, R.OK)
+        .otherwise(R.NO_COMPARABLES),
         "severity": R.flag_severity(pct, breached, rules),
         "confidence": F.when(has_peers, R.pool_confidence(F.col("pool_size"), rules)),
     }
     return (
-        rows.withColumns({"upper_pct": F.when(has_peers, above), "lower_pct": F.when(has_peers, below)})
+        rows.withColumns(
+            {"upper_pct": F.when(has_peers, above), "lower_pct": F.when(has_peers, below)}
+        )
         .withColumn("direction", R.flag_direction(pct, F.col("price_diff"), upper, lower, rules))
         .withColumns(verdict)
     )
@@ -55,7 +59,11 @@ def flag_prices(
 
 
 def flag_against(
-    focal: DataFrame, offers: DataFrame, settings: Settings, by: Sequence[str] = (), carry: Sequence[str] = ()
+    focal: DataFrame,
+    offers: DataFrame,
+    settings: Settings,
+    by: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The flags of `focal` rows, which are read three times, when compared with the given offers."""
     summary = summarize(focal, pool_stats(focal, offers, settings.match, by), by)
@@ -63,7 +71,10 @@ def flag_against(
 
 
 def flag_listings(
-    listings: DataFrame, settings: Settings = Settings(), by: Sequence[str] = (), carry: Sequence[str] = ()
+    listings: DataFrame,
+    settings: Settings = Settings(),
+    by: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Go from normalised listings to flags, reading them once per side. Rows that differ in `by` never meet."""
     focal, offers = focal_and_offers(listings, settings.match, by)
@@ -71,8 +82,13 @@ def flag_listings(
 
 
 def filter_flags(
-    flags: DataFrame, flag: str | None = None, severity: str | None = None, direction: str | None = None
+    flags: DataFrame,
+    flag: str | None = None,
+    severity: str | None = None,
+    direction: str | None = None,
 ) -> DataFrame:
     """The rows that have all of the given values."""
     wanted = {"flag": flag, "severity": severity, "direction": direction}
-    return flags.where(all_of(F.col(name) == value for name, value in wanted.items() if value is not None))
+    return flags.where(
+        all_of(F.col(name) == value for name, value in wanted.items() if value is not None)
+    )

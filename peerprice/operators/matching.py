@@ -20,7 +20,9 @@ _OUTERMOST_CELL = 1e15
 
 def project_side(rows: DataFrame, prefix: str, keep: Sequence[str]) -> DataFrame:
     """Put `prefix` before every column but those in `keep`, as in `comp_price` or `focal_rank`."""
-    return rows.toDF(*[name if name in keep else prefix + _SHORT_NAMES.get(name, name) for name in rows.columns])
+    return rows.toDF(
+        *[name if name in keep else prefix + _SHORT_NAMES.get(name, name) for name in rows.columns]
+    )
 
 
 def profiles(rows: DataFrame, *extra: str) -> DataFrame:
@@ -29,7 +31,9 @@ def profiles(rows: DataFrame, *extra: str) -> DataFrame:
     A bus that is searched a million times is then matched once. `snapshots` counts the rows of a
     profile, and `profile_id` is the lowest of their listing ids.
     """
-    return rows.groupBy(*PROFILE, *extra).agg(F.min("listing_id").alias("profile_id"), F.count("*").alias("snapshots"))
+    return rows.groupBy(*PROFILE, *extra).agg(
+        F.min("listing_id").alias("profile_id"), F.count("*").alias("snapshots")
+    )
 
 
 def gap(own: Column, other: Column, tolerance: Tolerance) -> Column:
@@ -40,7 +44,9 @@ def gap(own: Column, other: Column, tolerance: Tolerance) -> Column:
 
 def pair_deltas(pairs: DataFrame, tolerances: Sequence[Tolerance]) -> DataFrame:
     """Add each tolerance's gap between a column and its `comp_` counterpart."""
-    return pairs.withColumns({t.delta: gap(F.col(t.column), F.col(f"comp_{t.column}"), t) for t in tolerances})
+    return pairs.withColumns(
+        {t.delta: gap(F.col(t.column), F.col(f"comp_{t.column}"), t) for t in tolerances}
+    )
 
 
 def passes(tolerances: Sequence[Tolerance]) -> Column:
@@ -64,7 +70,11 @@ def _cell(value: Column, tolerance: Tolerance) -> Column:
 
 
 def band_join(
-    rows: DataFrame, offers: DataFrame, tolerances: Sequence[Tolerance], keys: Sequence[str] = BLOCK, axes: int = 2
+    rows: DataFrame,
+    offers: DataFrame,
+    tolerances: Sequence[Tolerance],
+    keys: Sequence[str] = BLOCK,
+    axes: int = 2,
 ) -> DataFrame:
     """Every pair of a row and an offer with equal `keys` that passes all `tolerances`.
 
@@ -85,20 +95,27 @@ def band_join(
 
 
 def salted_band_join(
-    rows: DataFrame, offers: DataFrame, tolerances: Sequence[Tolerance], rows_per_salt: int = ROWS_PER_SALT
+    rows: DataFrame,
+    offers: DataFrame,
+    tolerances: Sequence[Tolerance],
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """A `band_join` of single listings, in which a block with many of them is shared among tasks."""
     rows, offers = salt_sides(rows, offers, hot_keys(rows, BLOCK, rows_per_salt), "listing_id")
     return band_join(rows, offers, tolerances, (*BLOCK, "salt")).drop("salt")
 
 
-def comparable_pairs(focal: DataFrame, competitors: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+def comparable_pairs(
+    focal: DataFrame, competitors: DataFrame, rules: MatchRules = MatchRules()
+) -> DataFrame:
     """The comparables table: one row for each focal listing and competitor offer that are comparable.
 
     All matches are kept, not only the nearest. Price plays no part, a missing route or date matches
     another missing one, and time does not wrap at midnight.
     """
-    pairs = salted_band_join(focal, best_offers(competitors, rules, carry=("bus_type",)), rules.tolerances)
+    pairs = salted_band_join(
+        focal, best_offers(competitors, rules, carry=("bus_type",)), rules.tolerances
+    )
     named = project_side(pairs, "focal_", keep=COMPARABLES.names).select(*COMPARABLES.names)
     return named.withColumn("dep_delta", F.col("dep_delta").cast("int"))
 

@@ -9,10 +9,24 @@ from pyspark.sql import functions as F
 
 from peerprice.config import Settings
 from peerprice.functions.numeric import load_factor
-from peerprice.functions.parsing import coerce_numeric, indicator, minute_of_day, parse_rank, parse_rank_total
+from peerprice.functions.parsing import (
+    coerce_numeric,
+    indicator,
+    minute_of_day,
+    parse_rank,
+    parse_rank_total,
+)
 from peerprice.functions.products import product_key, seat_category
 
-COPIED = ("listing_id", "route_number", "departure_date", "departure_time", "operator_name", "bus_type", "extracted_at")
+COPIED = (
+    "listing_id",
+    "route_number",
+    "departure_date",
+    "departure_time",
+    "operator_name",
+    "bus_type",
+    "extracted_at",
+)
 
 # Each measure and the raw column that it is read from. `total_ratings` holds stars, not a count.
 MEASURES = {
@@ -54,4 +68,6 @@ def normalize_listings(raw: DataFrame, focal: str = Settings.focal) -> DataFrame
     """Parse every raw listing, turning junk into nulls. No row is dropped and nothing is shuffled."""
     parsed = [expression.alias(name) for name, expression in parsed_fields().items()]
     listings = raw.select(*COPIED, is_operator(focal).alias("is_focal"), *parsed)
-    return listings.withColumn("load_factor", load_factor(F.col("total_seats"), F.col("available_seats")))
+    return listings.withColumn(
+        "load_factor", load_factor(F.col("total_seats"), F.col("available_seats"))
+    )

@@ -10,9 +10,19 @@ from pyspark.sql import functions as F
 from peerprice.config import MatchRules
 from peerprice.keys import DEPARTURE
 from peerprice.operators.relational import first_per_group, stack, where_parsed
+from peerprice.workspace import materialize
 
 # What matching needs to know about an offer besides its departure.
-OFFER_FIELDS = ("listing_id", "product", "search_rank", "dep_min", "duration", "rating", "reviews", "price")
+OFFER_FIELDS = (
+    "listing_id",
+    "product",
+    "search_rank",
+    "dep_min",
+    "duration",
+    "rating",
+    "reviews",
+    "price",
+)
 
 
 def split_focal(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -27,7 +37,9 @@ def require_reviews(listings: DataFrame, minimum: float) -> DataFrame:
 
 def rank_order(rank: str = "search_rank") -> Column:
     """Orders snapshots from best to worst rank, the unranked last, and equals by source order."""
-    return F.struct(F.coalesce(F.col(rank).cast("bigint"), F.lit(2**63 - 1)).alias("rank"), "listing_id")
+    return F.struct(
+        F.coalesce(F.col(rank).cast("bigint"), F.lit(2**63 - 1)).alias("rank"), "listing_id"
+    )
 
 
 def recency_order() -> Column:
@@ -41,18 +53,27 @@ def dedup_best_rank(listings: DataFrame, keys: Sequence[str] = DEPARTURE) -> Dat
 
 
 def best_offers(
-    listings: DataFrame, rules: MatchRules = MatchRules(), by: Sequence[str] = (), carry: Sequence[str] = ()
+    listings: DataFrame,
+    rules: MatchRules = MatchRules(),
+    by: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """One offer per departure (and `by`): its best-ranked snapshot among those with enough reviews.
 
     Only `OFFER_FIELDS` and the columns in `carry` go through the shuffle.
     """
-    reviewed = require_reviews(listings, rules.min_reviews).select(*by, *DEPARTURE, *OFFER_FIELDS, *carry)
+    reviewed = (
+        require_reviews(listings, rules.min_reviews)
+        .select(*by, *DEPARTURE, *OFFER_FIELDS, *carry)
+    )
     return dedup_best_rank(reviewed, (*DEPARTURE, *by))
 
 
 def focal_and_offers(
-    listings: DataFrame, rules: MatchRules = MatchRules(), by: Sequence[str] = (), carry: Sequence[str] = ()
+    listings: DataFrame,
+    rules: MatchRules = MatchRules(),
+    by: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> tuple[DataFrame, DataFrame]:
     """Every focal snapshot, whatever its reviews, and the competitors' `best_offers`."""
     focal, competitors = split_focal(listings)
@@ -65,7 +86,9 @@ def matchable_rows(listings: DataFrame, rules: MatchRules = MatchRules()) -> Dat
     return stack([focal, offers.withColumn("is_focal", F.lit(False))])
 
 
-def stored_sides(listings: DataFrame, rules: MatchRules, columns: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+def stored_sides(
+    listings: DataFrame, rules: MatchRules, columns: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
     """The `focal_and_offers`, or just these `columns` of them, computed once for many steps to read."""
     rows = matchable_rows(listings, rules)
     return split_focal(materialize(rows.select("is_focal", *columns) if columns else rows, "sides"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerprice.config import MatchRules
@@ -15,7 +15,9 @@ from peerprice.operators.relational import block_join, present
 from peerprice.sources.schemas import SUMMARY
 
 
-def peer_stats(comparables: DataFrame, keys: Sequence[str] = POOL, weight: str | None = None) -> DataFrame:
+def peer_stats(
+    comparables: DataFrame, keys: Sequence[str] = POOL, weight: str | None = None
+) -> DataFrame:
     """Size, exact median, mean and extremes of the peer prices of each pool.
 
     Every pair with a price counts, `weight` times if given, so three snapshots of a bus with two
@@ -38,14 +40,25 @@ def peer_stats(comparables: DataFrame, keys: Sequence[str] = POOL, weight: str |
     )
 
 
-def pool_members(focal: DataFrame, offers: DataFrame, rules: MatchRules, by: Sequence[str] = ()) -> DataFrame:
+def size_and_median() -> tuple[Column, Column]:
+    """Aggregates: the `pool_size` and `peer_median` of one listing's own pairs."""
+    return F.count("comp_price").alias("pool_size"), F.median("comp_price").alias("peer_median")
+
+
+def pool_members(
+    focal: DataFrame, offers: DataFrame, rules: MatchRules, by: Sequence[str] = ()
+) -> DataFrame:
     """The comparable pairs under their `POOL` key, each standing for `snapshots` equal pairs."""
     buses = profiles(focal.where(present(*MARKET)), "departure_time", *by)
     pairs = band_join(buses, offers.where(present(*MARKET)), rules.tolerances, (*BLOCK, *by))
-    return pairs.withColumnsRenamed({"departure_time": "focal_departure_time", "product": "focal_product"})
+    return pairs.withColumnsRenamed(
+        {"departure_time": "focal_departure_time", "product": "focal_product"}
+    )
 
 
-def pool_stats(focal: DataFrame, offers: DataFrame, rules: MatchRules, by: Sequence[str] = ()) -> DataFrame:
+def pool_stats(
+    focal: DataFrame, offers: DataFrame, rules: MatchRules, by: Sequence[str] = ()
+) -> DataFrame:
     """The `peer_stats` of all comparables, without forming a pair for every snapshot."""
     return peer_stats(pool_members(focal, offers, rules, by), (*POOL, *by), weight="snapshots")
 
@@ -53,7 +66,9 @@ def pool_stats(focal: DataFrame, offers: DataFrame, rules: MatchRules, by: Seque
 def attach_peer_stats(focal: DataFrame, stats: DataFrame, keys: Sequence[str] = POOL) -> DataFrame:
     """Give each focal row, under its `focal_` column names, its pool's statistics or an empty pool."""
     named = project_side(focal, "focal_", keep=("listing_id", *MARKET, *keys))
-    return block_join(named, stats, keys, "left").withColumn("pool_size", F.coalesce("pool_size", F.lit(0)))
+    return block_join(named, stats, keys, "left").withColumn(
+        "pool_size", F.coalesce("pool_size", F.lit(0))
+    )
 
 
 def price_deviation(rows: DataFrame) -> DataFrame:
@@ -63,10 +78,15 @@ def price_deviation(rows: DataFrame) -> DataFrame:
     """
     diff = round_scaled(F.col("focal_price") - F.col("peer_median"), 2)
     pct = round_scaled(divide(F.col("price_diff"), F.col("peer_median")) * 100, 1)
-    rounded = rows.withColumns({name: round_scaled(F.col(name), 2) for name in ("peer_median", "peer_mean")})
+    rounded = rows.withColumns(
+        {name: round_scaled(F.col(name), 2) for name in ("peer_median", "peer_mean")}
+    )
     return rounded.withColumn("price_diff", diff).withColumn("price_diff_pct", pct)
 
 
 def summarize(focal: DataFrame, stats: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The summary table: every focal row beside its benchmark."""
-    return price_deviation(attach_peer_stats(focal, stats, (*POOL, *by))).select(*SUMMARY.names, *by)
+    return (
+        price_deviation(attach_peer_stats(focal, stats, (*POOL, *by)))
+        .select(*SUMMARY.names, *by)
+    )

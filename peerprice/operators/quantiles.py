@@ -15,7 +15,11 @@ _RESOLUTION = 4096
 
 def _target(total: Column, fraction: float, interpolate: bool) -> Column:
     """Where a quantile lies among `total` sorted values, counting from 0."""
-    return (total - 1) * fraction if interpolate else F.greatest(F.ceil(total * fraction) - 1, F.lit(0))
+    return (
+        (total - 1) * fraction
+        if interpolate
+        else F.greatest(F.ceil(total * fraction) - 1, F.lit(0))
+    )
 
 
 def _holds(index: Column) -> Column:
@@ -50,14 +54,23 @@ def exact_quantiles(
         rows.where(number.isNotNull())
         .groupBy(*keys, number.alias("_value"))
         .agg((F.sum(weight) if weight else F.count("*")).alias("_weight"))
-        .withColumn("_bucket", F.rint(F.signum("_value") * F.log1p(F.abs("_value")) * _RESOLUTION) + 0.0)
+        .withColumn(
+            "_bucket", F.rint(F.signum("_value") * F.log1p(F.abs("_value")) * _RESOLUTION) + 0.0
+        )
     )
 
     def weight_before(order: str, *partition: str) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = (
+            Window.partitionBy(*partition)
+            .orderBy(order)
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
         return F.coalesce(F.sum("_weight").over(earlier), F.lit(0))
 
-    targets = {name: _target(F.col("_total"), fraction, interpolate) for name, fraction in fractions.items()}
+    targets = {
+        name: _target(F.col("_total"), fraction, interpolate)
+        for name, fraction in fractions.items()
+    }
     indexes = F.array(*[end(target) for target in targets.values() for end in (F.floor, F.ceil)])
     total = F.sum("_weight").over(Window.partitionBy(*keys))
     buckets = (

@@ -30,7 +30,10 @@ def where_parsed(listings: DataFrame, condition: Column) -> DataFrame:
     A plain `where` is pushed below the parsing, which then runs again for every mention of a field,
     and a file scan cannot use such a filter anyway. Filters on raw columns belong in a plain `where`.
     """
-    return listings.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")
+    return (
+        listings.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True)))))
+        .drop("_kept")
+    )
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -41,7 +44,9 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share rows among all cores, for work that is slow per row. Spark would size the tasks by bytes."""
     spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    )
     return rows.repartition(tasks, *keys)
 
 
@@ -57,7 +62,11 @@ def select_output(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def block_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", condition: Column | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join on equal `keys`, null matching null, and keep the left side's copy of them.
 
@@ -75,7 +84,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER
     return sizes.where(F.col("salts") > 1).orderBy(F.desc("salts"), *keys).limit(MAX_HOT_KEYS)
 
 
-def salt_sides(left: DataFrame, right: DataFrame, hot: DataFrame, row_id: str) -> tuple[DataFrame, DataFrame]:
+def salt_sides(
+    left: DataFrame, right: DataFrame, hot: DataFrame, row_id: str
+) -> tuple[DataFrame, DataFrame]:
     """Give both sides of a join a `salt` column that spreads the `hot_keys` over many tasks.
 
     A left row gets one salt, by its `row_id`, and a right row is copied to all salts of its key.
@@ -85,9 +96,16 @@ def salt_sides(left: DataFrame, right: DataFrame, hot: DataFrame, row_id: str) -
     salts = F.coalesce("salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return block_join(side, F.broadcast(hot), keys, "left").withColumn("salt", salt).drop("salts")
+        return (
+            block_join(side, F.broadcast(hot), keys, "left")
+            .withColumn("salt", salt)
+            .drop("salts")
+        )
 
-    return salted(left, F.pmod(F.xxhash64(row_id), salts)), salted(right, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return (
+        salted(left, F.pmod(F.xxhash64(row_id), salts)),
+        salted(right, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
 
 
 def first_per_group(
@@ -104,7 +122,9 @@ def first_per_group(
     return groups.select(*["_chosen.*" if name == "_chosen" else name for name in groups.columns])
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int, by: Sequence[str] = ()) -> DataFrame:
+def top_rows(
+    rows: DataFrame, order: Sequence[Column | str], n: int, by: Sequence[str] = ()
+) -> DataFrame:
     """The first `n` rows in `order`, overall or for each `by`, numbered from 1 in `position`.
 
     Every task cuts its own rows down to `n` per group before anything is shuffled.

@@ -44,15 +44,26 @@ def flag_counts(*names: str) -> list[Column]:
 
 def flag_stats(flags: DataFrame) -> DataFrame:
     """A run in six figures. The flag rate is over the listings that have comparables."""
-    counts = flags.agg(*flag_counts("flag_rows", "with_comparables", "flagged", "too_high", "too_low"))
-    figures = counts.withColumn("flag_rate", round_scaled(F.try_divide("flagged", "with_comparables") * 100, 1))
-    labelled = figures.select(*[F.col(name).cast("double").alias(label) for name, label in STAT_LABELS.items()])
+    counts = flags.agg(
+        *flag_counts("flag_rows", "with_comparables", "flagged", "too_high", "too_low")
+    )
+    figures = counts.withColumn(
+        "flag_rate", round_scaled(F.try_divide("flagged", "with_comparables") * 100, 1)
+    )
+    labelled = figures.select(
+        *[F.col(name).cast("double").alias(label) for name, label in STAT_LABELS.items()]
+    )
     return labelled.unpivot([], None, "metric", "value")
 
 
 def flag_breakdown(flags: DataFrame) -> DataFrame:
     """The number of flagged rows for each direction and severity that occurs."""
-    return filter_flags(flags, flag=FLAGGED).groupBy("direction", "severity").count().orderBy("direction", "severity")
+    return (
+        filter_flags(flags, flag=FLAGGED)
+        .groupBy("direction", "severity")
+        .count()
+        .orderBy("direction", "severity")
+    )
 
 
 def headline_metrics(listings: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -66,7 +77,8 @@ def headline_metrics(listings: DataFrame, settings: Settings = Settings()) -> Da
     )
     parts = [
         listings.agg(F.count_if("is_focal").alias("focal_rows"), F.count("*").alias("rows")),
-        band_join(profiles(focal), offers, settings.match.tolerances).agg(F.sum("snapshots").alias("pairs")),
+        band_join(profiles(focal), offers, settings.match.tolerances)
+        .agg(F.sum("snapshots").alias("pairs")),
         exact_quantiles(per_deviation, [], "pct", {"median": 0.5}, weight="flag_rows"),
         per_deviation,
     ]
@@ -84,7 +96,10 @@ def headline_metrics(listings: DataFrame, settings: Settings = Settings()) -> Da
 def modal_price(listings: DataFrame, keys: Sequence[str] = (*DEPARTURE, "product")) -> DataFrame:
     """The price shown most often for each key, the lowest on a tie, and how much the others differ."""
     priced = where_parsed(listings, present("price"))
-    shown = priced.groupBy(*keys, F.col("price").alias("modal_price")).agg(F.count("*").alias("modal_count"))
+    shown = (
+        priced.groupBy(*keys, F.col("price").alias("modal_price"))
+        .agg(F.count("*").alias("modal_count"))
+    )
     return first_per_group(
         shown,
         keys,

@@ -12,19 +12,30 @@ from peerprice.functions.dates import epoch_seconds
 from peerprice.workspace import materialize
 
 
-def running_totals(rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]) -> DataFrame:
+def running_totals(
+    rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
+) -> DataFrame:
     """Add, under each name, the sum of a whole-number amount over this and all earlier rows of the table.
 
     The table is cut into ranges of `order`, which must have no ties. Each range is summed by its own
     task and shifted by the totals of the ranges before it, which are one number per shuffle partition.
     """
-    ranges = rows.withColumns(dict(amounts)).repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = (
+        rows.withColumns(dict(amounts))
+        .repartitionByRange(*order)
+        .withColumn("_range", F.spark_partition_id())
+    )
     ranges = materialize(ranges, "ranges")
-    sums = {row["_range"]: row for row in ranges.groupBy("_range").agg(*[F.sum(n).alias(n) for n in amounts]).collect()}
+    sums = {
+        row["_range"]: row
+        for row in ranges.groupBy("_range").agg(*[F.sum(n).alias(n) for n in amounts]).collect()
+    }
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
     def total(name: str) -> Column:
-        per_range = [sums[index][name] if index in sums else 0 for index in range(max(sums, default=0))]
+        per_range = [
+            sums[index][name] if index in sums else 0 for index in range(max(sums, default=0))
+        ]
         return F.sum(name).over(so_far) + F.lit([0, *accumulate(per_range)])[F.col("_range")]
 
     return ranges.withColumns({name: total(name) for name in amounts}).drop("_range")
@@ -35,7 +46,9 @@ def time_slice(time: str) -> Column:
     return F.floor(epoch_seconds(F.col(time)) / 60)
 
 
-def with_neighbour(rows: DataFrame, keys: Sequence[str], time: str, name: str, value: Column, later: bool) -> DataFrame:
+def with_neighbour(
+    rows: DataFrame, keys: Sequence[str], time: str, name: str, value: Column, later: bool
+) -> DataFrame:
     """Add as `name` the `value` of the row just before, or `later` just after, on each key's timeline.
 
     Times must be distinct within a key, and values not null. A timeline is first read minute by
@@ -47,7 +60,9 @@ def with_neighbour(rows: DataFrame, keys: Sequence[str], time: str, name: str, v
     seams = Window.partitionBy(*keys, "_inner_slice").orderBy(time)
     return (
         rows.withColumn("_slice", time_slice(time))
-        .withColumns({name: step(value).over(minute), "_inner_slice": F.when(is_inner, F.col("_slice"))})
+        .withColumns(
+            {name: step(value).over(minute), "_inner_slice": F.when(is_inner, F.col("_slice"))}
+        )
         .withColumn(name, F.coalesce(name, step(value).over(seams)))
         .drop("_slice", "_inner_slice")
     )

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from peerprice.config import Settings
 from peerprice.keys import MARKET
-from peerprice.operators.changes import apply_changes, change_outcomes, is_withdrawal, touched_markets, winning_changes
+from peerprice.operators.changes import (
+    apply_changes,
+    change_outcomes,
+    is_withdrawal,
+    touched_markets,
+    winning_changes,
+)
 from peerprice.operators.flags import flag_prices
 from peerprice.operators.matching import match_comparables
 from peerprice.operators.normalize import normalize_listings
@@ -62,14 +68,20 @@ def merge_changes(spark: SparkSession, changes_path: str, store_root: str) -> Da
 
 
 def refresh_flags(
-    spark: SparkSession, listings_path: str, changes_path: str, output: str, settings: Settings = Settings()
+    spark: SparkSession,
+    listings_path: str,
+    changes_path: str,
+    output: str,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Update a stored run over `listings_path` for all changes made since, and return the stored flags.
 
     Only markets that a change touches are matched and judged again, and only their rows are written.
     They are computed from the inputs alone, so the refresh can be repeated, also after a stop.
     """
-    comparables, summary, flags = (stage_table(spark, output, name) for name in ("comparables", "summary", "flags"))
+    comparables, summary, flags = (
+        stage_table(spark, output, name) for name in ("comparables", "summary", "flags")
+    )
     for table in (comparables, summary, flags):
         table.require()
     raw, changes = read_listings(spark, listings_path), read_changes(spark, changes_path)

@@ -92,4 +92,6 @@ def run_from_workbooks(
     origins = ingest_workbooks(spark, inbox, output).select("listing_id", "file_id", "row_no")
     run_daily(spark, f"{output}/listings", output, as_of, settings, write)
     traced = read_stage(spark, output, "flags").join(origins, "listing_id")
-    return block_join(traced, origins.toDF("context_id", "context_file_id", "context_row_no"), ["context_id"])
+    return block_join(
+        traced, origins.toDF("context_id", "context_file_id", "context_row_no"), ["context_id"]
+    )

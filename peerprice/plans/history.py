@@ -24,7 +24,13 @@ log = logging.getLogger(__name__)
 def flag_history(spark: SparkSession, output: str) -> Table:
     """The table of flags by `run_date` under `output`."""
     by_day = ("run_date",)
-    return Table(spark, f"{output}/flag_history", schema(FLAGS, run_date=DATE), keys=by_day, partition_by=by_day)
+    return Table(
+        spark,
+        f"{output}/flag_history",
+        schema(FLAGS, run_date=DATE),
+        keys=by_day,
+        partition_by=by_day,
+    )
 
 
 def backfill_daily_runs(
@@ -40,15 +46,25 @@ def backfill_daily_runs(
     Each day is judged from its own snapshots alone. A step handles many days in one plan, with the
     day as part of every key, and is stored whole or not at all, so a stopped backfill resumes.
     """
-    listings = with_run_date(normalize_listings(read_listings(spark, listings_path), settings.focal))
+    listings = with_run_date(
+        normalize_listings(read_listings(spark, listings_path), settings.focal)
+    )
     history = flag_history(spark, output)
-    missing = listings.select("run_date").distinct().join(history.revised_keys(), "run_date", "left_anti")
+    missing = (
+        listings.select("run_date")
+        .distinct()
+        .join(history.revised_keys(), "run_date", "left_anti")
+    )
     days = sorted({*redo, *(row.run_date for row in missing.collect())})
     for start in range(0, len(days), days_per_step):
         step = days[start : start + days_per_step]
         log.info("judging %d day(s) from %s to %s", len(step), step[0], step[-1])
-        flags = flag_listings(listings.where(F.col("run_date").isin(step)), settings, by=["run_date"])
-        history.revise(flags, cleared=one_row(spark).select(F.explode(F.lit(step)).alias("run_date")))
+        flags = flag_listings(
+            listings.where(F.col("run_date").isin(step)), settings, by=["run_date"]
+        )
+        history.revise(
+            flags, cleared=one_row(spark).select(F.explode(F.lit(step)).alias("run_date"))
+        )
     return history.read_or_empty()
 
 

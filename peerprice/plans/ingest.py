@@ -15,16 +15,26 @@ from peerprice.sources.tables import Table, write_table
 from peerprice.workspace import materialize
 
 
-def ingest_workbooks(spark: SparkSession, inbox: str, output: str, sheet: str = workbooks.LISTINGS_SHEET) -> DataFrame:
+def ingest_workbooks(
+    spark: SparkSession, inbox: str, output: str, sheet: str = workbooks.LISTINGS_SHEET
+) -> DataFrame:
     """Replace the `listings` table under `output` with the rows of all workbooks in `inbox`.
 
     Files that cannot be read, or that lack a source header, are quarantined with the reason.
     """
     decoded = materialize(workbooks.decode_workbooks(read_inbox(spark, inbox), sheet), "cells")
-    rejected = workbooks.workbook_reports(decoded).where(~F.col("status").isin(workbooks.OK, workbooks.EMPTY))
+    rejected = workbooks.workbook_reports(decoded).where(
+        ~F.col("status").isin(workbooks.OK, workbooks.EMPTY)
+    )
     reason = F.coalesce("error", F.concat(F.lit("lacks the header(s) "), "missing_headers"))
-    write_table(rejected.select("file_id", "file_name", "status", reason.alias("reason")), f"{output}/quarantine")
-    return Table(spark, f"{output}/listings", WORKBOOK_LISTINGS).overwrite(workbooks.workbook_listings(decoded))
+    write_table(
+        rejected.select("file_id", "file_name", "status", reason.alias("reason")),
+        f"{output}/quarantine",
+    )
+    return (
+        Table(spark, f"{output}/listings", WORKBOOK_LISTINGS)
+        .overwrite(workbooks.workbook_listings(decoded))
+    )
 
 
 def ingest_csv_exports(spark: SparkSession, inbox: str, output: str) -> DataFrame:
@@ -34,10 +44,15 @@ def ingest_csv_exports(spark: SparkSession, inbox: str, output: str) -> DataFram
     """
     records = materialize(exports.export_records(read_inbox(spark, inbox)), "records")
     write_table(exports.rejected_records(records), f"{output}/quarantine")
-    return Table(spark, f"{output}/listings", EXPORT_LISTINGS).overwrite(exports.export_listings(records))
+    return (
+        Table(spark, f"{output}/listings", EXPORT_LISTINGS)
+        .overwrite(exports.export_listings(records))
+    )
 
 
-def validate_listings(spark: SparkSession, listings_path: str, output: str) -> tuple[DataFrame, DataFrame]:
+def validate_listings(
+    spark: SparkSession, listings_path: str, output: str
+) -> tuple[DataFrame, DataFrame]:
     """Sort raw listings into `verdict=clean` and `verdict=quarantine` in `output/validated`; return both.
 
     Rows stay as they are, and a quarantined one also lists its `problems`. It is one pass and one
@@ -48,5 +63,7 @@ def validate_listings(spark: SparkSession, listings_path: str, output: str) -> t
     folder = f"{output}/validated"
     replacing(checked, folder).partitionBy("verdict").parquet(folder)
     stored = spark.read.schema(checked.schema).parquet(folder)
-    clean, quarantined = (stored.where(F.col("verdict") == name).drop("verdict") for name in ("clean", "quarantine"))
+    clean, quarantined = (
+        stored.where(F.col("verdict") == name).drop("verdict") for name in ("clean", "quarantine")
+    )
     return clean.drop("problems"), quarantined

@@ -28,9 +28,13 @@ def run_similarity_stage(
     spark: SparkSession, listings_path: str, output: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Store the `comparables` and `summary` tables under `output`, and return the stored summary."""
-    focal, competitors = split_focal(normalize_listings(read_listings(spark, listings_path), settings.focal))
+    focal, competitors = split_focal(
+        normalize_listings(read_listings(spark, listings_path), settings.focal)
+    )
     focal = materialize(focal, "focal")
-    pairs = stage_table(spark, output, "comparables").overwrite(comparable_pairs(focal, competitors, settings.match))
+    pairs = stage_table(spark, output, "comparables").overwrite(
+        comparable_pairs(focal, competitors, settings.match)
+    )
     return stage_table(spark, output, "summary").overwrite(summarize(focal, peer_stats(pairs)))
 
 
@@ -40,7 +44,11 @@ def flag_totals(flags: DataFrame) -> dict[str, DataFrame]:
 
 
 def run_flagging_stage(
-    spark: SparkSession, listings_path: str, summary_root: str, output: str, settings: Settings = Settings()
+    spark: SparkSession,
+    listings_path: str,
+    summary_root: str,
+    output: str,
+    settings: Settings = Settings(),
 ) -> DataFrame:
     """Judge the stored summary; store `flags`, `stats` and `breakdown`, and return the stored flags."""
     focal, _ = split_focal(normalize_listings(read_listings(spark, listings_path), settings.focal))

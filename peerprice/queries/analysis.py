@@ -66,7 +66,9 @@ def rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action, the target price and the money at stake for every flag."""
-    return actions.price_actions(flag_listings(listings(spark, data_dir), carry=["available_seats"]))
+    return actions.price_actions(
+        flag_listings(listings(spark, data_dir), carry=["available_seats"])
+    )
 
 
 def route_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:

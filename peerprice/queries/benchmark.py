@@ -56,7 +56,14 @@ def focal_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per focal departure: the load, rank and seats of its best-ranked snapshot."""
     focal, _ = offers.split_focal(listings(spark, data_dir))
     marked = context.mark_top_rank(context.focal_context(focal), FlagRules.top_rank_fraction)
-    return marked.select("context_id", *MARKET, "departure_time", *context.CONTEXT_FIELDS, "rank_cutoff", "is_top_rank")
+    return marked.select(
+        "context_id",
+        *MARKET,
+        "departure_time",
+        *context.CONTEXT_FIELDS,
+        "rank_cutoff",
+        "is_top_rank",
+    )
 
 
 def demand_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +97,9 @@ def export_flag_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     output = _stored_flags(spark, data_dir)
     stages.export_flag_tables(spark, output, output)
     listing = ("route_number", "departure_date", "focal_departure_time", "focal_bus_type")
-    return read_csv(spark, output, "flags").select(*FLAG_KEY, *listing, *VERDICT, "load_factor", "is_top_rank")
+    return read_csv(spark, output, "flags").select(
+        *FLAG_KEY, *listing, *VERDICT, "load_factor", "is_top_rank"
+    )
 
 
 def flag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,4 +150,6 @@ def brief_prose(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -
     write = text_function(spark.conf.get(TEXT_FUNCTION_SETTING, None))
     request = briefs.brief_requests(briefs.flag_digest(flags(spark, data_dir)), as_of)
     answered = materialize(briefs.generate_briefs(request, write), "prose")
-    return answered.select("as_of", "critical_count", "shown_count", "request", F.col("answer").alias("prose"))
+    return answered.select(
+        "as_of", "critical_count", "shown_count", "request", F.col("answer").alias("prose")
+    )

@@ -10,5 +10,7 @@ QUERIES = {
     name: query
     for module in (benchmark, intake, diagnosis, analysis, modelling, streams)
     for name, query in vars(module).items()
-    if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    if inspect.isfunction(query)
+    and query.__module__ == module.__name__
+    and not name.startswith("_")
 }

@@ -17,11 +17,17 @@ STATEMENTS = {
 
 
 def _with_inputs(name: str) -> list[str]:
-    inputs = [other for other in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", STATEMENTS[name]) if other in STATEMENTS]
+    inputs = [
+        other
+        for other in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", STATEMENTS[name])
+        if other in STATEMENTS
+    ]
     return [*dict.fromkeys(step for other in inputs for step in _with_inputs(other)), name]
 
 
 def definition(name: str) -> str:
     """One self-contained statement over the input tables that returns what the query `name` returns."""
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{STATEMENTS[step]})" for step in _with_inputs(name))
+    steps = ",\n".join(
+        f"{step} AS MATERIALIZED (\n{STATEMENTS[step]})" for step in _with_inputs(name)
+    )
     return f"WITH {steps}\nSELECT * FROM {name}"

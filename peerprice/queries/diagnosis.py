@@ -42,12 +42,16 @@ def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which forms the routes and dates of the delivered CSV exports arrive, per side."""
-    return keys.key_types(export_records(deliveries(spark, data_dir, "csv_exports"), keep=is_accepted()))
+    return keys.key_types(
+        export_records(deliveries(spark, data_dir, "csv_exports"), keep=is_accepted())
+    )
 
 
 def diagnose_match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse failures and the pairs left after each test, under the strict diagnostic rules."""
-    return reports.diagnose_match_funnel(spark, table_path(data_dir), work_folder(spark, "diagnosis"))
+    return reports.diagnose_match_funnel(
+        spark, table_path(data_dir), work_folder(spark, "diagnosis")
+    )
 
 
 def gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +86,9 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and unparsable values per extraction day, side and field."""
-    dated = raw_listings(spark, data_dir).withColumn("extraction_date", F.col("extracted_at").cast("date"))
+    dated = raw_listings(spark, data_dir).withColumn(
+        "extraction_date", F.col("extracted_at").cast("date")
+    )
     return quality.null_profile(dated, by=["extraction_date"])
 
 

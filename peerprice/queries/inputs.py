@@ -11,7 +11,16 @@ from peerprice.sources.inbox import read_archive
 from peerprice.sources.listings import read_changes, read_listings
 
 # The short form of a flag row: the price, its benchmark and the verdict.
-VERDICT = ("focal_price", "pool_size", "peer_median", "price_diff_pct", "flag", "direction", "severity", "confidence")
+VERDICT = (
+    "focal_price",
+    "pool_size",
+    "peer_median",
+    "price_diff_pct",
+    "flag",
+    "direction",
+    "severity",
+    "confidence",
+)
 FLAG_KEY = ("listing_id", "context_id")
 
 

@@ -13,7 +13,14 @@ from peerprice.operators import changes as change_operators
 from peerprice.operators.normalize import is_operator
 from peerprice.plans import corrections, daily, history, ingest, stages
 from peerprice.queries.benchmark import RUN_DATE
-from peerprice.queries.inputs import FLAG_KEY, VERDICT, changes, deliveries, raw_listings, table_path
+from peerprice.queries.inputs import (
+    FLAG_KEY,
+    VERDICT,
+    changes,
+    deliveries,
+    raw_listings,
+    table_path,
+)
 from peerprice.sources import workbooks
 from peerprice.sources.inbox import restore_inbox
 from peerprice.workspace import work_folder
@@ -25,12 +32,16 @@ def _inbox(spark: SparkSession, data_dir: str, archive: str) -> str:
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered workbooks from an inbox folder into one typed table of listings."""
-    return ingest.ingest_workbooks(spark, _inbox(spark, data_dir, "workbooks"), work_folder(spark, "ingest"))
+    return ingest.ingest_workbooks(
+        spark, _inbox(spark, data_dir, "workbooks"), work_folder(spark, "ingest")
+    )
 
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV exports from an inbox folder into one table of listings."""
-    return ingest.ingest_csv_exports(spark, _inbox(spark, data_dir, "csv_exports"), work_folder(spark, "ingest"))
+    return ingest.ingest_csv_exports(
+        spark, _inbox(spark, data_dir, "csv_exports"), work_folder(spark, "ingest")
+    )
 
 
 def audit_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,15 +51,23 @@ def audit_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_run(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
     """Go from delivered workbooks to flags and a brief, and trace each flag to its file and sheet row."""
-    traced = daily.run_from_workbooks(spark, _inbox(spark, data_dir, "workbooks"), work_folder(spark, "run"), as_of)
-    return traced.select("file_id", "row_no", "context_file_id", "context_row_no", *MARKET, *VERDICT)
+    traced = daily.run_from_workbooks(
+        spark, _inbox(spark, data_dir, "workbooks"), work_folder(spark, "run"), as_of
+    )
+    return traced.select(
+        "file_id", "row_no", "context_file_id", "context_row_no", *MARKET, *VERDICT
+    )
 
 
 def validate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate clean listings from broken ones, and return each broken rule of each listing."""
-    _, quarantined = ingest.validate_listings(spark, table_path(data_dir), work_folder(spark, "validation"))
+    _, quarantined = ingest.validate_listings(
+        spark, table_path(data_dir), work_folder(spark, "validation")
+    )
     return quarantined.select(
-        "listing_id", F.explode("problems").alias("problem"), is_operator(Settings.focal).alias("is_focal")
+        "listing_id",
+        F.explode("problems").alias("problem"),
+        is_operator(Settings.focal).alias("is_focal"),
     )
 
 
@@ -64,13 +83,17 @@ def refresh_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     source, output = table_path(data_dir), work_folder(spark, "run")
     stages.run_similarity_stage(spark, source, output)
     stages.run_flagging_stage(spark, source, output, output)
-    refreshed = corrections.refresh_flags(spark, source, table_path(data_dir, "listing_changes"), output)
+    refreshed = corrections.refresh_flags(
+        spark, source, table_path(data_dir, "listing_changes"), output
+    )
     return refreshed.select(*FLAG_KEY, *MARKET, *VERDICT)
 
 
 def flag_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flags that appear, vanish or change grade once the change feed is applied."""
-    return change_operators.flag_transitions(raw_listings(spark, data_dir), changes(spark, data_dir))
+    return change_operators.flag_transitions(
+        raw_listings(spark, data_dir), changes(spark, data_dir)
+    )
 
 
 def backfill_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,19 +18,31 @@ from peerprice.workspace import work_folder
 HOLDOUT_START = dt.date(2025, 9, 22)
 
 
-def fair_price_model(spark: SparkSession, data_dir: str, split: dt.date = HOLDOUT_START) -> DataFrame:
+def fair_price_model(
+    spark: SparkSession, data_dir: str, split: dt.date = HOLDOUT_START
+) -> DataFrame:
     """A learnt market price for every offer and focal listing that departs from `split` on."""
-    return store_evaluation(fair_prices(listings(spark, data_dir), split), work_folder(spark, "model"))
+    return store_evaluation(
+        fair_prices(listings(spark, data_dir), split), work_folder(spark, "model")
+    )
 
 
-def high_load_model(spark: SparkSession, data_dir: str, split: dt.date = HOLDOUT_START) -> DataFrame:
+def high_load_model(
+    spark: SparkSession, data_dir: str, split: dt.date = HOLDOUT_START
+) -> DataFrame:
     """The chance, days ahead, that each departure from `split` on ends up nearly full."""
-    return store_evaluation(high_load_chances(listings(spark, data_dir), split), work_folder(spark, "model"))
+    return store_evaluation(
+        high_load_chances(listings(spark, data_dir), split), work_folder(spark, "model")
+    )
 
 
-def seat_category_model(spark: SparkSession, data_dir: str, split: dt.date = HOLDOUT_START) -> DataFrame:
+def seat_category_model(
+    spark: SparkSession, data_dir: str, split: dt.date = HOLDOUT_START
+) -> DataFrame:
     """The seat category read from the bus type, for unknown products and for listings from `split` on."""
-    return store_evaluation(seat_categories(listings(spark, data_dir), split), work_folder(spark, "model"))
+    return store_evaluation(
+        seat_categories(listings(spark, data_dir), split), work_folder(spark, "model")
+    )
 
 
 def operator_segments(spark: SparkSession, data_dir: str) -> DataFrame:

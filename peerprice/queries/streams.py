@@ -18,7 +18,9 @@ from peerprice.workspace import work_folder
 REPLAY_BATCHES = 3
 
 
-def _replay_listings(spark: SparkSession, data_dir: str, job: Callable[[SparkSession, Feed, str], StreamingQuery]) -> str:
+def _replay_listings(
+    spark: SparkSession, data_dir: str, job: Callable[[SparkSession, Feed, str], StreamingQuery]
+) -> str:
     """Run a job over all listings and return its output folder."""
     output = work_folder(spark, "stream")
     feed = replay_rows(raw_listings(spark, data_dir), f"{output}/feed", REPLAY_BATCHES)
@@ -28,12 +30,16 @@ def _replay_listings(spark: SparkSession, data_dir: str, job: Callable[[SparkSes
 
 def stream_competitor_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each competitor departure's best-ranked offer, kept current as snapshots arrive."""
-    return benchmark.offers_table(spark, _replay_listings(spark, data_dir, benchmark.stream_competitor_offers)).read()
+    return benchmark.offers_table(
+        spark, _replay_listings(spark, data_dir, benchmark.stream_competitor_offers)
+    ).read()
 
 
 def stream_route_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's crawl volume and price levels in six-hour windows."""
-    return benchmark.route_prices_table(spark, _replay_listings(spark, data_dir, benchmark.stream_route_prices)).read()
+    return benchmark.route_prices_table(
+        spark, _replay_listings(spark, data_dir, benchmark.stream_route_prices)
+    ).read()
 
 
 def stream_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,13 +50,17 @@ def stream_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on prices that jump between two snapshots of a departure."""
-    jumps = alerts.price_jumps_table(spark, _replay_listings(spark, data_dir, alerts.stream_price_jumps))
+    jumps = alerts.price_jumps_table(
+        spark, _replay_listings(spark, data_dir, alerts.stream_price_jumps)
+    )
     return jumps.read().drop("departure_date", "departure_time")
 
 
 def stream_undercut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on comparable competitors that are clearly cheaper within the same search."""
-    return alerts.undercuts_table(spark, _replay_listings(spark, data_dir, alerts.stream_undercut_alerts)).read()
+    return alerts.undercuts_table(
+        spark, _replay_listings(spark, data_dir, alerts.stream_undercut_alerts)
+    ).read()
 
 
 def stream_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +77,12 @@ def stream_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports as they arrive, each content once, and return the ledger."""
     output = work_folder(spark, "stream")
-    feed = replay_deliveries(deliveries(spark, data_dir, "csv_exports"), work_folder(spark, "inbox"), REPLAY_BATCHES)
+    feed = replay_deliveries(
+        deliveries(spark, data_dir, "csv_exports"), work_folder(spark, "inbox"), REPLAY_BATCHES
+    )
     intake.stream_ingest_exports(spark, feed, output).awaitTermination()
-    return intake.ExportIntake(spark, output).ledger.read_or_empty().drop("digest", "last_listing_id")
+    return (
+        intake.ExportIntake(spark, output)
+        .ledger.read_or_empty()
+        .drop("digest", "last_listing_id")
+    )

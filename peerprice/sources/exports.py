@@ -37,7 +37,9 @@ def export_records(deliveries: DataFrame, keep: Column | bool = True) -> DataFra
     records = deliveries.select("file_id", "file_name", F.posexplode(texts).alias("index", "text"))
     fields = F.from_csv(F.regexp_replace("text", r"\r\z", ""), _RECORD_SCHEMA, _RECORD_OPTIONS)
     parsed = records.where(~F.col("text").isin("", "\r")).withColumn("fields", fields)
-    flat = parsed.select("file_id", "file_name", (F.col("index") + 1).alias("record_no"), "fields.*")
+    flat = parsed.select(
+        "file_id", "file_name", (F.col("index") + 1).alias("record_no"), "fields.*"
+    )
     is_header = is_accepted() & F.array(*SOURCE_COLUMNS).eqNullSafe(F.lit(list(SOURCE_HEADERS)))
     return where_parsed(flat, ~is_header & keep)
 
@@ -46,7 +48,11 @@ def export_listings(records: DataFrame, after_id: int = 0) -> DataFrame:
     """The accepted records with a typed route and date, numbered from `after_id` on in source order."""
     accepted = records.where(is_accepted())
     lengths = accepted.groupBy("file_id").agg(F.max("record_no").alias("last_record"))
-    numbered = block_join(accepted, running_totals(lengths, ["file_id"], {"last_id": F.col("last_record")}), ["file_id"])
+    numbered = block_join(
+        accepted,
+        running_totals(lengths, ["file_id"], {"last_id": F.col("last_record")}),
+        ["file_id"],
+    )
     typed = {
         "listing_id": F.col("last_id") - F.col("last_record") + F.col("record_no") + after_id,
         "route_number": whole_number(F.col("route_number")),
@@ -57,4 +63,6 @@ def export_listings(records: DataFrame, after_id: int = 0) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The malformed records, each with its file and its position there."""
-    return records.where(~is_accepted()).select("file_id", "file_name", "record_no", F.col("malformed").alias("record"))
+    return records.where(~is_accepted()).select(
+        "file_id", "file_name", "record_no", F.col("malformed").alias("record")
+    )

@@ -48,9 +48,13 @@ def complete_folders(spark: SparkSession, parent: str) -> list[str]:
 def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier output in `folder`. A folder of other files is refused."""
     system, location = _locate(rows.sparkSession, folder)
-    for entry in islice(system.listStatus(location) if system.exists(location) else (), _ENTRIES_CHECKED):
+    for entry in islice(
+        system.listStatus(location) if system.exists(location) else (), _ENTRIES_CHECKED
+    ):
         if not _SPARK_OUTPUT.match(name := entry.getPath().getName()):
-            raise FileExistsError(f"{folder} holds {name}, so it is not an earlier output and is left alone")
+            raise FileExistsError(
+                f"{folder} holds {name}, so it is not an earlier output and is left alone"
+            )
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 

@@ -30,7 +30,9 @@ def write_csv(rows: DataFrame, root: str, name: str) -> None:
 def read_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the CSV copy of a result table back, with every value as it was."""
     # Spark reads two quotes as null unless its marker for null is some text that never occurs.
-    reader = spark.read.options(**_CSV_OPTIONS, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(
+        **_CSV_OPTIONS, multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex
+    )
     return reader.schema(STAGE_SCHEMAS[name]).csv(f"{root}/{name}.csv")
 
 

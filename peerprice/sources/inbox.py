@@ -6,6 +6,7 @@ other file gets a hash of its path as its id, and its modification time.
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -26,7 +27,9 @@ _LONGEST_NAME = 150
 def describe_files(found: DataFrame) -> DataFrame:
     """Deliveries from the rows of Spark's `binaryFile` source, as a batch or as a stream."""
     name = F.substring_index("path", "/", -1)
-    stated_id, stated_time = (F.nullif(F.regexp_extract(name, _STAMPED_NAME, group), F.lit("")) for group in (1, 2))
+    stated_id, stated_time = (
+        F.nullif(F.regexp_extract(name, _STAMPED_NAME, group), F.lit("")) for group in (1, 2)
+    )
     arrival = F.translate(stated_time, "_", ":").try_cast("timestamp_ntz")
     return found.select(
         F.coalesce(stated_id.try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
@@ -40,7 +43,9 @@ def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """Every file in a folder, or that matches a glob. A file without a single byte has null content."""
     found = spark.read.format("binaryFile").schema(BINARY_FILES).load(inbox)
     # The scan skips empty files, but Spark's file index has listed them.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(map(unquote, found.inputFiles()), pa.string())}))
+    listed = spark.createDataFrame(
+        pa.table({"path": pa.array(map(unquote, found.inputFiles()), pa.string())})
+    )
     listed = listed.withColumn("path", F.regexp_replace("path", "^file:/+", "file:/"))
     empty = listed.join(found.select("path"), "path", "left_anti")
     return describe_files(found.unionByName(empty, allowMissingColumns=True))
@@ -59,7 +64,9 @@ def restore_inbox(deliveries: DataFrame, inbox: str) -> str:
     The executors write the files. A file appears only once it is whole, and a repeated task
     writes the same files again.
     """
-    address = quote(files.qualified(deliveries.sparkSession, inbox).replace("s3a://", "s3://", 1), safe=":/@")
+    address = quote(
+        files.qualified(deliveries.sparkSession, inbox).replace("s3a://", "s3://", 1), safe=":/@"
+    )
     name = F.concat_ws(
         "@",
         F.col("file_id").cast("string"),
@@ -72,9 +79,10 @@ def restore_inbox(deliveries: DataFrame, inbox: str) -> str:
         system.create_dir(folder)
         for batch in batches:
             for file_name, content in zip(batch["name"].to_pylist(), batch["content"]):
-                with system.open_output_stream(f"{folder}/.{file_name}", compression=None) as file:
+                unfinished = f"{folder}/.{uuid.uuid4().hex}"
+                with system.open_output_stream(unfinished) as file:
                     file.write(content.as_py() or b"")
-                system.move(f"{folder}/.{file_name}", f"{folder}/{file_name}")
+                system.move(unfinished, f"{folder}/{file_name}")
             yield batch.select(["name"])
 
     named = deliveries.select(name.alias("name"), F.col("content").cast("binary"))

@@ -9,7 +9,14 @@ from pyspark.sql.types import StructType
 from peerprice.functions.dates import delivered_date, serial_to_date
 from peerprice.functions.parsing import clock_text, whole_number
 from peerprice.operators.sequences import running_totals
-from peerprice.sources.schemas import FARE_TIERS, LISTING_CHANGES, LISTINGS, SOURCE_COLUMNS, SOURCE_HEADERS, require_columns
+from peerprice.sources.schemas import (
+    FARE_TIERS,
+    LISTING_CHANGES,
+    LISTINGS,
+    SOURCE_COLUMNS,
+    SOURCE_HEADERS,
+    require_columns,
+)
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 _COPIES_PER_TASK = 100_000
@@ -40,9 +47,13 @@ def with_listing_ids(rows: DataFrame) -> DataFrame:
     then written out again, in chunks, so that no task has to hold a large group of them.
     """
     distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    numbered = running_totals(distinct, [F.xxhash64(*rows.columns), *rows.columns], {"_last": F.col("_copies")})
+    numbered = running_totals(
+        distinct, [F.xxhash64(*rows.columns), *rows.columns], {"_last": F.col("_copies")}
+    )
     first, last = F.col("_last") - F.col("_copies") + 1, F.col("_last")
-    chunks = numbered.withColumn("_start", F.explode(F.sequence(first, last, F.lit(_COPIES_PER_TASK))))
+    chunks = numbered.withColumn(
+        "_start", F.explode(F.sequence(first, last, F.lit(_COPIES_PER_TASK)))
+    )
     ids = F.sequence("_start", F.least(last, F.col("_start") + _COPIES_PER_TASK - 1))
     return chunks.repartition("_start").select(F.explode(ids).alias("listing_id"), *rows.columns)
 
@@ -53,7 +64,11 @@ def read_listings(spark: SparkSession, path: str, format: str = "parquet") -> Da
     Columns may go by their source headers or by our names. A missing source column is an error, but
     `extracted_at` and `listing_id` are optional.
     """
-    found = spark.read.format(format).options(**(_CSV_OPTIONS if format == "csv" else {})).load(path)
+    found = (
+        spark.read.format(format)
+        .options(**(_CSV_OPTIONS if format == "csv" else {}))
+        .load(path)
+    )
     found = found.toDF(*[SOURCE_HEADERS.get(name, name) for name in found.columns])
     require_columns(found, SOURCE_COLUMNS, path)
     types = dict(found.dtypes)

@@ -71,7 +71,9 @@ LISTING_CHANGES = schema(
 FARE_TIERS = schema(listing_id=BIGINT, tier_name=STRING, fare=DOUBLE, seat_count=INT)
 
 EXPORT_LISTINGS = schema(schema(listing_id=BIGINT, file_id=BIGINT), _RAW_FIELDS)
-WORKBOOK_LISTINGS = schema(schema(file_id=BIGINT, row_no=INT, listing_id=BIGINT), _listing_fields(BOOLEAN, DOUBLE))
+WORKBOOK_LISTINGS = schema(
+    schema(file_id=BIGINT, row_no=INT, listing_id=BIGINT), _listing_fields(BOOLEAN, DOUBLE)
+)
 
 _FOCAL_FIELDS = schema(
     route_number=BIGINT,

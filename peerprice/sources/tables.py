@@ -19,7 +19,11 @@ class MissingTableError(FileNotFoundError):
 
 def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     """An empty table with the given schema."""
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in columns]).limit(0)
+    return (
+        spark.range(0)
+        .select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in columns])
+        .limit(0)
+    )
 
 
 @dataclass(frozen=True)
@@ -43,7 +47,9 @@ class Table:
         self._write(rows.select(*self.schema.names), self.path)
         return self._scan(self.path)
 
-    def revise(self, rows: DataFrame, cleared: DataFrame | None = None, number: int | None = None) -> DataFrame:
+    def revise(
+        self, rows: DataFrame, cleared: DataFrame | None = None, number: int | None = None
+    ) -> DataFrame:
         """Store `rows` as revision `number`, by default the next one, and return them as stored.
 
         Keys in `cleared` lose their earlier rows even if `rows` has none for them.
@@ -93,15 +99,24 @@ class Table:
         """The rows as they were before revision `number`, none if nothing was stored by then."""
         start = max((n for n in self._numbers("_compacted") if n < number), default=-1)
         folder = self.path if start < 0 else self._folder("_compacted", start)
-        base = self._scan(folder) if files.is_complete(self.spark, folder) else no_rows(self.spark, self.schema)
+        base = (
+            self._scan(folder)
+            if files.is_complete(self.spark, folder)
+            else no_rows(self.spark, self.schema)
+        )
         pending = [n for n in self._numbers("_revisions") if start < n < number]
         if not pending:
             return base
         revised = self._scan_revisions(pending)
-        rows = base.withColumns({"_cleared": F.lit(False), "revision": F.lit(start)}).unionByName(revised)
+        rows = (
+            base.withColumns({"_cleared": F.lit(False), "revision": F.lit(start)})
+            .unionByName(revised)
+        )
         if self.keys:
             latest = revised.groupBy(*self.keys).agg(F.max("revision").alias("_latest"))
-            rows = block_join(rows, latest, self.keys, "left_anti", F.col("revision") < F.col("_latest"))
+            rows = block_join(
+                rows, latest, self.keys, "left_anti", F.col("revision") < F.col("_latest")
+            )
         return self._live(rows)
 
     def revised_keys(self) -> DataFrame:

@@ -33,7 +33,14 @@ LISTINGS_SHEET = "Listings"
 OK, EMPTY, MISSING_HEADERS, UNREADABLE = "ok", "empty", "missing_headers", "unreadable"
 
 _ROWS_PER_BATCH = 5_000
-_REPORT = schema(file_name=STRING, sheet_name=STRING, missing_headers=STRING, error=STRING, rows=BIGINT, last_row=INT)
+_REPORT = schema(
+    file_name=STRING,
+    sheet_name=STRING,
+    missing_headers=STRING,
+    error=STRING,
+    rows=BIGINT,
+    last_row=INT,
+)
 _CELLS = dict.fromkeys(SOURCE_COLUMNS, schema(kind=STRING, value=STRING))
 _DECODED = schema(file_id=BIGINT, row_no=INT, **_CELLS, report=_REPORT)
 
@@ -53,17 +60,29 @@ def decode_workbooks(deliveries: DataFrame, sheet: str = LISTINGS_SHEET) -> Data
             columns = {}
             for row_no, cells in rows:
                 if row_no == 1:
-                    columns = {value: column for column, (_, value) in reversed(cells.items()) if value in headers}
+                    columns = {
+                        value: column
+                        for column, (_, value) in reversed(cells.items())
+                        if value in headers
+                    }
                 elif len(columns) == len(headers) and not cells.keys().isdisjoint(columns.values()):
-                    named = {headers[header]: cells.get(column) for header, column in columns.items()}
+                    named = {
+                        headers[header]: cells.get(column) for header, column in columns.items()
+                    }
                     report.update(rows=report["rows"] + 1, last_row=row_no)
                     yield {"file_id": file_id, "row_no": row_no, **named}
-            report["missing_headers"] = "|".join(header for header in headers if header not in columns)
+            report["missing_headers"] = "|".join(
+                header for header in headers if header not in columns
+            )
         except MemoryError:
             raise
         except Exception as error:
             # A damaged archive fails in many ways, and none of them may end the job.
-            report = {"file_name": file_name, "rows": 0, "error": f"{type(error).__name__}: {error}"}
+            report = {
+                "file_name": file_name,
+                "rows": 0,
+                "error": f"{type(error).__name__}: {error}",
+            }
         yield {"file_id": file_id, "report": report}
 
     def decode_batches(batches):
@@ -97,7 +116,10 @@ def _typed(name: str) -> Column:
     if name == "route_number":
         return whole_number(F.when(kind != xlsx.BOOLEAN, value))
     if name == "departure_date":
-        return F.when(is_number, serial_to_date(coerce_numeric(value))).otherwise(delivered_date(value))
+        return (
+            F.when(is_number, serial_to_date(coerce_numeric(value)))
+            .otherwise(delivered_date(value))
+        )
     if name == "departure_time":
         return F.when(is_number, fraction_to_time(coerce_numeric(value))).otherwise(value)
     return value
@@ -118,8 +140,12 @@ def workbook_listings(decoded: DataFrame) -> DataFrame:
 
 def audit_workbooks(deliveries: DataFrame, sheet: str = LISTINGS_SHEET) -> DataFrame:
     """What can be read from each workbook, and in `copy_of` the first file with the same bytes."""
-    digests = deliveries.where(F.length("content") > 0).select("file_id", F.sha2("content", 256).alias("digest"))
+    digests = deliveries.where(F.length("content") > 0).select(
+        "file_id", F.sha2("content", 256).alias("digest")
+    )
     originals = digests.groupBy("digest").agg(F.min("file_id").alias("copy_of"))
     copies = block_join(digests, originals, ["digest"]).where(F.col("file_id") != F.col("copy_of"))
     audited = workbook_reports(decode_workbooks(deliveries, sheet)).join(copies, "file_id", "left")
-    return audited.select("file_id", "status", "sheet_name", "missing_headers", "row_count", "copy_of")
+    return audited.select(
+        "file_id", "status", "sheet_name", "missing_headers", "row_count", "copy_of"
+    )

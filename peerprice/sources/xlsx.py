@@ -31,13 +31,19 @@ def _elements(archive: zipfile.ZipFile, member: str, tag: str) -> Iterator[Eleme
 
 def _text(item: ElementTree.Element) -> str:
     """The text of a string item, which may be split into formatted runs."""
-    runs = (part.text or "" if _name(part.tag) == "t" else _text(part) for part in item if _name(part.tag) != "rPh")
+    runs = (
+        part.text or "" if _name(part.tag) == "t" else _text(part)
+        for part in item
+        if _name(part.tag) != "rPh"
+    )
     return "".join(runs)
 
 
 def _cell(cell: ElementTree.Element, shared: list[str]) -> Cell | None:
     stored_as = cell.get("t", "n")
-    value = _text(cell) if stored_as == "inlineStr" else cell.findtext(cell.tag.removesuffix("c") + "v")
+    value = (
+        _text(cell) if stored_as == "inlineStr" else cell.findtext(cell.tag.removesuffix("c") + "v")
+    )
     if value and stored_as == "s":
         value = shared[int(value)]
     if not value or stored_as == "e":
@@ -54,7 +60,9 @@ def _column(address: str) -> int:
     return number
 
 
-def _rows(archive: zipfile.ZipFile, member: str, shared: list[str]) -> Iterator[tuple[int, dict[int, Cell]]]:
+def _rows(
+    archive: zipfile.ZipFile, member: str, shared: list[str]
+) -> Iterator[tuple[int, dict[int, Cell]]]:
     row_no = 0
     for row in _elements(archive, member, "row"):
         previous, row_no = row_no, int(row.get("r", row_no + 1))
@@ -76,7 +84,9 @@ def open_sheet(content: bytes, preferred: str) -> tuple[str, Iterator[tuple[int,
     archive = zipfile.ZipFile(io.BytesIO(content))
     members, shared = {}, []
     for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
-        member = members[link.get("Id")] = posixpath.normpath(posixpath.join("/xl", link.get("Target")))[1:]
+        member = members[link.get("Id")] = posixpath.normpath(
+            posixpath.join("/xl", link.get("Target"))
+        )[1:]
         if link.get("Type", "").endswith("/sharedStrings"):
             shared = [_text(item) for item in _elements(archive, member, "si")]
     sheets = {

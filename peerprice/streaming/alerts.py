@@ -47,7 +47,9 @@ def price_jumps_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/price_jumps", PRICE_JUMPS, keys=("listing_id",))
 
 
-def stream_price_jumps(spark: SparkSession, feed: Feed, output: str, settings: Settings = Settings()) -> StreamingQuery:
+def stream_price_jumps(
+    spark: SparkSession, feed: Feed, output: str, settings: Settings = Settings()
+) -> StreamingQuery:
     """Keep an alert for every snapshot whose price is clearly off that of the snapshot before it.
 
     A late snapshot takes its place in time, which can add alerts and withdraw others. So a departure
@@ -60,13 +62,17 @@ def stream_price_jumps(spark: SparkSession, feed: Feed, output: str, settings: S
 
     def take_in(batch: DataFrame, number: int) -> None:
         arrived = seen.revise(batch, number=number)
-        touched = materialize(arrived.groupBy(*DEPARTURE).agg(F.min("extracted_at").alias("since")), "departures")
+        touched = materialize(
+            arrived.groupBy(*DEPARTURE).agg(F.min("extracted_at").alias("since")), "departures"
+        )
         history = look_back(seen.read_before(number + 1), touched, DEPARTURE)
         # All unaffected sightings of a departure form one group, of which only the latest is needed.
         grouped = history.withColumn("moment", F.when(is_affected, F.col("extracted_at")))
         latest_first_seen = F.struct("extracted_at", F.bitwise_not("listing_id"))
         moments = first_per_group(grouped, (*DEPARTURE, "moment"), latest_first_seen, last=True)
-        outdated = block_join(alerts.read_before(number), touched, DEPARTURE, "left_semi", is_affected)
+        outdated = block_join(
+            alerts.read_before(number), touched, DEPARTURE, "left_semi", is_affected
+        )
         alerts.revise(price_jumps(moments, settings.flag), cleared=outdated, number=number)
 
     return feed.maintain(alerts, sightings, take_in)
@@ -77,7 +83,9 @@ def undercuts_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/undercuts", UNDERCUTS)
 
 
-def stream_undercut_alerts(spark: SparkSession, feed: Feed, output: str, settings: Settings = Settings()) -> StreamingQuery:
+def stream_undercut_alerts(
+    spark: SparkSession, feed: Feed, output: str, settings: Settings = Settings()
+) -> StreamingQuery:
     """Append an alert for each comparable competitor that is clearly cheaper than a focal bus in its search.
 
     A pair is reported by the batch that brings the later of its two rows: new focal rows meet all
@@ -86,14 +94,24 @@ def stream_undercut_alerts(spark: SparkSession, feed: Feed, output: str, setting
     is_rival = (F.col("reviews") >= settings.match.min_reviews) & (F.col("price") > 0)
     searched = listing_stream(spark, feed, settings).where(present(*SEARCH))
     rows = where_parsed(searched, present("price") & (F.col("is_focal") | is_rival)).select(
-        *SEARCH, "listing_id", "is_focal", "operator_name", "product", "dep_min", "duration", "rating", "price"
+        *SEARCH,
+        "listing_id",
+        "is_focal",
+        "operator_name",
+        "product",
+        "dep_min",
+        "duration",
+        "rating",
+        "price",
     )
     seen = Table(spark, f"{output}/searches_seen", rows.schema, partition_by=("departure_date",))
     alerts = undercuts_table(spark, output)
 
     def undercuts(focal: DataFrame, competitors: DataFrame) -> DataFrame:
         pairs = band_join(focal, competitors, settings.match.tolerances, (*SEARCH, "product"))
-        cheaper = pairs.where(is_clear_gap(F.col("price") - F.col("comp_price"), F.col("comp_price"), settings.flag))
+        cheaper = pairs.where(
+            is_clear_gap(F.col("price") - F.col("comp_price"), F.col("comp_price"), settings.flag)
+        )
         return cheaper.withColumnRenamed("price", "focal_price")
 
     def take_in(batch: DataFrame, number: int) -> None:
@@ -101,7 +119,10 @@ def stream_undercut_alerts(spark: SparkSession, feed: Feed, output: str, setting
         searches = materialize(arrived.select(*SEARCH).distinct(), "searches")
         new_focal, new_rivals = split_focal(arrived)
         old_focal, old_rivals = split_focal(look_back(seen.read_before(number), searches, SEARCH))
-        found = undercuts(new_focal, new_rivals.unionByName(old_rivals)).unionByName(undercuts(old_focal, new_rivals))
+        found = (
+            undercuts(new_focal, new_rivals.unionByName(old_rivals))
+            .unionByName(undercuts(old_focal, new_rivals))
+        )
         alerts.revise(found, number=number)
 
     return feed.maintain(alerts, rows, take_in)

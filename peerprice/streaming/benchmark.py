@@ -10,7 +10,13 @@ from peerprice.config import Settings
 from peerprice.keys import DEPARTURE, MARKET
 from peerprice.operators.flags import flag_listings
 from peerprice.operators.normalize import normalize_listings
-from peerprice.operators.offers import OFFER_FIELDS, matchable_rows, rank_order, require_reviews, split_focal
+from peerprice.operators.offers import (
+    OFFER_FIELDS,
+    matchable_rows,
+    rank_order,
+    require_reviews,
+    split_focal,
+)
 from peerprice.operators.relational import first_per_group, present
 from peerprice.sources.schemas import BIGINT, DATE, DOUBLE, INT, LISTINGS, STRING, TIMESTAMP, schema
 from peerprice.sources.stages import stage_table
@@ -50,7 +56,9 @@ def offers_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/offers", OFFERS, keys=DEPARTURE)
 
 
-def stream_competitor_offers(spark: SparkSession, feed: Feed, output: str, settings: Settings = Settings()) -> StreamingQuery:
+def stream_competitor_offers(
+    spark: SparkSession, feed: Feed, output: str, settings: Settings = Settings()
+) -> StreamingQuery:
     """Keep each competitor departure's best-ranked snapshot, and the number of its snapshots."""
     _, competitors = split_focal(listing_stream(spark, feed, settings))
     kept = [name for name in OFFER_FIELDS if name in OFFERS.names]
@@ -61,11 +69,17 @@ def stream_competitor_offers(spark: SparkSession, feed: Feed, output: str, setti
 
 def route_prices_table(spark: SparkSession, output: str) -> Table:
     """The table that `stream_route_prices` keeps."""
-    return Table(spark, f"{output}/route_prices", ROUTE_PRICES, keys=("route_number", "window_start"))
+    return Table(
+        spark, f"{output}/route_prices", ROUTE_PRICES, keys=("route_number", "window_start")
+    )
 
 
 def stream_route_prices(
-    spark: SparkSession, feed: Feed, output: str, settings: Settings = Settings(), window: str = "6 hours"
+    spark: SparkSession,
+    feed: Feed,
+    output: str,
+    settings: Settings = Settings(),
+    window: str = "6 hours",
 ) -> StreamingQuery:
     """Keep each route's row count and the price level of both sides, per window of extraction time."""
     listings = listing_stream(spark, feed, settings).where(present("route_number", "extracted_at"))
@@ -77,22 +91,31 @@ def stream_route_prices(
         F.avg(F.when(~is_focal, price)).alias("comp_mean"),
         F.min(F.when(~is_focal, price)).alias("comp_min"),
     )
-    return feed.maintain(route_prices_table(spark, output), windows.withColumn("window_start", F.col("window.start")))
+    return feed.maintain(
+        route_prices_table(spark, output), windows.withColumn("window_start", F.col("window.start"))
+    )
 
 
-def stream_flags(spark: SparkSession, feed: Feed, output: str, settings: Settings = Settings()) -> StreamingQuery:
+def stream_flags(
+    spark: SparkSession, feed: Feed, output: str, settings: Settings = Settings()
+) -> StreamingQuery:
     """Keep the `flags` table equal to a full run over all listings seen so far.
 
     Of each batch, the focal rows and the competitors' best offers are stored by date. The markets that
     it touches are then judged again from all of their stored rows, and their flags are replaced.
     """
     listings = listing_stream(spark, feed, settings)
-    seen = Table(spark, f"{output}/listings_seen", listings.schema, partition_by=("departure_date",))
+    seen = Table(
+        spark, f"{output}/listings_seen", listings.schema, partition_by=("departure_date",)
+    )
     flags = stage_table(spark, output, "flags")
 
     def take_in(batch: DataFrame, number: int) -> None:
         arrived = seen.revise(matchable_rows(batch, settings.match), number=number)
         markets = materialize(arrived.select(*MARKET).distinct(), "markets")
-        flags.revise(flag_listings(look_back(seen.read_before(number + 1), markets, MARKET), settings), number=number)
+        flags.revise(
+            flag_listings(look_back(seen.read_before(number + 1), markets, MARKET), settings),
+            number=number,
+        )
 
     return feed.maintain(flags, listings, take_in)

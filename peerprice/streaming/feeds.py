@@ -40,14 +40,18 @@ class Feed:
     every: str | None = None
     compact_every: int | None = None
 
-    def read(self, spark: SparkSession, schema: StructType | str, format: str = "parquet") -> DataFrame:
+    def read(
+        self, spark: SparkSession, schema: StructType | str, format: str = "parquet"
+    ) -> DataFrame:
         """The rows of the folder's files as a stream, under a declared schema."""
         reader = spark.readStream.format(format).schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.load(self.path)
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    def start(
+        self, spark: SparkSession, writer: DataStreamWriter, checkpoint: str
+    ) -> StreamingQuery:
         """Start a job on this feed, or resume the one that left `checkpoint`."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
@@ -60,7 +64,10 @@ class Feed:
                 spark.conf.unset(key)
 
     def maintain(
-        self, table: Table, stream: DataFrame, take_in: Callable[[DataFrame, int], object] | None = None
+        self,
+        table: Table,
+        stream: DataFrame,
+        take_in: Callable[[DataFrame, int], object] | None = None,
     ) -> StreamingQuery:
         """Keep `table` current. Each batch goes to `take_in` with its number, or is upserted as it is."""
 
@@ -97,5 +104,7 @@ def look_back(history: DataFrame, touched: DataFrame, keys: Sequence[str]) -> Da
     """
     dates = [row.departure_date for row in touched.select("departure_date").distinct().collect()]
     date = F.col("departure_date")
-    on_dates = history.where(date.isin([day for day in dates if day]) | (date.isNull() & F.lit(None in dates)))
+    on_dates = history.where(
+        date.isin([day for day in dates if day]) | (date.isNull() & F.lit(None in dates))
+    )
     return block_join(on_dates, touched, keys)

@@ -12,7 +12,15 @@ from peerprice.operators.relational import stack
 from peerprice.plans.corrections import ListingStore
 from peerprice.sources.exports import export_listings, export_records, is_accepted, rejected_records
 from peerprice.sources.inbox import BINARY_FILES, describe_files
-from peerprice.sources.schemas import BIGINT, EXPORT_LISTINGS, INT, LISTING_CHANGES, STRING, TIMESTAMP, schema
+from peerprice.sources.schemas import (
+    BIGINT,
+    EXPORT_LISTINGS,
+    INT,
+    LISTING_CHANGES,
+    STRING,
+    TIMESTAMP,
+    schema,
+)
 from peerprice.sources.tables import Table
 from peerprice.streaming.feeds import Feed
 from peerprice.workspace import materialize
@@ -30,6 +38,17 @@ LEDGER = schema(
 REJECTED_RECORDS = schema(file_id=BIGINT, file_name=STRING, record_no=INT, record=STRING)
 
 
+def _merge_entries(parts: list[DataFrame]) -> DataFrame:
+    """One ledger entry per digest, from partial entries that each know some of its columns."""
+    earliest = ("file_id", "first_received")
+    summed = ("copies", "accepted", "rejected", "focal_rows")
+    return stack(parts).groupBy("digest").agg(
+        *[F.min(name).alias(name) for name in earliest],
+        *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in summed],
+        F.max("last_listing_id").alias("last_listing_id"),
+    )
+
+
 class ExportIntake:
     """The `listings`, `quarantine` and `ledger` tables that CSV exports are loaded into, batch by batch."""
 
@@ -45,34 +64,40 @@ class ExportIntake:
         All of it follows from the batch and the ledger before it, so a replay writes the same again.
         """
         files = materialize(deliveries.withColumn("digest", F.sha2("content", 256)), "deliveries")
-        known = self.ledger.read_before(number)
         arrivals = files.groupBy("digest").agg(
-            F.min("file_id").alias("file_id"), F.count("*").alias("copies"), F.min("received_at").alias("first_received")
+            F.min("file_id").alias("file_id"),
+            F.count("*").alias("copies"),
+            F.min("received_at").alias("first_received"),
         )
-        originals = arrivals.join(known, "digest", "left_anti").select("file_id")
-        records = materialize(export_records(files.join(originals, "file_id", "left_semi")), "records")
+        known = self.ledger.read_before(number)
+        unseen = arrivals.join(known, "digest", "left_anti").select("file_id")
+        records = materialize(export_records(files.join(unseen, "file_id", "left_semi")), "records")
+
         after_id = known.agg(F.max("last_listing_id")).first()[0] or 0
         loaded = self.listings.revise(export_listings(records, after_id), number=number)
         self.quarantine.revise(rejected_records(records), number=number)
+        tallies = self._tallies(records, loaded).join(files.select("file_id", "digest"), "file_id")
+        earlier = known.join(arrivals, "digest", "left_semi")
+        self.ledger.revise(_merge_entries([earlier, arrivals, tallies]), number=number)
 
-        tallies = records.groupBy("file_id").agg(
+    def _tallies(self, records: DataFrame, loaded: DataFrame) -> DataFrame:
+        counts = records.groupBy("file_id").agg(
             F.count_if(is_accepted()).alias("accepted"),
             F.count_if(~is_accepted()).alias("rejected"),
             F.count_if(is_accepted() & is_operator(self.focal)).alias("focal_rows"),
         )
         last_ids = loaded.groupBy("file_id").agg(F.max("listing_id").alias("last_listing_id"))
-        facts = stack([tallies, last_ids]).join(arrivals.select("file_id", "digest"), "file_id")
-        entries = stack([known.join(arrivals, "digest", "left_semi"), arrivals, facts]).groupBy("digest").agg(
-            *[F.min(name).alias(name) for name in ("file_id", "first_received", "last_listing_id")],
-            *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("copies", "accepted", "rejected", "focal_rows")],
-        )
-        self.ledger.revise(entries, number=number)
+        return stack([counts, last_ids])
 
 
-def stream_ingest_exports(spark: SparkSession, feed: Feed, output: str, settings: Settings = Settings()) -> StreamingQuery:
+def stream_ingest_exports(
+    spark: SparkSession, feed: Feed, output: str, settings: Settings = Settings()
+) -> StreamingQuery:
     """Load each CSV export that arrives exactly once. Files with equal content are one delivery."""
     intake = ExportIntake(spark, output, settings.focal)
-    deliveries = describe_files(feed.read(spark, BINARY_FILES, "binaryFile").where(F.col("length") > 0))
+    deliveries = describe_files(
+        feed.read(spark, BINARY_FILES, "binaryFile").where(F.col("length") > 0)
+    )
     return feed.maintain(intake.ledger, deliveries, intake.take_in)
 
 
@@ -80,4 +105,6 @@ def stream_listing_changes(spark: SparkSession, feed: Feed, store_root: str) ->
     """Merge the change feed into a loaded `ListingStore`, whatever the order and however often repeated."""
     store = ListingStore(spark, store_root)
     store.listings.require()
-    return feed.maintain(store.listings, feed.read(spark, LISTING_CHANGES), lambda batch, _: store.merge(batch))
+    return feed.maintain(
+        store.listings, feed.read(spark, LISTING_CHANGES), lambda batch, _: store.merge(batch)
+    )

@@ -17,12 +17,16 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    configured = (
+        spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    )
     if configured:
         return configured.rstrip("/")
     if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         return f"file://{tempfile.gettempdir()}"
-    raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can read and write")
+    raise RuntimeError(
+        "set spark.checkpoint.dir to a folder that every executor can read and write"
+    )
 
 
 def work_folder(spark: SparkSession, label: str) -> str:

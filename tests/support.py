@@ -19,7 +19,9 @@ from peerprice.sources import schemas
 DAY = dt.date(2025, 9, 5)
 NOON = dt.datetime(2025, 9, 1, 12)
 
-_DELIVERY = schemas.schema(file_id=schemas.BIGINT, file_name=schemas.STRING, received_at=schemas.TIMESTAMP)
+_DELIVERY = schemas.schema(
+    file_id=schemas.BIGINT, file_name=schemas.STRING, received_at=schemas.TIMESTAMP
+)
 TABLES = {
     "listings": schemas.LISTINGS,
     "listing_changes": schemas.LISTING_CHANGES,
@@ -54,11 +56,21 @@ def listing(listing_id, operator="Rival", price=500, **fields):
 
 
 def change(change_id, kind, minute, row):
-    return {**row, "change_id": change_id, "change_kind": kind, "changed_at": NOON + dt.timedelta(minutes=minute)}
+    return {
+        **row,
+        "change_id": change_id,
+        "change_kind": kind,
+        "changed_at": NOON + dt.timedelta(minutes=minute),
+    }
 
 
 def delivery(file_id, content, name="desk 1.dat", hour=0):
-    return {"file_id": file_id, "file_name": name, "received_at": NOON + dt.timedelta(hours=hour), "content": content}
+    return {
+        "file_id": file_id,
+        "file_name": name,
+        "received_at": NOON + dt.timedelta(hours=hour),
+        "content": content,
+    }
 
 
 def arrow_table(rows, table="listings"):
@@ -156,7 +168,11 @@ def stop_at_write(place):
     def interrupted(writer, path, **options):
         if f"/{place}/" not in f"{path}/":
             return write(writer, path, **options)
-        write(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False), path, **options)
+        write(
+            writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False),
+            path,
+            **options,
+        )
         raise Stopped(path)
 
     return mock.patch.object(DataFrameWriter, "parquet", interrupted)

@@ -27,27 +27,47 @@ def test_weighted_quantiles_equal_those_of_the_expanded_values(spark, interpolat
         "single": [7.0],
         None: [1.0, 2.0, 3.0, 10.0],
     }
-    rows = [(name, value, draw.randint(1, 4)) for name, values in groups.items() for value in values]
-    table = spark.createDataFrame([*rows, ("spread", None, 9), ("no values", None, 1)], "name string, value double, n long")
+    rows = [
+        (name, value, draw.randint(1, 4)) for name, values in groups.items() for value in values
+    ]
+    table = spark.createDataFrame(
+        [*rows, ("spread", None, 9), ("no values", None, 1)], "name string, value double, n long"
+    )
     fractions = {f"q{n}": fraction for n, fraction in enumerate([0.0, 0.125, 0.25, 0.5, 0.75, 1.0])}
-    found = {row[0]: row[1:] for row in exact_quantiles(table, ["name"], "value", fractions, "n", interpolate).collect()}
+    found = {
+        row[0]: row[1:]
+        for row in exact_quantiles(table, ["name"], "value", fractions, "n", interpolate).collect()
+    }
     assert set(found) == set(groups)
     for name in groups:
         expanded = [value for group, value, times in rows if group == name for _ in range(times)]
-        assert found[name] == pytest.approx(np.quantile(expanded, list(fractions.values()), method=method), 1e-13, 0)
+        assert found[name] == pytest.approx(
+            np.quantile(expanded, list(fractions.values()), method=method), 1e-13, 0
+        )
 
 
 def test_running_totals_carry_over_from_range_to_range(spark):
     with configured(spark, UNCOALESCED):
-        totals = running_totals(spark.range(1000), [F.desc("id")], {"position": F.lit(1), "total": F.col("id")})
+        totals = running_totals(
+            spark.range(1000), [F.desc("id")], {"position": F.lit(1), "total": F.col("id")}
+        )
         assert sorted(totals.collect()) == [(n, 1000 - n, sum(range(n, 1000))) for n in range(1000)]
 
 
 @pytest.mark.parametrize("later", [False, True])
 def test_neighbours_are_found_across_slices_of_time(spark, later):
     draw = random.Random(0)
-    seconds = {"dense": draw.sample(range(400), 200), "sparse": draw.sample(range(9000), 80), None: [59, 60], "alone": [0]}
-    rows = [(key, NOON + dt.timedelta(seconds=second), second) for key in seconds for second in seconds[key]]
+    seconds = {
+        "dense": draw.sample(range(400), 200),
+        "sparse": draw.sample(range(9000), 80),
+        None: [59, 60],
+        "alone": [0],
+    }
+    rows = [
+        (key, NOON + dt.timedelta(seconds=second), second)
+        for key in seconds
+        for second in seconds[key]
+    ]
     table = spark.createDataFrame(rows, "key string, at timestamp_ntz, value int")
     plain = F.lag("value", -1 if later else 1).over(Window.partitionBy("key").orderBy("at"))
     found = with_neighbour(table, ["key"], "at", "other", F.col("value"), later)
@@ -56,18 +76,35 @@ def test_neighbours_are_found_across_slices_of_time(spark, later):
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = random.Random(0).sample(range(-100, 100), 200)
-    edges = [*zip(chain, chain[1:]), *[(999, n) for n in range(500, 600)], (700, 701), (701, 702), (702, 700), (701, 700)]
-    found = connected_components(spark.createDataFrame([*edges, (800, 800)], "a long, b long"), "a", "b")
+    edges = [
+        *zip(chain, chain[1:]),
+        *[(999, n) for n in range(500, 600)],
+        (700, 701),
+        (701, 702),
+        (702, 700),
+        (701, 700),
+    ]
+    found = connected_components(
+        spark.createDataFrame([*edges, (800, 800)], "a long, b long"), "a", "b"
+    )
     members = {-100: chain, 500: [999, *range(500, 600)], 700: [700, 701, 702]}
-    assert sorted(found.collect()) == sorted((node, lowest) for lowest in members for node in members[lowest])
+    assert sorted(found.collect()) == sorted(
+        (node, lowest) for lowest in members for node in members[lowest]
+    )
 
 
 @pytest.mark.parametrize("most_hot_keys", [1, 100])
 def test_salting_spreads_hot_keys_and_keeps_every_pair(spark, monkeypatch, most_hot_keys):
     monkeypatch.setattr(relational, "MAX_HOT_KEYS", most_hot_keys)
-    left = spark.range(900).selectExpr("id", "CASE WHEN id < 400 THEN NULL WHEN id < 700 THEN 1 ELSE id END AS key")
-    right = spark.createDataFrame([(None, "a"), (None, "b"), (1, "c"), (800, "d")], "key long, name string")
-    salted = relational.salt_sides(left, right, relational.hot_keys(left, ["key"], rows_per_salt=50), "id")
+    left = spark.range(900).selectExpr(
+        "id", "CASE WHEN id < 400 THEN NULL WHEN id < 700 THEN 1 ELSE id END AS key"
+    )
+    right = spark.createDataFrame(
+        [(None, "a"), (None, "b"), (1, "c"), (800, "d")], "key long, name string"
+    )
+    salted = relational.salt_sides(
+        left, right, relational.hot_keys(left, ["key"], rows_per_salt=50), "id"
+    )
     joined = relational.block_join(*salted, ["key", "salt"])
     assert joined.where("key IS NULL").select("salt").distinct().count() == 8
     assert_same_rows(joined.drop("salt"), records(relational.block_join(left, right, ["key"])))

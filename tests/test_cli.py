@@ -19,7 +19,16 @@ def test_every_job_explains_itself(job, capsys):
 
 def test_options_reach_the_daily_run_and_its_flags_can_be_exported(spark, tmp_path):
     source, output = write_rows(tmp_path / "listings.parquet", ROWS), str(tmp_path / "out")
-    rules = ["--focal", "Alder", "--dep-window", "120", "--base-pct", "20", "--writer", "builtins:str.upper"]
+    rules = [
+        "--focal",
+        "Alder",
+        "--dep-window",
+        "120",
+        "--base-pct",
+        "20",
+        "--writer",
+        "builtins:str.upper",
+    ]
     main(["daily", "--listings", source, "--output", output, "--as-of", "2025-10-01", *rules])
     (text,) = (tmp_path / "out/brief_text/as_of=2025-10-01").glob("*.txt")
     assert text.read_text("utf-8").startswith("ALDER DAILY PRICING BRIEF — 01 Oct 2025\n")
@@ -27,14 +36,29 @@ def test_options_reach_the_daily_run_and_its_flags_can_be_exported(spark, tmp_pa
 
     for _ in range(2):
         main(["export", "--flags", output, "--output", output])
-    assert read_csv(spark, output, "flags").select("upper_pct", "severity").collect() == [(20, "CRITICAL")]
+    assert (
+        read_csv(spark, output, "flags").select("upper_pct", "severity").collect()
+        == [(20, "CRITICAL")]
+    )
     assert read_csv(spark, output, "breakdown").collect() == [("TOO HIGH", "CRITICAL", 1)]
     assert read_csv(spark, output, "stats").count() == 6
 
 
 def test_a_stream_runs_to_the_end_of_its_feed(spark, tmp_path):
     write_rows(tmp_path / "feed/1.parquet", ROWS)
-    main(["stream-offers", "--feed", str(tmp_path / "feed"), "--output", str(tmp_path), "--focal", "Alder", "--compact-every", "1"])
+    main(
+        [
+            "stream-offers",
+            "--feed",
+            str(tmp_path / "feed"),
+            "--output",
+            str(tmp_path),
+            "--focal",
+            "Alder",
+            "--compact-every",
+            "1",
+        ]
+    )
     offers = offers_table(spark, str(tmp_path)).read()
     assert [row.operator_name for row in offers.collect()] == ["Birch"]
     assert all("_compacted" in path for path in offers.inputFiles())

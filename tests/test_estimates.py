@@ -13,26 +13,51 @@ from tests.support import by_id, expected, records
 def test_market_price_quantiles_are_within_one_percent_of_rank(spark, medium_dir):
     prices = defaultdict(list)
     for row in expected("normalize_listings", medium_dir):
-        if not row["is_focal"] and row["route_number"] is not None and (row["price"] or 0) > 0 and (row["reviews"] or 0) >= 50:
+        if (
+            not row["is_focal"]
+            and row["route_number"] is not None
+            and (row["price"] or 0) > 0
+            and (row["reviews"] or 0) >= 50
+        ):
             for route in (row["route_number"], None):
                 prices[row["product"], route].append(row["price"])
     estimates = records(analysis.approx_market_prices(spark, medium_dir))
     assert len(estimates) == len(prices)
     for row in estimates:
         group = np.array(prices[row["product"], row["route_number"]])
-        assert (row["price_count"], row["min_price"], row["max_price"]) == (len(group), group.min(), group.max())
+        assert (row["price_count"], row["min_price"], row["max_price"]) == (
+            len(group),
+            group.min(),
+            group.max(),
+        )
         for name, fraction in {"p10": 0.1, "p50": 0.5, "p90": 0.9}.items():
-            assert np.mean(group <= row[name]) >= fraction - 0.01 and np.mean(group < row[name]) <= fraction + 0.01
+            assert (
+                np.mean(group <= row[name]) >= fraction - 0.01
+                and np.mean(group < row[name]) <= fraction + 0.01
+            )
 
 
 def test_few_keys_are_counted_exactly_with_null_as_a_value(spark, messy_dir):
-    listings, estimates = expected("normalize_listings", messy_dir), by_id(diagnosis.approx_key_overlap(spark, messy_dir), "key_set")
+    listings, estimates = (
+        expected("normalize_listings", messy_dir),
+        by_id(diagnosis.approx_key_overlap(spark, messy_dir), "key_set"),
+    )
     for width, name in enumerate(["route", "route_date", "route_date_product"], 1):
         focal, others = (
-            [(row["route_number"], row["departure_date"], row["product"])[:width] for row in listings if row["is_focal"] == side]
+            [
+                (row["route_number"], row["departure_date"], row["product"])[:width]
+                for row in listings
+                if row["is_focal"] == side
+            ]
             for side in (True, False)
         )
-        exact = [len(focal), len(others), len(set(focal)), len(set(others)), len(set(focal) & set(others))]
+        exact = [
+            len(focal),
+            len(others),
+            len(set(focal)),
+            len(set(others)),
+            len(set(focal) & set(others)),
+        ]
         assert list(estimates[name].values())[1:] == exact
 
 

@@ -18,7 +18,23 @@ HEADER = list(SOURCE_HEADERS)
 
 
 def record(route="7", date="2025-09-05", operator="Alder", bus="AC"):
-    return [route, date, " 21:45 ", operator, bus, "3/9", "1.0", "", "1.0", "518.5", "4.4", "120", "450", "8", "40"]
+    return [
+        route,
+        date,
+        " 21:45 ",
+        operator,
+        bus,
+        "3/9",
+        "1.0",
+        "",
+        "1.0",
+        "518.5",
+        "4.4",
+        "120",
+        "450",
+        "8",
+        "40",
+    ]
 
 
 def export(*rows, **dialect):
@@ -34,8 +50,19 @@ def parse(content):
 
 
 FILES = {
-    1: "\ufeff" + export(HEADER, record(bus='two\r\nlines, "quoted"'), record("7.0", "45905"), quoting=csv.QUOTE_ALL),
-    2: export(HEADER, [], record()[:14], HEADER, record() + [""], record("R-7", "2025-09-31", "Focal"), lineterminator="\n"),
+    1: "\ufeff"
+    + export(
+        HEADER, record(bus='two\r\nlines, "quoted"'), record("7.0", "45905"), quoting=csv.QUOTE_ALL
+    ),
+    2: export(
+        HEADER,
+        [],
+        record()[:14],
+        HEADER,
+        record() + [""],
+        record("R-7", "2025-09-31", "Focal"),
+        lineterminator="\n",
+    ),
     3: export(record("", "05 Sep 2025", bus="\\"), record("#7", "2025-09-05 00:00:00")).rstrip(),
     4: "",
     5: None,
@@ -50,48 +77,80 @@ def test_records_are_typed_numbered_and_malformed_ones_set_aside(spark, tmp_path
     assert table.schema == EXPORT_LISTINGS
     assert_same_rows(table, first)
     assert len({row["listing_id"] for row in first}) == 5
-    assert table.orderBy("listing_id").select("file_id", "route_number", "departure_date", "bus_type").collect() == [
-        (1, 7, DAY, 'two\r\nlines, "quoted"'),
-        (1, 7, DAY, "AC"),
-        (2, None, None, "AC"),
-        (3, None, DAY, "\\"),
-        (3, None, DAY, "AC"),
+    assert (
+        table.orderBy("listing_id")
+        .select("file_id", "route_number", "departure_date", "bus_type")
+        .collect()
+        == [
+            (1, 7, DAY, 'two\r\nlines, "quoted"'),
+            (1, 7, DAY, "AC"),
+            (2, None, None, "AC"),
+            (3, None, DAY, "\\"),
+            (3, None, DAY, "AC"),
+        ]
+    )
+    assert (
+        table.select("departure_time", "is_seater", "total_seats").distinct().collect()
+        == [(" 21:45 ", None, "40")]
+    )
+    rejected = (
+        spark.read.parquet(str(tmp_path / "out/quarantine"))
+        .select("file_id", "record_no", "record")
+    )
+    assert sorted(rejected.collect()) == [
+        (2, 3, ",".join(record()[:14])),
+        (2, 5, ",".join(record()) + ","),
     ]
-    assert table.select("departure_time", "is_seater", "total_seats").distinct().collect() == [(" 21:45 ", None, "40")]
-    rejected = spark.read.parquet(str(tmp_path / "out/quarantine")).select("file_id", "record_no", "record")
-    assert sorted(rejected.collect()) == [(2, 3, ",".join(record()[:14])), (2, 5, ",".join(record()) + ",")]
 
 
 fields = st.text(' ,"\r\n\\#\'a₹🚌\t', max_size=5)
-files = st.lists(st.lists(fields, min_size=14, max_size=16) | st.lists(fields, max_size=2), min_size=5, max_size=12)
+files = st.lists(
+    st.lists(fields, min_size=14, max_size=16) | st.lists(fields, max_size=2),
+    min_size=5,
+    max_size=12,
+)
 
 
 @settings(max_examples=25, deadline=None, derandomize=True, database=None)
 @given(files, st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
 def test_any_well_formed_file_is_split_as_it_was_written(spark, rows, quoting):
-    found = export_records(frame(spark, [delivery(1, export(*rows, quoting=quoting))], "csv_exports"))
-    found = [None if row["malformed"] else [row[name] or "" for name in SOURCE_COLUMNS] for row in records(found)]
+    found = export_records(
+        frame(spark, [delivery(1, export(*rows, quoting=quoting))], "csv_exports")
+    )
+    found = [
+        None if row["malformed"] else [row[name] or "" for name in SOURCE_COLUMNS]
+        for row in records(found)
+    ]
     assert found == [row if len(row) == 15 else None for row in rows if row]
 
 
 def test_a_very_long_field_is_read_whole(spark):
     long_text = 'a "b",\n' * 100_000
-    found = export_records(frame(spark, [delivery(1, export(record(bus=long_text)))], "csv_exports"))
+    found = export_records(
+        frame(spark, [delivery(1, export(record(bus=long_text)))], "csv_exports")
+    )
     assert found.first().bus_type == long_text
 
 
 def test_sample_exports_keep_their_text(spark, medium_dir):
     wanted = [
-        {"file_id": file["file_id"], **{name: value or None for name, value in zip(SOURCE_COLUMNS, row)}}
+        {
+            "file_id": file["file_id"],
+            **{name: value or None for name, value in zip(SOURCE_COLUMNS, row)},
+        }
         for file in read_rows(medium_dir, "csv_exports")
         for row in parse(file["content"])
         if len(row) == 15
     ]
-    assert_same_rows(intake.ingest_csv_exports(spark, medium_dir).select("file_id", *SOURCE_COLUMNS[2:]), wanted)
+    assert_same_rows(
+        intake.ingest_csv_exports(spark, medium_dir).select("file_id", *SOURCE_COLUMNS[2:]), wanted
+    )
 
 
 def test_each_key_counts_under_exactly_one_form(spark, tmp_path):
-    profile = diagnosis.key_parse_profile(spark, write_tables(tmp_path, csv_exports=[delivery(*f) for f in FILES.items()]))
+    profile = diagnosis.key_parse_profile(
+        spark, write_tables(tmp_path, csv_exports=[delivery(*f) for f in FILES.items()])
+    )
     assert sorted(profile.collect()) == [
         ("competitor", "departure_date", 4, 0, 1, 3, 0),
         ("competitor", "route_number", 4, 1, 2, 0, 1),
@@ -101,10 +160,15 @@ def test_each_key_counts_under_exactly_one_form(spark, tmp_path):
 
 
 def test_the_ledger_has_one_entry_per_distinct_content(spark, medium_dir, tmp_path):
-    odd = [delivery(n, content, hour=-n) for n, content in enumerate([*FILES.values(), *FILES.values(), export(HEADER)])]
+    odd = [
+        delivery(n, content, hour=-n)
+        for n, content in enumerate([*FILES.values(), *FILES.values(), export(HEADER)])
+    ]
     delivered = read_rows(medium_dir, "csv_exports") + odd
     wanted = []
-    for content, copies in Counter(file["content"] for file in delivered if file["content"]).items():
+    for content, copies in Counter(
+        file["content"] for file in delivered if file["content"]
+    ).items():
         same = [file for file in delivered if file["content"] == content]
         accepted = [row for row in parse(content) if len(row) == 15]
         wanted.append(
@@ -117,4 +181,6 @@ def test_the_ledger_has_one_entry_per_distinct_content(spark, medium_dir, tmp_pa
                 "focal_rows": sum(row[3] == "Focal" for row in accepted),
             }
         )
-    assert_same_rows(streams.stream_ingest_exports(spark, write_tables(tmp_path, csv_exports=delivered)), wanted)
+    assert_same_rows(
+        streams.stream_ingest_exports(spark, write_tables(tmp_path, csv_exports=delivered)), wanted
+    )

@@ -37,7 +37,9 @@ def judged(spark, cases, rules=FlagRules()):
 
 
 def test_rules_on_their_boundaries(spark):
-    verdicts = judged(spark, VERDICTS).select("upper_pct", "lower_pct", "flag", "direction", "severity", "confidence")
+    verdicts = judged(spark, VERDICTS).select(
+        "upper_pct", "lower_pct", "flag", "direction", "severity", "confidence"
+    )
     assert dict(zip(VERDICTS, map(tuple, verdicts.collect()))) == VERDICTS
 
 
@@ -48,7 +50,11 @@ def test_rules_can_be_changed(spark):
 
 
 def test_the_flag_rate_is_over_listings_with_comparables(spark):
-    cases = [(50.0, 500.0, 0.5, False, 5)] * 4 + [(0.0, 0.0, 0.5, False, 5)] * 4 + [(None, None, 0.5, False, 0)] * 2
+    cases = (
+        [(50.0, 500.0, 0.5, False, 5)] * 4
+        + [(0.0, 0.0, 0.5, False, 5)] * 4
+        + [(None, None, 0.5, False, 0)] * 2
+    )
     assert [row.value for row in flag_stats(judged(spark, cases)).collect()] == [10, 8, 4, 4, 0, 50]
 
 
@@ -60,21 +66,37 @@ def test_reports_when_nothing_has_comparables(spark):
 
 def test_the_sample_covers_every_stratum_and_its_weights_add_up(spark, small_dir):
     def identity(row):
-        return tuple(row[name] for name in ("direction", "severity", "listing_id", "context_id", "price_diff_pct"))
-
-    flagged = {identity(row) for row in expected("flagging_stage", small_dir) if row["flag"] == "FLAGGED"}
+        return tuple(
+            row[name]
+            for name in ("direction", "severity", "listing_id", "context_id", "price_diff_pct")
+        )
+
+    flagged = {
+        identity(row) for row in expected("flagging_stage", small_dir) if row["flag"] == "FLAGGED"
+    }
     sample = records(analysis.flag_review_sample(spark, small_dir))
     assert len(set(map(identity, sample)) & flagged) == len(sample)
     assert math.isclose(sum(row["weight"] for row in sample), len(flagged))
     for stratum, size in Counter(row[:2] for row in flagged).items():
-        draws = sorted((row["draw_no"], row["stratum_size"]) for row in sample if identity(row)[:2] == stratum)
+        draws = sorted(
+            (row["draw_no"], row["stratum_size"]) for row in sample if identity(row)[:2] == stratum
+        )
         assert draws == [(number + 1, size) for number in range(min(size, 25))]
 
 
 def test_the_sample_is_repeatable_and_spread_evenly(spark):
     flags = spark.range(4000).selectExpr(
-        "id listing_id", "id context_id", "50d price_diff_pct", "'FLAGGED' flag", "'TOO HIGH' direction", "'LOW' severity"
+        "id listing_id",
+        "id context_id",
+        "50d price_diff_pct",
+        "'FLAGGED' flag",
+        "'TOO HIGH' direction",
+        "'LOW' severity",
+    )
+    first, again = (
+        sorted(flag_review_sample(rows, 400).collect()) for rows in (flags, flags.repartition(7))
     )
-    first, again = (sorted(flag_review_sample(rows, 400).collect()) for rows in (flags, flags.repartition(7)))
     assert first == again
-    assert all(70 <= count <= 130 for count in Counter(row.listing_id // 1000 for row in first).values())
+    assert all(
+        70 <= count <= 130 for count in Counter(row.listing_id // 1000 for row in first).values()
+    )

@@ -18,7 +18,9 @@ def evaluate(spark, function, inputs, types):
     """The function's value for each input, which is a tuple if the function takes several columns."""
     names = [f"c{index}" for index in range(len(types))]
     rows = [each if isinstance(each, tuple) else (each,) for each in inputs]
-    table = spark.createDataFrame(rows, ", ".join(f"{name} {kind}" for name, kind in zip(names, types)))
+    table = spark.createDataFrame(
+        rows, ", ".join(f"{name} {kind}" for name, kind in zip(names, types))
+    )
     return [row[0] for row in table.select(function(*map(F.col, names))).collect()]
 
 
@@ -47,16 +49,41 @@ CASES = {
             **null_for("9", "9:55 PM", "9.0:55", ":", "99999999:00"),
         },
     ),
-    "strict minute": (lambda text: parsing.minute_of_day(text, strict=True), ["string"], {"09:55": 595, "09:55:00": None}),
-    "minute of a timestamp": (parsing.minute_of_day, ["timestamp_ntz"], {dt.datetime(2025, 9, 5, 9, 55, 30): 595}),
-    "time key": (parsing.time_key, ["string"], {"09:55:30": "09:55", "9:55:00": "9:55:", " 09:55": " 09:5", None: None}),
-    "time key of a timestamp": (parsing.time_key, ["timestamp_ntz"], {dt.datetime(2025, 9, 5, 9, 5, 30): "09:05"}),
+    "strict minute": (
+        lambda text: parsing.minute_of_day(text, strict=True),
+        ["string"],
+        {"09:55": 595, "09:55:00": None},
+    ),
+    "minute of a timestamp": (
+        parsing.minute_of_day,
+        ["timestamp_ntz"],
+        {dt.datetime(2025, 9, 5, 9, 55, 30): 595},
+    ),
+    "time key": (
+        parsing.time_key,
+        ["string"],
+        {"09:55:30": "09:55", "9:55:00": "9:55:", " 09:55": " 09:5", None: None},
+    ),
+    "time key of a timestamp": (
+        parsing.time_key,
+        ["timestamp_ntz"],
+        {dt.datetime(2025, 9, 5, 9, 5, 30): "09:05"},
+    ),
     "indicator text": (
         parsing.indicator,
         ["string"],
-        {"1": True, "1.0": True, " 1e0 ": True, **dict.fromkeys(["0", "2", "true", "1d", "nan", None], False)},
+        {
+            "1": True,
+            "1.0": True,
+            " 1e0 ": True,
+            **dict.fromkeys(["0", "2", "true", "1d", "nan", None], False),
+        },
+    ),
+    "indicator number": (
+        parsing.indicator,
+        ["double"],
+        {1.0: True, 2.0: False, math.nan: False, None: False},
     ),
-    "indicator number": (parsing.indicator, ["double"], {1.0: True, 2.0: False, math.nan: False, None: False}),
     "indicator boolean": (parsing.indicator, ["boolean"], {True: True, False: False, None: False}),
     "number": (
         parsing.coerce_numeric,
@@ -71,11 +98,19 @@ CASES = {
     "whole number": (
         parsing.whole_number,
         ["string"],
-        {"7": 7, "7.0": 7, "7e1": 70, "9007199254740993": 9007199254740993, **null_for("7.5", "R-7", "1e19", "1e999")},
+        {
+            "7": 7,
+            "7.0": 7,
+            "7e1": 70,
+            "9007199254740993": 9007199254740993,
+            **null_for("7.5", "R-7", "1e19", "1e999"),
+        },
     ),
-    "folded name": (parsing.fold_name, ["string"], {" ÉLAN  \tTours ": "élan tours"}),
+    "folded name": (parsing.fold_name, ["string"], {" ÉLAN\u00a0 \tTours\u2003": "élan tours"}),
     "product": (
-        lambda ac, seater, sleeper: products.product_key(ac, products.seat_category(seater, sleeper)),
+        lambda ac, seater, sleeper: products.product_key(
+            ac, products.seat_category(seater, sleeper)
+        ),
         ["boolean"] * 3,
         {
             (True, True, True): "AC_Mixed",
@@ -87,7 +122,14 @@ CASES = {
     "load": (
         numeric.load_factor,
         ["double"] * 2,
-        {(40.0, 8.0): 0.8, (40.0, 50.0): -0.25, (0.0, 5.0): -INF, (0.0, -5.0): INF, (0.0, 0.0): None, (None, 1.0): None},
+        {
+            (40.0, 8.0): 0.8,
+            (40.0, 50.0): -0.25,
+            (0.0, 5.0): -INF,
+            (0.0, -5.0): INF,
+            (0.0, 0.0): None,
+            (None, 1.0): None,
+        },
     ),
     "delivered date": (
         dates.delivered_date,
@@ -105,9 +147,19 @@ CASES = {
     "day fraction": (
         dates.fraction_to_time,
         ["double"],
-        {0.0: "00:00:00", 0.975694444444444: "23:25:00", 0.90659722: "21:45:30", 45905.5: "12:00:00", None: None},
+        {
+            0.0: "00:00:00",
+            0.975694444444444: "23:25:00",
+            0.90659722: "21:45:30",
+            45905.5: "12:00:00",
+            None: None,
+        },
+    ),
+    "epoch seconds": (
+        dates.epoch_seconds,
+        ["timestamp_ntz"],
+        {dt.datetime(1970, 1, 2, 0, 0, 0, 250_000): 86400.25},
     ),
-    "epoch seconds": (dates.epoch_seconds, ["timestamp_ntz"], {dt.datetime(1970, 1, 2, 0, 0, 0, 250_000): 86400.25}),
 }
 
 
@@ -121,14 +173,27 @@ def test_function(spark, case, ansi):
 
 def test_rounding_equals_numpy_on_every_half_cent(spark):
     rounded = spark.range(-20_000, 20_000).select(numeric.round_scaled(F.col("id") * 0.005, 2))
-    assert np.array_equal(rounded.toArrow()[0].to_numpy(), np.round(np.arange(-20_000, 20_000) * 0.005, 2))
+    assert np.array_equal(
+        rounded.toArrow()[0].to_numpy(), np.round(np.arange(-20_000, 20_000) * 0.005, 2)
+    )
 
 
 def test_rounding_gives_no_negative_zero(spark):
-    assert str(evaluate(spark, lambda value: numeric.round_scaled(value, 1), [-0.04], ["double"])) == "[0.0]"
+    assert str(
+        evaluate(spark, lambda value: numeric.round_scaled(value, 1), [-0.04], ["double"])
+    ) == "[0.0]"
 
 
 def test_mean_is_exact_and_survives_huge_values(spark):
-    rows = [("cents", 0.1, 1), ("cents", 0.2, 1), ("cents", None, 9), ("huge", 1e300, 1), ("huge", 0.0, 3)]
+    rows = [
+        ("cents", 0.1, 1),
+        ("cents", 0.2, 1),
+        ("cents", None, 9),
+        ("huge", 1e300, 1),
+        ("huge", 0.0, 3),
+    ]
     groups = spark.createDataFrame(rows, "name string, value double, weight long").groupBy("name")
-    assert dict(groups.agg(numeric.exact_mean(F.col("value"), F.col("weight"))).collect()) == {"cents": 0.15, "huge": 2.5e299}
+    assert (
+        dict(groups.agg(numeric.exact_mean(F.col("value"), F.col("weight"))).collect())
+        == {"cents": 0.15, "huge": 2.5e299}
+    )

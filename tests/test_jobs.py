@@ -57,7 +57,9 @@ def test_a_stopped_run_resumes_and_a_new_run_replaces_it(spark, tmp_path):
     assert run_daily(spark, source, output, AS_OF) == ["matching", "flagging", "brief"]
     counts = {"comparables": 1, "summary": 1, "flags": 1, "stats": 6, "breakdown": 0, "brief": 0}
     assert dict(output_counts(spark, output).collect()) == counts
-    assert run_daily(spark, source, output, AS_OF, Settings(flag=FlagRules(min_gap=5)), until="matching") == ["matching"]
+    assert run_daily(
+        spark, source, output, AS_OF, Settings(flag=FlagRules(min_gap=5)), until="matching"
+    ) == ["matching"]
 
 
 def test_a_run_checks_its_input_before_it_writes(spark, tmp_path):
@@ -68,14 +70,21 @@ def test_a_run_checks_its_input_before_it_writes(spark, tmp_path):
 
 
 def test_clean_and_quarantined_rows_add_up_to_the_input(spark, messy_dir, tmp_path):
-    clean, quarantined = ingest.validate_listings(spark, f"{messy_dir}/listings.parquet", str(tmp_path))
+    clean, quarantined = ingest.validate_listings(
+        spark, f"{messy_dir}/listings.parquet", str(tmp_path)
+    )
     assert_same_rows(clean.unionByName(quarantined.drop("problems")), read_rows(messy_dir))
-    assert set(by_id(quarantined)) == {row["listing_id"] for row in expected("validate_listings", messy_dir)}
+    assert set(by_id(quarantined)) == {
+        row["listing_id"] for row in expected("validate_listings", messy_dir)
+    }
 
 
 def test_the_funnel_job_also_stores_the_gaps(spark, small_dir, tmp_path):
     diagnose_match_funnel(spark, f"{small_dir}/listings.parquet", str(tmp_path))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "gap_distribution")), expected("gap_distribution", small_dir))
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "gap_distribution")),
+        expected("gap_distribution", small_dir),
+    )
 
 
 def test_a_stopped_merge_loses_nothing_and_older_changes_never_win(spark, tmp_path):
@@ -87,12 +96,19 @@ def test_a_stopped_merge_loses_nothing_and_older_changes_never_win(spark, tmp_pa
 
     store = corrections.ListingStore(spark, str(tmp_path))
     store.load(frame(spark, [listing(n, price=100) for n in (1, 2, 3)]))
-    newer = [change(10, "update", 5, listing(1, price=200)), change(11, "delete", 5, {"listing_id": 2})]
+    newer = [
+        change(10, "update", 5, listing(1, price=200)),
+        change(11, "delete", 5, {"listing_id": 2}),
+    ]
     with stop_at_write("listings"), pytest.raises(Stopped):
         merge(*newer)
     assert prices() == {1: "100", 2: "100", 3: "100"}
     merge(*newer)
-    merge(change(12, "update", 4, listing(1, price=300)), change(9, "update", 5, listing(2, price=300)), *newer[:1])
+    merge(
+        change(12, "update", 4, listing(1, price=300)),
+        change(9, "update", 5, listing(2, price=300)),
+        *newer[:1],
+    )
     assert prices() == {1: "200", 3: "100"}
 
 
@@ -114,8 +130,13 @@ def test_a_refresh_rewrites_only_touched_markets_and_can_be_repeated(spark, tmp_
     with stop_at_write("flags"), pytest.raises(Stopped):
         corrections.refresh_flags(spark, source, feed, output)
     corrections.refresh_flags(spark, source, feed, output)
-    assert_stored_run(spark, output, expected("apply_listing_changes", listings=rows, listing_changes=changes))
-    rewritten = spark.read.parquet(f"{output}/summary/_revisions/revision=1").select("route_number", "departure_date")
+    assert_stored_run(
+        spark, output, expected("apply_listing_changes", listings=rows, listing_changes=changes)
+    )
+    rewritten = (
+        spark.read.parquet(f"{output}/summary/_revisions/revision=1")
+        .select("route_number", "departure_date")
+    )
     assert set(rewritten.collect()) == {(1, DAY), (2, DAY), (2, next_day), (None, DAY)}
 
 
@@ -131,17 +152,33 @@ def test_a_refresh_equals_a_full_run_over_the_changed_listings(spark, messy_dir,
 def test_transitions_are_the_differences_between_two_full_runs(spark, messy_dir, changed_flags):
     parts = ("flag", "direction", "severity")
     before, after = (
-        {row["listing_id"]: [row[part] for part in parts] for row in sorted(run, key=lambda row: -row["context_id"])}
+        {
+            row["listing_id"]: [row[part] for part in parts]
+            for row in sorted(run, key=lambda row: -row["context_id"])
+        }
         for run in (expected("flagging_stage", messy_dir), changed_flags)
     )
-    names = {(False, True): "raised", (True, False): "cleared", (True, True): "regraded", (False, False): "coverage"}
+    names = {
+        (False, True): "raised",
+        (True, False): "cleared",
+        (True, True): "regraded",
+        (False, False): "coverage",
+    }
     wanted = []
     for listing_id in {*before, *after}:
         old, new = before.get(listing_id, [None] * 3), after.get(listing_id, [None] * 3)
         if old != new:
-            kind = "added" if not old[0] else "removed" if not new[0] else names[old[0] == "FLAGGED", new[0] == "FLAGGED"]
+            kind = (
+                "added"
+                if not old[0]
+                else "removed"
+                if not new[0]
+                else names[old[0] == "FLAGGED", new[0] == "FLAGGED"]
+            )
             columns = [f"{side}_{part}" for side in ("old", "new") for part in parts]
-            wanted.append({"listing_id": listing_id, "transition": kind, **dict(zip(columns, old + new))})
+            wanted.append(
+                {"listing_id": listing_id, "transition": kind, **dict(zip(columns, old + new))}
+            )
     assert_same_rows(intake.flag_transitions(spark, messy_dir), wanted)
 
 
@@ -151,7 +188,11 @@ def daily_flags(messy_dir):
     for row in read_rows(messy_dir):
         if row["extracted_at"]:
             days[row["extracted_at"].date()].append(row)
-    return [{**flag, "run_date": day} for day, rows in days.items() for flag in expected("flagging_stage", listings=rows)]
+    return [
+        {**flag, "run_date": day}
+        for day, rows in days.items()
+        for flag in expected("flagging_stage", listings=rows)
+    ]
 
 
 def test_the_backfill_equals_one_run_per_day(spark, messy_dir, daily_flags):
@@ -159,11 +200,16 @@ def test_the_backfill_equals_one_run_per_day(spark, messy_dir, daily_flags):
 
 
 def test_streaks_follow_the_daily_runs(spark, messy_dir, daily_flags):
-    keys, one_day = ("route_number", "departure_date", "focal_departure_time", "direction"), dt.timedelta(days=1)
+    keys, one_day = (
+        ("route_number", "departure_date", "focal_departure_time", "direction"),
+        dt.timedelta(days=1),
+    )
     gaps = defaultdict(lambda: defaultdict(list))
     for flag in daily_flags:
         if flag["direction"]:
-            gaps[tuple(flag[key] for key in keys)][flag["run_date"]].append(abs(flag["price_diff_pct"]))
+            gaps[tuple(flag[key] for key in keys)][flag["run_date"]].append(
+                abs(flag["price_diff_pct"])
+            )
     wanted = []
     for departure, days in gaps.items():
         for first in [day for day in days if day - one_day not in days and day + one_day in days]:
@@ -171,15 +217,28 @@ def test_streaks_follow_the_daily_runs(spark, messy_dir, daily_flags):
             while streak[-1] + one_day in days:
                 streak.append(streak[-1] + one_day)
             ends = {"first_run": first, "last_run": streak[-1], "days": len(streak)}
-            wanted.append({**dict(zip(keys, departure)), **ends, "worst_abs_pct": max(max(days[day]) for day in streak)})
+            wanted.append(
+                {
+                    **dict(zip(keys, departure)),
+                    **ends,
+                    "worst_abs_pct": max(max(days[day]) for day in streak),
+                }
+            )
     assert wanted
     assert_same_rows(analysis.persistent_flags(spark, messy_dir), wanted)
 
 
-def test_outcomes_compare_the_last_early_verdict_with_the_day_of_travel(spark, messy_dir, daily_flags):
-    keys, verdict = ("route_number", "departure_date", "focal_departure_time", "focal_product"), ("flag", "direction", "severity")
+def test_outcomes_compare_the_last_early_verdict_with_the_day_of_travel(
+    spark, messy_dir, daily_flags
+):
+    keys, verdict = (
+        ("route_number", "departure_date", "focal_departure_time", "focal_product"),
+        ("flag", "direction", "severity"),
+    )
     early, final = {}, {}
-    for flag in sorted(daily_flags, key=lambda row: (row["run_date"], row["listing_id"], row["context_id"])):
+    for flag in sorted(
+        daily_flags, key=lambda row: (row["run_date"], row["listing_id"], row["context_id"])
+    ):
         departure = tuple(flag[key] for key in keys)
         if None in (*departure, flag["focal_price"], flag["load_factor"]):
             continue
@@ -189,16 +248,28 @@ def test_outcomes_compare_the_last_early_verdict_with_the_day_of_travel(spark, m
     groups = defaultdict(list)
     for departure in early.keys() & final.keys():
         before, after = early[departure], final[departure]
-        outcome = before["load_factor"], after["load_factor"], after["focal_price"] / before["focal_price"]
+        outcome = (
+            before["load_factor"],
+            after["load_factor"],
+            after["focal_price"] / before["focal_price"],
+        )
         groups[tuple(before[part] for part in verdict)].append(outcome)
     result = analysis.flag_outcomes(spark, messy_dir)
     assert len(groups) > 1
-    assert_same_rows(result, [dict(zip(result.columns, (*group, len(rows), *map(fmean, zip(*rows))))) for group, rows in groups.items()])
+    assert_same_rows(
+        result,
+        [
+            dict(zip(result.columns, (*group, len(rows), *map(fmean, zip(*rows)))))
+            for group, rows in groups.items()
+        ],
+    )
 
 
 def test_a_backfill_resumes_with_missing_days_and_redoes_only_what_it_is_told(spark, tmp_path):
     def backfill(price, days, **options):
-        rows = [listing(day, "Focal", price, extracted_at=NOON + dt.timedelta(days=day)) for day in days]
+        rows = [
+            listing(day, "Focal", price, extracted_at=NOON + dt.timedelta(days=day)) for day in days
+        ]
         source = write_rows(tmp_path / f"{price}.parquet", rows)
         stored = history.backfill_daily_runs(spark, source, str(tmp_path / "out"), **options)
         return dict(stored.select("listing_id", "focal_price").collect())
@@ -206,4 +277,6 @@ def test_a_backfill_resumes_with_missing_days_and_redoes_only_what_it_is_told(sp
     with stop_at_write("revision=1"), pytest.raises(Stopped):
         backfill(100, [0, 1, 2], days_per_step=2)
     assert backfill(200, [0, 1, 2]) == {0: 100, 1: 100, 2: 200}
-    assert backfill(300, [1, 2], redo=[dt.date(2025, 9, 1), dt.date(2025, 9, 2)]) == {1: 300, 2: 200}
+    assert (
+        backfill(300, [1, 2], redo=[dt.date(2025, 9, 1), dt.date(2025, 9, 2)]) == {1: 300, 2: 200}
+    )

@@ -46,9 +46,14 @@ PAIRS = {
 def test_each_limit_is_inclusive_and_unknown_gaps_fail(spark):
     rows = []
     for route, (focal, rival, _) in enumerate(PAIRS.values()):
-        rows += [listing(route, "Focal", route_number=route, **focal), listing(100 + route, route_number=route, **rival)]
+        rows += [
+            listing(route, "Focal", route_number=route, **focal),
+            listing(100 + route, route_number=route, **rival),
+        ]
     matched = by_id(match_comparables(normalized(spark, rows)))
-    assert {name: route in matched for route, name in enumerate(PAIRS)} == {name: case[2] for name, case in PAIRS.items()}
+    assert {name: route in matched for route, name in enumerate(PAIRS)} == {
+        name: case[2] for name, case in PAIRS.items()
+    }
 
 
 def test_the_review_gate_comes_before_the_choice_of_snapshot(spark):
@@ -63,7 +68,11 @@ def test_the_review_gate_comes_before_the_choice_of_snapshot(spark):
 
 def test_two_products_that_leave_together_collapse_to_one(spark):
     seater = {"is_seater": "1.0", "is_sleeper": None}
-    rows = [listing(1, "Focal", **seater), listing(2, srp_rank="1/9"), listing(3, srp_rank="2/9", **seater)]
+    rows = [
+        listing(1, "Focal", **seater),
+        listing(2, srp_rank="1/9"),
+        listing(3, srp_rank="2/9", **seater),
+    ]
     assert match_comparables(normalized(spark, rows)).isEmpty()
 
 
@@ -73,38 +82,58 @@ def test_choosing_offers_twice_changes_nothing(spark):
 
 
 def test_another_operator_can_be_the_focal_one(spark):
-    listings = normalize_listings(frame(spark, [listing(1, "Focal"), listing(2, "Alder")]), focal="Alder")
-    assert match_comparables(listings).select("listing_id", "comp_operator").collect() == [(2, "Focal")]
+    listings = normalize_listings(
+        frame(spark, [listing(1, "Focal"), listing(2, "Alder")]), focal="Alder"
+    )
+    assert (
+        match_comparables(listings).select("listing_id", "comp_operator").collect()
+        == [(2, "Focal")]
+    )
 
 
 def test_snapshots_enlarge_the_shared_pool_but_not_a_listings_own(spark):
-    rows = [listing(n, "Focal") for n in (1, 2, 3)] + [listing(4, "A", 400), listing(5, "B", 600), listing(6, "C", None)]
+    rows = (
+        [listing(n, "Focal") for n in (1, 2, 3)]
+        + [listing(4, "A", 400), listing(5, "B", 600), listing(6, "C", None)]
+    )
     pairs = match_comparables(normalized(spark, rows))
     assert pairs.count() == 9
-    assert peer_stats(pairs).select("pool_size", "peer_median", "peer_min", "peer_max").collect() == [(6, 500, 400, 600)]
+    assert (
+        peer_stats(pairs).select("pool_size", "peer_median", "peer_min", "peer_max").collect()
+        == [(6, 500, 400, 600)]
+    )
     assert [row["pool_size"] for row in records(peer_stats(pairs, ["listing_id"]))] == [2, 2, 2]
 
 
 def test_a_listing_without_a_route_has_pairs_but_no_pool(spark):
-    listings = normalized(spark, [listing(1, "Focal", route_number=None), listing(2, route_number=None)])
+    listings = normalized(
+        spark, [listing(1, "Focal", route_number=None), listing(2, route_number=None)]
+    )
     assert match_comparables(listings).count() == 1
     assert flag_listings(listings).select("pool_size", "flag").collect() == [(0, "NO COMPARABLES")]
 
 
 def test_a_free_peer_makes_the_gap_infinite(spark):
     flags = flag_listings(normalized(spark, [listing(1, "Focal", 100), listing(2, price=0)]))
-    assert flags.select("price_diff_pct", "direction", "severity").collect() == [(math.inf, "TOO HIGH", "CRITICAL")]
+    assert flags.select("price_diff_pct", "direction", "severity").collect() == [
+        (math.inf, "TOO HIGH", "CRITICAL")
+    ]
 
 
 def test_times_that_differ_in_seconds_share_their_context(spark):
-    rows = [listing(1, "Focal", departure_time="09:55:00"), listing(2, "Focal", departure_time="09:55:30")]
+    rows = [
+        listing(1, "Focal", departure_time="09:55:00"),
+        listing(2, "Focal", departure_time="09:55:30"),
+    ]
     attached = demand_context(normalized(spark, rows)).select("listing_id", "context_id")
     assert sorted(attached.collect()) == [(1, 1), (1, 2), (2, 1), (2, 2)]
 
 
 def test_the_cutoff_follows_the_first_listing_of_the_market(spark):
     ranks = {1: "Promoted", 2: "20/100", 3: "21/100", 4: "30/200"}
-    rows = [listing(n, "Focal", departure_time=f"0{n}:00", srp_rank=rank) for n, rank in ranks.items()]
+    rows = [
+        listing(n, "Focal", departure_time=f"0{n}:00", srp_rank=rank) for n, rank in ranks.items()
+    ]
     context = by_id(demand_context(normalized(spark, rows)))
     assert {row["rank_cutoff"] for row in context.values()} == {20}
     assert [n for n in ranks if context[n]["is_top_rank"]] == [2]
@@ -118,8 +147,10 @@ def test_a_negative_tolerance_is_refused():
 points = st.lists(
     st.tuples(
         st.sampled_from([1, None]),
-        st.integers(-4, 8).map(lambda step: step * 45) | st.sampled_from([None, 91, -(2**31), 2**31 - 1]),
-        st.integers(-3, 6).map(lambda step: step * 22.5) | st.sampled_from([None, 0.1, 45.1, 1e300, -1e308]),
+        st.integers(-4, 8).map(lambda step: step * 45)
+        | st.sampled_from([None, 91, -(2**31), 2**31 - 1]),
+        st.integers(-3, 6).map(lambda step: step * 22.5)
+        | st.sampled_from([None, 0.1, 45.1, 1e300, -1e308]),
         st.sampled_from([3.9, 3.895, 4.1, 4.4, None]),
     ),
     min_size=20,
@@ -131,14 +162,20 @@ points = st.lists(
 @given(points, st.sampled_from([0, 45, 90]), st.sampled_from([0, 22.5, 45]), st.integers(1, 3))
 def test_the_grid_finds_exactly_the_pairs_of_a_full_comparison(spark, rows, minutes, length, axes):
     table = spark.createDataFrame(
-        [(n, *row) for n, row in enumerate(rows)], "n int, key int, dep_min int, duration double, rating double"
+        [(n, *row) for n, row in enumerate(rows)],
+        "n int, key int, dep_min int, duration double, rating double",
+    )
+    found = (
+        band_join(table, table, MatchRules(minutes, length).tolerances, ["key"], axes)
+        .select("n", "comp_n")
     )
-    found = band_join(table, table, MatchRules(minutes, length).tolerances, ["key"], axes).select("n", "comp_n")
     wanted = [
         (i, j)
         for i, a in enumerate(rows)
         for j, b in enumerate(rows)
         if a[0] == b[0] and None not in a[1:] + b[1:]
-        if abs(a[1] - b[1]) <= minutes and abs(a[2] - b[2]) <= length and np.round(abs(a[3] - b[3]), 2) <= 0.5
+        if abs(a[1] - b[1]) <= minutes
+        and abs(a[2] - b[2]) <= length
+        and np.round(abs(a[3] - b[3]), 2) <= 0.5
     ]
     assert sorted(found.collect()) == wanted

@@ -27,7 +27,9 @@ def test_premiums_are_within_half_a_percent_of_the_exact_solution(spark, messy_d
     rows = pd.DataFrame(expected("normalize_listings", messy_dir))
     rows = rows[rows.price > 0].dropna(subset=["operator_name", "route_number", "departure_date"])
     operators = pd.get_dummies(rows.operator_name, dtype=float)
-    blocks = pd.get_dummies(rows.groupby(["route_number", "departure_date", "product"]).ngroup(), dtype=float)
+    blocks = pd.get_dummies(
+        rows.groupby(["route_number", "departure_date", "product"]).ngroup(), dtype=float
+    )
     design = np.hstack([operators, blocks])
     penalty = np.diag([1.0] * operators.shape[1] + [0.0] * blocks.shape[1])
     exact = np.linalg.solve(design.T @ design + penalty, design.T @ np.log(rows.price))
@@ -41,23 +43,37 @@ def test_premiums_are_within_half_a_percent_of_the_exact_solution(spark, messy_d
 def test_fair_prices_beat_the_median_and_never_see_later_prices(spark, medium_dir, tmp_path):
     listings = inputs.listings(spark, medium_dir)
     found = by_id(store_evaluation(fair_prices(listings, HOLDOUT_START), str(tmp_path)))
-    offers = [row for row in expected("competitor_offers", medium_dir) if row["departure_date"] and (row["price"] or 0) > 0]
+    offers = [
+        row
+        for row in expected("competitor_offers", medium_dir)
+        if row["departure_date"] and (row["price"] or 0) > 0
+    ]
     median = np.median([row["price"] for row in offers if not is_later(row)])
     held_out = [found[row["listing_id"]] for row in offers if is_later(row)]
     error = np.mean([abs(np.log(row["fair_price"] / row["price"])) for row in held_out])
     baseline = np.mean([abs(np.log(median / row["price"])) for row in held_out])
     assert error <= 0.6 * baseline
-    assert tuple(spark.read.parquet(str(tmp_path / "metrics")).first()) == pytest.approx((len(held_out), error, baseline))
+    assert tuple(spark.read.parquet(str(tmp_path / "metrics")).first()) == pytest.approx(
+        (len(held_out), error, baseline)
+    )
 
-    hidden = listings.withColumn("price", F.when(F.col("departure_date") < HOLDOUT_START, F.col("price"))).repartition(3)
+    hidden = listings.withColumn(
+        "price", F.when(F.col("departure_date") < HOLDOUT_START, F.col("price"))
+    ).repartition(3)
     again = by_id(fair_prices(hidden, HOLDOUT_START).predictions)
-    assert {n: row["fair_price"] for n, row in again.items()} == {n: row["fair_price"] for n, row in found.items()}
+    assert {n: row["fair_price"] for n, row in again.items()} == {
+        n: row["fair_price"] for n, row in found.items()
+    }
 
 
 def test_every_later_row_gets_a_fair_price_whatever_it_lacks(spark, messy_dir):
     found = by_id(modelling.fair_price_model(spark, messy_dir))
     focal = [row for row in expected("normalize_listings", messy_dir) if row["is_focal"]]
-    assert set(found) == {row["listing_id"] for row in focal + expected("competitor_offers", messy_dir) if is_later(row)}
+    assert set(found) == {
+        row["listing_id"]
+        for row in focal + expected("competitor_offers", messy_dir)
+        if is_later(row)
+    }
     assert all(0 < row["fair_price"] < np.inf for row in found.values())
 
 
@@ -66,20 +82,32 @@ def test_high_loads_are_predicted_from_early_snapshots(spark, medium_dir):
     usable = [
         row
         for row in expected("normalize_listings", medium_dir)
-        if all(row[name] is not None for name in (*key, "extracted_at", "load_factor")) and 0 <= row["load_factor"] <= 1
+        if all(row[name] is not None for name in (*key, "extracted_at", "load_factor"))
+        and 0 <= row["load_factor"] <= 1
     ]
     early, final = {}, {}
-    for row in sorted(filter(is_later, usable), key=lambda row: (row["extracted_at"], row["listing_id"])):
-        departure, ahead = tuple(row[name] for name in key), (row["departure_date"] - row["extracted_at"].date()).days
+    for row in sorted(
+        filter(is_later, usable), key=lambda row: (row["extracted_at"], row["listing_id"])
+    ):
+        departure, ahead = (
+            tuple(row[name] for name in key),
+            (row["departure_date"] - row["extracted_at"].date()).days,
+        )
         if ahead >= 3:
             early[departure] = {"listing_id": row["listing_id"], "early_load": row["load_factor"]}
         elif ahead == 0:
             final[departure] = row["load_factor"] > 0.8
     result = modelling.high_load_model(spark, medium_dir)
-    assert_same_rows(result.drop("probability"), [{**row, "is_high_load": final.get(bus)} for bus, row in early.items()])
+    assert_same_rows(
+        result.drop("probability"),
+        [{**row, "is_high_load": final.get(bus)} for bus, row in early.items()],
+    )
 
     rows = records(result)
-    full, other = (np.array([row["probability"] for row in rows if row["is_high_load"] is side]) for side in (True, False))
+    full, other = (
+        np.array([row["probability"] for row in rows if row["is_high_load"] is side])
+        for side in (True, False)
+    )
     area = np.mean((np.sign(full[:, None] - other) + 1) / 2)
     assert all(0 <= row["probability"] <= 1 for row in rows)
     assert area >= 0.75
@@ -88,13 +116,26 @@ def test_high_loads_are_predicted_from_early_snapshots(spark, medium_dir):
 
 def test_seat_categories_are_right_on_held_out_rows(spark, medium_dir):
     found = by_id(modelling.seat_category_model(spark, medium_dir))
-    wanted = [row for row in expected("normalize_listings", medium_dir) if is_later(row) or "Unknown" in row["product"]]
+    wanted = [
+        row
+        for row in expected("normalize_listings", medium_dir)
+        if is_later(row) or "Unknown" in row["product"]
+    ]
     assert set(found) == {row["listing_id"] for row in wanted}
-    assert np.mean([row["predicted"] == row["category"] for row in found.values() if row["category"] != "Unknown"]) >= 0.9
+    assert np.mean(
+        [
+            row["predicted"] == row["category"]
+            for row in found.values()
+            if row["category"] != "Unknown"
+        ]
+    ) >= 0.9
     verdicts = defaultdict(set)
     for row in wanted:
         verdicts[(row["bus_type"] or "").lower()].add(found[row["listing_id"]]["predicted"])
-    assert all(len(verdict) == 1 and verdict <= {"Seater", "Sleeper", "Mixed"} for verdict in verdicts.values())
+    assert all(
+        len(verdict) == 1 and verdict <= {"Seater", "Sleeper", "Mixed"}
+        for verdict in verdicts.values()
+    )
 
 
 def test_seat_categories_cope_with_odd_texts_and_a_missing_class(spark):
@@ -102,17 +143,27 @@ def test_seat_categories_cope_with_odd_texts_and_a_missing_class(spark):
     known = [listing(0, bus_type="AC Sleeper"), listing(1, bus_type="AC Semi Sleeper", **seater)]
     texts = ["ac SLEEPER", "SEMI-sleeper", None, "", "🚌", "filler " * 500 + "semi sleeper"]
     unknown = [listing(10 + n, bus_type=text, is_sleeper=None) for n, text in enumerate(texts)]
-    found = seat_categories(normalized(spark, known + unknown), HOLDOUT_START).predictions.orderBy("listing_id").collect()
+    found = (
+        seat_categories(normalized(spark, known + unknown), HOLDOUT_START)
+        .predictions.orderBy("listing_id")
+        .collect()
+    )
     assert [found[n].predicted for n in (0, 1, 5)] == ["Sleeper", "Seater", "Seater"]
     assert len(found) == len(texts) and {row.predicted for row in found} == {"Seater", "Sleeper"}
 
 
 def test_segments_are_tight_ordered_and_stable(spark, medium_dir):
     result = modelling.operator_segments(spark, medium_dir)
-    levels = [row for row in expected("operator_price_levels", medium_dir) if row["offers"] >= 5 and row["rating"] is not None]
+    levels = [
+        row
+        for row in expected("operator_price_levels", medium_dir)
+        if row["offers"] >= 5 and row["rating"] is not None
+    ]
     assert_same_rows(result.drop("segment"), levels)
     operators = pd.DataFrame(records(result))
-    points = operators[["price_index", "rating"]].apply(lambda values: (values - values.mean()) / values.std())
+    points = operators[["price_index", "rating"]].apply(
+        lambda values: (values - values.mean()) / values.std()
+    )
     centres = points.groupby(operators.segment).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2] and centres.price_index.is_monotonic_increasing
@@ -121,8 +172,13 @@ def test_segments_are_tight_ordered_and_stable(spark, medium_dir):
 
 
 def test_three_distinct_points_make_three_segments_however_close(spark):
-    points = spark.createDataFrame([(0.0, 0.0)] * 5 + [(1e-6, 0.0), (3.0, 1.0)], "x double, y double")
-    assert sorted(set(k_means(points, 3).select("x", "segment").collect())) == [(0.0, 0), (1e-6, 1), (3.0, 2)]
+    points = spark.createDataFrame(
+        [(0.0, 0.0)] * 5 + [(1e-6, 0.0), (3.0, 1.0)], "x double, y double"
+    )
+    assert (
+        sorted(set(k_means(points, 3).select("x", "segment").collect()))
+        == [(0.0, 0), (1e-6, 1), (3.0, 2)]
+    )
 
 
 def test_planted_errors_score_highest_and_name_their_signal(spark):
@@ -130,7 +186,14 @@ def test_planted_errors_score_highest_and_name_their_signal(spark):
     for n in range(600):
         sold = draw.randint(4, 36)
         fields = {"available_seats": str(40 - sold), "total_ratings": str(draw.gauss(4.2, 0.2))}
-        rows.append(listing(n, price=500 + 10 * sold + draw.gauss(0, 10), srp_rank=f"{draw.randint(1, 99)}/100", **fields))
+        rows.append(
+            listing(
+                n,
+                price=500 + 10 * sold + draw.gauss(0, 10),
+                srp_rank=f"{draw.randint(1, 99)}/100",
+                **fields,
+            )
+        )
     planted = [
         listing(1001, price=70_000),
         listing(1002, price=700, total_ratings="0"),

@@ -46,7 +46,9 @@ def test_normalising_does_not_shuffle(spark, small_dir, explain):
 def test_the_focal_filter_and_the_column_choice_reach_the_scan(spark, small_dir, explain):
     plan = explain(QUERIES["demand_context"](spark, small_dir))
     assert plan.count("EqualNullSafe(operator_name,Focal)") == plan.count("ReadSchema") > 0
-    assert not any("bus_type" in read or "price" in read for read in re.findall("ReadSchema: .*", plan))
+    assert not any(
+        "bus_type" in read or "price" in read for read in re.findall("ReadSchema: .*", plan)
+    )
 
 
 def test_snapshots_are_reduced_before_their_only_shuffle(spark, small_dir, explain):
@@ -56,9 +58,14 @@ def test_snapshots_are_reduced_before_their_only_shuffle(spark, small_dir, expla
 
 
 def test_both_joins_of_a_much_searched_bus_are_split_among_tasks(spark, explain):
-    copies = normalized(spark, [listing(1, "Focal"), listing(2)]).withColumn("n", F.expr("explode(sequence(1, 60000))"))
+    copies = normalized(spark, [listing(1, "Focal"), listing(2)]).withColumn(
+        "n", F.expr("explode(sequence(1, 60000))")
+    )
     listings = copies.repartition(8).withColumns(
-        {"listing_id": F.expr("xxhash64(n, listing_id)"), "route_number": F.expr("IF(n <= 30000, 0, n % 500)")}
+        {
+            "listing_id": F.expr("xxhash64(n, listing_id)"),
+            "route_number": F.expr("IF(n <= 30000, 0, n % 500)"),
+        }
     )
     small_cluster = {
         "spark.sql.shuffle.partitions": "16",

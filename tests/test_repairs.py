@@ -4,7 +4,7 @@ from peerprice.diagnostics.repairs import repair_impact, repair_listings
 from tests.support import by_id, frame, listing
 
 REPAIRS = {
-    "operator_name": {" FOCAL ": "Focal", "Focal Tours": "Focal Tours"},
+    "operator_name": {" FOCAL\u00a0": "Focal", "Focal Tours": "Focal Tours"},
     "departure_time": {
         "9:55 PM": "21:55:00",
         "12:10 AM": "00:10:00",
@@ -14,7 +14,13 @@ REPAIRS = {
         "13:10 PM": "13:10 PM",
         "n/a": "n/a",
     },
-    "weighted_average_price": {"₹850": "850", "1,200.5": "1200.5", "1,20,000": "120000", "12,5": "12,5", None: None},
+    "weighted_average_price": {
+        "₹850": "850",
+        "1,200.5": "1200.5",
+        "1,20,000": "120000",
+        "12,5": "12,5",
+        None: None,
+    },
     "total_ratings": {"4,2": "4.2", "New": "New"},
     "number_of_reviews": {"1.2k": "1200", "k": "k"},
     "journey_duration_min": {"7h 30m": "450", "1d": "1d"},
@@ -30,7 +36,14 @@ def test_only_spellings_with_one_plain_meaning_are_rewritten(spark):
 
 
 def test_repairs_win_back_listings_and_their_peers(spark):
-    rows = [listing(1, "Focal", 900), listing(2, "focal", 900, departure_time="9:30 PM"), listing(3, price="₹500")]
-    impact = {row.metric: (row.as_delivered, row.repaired) for row in repair_impact(frame(spark, rows)).collect()}
+    rows = [
+        listing(1, "Focal", 900),
+        listing(2, "focal", 900, departure_time="9:30 PM"),
+        listing(3, price="₹500"),
+    ]
+    impact = {
+        row.metric: (row.as_delivered, row.repaired)
+        for row in repair_impact(frame(spark, rows)).collect()
+    }
     assert impact["Total focal listings"] == (1, 2)
     assert impact["Flagged TOO HIGH"] == (0, 2)

@@ -56,10 +56,17 @@ def test_the_change_stream_ends_where_one_merge_would(spark, tmp_path):
     for part in range(3):
         write_rows(tmp_path / f"feed/{part}.parquet", changes[part::3], "listing_changes")
     feed = Feed(str(tmp_path / "feed"), files_per_batch=1)
-    kill_and_resume(lambda: intake.stream_listing_changes(spark, feed, str(tmp_path / "store")), store.listings)
-    assert_same_rows(store.listings.read(), expected("apply_listing_changes", listings=rows, listing_changes=changes))
+    kill_and_resume(
+        lambda: intake.stream_listing_changes(spark, feed, str(tmp_path / "store")), store.listings
+    )
+    assert_same_rows(
+        store.listings.read(),
+        expected("apply_listing_changes", listings=rows, listing_changes=changes),
+    )
     outcomes = store.outcomes().select("listing_id", "change_id", "changes", "outcome")
-    assert_same_rows(outcomes, expected("stream_listing_changes", listings=rows, listing_changes=changes))
+    assert_same_rows(
+        outcomes, expected("stream_listing_changes", listings=rows, listing_changes=changes)
+    )
 
 
 def test_an_export_is_loaded_once_however_late_its_copy_comes(spark, tmp_path):
@@ -78,6 +85,11 @@ def test_an_export_is_loaded_once_however_late_its_copy_comes(spark, tmp_path):
     loaded = tables.listings.read().orderBy("listing_id").collect()
     assert [row.route_number for row in loaded] == [1, 2, 3]
     assert len({row.listing_id for row in loaded}) == 3
-    assert tables.quarantine.read().select("file_name", "record").collect() == [("first.csv", "cut,off")]
-    ledger = tables.ledger.read().selectExpr("file_id", "copies", "day(first_received)", "accepted", "rejected", "focal_rows")
+    assert (
+        tables.quarantine.read().select("file_name", "record").collect()
+        == [("first.csv", "cut,off")]
+    )
+    ledger = tables.ledger.read().selectExpr(
+        "file_id", "copies", "day(first_received)", "accepted", "rejected", "focal_rows"
+    )
     assert sorted(ledger.collect()) == [(3, 2, 2, 2, 1, 1), (4, 1, 3, 1, 0, 0)]

@@ -10,20 +10,79 @@ from peerprice.sources.inbox import restore_inbox
 from peerprice.sources.schemas import SOURCE_COLUMNS, SOURCE_HEADERS, WORKBOOK_LISTINGS
 from peerprice.sources.workbooks import audit_workbooks
 from tests.messy import messy_listings
-from tests.support import DAY, assert_same_rows, by_id, delivery, expected, frame, records, write_tables
+from tests.support import (
+    DAY,
+    assert_same_rows,
+    by_id,
+    delivery,
+    expected,
+    frame,
+    records,
+    write_tables,
+)
 from tests.workbook_files import ERROR, RawCell, workbook
 
 HEADER = list(SOURCE_HEADERS)
-NUMERIC = [7, 45905.75, 0.90625, "Alder", " A/C\r\nबस ", "3/9", 1, None, True, 518.5, 4.4, 120, 450, 8, 40]
-TEXTUAL = ["7.0", "05 Sep 2025", "21:45:00", *NUMERIC[3:6], "1.0", "true", "1", " 518.5", *map(str, NUMERIC[10:])]
+NUMERIC = [
+    7,
+    45905.75,
+    0.90625,
+    "Alder",
+    " A/C\r\nबस ",
+    "3/9",
+    1,
+    None,
+    True,
+    518.5,
+    4.4,
+    120,
+    450,
+    8,
+    40,
+]
+TEXTUAL = [
+    "7.0",
+    "05 Sep 2025",
+    "21:45:00",
+    *NUMERIC[3:6],
+    "1.0",
+    "true",
+    "1",
+    " 518.5",
+    *map(str, NUMERIC[10:]),
+]
 TYPED = [7, DAY, "21:45:00", *NUMERIC[3:6], True, False, True, *NUMERIC[9:]]
-RICH_TEXT = RawCell('t="inlineStr"><is><r><t>Al</t></r><r><t>der</t></r><rPh><t>sound</t></rPh></is>')
-JUNK = [7.5, "soon", "9:55 PM", RICH_TEXT, "", ERROR, 2, False, ERROR, "1,200", True, ERROR, "1d", None, None]
+RICH_TEXT = RawCell(
+    't="inlineStr"><is><r><t>Al</t></r><r><t>der</t></r><rPh><t>sound</t></rPh></is>'
+)
+JUNK = [
+    7.5,
+    "soon",
+    "9:55 PM",
+    RICH_TEXT,
+    "",
+    ERROR,
+    2,
+    False,
+    ERROR,
+    "1,200",
+    True,
+    ERROR,
+    "1d",
+    None,
+    None,
+]
 
 GOOD = workbook({"Listings": [HEADER, NUMERIC, [], [ERROR, ""], JUNK]})
 FILES = {
     -(2**62): GOOD,
-    2: workbook({"Notes": [["hello"]], "Listings": [["Extra", *HEADER[::-1]], ["x"], ["x", *TEXTUAL[::-1]]]}, inline=True),
+    2: workbook(
+        {
+            "Notes": [["hello"]],
+            "Listings": [["Extra", *HEADER[::-1]], ["x"], ["x", *TEXTUAL[::-1]]],
+        },
+        inline=True,
+    ),
     3: workbook({"Export": [HEADER, TEXTUAL], "Notes": [["hello"]]}),
     4: workbook({"Sheet1": [HEADER]}),
     5: workbook({"Listings": [["route number", *HEADER[1:-1]], NUMERIC]}),
@@ -38,7 +97,11 @@ FILES = {
 
 @pytest.fixture(scope="module")
 def deliveries(spark):
-    return frame(spark, [delivery(n, content, "desk: 1/ü%20.xlsx") for n, content in FILES.items()], "workbooks")
+    return frame(
+        spark,
+        [delivery(n, content, "desk: 1/ü%20.xlsx") for n, content in FILES.items()],
+        "workbooks",
+    )
 
 
 def test_every_encoding_gives_the_same_row_and_bad_files_are_set_aside(spark, deliveries, tmp_path):
@@ -48,14 +111,17 @@ def test_every_encoding_gives_the_same_row_and_bad_files_are_set_aside(spark, de
     junk = [None, None, "9:55 PM", "Alder", None, None, False, False, False, *[None] * 6]
     rows = records(table.orderBy("listing_id"))
     assert len({row["listing_id"] for row in rows}) == len(rows)
-    assert [(row["file_id"], row["row_no"], [row[name] for name in SOURCE_COLUMNS]) for row in rows] == [
-        (-(2**62), 2, TYPED),
-        (-(2**62), 5, junk),
-        (2, 3, TYPED),
-        (3, 2, TYPED),
-        (2**62, 2, TYPED),
-        (2**62, 5, junk),
-    ]
+    assert (
+        [(row["file_id"], row["row_no"], [row[name] for name in SOURCE_COLUMNS]) for row in rows]
+        == [
+            (-(2**62), 2, TYPED),
+            (-(2**62), 5, junk),
+            (2, 3, TYPED),
+            (3, 2, TYPED),
+            (2**62, 2, TYPED),
+            (2**62, 5, junk),
+        ]
+    )
     quarantine = by_id(spark.read.parquet(str(tmp_path / "out/quarantine")), "file_id")
     assert sorted(quarantine) == [5, 6, 7, 8, 9, 10]
     assert quarantine[5]["reason"] == "lacks the header(s) Route Number|Total Seats"
@@ -84,21 +150,41 @@ def test_the_audit_accounts_for_every_file(deliveries):
 
 
 def test_the_audit_counts_the_rows_that_are_ingested(spark, medium_dir):
-    audited = intake.audit_workbooks(spark, medium_dir).where("status = 'ok'").select("file_id", "row_count")
-    assert dict(audited.collect()) == dict(intake.ingest_workbooks(spark, medium_dir).groupBy("file_id").count().collect())
+    audited = (
+        intake.audit_workbooks(spark, medium_dir)
+        .where("status = 'ok'")
+        .select("file_id", "row_count")
+    )
+    assert dict(audited.collect()) == dict(
+        intake.ingest_workbooks(spark, medium_dir).groupBy("file_id").count().collect()
+    )
 
 
 def test_listings_get_the_same_flags_after_a_trip_through_workbooks(spark, tmp_path):
-    rows = [{**{name: row[name] or None for name in SOURCE_COLUMNS}, "listing_id": n} for n, row in enumerate(messy_listings(300))]
+    rows = [
+        {**{name: row[name] or None for name in SOURCE_COLUMNS}, "listing_id": n}
+        for n, row in enumerate(messy_listings(300))
+    ]
 
     def cells(row):
-        return [str(row[name]) if isinstance(row[name], dt.date) else row[name] for name in SOURCE_COLUMNS]
-
-    books = [workbook({"Listings": [HEADER, *map(cells, rows[100 * n :][:100])]}, inline=n == 1) for n in range(3)]
-    traced = intake.workbook_run(spark, write_tables(tmp_path, workbooks=[delivery(*book) for book in enumerate(books)]))
+        return [
+            str(row[name]) if isinstance(row[name], dt.date) else row[name]
+            for name in SOURCE_COLUMNS
+        ]
+
+    books = [
+        workbook({"Listings": [HEADER, *map(cells, rows[100 * n :][:100])]}, inline=n == 1)
+        for n in range(3)
+    ]
+    traced = intake.workbook_run(
+        spark, write_tables(tmp_path, workbooks=[delivery(*book) for book in enumerate(books)])
+    )
     wanted = expected("flagging_stage", listings=rows)
     for row in wanted:
         for prefix, listing_id in (("", row["listing_id"]), ("context_", row["context_id"])):
-            row[f"{prefix}file_id"], row[f"{prefix}row_no"] = listing_id // 100, listing_id % 100 + 2
+            row[f"{prefix}file_id"], row[f"{prefix}row_no"] = (
+                listing_id // 100,
+                listing_id % 100 + 2,
+            )
     assert any(row["flag"] == "FLAGGED" for row in wanted)
     assert_same_rows(traced, wanted)

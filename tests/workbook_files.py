@@ -33,16 +33,28 @@ def workbook(sheets, inline=False):
         return f't="s"><v>{len(shared) - 1}</v>'
 
     def row(number, values):
-        cells = [f'<c r="{chr(65 + n)}{number}" {body(value)}</c>' for n, value in enumerate(values) if value is not None]
+        cells = [
+            f'<c r="{chr(65 + n)}{number}" {body(value)}</c>'
+            for n, value in enumerate(values)
+            if value is not None
+        ]
         return f'<row r="{number}">{"".join(cells)}</row>'
 
-    parts, names, links = {}, "", f'<Relationship Id="s" Type="{_LINKS}/sharedStrings" Target="/xl/texts.xml"/>'
+    parts, names, links = (
+        {},
+        "",
+        f'<Relationship Id="s" Type="{_LINKS}/sharedStrings" Target="/xl/texts.xml"/>',
+    )
     for number, (name, rows) in zip(range(len(sheets), 0, -1), sheets.items()):
         data = "".join(row(*entry) for entry in enumerate(rows, 1))
-        parts[f"xl/worksheets/sheet{number}.xml"] = f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>"
+        parts[
+            f"xl/worksheets/sheet{number}.xml"
+        ] = f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>"
         names += f'<sheet name="{name}" r:id="r{number}"/>'
         links += f'<Relationship Id="r{number}" Type="{_LINKS}/worksheet" Target="worksheets/sheet{number}.xml"/>'
-    parts["xl/workbook.xml"] = f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{names}</sheets></workbook>'
+    parts[
+        "xl/workbook.xml"
+    ] = f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{names}</sheets></workbook>'
     parts["xl/_rels/workbook.xml.rels"] = f"<Relationships>{links}</Relationships>"
     parts["xl/texts.xml"] = f"<sst {_MAIN}>{''.join(shared)}</sst>"
     content = io.BytesIO()
