@@ -23,6 +23,7 @@ _DECILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 def relative_prices(offers: DataFrame) -> DataFrame:
     """The priced offers of named operators, with `relative_price`: their price over their block's median."""
     priced = offers.where(present("operator_name", *MARKET) & (F.col("price") > 0))
+    # The aggregate keeps one count per distinct fare, and a block has few of those however large it is.
     medians = priced.groupBy(*BLOCK).agg(F.median("price").alias("block_median"))
     return block_join(priced, medians, BLOCK).withColumn(
         "relative_price", F.col("price") / F.col("block_median")

@@ -14,40 +14,57 @@ from collections.abc import Callable
 from pyspark import cloudpickle
 
 _FLAG_LINE = re.compile(
-    r"^- Route: (?P<route>\S+) \| Date: (?P<date>[^|]+) \| Dep: (?P<time>.*?) \| Product: (?P<product>\S+) \|"
-    r".*? WAP: ₹(?P<price>\S+) \| Peer Median: ₹(?P<median>\S+) \| Diff: \S+ \| Direction: TOO (?P<side>\w+) \|"
-    r" Load Factor: (?P<load>\S+) \| Top \S+ Rank: (?P<top>\w+) \| Confidence: (?P<confidence>\w+)$",
+    r"^- Route: (?P<route>\S+) \| Date: (?P<date>[^|]+) \| Dep: (?P<time>.*?)"
+    r" \| Product: (?P<product>\S+) \|.*? WAP: ₹(?P<price>\S+) \| Peer Median: ₹(?P<median>\S+)"
+    r" \| Diff: \S+ \| Direction: TOO (?P<side>\w+) \| Load Factor: (?P<load>\S+)"
+    r" \| Top \S+ Rank: (?P<top>\w+) \| Confidence: (?P<confidence>\w+)$",
     re.MULTILINE | re.DOTALL,
 )
-_TRUST = ("HIGH", "MEDIUM", "LOW")
+
+# How doubtful a benchmark is: by its confidence, and most of all if it is not a positive price.
+_DOUBT = {"HIGH": 0, "MEDIUM": 1, "LOW": 2}
+_IMPLAUSIBLE = 3
+
+
+def _doubt(flag: re.Match) -> int:
+    return _DOUBT[flag["confidence"]] if float(flag["median"]) > 0 else _IMPLAUSIBLE
+
+
+def _action(flag: re.Match, gap: str) -> str:
+    if _doubt(flag) == _IMPLAUSIBLE:
+        return "leave the price as it is and have the peers' prices corrected"
+    caution = "check the few peers first, then " if flag["confidence"] == "LOW" else ""
+    move = "lower" if flag["side"] == "HIGH" else "raise"
+    return f"{caution}{move} the price by up to {gap}"
 
 
 def _advice(number: int, flag: re.Match) -> str:
     gap = f"₹{abs(float(flag['price']) - float(flag['median'])):.0f}"
-    where, move = ("above", "lower") if flag["side"] == "HIGH" else ("below", "raise")
-    load = "its load is unknown" if flag["load"] == "N/A" else f"its load is {flag['load']}"
+    where = "above" if flag["side"] == "HIGH" else "below"
+    load = "unknown" if flag["load"] == "N/A" else flag["load"]
     rank = "near the top of" if flag["top"] == "True" else "further down"
-    caution = "check the few peers first, then " if flag["confidence"] == "LOW" else ""
     return (
-        f"{number}. Route {flag['route']}, {flag['date']} at {flag['time'].strip()}, {flag['product']}\n"
-        f"   Diagnosis: ₹{flag['price']} is {gap} {where} the peer median of ₹{flag['median']};"
-        f" {load} and it ranks {rank} the results. Confidence is {flag['confidence'].lower()}.\n"
-        f"   Action: {caution}{move} the price by up to {gap}."
+        f"{number}. Route {flag['route']}, {flag['date']} at {flag['time']}, {flag['product']}\n"
+        f"   Diagnosis: ₹{flag['price']} is {gap} {where} the peer median of ₹{flag['median']},"
+        f" with {flag['confidence'].lower()} confidence."
+        f" The load is {load} and the bus ranks {rank} the results.\n"
+        f"   Action: {_action(flag, gap)}."
     )
 
 
 def draft_brief(request: str) -> str:
-    """Write the summary, the advice per flag and the priority order by fixed rules, without a model."""
+    """Write the summary, the advice per flag and the priority order by fixed rules."""
     flags = dict(enumerate(_FLAG_LINE.finditer(request), 1))
-    too_high = sum(flag["side"] == "HIGH" for flag in flags.values())
+    high = sum(flag["side"] == "HIGH" for flag in flags.values())
+    low = len(flags) - high
     routes = {flag["route"] for flag in flags.values()}
-    thin = sum(flag["confidence"] == "LOW" for flag in flags.values())
-    priority = sorted(flags, key=lambda number: _TRUST.index(flags[number]["confidence"]))
+    doubtful = sum(_doubt(flag) >= _DOUBT["LOW"] for flag in flags.values())
     summary = (
-        f"Of the {len(flags)} widest gaps, {too_high} are overpriced and {len(flags) - too_high} underpriced.\n"
-        f"They lie on {len(routes)} route(s), and {thin} of them rest on very few peers."
+        f"Of the {len(flags)} widest gaps, {high} are overpriced and {low} underpriced.\n"
+        f"They lie on {len(routes)} route(s), and {doubtful} of them have a doubtful benchmark."
     )
-    order = f"Priority order: {', '.join(map(str, priority))} (best-supported benchmarks first, then widest gaps)."
+    priority = ", ".join(map(str, sorted(flags, key=lambda number: _doubt(flags[number]))))
+    order = f"Priority order: {priority} (soundest benchmarks first, then widest gaps)."
     return "\n\n".join([summary, *(_advice(*entry) for entry in flags.items()), order])
 
 

@@ -6,17 +6,35 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+_AT_START = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes building a plan much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python call site of every expression makes building a plan several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A listing takes about ten times more room in memory than in Parquet. So splits are kept small
+    # enough to sort without spilling, and file sizes are scaled up before Spark decides to broadcast.
+    "spark.sql.files.maxPartitionBytes": "32m",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.fileCompressionFactor": "8",
 }
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Set those of the settings that nobody has chosen a value for, and return their keys."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
+
+
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("peerprice").config(map={**DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or create a session. Settings in `conf`, or from spark-submit, win over the `DEFAULTS`."""
+    builder = SparkSession.builder.appName("peerprice").config(map={**_AT_START, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark, DEFAULTS)
+    return spark

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from peerprice.operators.relational import block_join
+from peerprice.session import apply_defaults
 from peerprice.sources.inbox import restore_inbox
 from peerprice.sources.tables import Table
 from peerprice.workspace import short_lived_folders
@@ -54,9 +55,7 @@ class Feed:
     ) -> StreamingQuery:
         """Start a job on this feed, or resume the one that left `checkpoint`."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
+        unset = apply_defaults(spark, _STATE_DEFAULTS)
         try:
             return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
         finally:
