@@ -128,6 +128,7 @@ def flag_review_sample(flags: DataFrame, per_stratum: int = 25, seed: int = 0) -
     strata, shown = ["direction", "severity"], ("listing_id", "context_id", "price_diff_pct")
     flagged = materialize(filter_flags(flags, flag=FLAGGED).select(*strata, *shown), "flagged")
     lottery = [F.xxhash64(F.lit(seed), "listing_id", "context_id"), "listing_id", "context_id"]
+    # Two directions and four severities make at most eight rows.
     sizes = flagged.groupBy(*strata).agg(F.count("*").alias("stratum_size"))
     drawn = top_rows(flagged, lottery, per_stratum, by=strata).join(F.broadcast(sizes), strata)
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))

@@ -70,7 +70,11 @@ def gap_histogram(
     tolerances: Sequence[Tolerance],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """For each `gap`, the number of `pairs` with equal keys at each `delta`. Both sides are `profiles`."""
+    """For each `gap`, the number of `pairs` with equal keys at each `delta`.
+
+    Both sides are `profiles`. Each gap is taken on its own, so a block costs no more than its distinct
+    minutes or ratings on one side times those on the other, whatever its number of rows.
+    """
 
     def values(counted: DataFrame, prefix: str) -> DataFrame:
         long = (
@@ -98,6 +102,7 @@ def describe_deltas(
     """Count, mean, sample deviation, extremes and exact quartiles of each gap, before any tolerance."""
     histogram = materialize(gap_histogram(focal, competitors, tolerances), "gaps")
     pairs, delta = F.col("pairs"), F.col("delta")
+    # One row per tolerance.
     means = histogram.groupBy("gap").agg((F.sum(delta * pairs) / F.sum(pairs)).alias("mean"))
     variance = F.try_divide(F.sum((delta - F.col("mean")) ** 2 * pairs), F.sum(pairs) - 1)
     moments = (

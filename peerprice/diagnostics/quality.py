@@ -42,9 +42,7 @@ def with_problems(raw: DataFrame) -> DataFrame:
         ",", *[F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items()]
     )
     return (
-        raw.withColumn(
-            "_parsed", F.struct(*[value.alias(name) for name, value in parsed_fields().items()])
-        )
+        raw.withColumn("_parsed", F.struct(*parsed_fields().values()))
         .withColumn("problems", broken)
         .withColumn("problems", F.when(F.col("problems") != "", F.split("problems", ",")))
         .drop("_parsed")

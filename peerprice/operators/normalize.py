@@ -51,10 +51,10 @@ def has_plausible_load() -> Column:
 
 @cache
 def parsed_fields() -> dict[str, Column]:
-    """The expression over a raw listing for each parsed field."""
+    """The named expression over a raw listing for each parsed field, built once per process."""
     rank_num, total_listings = parse_rank_total(F.col("srp_rank"))
     category = seat_category(indicator(F.col("is_seater")), indicator(F.col("is_sleeper")))
-    return {
+    fields = {
         "search_rank": parse_rank(F.col("srp_rank")),
         "rank_num": rank_num,
         "total_listings": total_listings,
@@ -62,12 +62,12 @@ def parsed_fields() -> dict[str, Column]:
         "product": product_key(indicator(F.col("is_ac")), category),
         **{name: coerce_numeric(F.col(source)) for name, source in MEASURES.items()},
     }
+    return {name: expression.alias(name) for name, expression in fields.items()}
 
 
 def normalize_listings(raw: DataFrame, focal: str = Settings.focal) -> DataFrame:
     """Parse every raw listing, turning junk into nulls. No row is dropped and nothing is shuffled."""
-    parsed = [expression.alias(name) for name, expression in parsed_fields().items()]
-    listings = raw.select(*COPIED, is_operator(focal).alias("is_focal"), *parsed)
+    listings = raw.select(*COPIED, is_operator(focal).alias("is_focal"), *parsed_fields().values())
     return listings.withColumn(
         "load_factor", load_factor(F.col("total_seats"), F.col("available_seats"))
     )

@@ -41,13 +41,15 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share rows among all cores, for work that is slow per row. Spark would size the tasks by bytes."""
+def spread(rows: DataFrame, *keys: str, part: Column | int = 0) -> DataFrame:
+    """Share rows among all cores, for work that is slow per row. Spark would size the tasks by bytes.
+
+    The rows of a key go to one task, or to consecutive ones if they are numbered by `part`.
+    """
     spark = rows.sparkSession
-    tasks = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
-    return rows.repartition(tasks, *keys)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(spark.sparkContext.defaultParallelism, configured)
+    return rows.repartitionById(tasks, (F.pmod(F.hash(*keys), F.lit(tasks)) + part).cast("int"))
 
 
 def one_row(spark: SparkSession) -> DataFrame:

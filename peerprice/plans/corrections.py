@@ -20,8 +20,8 @@ from peerprice.operators.offers import split_focal
 from peerprice.operators.peers import peer_stats, summarize
 from peerprice.operators.relational import block_join
 from peerprice.plans.stages import flag_totals
-from peerprice.sources.listings import read_changes, read_listings
-from peerprice.sources.schemas import LISTING_CHANGES, LISTINGS
+from peerprice.sources.listings import listing_table, read_changes, read_listings
+from peerprice.sources.schemas import LISTING_CHANGES
 from peerprice.sources.stages import stage_table, write_stage
 from peerprice.sources.tables import Table, no_rows
 from peerprice.workspace import materialize
@@ -34,7 +34,7 @@ class ListingStore:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.listings = Table(spark, f"{root}/listings", LISTINGS, keys=("listing_id",))
+        self.listings = listing_table(spark, f"{root}/listings")
         self.changes = Table(spark, f"{root}/changes", LISTING_CHANGES)
 
     def load(self, raw: DataFrame) -> None:

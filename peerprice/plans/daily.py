@@ -16,6 +16,7 @@ from peerprice.plans.ingest import ingest_workbooks
 from peerprice.plans.stages import run_brief_stage, run_flagging_stage, run_similarity_stage
 from peerprice.prose import draft_brief
 from peerprice.sources import files
+from peerprice.sources.listings import listing_table
 from peerprice.sources.stages import STAGE_SCHEMAS, read_stage, stage_table
 
 log = logging.getLogger(__name__)
@@ -28,6 +29,12 @@ STAGE_OUTPUTS = {
 }
 
 
+def _run_mark(spark: SparkSession, listings_path: str, settings: Settings, as_of: dt.date) -> str:
+    revisions = listing_table(spark, listings_path).revisions()
+    identity = repr((files.fingerprint(spark, listings_path), revisions, settings, as_of))
+    return f"RUN_{hashlib.sha256(identity.encode()).hexdigest()}"
+
+
 def run_daily(
     spark: SparkSession,
     listings_path: str,
@@ -46,8 +53,7 @@ def run_daily(
     """
     if until not in STAGE_OUTPUTS:
         raise ValueError(f"unknown stage {until!r}; choose from {', '.join(STAGE_OUTPUTS)}")
-    identity = repr((files.fingerprint(spark, listings_path), settings, as_of))
-    mark = f"RUN_{hashlib.sha256(identity.encode()).hexdigest()[:32]}"
+    mark = _run_mark(spark, listings_path, settings, as_of)
     stages = {
         "matching": lambda: run_similarity_stage(spark, listings_path, output, settings),
         "flagging": lambda: run_flagging_stage(spark, listings_path, output, output, settings),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from peerprice.diagnostics import funnel, keys, quality, repairs
 from peerprice.keys import BLOCK
 from peerprice.operators.offers import split_focal
+from peerprice.operators.relational import spread
 from peerprice.plans import reports
 from peerprice.queries.inputs import deliveries, listings, raw_listings, table_path
 from peerprice.sources.exports import export_records, is_accepted
@@ -42,9 +43,8 @@ def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_parse_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which forms the routes and dates of the delivered CSV exports arrive, per side."""
-    return keys.key_types(
-        export_records(deliveries(spark, data_dir, "csv_exports"), keep=is_accepted())
-    )
+    exports = spread(deliveries(spark, data_dir, "csv_exports"), "file_id")
+    return keys.key_types(export_records(exports, keep=is_accepted()))
 
 
 def diagnose_match_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

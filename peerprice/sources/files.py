@@ -15,6 +15,12 @@ SUCCESS = "_SUCCESS"
 _SPARK_OUTPUT = re.compile(r"part-|[_.]|\w+=")
 _ENTRIES_CHECKED = 8
 
+# Whatever the session's settings, an output is replaced as a whole and marked once it is complete.
+_REPLACE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -33,6 +39,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to `folder` ran to its end."""
     return exists(spark, f"{folder}/{SUCCESS}")
@@ -55,7 +67,7 @@ def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
             raise FileExistsError(
                 f"{folder} holds {name}, so it is not an earlier output and is left alone"
             )
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return rows.write.mode("overwrite").options(**_REPLACE_OPTIONS)
 
 
 def touch(spark: SparkSession, path: str) -> None:

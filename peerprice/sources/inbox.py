@@ -52,10 +52,10 @@ def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Deliveries that were archived as the rows of a Parquet table, shared among all cores."""
+    """Deliveries that were archived as the rows of a Parquet table."""
     archive = spark.read.parquet(path)
     require_columns(archive, ("file_id", "file_name", "received_at", "content"), path)
-    return spread(archive, "file_id")
+    return archive
 
 
 def restore_inbox(deliveries: DataFrame, inbox: str) -> str:
@@ -85,6 +85,8 @@ def restore_inbox(deliveries: DataFrame, inbox: str) -> str:
                 system.move(unfinished, f"{folder}/{file_name}")
             yield batch.select(["name"])
 
-    named = deliveries.select(name.alias("name"), F.col("content").cast("binary"))
+    named = spread(deliveries, "file_id").select(
+        name.alias("name"), F.col("content").cast("binary")
+    )
     named.mapInArrow(save, "name string").write.format("noop").mode("append").save()
     return inbox

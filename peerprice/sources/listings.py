@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from peerprice.functions.dates import delivered_date, serial_to_date
 from peerprice.functions.parsing import clock_text, whole_number
 from peerprice.operators.sequences import running_totals
+from peerprice.sources.files import is_folder
 from peerprice.sources.schemas import (
     FARE_TIERS,
     LISTING_CHANGES,
@@ -17,6 +18,7 @@ from peerprice.sources.schemas import (
     SOURCE_HEADERS,
     require_columns,
 )
+from peerprice.sources.tables import Table
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
 _COPIES_PER_TASK = 100_000
@@ -58,17 +60,22 @@ def with_listing_ids(rows: DataFrame) -> DataFrame:
     return chunks.repartition("_start").select(F.explode(ids).alias("listing_id"), *rows.columns)
 
 
+def listing_table(spark: SparkSession, path: str) -> Table:
+    """The Parquet listings at `path`, as a table whose rows can be revised by id."""
+    return Table(spark, path, LISTINGS, keys=("listing_id",))
+
+
 def read_listings(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """Raw listings from Parquet, ORC, JSON or CSV files, as declared in `LISTINGS`.
 
     Columns may go by their source headers or by our names. A missing source column is an error, but
-    `extracted_at` and `listing_id` are optional.
+    `extracted_at` and `listing_id` are optional. A table that a merge or a stream has revised is
+    read with its revisions.
     """
-    found = (
-        spark.read.format(format)
-        .options(**(_CSV_OPTIONS if format == "csv" else {}))
-        .load(path)
-    )
+    table = listing_table(spark, path)
+    if is_folder(spark, path) and table.revisions():
+        return table.read()
+    found = spark.read.load(path, format, **(_CSV_OPTIONS if format == "csv" else {}))
     found = found.toDF(*[SOURCE_HEADERS.get(name, name) for name in found.columns])
     require_columns(found, SOURCE_COLUMNS, path)
     types = dict(found.dtypes)

@@ -55,7 +55,7 @@ class Table:
         Keys in `cleared` lose their earlier rows even if `rows` has none for them.
         """
         if number is None:
-            number = max(self._numbers("_revisions"), default=-1) + 1
+            number = max(self.revisions(), default=-1) + 1
         parts = [rows.select(*self.schema.names, F.lit(False).alias("_cleared"))]
         if cleared is not None:
             parts.append(cleared.select(*self.keys, F.lit(True).alias("_cleared")))
@@ -64,13 +64,17 @@ class Table:
 
     def compact(self) -> None:
         """Fold all revisions into one copy of the table, so that readers need not merge them."""
-        latest = max(self._numbers("_revisions"), default=None)
+        latest = max(self.revisions(), default=None)
         if latest is not None and latest not in self._numbers("_compacted"):
             self._write(self.read(), self._folder("_compacted", latest))
 
+    def revisions(self) -> list[int]:
+        """The numbers of the complete revisions, in order."""
+        return self._numbers("_revisions")
+
     def exists(self) -> bool:
         """Whether any write to the table has finished."""
-        return files.is_complete(self.spark, self.path) or bool(self._numbers("_revisions"))
+        return files.is_complete(self.spark, self.path) or bool(self.revisions())
 
     def require(self) -> None:
         """Stop unless the table exists."""
@@ -83,7 +87,7 @@ class Table:
 
     def is_marked(self, label: str) -> bool:
         """Whether the table got this label and has been neither replaced nor revised since."""
-        is_whole = files.is_complete(self.spark, self.path) and not self._numbers("_revisions")
+        is_whole = files.is_complete(self.spark, self.path) and not self.revisions()
         return is_whole and files.exists(self.spark, f"{self.path}/_{label}")
 
     def read(self) -> DataFrame:
@@ -104,7 +108,7 @@ class Table:
             if files.is_complete(self.spark, folder)
             else no_rows(self.spark, self.schema)
         )
-        pending = [n for n in self._numbers("_revisions") if start < n < number]
+        pending = [n for n in self.revisions() if start < n < number]
         if not pending:
             return base
         revised = self._scan_revisions(pending)
@@ -121,7 +125,7 @@ class Table:
 
     def revised_keys(self) -> DataFrame:
         """Every key that a revision has written or cleared."""
-        numbers = self._numbers("_revisions")
+        numbers = self.revisions()
         rows = self._scan_revisions(numbers) if numbers else no_rows(self.spark, self.schema)
         return rows.select(*self.keys).distinct()
 
@@ -149,6 +153,6 @@ class Table:
         return rows.where(~F.col("_cleared")).select(*self.schema.names)
 
 
-def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the table at `path` with `rows` and return it as stored."""
-    return Table(rows.sparkSession, path, rows.schema, partition_by=partition_by).overwrite(rows)
+    return Table(rows.sparkSession, path, rows.schema).overwrite(rows)

@@ -1,4 +1,4 @@
-"""Listings from delivered xlsx workbooks, decoded in parallel, one file per task at a time."""
+"""Listings from delivered xlsx workbooks, decoded on the executors."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from peerprice.functions.dates import delivered_date, fraction_to_time, serial_to_date
 from peerprice.functions.parsing import coerce_numeric, indicator, whole_number
-from peerprice.operators.relational import block_join
+from peerprice.operators.relational import block_join, spread
 from peerprice.operators.sequences import running_totals
 from peerprice.sources import xlsx
 from peerprice.sources.schemas import (
@@ -45,44 +45,41 @@ _CELLS = dict.fromkeys(SOURCE_COLUMNS, schema(kind=STRING, value=STRING))
 _DECODED = schema(file_id=BIGINT, row_no=INT, **_CELLS, report=_REPORT)
 
 
-def decode_workbooks(deliveries: DataFrame, sheet: str = LISTINGS_SHEET) -> DataFrame:
-    """The source cells of every data row, and after each file's rows one row with a `report` on it.
+def decode_workbooks(
+    deliveries: DataFrame, sheet: str = LISTINGS_SHEET, bytes_per_part: int = 8 * 2**20
+) -> DataFrame:
+    """The source cells of every data row, each run of them followed by a row with a `report`.
 
-    Rows are passed on as they are read, so a file may still turn out to be broken after some of
-    them. Use `workbook_reports` and `workbook_listings` to take the result apart.
+    A file larger than `bytes_per_part` is shared among several tasks. Rows are passed on as they are
+    read, so a file may still turn out to be broken after some of them. Use `workbook_reports` and
+    `workbook_listings` to take the result apart.
     """
     headers, layout = SOURCE_HEADERS, to_arrow_schema(_DECODED)
 
-    def decode(file_id, file_name, content):
+    def data_rows(rows, report):
+        columns = {}
+        for row_no, cells in rows:
+            if row_no == 1:
+                titles = {value: column for column, (_, value) in reversed(cells.items())}
+                columns = {
+                    name: titles[title] for title, name in headers.items() if title in titles
+                }
+            elif len(columns) == len(headers) and not cells.keys().isdisjoint(columns.values()):
+                report.update(rows=report["rows"] + 1, last_row=row_no)
+                yield {"row_no": row_no, **{name: cells.get(at) for name, at in columns.items()}}
+        missing = [title for title, name in headers.items() if name not in columns]
+        report["missing_headers"] = "|".join(missing)
+
+    def decode(file_id, file_name, content, part, parts):
         report = {"file_name": file_name, "rows": 0}
         try:
-            report["sheet_name"], rows = xlsx.open_sheet(content or b"", sheet)
-            columns = {}
-            for row_no, cells in rows:
-                if row_no == 1:
-                    columns = {
-                        value: column
-                        for column, (_, value) in reversed(cells.items())
-                        if value in headers
-                    }
-                elif len(columns) == len(headers) and not cells.keys().isdisjoint(columns.values()):
-                    named = {
-                        headers[header]: cells.get(column) for header, column in columns.items()
-                    }
-                    report.update(rows=report["rows"] + 1, last_row=row_no)
-                    yield {"file_id": file_id, "row_no": row_no, **named}
-            report["missing_headers"] = "|".join(
-                header for header in headers if header not in columns
-            )
+            report["sheet_name"], rows = xlsx.open_sheet(content or b"", sheet, part, parts)
+            yield from ({"file_id": file_id, **row} for row in data_rows(rows, report))
         except MemoryError:
             raise
         except Exception as error:
             # A damaged archive fails in many ways, and none of them may end the job.
-            report = {
-                "file_name": file_name,
-                "rows": 0,
-                "error": f"{type(error).__name__}: {error}",
-            }
+            report["error"] = f"{type(error).__name__}: {error}"
         yield {"file_id": file_id, "report": report}
 
     def decode_batches(batches):
@@ -91,19 +88,38 @@ def decode_workbooks(deliveries: DataFrame, sheet: str = LISTINGS_SHEET) -> Data
         while chunk := list(islice(decoded, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, layout)
 
-    return deliveries.select("file_id", "file_name", "content").mapInArrow(decode_batches, _DECODED)
+    parts = F.greatest(F.ceil(F.length("content") / bytes_per_part), F.lit(1))
+    part = F.explode(F.sequence(F.lit(0), parts - 1))
+    return (
+        deliveries.withColumn("parts", parts)
+        .select("file_id", "file_name", "content", part.alias("part"), "parts")
+        .transform(spread, "file_id", part=F.col("part"))
+        .mapInArrow(decode_batches, _DECODED)
+    )
 
 
 def workbook_reports(decoded: DataFrame) -> DataFrame:
     """One row per file, with its `status`, the sheet read, the headers it lacks and any error."""
+    is_readable = F.max("error").isNull()
     status = (
         F.when(F.col("error").isNotNull(), UNREADABLE)
         .when(F.col("missing_headers") != "", MISSING_HEADERS)
         .when(F.col("row_count") == 0, EMPTY)
         .otherwise(OK)
     )
-    reports = decoded.where(F.col("row_no").isNull()).select("file_id", "report.*")
-    return reports.withColumnRenamed("rows", "row_count").withColumn("status", status)
+    return (
+        decoded.where(F.col("row_no").isNull())
+        .select("file_id", "report.*")
+        .groupBy("file_id", "file_name")
+        .agg(
+            F.max("error").alias("error"),
+            F.when(is_readable, F.max("sheet_name")).alias("sheet_name"),
+            F.when(is_readable, F.max("missing_headers")).alias("missing_headers"),
+            F.when(is_readable, F.sum("rows")).otherwise(0).alias("row_count"),
+            F.max("last_row").alias("last_row"),
+        )
+        .withColumn("status", status)
+    )
 
 
 def _typed(name: str) -> Column:

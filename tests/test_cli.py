@@ -4,8 +4,9 @@ import pytest
 
 from peerprice.cli import JOBS, main
 from peerprice.sources.handoff import read_csv
+from peerprice.sources.stages import read_stage
 from peerprice.streaming.benchmark import offers_table
-from tests.support import listing, write_rows
+from tests.support import change, listing, write_rows
 
 ROWS = [listing(1, "Alder", 900), listing(2, "Birch", 500, departure_time="23:00")]
 
@@ -44,6 +45,23 @@ def test_options_reach_the_daily_run_and_its_flags_can_be_exported(spark, tmp_pa
     assert read_csv(spark, output, "stats").count() == 6
 
 
+def test_a_run_over_a_listing_store_sees_the_changes_merged_since(spark, tmp_path):
+    store, output = str(tmp_path / "store"), str(tmp_path / "out")
+    source = write_rows(tmp_path / "listings.parquet", [listing(1, "Focal", 500)])
+    correction = change(1, "update", 0, listing(1, "Focal", 650))
+    changes = write_rows(tmp_path / "changes.parquet", [correction], "listing_changes")
+
+    def matched_price():
+        places = ["--listings", f"{store}/listings", "--output", output]
+        main(["daily", *places, "--as-of", "2025-10-01", "--until", "matching"])
+        return read_stage(spark, output, "summary").first().focal_price
+
+    main(["load-store", "--listings", source, "--store", store])
+    assert matched_price() == 500
+    main(["merge-changes", "--changes", changes, "--store", store])
+    assert matched_price() == 650
+
+
 def test_a_stream_runs_to_the_end_of_its_feed(spark, tmp_path):
     write_rows(tmp_path / "feed/1.parquet", ROWS)
     main(

@@ -10,9 +10,11 @@ from peerprice.queries import analysis, diagnosis
 from tests.support import by_id, expected, records
 
 
-def test_market_price_quantiles_are_within_one_percent_of_rank(spark, medium_dir):
+@pytest.mark.parametrize("data", ["medium_dir", "messy_dir"])
+def test_market_price_quantiles_are_within_one_percent_of_rank(spark, request, data):
+    data_dir = request.getfixturevalue(data)
     prices = defaultdict(list)
-    for row in expected("normalize_listings", medium_dir):
+    for row in expected("normalize_listings", data_dir):
         if (
             not row["is_focal"]
             and row["route_number"] is not None
@@ -21,7 +23,7 @@ def test_market_price_quantiles_are_within_one_percent_of_rank(spark, medium_dir
         ):
             for route in (row["route_number"], None):
                 prices[row["product"], route].append(row["price"])
-    estimates = records(analysis.approx_market_prices(spark, medium_dir))
+    estimates = records(analysis.approx_market_prices(spark, data_dir))
     assert len(estimates) == len(prices)
     for row in estimates:
         group = np.array(prices[row["product"], row["route_number"]])

@@ -1,5 +1,6 @@
 """Models against exact solutions, held-out data and planted patterns."""
 
+import datetime as dt
 import random
 from collections import defaultdict
 
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 
 from peerprice.models.anomalies import price_anomaly_scores
 from peerprice.models.fair_price import fair_prices
-from peerprice.models.high_load import area_under_curve
+from peerprice.models.high_load import area_under_curve, high_load_chances
 from peerprice.models.seat_category import seat_categories
-from peerprice.models.segments import k_means
+from peerprice.models.segments import k_means, operator_segments
 from peerprice.plans.reports import store_evaluation
 from peerprice.queries import inputs, modelling
 from peerprice.queries.modelling import HOLDOUT_START
@@ -114,6 +115,35 @@ def test_high_loads_are_predicted_from_early_snapshots(spark, medium_dir):
     assert area_under_curve(result).first().area_under_curve == pytest.approx(area, abs=1e-3)
 
 
+def test_a_load_forecast_uses_nothing_seen_after_its_snapshot(spark):
+    def snapshot(listing_id, bus, day, ahead, free_seats):
+        seen = dt.datetime.combine(day - dt.timedelta(days=ahead), dt.time(23, 59))
+        fields = {"departure_date": day, "extracted_at": seen, "available_seats": str(free_seats)}
+        return listing(listing_id, str(bus), **fields)
+
+    before = HOLDOUT_START - dt.timedelta(days=7)
+    rows = [snapshot(free, free, before, 3, free) for free in range(10, 40)]
+    rows += [snapshot(100 + free, free, before, 0, free - 10) for free in range(10, 40)]
+    later = [
+        ("fills up", 3, 35),
+        ("fills up", 3, 12),
+        ("fills up", 0, 0),
+        ("empties", 3, 12),
+        ("empties", 2, 40),
+        ("empties", 0, 8),
+        ("unknown", 3, 38),
+        ("unknown", 0, "Few left"),
+        ("seen too late", 2, 1),
+    ]
+    rows += [snapshot(1000 + n, bus, HOLDOUT_START, *rest) for n, (bus, *rest) in enumerate(later)]
+    found = by_id(high_load_chances(normalized(spark, rows), HOLDOUT_START).predictions)
+    labels = {listing_id: row["is_high_load"] for listing_id, row in found.items()}
+    assert labels == {1001: True, 1003: False, 1006: None}
+    assert (
+        found[1001]["probability"] == found[1003]["probability"] > 0.5 > found[1006]["probability"]
+    )
+
+
 def test_seat_categories_are_right_on_held_out_rows(spark, medium_dir):
     found = by_id(modelling.seat_category_model(spark, medium_dir))
     wanted = [
@@ -171,6 +201,27 @@ def test_segments_are_tight_ordered_and_stable(spark, medium_dir):
     assert distances.min(axis=1).sum() <= (points**2).to_numpy().sum() / 2
 
 
+def test_planted_segments_are_found_and_thinly_known_operators_left_out(spark):
+    operators = [
+        (f"{segment}-{n}", 300 + 250 * segment + 5 * n, str(3 + 0.8 * segment), 5)
+        for segment in range(3)
+        for n in range(4)
+    ]
+    odd = [
+        ("few", 500, "4", 4),
+        ("unrated", 500, "New", 5),
+        ("free", 0, "4", 5),
+        (None, 500, "4", 5),
+    ]
+    rows = [
+        listing(100 * n + route, name, price, total_ratings=stars, route_number=route)
+        for n, (name, price, stars, routes) in enumerate(operators + odd)
+        for route in range(routes)
+    ]
+    found = operator_segments(normalized(spark, rows)).select("operator_name", "segment")
+    assert dict(found.collect()) == {name: int(name[0]) for name, *_ in operators}
+
+
 def test_three_distinct_points_make_three_segments_however_close(spark):
     points = spark.createDataFrame(
         [(0.0, 0.0)] * 5 + [(1e-6, 0.0), (3.0, 1.0)], "x double, y double"

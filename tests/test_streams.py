@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from peerprice.plans.corrections import ListingStore
+from peerprice.sources.listings import read_listings
 from peerprice.sources.stages import stage_table
 from peerprice.streaming import alerts, benchmark, intake
 from peerprice.streaming.feeds import Feed
@@ -82,7 +83,7 @@ def test_an_export_is_loaded_once_however_late_its_copy_comes(spark, tmp_path):
     (inbox / "4@2025-09-03T11_00_00@other.csv").write_bytes(export(HEADER, record("3")).encode())
     kill_and_resume(start, tables.ledger)
 
-    loaded = tables.listings.read().orderBy("listing_id").collect()
+    loaded = read_listings(spark, tables.listings.path).orderBy("listing_id").collect()
     assert [row.route_number for row in loaded] == [1, 2, 3]
     assert len({row.listing_id for row in loaded}) == 3
     assert (

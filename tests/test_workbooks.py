@@ -8,7 +8,7 @@ from peerprice.plans.ingest import ingest_workbooks
 from peerprice.queries import intake
 from peerprice.sources.inbox import restore_inbox
 from peerprice.sources.schemas import SOURCE_COLUMNS, SOURCE_HEADERS, WORKBOOK_LISTINGS
-from peerprice.sources.workbooks import audit_workbooks
+from peerprice.sources.workbooks import audit_workbooks, decode_workbooks, workbook_listings
 from tests.messy import messy_listings
 from tests.support import (
     DAY,
@@ -136,6 +136,18 @@ def test_plain_files_need_no_id_and_a_rerun_replaces_the_table(spark, tmp_path):
     assert ingest_workbooks(spark, f"{tmp_path}/tuesday.xlsx", str(tmp_path / "out")).count() == 2
 
 
+@pytest.mark.parametrize("addressed", [True, False])
+def test_a_large_workbook_shared_among_tasks_gives_the_same_rows(spark, addressed):
+    rows = [HEADER, *[[n, *TEXTUAL[1:]] if n % 50 else [] for n in range(1000)]]
+    damaged = [*rows[:500], [RawCell("><v>1</broken>")], *rows[500:]]
+    books = [workbook({"Listings": sheet}, addressed=addressed) for sheet in (rows, damaged)]
+    files = frame(spark, [delivery(*book) for book in enumerate(books)], "workbooks")
+    decoded = decode_workbooks(files, bytes_per_part=len(books[0]) // 3)
+    assert decoded.where("report IS NOT NULL AND report.rows > 0 AND file_id = 0").count() >= 3
+    found = workbook_listings(decoded).select("file_id", "row_no", "route_number")
+    assert sorted(found.collect()) == [(0, n + 2, n) for n in range(1000) if n % 50]
+
+
 def test_the_audit_accounts_for_every_file(deliveries):
     unreadable = ("unreadable", None, None, 0, None)
     assert {row[0]: row[1:] for row in audit_workbooks(deliveries).collect()} == {

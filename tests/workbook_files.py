@@ -1,6 +1,7 @@
 """Writes small xlsx files, with a choice of the encodings that senders use."""
 
 import io
+import re
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -15,7 +16,7 @@ class RawCell(str):
 ERROR = RawCell('t="e"><v>#N/A</v>')
 
 
-def workbook(sheets, inline=False):
+def workbook(sheets, inline=False, addressed=True):
     """The bytes of a workbook with the named sheets, each a list of rows. Members are stored last sheet first."""
     shared = []
 
@@ -47,6 +48,7 @@ def workbook(sheets, inline=False):
     )
     for number, (name, rows) in zip(range(len(sheets), 0, -1), sheets.items()):
         data = "".join(row(*entry) for entry in enumerate(rows, 1))
+        data = data if addressed else re.sub(r' r="\w+"', "", data)
         parts[
             f"xl/worksheets/sheet{number}.xml"
         ] = f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>"
