@@ -23,8 +23,10 @@ KEY_SETS = {"route": ("route_number",), "route_date": MARKET, "route_date_produc
 _SHOWN = {"route_number": 5, "departure_date": 5, "departure_time": 10, "is_ac": 5}
 SAMPLE_SIZES = {FOCAL: _SHOWN, COMPETITOR: {**_SHOWN, "is_seater": 5, "is_sleeper": 5}}
 
-# Sketches keep 2 ** 15 hashes, for a standard error of about 0.6 percent.
-_SKETCH_BITS = 15
+# Sketches keep 2 ** 14 hashes, for a standard error of about 0.8 percent. Every input split makes
+# its own, and they are merged in shards first so that no task receives them all.
+_SKETCH_BITS = 14
+_MERGE_SHARDS = 512
 
 
 def side(is_focal: Column) -> Column:
@@ -134,27 +136,37 @@ def key_overlap_report(listings: DataFrame) -> DataFrame:
     )
 
 
+def _sketches(listings: DataFrame) -> DataFrame:
+    """One row: each side's row count, and its theta sketch of each of the `KEY_SETS`."""
+    sides = {"focal": F.col("is_focal"), "comp": ~F.col("is_focal")}
+    partial, merged = [], []
+    for prefix, is_side in sides.items():
+        partial.append(F.count_if(is_side).alias(f"{prefix}_rows"))
+        merged.append(F.coalesce(F.sum(f"{prefix}_rows"), F.lit(0)).alias(f"{prefix}_rows"))
+        for key_set, keys in KEY_SETS.items():
+            name = f"{prefix}_{key_set}"
+            # The hash skips nulls, so which of the keys are null is hashed as well.
+            key = F.xxhash64(*keys, *[F.col(each).isNull() for each in keys])
+            partial.append(F.theta_sketch_agg(F.when(is_side, key), _SKETCH_BITS).alias(name))
+            merged.append(F.theta_union_agg(name, _SKETCH_BITS).alias(name))
+    shards = listings.withColumn("shard", F.spark_partition_id() % _MERGE_SHARDS)
+    return shards.groupBy("shard").agg(*partial).agg(*merged)
+
+
 def approx_key_overlap(listings: DataFrame) -> DataFrame:
-    """Estimates of each side's distinct keys and of the shared ones, from one pass of theta sketches."""
-    is_focal = F.col("is_focal")
-    estimates = []
-    for name, keys in KEY_SETS.items():
-        key = F.xxhash64(*keys, *[F.col(each).isNull() for each in keys])
-        own, other = (
-            F.theta_sketch_agg(F.when(rows, key), _SKETCH_BITS) for rows in (is_focal, ~is_focal)
-        )
+    """Estimates of each side's distinct keys and of the shared ones, from one pass."""
+
+    def estimate(key_set: str) -> Column:
+        own, other = F.col(f"focal_{key_set}"), F.col(f"comp_{key_set}")
         focal_keys, comp_keys = F.theta_sketch_estimate(own), F.theta_sketch_estimate(other)
-        shared = F.least(
-            F.theta_sketch_estimate(F.theta_intersection(own, other)), focal_keys, comp_keys
-        )
-        estimates.append(
-            F.struct(
-                F.lit(name).alias("key_set"),
-                F.count_if(is_focal).alias("focal_rows"),
-                F.count_if(~is_focal).alias("comp_rows"),
-                focal_keys.alias("focal_keys"),
-                comp_keys.alias("comp_keys"),
-                shared.alias("shared_keys"),
-            )
+        shared = F.theta_sketch_estimate(F.theta_intersection(own, other))
+        return F.struct(
+            F.lit(key_set).alias("key_set"),
+            "focal_rows",
+            "comp_rows",
+            focal_keys.alias("focal_keys"),
+            comp_keys.alias("comp_keys"),
+            F.least(shared, focal_keys, comp_keys).alias("shared_keys"),
         )
-    return listings.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
+
+    return _sketches(listings).select(F.inline(F.array(*map(estimate, KEY_SETS))))

@@ -88,11 +88,11 @@ def operator_spellings(raw: DataFrame, focal: str = Settings.focal) -> DataFrame
         raw.where(present("operator_name"))
         .groupBy("operator_name")
         .agg(F.count("*").alias("row_count"))
+        .withColumn("folded_name", fold_name(F.col("operator_name")))
     )
-    spellings = spellings.withColumn("folded_name", fold_name(F.col("operator_name")))
+    commonest_first = F.struct(-F.col("row_count"), "operator_name")
     names = spellings.groupBy("folded_name").agg(
-        F.min_by("operator_name", F.struct(-F.col("row_count"), "operator_name"))
-        .alias("main_spelling"),
+        F.min_by("operator_name", commonest_first).alias("main_spelling"),
         F.count("*").alias("spellings"),
     )
     is_missed = (F.col("folded_name") == fold_name(F.lit(focal))) & ~is_operator(focal)
