@@ -12,7 +12,7 @@ from peerprice.operators.flags import flag_listings
 from peerprice.operators.normalize import normalize_listings, parsed_fields
 from peerprice.operators.relational import present
 from peerprice.operators.reports import flag_stats
-from peerprice.sources.schemas import INDICATOR_COLUMNS
+from peerprice.schemas import INDICATOR_COLUMNS
 from peerprice.workspace import materialize
 
 _CLOCK = r"^ *([0-9]{1,2}):([0-5][0-9])(?::([0-5][0-9]))? *([AP]M)? *\z"

@@ -14,7 +14,7 @@ from peerprice.operators.context import attach_context, focal_context, mark_top_
 from peerprice.operators.offers import focal_and_offers
 from peerprice.operators.peers import pool_stats, summarize
 from peerprice.operators.relational import all_of, select_output
-from peerprice.sources.schemas import FLAGS
+from peerprice.schemas import FLAGS
 from peerprice.workspace import materialize
 
 

@@ -12,7 +12,7 @@ from peerprice.functions.numeric import clamp, round_scaled
 from peerprice.keys import BLOCK, PROFILE
 from peerprice.operators.offers import best_offers, split_focal
 from peerprice.operators.relational import ROWS_PER_SALT, all_of, block_join, hot_keys, salt_sides
-from peerprice.sources.schemas import COMPARABLES
+from peerprice.schemas import COMPARABLES
 
 _SHORT_NAMES = {"search_rank": "rank", "operator_name": "operator"}
 _OUTERMOST_CELL = 1e15

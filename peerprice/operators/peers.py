@@ -12,7 +12,7 @@ from peerprice.functions.numeric import divide, exact_mean, round_scaled
 from peerprice.keys import BLOCK, MARKET, POOL
 from peerprice.operators.matching import band_join, profiles, project_side
 from peerprice.operators.relational import block_join, present
-from peerprice.sources.schemas import SUMMARY
+from peerprice.schemas import SUMMARY
 
 
 def peer_stats(

@@ -20,8 +20,8 @@ from peerprice.operators.offers import split_focal
 from peerprice.operators.peers import peer_stats, summarize
 from peerprice.operators.relational import block_join
 from peerprice.plans.stages import flag_totals
+from peerprice.schemas import LISTING_CHANGES
 from peerprice.sources.listings import listing_table, read_changes, read_listings
-from peerprice.sources.schemas import LISTING_CHANGES
 from peerprice.sources.stages import stage_table, write_stage
 from peerprice.sources.tables import Table, no_rows
 from peerprice.workspace import materialize

@@ -9,13 +9,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerprice import files
 from peerprice.config import Settings
 from peerprice.operators.briefs import TextFunction
 from peerprice.operators.relational import block_join, stack
 from peerprice.plans.ingest import ingest_workbooks
 from peerprice.plans.stages import run_brief_stage, run_flagging_stage, run_similarity_stage
 from peerprice.prose import draft_brief
-from peerprice.sources import files
 from peerprice.sources.listings import listing_table
 from peerprice.sources.stages import STAGE_SCHEMAS, read_stage, stage_table
 

@@ -14,8 +14,8 @@ from peerprice.config import Settings
 from peerprice.operators.flags import flag_listings
 from peerprice.operators.normalize import normalize_listings
 from peerprice.operators.relational import one_row
+from peerprice.schemas import DATE, FLAGS, schema
 from peerprice.sources.listings import read_listings
-from peerprice.sources.schemas import DATE, FLAGS, schema
 from peerprice.sources.tables import Table, write_table
 
 log = logging.getLogger(__name__)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerprice.diagnostics.quality import with_problems
+from peerprice.files import replacing
+from peerprice.schemas import EXPORT_LISTINGS, WORKBOOK_LISTINGS
 from peerprice.sources import exports, workbooks
-from peerprice.sources.files import replacing
 from peerprice.sources.inbox import read_inbox
 from peerprice.sources.listings import read_listings
-from peerprice.sources.schemas import EXPORT_LISTINGS, WORKBOOK_LISTINGS
 from peerprice.sources.tables import Table, write_table
 from peerprice.workspace import materialize
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerprice import files
 from peerprice.config import Settings
 from peerprice.operators.briefs import TextFunction, brief_requests, flag_digest, generate_briefs
 from peerprice.operators.flags import flag_prices
@@ -16,7 +17,6 @@ from peerprice.operators.peers import peer_stats, summarize
 from peerprice.operators.relational import spread
 from peerprice.operators.reports import flag_breakdown, flag_stats
 from peerprice.prose import draft_brief
-from peerprice.sources import files
 from peerprice.sources.handoff import write_brief, write_csv
 from peerprice.sources.listings import read_listings
 from peerprice.sources.stages import read_stage, stage_table, write_stage

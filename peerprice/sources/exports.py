@@ -14,7 +14,7 @@ from peerprice.functions.dates import delivered_date
 from peerprice.functions.parsing import whole_number
 from peerprice.operators.relational import block_join, where_parsed
 from peerprice.operators.sequences import running_totals
-from peerprice.sources.schemas import EXPORT_LISTINGS, SOURCE_COLUMNS, SOURCE_HEADERS
+from peerprice.schemas import EXPORT_LISTINGS, SOURCE_COLUMNS, SOURCE_HEADERS
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\n]*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerprice.sources.files import replacing
+from peerprice.files import replacing
 from peerprice.sources.stages import STAGE_SCHEMAS
 
 # With a fixed line separator, line breaks inside quoted fields are left as they are.

@@ -14,9 +14,9 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerprice import files
 from peerprice.operators.relational import spread
-from peerprice.sources import files
-from peerprice.sources.schemas import require_columns
+from peerprice.schemas import require_columns
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 

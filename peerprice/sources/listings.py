@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from peerprice.files import is_folder
 from peerprice.functions.dates import delivered_date, serial_to_date
 from peerprice.functions.parsing import clock_text, whole_number
 from peerprice.operators.sequences import running_totals
-from peerprice.sources.files import is_folder
-from peerprice.sources.schemas import (
+from peerprice.schemas import (
     FARE_TIERS,
-    LISTING_CHANGES,
     LISTINGS,
+    LISTING_CHANGES,
     SOURCE_COLUMNS,
     SOURCE_HEADERS,
     require_columns,

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from peerprice import schemas
 from peerprice.keys import MARKET
-from peerprice.sources import schemas
 from peerprice.sources.tables import Table
 
 STAGE_SCHEMAS = {

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from peerprice import files
 from peerprice.operators.relational import block_join, stack
-from peerprice.sources import files
-from peerprice.sources.schemas import BIGINT, BOOLEAN, schema
+from peerprice.schemas import BIGINT, BOOLEAN, schema
 
 
 class MissingTableError(FileNotFoundError):

@@ -14,8 +14,7 @@ from peerprice.functions.dates import delivered_date, fraction_to_time, serial_t
 from peerprice.functions.parsing import coerce_numeric, indicator, whole_number
 from peerprice.operators.relational import block_join, spread
 from peerprice.operators.sequences import running_totals
-from peerprice.sources import xlsx
-from peerprice.sources.schemas import (
+from peerprice.schemas import (
     BIGINT,
     INDICATOR_COLUMNS,
     INT,
@@ -25,6 +24,7 @@ from peerprice.sources.schemas import (
     STRING,
     schema,
 )
+from peerprice.sources import xlsx
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)

@@ -13,7 +13,7 @@ from peerprice.keys import DEPARTURE, SEARCH
 from peerprice.operators.matching import band_join
 from peerprice.operators.offers import split_focal
 from peerprice.operators.relational import block_join, first_per_group, present, where_parsed
-from peerprice.sources.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, schema
+from peerprice.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, schema
 from peerprice.sources.tables import Table
 from peerprice.streaming.benchmark import listing_stream
 from peerprice.streaming.feeds import Feed, look_back

@@ -18,7 +18,7 @@ from peerprice.operators.offers import (
     split_focal,
 )
 from peerprice.operators.relational import first_per_group, present
-from peerprice.sources.schemas import BIGINT, DATE, DOUBLE, INT, LISTINGS, STRING, TIMESTAMP, schema
+from peerprice.schemas import BIGINT, DATE, DOUBLE, INT, LISTINGS, STRING, TIMESTAMP, schema
 from peerprice.sources.stages import stage_table
 from peerprice.sources.tables import Table
 from peerprice.streaming.feeds import Feed, look_back

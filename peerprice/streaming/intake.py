@@ -10,9 +10,7 @@ from peerprice.config import Settings
 from peerprice.operators.normalize import is_operator
 from peerprice.operators.relational import stack
 from peerprice.plans.corrections import ListingStore
-from peerprice.sources.exports import export_listings, export_records, is_accepted, rejected_records
-from peerprice.sources.inbox import BINARY_FILES, describe_files
-from peerprice.sources.schemas import (
+from peerprice.schemas import (
     BIGINT,
     EXPORT_LISTINGS,
     INT,
@@ -21,6 +19,8 @@ from peerprice.sources.schemas import (
     TIMESTAMP,
     schema,
 )
+from peerprice.sources.exports import export_listings, export_records, is_accepted, rejected_records
+from peerprice.sources.inbox import BINARY_FILES, describe_files
 from peerprice.sources.tables import Table
 from peerprice.streaming.feeds import Feed
 from peerprice.workspace import materialize

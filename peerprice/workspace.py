@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerprice.sources import files
+from peerprice import files
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
 

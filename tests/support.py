@@ -12,9 +12,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType
 
+from peerprice import schemas
 from peerprice.operators.normalize import normalize_listings
 from peerprice.queries.definitions import definition
-from peerprice.sources import schemas
 
 DAY = dt.date(2025, 9, 5)
 NOON = dt.datetime(2025, 9, 1, 12)

@@ -1,7 +1,6 @@
 """CSV intake, checked against Python's csv module. The broken records are made up for the tests."""
 
 import csv
-import io
 from collections import Counter
 
 from hypothesis import given, settings
@@ -9,46 +8,12 @@ from hypothesis import strategies as st
 
 from peerprice.plans.ingest import ingest_csv_exports
 from peerprice.queries import diagnosis, intake, streams
+from peerprice.schemas import EXPORT_LISTINGS, SOURCE_COLUMNS
 from peerprice.sources.exports import export_records
 from peerprice.sources.inbox import restore_inbox
-from peerprice.sources.schemas import EXPORT_LISTINGS, SOURCE_COLUMNS, SOURCE_HEADERS
+from tests.export_files import HEADER, export, parse, record
 from tests.support import DAY, assert_same_rows, delivery, frame, read_rows, records, write_tables
 
-HEADER = list(SOURCE_HEADERS)
-
-
-def record(route="7", date="2025-09-05", operator="Alder", bus="AC"):
-    return [
-        route,
-        date,
-        " 21:45 ",
-        operator,
-        bus,
-        "3/9",
-        "1.0",
-        "",
-        "1.0",
-        "518.5",
-        "4.4",
-        "120",
-        "450",
-        "8",
-        "40",
-    ]
-
-
-def export(*rows, **dialect):
-    text = io.StringIO()
-    csv.writer(text, **dialect).writerows(rows)
-    return text.getvalue()
-
-
-def parse(content):
-    """The records of a file that are neither blank nor a header."""
-    rows = csv.reader(io.StringIO((content or "").removeprefix("\ufeff"), newline=""))
-    return [row for row in rows if row and row != HEADER]
-
-
 FILES = {
     1: "\ufeff"
     + export(

@@ -11,7 +11,7 @@ from peerprice.plans import corrections, history, ingest
 from peerprice.plans.daily import output_counts, run_daily
 from peerprice.plans.reports import diagnose_match_funnel
 from peerprice.queries import analysis, intake
-from peerprice.sources.schemas import SchemaError
+from peerprice.schemas import SchemaError
 from peerprice.sources.stages import read_stage
 from tests.messy import messy_listings
 from tests.support import (

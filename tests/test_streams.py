@@ -8,9 +8,9 @@ from peerprice.sources.listings import read_listings
 from peerprice.sources.stages import stage_table
 from peerprice.streaming import alerts, benchmark, intake
 from peerprice.streaming.feeds import Feed
+from tests.export_files import HEADER, export, record
 from tests.messy import messy_changes, messy_listings
 from tests.support import assert_same_rows, expected, frame, stop_at_write, write_rows
-from tests.test_exports import HEADER, export, record
 
 # Each job on listings, and the table that it keeps.
 JOBS = {

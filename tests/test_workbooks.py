@@ -6,8 +6,8 @@ import pytest
 
 from peerprice.plans.ingest import ingest_workbooks
 from peerprice.queries import intake
+from peerprice.schemas import SOURCE_COLUMNS, SOURCE_HEADERS, WORKBOOK_LISTINGS
 from peerprice.sources.inbox import restore_inbox
-from peerprice.sources.schemas import SOURCE_COLUMNS, SOURCE_HEADERS, WORKBOOK_LISTINGS
 from peerprice.sources.workbooks import audit_workbooks, decode_workbooks, workbook_listings
 from tests.messy import messy_listings
 from tests.support import (
