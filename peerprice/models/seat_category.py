@@ -22,7 +22,7 @@ def _with_features(texts: DataFrame) -> DataFrame:
     """Hash the words of `bus_type` and their pairs, which tell a 'semi sleeper' from a 'sleeper'."""
     folded = F.lower(F.upper(F.coalesce("bus_type", F.lit(""))))
     pairs = F.transform(
-        "words", lambda word, index: F.concat_ws(" ", word, F.get("words", index + 1), F.lit(""))
+        "words", lambda word, at: F.concat(word, F.lit(" "), F.get("words", at + 1))
     )
     terms = texts.withColumn(
         "words", F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{M}]+|[0-9]+"), 0)
@@ -30,7 +30,7 @@ def _with_features(texts: DataFrame) -> DataFrame:
     hashing = HashingTF(
         inputCol="terms", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True
     )
-    return hashing.transform(terms.withColumn("terms", F.concat("words", pairs)))
+    return hashing.transform(terms.withColumn("terms", F.concat("words", F.array_compact(pairs))))
 
 
 def _accuracy(predictions: DataFrame) -> DataFrame:

@@ -19,6 +19,9 @@ _AXES = {"x": "price_index", "y": "rating"}
 _CELLS_PER_DEVIATION, _MOST_CELLS = 16, 20_000
 _STARTS, _MOST_STEPS = 30, 100
 
+# A point this close to its rounded centre, in squared distance, lies on it.
+_ROUNDING_NOISE = 1e-22
+
 
 def operator_profiles(
     listings: DataFrame, rules: MatchRules = MatchRules(), min_offers: int = 5
@@ -103,7 +106,7 @@ def k_means(points: DataFrame, k: int) -> DataFrame:
         segments = placed.collect()
         moved = [(segment.x, segment.y) for segment in segments]
         furthest = max(segment.furthest for segment in segments)
-        if len(moved) < k and furthest.distance > 1e-22:
+        if len(moved) < k and furthest.distance > _ROUNDING_NOISE:
             moved.append((furthest.x, furthest.y))
         if sorted(moved) == centres:
             break

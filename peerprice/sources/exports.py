@@ -16,6 +16,8 @@ from peerprice.operators.relational import block_join, where_parsed
 from peerprice.operators.sequences import running_totals
 from peerprice.schemas import EXPORT_LISTINGS, SOURCE_COLUMNS, SOURCE_HEADERS
 
+# A field is an optional quoted part, which may hold anything, and then plain text. A record is its
+# fields up to the end of the line, after the byte order mark that the file may begin with.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\n]*+'
 _RECORD = rf"(?:\A\x{{FEFF}})?+({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
 _RECORD_SCHEMA = ", ".join(f"{name} string" for name in (*SOURCE_COLUMNS, "malformed"))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from peerprice.analytics.timelines import price_jumps, price_sightings
 from peerprice.config import Settings
 from peerprice.functions.rules import is_clear_gap
-from peerprice.keys import DEPARTURE, SEARCH
+from peerprice.keys import DEPARTURE, PROFILE, SEARCH
 from peerprice.operators.matching import band_join
 from peerprice.operators.offers import split_focal
 from peerprice.operators.relational import block_join, first_per_group, present, where_parsed
@@ -68,6 +68,7 @@ def stream_price_jumps(
         history = look_back(seen.read_before(number + 1), touched, DEPARTURE)
         # All unaffected sightings of a departure form one group, of which only the latest is needed.
         grouped = history.withColumn("moment", F.when(is_affected, F.col("extracted_at")))
+        # Among equal times the lowest id wins, which is the greatest once its bits are inverted.
         latest_first_seen = F.struct("extracted_at", F.bitwise_not("listing_id"))
         moments = first_per_group(grouped, (*DEPARTURE, "moment"), latest_first_seen, last=True)
         outdated = block_join(
@@ -83,46 +84,46 @@ def undercuts_table(spark: SparkSession, output: str) -> Table:
     return Table(spark, f"{output}/undercuts", UNDERCUTS)
 
 
+def new_undercuts(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """The pairs of a focal row and a clearly cheaper peer in its search, of which a row `is_new`.
+
+    Repeated focal rows are compared once, and only the pairs that raise an alert are expanded again.
+    """
+    alike = (*PROFILE, "extracted_at", "price", "is_new")
+    focal, rivals = split_focal(rows)
+    buses = focal.select(*alike).distinct()
+    saving = F.col("price") - F.col("comp_price")
+    undercuts = (
+        band_join(buses, rivals, settings.match.tolerances, (*SEARCH, "product"))
+        .where(F.col("is_new") | F.col("comp_is_new"))
+        .where(is_clear_gap(saving, F.col("comp_price"), settings.flag))
+    )
+    return block_join(focal, undercuts, alike).withColumnRenamed("price", "focal_price")
+
+
 def stream_undercut_alerts(
     spark: SparkSession, feed: Feed, output: str, settings: Settings = Settings()
 ) -> StreamingQuery:
-    """Append an alert for each comparable competitor that is clearly cheaper than a focal bus in its search.
+    """Append an alert for each peer that is clearly cheaper than a focal bus in the same search.
 
-    A pair is reported by the batch that brings the later of its two rows: new focal rows meet all
-    competitors seen, and new competitors meet the earlier focal rows.
+    A batch is joined with the stored rows of its searches, so a pair is reported by the batch that
+    brings the later of its two rows.
     """
     is_rival = (F.col("reviews") >= settings.match.min_reviews) & (F.col("price") > 0)
-    searched = listing_stream(spark, feed, settings).where(present(*SEARCH))
-    rows = where_parsed(searched, present("price") & (F.col("is_focal") | is_rival)).select(
-        *SEARCH,
-        "listing_id",
-        "is_focal",
-        "operator_name",
-        "product",
-        "dep_min",
-        "duration",
-        "rating",
-        "price",
+    rows = (
+        listing_stream(spark, feed, settings)
+        .where(present(*SEARCH))
+        .transform(where_parsed, present("price") & (F.col("is_focal") | is_rival))
+        .select("listing_id", "is_focal", "operator_name", *PROFILE, "extracted_at", "price")
     )
     seen = Table(spark, f"{output}/searches_seen", rows.schema, partition_by=("departure_date",))
     alerts = undercuts_table(spark, output)
 
-    def undercuts(focal: DataFrame, competitors: DataFrame) -> DataFrame:
-        pairs = band_join(focal, competitors, settings.match.tolerances, (*SEARCH, "product"))
-        cheaper = pairs.where(
-            is_clear_gap(F.col("price") - F.col("comp_price"), F.col("comp_price"), settings.flag)
-        )
-        return cheaper.withColumnRenamed("price", "focal_price")
-
     def take_in(batch: DataFrame, number: int) -> None:
-        arrived = seen.revise(batch, number=number)
+        arrived = seen.revise(batch, number=number).withColumn("is_new", F.lit(True))
         searches = materialize(arrived.select(*SEARCH).distinct(), "searches")
-        new_focal, new_rivals = split_focal(arrived)
-        old_focal, old_rivals = split_focal(look_back(seen.read_before(number), searches, SEARCH))
-        found = (
-            undercuts(new_focal, new_rivals.unionByName(old_rivals))
-            .unionByName(undercuts(old_focal, new_rivals))
-        )
-        alerts.revise(found, number=number)
+        earlier = look_back(seen.read_before(number), searches, SEARCH)
+        together = arrived.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        alerts.revise(new_undercuts(together, settings), number=number)
 
     return feed.maintain(alerts, rows, take_in)

@@ -9,6 +9,7 @@ from peerprice.diagnostics import funnel
 from peerprice.operators.flags import flag_listings
 from peerprice.operators.matching import match_comparables
 from peerprice.operators.normalize import normalize_listings
+from peerprice.streaming.alerts import new_undercuts
 from peerprice.workspace import materialize
 from tests.support import by_id, frame, listing
 
@@ -68,3 +69,14 @@ def test_price_periods_span_many_minutes(listings):
 def test_all_snapshots_form_one_competitive_set(listings):
     sets = tally(competitive_sets(listings), "set_id", "focal_members", "comp_members")
     assert sets == [(0, SEARCHES, 2, SEARCHES + 2)]
+
+
+def test_a_search_that_is_repeated_throughout_alerts_only_on_its_one_cheap_row(listings):
+    repeated = listings.withColumns(
+        {
+            "extracted_at": F.lit("2025-09-01").cast("timestamp_ntz"),
+            "price": F.when(F.col("listing_id") == 1, 400.0).otherwise(900.0),
+            "is_new": F.lit(True),
+        }
+    )
+    assert tally(new_undercuts(repeated), "comp_listing_id") == [(1, SEARCHES)]
