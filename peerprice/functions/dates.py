@@ -34,6 +34,11 @@ def _shape(date_format: str) -> str:
     )
 
 
+def date_literal(day: dt.date | str) -> Column:
+    """A constant date. Unlike `lit`, this also takes placeholder dates such as 0001-01-01."""
+    return F.lit(str(day)).cast("date")
+
+
 def coerce_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
     """A real calendar date spelled in one of `formats`, else null."""
     attempts = [F.try_to_date(F.when(text.rlike(_shape(each)), text), each) for each in formats]

@@ -27,6 +27,9 @@ LEVELS = (("route_number",), ("operator_name",), ("route_number", "operator_name
 # A group's level is pulled towards zero as if it had this many more rows with nothing to explain.
 _SHRINKAGE = 2
 
+# Prices are held within this factor of the median, so that a mistyped one cannot bend the fit.
+_LOG_PRICE_REACH = math.log(50)
+
 
 def _features() -> Column:
     angle = F.col("dep_min") * (2 * math.pi / MINUTES_PER_DAY)
@@ -104,15 +107,17 @@ def fair_prices(
     tables, so the model grows with the routes and operators. With nothing to learn from, it is null.
     """
     rows = materialize(_examples(listings, split, rules), "features")
-    training = rows.where(present("label"))
-    seen = exact_quantiles(training, [], "price", {"low": 0.0, "median": 0.5, "high": 1.0}).first()
+    labelled = present("label")
+    (median,) = exact_quantiles(rows.where(labelled), [], "price", {"median": 0.5}).first()
 
     fair_price = F.lit(None).cast("double")
-    if seen.median is not None:
-        rows = rows.withColumn("score", fit_linear(training, "gaussian"))
+    if median is not None:
+        plausible = math.log(median) - _LOG_PRICE_REACH, math.log(median) + _LOG_PRICE_REACH
+        rows = rows.withColumn("label", clamp(F.col("label"), *plausible))
+        rows = rows.withColumn("score", fit_linear(rows.where(labelled), "gaussian"))
         for keys in LEVELS:
             rows = _add_level(rows, keys)
-        fair_price = clamp(F.exp("score"), seen.low, seen.high)
+        fair_price = F.exp(clamp(F.col("score"), *plausible))
     later = rows.where(F.col("is_later"))
     predictions = later.select("listing_id", "is_focal", "price", fair_price.alias("fair_price"))
-    return Evaluation(predictions, partial(_errors, baseline=seen.median))
+    return Evaluation(predictions, partial(_errors, baseline=median))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from peerprice.analytics.timelines import price_periods, with_run_date
 from peerprice.config import Settings
+from peerprice.functions.dates import date_literal
 from peerprice.operators.flags import flag_listings
 from peerprice.operators.normalize import normalize_listings
 from peerprice.operators.relational import one_row
@@ -55,16 +56,14 @@ def backfill_daily_runs(
         .distinct()
         .join(history.revised_keys(), "run_date", "left_anti")
     )
-    days = sorted({*redo, *(row.run_date for row in missing.collect())})
+    missing_days = [day for (day,) in missing.select(F.col("run_date").cast("string")).collect()]
+    days = sorted({*missing_days, *map(str, redo)})
     for start in range(0, len(days), days_per_step):
-        step = days[start : start + days_per_step]
-        log.info("judging %d day(s) from %s to %s", len(step), step[0], step[-1])
-        flags = flag_listings(
-            listings.where(F.col("run_date").isin(step)), settings, by=["run_date"]
-        )
-        history.revise(
-            flags, cleared=one_row(spark).select(F.explode(F.lit(step)).alias("run_date"))
-        )
+        step = [date_literal(day) for day in days[start : start + days_per_step]]
+        log.info("judging %d day(s) from %s on", len(step), days[start])
+        rows = listings.where(F.col("run_date").isin(step))
+        judged = one_row(spark).select(F.explode(F.array(*step)).alias("run_date"))
+        history.revise(flag_listings(rows, settings, by=["run_date"]), cleared=judged)
     return history.read_or_empty()
 
 

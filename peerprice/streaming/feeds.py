@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from peerprice.functions.dates import date_literal
 from peerprice.operators.relational import block_join
 from peerprice.session import apply_defaults
 from peerprice.sources.inbox import restore_inbox
@@ -101,9 +102,9 @@ def look_back(history: DataFrame, touched: DataFrame, keys: Sequence[str]) -> Da
 
     Only the date partitions of these keys are read.
     """
-    dates = [row.departure_date for row in touched.select("departure_date").distinct().collect()]
     date = F.col("departure_date")
-    on_dates = history.where(
-        date.isin([day for day in dates if day]) | (date.isNull() & F.lit(None in dates))
-    )
-    return block_join(on_dates, touched, keys)
+    days = [day for (day,) in touched.select(date.cast("string")).distinct().collect()]
+    wanted = date.isin([date_literal(day) for day in days if day])
+    if None in days:
+        wanted |= date.isNull()
+    return block_join(history.where(wanted), touched, keys)

@@ -12,7 +12,7 @@ _VALUES = {
     "route_number": ([9001, 9001, 9002], [None, 0, -4, 2**40]),
     "departure_date": (
         [dt.date(2025, 9, 5), dt.date(2025, 9, 6)],
-        [None, dt.date(1970, 1, 1), dt.date(2025, 9, 23)],
+        [None, dt.date.min, dt.date(1970, 1, 1), dt.date(2025, 9, 23)],
     ),
     "departure_time": (
         [
@@ -116,6 +116,7 @@ _VALUES = {
         ],
         [
             None,
+            dt.datetime.min,
             _START + dt.timedelta(days=1, microseconds=1),
             _START + dt.timedelta(hours=6, minutes=2),
         ],
