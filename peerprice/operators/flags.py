@@ -25,17 +25,15 @@ def judge(rows: DataFrame, rules: FlagRules = FlagRules()) -> DataFrame:
     has_peers = ~R.no_comparables(F.col("peer_median"), F.col("pool_size"))
     above, below = R.dynamic_thresholds(F.col("load_factor"), F.col("is_top_rank"), rules)
     breached = F.when(direction == R.TOO_HIGH, upper).when(direction == R.TOO_LOW, lower)
+    unflagged = F.when(has_peers, R.OK).otherwise(R.NO_COMPARABLES)
+    thresholds = {"upper_pct": F.when(has_peers, above), "lower_pct": F.when(has_peers, below)}
     verdict = {
-        "flag": F.when(direction.isNotNull(), R.FLAGGED)
-        .when(has_peers, R.OK)
-        .otherwise(R.NO_COMPARABLES),
+        "flag": F.when(direction.isNotNull(), R.FLAGGED).otherwise(unflagged),
         "severity": R.flag_severity(pct, breached, rules),
         "confidence": F.when(has_peers, R.pool_confidence(F.col("pool_size"), rules)),
     }
     return (
-        rows.withColumns(
-            {"upper_pct": F.when(has_peers, above), "lower_pct": F.when(has_peers, below)}
-        )
+        rows.withColumns(thresholds)
         .withColumn("direction", R.flag_direction(pct, F.col("price_diff"), upper, lower, rules))
         .withColumns(verdict)
     )

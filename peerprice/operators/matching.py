@@ -11,10 +11,12 @@ from peerprice.config import MatchRules, Tolerance
 from peerprice.functions.numeric import clamp, round_scaled
 from peerprice.keys import BLOCK, PROFILE
 from peerprice.operators.offers import best_offers, split_focal
-from peerprice.operators.relational import ROWS_PER_SALT, all_of, block_join, hot_keys, salt_sides
+from peerprice.operators.relational import all_of, block_join, hot_keys, salt_sides
 from peerprice.schemas import COMPARABLES
 
 _SHORT_NAMES = {"search_rank": "rank", "operator_name": "operator"}
+
+# Absurd values all share the cell at either end, so that a cell number always fits in a bigint.
 _OUTERMOST_CELL = 1e15
 
 
@@ -95,14 +97,14 @@ def band_join(
 
 
 def salted_band_join(
-    rows: DataFrame,
-    offers: DataFrame,
-    tolerances: Sequence[Tolerance],
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows: DataFrame, offers: DataFrame, tolerances: Sequence[Tolerance]
 ) -> DataFrame:
-    """A `band_join` of single listings, in which a block with many of them is shared among tasks."""
-    rows, offers = salt_sides(rows, offers, hot_keys(rows, BLOCK, rows_per_salt), "listing_id")
-    return band_join(rows, offers, tolerances, (*BLOCK, "salt")).drop("salt")
+    """A `band_join` of single listings, in which a block with many of them is shared among tasks.
+
+    Listings are wide and many, so the grid has one axis: each is shuffled twice, not four times.
+    """
+    rows, offers = salt_sides(rows, offers, hot_keys(rows, BLOCK), "listing_id")
+    return band_join(rows, offers, tolerances, (*BLOCK, "salt"), axes=1).drop("salt")
 
 
 def comparable_pairs(

@@ -67,6 +67,11 @@ def merge_changes(spark: SparkSession, changes_path: str, store_root: str) -> Da
     return store.listings.read()
 
 
+def _every_version(current: DataFrame, table: Table) -> DataFrame:
+    """All rows that a listing table has held, so also those that merged changes have replaced."""
+    return table.read_before(0).unionByName(table.revision_rows()) if table.revisions() else current
+
+
 def refresh_flags(
     spark: SparkSession,
     listings_path: str,
@@ -78,6 +83,7 @@ def refresh_flags(
 
     Only markets that a change touches are matched and judged again, and only their rows are written.
     They are computed from the inputs alone, so the refresh can be repeated, also after a stop.
+    It makes no difference whether the changes have been merged into the listings yet.
     """
     comparables, summary, flags = (
         stage_table(spark, output, name) for name in ("comparables", "summary", "flags")
@@ -85,7 +91,8 @@ def refresh_flags(
     for table in (comparables, summary, flags):
         table.require()
     raw, changes = read_listings(spark, listings_path), read_changes(spark, changes_path)
-    markets = materialize(touched_markets(raw, changes), "markets")
+    versions = _every_version(raw, listing_table(spark, listings_path))
+    markets = materialize(touched_markets(versions, changes), "markets")
     current = apply_changes(block_join(raw, markets, MARKET, "left_semi"), changes)
     listings = materialize(normalize_listings(current, settings.focal), "touched")
     focal, _ = split_focal(listings)

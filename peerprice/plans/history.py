@@ -54,7 +54,7 @@ def backfill_daily_runs(
     missing = (
         listings.select("run_date")
         .distinct()
-        .join(history.revised_keys(), "run_date", "left_anti")
+        .join(history.revision_rows().select("run_date").distinct(), "run_date", "left_anti")
     )
     missing_days = [day for (day,) in missing.select(F.col("run_date").cast("string")).collect()]
     days = sorted({*missing_days, *map(str, redo)})

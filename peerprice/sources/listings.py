@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from peerprice.files import is_folder
 from peerprice.functions.dates import delivered_date, serial_to_date
 from peerprice.functions.parsing import clock_text, whole_number
 from peerprice.operators.sequences import running_totals
@@ -73,7 +72,7 @@ def read_listings(spark: SparkSession, path: str, format: str = "parquet") -> Da
     read with its revisions.
     """
     table = listing_table(spark, path)
-    if is_folder(spark, path) and table.revisions():
+    if table.revisions():
         return table.read()
     found = spark.read.load(path, format, **(_CSV_OPTIONS if format == "csv" else {}))
     found = found.toDF(*[SOURCE_HEADERS.get(name, name) for name in found.columns])

@@ -123,16 +123,18 @@ class Table:
             )
         return self._live(rows)
 
-    def revised_keys(self) -> DataFrame:
-        """Every key that a revision has written or cleared."""
+    def revision_rows(self) -> DataFrame:
+        """Every row that a revision has written, superseded or not, and a row for each cleared key."""
         numbers = self.revisions()
         rows = self._scan_revisions(numbers) if numbers else no_rows(self.spark, self.schema)
-        return rows.select(*self.keys).distinct()
+        return rows.select(*self.schema.names)
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}/revision={number}"
 
     def _numbers(self, kind: str) -> list[int]:
+        if not files.is_folder(self.spark, self.path):
+            return []
         names = files.complete_folders(self.spark, f"{self.path}/{kind}")
         return sorted(int(name.removeprefix("revision=")) for name in names)
 

@@ -140,6 +140,18 @@ def test_a_refresh_rewrites_only_touched_markets_and_can_be_repeated(spark, tmp_
     assert set(rewritten.collect()) == {(1, DAY), (2, DAY), (2, next_day), (None, DAY)}
 
 
+def test_a_refresh_finds_the_old_market_of_a_change_that_is_already_merged(spark, tmp_path):
+    rows = [listing(1, "Focal", 900), listing(2)]
+    changes = [change(1, "update", 0, listing(2, route_number=5))]
+    feed = write_rows(tmp_path / "changes.parquet", changes, "listing_changes")
+    store, output = corrections.ListingStore(spark, str(tmp_path / "store")), str(tmp_path / "out")
+    store.load(frame(spark, rows))
+    run_daily(spark, store.listings.path, output, AS_OF, until="flagging")
+    store.merge(frame(spark, changes, "listing_changes"))
+    refreshed = corrections.refresh_flags(spark, store.listings.path, feed, output)
+    assert refreshed.select("listing_id", "flag").collect() == [(1, "NO COMPARABLES")]
+
+
 @pytest.fixture(scope="module")
 def changed_flags(messy_dir):
     return expected("flagging_stage", listings=expected("apply_listing_changes", messy_dir))
