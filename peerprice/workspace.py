@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -29,13 +29,22 @@ def _shared_root(spark: SparkSession) -> str:
     )
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder under `spark.checkpoint.dir`, which goes when the application ends."""
+def _new_folder(spark: SparkSession, label: str) -> tuple[str, Callable[[], None]]:
     path = f"{_shared_root(spark)}/peerprice-{label}-{uuid.uuid4().hex}"
     remove = files.make_temporary_folder(spark, path)
     if scope := _scope.get():
         scope.callback(remove)
-    return path
+    return path, remove
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """Make a new, empty folder under `spark.checkpoint.dir`, which goes when the application ends."""
+    return _new_folder(spark, label)[0]
 
 
 @contextmanager
@@ -51,7 +60,30 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, and it tells the planner the true size of the result.
     """
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, work_folder(rows.sparkSession, label))
+
+
+def outcome(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `steps` returns, and remove the work folders that it made on the way."""
+    folder = work_folder(spark, label)
+    with short_lived_folders():
+        return _written(steps(), folder)
+
+
+def iterate(
+    start: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    is_done: Callable[[DataFrame], bool],
+    label: str,
+) -> DataFrame:
+    """Apply `step` until the rows are done. Each state is removed once the next one is complete."""
+    spark = start.sparkSession
+    folder, remove = _new_folder(spark, label)
+    state = _written(start, folder)
+    while not is_done(state):
+        remove_previous = remove
+        folder, remove = _new_folder(spark, label)
+        with short_lived_folders():
+            state = _written(step(state), folder)
+        remove_previous()
+    return state
