@@ -64,7 +64,7 @@ def _lie_together(first: Element, second: Element) -> bool:
     if a is b or outer_a is b or outer_b is a:
         return True
     alike = outer_a is outer_b and (a.tag, a.classes) == (b.tag, b.classes)
-    return alike and bool(a.classes or (first is a and second is b))
+    return alike and bool(a.classes or first.tag == second.tag == "div")
 
 
 def _laid_out(lines: Sequence[Line], gap: int) -> list[Line | None]:

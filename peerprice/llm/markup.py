@@ -180,7 +180,9 @@ def text_lines(html: str) -> list[Line]:
     Lines end at block elements and line breaks, so a minified page gives the same as a formatted one.
     """
     page = _Stripper()
-    page.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("﻿")))
+    # Browsers skip "<![...>" like a comment, whereas Python's parser can fail on it.
+    html = html.removeprefix("\ufeff").replace("<![", "<! [")
+    page.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     page.close()
     _resolve_suspects(page)
     lines = []
