@@ -183,17 +183,14 @@ def _averaged_pass(examples: DataFrame, idf: np.ndarray, start: Leader) -> Leade
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The temperature with the least log loss, by bisection on its slope. 1 without examples.
 
-    The labels are smoothed by one made-up example per language, so that a sample without a single
-    error does not make every prediction certain.
+    Its logarithm has a standard normal prior, so that a sample without a single error does not make
+    every prediction certain.
     """
-    count, languages = logits.shape
-    if not count:
-        return 1.0
-    targets = (count * np.eye(languages)[labels] + 1) / (count + languages)
+    targets = np.eye(logits.shape[1])[labels]
     low, high = 1e-3, 1e3
     while high / low > 1.0001:
         middle = (low * high) ** 0.5
-        too_sure = ((_softmax(logits / middle) - targets) * logits).sum() > 0
+        too_sure = ((_softmax(logits / middle) - targets) * logits).sum() / middle > np.log(middle)
         low, high = (middle, high) if too_sure else (low, middle)
     return high
 
