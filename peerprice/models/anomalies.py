@@ -8,10 +8,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerprice.functions.numeric import clamp
-from peerprice.keys import BLOCK, MARKET
+from peerprice.functions.numeric import finite
+from peerprice.keys import BLOCK
 from peerprice.models.holdout import linear_score
-from peerprice.operators.relational import block_join, present
+from peerprice.operators.relational import all_of, block_join, present
 from peerprice.workspace import materialize
 
 SIGNALS = ("price", "load", "rank", "rating")
@@ -22,22 +22,46 @@ ANOMALY_CUTOFF = 18.467
 # Added to every variance, so that a signal that never varies does not make the covariance singular.
 _VARIANCE_FLOOR = 1e-4
 
+# An impossible value, such as a price of zero, counts as this far out. No finite ratio's logarithm does.
+_IMPOSSIBLE = 2000.0
+
+# The groups whose median price a listing is compared with: the first of them that it belongs to.
+_PRICE_GROUPS = (BLOCK, ("route_number", "product"), ("product",))
+
+
+def _with_typical_price(listings: DataFrame) -> DataFrame:
+    rows, names = listings, [f"typical_{level}" for level in range(len(_PRICE_GROUPS))]
+    for keys, name in zip(_PRICE_GROUPS, names):
+        groups = listings.where(present(*keys) & (F.col("price") > 0)).groupBy(*keys)
+        medians = groups.agg(F.percentile_approx("price", 0.5, 1000).alias(name))
+        rows = block_join(rows, materialize(medians, "medians"), keys, "left")
+    return rows.withColumn("typical", F.coalesce(*names))
+
+
+def _compressed(value: Column) -> Column:
+    """A monotone scale that is nearly linear up to 10 and logarithmic beyond."""
+    scaled = 10 * F.signum(value) * F.asinh(F.abs(value) / 10)
+    return F.coalesce(finite(scaled), F.signum(value) * 10 * _IMPOSSIBLE)
+
 
 def _signals(listings: DataFrame) -> DataFrame:
-    """Each listing's log price relative to its block's median, its load, relative rank and rating."""
-    price = F.when(F.col("price") > 0, F.col("price"))
-    blocks = (
-        listings.where(present(*MARKET))
-        .groupBy(*BLOCK)
-        .agg(F.percentile_approx(price, 0.5, 1000).alias("typical"))
+    """Each listing's log price relative to the typical one, its load, relative rank and rating."""
+    measures = listings.select(
+        "listing_id",
+        "is_focal",
+        *BLOCK,
+        "price",
+        _compressed(F.col("load_factor")).alias("load"),
+        _compressed(F.try_divide("rank_num", "total_listings")).alias("rank"),
+        _compressed(F.col("rating")).alias("rating"),
     )
-    return block_join(listings, blocks, BLOCK, "left").select(
+    price = F.col("price")
+    return _with_typical_price(materialize(measures, "measures")).select(
         "listing_id",
         "is_focal",
-        clamp(F.log(price) - F.log("typical"), -10.0, 10.0).alias("price"),
-        clamp(F.col("load_factor"), -2.0, 3.0).alias("load"),
-        clamp(F.try_divide("rank_num", "total_listings"), 0.0, 3.0).alias("rank"),
-        clamp(F.col("rating"), -5.0, 10.0).alias("rating"),
+        (price / F.col("typical")).alias("relative_price"),
+        F.when(price <= 0, -_IMPOSSIBLE).otherwise(F.log(price) - F.log("typical")).alias("price"),
+        *SIGNALS[1:],
     )
 
 
@@ -73,15 +97,18 @@ def price_anomaly_scores(listings: DataFrame) -> DataFrame:
 
     The pattern is fitted twice, the second time without the anomalies of the first, so that gross
     errors do not hide each other. `main_signal` is the one that adds most to an anomaly's score.
+    A price that is not positive is always an anomaly, and its own main signal.
     """
     signals = materialize(_signals(listings), "signals")
+    possible = signals.where(all_of(F.abs(name) < _IMPOSSIBLE for name in SIGNALS))
     is_anomaly = F.col("distance") > ANOMALY_CUTOFF
-    ordinary = _with_distance(signals, *_fit(signals)).where(~is_anomaly)
+    ordinary = _with_distance(possible, *_fit(possible)).where(~is_anomaly)
     largest = F.array_position("parts", F.array_max("parts")).cast("int")
+    largest = F.when(F.col("price") == -_IMPOSSIBLE, 1).otherwise(largest)
     return _with_distance(signals, *_fit(ordinary)).select(
         "listing_id",
         "is_focal",
-        F.exp("price").alias("relative_price"),
+        "relative_price",
         F.round(F.sqrt("distance"), 4).alias("anomaly_score"),
         is_anomaly.alias("is_anomaly"),
         F.when(is_anomaly, F.element_at(F.lit(list(SIGNALS)), largest)).alias("main_signal"),

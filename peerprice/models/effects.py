@@ -11,7 +11,7 @@ from peerprice.keys import BLOCK, DEPARTURE, MARKET
 from peerprice.operators.normalize import has_plausible_load
 from peerprice.operators.offers import split_focal
 from peerprice.operators.relational import block_join, present, where_parsed
-from peerprice.workspace import materialize
+from peerprice.workspace import materialize, relay
 
 log = logging.getLogger(__name__)
 
@@ -86,7 +86,8 @@ def _solve(cells: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
     scaled = residual / F.col("diagonal")
     progress = F.max(F.abs(residual)), F.sum(residual * scaled), F.avg(scaled)
 
-    state, last_energy = materialize(_starting_point(cells), "effects"), float("inf")
+    store = relay("effects")
+    state, last_energy = store(_starting_point(cells)), float("inf")
     for step in range(max_steps):
         worst, energy, drift = state.agg(*progress).first()
         log.info("step %d: effects are within %s of the solution", step, worst)
@@ -94,7 +95,7 @@ def _solve(cells: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
             return state
         # The exact effects sum to zero, and headings that do too converge in far fewer steps.
         state = state.withColumn("heading", scaled - drift + heading * (energy / last_energy))
-        state = materialize(_with_response(state, cells), "effects")
+        state = store(_with_response(state, cells))
         length = energy / state.agg(F.sum(heading * response)).first()[0]
         state = (
             state.withColumn("effect", F.col("effect") + heading * length)

@@ -27,21 +27,30 @@ LEVELS = (("route_number",), ("operator_name",), ("route_number", "operator_name
 # A group's level is pulled towards zero as if it had this many more rows with nothing to explain.
 _SHRINKAGE = 2
 
-# Prices are held within this factor of the median, so that a mistyped one cannot bend the fit.
-_LOG_PRICE_REACH = math.log(50)
+# Errors in log price beyond this count in proportion, not squared, so a mistyped price bends little.
+_HUBER_DELTA = 1.0
+_REWEIGHTINGS = 2
+
+# Beyond this logarithm, a price would overflow a double or round to zero.
+_LARGEST_LOG = 700.0
+
+
+def _huber_weight() -> Column:
+    """The weight that makes a least-squares step minimise the Huber loss around the present `score`."""
+    return _HUBER_DELTA / F.greatest(F.abs(F.col("label") - F.col("score")), F.lit(_HUBER_DELTA))
 
 
 def _features() -> Column:
     angle = F.col("dep_min") * (2 * math.pi / MINUTES_PER_DAY)
     load = F.when(has_plausible_load(), F.col("load_factor"))
     rating = F.when(F.col("rating").between(1, 5), F.col("rating"))
-    log_duration = clamp(F.log("duration"), 0.0, 10.0)
+    log_duration = F.log("duration")
     measures = [
         load,
         load * load,
         rating,
         log_duration,
-        clamp(days_ahead(), 0, 365),
+        F.asinh(days_ahead() / 14),
         F.sin(angle),
         F.cos(angle),
     ]
@@ -73,8 +82,9 @@ def _examples(listings: DataFrame, split: dt.date, rules: MatchRules) -> DataFra
 
 
 def _add_level(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Move each `score` by the mean error of its group's labelled rows. An unseen group stays put."""
-    level = F.sum(F.col("label") - F.col("score")) / (F.count("*") + _SHRINKAGE)
+    """Move each `score` by the robust mean error of its group's labelled rows, if it has any."""
+    weight = _huber_weight()
+    level = F.sum(weight * (F.col("label") - F.col("score"))) / (F.sum(weight) + _SHRINKAGE)
     levels = (
         rows.where(present("label", *keys))
         .groupBy(*keys)
@@ -98,26 +108,35 @@ def _errors(predictions: DataFrame, baseline: float | None) -> DataFrame:
     )
 
 
+def _median_price(rows: DataFrame) -> float | None:
+    return exact_quantiles(rows.where(F.col("price") > 0), [], "price", {"median": 0.5}).first()[0]
+
+
 def fair_prices(
-    listings: DataFrame, split: dt.date, rules: MatchRules = MatchRules()
+    listings: DataFrame, split: dt.date, rules: MatchRules = MatchRules(), default: float = 500.0
 ) -> Evaluation:
     """Learn from offers that depart before `split`, and price all later offers and focal rows.
 
-    The log price is a regression on product, timing, load and rating, plus the `LEVELS`. Those are
-    tables, so the model grows with the routes and operators. With nothing to learn from, it is null.
+    The log price is a regression on product, timing, load and rating, plus the `LEVELS`, under the
+    Huber loss. The levels are tables, so the model grows with the routes and operators.
+
+    Without a priced offer to learn from, every row gets the median price of all earlier listings,
+    or the `default` if they have none.
     """
     rows = materialize(_examples(listings, split, rules), "features")
     labelled = present("label")
-    (median,) = exact_quantiles(rows.where(labelled), [], "price", {"median": 0.5}).first()
-
-    fair_price = F.lit(None).cast("double")
-    if median is not None:
-        plausible = math.log(median) - _LOG_PRICE_REACH, math.log(median) + _LOG_PRICE_REACH
-        rows = rows.withColumn("label", clamp(F.col("label"), *plausible))
-        rows = rows.withColumn("score", fit_linear(rows.where(labelled), "gaussian"))
+    median = _median_price(rows.where(labelled))
+    if median is None:
+        earlier = listings.where(F.col("departure_date") < F.lit(split))
+        fair_price = F.lit(_median_price(earlier) or float(default))
+    else:
+        rows = rows.withColumn("score", F.lit(math.log(median)))
+        for _ in range(_REWEIGHTINGS):
+            score = fit_linear(rows.where(labelled), "gaussian", _huber_weight())
+            rows = rows.withColumn("score", score)
         for keys in LEVELS:
             rows = _add_level(rows, keys)
-        fair_price = F.exp(clamp(F.col("score"), *plausible))
+        fair_price = F.exp(clamp(F.col("score"), -_LARGEST_LOG, _LARGEST_LOG))
     later = rows.where(F.col("is_later"))
     predictions = later.select("listing_id", "is_focal", "price", fair_price.alias("fair_price"))
     return Evaluation(predictions, partial(_errors, baseline=median))

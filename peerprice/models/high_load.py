@@ -4,25 +4,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerprice.config import FlagRules
 from peerprice.functions.dates import days_ahead
-from peerprice.functions.numeric import clamp
 from peerprice.keys import DEPARTURE
 from peerprice.models.holdout import Evaluation, fit_linear, one_hot
 from peerprice.operators.normalize import has_plausible_load
 from peerprice.operators.offers import recency_order
 from peerprice.operators.relational import present, where_parsed
+from peerprice.operators.sequences import running_totals
 from peerprice.workspace import materialize
 
-# Probabilities that agree to this many places count as tied, which bounds the size of the ROC curve.
-_CURVE_PLACES = 5
-
 
 def _features() -> Column:
-    load, lead = F.col("early_load"), F.log(clamp(F.col("days_ahead"), 1, 365))
+    load, lead = F.col("early_load"), F.log1p("days_ahead")
     return F.array(
         load, F.sqrt(load), lead, load * lead, *one_hot(F.weekday("departure_date"), range(1, 7))
     )
@@ -32,13 +29,14 @@ def area_under_curve(predictions: DataFrame) -> DataFrame:
     """One row: the labelled departures of each class, and the chance that a full one outranks another."""
     steps = (
         predictions.where(present("is_high_load"))
-        .groupBy(F.round("probability", _CURVE_PLACES).alias("step"))
+        .groupBy("probability")
         .agg(
             F.count_if("is_high_load").alias("full"),
             F.count_if(~F.col("is_high_load")).alias("other"),
         )
     )
-    outranked = F.sum("other").over(Window.orderBy("step")) - F.col("other") / 2
+    steps = running_totals(steps, ["probability"], {"others_so_far": F.col("other")})
+    outranked = F.col("others_so_far") - F.col("other") / 2
     return steps.withColumn("wins", F.col("full") * outranked).agg(
         F.sum("full").alias("high_load_departures"),
         F.sum("other").alias("other_departures"),

@@ -34,12 +34,12 @@ def linear_score(features: str, weights: Sequence[float], intercept: float) -> C
     return score
 
 
-def fit_linear(training: DataFrame, family: str) -> Column:
+def fit_linear(training: DataFrame, family: str, weight: Column | float = 1.0) -> Column:
     """Fit a generalised linear model of `label` on the array `inputs`, and return its linear score.
 
     A slight ridge penalty keeps the fit well defined when features are constant or collinear.
     """
     features = array_to_vector(F.col("inputs")).alias("features")
-    regression = GeneralizedLinearRegression(family=family, regParam=1e-3)
-    fitted = regression.fit(training.select(F.col("label").cast("double"), features))
+    rows = training.select(F.col("label").cast("double"), features, F.lit(weight).alias("weight"))
+    fitted = GeneralizedLinearRegression(family=family, regParam=1e-3, weightCol="weight").fit(rows)
     return linear_score("inputs", fitted.coefficients, fitted.intercept)

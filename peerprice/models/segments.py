@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import numpy as np
+import json
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from peerprice.workspace import materialize
 
 _AXES = {"x": "price_index", "y": "rating"}
 
-# Starting centres are chosen on the fullest cells of a grid with this many cells per standard deviation.
-_CELLS_PER_DEVIATION, _MOST_CELLS = 16, 20_000
-_STARTS, _MOST_STEPS = 30, 100
+# So many runs of k-means share each pass over the points, and the tightest one wins.
+_STARTS = 16
+
+Centres = list[tuple[float, float]]
 
 # A point this close to its rounded centre, in squared distance, lies on it.
 _ROUNDING_NOISE = 1e-22
@@ -45,73 +48,78 @@ def operator_profiles(
     )
 
 
-def _starting_centres(points: DataFrame, k: int) -> list[tuple[float, float]]:
-    """The best of many seeded k-means runs over a coarse summary of the points, of bounded size."""
-    cells = points.groupBy(*[F.floor(F.col(axis) * _CELLS_PER_DEVIATION) for axis in _AXES]).agg(
-        F.round(F.avg("x"), 9).alias("x"),
-        F.round(F.avg("y"), 9).alias("y"),
-        F.count("*").alias("weight"),
-    )
-    summary = np.array(
-        cells.select("x", "y", "weight").orderBy(F.desc("weight"), "x", "y").take(_MOST_CELLS)
-    )
-    spots, weights = summary[:, :2], summary[:, 2]
-    random, trials = np.random.default_rng(0), []
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((spots[:, None] - centres) ** 2).sum(axis=2)
-
-    for _ in range(_STARTS):
-        centres, odds = np.empty((0, 2)), weights
-        while len(centres) < k and odds.any():
-            centres = np.vstack([centres, random.choice(spots, p=odds / odds.sum())])
-            odds = weights * distances(centres).min(axis=1)
-        for _ in range(_MOST_STEPS):
-            nearest, before = distances(centres).argmin(axis=1), centres
-            centres = np.array(
-                [np.average(spots, 0, weights * (nearest == used)) for used in np.unique(nearest)]
-            )
-            if np.array_equal(centres, before):
-                break
-        trials.append(
-            (weights @ distances(centres).min(axis=1), sorted(map(tuple, centres.tolist())))
-        )
-    return min(trials)[1]
-
-
-def _nearest(centres: list[tuple[float, float]]) -> Column:
-    options = [
-        F.struct(
-            ((F.col("x") - x) ** 2 + (F.col("y") - y) ** 2).alias("distance"),
-            F.lit(index).alias("segment"),
-        )
-        for index, (x, y) in enumerate(centres)
-    ]
-    return F.array_min(F.array(*options))
-
-
-def k_means(points: DataFrame, k: int) -> DataFrame:
-    """Add the `segment` of each point (`x`, `y`), numbered by ascending mean `x`.
+def _literal(value: object, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
+def _nearest(centres: Column) -> Column:
+    """The squared `distance` to the nearest of an array of centres, and its index as `segment`."""
+
+    def option(centre: Column, index: Column) -> Column:
+        distance = (F.col("x") - centre[0]) ** 2 + (F.col("y") - centre[1]) ** 2
+        return F.struct(distance.alias("distance"), index.alias("segment"))
+
+    return F.array_min(F.transform(centres, option))
+
+
+def _placed(points: DataFrame, runs: list[Centres]) -> DataFrame:
+    """Each point once for each `run`, with its `distance` and `segment` under that run's centres."""
+    each_run = F.posexplode(_literal(runs, "array<array<array<double>>>")).alias("run", "centres")
+    placed = points.select("x", "y", each_run).withColumn("nearest", _nearest(F.col("centres")))
+    return placed.select("run", "x", "y", "nearest.*")
 
-    Lloyd's steps run over all points until no centre moves. While there are fewer than `k` centres,
-    the point furthest from its own becomes another. The result does not depend on partitioning.
+
+def _seeded_runs(points: DataFrame, k: int) -> list[Centres]:
+    """k-means++ over all points: each centre is drawn, by a hash, in proportion to squared distance."""
+    runs: list[Centres] = [[] for _ in range(_STARTS)]
+    for number in range(k):
+        spot = F.xxhash64(F.round("x", 9), F.round("y", 9), "run", F.lit(number))
+        draw = -F.log((F.shiftrightunsigned(spot, 12) + 0.5) / 2.0**52)
+        odds = F.coalesce("distance", F.lit(1.0))
+        drawn = F.max_by(F.struct("x", "y"), odds / draw)
+        for run, centre in _placed(points, runs).where(odds > 0).groupBy("run").agg(drawn).collect():
+            runs[run].append(tuple(centre))
+    return runs
+
+
+def _lloyd_step(points: DataFrame, runs: list[Centres], k: int) -> list[tuple[float, Centres]]:
+    """For each run, the summed squared distance to its centres, and where they move.
+
+    If a run has fewer than `k` centres, the point furthest from its own becomes another.
     """
-    centres = _starting_centres(points, k)
-    for _ in range(_MOST_STEPS):
-        placed = points.withColumn("nearest", _nearest(centres)).groupBy("nearest.segment").agg(
-            F.round(F.avg("x"), 12).alias("x"),
-            F.round(F.avg("y"), 12).alias("y"),
-            F.max(F.struct("nearest.distance", "x", "y")).alias("furthest"),
-        )
-        segments = placed.collect()
-        moved = [(segment.x, segment.y) for segment in segments]
-        furthest = max(segment.furthest for segment in segments)
+    segments = _placed(points, runs).groupBy("run", "segment").agg(
+        F.round(F.avg("x"), 12).alias("x"),
+        F.round(F.avg("y"), 12).alias("y"),
+        F.sum("distance").alias("spread"),
+        F.max(F.struct("distance", "x", "y")).alias("furthest"),
+    )
+    by_run, outcomes = defaultdict(list), []
+    for segment in segments.collect():
+        by_run[segment.run].append(segment)
+    for _, own in sorted(by_run.items()):
+        moved = [(segment.x, segment.y) for segment in own]
+        furthest = max(segment.furthest for segment in own)
         if len(moved) < k and furthest.distance > _ROUNDING_NOISE:
             moved.append((furthest.x, furthest.y))
-        if sorted(moved) == centres:
-            break
-        centres = sorted(moved)
-    return points.withColumn("segment", _nearest(centres)["segment"])
+        outcomes.append((round(sum(segment.spread for segment in own), 6), sorted(moved)))
+    return outcomes
+
+
+def k_means(points: DataFrame, k: int, max_steps: int = 1000) -> DataFrame:
+    """Add the `segment` of each point (`x`, `y`), numbered by ascending mean `x`.
+
+    Seeding and Lloyd's steps are aggregates over all points, and only centres leave the executors.
+    Every run goes on until no centre moves. The result does not depend on partitioning.
+    """
+    runs, settled = _seeded_runs(points, k), []
+    for _ in range(max_steps):
+        outcomes = list(zip(runs, _lloyd_step(points, runs, k)))
+        settled += [(spread, moved) for centres, (spread, moved) in outcomes if moved == centres]
+        runs = [moved for centres, (_, moved) in outcomes if moved != centres]
+        if not runs:
+            best = _literal(min(settled)[1], "array<array<double>>")
+            return points.withColumn("segment", _nearest(best)["segment"])
+    raise RuntimeError(f"the segments did not settle in {max_steps} steps")
 
 
 def operator_segments(

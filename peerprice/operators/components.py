@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerprice.operators.relational import block_join
-from peerprice.workspace import iterate
+from peerprice.workspace import relay
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -57,6 +57,9 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     links = links.select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
     )
-    links = iterate(links, lambda last: _small_star(_large_star(last)), _is_settled, "links")
+    store = relay("links")
+    links = store(links)
+    while not _is_settled(links):
+        links = store(_small_star(_large_star(links)))
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(roots).withColumnRenamed("parent", "component")

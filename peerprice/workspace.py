@@ -70,20 +70,16 @@ def outcome(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) ->
         return _written(steps(), folder)
 
 
-def iterate(
-    start: DataFrame,
-    step: Callable[[DataFrame], DataFrame],
-    is_done: Callable[[DataFrame], bool],
-    label: str,
-) -> DataFrame:
-    """Apply `step` until the rows are done. Each state is removed once the next one is complete."""
-    spark = start.sparkSession
-    folder, remove = _new_folder(spark, label)
-    state = _written(start, folder)
-    while not is_done(state):
-        remove_previous = remove
-        folder, remove = _new_folder(spark, label)
-        with short_lived_folders():
-            state = _written(step(state), folder)
-        remove_previous()
-    return state
+def relay(label: str) -> Callable[[DataFrame], DataFrame]:
+    """A `materialize` for the states of a loop, which removes each one once the next is complete."""
+    removals = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        folder, remove = _new_folder(rows.sparkSession, label)
+        state = _written(rows, folder)
+        if removals:
+            removals.pop()()
+        removals.append(remove)
+        return state
+
+    return store

@@ -78,6 +78,24 @@ def test_every_later_row_gets_a_fair_price_whatever_it_lacks(spark, messy_dir):
     assert all(0 < row["fair_price"] < np.inf for row in found.values())
 
 
+def test_a_dear_route_is_priced_beyond_any_fixed_range_and_a_typo_bends_nothing(spark):
+    prices = {1: [100] * 300 + [1e9], 2: [20_000] * 200}
+    rows = [
+        listing(1000 * route + n, str(n), price, route_number=route)
+        for route in prices
+        for n, price in enumerate(prices[route])
+    ]
+    later = [listing(n, "Focal", route_number=n, departure_date=HOLDOUT_START) for n in prices]
+    found = by_id(fair_prices(normalized(spark, rows + later), HOLDOUT_START).predictions)
+    assert [found[n]["fair_price"] for n in prices] == pytest.approx([100, 20_000], rel=0.2)
+
+
+@pytest.mark.parametrize(("earlier", "wanted"), [([], 500), ([listing(2, "Focal", 640)], 640)])
+def test_without_offers_to_learn_from_a_fair_price_is_still_positive(spark, earlier, wanted):
+    rows = [listing(1, price=9999, departure_date=HOLDOUT_START), *earlier]
+    assert fair_prices(normalized(spark, rows), HOLDOUT_START).predictions.first().fair_price == wanted
+
+
 def test_high_loads_are_predicted_from_early_snapshots(spark, medium_dir):
     key = ("operator_name", "route_number", "departure_date", "departure_time")
     usable = [
@@ -112,7 +130,7 @@ def test_high_loads_are_predicted_from_early_snapshots(spark, medium_dir):
     area = np.mean((np.sign(full[:, None] - other) + 1) / 2)
     assert all(0 <= row["probability"] <= 1 for row in rows)
     assert area >= 0.75
-    assert area_under_curve(result).first().area_under_curve == pytest.approx(area, abs=1e-3)
+    assert area_under_curve(result).first().area_under_curve == pytest.approx(area, abs=1e-12)
 
 
 def test_a_load_forecast_uses_nothing_seen_after_its_snapshot(spark):
@@ -257,6 +275,20 @@ def test_planted_errors_score_highest_and_name_their_signal(spark):
     assert scores[1003]["is_anomaly"] and sum(row["is_anomaly"] for row in scores.values()) <= 9
 
 
+def test_broken_prices_are_anomalies_also_without_a_route_or_date(spark):
+    rows = [listing(n, price=450 + n % 100) for n in range(300)]
+    broken = [
+        listing(1001, price=0),
+        listing(1002, price=-5, total_seats="0"),
+        listing(1003, price=5e7, route_number=None),
+        listing(1004, price=5e9, departure_date=None),
+    ]
+    scores = by_id(price_anomaly_scores(normalized(spark, rows + broken)).where("is_anomaly"))
+    assert {n: row["main_signal"] for n, row in scores.items()} == dict.fromkeys(range(1001, 1005), "price")
+    assert [scores[n]["relative_price"] for n in (1001, 1004)] == pytest.approx([0, 1e7], rel=0.01)
+    assert scores[1003]["anomaly_score"] < scores[1004]["anomaly_score"]
+
+
 @pytest.mark.parametrize(
     "query",
     [
