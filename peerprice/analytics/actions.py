@@ -9,6 +9,7 @@ from peerprice.config import FlagRules
 from peerprice.functions.numeric import finite
 from peerprice.functions.rules import CRITICAL, FLAGGED, HIGH, LOW, MEDIUM, TOO_HIGH, TOO_LOW
 from peerprice.keys import MARKET
+from peerprice.operators.advice import target_price
 from peerprice.operators.flags import filter_flags
 from peerprice.operators.normalize import has_plausible_load
 from peerprice.operators.quantiles import exact_quantiles
@@ -39,12 +40,7 @@ def price_actions(flags: DataFrame, rules: FlagRules = FlagRules()) -> DataFrame
 
     The flags must carry `available_seats`.
     """
-    median, seats = F.col("peer_median"), F.col("available_seats")
-    above, below = (
-        F.greatest(median * F.col(pct) / 100, F.lit(rules.min_gap))
-        for pct in ("upper_pct", "lower_pct")
-    )
-    target = F.when(F.col("direction") == TOO_HIGH, median + above).otherwise(median - below)
+    target, seats = target_price(rules), F.col("available_seats")
     change = target - F.col("focal_price")
     actions = F.map_from_arrays(F.lit(list(ACTIONS)), F.lit(list(ACTIONS.values())))
     return filter_flags(flags, flag=FLAGGED).select(

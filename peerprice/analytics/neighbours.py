@@ -7,53 +7,65 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerprice.config import MatchRules, Settings
+from peerprice.config import MatchRules, Settings, Tolerance
 from peerprice.functions.dates import MINUTES_PER_DAY
 from peerprice.functions.numeric import divide
-from peerprice.keys import MARKET, PROFILE
+from peerprice.keys import BLOCK, MARKET, PROFILE
 from peerprice.operators.components import connected_components
 from peerprice.operators.matching import band_join, pair_deltas, passes, profiles, salted_band_join
-from peerprice.operators.offers import focal_and_offers, matchable_rows, split_focal, stored_sides
+from peerprice.operators.offers import matchable_rows, split_focal, stored_sides
 from peerprice.operators.peers import size_and_median
-from peerprice.operators.relational import block_join, first_per_group, present, stack, top_rows
+from peerprice.operators.relational import (
+    block_join,
+    first_per_group,
+    present,
+    salt_sides,
+    stack,
+    top_rows,
+)
 from peerprice.workspace import materialize
 
 WIDENING_FACTORS = (1.0, 1.5, 2.0, 3.0, 4.0)
 
-# `nearest_peers` looks this many tolerances far before it falls back on a listing's whole block.
-_SEARCH_RADII = (1, 4)
+# `nearest_peers` looks this many tolerances far, in turn. Only absurd values lie beyond the last.
+_SEARCH_RADII = (1, 4, 16, 256)
 
 
 def nearest_peers(listings: DataFrame, rules: MatchRules = MatchRules(), k: int = 5) -> DataFrame:
     """The `k` offers most like each focal listing, within its route, date and product.
 
     `distance` is the largest gap as a multiple of its tolerance, so up to 1 means comparable. The
-    search moves outwards and stops for a listing once it has `k` offers. Only a listing with almost
-    nothing near it is compared with its whole block.
+    search moves outwards on ever wider grids, and stops for a listing once it has `k` offers or all
+    that its block has. Blocks with many pairs are salted at each step.
     """
-    focal, offers = focal_and_offers(listings.where(present(*MARKET)), rules)
-    offers = offers.where(present(*PROFILE)).select(*PROFILE, "listing_id", "price")
+    needed = (*PROFILE, "listing_id", "price")
+    focal, offers = stored_sides(listings.where(present(*MARKET)), rules, needed)
+    offers = offers.where(present(*PROFILE))
     # Offers of one profile are equally near and ties go to the lowest id, so later ones never count.
     offers = materialize(top_rows(offers, ["listing_id"], k, by=PROFILE), "offers")
     distance = F.greatest(
         F.lit(0.0), *[divide(F.col(t.delta), F.lit(t.max_gap)) for t in rules.tolerances]
     )
 
-    def closest(pairs: DataFrame) -> DataFrame:
+    def closest(rows: DataFrame, tolerances: Sequence[Tolerance]) -> DataFrame:
+        sides = salt_sides(rows, offers, BLOCK, "profile_id")
+        pairs = pair_deltas(band_join(*sides, tolerances, (*BLOCK, "salt")), rules.tolerances)
         measured = pairs.select(
-            "profile_id", "comp_listing_id", distance.alias("distance"), "comp_price"
+            "profile_id", "due", "comp_listing_id", distance.alias("distance"), "comp_price"
         )
         return top_rows(measured, ["distance", "comp_listing_id"], k, by=["profile_id"])
 
-    buses = pending = materialize(profiles(focal).where(present(*PROFILE)), "profiles")
+    due = offers.groupBy(*BLOCK).agg(F.least(F.count("*"), F.lit(k)).alias("due"))
+    buses = block_join(profiles(focal).where(present(*PROFILE)), due, BLOCK)
+    buses = pending = materialize(buses, "profiles")
     found = []
-    for radius in _SEARCH_RADII:
-        within_radius = band_join(pending, offers, rules.widened(radius).tolerances)
-        near = materialize(closest(within_radius), "near")
-        served = near.where(F.col("position") == k).select("profile_id")
+    for tolerances in (*(rules.widened(radius).tolerances for radius in _SEARCH_RADII), ()):
+        near = materialize(closest(pending, tolerances), "near")
+        served = near.where(F.col("position") == F.col("due")).select("profile_id")
         found.append(near.join(served, "profile_id", "left_semi"))
-        pending = pending.join(served, "profile_id", "left_anti")
-    found.append(closest(pair_deltas(band_join(pending, offers, ()), rules.tolerances)))
+        pending = materialize(pending.join(served, "profile_id", "left_anti"), "pending")
+        if pending.isEmpty():
+            break
     peers = block_join(focal, stack(found).join(buses, "profile_id"), PROFILE)
     return peers.select("listing_id", "position", "comp_listing_id", "distance", "comp_price")
 
@@ -108,7 +120,8 @@ def overnight_matches(listings: DataFrame, rules: MatchRules = MatchRules()) ->
 
     Each focal listing is restated on the clock of the day before and of the day after, and matched there.
     """
-    focal, offers = focal_and_offers(listings.where(present(*MARKET)), rules)
+    needed = (*PROFILE, "listing_id", "price")
+    focal, offers = stored_sides(listings.where(present(*MARKET)), rules, needed)
     restated = focal.withColumn("shift", F.explode(F.lit([-1, 1]))).withColumns(
         {
             "focal_date": F.col("departure_date"),

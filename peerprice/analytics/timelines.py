@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from peerprice.config import FlagRules, MatchRules
 from peerprice.functions.dates import epoch_seconds
-from peerprice.functions.rules import FLAGGED, is_clear_gap
+from peerprice.functions.rules import FLAGGED, TOO_HIGH, TOO_LOW, is_clear_gap
 from peerprice.keys import BLOCK, DEPARTURE, MARKET, POOL, PROFILE, SEARCH
 from peerprice.operators.flags import filter_flags
 from peerprice.operators.matching import band_join, profiles
@@ -95,6 +95,36 @@ def one_per_moment(rows: DataFrame) -> DataFrame:
     return first_per_group(rows, SNAPSHOT, F.col("listing_id"))
 
 
+def mispriced_sales(focal: DataFrame, history: DataFrame) -> DataFrame:
+    """The seats that each focal departure sold, and what selling them while flagged cost or gained.
+
+    A snapshot sells the seats that are gone by the next one, at its own price. The daily `history`
+    tells whether it was flagged, and what its peers asked.
+    """
+    price, seats = F.col("price"), F.col("available_seats")
+    is_sound = (price > 0) & (F.col("total_seats") > 0) & has_plausible_load()
+    sound = where_parsed(focal.where(present(*SNAPSHOT)), is_sound)
+    moments = one_per_moment(sound.select(*SNAPSHOT, "listing_id", price, seats))
+    steps = with_neighbour(moments, DEPARTURE, "extracted_at", "seats_next", seats, later=True)
+    verdicts = history.select("listing_id", "context_id", "direction", "peer_median")
+    verdicts = first_per_group(verdicts, ["listing_id"], F.col("context_id"))
+    sold, gap = F.greatest(seats - F.col("seats_next"), F.lit(0.0)), price - F.col("peer_median")
+
+    def while_flagged(direction: str, amount: Column) -> Column:
+        return F.sum(F.when(F.col("direction") == direction, amount).otherwise(0.0))
+
+    departures = steps.join(verdicts, "listing_id", "left").groupBy(*MARKET, "departure_time").agg(
+        F.count("*").alias("snapshots"),
+        F.sum(sold).alias("seats_sold"),
+        F.sum(sold * price).alias("revenue"),
+        while_flagged(TOO_LOW, sold).alias("seats_too_low"),
+        while_flagged(TOO_LOW, sold * -gap).alias("revenue_forgone"),
+        while_flagged(TOO_HIGH, sold).alias("seats_too_high"),
+        while_flagged(TOO_HIGH, sold * gap).alias("premium_earned"),
+    )
+    return departures.where(F.col("snapshots") > 1)
+
+
 def _merge_periods(periods: DataFrame, within: Sequence[str]) -> DataFrame:
     """Link the periods that follow each other `within` a group, and fuse those of equal price.
 

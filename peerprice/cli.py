@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from peerprice.config import FlagRules, MatchRules, Settings
-from peerprice.plans import corrections, daily, history, ingest, reports, stages
+from peerprice.plans import corrections, daily, history, ingest, releases, reports, stages
 from peerprice.prose import text_function
 from peerprice.queries.catalog import QUERIES
 from peerprice.session import build_session
@@ -37,6 +37,7 @@ JOBS: dict[str, Callable] = {
     "match": stages.run_similarity_stage,
     "flag": stages.run_flagging_stage,
     "brief": stages.run_brief_stage,
+    "advise": stages.run_advice_stage,
     "route-briefs": stages.run_route_briefs,
     "export": stages.export_flag_tables,
     "ingest-workbooks": ingest.ingest_workbooks,
@@ -45,8 +46,12 @@ JOBS: dict[str, Callable] = {
     "load-store": corrections.load_store,
     "merge-changes": corrections.merge_changes,
     "refresh": corrections.refresh_flags,
+    "publish": releases.publish_tables,
     "backfill": history.backfill_daily_runs,
     "price-history": history.build_price_history,
+    "diagnose-join-keys": reports.diagnose_join_keys,
+    "diagnose-key-overlap": reports.diagnose_key_overlap,
+    "diagnose-workbooks": reports.diagnose_workbooks,
     "diagnose-funnel": reports.diagnose_match_funnel,
     "stream-exports": intake.stream_ingest_exports,
     "stream-changes": intake.stream_listing_changes,
@@ -66,6 +71,7 @@ OPTIONS = {
     "summary_root": ("--summary", {"help": "output folder of the matching job"}),
     "flags_root": ("--flags", {"help": "output folder of the flagging job"}),
     "store_root": ("--store", {"help": "folder of the listing store"}),
+    "release": ("--release", {"help": "folder that holds the published tables and nothing else"}),
     "data_dir": ("--data", {"help": "folder that holds listings.parquet and the other tables"}),
     "output": ("--output", {"help": "folder that the result tables go into"}),
     "name": (
@@ -123,7 +129,10 @@ def _add_feed(parser: argparse.ArgumentParser) -> None:
         "--every", help="keep running and look for files this often, like '1 minute'"
     )
     parser.add_argument(
-        "--compact-every", type=int, help="compact the result table after this many batches"
+        "--compact-every",
+        type=int,
+        default=Feed.compact_every,
+        help="compact the job's tables after this many batches (default: %(default)s)",
     )
 
 

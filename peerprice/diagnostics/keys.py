@@ -11,13 +11,15 @@ from peerprice.config import Settings
 from peerprice.functions.dates import coerce_date
 from peerprice.functions.parsing import coerce_numeric
 from peerprice.keys import BLOCK, MARKET
-from peerprice.operators.normalize import is_operator
+from peerprice.operators.normalize import is_operator, normalize_listings
 from peerprice.operators.offers import split_focal
 from peerprice.operators.relational import block_join, stack, top_rows
+from peerprice.sources.listings import as_listings
 from peerprice.workspace import materialize
 
 FOCAL, COMPETITOR, BOTH = "focal", "competitor", "both"
 KEY_SETS = {"route": ("route_number",), "route_date": MARKET, "route_date_product": BLOCK}
+CELL_KINDS = ("number", "text", "other")
 
 # How many raw values of each column `join_key_samples` shows for each side.
 _SHOWN = {"route_number": 5, "departure_date": 5, "departure_time": 10, "is_ac": 5}
@@ -136,6 +138,31 @@ def key_overlap_report(listings: DataFrame) -> DataFrame:
     )
 
 
+def _kind_counts(kinds: DataFrame, focal: str) -> DataFrame:
+    cells = kinds.select(side(is_operator(focal)), *MARKET).unpivot("side", MARKET, "key", "kind")
+    value = F.when(F.col("kind").isin(*CELL_KINDS), F.col("kind")).otherwise(CELL_KINDS[-1])
+    return cells.groupBy(
+        F.concat(F.lit("type:"), "key").alias("section"),
+        "side",
+        F.array_position(F.lit(list(CELL_KINDS)), value).cast("int").alias("position"),
+        value.alias("value"),
+    ).agg(F.count("*").alias("n"))
+
+
+def delivery_report(raw: DataFrame, kinds: DataFrame, focal: str = Settings.focal) -> DataFrame:
+    """The `key_overlap_report`, the `join_key_samples`, and how many keys came in each kind of cell."""
+    samples = join_key_samples(raw, focal).select(
+        F.concat(F.lit("sample:"), "column_name").alias("section"),
+        "side",
+        "position",
+        F.col("raw_value").alias("value"),
+        F.col("side_rows").alias("n"),
+    )
+    overlap = key_overlap_report(normalize_listings(as_listings(raw), focal))
+    report = stack([overlap, samples, _kind_counts(kinds, focal)])
+    return report.select("section", "side", "position", *BLOCK, "value", "n")
+
+
 def _sketches(listings: DataFrame) -> DataFrame:
     """One row: each side's row count, and its theta sketch of each of the `KEY_SETS`."""
     sides = {"focal": F.col("is_focal"), "comp": ~F.col("is_focal")}

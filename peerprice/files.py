@@ -3,23 +3,18 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
-from itertools import islice
+import time
+import uuid
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
 
-# What Spark leaves in an output folder: data files, partition folders and hidden entries.
-_SPARK_OUTPUT = re.compile(r"part-|[_.]|\w+=")
-_ENTRIES_CHECKED = 8
-
-# Whatever the session's settings, an output is replaced as a whole and marked once it is complete.
-_REPLACE_OPTIONS = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
+# What Spark leaves in an output folder: data files and hidden entries, also in partition folders.
+_SPARK_OUTPUT = re.compile(r"part-[0-9]+-|[_.]")
+_PARTITION = re.compile(r"\w+=")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -50,24 +45,60 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/{SUCCESS}")
 
 
-def complete_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders in `parent` that were written to the end."""
-    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", parent)
-    system, pattern = _locate(spark, f"{literal}/*/{SUCCESS}")
-    return [status.getPath().getParent().getName() for status in system.globStatus(pattern) or ()]
+def marking(rows: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder as complete, whatever the session's settings."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
-def replacing(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output in `folder`. A folder of other files is refused."""
-    system, location = _locate(rows.sparkSession, folder)
-    for entry in islice(
-        system.listStatus(location) if system.exists(location) else (), _ENTRIES_CHECKED
-    ):
-        if not _SPARK_OUTPUT.match(name := entry.getPath().getName()):
+def _require_output(spark: SparkSession, folder: str, subfolders: Collection[str] = ()) -> None:
+    """Stop unless every entry of `folder`, its partitions and its `subfolders` is Spark's."""
+    system, location = _locate(spark, folder)
+    for entry in system.listStatus(location):
+        if _SPARK_OUTPUT.match(name := entry.getPath().getName()):
+            continue
+        if not (entry.isDirectory() and (name in subfolders or _PARTITION.match(name))):
             raise FileExistsError(
                 f"{folder} holds {name}, so it is not an earlier output and is left alone"
             )
-    return rows.write.mode("overwrite").options(**_REPLACE_OPTIONS)
+        _require_output(spark, f"{folder}/{name}")
+
+
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    system, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
+    if not system.rename(_locate(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def swap_in(
+    spark: SparkSession, folder: str, write: Callable[[str], None], subfolders: Collection[str] = ()
+) -> None:
+    """Have `write` fill a new folder, and only then put that in the place of `folder`.
+
+    A failed write leaves `folder` as it was. An earlier output is never deleted: it moves to
+    `_replaced` beside it. A folder that holds anything but an earlier output is refused.
+    """
+    parent, _, name = qualified(spark, folder).rpartition("/")
+    if is_taken := exists(spark, folder):
+        _require_output(spark, folder, subfolders)
+    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    staging = f"{parent}/_staging-{stamp}"
+    remove_staging = make_temporary_folder(spark, staging)
+    try:
+        write(f"{staging}/{name}")
+        if is_taken:
+            _move(spark, folder, f"{parent}/_replaced/{name}-{stamp}")
+        _move(spark, f"{staging}/{name}", folder)
+    finally:
+        remove_staging()
+
+
+def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+    """Have one Spark `write` make `folder`: directly if it is new, and otherwise by `swap_in`."""
+    if exists(spark, folder):
+        swap_in(spark, folder, write)
+    else:
+        write(folder)
 
 
 def touch(spark: SparkSession, path: str) -> None:

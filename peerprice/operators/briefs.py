@@ -25,8 +25,9 @@ LINE_TEMPLATE = (
     " | Peer Median: ₹{median} | Diff: {pct}% | Direction: {direction} | Load Factor: {load}"
     " | Top {top_share}% Rank: {is_top_rank} | Confidence: {confidence}"
 )
+NOTE_TEMPLATE = "* Route {route}: {advice}{warning}; target ₹{target}; peers ₹{low} to ₹{high}"
 TITLE_TEMPLATE = "{focal} DAILY PRICING BRIEF — {date}"
-BRIEF_TEMPLATE = "{title}\nPrepared by peerprice\n" + "=" * 60 + "\n\n{answer}"
+BRIEF_TEMPLATE = "{title}\nPrepared by peerprice, written by {writer}\n" + "=" * 60 + "\n\n{answer}"
 
 REQUEST_TEMPLATE = """\
 The fare check of {date} found {critical_count} critical gaps between {focal} and comparable buses.
@@ -34,10 +35,15 @@ These are the {shown_count} widest:
 
 {digest}
 
+In the same order, our advice, the nearest price that would not be flagged, and the peers' prices:
+
+{notes}
+
 Turn them into a note that the revenue team can act on today, in three parts.
 1. A summary of two lines.
 2. For each flag, a diagnosis that weighs its load, rank and confidence, and a price action in rupees.
 3. A priority order, with the reason for it.
+Where a pool has a warning, ask that it be validated before any price action.
 Use only the figures above."""
 
 
@@ -89,17 +95,33 @@ def flag_lines(flags: DataFrame, settings: Settings = Settings()) -> DataFrame:
     return flags.withColumn("line", line)
 
 
+def advice_notes(advised: DataFrame) -> DataFrame:
+    """Add `note`, which tells the advice on a flag in one line of text."""
+    note = _fill(
+        NOTE_TEMPLATE,
+        route=F.col("route_number"),
+        advice=F.col("advice"),
+        warning=F.coalesce(F.concat(F.lit(" (warning: "), "warning", F.lit(")")), F.lit("")),
+        target=_number(F.col("target_price")),
+        low=_number(F.col("peer_min")),
+        high=_number(F.col("peer_max")),
+    )
+    return advised.withColumn("note", note)
+
+
 def flag_digest(
     flags: DataFrame, settings: Settings = Settings(), by: Sequence[str] = ()
 ) -> DataFrame:
-    """For each group with a critical flag: their number, the number shown, and the shown lines."""
-    shown = flag_lines(top_critical(flags, settings.brief_size, by), settings)
-    entries = shown.select(*by, F.struct("position", "line").alias("entry"))
+    """For each group of advised critical flags: their number, the number shown, its lines and notes."""
+    shown = advice_notes(flag_lines(top_critical(flags, settings.brief_size, by), settings))
+    entries = shown.select(*by, F.struct("position", "line", "note").alias("entry"))
+    in_order = F.sort_array(F.collect_list("entry"))
     counts = filter_flags(flags, severity=CRITICAL).groupBy(*by).count()
     digests = stack([entries, counts]).groupBy(*by).agg(
         F.sum("count").alias("critical_count"),
         F.count("entry").alias("shown_count"),
-        F.array_join(F.sort_array(F.collect_list("entry"))["line"], "\n").alias("digest"),
+        F.array_join(in_order["line"], "\n").alias("digest"),
+        F.array_join(in_order["note"], "\n").alias("notes"),
     )
     return digests.where(F.col("critical_count") > 0)
 
@@ -112,13 +134,20 @@ def brief_requests(
 ) -> DataFrame:
     """Add the run date, the `request` for a text function and the `title` of the brief."""
     date = display_date(F.lit(as_of))
-    facts = {name: F.col(name) for name in ("critical_count", "shown_count", "digest")}
+    facts = {name: F.col(name) for name in ("critical_count", "shown_count", "digest", "notes")}
     return digests.select(
         F.lit(as_of).alias("as_of"),
         "*",
         _fill(template, date=date, focal=focal, **facts).alias("request"),
         _fill(TITLE_TEMPLATE, date=date, focal=focal.upper()).alias("title"),
-    )
+    ).drop("notes")
+
+
+def writer_name(write: TextFunction) -> str:
+    """The name of a text function, like 'package.module:function'."""
+    write = getattr(write, "func", write)
+    named = write if hasattr(write, "__qualname__") else type(write)
+    return f"{getattr(named, '__module__', None) or 'builtins'}:{named.__qualname__}"
 
 
 def generate_briefs(requests: DataFrame, write: TextFunction) -> DataFrame:
@@ -134,6 +163,5 @@ def generate_briefs(requests: DataFrame, write: TextFunction) -> DataFrame:
     answered = requests.mapInPandas(
         answer, StructType([*requests.schema, StructField("answer", StringType())])
     )
-    return answered.withColumn(
-        "brief", _fill(BRIEF_TEMPLATE, title=F.col("title"), answer=F.col("answer"))
-    )
+    parts = {"title": F.col("title"), "writer": writer_name(write), "answer": F.col("answer")}
+    return answered.withColumn("brief", _fill(BRIEF_TEMPLATE, **parts))

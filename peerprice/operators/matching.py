@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from peerprice.config import MatchRules, Tolerance
 from peerprice.functions.numeric import clamp, round_scaled
 from peerprice.keys import BLOCK, PROFILE
-from peerprice.operators.offers import best_offers, split_focal
-from peerprice.operators.relational import all_of, block_join, hot_keys, salt_sides
+from peerprice.operators.offers import stored_sides
+from peerprice.operators.relational import all_of, block_join, salt_sides
 from peerprice.schemas import COMPARABLES
 
 _SHORT_NAMES = {"search_rank": "rank", "operator_name": "operator"}
@@ -99,29 +99,27 @@ def band_join(
 def salted_band_join(
     rows: DataFrame, offers: DataFrame, tolerances: Sequence[Tolerance]
 ) -> DataFrame:
-    """A `band_join` of single listings, in which a block with many of them is shared among tasks.
+    """A `band_join` of single, stored listings, in which a block with many pairs is shared among tasks.
 
     Listings are wide and many, so the grid has one axis: each is shuffled twice, not four times.
     """
-    rows, offers = salt_sides(rows, offers, hot_keys(rows, BLOCK), "listing_id")
+    rows, offers = salt_sides(rows, offers, BLOCK, "listing_id")
     return band_join(rows, offers, tolerances, (*BLOCK, "salt"), axes=1).drop("salt")
 
 
 def comparable_pairs(
-    focal: DataFrame, competitors: DataFrame, rules: MatchRules = MatchRules()
+    focal: DataFrame, offers: DataFrame, rules: MatchRules = MatchRules()
 ) -> DataFrame:
     """The comparables table: one row for each focal listing and competitor offer that are comparable.
 
     All matches are kept, not only the nearest. Price plays no part, a missing route or date matches
     another missing one, and time does not wrap at midnight.
     """
-    pairs = salted_band_join(
-        focal, best_offers(competitors, rules, carry=("bus_type",)), rules.tolerances
-    )
+    pairs = salted_band_join(focal, offers, rules.tolerances)
     named = project_side(pairs, "focal_", keep=COMPARABLES.names).select(*COMPARABLES.names)
     return named.withColumn("dep_delta", F.col("dep_delta").cast("int"))
 
 
 def match_comparables(listings: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """The `comparable_pairs` of the two sides of normalised listings."""
-    return comparable_pairs(*split_focal(listings), rules)
+    return comparable_pairs(*stored_sides(listings, rules, carry=("bus_type",)), rules)

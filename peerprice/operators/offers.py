@@ -80,15 +80,17 @@ def focal_and_offers(
     return focal, best_offers(competitors, rules, by, carry)
 
 
-def matchable_rows(listings: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
+def matchable_rows(
+    listings: DataFrame, rules: MatchRules = MatchRules(), carry: Sequence[str] = ()
+) -> DataFrame:
     """The `focal_and_offers` as one table, told apart by `is_focal`."""
-    focal, offers = focal_and_offers(listings, rules)
+    focal, offers = focal_and_offers(listings, rules, carry=carry)
     return stack([focal, offers.withColumn("is_focal", F.lit(False))])
 
 
 def stored_sides(
-    listings: DataFrame, rules: MatchRules, columns: Sequence[str] = ()
+    listings: DataFrame, rules: MatchRules, columns: Sequence[str] = (), carry: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """The `focal_and_offers`, or just these `columns` of them, computed once for many steps to read."""
-    rows = matchable_rows(listings, rules)
+    rows = matchable_rows(listings, rules, carry)
     return split_focal(materialize(rows.select("is_focal", *columns) if columns else rows, "sides"))

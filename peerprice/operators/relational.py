@@ -9,9 +9,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# `salt_sides` broadcasts at most this many keys. Lesser ones are joined unsalted, with the same result.
-MAX_HOT_KEYS = 10_000
-ROWS_PER_SALT = 20_000
+from peerprice.workspace import materialize
+
+PAIRS_PER_SALT = 2_000_000
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -41,15 +41,12 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
-def spread(rows: DataFrame, *keys: str, part: Column | int = 0) -> DataFrame:
-    """Share rows among all cores, for work that is slow per row. Spark would size the tasks by bytes.
-
-    The rows of a key go to one task, or to consecutive ones if they are numbered by `part`.
-    """
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share rows among all cores, for work that is slow per row. Spark would size the tasks by bytes."""
     spark = rows.sparkSession
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(spark.sparkContext.defaultParallelism, configured)
-    return rows.repartitionById(tasks, (F.pmod(F.hash(*keys), F.lit(tasks)) + part).cast("int"))
+    return rows.repartition(tasks, *keys)
 
 
 def one_row(spark: SparkSession) -> DataFrame:
@@ -80,29 +77,29 @@ def block_join(
     return left.join(right.withColumnsRenamed(twins), on, how).drop(*twins.values())
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
-    """The most frequent keys of `rows`, with the number of `salts` to spread each of them over."""
-    sizes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-    return sizes.where(F.col("salts") > 1).orderBy(F.desc("salts"), *keys).limit(MAX_HOT_KEYS)
-
-
 def salt_sides(
-    left: DataFrame, right: DataFrame, hot: DataFrame, row_id: str
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    pairs_per_salt: int = PAIRS_PER_SALT,
 ) -> tuple[DataFrame, DataFrame]:
-    """Give both sides of a join a `salt` column that spreads the `hot_keys` over many tasks.
+    """Give both sides of a join a `salt` column that spreads keys with many pairs over many tasks.
 
     A left row gets one salt, by its `row_id`, and a right row is copied to all salts of its key.
     Adaptive execution judges skew by input size, so a join that multiplies its rows needs this.
+    Both sides are counted first, so store them if they are costly to compute.
     """
-    keys = [name for name in hot.columns if name != "salts"]
-    salts = F.coalesce("salts", F.lit(1))
+    sides = stack([left.select(*keys, F.lit(1).alias("_left")), right.select(*keys)])
+    lefts, rights = F.count("_left"), F.count_if(F.col("_left").isNull())
+    needed = F.least(lefts, F.ceil(lefts / pairs_per_salt * rights)).alias("salts")
+    hot = sides.groupBy(*keys).agg(needed).where(F.col("salts") > 1)
+    if hot.isEmpty():
+        return left.withColumn("salt", F.lit(0)), right.withColumn("salt", F.lit(0))
+    hot, salts = materialize(hot, "hot-keys"), F.coalesce("salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return (
-            block_join(side, F.broadcast(hot), keys, "left")
-            .withColumn("salt", salt)
-            .drop("salts")
-        )
+        return block_join(side, hot, keys, "left").withColumn("salt", salt).drop("salts")
 
     return (
         salted(left, F.pmod(F.xxhash64(row_id), salts)),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peerprice.config import Settings
 from peerprice.keys import MARKET
@@ -18,40 +19,60 @@ from peerprice.operators.matching import match_comparables
 from peerprice.operators.normalize import normalize_listings
 from peerprice.operators.offers import split_focal
 from peerprice.operators.peers import peer_stats, summarize
-from peerprice.operators.relational import block_join
+from peerprice.operators.relational import block_join, stack
 from peerprice.plans.stages import flag_totals
-from peerprice.schemas import LISTING_CHANGES
+from peerprice.schemas import BIGINT, LISTING_CHANGES, TIMESTAMP, schema
 from peerprice.sources.listings import listing_table, read_changes, read_listings
 from peerprice.sources.stages import stage_table, write_stage
 from peerprice.sources.tables import Table, no_rows
 from peerprice.workspace import materialize
 
 
+def _possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is within the range that `others` span, which lets the scan skip files."""
+    return rows.where(F.col(key).between(*map(F.lit, others.agg(F.min(key), F.max(key)).first())))
+
+
 class ListingStore:
-    """A stored `listings` table that takes in changes, and the log of all `changes` it has taken.
+    """A stored `listings` table that takes in changes, with the log of all `changes` it has taken.
 
-    The log is what lets a change that arrives late lose against a newer one that is already in.
+    `winners` names the latest change of each listing, so that an older one that arrives late loses.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        stamp = schema(listing_id=BIGINT, change_id=BIGINT, changed_at=TIMESTAMP)
         self.listings = listing_table(spark, f"{root}/listings")
+        self.winners = Table(spark, f"{root}/winners", stamp, condense=winning_changes)
         self.changes = Table(spark, f"{root}/changes", LISTING_CHANGES)
 
     def load(self, raw: DataFrame) -> None:
         """Start over from these raw listings, with an empty log."""
-        self.changes.overwrite(no_rows(raw.sparkSession, LISTING_CHANGES))
         self.listings.overwrite(raw)
+        for table in (self.winners, self.changes):
+            if table.exists():
+                table.overwrite(no_rows(raw.sparkSession, table.schema))
 
     def merge(self, changes: DataFrame) -> None:
-        """Take in changes, in any order and any number of times. Only the changed rows are written."""
+        """Take in changes, in any order. Only changed rows are written, and for a repeat nothing is.
+
+        The log is written last. Until then, another merge writes the same revisions over again.
+        """
         self.listings.require()
-        changed = self.changes.revise(changes).select("listing_id").distinct()
-        winners = winning_changes(self.changes.read().join(changed, "listing_id", "left_semi"))
-        self.listings.revise(winners.where(~is_withdrawal()), cleared=changed)
+        number = len(self.changes.revisions())
+        logged = _possibly_among(self.changes.read_before(number), changes, "change_id")
+        new = materialize(changes.join(logged, "change_id", "left_anti").distinct(), "changes")
+        if new.isEmpty():
+            return
+        earlier = _possibly_among(self.winners.read_before(number), new, "listing_id")
+        rivals = [new.withColumn("is_new", F.lit(True)), earlier.join(new, "listing_id", "left_semi")]
+        winners = materialize(winning_changes(stack(rivals)).where("is_new"), "winners")
+        self.listings.revise(winners.where(~is_withdrawal()), cleared=winners, number=number)
+        self.winners.revise(winners, number=number)
+        self.changes.revise(new, number=number)
 
     def outcomes(self) -> DataFrame:
         """What became of each changed listing, beside its stored row, which is null if it is gone."""
-        outcomes = change_outcomes(self.listings.read_before(0), self.changes.read())
+        outcomes = change_outcomes(self.listings.read_before(0), self.changes.read_or_empty())
         return outcomes.join(self.listings.read(), "listing_id", "left")
 
 

@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 from peerprice import files
 from peerprice.config import Settings
-from peerprice.operators.briefs import TextFunction
+from peerprice.operators.briefs import TextFunction, writer_name
 from peerprice.operators.relational import block_join, stack
 from peerprice.plans.ingest import ingest_workbooks
-from peerprice.plans.stages import run_brief_stage, run_flagging_stage, run_similarity_stage
+from peerprice.plans.stages import (
+    run_brief_stage,
+    run_flagging_stage,
+    run_similarity_stage,
+    withdraw_brief,
+)
 from peerprice.prose import draft_brief
 from peerprice.sources.listings import listing_table
 from peerprice.sources.stages import STAGE_SCHEMAS, read_stage, stage_table
@@ -29,10 +34,8 @@ STAGE_OUTPUTS = {
 }
 
 
-def _run_mark(spark: SparkSession, listings_path: str, settings: Settings, as_of: dt.date) -> str:
-    revisions = listing_table(spark, listings_path).revisions()
-    identity = repr((files.fingerprint(spark, listings_path), revisions, settings, as_of))
-    return f"RUN_{hashlib.sha256(identity.encode()).hexdigest()}"
+def _mark(*identity: object) -> str:
+    return f"RUN_{hashlib.sha256(repr(identity).encode()).hexdigest()}"
 
 
 def run_daily(
@@ -47,21 +50,28 @@ def run_daily(
 ) -> list[str]:
     """Run the stages up to and including `until`, and return the names of those that had to run.
 
-    A run is identified by its input files, settings and date, and marks each table it finishes.
-    With `resume`, a stage whose tables all carry this run's mark is skipped. Tables of any other
-    run, and half-written ones, are replaced.
+    A run is identified by its input files, settings and date, and its brief also by the name of
+    `write`. It marks each table it finishes. With `resume`, a stage whose tables all carry this
+    run's mark is skipped. Tables of any other run, and half-written ones, are replaced.
     """
     if until not in STAGE_OUTPUTS:
         raise ValueError(f"unknown stage {until!r}; choose from {', '.join(STAGE_OUTPUTS)}")
-    mark = _run_mark(spark, listings_path, settings, as_of)
+    revisions = listing_table(spark, listings_path).revisions()
+    identity = (files.fingerprint(spark, listings_path), revisions, settings, as_of)
+
+    def brief() -> None:
+        if run_brief_stage(spark, output, output, as_of, write, settings).isEmpty():
+            withdraw_brief(spark, output)
+
     stages = {
         "matching": lambda: run_similarity_stage(spark, listings_path, output, settings),
         "flagging": lambda: run_flagging_stage(spark, listings_path, output, output, settings),
-        "brief": lambda: run_brief_stage(spark, output, output, as_of, write, settings),
+        "brief": brief,
     }
     ran = []
     for stage, run in stages.items():
         tables = [stage_table(spark, output, name) for name in STAGE_OUTPUTS[stage]]
+        mark = _mark(identity, writer_name(write) if stage == "brief" else None)
         if resume and not ran and all(table.is_marked(mark) for table in tables):
             log.info("%s is already finished", stage)
         else:

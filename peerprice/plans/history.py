@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from peerprice.operators.relational import one_row
 from peerprice.schemas import DATE, FLAGS, schema
 from peerprice.sources.listings import read_listings
 from peerprice.sources.tables import Table, write_table
+from peerprice.workspace import materialize, short_lived_folders
 
 log = logging.getLogger(__name__)
 
@@ -34,6 +35,21 @@ def flag_history(spark: SparkSession, output: str) -> Table:
     )
 
 
+def _day_contents(raw: DataFrame) -> DataFrame:
+    """Each extraction day with the number of its rows and a digest of their ids."""
+    return with_run_date(raw).groupBy("run_date").agg(
+        F.count("*").alias("row_count"), F.bit_xor(F.xxhash64("listing_id")).alias("digest")
+    )
+
+
+def extracted_on(raw: DataFrame, days: Sequence[str]) -> DataFrame:
+    """The rows of these days. The range on `extracted_at` itself lets the scan skip all others."""
+    dates, at = [date_literal(day) for day in days], F.col("extracted_at")
+    first, after = F.array_min(F.array(*dates)), F.date_add(F.array_max(F.array(*dates)), 1)
+    in_range = (at >= first.cast("timestamp_ntz")) & (at < after.cast("timestamp_ntz"))
+    return raw.where(in_range & at.cast("date").isin(dates))
+
+
 def backfill_daily_runs(
     spark: SparkSession,
     listings_path: str,
@@ -42,28 +58,24 @@ def backfill_daily_runs(
     redo: Collection[dt.date] = (),
     days_per_step: int = 60,
 ) -> DataFrame:
-    """Add to the flag history every extraction day that it lacks, and replace the days in `redo`.
+    """Judge every extraction day that the flag history lacks, that has gained rows, or that is in `redo`.
 
     Each day is judged from its own snapshots alone. A step handles many days in one plan, with the
     day as part of every key, and is stored whole or not at all, so a stopped backfill resumes.
     """
-    listings = with_run_date(
-        normalize_listings(read_listings(spark, listings_path), settings.focal)
-    )
-    history = flag_history(spark, output)
-    missing = (
-        listings.select("run_date")
-        .distinct()
-        .join(history.revision_rows().select("run_date").distinct(), "run_date", "left_anti")
-    )
-    missing_days = [day for (day,) in missing.select(F.col("run_date").cast("string")).collect()]
-    days = sorted({*missing_days, *map(str, redo)})
+    raw, history = read_listings(spark, listings_path), flag_history(spark, output)
+    contents = materialize(_day_contents(raw), "days")
+    judged = Table(spark, f"{output}/judged_days", contents.schema, keys=("run_date",))
+    due = contents.subtract(judged.read_or_empty()).select(F.col("run_date").cast("string"))
+    days = sorted({*(day for (day,) in due.collect()), *map(str, redo)})
     for start in range(0, len(days), days_per_step):
-        step = [date_literal(day) for day in days[start : start + days_per_step]]
-        log.info("judging %d day(s) from %s on", len(step), days[start])
-        rows = listings.where(F.col("run_date").isin(step))
-        judged = one_row(spark).select(F.explode(F.array(*step)).alias("run_date"))
-        history.revise(flag_listings(rows, settings, by=["run_date"]), cleared=judged)
+        step = days[start : start + days_per_step]
+        log.info("judging %d day(s) from %s on", len(step), step[0])
+        dates = one_row(spark).select(F.explode(F.array(*map(date_literal, step))).alias("run_date"))
+        rows = with_run_date(normalize_listings(extracted_on(raw, step), settings.focal))
+        with short_lived_folders():
+            history.revise(flag_listings(rows, settings, by=["run_date"]), cleared=dates)
+        judged.revise(contents.join(dates, "run_date"), cleared=dates)
     return history.read_or_empty()
 
 

@@ -6,35 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerprice.diagnostics.quality import with_problems
-from peerprice.files import replacing
+from peerprice.files import marking, replace_folder
 from peerprice.schemas import EXPORT_LISTINGS, WORKBOOK_LISTINGS
 from peerprice.sources import exports, workbooks
-from peerprice.sources.inbox import read_inbox
+from peerprice.sources.inbox import read_inbox, with_sender_names
 from peerprice.sources.listings import read_listings
 from peerprice.sources.tables import Table, write_table
 from peerprice.workspace import materialize
 
 
-def ingest_workbooks(
+def open_workbooks(
     spark: SparkSession, inbox: str, output: str, sheet: str = workbooks.LISTINGS_SHEET
 ) -> DataFrame:
-    """Replace the `listings` table under `output` with the rows of all workbooks in `inbox`.
-
-    Files that cannot be read, or that lack a source header, are quarantined with the reason.
-    """
+    """The decoded cells of all workbooks in `inbox`. Unusable files are quarantined under `output`."""
     decoded = materialize(workbooks.decode_workbooks(read_inbox(spark, inbox), sheet), "cells")
     rejected = workbooks.workbook_reports(decoded).where(
         ~F.col("status").isin(workbooks.OK, workbooks.EMPTY)
     )
     reason = F.coalesce("error", F.concat(F.lit("lacks the header(s) "), "missing_headers"))
-    write_table(
-        rejected.select("file_id", "file_name", "status", reason.alias("reason")),
-        f"{output}/quarantine",
-    )
-    return (
-        Table(spark, f"{output}/listings", WORKBOOK_LISTINGS)
-        .overwrite(workbooks.workbook_listings(decoded))
-    )
+    rejected = rejected.select("file_id", "file_name", "status", reason.alias("reason"))
+    write_table(with_sender_names(rejected, inbox), f"{output}/quarantine")
+    return decoded
+
+
+def ingest_workbooks(
+    spark: SparkSession, inbox: str, output: str, sheet: str = workbooks.LISTINGS_SHEET
+) -> DataFrame:
+    """Replace the `listings` table under `output` with the rows of all workbooks in `inbox`.
+
+    Files that cannot be read, or that lack a source header, are quarantined with the reason.
+    """
+    listings = workbooks.workbook_listings(open_workbooks(spark, inbox, output, sheet))
+    return Table(spark, f"{output}/listings", WORKBOOK_LISTINGS).overwrite(listings)
 
 
 def ingest_csv_exports(spark: SparkSession, inbox: str, output: str) -> DataFrame:
@@ -43,7 +46,7 @@ def ingest_csv_exports(spark: SparkSession, inbox: str, output: str) -> DataFram
     Records with too few or too many fields are quarantined with their file.
     """
     records = materialize(exports.export_records(read_inbox(spark, inbox)), "records")
-    write_table(exports.rejected_records(records), f"{output}/quarantine")
+    write_table(with_sender_names(exports.rejected_records(records), inbox), f"{output}/quarantine")
     return (
         Table(spark, f"{output}/listings", EXPORT_LISTINGS)
         .overwrite(exports.export_listings(records))
@@ -61,7 +64,7 @@ def validate_listings(
     verdict = F.when(F.col("problems").isNull(), "clean").otherwise("quarantine")
     checked = with_problems(read_listings(spark, listings_path)).withColumn("verdict", verdict)
     folder = f"{output}/validated"
-    replacing(checked, folder).partitionBy("verdict").parquet(folder)
+    replace_folder(spark, folder, marking(checked).partitionBy("verdict").parquet)
     stored = spark.read.schema(checked.schema).parquet(folder)
     clean, quarantined = (
         stored.where(F.col("verdict") == name).drop("verdict") for name in ("clean", "quarantine")

@@ -1,4 +1,4 @@
-"""Jobs whose result comes with a second, smaller table that says how to read it."""
+"""Jobs that store diagnostic reports and the evaluations of models."""
 
 from __future__ import annotations
 
@@ -7,15 +7,45 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from peerprice.config import Settings
-from peerprice.diagnostics import funnel
+from peerprice.diagnostics import funnel, keys
+from peerprice.keys import MARKET
 from peerprice.models.holdout import Evaluation
 from peerprice.operators.normalize import normalize_listings
+from peerprice.plans.ingest import open_workbooks
 from peerprice.sources.listings import read_listings
 from peerprice.sources.tables import write_table
+from peerprice.sources.workbooks import cell_kinds, workbook_listings
+from peerprice.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
+def diagnose_join_keys(
+    spark: SparkSession, listings_path: str, output: str, focal: str = Settings.focal
+) -> DataFrame:
+    """Store `join_keys`: each side's size, and its first values of the columns that matching uses."""
+    samples = keys.join_key_samples(read_listings(spark, listings_path), focal)
+    return write_table(samples, f"{output}/join_keys")
+
+
+def diagnose_key_overlap(
+    spark: SparkSession, listings_path: str, output: str, focal: str = Settings.focal
+) -> DataFrame:
+    """Store `key_overlap`: each side's products, routes and dates, and the keys that both have."""
+    listings = normalize_listings(read_listings(spark, listings_path), focal)
+    return write_table(keys.key_overlap_report(listings), f"{output}/key_overlap")
+
+
+def diagnose_workbooks(
+    spark: SparkSession, inbox: str, output: str, focal: str = Settings.focal
+) -> DataFrame:
+    """Store `workbook_diagnosis`: how the join keys of delivered workbooks arrive, and if they meet."""
+    decoded = open_workbooks(spark, inbox, output)
+    listings = materialize(workbook_listings(decoded), "listings")
+    report = keys.delivery_report(listings, cell_kinds(decoded, MARKET), focal)
+    return write_table(report, f"{output}/workbook_diagnosis")
+
+
 def diagnose_match_funnel(
     spark: SparkSession, listings_path: str, output: str, focal: str = Settings.focal
 ) -> DataFrame:

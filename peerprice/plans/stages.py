@@ -5,22 +5,32 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from peerprice import files
 from peerprice.config import Settings
-from peerprice.operators.briefs import TextFunction, brief_requests, flag_digest, generate_briefs
+from peerprice.operators.advice import advise
+from peerprice.operators.briefs import (
+    TextFunction,
+    advice_notes,
+    brief_requests,
+    flag_digest,
+    generate_briefs,
+    top_critical,
+)
 from peerprice.operators.flags import flag_prices
 from peerprice.operators.matching import comparable_pairs
 from peerprice.operators.normalize import normalize_listings
-from peerprice.operators.offers import split_focal
-from peerprice.operators.peers import peer_stats, summarize
+from peerprice.operators.offers import split_focal, stored_sides
+from peerprice.operators.peers import pool_stats, summarize
 from peerprice.operators.relational import spread
 from peerprice.operators.reports import flag_breakdown, flag_stats
 from peerprice.prose import draft_brief
+from peerprice.schemas import ADVICE, BRIEF
 from peerprice.sources.handoff import write_brief, write_csv
 from peerprice.sources.listings import read_listings
 from peerprice.sources.stages import read_stage, stage_table, write_stage
-from peerprice.sources.tables import no_rows, write_table
+from peerprice.sources.tables import Table, no_rows, write_table
 from peerprice.workspace import materialize
 
 
@@ -28,14 +38,11 @@ def run_similarity_stage(
     spark: SparkSession, listings_path: str, output: str, settings: Settings = Settings()
 ) -> DataFrame:
     """Store the `comparables` and `summary` tables under `output`, and return the stored summary."""
-    focal, competitors = split_focal(
-        normalize_listings(read_listings(spark, listings_path), settings.focal)
-    )
-    focal = materialize(focal, "focal")
-    pairs = stage_table(spark, output, "comparables").overwrite(
-        comparable_pairs(focal, competitors, settings.match)
-    )
-    return stage_table(spark, output, "summary").overwrite(summarize(focal, peer_stats(pairs)))
+    listings = normalize_listings(read_listings(spark, listings_path), settings.focal)
+    focal, offers = stored_sides(listings, settings.match, carry=("bus_type",))
+    write_stage({"comparables": comparable_pairs(focal, offers, settings.match)}, output)
+    summary = summarize(focal, pool_stats(focal, offers, settings.match))
+    return stage_table(spark, output, "summary").overwrite(summary)
 
 
 def flag_totals(flags: DataFrame) -> dict[str, DataFrame]:
@@ -58,6 +65,25 @@ def run_flagging_stage(
     return flags
 
 
+def _advised_flags(spark: SparkSession, flags_root: str, settings: Settings) -> DataFrame:
+    """Advice on the stored flags. Operators are counted if the comparables are stored beside them."""
+    comparables = stage_table(spark, flags_root, "comparables").read_or_empty()
+    advised = advise(read_stage(spark, flags_root, "flags"), comparables, settings.flag)
+    return materialize(advised, "advice")
+
+
+def _store_brief(
+    advised: DataFrame, output: str, as_of: dt.date, write: TextFunction, settings: Settings
+) -> DataFrame:
+    spark = advised.sparkSession
+    if advised.isEmpty():
+        return no_rows(spark, BRIEF)
+    request = brief_requests(flag_digest(advised, settings), as_of, settings.focal)
+    brief = stage_table(spark, output, "brief").overwrite(generate_briefs(request, write))
+    write_brief(brief, f"{output}/brief_text")
+    return brief
+
+
 def run_brief_stage(
     spark: SparkSession,
     flags_root: str,
@@ -68,17 +94,37 @@ def run_brief_stage(
 ) -> DataFrame:
     """Have `write` brief the worst stored flags; store the `brief` table and its text in `brief_text`.
 
-    Without a critical flag `write` is not called and nothing is stored, except that an earlier brief
-    in `output` is emptied so that it cannot pass for this run's.
+    Without a critical flag, `write` is not called and an earlier brief is left as it is.
     """
-    digest = flag_digest(read_stage(spark, flags_root, "flags"), settings)
-    request = materialize(brief_requests(digest, as_of, settings.focal), "request")
+    return _store_brief(_advised_flags(spark, flags_root, settings), output, as_of, write, settings)
+
+
+def withdraw_brief(spark: SparkSession, output: str) -> None:
+    """Empty any brief in `output`, so that it cannot pass for that of a later run."""
     table, text_folder = stage_table(spark, output, "brief"), f"{output}/brief_text"
-    if request.isEmpty() and not table.exists() and not files.exists(spark, text_folder):
-        return no_rows(spark, table.schema)
-    brief = table.overwrite(generate_briefs(request, write))
-    write_brief(brief, text_folder)
-    return brief
+    if table.exists() or files.exists(spark, text_folder):
+        write_brief(table.overwrite(no_rows(spark, BRIEF)), text_folder)
+
+
+def run_advice_stage(
+    spark: SparkSession,
+    flags_root: str,
+    output: str,
+    as_of: dt.date,
+    write: TextFunction = draft_brief,
+    settings: Settings = Settings(),
+) -> DataFrame:
+    """Store the brief and the `advice` table: a pool warning and a target for every critical flag.
+
+    Flags that the brief shows have their `position` there, and the first one carries the `request`.
+    """
+    stage_table(spark, flags_root, "comparables").require()
+    advised, key = _advised_flags(spark, flags_root, settings), ["listing_id", "context_id"]
+    brief = _store_brief(advised, output, as_of, write, settings)
+    shown = top_critical(advised, settings.brief_size).select(*key, "position")
+    shown = shown.join(brief.select(F.lit(1).alias("position"), "request"), "position", "left")
+    rows = advice_notes(advised).join(shown, key, "left")
+    return Table(spark, f"{output}/advice", ADVICE).overwrite(rows)
 
 
 def run_route_briefs(
@@ -91,7 +137,7 @@ def run_route_briefs(
 ) -> DataFrame:
     """Store one brief per route with a critical flag, in `route_briefs` and as texts in `route_brief_texts`."""
     by = ("route_number",)
-    digests = flag_digest(read_stage(spark, flags_root, "flags"), settings, by)
+    digests = flag_digest(_advised_flags(spark, flags_root, settings), settings, by)
     requests = spread(brief_requests(digests, as_of, settings.focal), *by)
     briefs = write_table(generate_briefs(requests, write), f"{output}/route_briefs")
     write_brief(spread(briefs, *by), f"{output}/route_brief_texts", by)

@@ -20,25 +20,31 @@ _FLAG_LINE = re.compile(
     r" \| Top \S+ Rank: (?P<top>\w+) \| Confidence: (?P<confidence>\w+)$",
     re.MULTILINE | re.DOTALL,
 )
+_NOTE = re.compile(
+    r"^\* Route \S+ [\w ]+(?:\(warning: (?P<warning>[\w ]+)\))?; target ₹(?P<target>\S+);", re.MULTILINE
+)
 
-# How doubtful a benchmark is: by its confidence, and most of all if it is not a positive price.
+# How doubtful a benchmark is: by its confidence, more with a warning, and most if it is not positive.
 _DOUBT = {"HIGH": 0, "MEDIUM": 1, "LOW": 2}
-_IMPLAUSIBLE = 3
+_WARNED, _IMPLAUSIBLE = 3, 4
 
 
-def _doubt(flag: re.Match) -> int:
-    return _DOUBT[flag["confidence"]] if float(flag["median"]) > 0 else _IMPLAUSIBLE
+def _doubt(flag: dict) -> int:
+    if float(flag["median"]) <= 0:
+        return _IMPLAUSIBLE
+    return _WARNED if flag["warning"] else _DOUBT[flag["confidence"]]
 
 
-def _action(flag: re.Match, gap: str) -> str:
+def _action(flag: dict) -> str:
     if _doubt(flag) == _IMPLAUSIBLE:
         return "leave the price as it is and have the peers' prices corrected"
-    caution = "check the few peers first, then " if flag["confidence"] == "LOW" else ""
-    move = "lower" if flag["side"] == "HIGH" else "raise"
-    return f"{caution}{move} the price by up to {gap}"
+    move = f"{'lower' if flag['side'] == 'HIGH' else 'raise'} the price to ₹{flag['target']}"
+    if flag["warning"]:
+        return f"validate the pool ({flag['warning']}), and only if it holds {move}"
+    return f"check the few peers first, then {move}" if flag["confidence"] == "LOW" else move
 
 
-def _advice(number: int, flag: re.Match) -> str:
+def _advice(number: int, flag: dict) -> str:
     gap = f"₹{abs(float(flag['price']) - float(flag['median'])):.0f}"
     where = "above" if flag["side"] == "HIGH" else "below"
     load = "unknown" if flag["load"] == "N/A" else flag["load"]
@@ -48,13 +54,14 @@ def _advice(number: int, flag: re.Match) -> str:
         f"   Diagnosis: ₹{flag['price']} is {gap} {where} the peer median of ₹{flag['median']},"
         f" with {flag['confidence'].lower()} confidence."
         f" The load is {load} and the bus ranks {rank} the results.\n"
-        f"   Action: {_action(flag, gap)}."
+        f"   Action: {_action(flag)}."
     )
 
 
 def draft_brief(request: str) -> str:
     """Write the summary, the advice per flag and the priority order by fixed rules."""
-    flags = dict(enumerate(_FLAG_LINE.finditer(request), 1))
+    facts = zip(_FLAG_LINE.finditer(request), _NOTE.finditer(request))
+    flags = {n: line.groupdict() | note.groupdict() for n, (line, note) in enumerate(facts, 1)}
     high = sum(flag["side"] == "HIGH" for flag in flags.values())
     low = len(flags) - high
     routes = {flag["route"] for flag in flags.values()}

@@ -126,6 +126,12 @@ def flag_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.flag_outcomes(daily_flags(spark, data_dir))
 
 
+def mispriced_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seats that focal departures sold while flagged, and the revenue given away or gained."""
+    focal = listings(spark, data_dir).where("is_focal")
+    return timelines.mispriced_sales(focal, daily_flags(spark, data_dir))
+
+
 def asof_peer_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each focal snapshot against the competitor prices known at that moment."""
     return timelines.asof_peer_prices(listings(spark, data_dir))

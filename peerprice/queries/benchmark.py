@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from peerprice.config import FlagRules, MatchRules
 from peerprice.keys import DEPARTURE, MARKET
 from peerprice.operators import briefs, context, matching, offers, peers, reports
 from peerprice.plans import daily, stages
-from peerprice.prose import text_function
-from peerprice.queries.inputs import FLAG_KEY, VERDICT, flags, listings, table_path
+from peerprice.prose import draft_brief, text_function
+from peerprice.queries.inputs import FLAG_KEY, VERDICT, flags, listings, stored_run, table_path
 from peerprice.sources.handoff import read_csv
-from peerprice.sources.stages import write_stage
-from peerprice.workspace import materialize, work_folder
+from peerprice.sources.stages import read_stage, write_stage
+from peerprice.workspace import work_folder
+
+log = logging.getLogger(__name__)
 
 # The date on a brief is always given, never read from the clock.
 RUN_DATE = dt.date(2025, 9, 29)
@@ -79,9 +82,7 @@ def similarity_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagging_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the matching and flagging jobs and return the stored flags."""
-    output = work_folder(spark, "run")
-    stages.run_similarity_stage(spark, table_path(data_dir), output)
-    return stages.run_flagging_stage(spark, table_path(data_dir), output, output)
+    return read_stage(spark, stored_run(spark, data_dir), "flags")
 
 
 def daily_run(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
@@ -134,22 +135,34 @@ def critical_flag_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_brief(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
-    """Store the flags, run the brief job on them and return the stored brief."""
-    output = _stored_flags(spark, data_dir)
+    """Store a run, do the brief job on its flags and return the stored brief."""
+    output = stored_run(spark, data_dir)
     return stages.run_brief_stage(spark, output, output, as_of).drop("answer")
 
 
 def route_briefs(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
     """Write and return one brief for each route that has a critical flag."""
-    output = _stored_flags(spark, data_dir)
+    output = stored_run(spark, data_dir)
     return stages.run_route_briefs(spark, output, output, as_of).drop("as_of", "title", "answer")
 
 
+def brief_advice(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
+    """For each critical flag, whether to move the price, and where to, or to check its pool first."""
+    output = stored_run(spark, data_dir)
+    return stages.run_advice_stage(spark, output, output, as_of)
+
+
 def brief_prose(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
-    """The analyst's prose on the worst flags, by the session's language model or else by fixed rules."""
+    """The analyst's prose on the worst flags, and its `writer`: the session's model, or fixed rules."""
     write = text_function(spark.conf.get(TEXT_FUNCTION_SETTING, None))
-    request = briefs.brief_requests(briefs.flag_digest(flags(spark, data_dir)), as_of)
-    answered = materialize(briefs.generate_briefs(request, write), "prose")
-    return answered.select(
-        "as_of", "critical_count", "shown_count", "request", F.col("answer").alias("prose")
+    if write is draft_brief:
+        log.warning("%s names no language model, so fixed rules write", TEXT_FUNCTION_SETTING)
+    output = stored_run(spark, data_dir)
+    return stages.run_brief_stage(spark, output, output, as_of, write).select(
+        "as_of",
+        "critical_count",
+        "shown_count",
+        "request",
+        F.col("answer").alias("prose"),
+        F.lit(briefs.writer_name(write)).alias("writer"),
     )

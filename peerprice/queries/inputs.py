@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from peerprice.analytics.timelines import with_run_date
 from peerprice.operators.flags import flag_listings
 from peerprice.operators.normalize import normalize_listings
+from peerprice.plans import stages
 from peerprice.sources.inbox import read_archive
 from peerprice.sources.listings import read_changes, read_listings
+from peerprice.workspace import work_folder
 
 # The short form of a flag row: the price, its benchmark and the verdict.
 VERDICT = (
@@ -44,6 +46,14 @@ def flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_listings(listings(spark, data_dir))
 
 
+def stored_run(spark: SparkSession, data_dir: str) -> str:
+    """A new output folder that holds all tables of the matching and flagging jobs."""
+    output = work_folder(spark, "run")
+    stages.run_similarity_stage(spark, table_path(data_dir), output)
+    stages.run_flagging_stage(spark, table_path(data_dir), output, output)
+    return output
+
+
 def daily_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flags of every extraction day, each judged on its own."""
     return flag_listings(with_run_date(listings(spark, data_dir)), by=["run_date"])

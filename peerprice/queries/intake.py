@@ -11,7 +11,8 @@ from peerprice.config import Settings
 from peerprice.keys import MARKET
 from peerprice.operators import changes as change_operators
 from peerprice.operators.normalize import is_operator
-from peerprice.plans import corrections, daily, history, ingest, stages
+from peerprice.operators.relational import spread
+from peerprice.plans import corrections, daily, history, ingest, reports
 from peerprice.queries.benchmark import RUN_DATE
 from peerprice.queries.inputs import (
     FLAG_KEY,
@@ -19,6 +20,7 @@ from peerprice.queries.inputs import (
     changes,
     deliveries,
     raw_listings,
+    stored_run,
     table_path,
 )
 from peerprice.sources import workbooks
@@ -46,7 +48,13 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """What can be read from each delivered workbook, and whether it was delivered before."""
-    return workbooks.audit_workbooks(deliveries(spark, data_dir, "workbooks"))
+    return workbooks.audit_workbooks(spread(deliveries(spark, data_dir, "workbooks"), "file_id"))
+
+
+def workbook_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the join keys of the delivered workbooks arrive on each side, and whether they overlap."""
+    inbox = _inbox(spark, data_dir, "workbooks")
+    return reports.diagnose_workbooks(spark, inbox, work_folder(spark, "diagnosis"))
 
 
 def workbook_run(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
@@ -80,12 +88,8 @@ def apply_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a full run, refresh the markets that the change feed touches, and return the stored flags."""
-    source, output = table_path(data_dir), work_folder(spark, "run")
-    stages.run_similarity_stage(spark, source, output)
-    stages.run_flagging_stage(spark, source, output, output)
-    refreshed = corrections.refresh_flags(
-        spark, source, table_path(data_dir, "listing_changes"), output
-    )
+    source, feed = table_path(data_dir), table_path(data_dir, "listing_changes")
+    refreshed = corrections.refresh_flags(spark, source, feed, stored_run(spark, data_dir))
     return refreshed.select(*FLAG_KEY, *MARKET, *VERDICT)
 
 

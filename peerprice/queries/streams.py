@@ -81,8 +81,4 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
         deliveries(spark, data_dir, "csv_exports"), work_folder(spark, "inbox"), REPLAY_BATCHES
     )
     intake.stream_ingest_exports(spark, feed, output).awaitTermination()
-    return (
-        intake.ExportIntake(spark, output)
-        .ledger.read_or_empty()
-        .drop("digest", "last_listing_id")
-    )
+    return intake.ExportIntake(spark, output).ledger.read_or_empty().drop("digest")

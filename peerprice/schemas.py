@@ -138,3 +138,15 @@ BRIEF = schema(
     answer=STRING,
     brief=STRING,
 )
+ADVICE = schema(
+    listing_id=BIGINT,
+    context_id=BIGINT,
+    confidence=STRING,
+    operators=BIGINT,
+    warning=STRING,
+    advice=STRING,
+    target_price=DOUBLE,
+    note=STRING,
+    position=INT,
+    request=STRING,
+)

@@ -1,8 +1,8 @@
 """Listings from delivered CSV exports.
 
 Files are cut into records here rather than by Spark's CSV file source, which cannot tell a record's
-position in its file and rewrites the line breaks inside quoted fields. For a few very large files
-use `read_listings(..., format="csv")` instead.
+position in its file and rewrites the line breaks inside quoted fields. Since those may occur anywhere, no
+reader can split a file, so each is one task's work and must be smaller than 2 GB.
 """
 
 from __future__ import annotations

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerprice.files import replacing
+from peerprice.files import marking, replace_folder
 from peerprice.sources.stages import STAGE_SCHEMAS
 
 # With a fixed line separator, line breaks inside quoted fields are left as they are.
@@ -23,8 +23,8 @@ _CSV_OPTIONS = {
 
 def write_csv(rows: DataFrame, root: str, name: str) -> None:
     """Replace the folder `name`.csv. Null is written as nothing, and empty text as two quotes."""
-    folder = f"{root}/{name}.csv"
-    replacing(rows, folder).options(**_CSV_OPTIONS).csv(folder)
+    writer = marking(rows).options(**_CSV_OPTIONS)
+    replace_folder(rows.sparkSession, f"{root}/{name}.csv", writer.csv)
 
 
 def read_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,4 +38,5 @@ def read_csv(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def write_brief(briefs: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Replace the folder `path` with one UTF-8 text per brief, filed by run date and `by`."""
-    replacing(briefs.select("as_of", *by, "brief"), path).partitionBy("as_of", *by).text(path)
+    writer = marking(briefs.select("as_of", *by, "brief")).partitionBy("as_of", *by)
+    replace_folder(briefs.sparkSession, path, writer.text)

@@ -1,54 +1,140 @@
 """Folders of delivered files, read as one row per file: id, name, time of arrival and content.
 
 A file named like `7000@2025-08-20T20_43_45@monday.xlsx` states its id and its time of arrival. Any
-other file gets a hash of its path as its id, and its modification time.
+other file gets an id from its name within the inbox, so that moving the inbox changes nothing.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
-from urllib.parse import quote, unquote
+from fnmatch import fnmatchcase
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerprice import files
-from peerprice.operators.relational import spread
+from peerprice.operators.relational import one_row, spread, stack
+from peerprice.operators.sequences import running_totals
 from peerprice.schemas import require_columns
+from peerprice.sources.tables import write_table
+from peerprice.workspace import materialize
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
-_STAMPED_NAME = r"^(-?[0-9]+)@([0-9T_.-]+)@"
-_LONGEST_NAME = 150
+_STAMPED_NAME = r"^(?:.*/)?(-?[0-9]+)@([0-9T_.-]+)@"
+_WILDCARD = re.compile(r"[*?\[{]")
+_ENTRY = "name string, is_file boolean, content binary"
+# A restored file shows as much of its name as any file system takes. The whole name is in `_names`.
+_SHOWN_CHARACTERS = 150
 
 
-def describe_files(found: DataFrame) -> DataFrame:
-    """Deliveries from the rows of Spark's `binaryFile` source, as a batch or as a stream."""
-    name = F.substring_index("path", "/", -1)
+def _described(found: DataFrame, name: Column) -> DataFrame:
     stated_id, stated_time = (
         F.nullif(F.regexp_extract(name, _STAMPED_NAME, group), F.lit("")) for group in (1, 2)
     )
     arrival = F.translate(stated_time, "_", ":").try_cast("timestamp_ntz")
     return found.select(
-        F.coalesce(stated_id.try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
+        stated_id.try_cast("bigint").alias("file_id"),
         F.regexp_replace(name, _STAMPED_NAME, "").alias("file_name"),
         F.coalesce(arrival, F.col("modificationTime").cast("timestamp_ntz")).alias("received_at"),
         "content",
     )
 
 
+def describe_files(found: DataFrame) -> DataFrame:
+    """Deliveries from a stream of `binaryFile` rows. A file that states no id gets its name's hash."""
+    deliveries = _described(found, F.substring_index("path", "/", -1))
+    return deliveries.withColumn("file_id", F.coalesce("file_id", F.xxhash64("file_name")))
+
+
+def _address(folder: str) -> str:
+    """A qualified Hadoop path in the form that Arrow's file systems take."""
+    return quote(folder.replace("s3a://", "s3://", 1), safe=":/@")
+
+
+def _alternatives(pattern: str) -> list[str]:
+    """A glob with its braces, as in '*.{csv,txt}', multiplied out."""
+    if not (choice := re.fullmatch(r"(.*)\{([^{}]*)\}(.*)", pattern)):
+        return [pattern.replace("[^", "[!")]
+    spelled_out = (choice[1] + option + choice[3] for option in choice[2].split(","))
+    return [each for option in spelled_out for each in _alternatives(option)]
+
+
+def _descend(entries: DataFrame, base: str, pattern: str) -> DataFrame:
+    """Replace each folder by its matching subfolders and by those files that Spark's scan skips.
+
+    These are the empty files and those that begin with an underscore. Success markers and names that
+    begin with a dot, as checksums and unfinished uploads do, are not deliveries.
+    """
+    address, patterns, marker = _address(base), _alternatives(pattern), files.SUCCESS
+
+    def children(system, root, name):
+        for child in system.get_file_info(FileSelector(f"{root}/{name}")):
+            own = child.base_name
+            if own[0] == "." or own == marker or not any(fnmatchcase(own, p) for p in patterns):
+                continue
+            entry = {"name": f"{name}/{own}".lstrip("/"), "is_file": child.is_file}
+            if child.is_file and own[0] == "_":
+                with system.open_input_file(child.path) as file:
+                    yield {**entry, "content": file.read()}
+            elif not child.size and own[0] != "_":
+                yield entry
+
+    def descend(batches):
+        system, root = FileSystem.from_uri(address)
+        for batch in batches:
+            for entry in batch.to_pylist():
+                for found in [entry] if entry["is_file"] else children(system, root, entry["name"]):
+                    yield pa.RecordBatch.from_pylist([found], batch.schema)
+
+    return spread(entries, "name").mapInArrow(descend, _ENTRY)
+
+
+def _base_and_patterns(spark: SparkSession, inbox: str) -> tuple[str, list[str]]:
+    """The fixed folder that an inbox starts from, and a glob for each level below it."""
+    parts = files.qualified(spark, inbox).split("/")
+    whole = len(parts) if files.is_folder(spark, inbox) else len(parts) - 1
+    fixed = next((n for n, part in enumerate(parts) if _WILDCARD.search(part)), whole)
+    return "/".join(parts[:fixed]), [*parts[fixed:], "*"]
+
+
+def _numbered(deliveries: DataFrame) -> DataFrame:
+    """Give the files that state no id the ids after the stated ones, in order of their names."""
+    is_plain = F.col("file_id").isNull()
+    last_id, plain = deliveries.agg(F.max("file_id"), F.count_if(is_plain)).first()
+    if not plain:
+        return deliveries
+    names = deliveries.where(is_plain).select("file_name")
+    numbers = running_totals(names, ["file_name"], {"number": F.lit(1)})
+    file_id = F.coalesce("file_id", F.col("number") + (last_id or 0))
+    numbered = deliveries.join(numbers, "file_name", "left").withColumn("file_id", file_id)
+    return numbered.select(*deliveries.columns)
+
+
 def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
     """Every file in a folder, or that matches a glob. A file without a single byte has null content."""
-    found = spark.read.format("binaryFile").schema(BINARY_FILES).load(inbox)
-    # The scan skips empty files, but Spark's file index has listed them.
-    listed = spark.createDataFrame(
-        pa.table({"path": pa.array(map(unquote, found.inputFiles()), pa.string())})
-    )
-    listed = listed.withColumn("path", F.regexp_replace("path", "^file:/+", "file:/"))
-    empty = listed.join(found.select("path"), "path", "left_anti")
-    return describe_files(found.unionByName(empty, allowMissingColumns=True))
+    base, patterns = _base_and_patterns(spark, inbox)
+    scanned = spark.read.format("binaryFile").schema(BINARY_FILES).load(inbox)
+    scanned = scanned.withColumn("name", F.substr("path", F.lit(len(base) + 2)))
+    skipped = one_row(spark).select(F.lit(""), F.lit(False), F.lit(None).cast("binary"))
+    skipped = skipped.toDF("name", "is_file", "content")
+    for pattern in patterns:
+        skipped = _descend(skipped, base, pattern)
+    found = stack([scanned, materialize(skipped.where("is_file"), "skipped")])
+    return _numbered(_described(found, F.col("name")))
+
+
+def with_sender_names(rows: DataFrame, inbox: str) -> DataFrame:
+    """Make `file_name` the sender's own name for each `file_id`, if the inbox was restored."""
+    spark, names = rows.sparkSession, f"{inbox}/_names"
+    if not (files.is_folder(spark, inbox) and files.is_complete(spark, names)):
+        return rows
+    named = rows.join(spark.read.parquet(names).toDF("file_id", "sent_as"), "file_id", "left")
+    return named.withColumn("file_name", F.coalesce("sent_as", "file_name")).select(*rows.columns)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -64,19 +150,16 @@ def restore_inbox(deliveries: DataFrame, inbox: str) -> str:
     The executors write the files. A file appears only once it is whole, and a repeated task
     writes the same files again.
     """
-    address = quote(
-        files.qualified(deliveries.sparkSession, inbox).replace("s3a://", "s3://", 1), safe=":/@"
-    )
+    address = _address(files.qualified(deliveries.sparkSession, inbox))
     name = F.concat_ws(
         "@",
         F.col("file_id").cast("string"),
         F.translate(F.col("received_at").cast("string"), " :", "T_"),
-        F.right(F.regexp_replace("file_name", "[^A-Za-z0-9 .-]", "-"), F.lit(_LONGEST_NAME)),
+        F.right(F.regexp_replace("file_name", "[^A-Za-z0-9 .-]", "-"), F.lit(_SHOWN_CHARACTERS)),
     )
 
     def save(batches):
         system, folder = FileSystem.from_uri(address)
-        system.create_dir(folder)
         for batch in batches:
             for file_name, content in zip(batch["name"].to_pylist(), batch["content"]):
                 unfinished = f"{folder}/.{uuid.uuid4().hex}"
@@ -85,6 +168,7 @@ def restore_inbox(deliveries: DataFrame, inbox: str) -> str:
                 system.move(unfinished, f"{folder}/{file_name}")
             yield batch.select(["name"])
 
+    write_table(deliveries.select("file_id", "file_name"), f"{inbox}/_names")
     named = spread(deliveries, "file_id").select(
         name.alias("name"), F.col("content").cast("binary")
     )

@@ -41,6 +41,12 @@ def _conform(name: str, stored_type: str | None) -> Column:
     return value.try_cast(declared).alias(name)
 
 
+def as_listings(rows: DataFrame) -> DataFrame:
+    """The columns of `LISTINGS`, from whichever types they have in `rows`. Absent ones are null."""
+    types = dict(rows.dtypes)
+    return rows.select(*[_conform(name, types.get(name)) for name in LISTINGS.names])
+
+
 def with_listing_ids(rows: DataFrame) -> DataFrame:
     """Number rows that have no id, the same way on every run and however they are partitioned.
 
@@ -77,9 +83,8 @@ def read_listings(spark: SparkSession, path: str, format: str = "parquet") -> Da
     found = spark.read.load(path, format, **(_CSV_OPTIONS if format == "csv" else {}))
     found = found.toDF(*[SOURCE_HEADERS.get(name, name) for name in found.columns])
     require_columns(found, SOURCE_COLUMNS, path)
-    types = dict(found.dtypes)
-    rows = found.select(*[_conform(name, types.get(name)) for name in LISTINGS.names])
-    return rows if "listing_id" in types else with_listing_ids(rows.drop("listing_id"))
+    rows = as_listings(found)
+    return rows if "listing_id" in found.columns else with_listing_ids(rows.drop("listing_id"))
 
 
 def _read_declared(spark: SparkSession, path: str, declared: StructType) -> DataFrame:

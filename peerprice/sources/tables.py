@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from peerprice import files
 from peerprice.operators.relational import block_join, stack
 from peerprice.schemas import BIGINT, BOOLEAN, schema
 
+_SINGLE, _FOLDED = "_revisions", "_compacted"
+
 
 class MissingTableError(FileNotFoundError):
     """A table was never written, or its write did not finish."""
@@ -26,14 +30,19 @@ def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     )
 
 
+def _run_start(end: int) -> int:
+    """Where the run of revisions before `end` begins: at `end` without its lowest binary one."""
+    return end & (end - 1)
+
+
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder, plus numbered revisions in its `_revisions` subfolder.
+    """A Parquet folder, plus revisions numbered from 0 in its `_revisions` subfolder.
 
     A revision replaces all earlier rows of the `keys` it mentions; without `keys` it only adds rows.
     It is one Spark write and counts once that write is complete. So a change costs as much as the
-    rows it touches, a stop loses nothing, and writing the same revision again changes nothing.
-    A table has one writer at a time.
+    rows it touches, a stop loses nothing, and writing the latest revision again changes nothing.
+    A table has one writer at a time. Compaction passes rows through `condense`, if there is one.
     """
 
     spark: SparkSession
@@ -41,11 +50,12 @@ class Table:
     schema: StructType
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    condense: Callable[[DataFrame], DataFrame] | None = None
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the whole table, revisions included, and return it as stored."""
         self._write(rows.select(*self.schema.names), self.path)
-        return self._scan(self.path)
+        return self._scan_base()
 
     def revise(
         self, rows: DataFrame, cleared: DataFrame | None = None, number: int | None = None
@@ -55,26 +65,39 @@ class Table:
         Keys in `cleared` lose their earlier rows even if `rows` has none for them.
         """
         if number is None:
-            number = max(self.revisions(), default=-1) + 1
-        parts = [rows.select(*self.schema.names, F.lit(False).alias("_cleared"))]
-        if cleared is not None:
-            parts.append(cleared.select(*self.keys, F.lit(True).alias("_cleared")))
-        self._write(stack(parts), self._folder("_revisions", number))
-        return self._live(self._scan_revisions([number]))
+            number = len(self.revisions())
+        elif number and not self._has(_SINGLE, number - 1):
+            raise MissingTableError(f"{self.path} lacks revision {number - 1}; was it replaced?")
+        self._write(self._entries(rows, cleared), self._folder(_SINGLE, number))
+        return self.revision(number)
 
     def compact(self) -> None:
-        """Fold all revisions into one copy of the table, so that readers need not merge them."""
-        latest = max(self.revisions(), default=None)
-        if latest is not None and latest not in self._numbers("_compacted"):
-            self._write(self.read(), self._folder("_compacted", latest))
+        """Fold the revisions into one run for each binary one of their count.
 
-    def revisions(self) -> list[int]:
-        """The numbers of the complete revisions, in order."""
-        return self._numbers("_revisions")
+        So readers merge few parts, and a row is rewritten only when the run it lies in doubles.
+        """
+        end = len(self.revisions())
+        while end and not self._has(_FOLDED, end - 1):
+            entries = self._scan_parts(self._parts(_run_start(end), end))
+            entries = self._unsuperseded(entries, entries)
+            rows = self._live(entries)
+            cleared = entries.where("_cleared") if self.keys else None
+            folded = self._entries(self.condense(rows) if self.condense else rows, cleared)
+            self._write(folded, self._folder(_FOLDED, end - 1))
+            end = _run_start(end)
+
+    def revisions(self) -> range:
+        """The numbers of the complete revisions. They have no gaps, so no folder has to be listed."""
+        limit = 1
+        while self._has(_SINGLE, limit - 1):
+            limit *= 2
+        return range(
+            bisect_left(range(limit - 1), True, limit // 2, key=lambda n: not self._has(_SINGLE, n))
+        )
 
     def exists(self) -> bool:
         """Whether any write to the table has finished."""
-        return files.is_complete(self.spark, self.path) or bool(self.revisions())
+        return files.is_complete(self.spark, self.path) or self._has(_SINGLE, 0)
 
     def require(self) -> None:
         """Stop unless the table exists."""
@@ -97,62 +120,76 @@ class Table:
 
     def read_or_empty(self) -> DataFrame:
         """The current rows, none if nothing has been stored yet."""
-        return self.read_before(float("inf"))
+        return self.read_before(len(self.revisions()))
 
-    def read_before(self, number: float) -> DataFrame:
+    def read_before(self, number: int) -> DataFrame:
         """The rows as they were before revision `number`, none if nothing was stored by then."""
-        start = max((n for n in self._numbers("_compacted") if n < number), default=-1)
-        folder = self.path if start < 0 else self._folder("_compacted", start)
-        base = (
-            self._scan(folder)
-            if files.is_complete(self.spark, folder)
-            else no_rows(self.spark, self.schema)
-        )
-        pending = [n for n in self.revisions() if start < n < number]
-        if not pending:
+        has_base = files.is_complete(self.spark, self.path)
+        base = self._scan_base() if has_base else no_rows(self.spark, self.schema)
+        if not number:
             return base
-        revised = self._scan_revisions(pending)
-        rows = (
-            base.withColumns({"_cleared": F.lit(False), "revision": F.lit(start)})
-            .unionByName(revised)
-        )
-        if self.keys:
-            latest = revised.groupBy(*self.keys).agg(F.max("revision").alias("_latest"))
-            rows = block_join(
-                rows, latest, self.keys, "left_anti", F.col("revision") < F.col("_latest")
-            )
-        return self._live(rows)
+        revised = self._scan_parts(self._parts(0, number))
+        entries = self._entries(base).withColumn("revision", F.lit(-1)).unionByName(revised)
+        return self._live(self._unsuperseded(entries, revised))
+
+    def revision(self, number: int) -> DataFrame:
+        """The rows that one revision wrote."""
+        return self._live(self._scan_parts([(_SINGLE, number)]))
 
     def revision_rows(self) -> DataFrame:
         """Every row that a revision has written, superseded or not, and a row for each cleared key."""
-        numbers = self.revisions()
-        rows = self._scan_revisions(numbers) if numbers else no_rows(self.spark, self.schema)
+        parts = [(_SINGLE, number) for number in self.revisions()]
+        rows = self._scan_parts(parts) if parts else no_rows(self.spark, self.schema)
         return rows.select(*self.schema.names)
 
     def _folder(self, kind: str, number: int) -> str:
         return f"{self.path}/{kind}/revision={number}"
 
-    def _numbers(self, kind: str) -> list[int]:
-        if not files.is_folder(self.spark, self.path):
-            return []
-        names = files.complete_folders(self.spark, f"{self.path}/{kind}")
-        return sorted(int(name.removeprefix("revision=")) for name in names)
+    def _has(self, kind: str, number: int) -> bool:
+        is_folder = files.is_folder(self.spark, self.path)
+        return is_folder and files.is_complete(self.spark, self._folder(kind, number))
+
+    def _parts(self, start: int, end: int) -> list[tuple[str, int]]:
+        """The fewest stored parts that cover these revisions, each by its kind and last number."""
+        parts = []
+        while end > start:
+            is_folded = self._has(_FOLDED, end - 1)
+            parts.append((_FOLDED if is_folded else _SINGLE, end - 1))
+            end = _run_start(end) if is_folded else end - 1
+        return parts
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self.partition_by:
             rows = rows.hint("rebalance", *self.partition_by)
-        files.replacing(rows, folder).partitionBy(*self.partition_by).parquet(folder)
-
-    def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(folder).select(*self.schema.names)
-
-    def _scan_revisions(self, numbers: list[int]) -> DataFrame:
-        reader = self.spark.read.schema(schema(self.schema, _cleared=BOOLEAN, revision=BIGINT))
-        folders = [self._folder("_revisions", number) for number in numbers]
-        return reader.option("basePath", f"{self.path}/_revisions").parquet(*folders)
+        writer = files.marking(rows).partitionBy(*self.partition_by)
+        files.replace_folder(self.spark, folder, writer.parquet)
+
+    def _scan_base(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+
+    def _scan_parts(self, parts: Sequence[tuple[str, int]]) -> DataFrame:
+        return stack(
+            self.spark.read.schema(schema(self.schema, _cleared=BOOLEAN, revision=BIGINT))
+            .option("basePath", f"{self.path}/{kind}")
+            .parquet(*[self._folder(*part) for part in parts if part[0] == kind])
+            for kind in dict(parts)
+        )
 
-    def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~F.col("_cleared")).select(*self.schema.names)
+    def _entries(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
+        entries = [rows.select(*self.schema.names, F.lit(False).alias("_cleared"))]
+        if cleared is not None:
+            entries.append(cleared.select(*self.keys, F.lit(True).alias("_cleared")))
+        return stack(entries)
+
+    def _unsuperseded(self, entries: DataFrame, revised: DataFrame) -> DataFrame:
+        if not self.keys:
+            return entries
+        latest = revised.groupBy(*self.keys).agg(F.max("revision").alias("_latest"))
+        is_older = F.col("revision") < F.col("_latest")
+        return block_join(entries, latest, self.keys, "left_anti", is_older)
+
+    def _live(self, entries: DataFrame) -> DataFrame:
+        return entries.where(~F.col("_cleared")).select(*self.schema.names)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

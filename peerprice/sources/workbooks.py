@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import islice
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from peerprice.functions.dates import delivered_date, fraction_to_time, serial_to_date
 from peerprice.functions.parsing import coerce_numeric, indicator, whole_number
-from peerprice.operators.relational import block_join, spread
+from peerprice.operators.relational import block_join
 from peerprice.operators.sequences import running_totals
 from peerprice.schemas import (
     BIGINT,
@@ -45,13 +46,11 @@ _CELLS = dict.fromkeys(SOURCE_COLUMNS, schema(kind=STRING, value=STRING))
 _DECODED = schema(file_id=BIGINT, row_no=INT, **_CELLS, report=_REPORT)
 
 
-def decode_workbooks(
-    deliveries: DataFrame, sheet: str = LISTINGS_SHEET, bytes_per_part: int = 8 * 2**20
-) -> DataFrame:
-    """The source cells of every data row, each run of them followed by a row with a `report`.
+def decode_workbooks(deliveries: DataFrame, sheet: str = LISTINGS_SHEET) -> DataFrame:
+    """The source cells of every data row, followed for each file by a row with its `report`.
 
-    A file larger than `bytes_per_part` is shared among several tasks. Rows are passed on as they are
-    read, so a file may still turn out to be broken after some of them. Use `workbook_reports` and
+    A file is decoded once, by the task that holds it, whatever its size. Rows are passed on as they
+    are read, so a file may still turn out to be broken after some of them. Use `workbook_reports` and
     `workbook_listings` to take the result apart.
     """
     headers, layout = SOURCE_HEADERS, to_arrow_schema(_DECODED)
@@ -70,10 +69,10 @@ def decode_workbooks(
         missing = [title for title, name in headers.items() if name not in columns]
         report["missing_headers"] = "|".join(missing)
 
-    def decode(file_id, file_name, content, part, parts):
+    def decode(file_id, file_name, content):
         report = {"file_name": file_name, "rows": 0}
         try:
-            report["sheet_name"], rows = xlsx.open_sheet(content or b"", sheet, part, parts)
+            report["sheet_name"], rows = xlsx.open_sheet(content or b"", sheet)
             yield from ({"file_id": file_id, **row} for row in data_rows(rows, report))
         except MemoryError:
             raise
@@ -88,19 +87,12 @@ def decode_workbooks(
         while chunk := list(islice(decoded, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, layout)
 
-    parts = F.greatest(F.ceil(F.length("content") / bytes_per_part), F.lit(1))
-    part = F.explode(F.sequence(F.lit(0), parts - 1))
-    return (
-        deliveries.withColumn("parts", parts)
-        .select("file_id", "file_name", "content", part.alias("part"), "parts")
-        .transform(spread, "file_id", part=F.col("part"))
-        .mapInArrow(decode_batches, _DECODED)
-    )
+    return deliveries.select("file_id", "file_name", "content").mapInArrow(decode_batches, _DECODED)
 
 
 def workbook_reports(decoded: DataFrame) -> DataFrame:
     """One row per file, with its `status`, the sheet read, the headers it lacks and any error."""
-    is_readable = F.max("error").isNull()
+    is_readable = F.col("error").isNull()
     status = (
         F.when(F.col("error").isNotNull(), UNREADABLE)
         .when(F.col("missing_headers") != "", MISSING_HEADERS)
@@ -110,13 +102,13 @@ def workbook_reports(decoded: DataFrame) -> DataFrame:
     return (
         decoded.where(F.col("row_no").isNull())
         .select("file_id", "report.*")
-        .groupBy("file_id", "file_name")
-        .agg(
-            F.max("error").alias("error"),
-            F.when(is_readable, F.max("sheet_name")).alias("sheet_name"),
-            F.when(is_readable, F.max("missing_headers")).alias("missing_headers"),
-            F.when(is_readable, F.sum("rows")).otherwise(0).alias("row_count"),
-            F.max("last_row").alias("last_row"),
+        .withColumnRenamed("rows", "row_count")
+        .withColumns(
+            {
+                "sheet_name": F.when(is_readable, F.col("sheet_name")),
+                "missing_headers": F.when(is_readable, F.col("missing_headers")),
+                "row_count": F.when(is_readable, F.col("row_count")).otherwise(0),
+            }
         )
         .withColumn("status", status)
     )
@@ -154,6 +146,14 @@ def workbook_listings(decoded: DataFrame) -> DataFrame:
     )
 
 
+def cell_kinds(decoded: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For each row of the readable files, its operator and the kind of cell in each of `columns`."""
+    readable = workbook_reports(decoded).where(F.col("status") == OK)
+    rows = decoded.where(F.col("row_no").isNotNull()).join(readable, "file_id", "left_semi")
+    kinds = [F.col(name)["kind"].alias(name) for name in columns]
+    return rows.select(_typed("operator_name").alias("operator_name"), *kinds)
+
+
 def audit_workbooks(deliveries: DataFrame, sheet: str = LISTINGS_SHEET) -> DataFrame:
     """What can be read from each workbook, and in `copy_of` the first file with the same bytes."""
     digests = deliveries.where(F.length("content") > 0).select(

@@ -14,7 +14,6 @@ TEXT, NUMBER, BOOLEAN = "text", "number", "boolean"
 Cell = tuple[str, str]
 Row = tuple[int, dict[int, Cell]]
 
-_BLOCK_BYTES = 16_384
 _KINDS = {"n": NUMBER, "b": BOOLEAN}
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
@@ -71,46 +70,19 @@ def _cells(row: ElementTree.Element, shared: list[str]) -> dict[int, Cell]:
     return cells
 
 
-def _blocks(archive: zipfile.ZipFile, member: str) -> Iterator[tuple[int, bytes]]:
-    """A sheet's XML in numbered runs of whole rows. Those that open and close it are number 0."""
-    number, rest = 0, b""
-    with archive.open(member) as stream:
-        while data := stream.read(max(_BLOCK_BYTES, len(rest))):
-            rows, end, rest = (rest + data).rpartition(b"</row>")
-            if end:
-                yield number, rows + end
-                number += 1
-    yield 0, rest
-
-
-def _rows(
-    archive: zipfile.ZipFile, member: str, shared: list[str], part: int, parts: int
-) -> Iterator[Row]:
-    parser, row_no = ElementTree.XMLPullParser(), 0
-    for number, block in _blocks(archive, member):
-        is_own = number % parts == part
-        if number and not is_own:
-            row_no += block.count(b"<row")
-            continue
-        parser.feed(block)
-        for _, element in parser.read_events():
-            if _name(element.tag) == "row":
-                previous, row_no = row_no, int(element.get("r", row_no + 1))
-                if not previous < row_no < 2**31:
-                    raise ValueError(f"row {row_no} follows row {previous}")
-                if is_own or row_no == 1:
-                    yield row_no, _cells(element, shared)
-                element.clear()
-    parser.close()
+def _rows(archive: zipfile.ZipFile, member: str, shared: list[str]) -> Iterator[Row]:
+    row_no = 0
+    for row in _elements(archive, member, "row"):
+        previous, row_no = row_no, int(row.get("r", row_no + 1))
+        if not previous < row_no < 2**31:
+            raise ValueError(f"row {row_no} follows row {previous}")
+        yield row_no, _cells(row, shared)
 
 
-def open_sheet(
-    content: bytes, preferred: str, part: int = 0, parts: int = 1
-) -> tuple[str, Iterator[Row]]:
+def open_sheet(content: bytes, preferred: str) -> tuple[str, Iterator[Row]]:
     """The name and the rows of the `preferred` sheet, or else of the first one.
 
     A row is its number and its (kind, value) cells by column, without the empty and error cells.
-    Readers can share a sheet in `parts`: each gets row 1, and every other row goes to just one.
     """
     archive = zipfile.ZipFile(io.BytesIO(content))
     members, shared = {}, []
@@ -125,4 +97,4 @@ def open_sheet(
         for sheet in _elements(archive, "xl/workbook.xml", "sheet")
     }
     name = preferred if preferred in sheets else list(sheets)[0]
-    return name, _rows(archive, members[sheets[name]], shared, part, parts)
+    return name, _rows(archive, members[sheets[name]], shared)

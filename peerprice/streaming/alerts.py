@@ -12,7 +12,13 @@ from peerprice.functions.rules import is_clear_gap
 from peerprice.keys import DEPARTURE, PROFILE, SEARCH
 from peerprice.operators.matching import band_join
 from peerprice.operators.offers import split_focal
-from peerprice.operators.relational import block_join, first_per_group, present, where_parsed
+from peerprice.operators.relational import (
+    block_join,
+    first_per_group,
+    present,
+    salt_sides,
+    where_parsed,
+)
 from peerprice.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, schema
 from peerprice.sources.tables import Table
 from peerprice.streaming.benchmark import listing_stream
@@ -76,7 +82,7 @@ def stream_price_jumps(
         )
         alerts.revise(price_jumps(moments, settings.flag), cleared=outdated, number=number)
 
-    return feed.maintain(alerts, sightings, take_in)
+    return feed.maintain(alerts, sightings, take_in, [seen])
 
 
 def undercuts_table(spark: SparkSession, output: str) -> Table:
@@ -98,7 +104,8 @@ def new_undercuts(rows: DataFrame, settings: Settings = Settings()) -> DataFrame
         .where(F.col("is_new") | F.col("comp_is_new"))
         .where(is_clear_gap(saving, F.col("comp_price"), settings.flag))
     )
-    return block_join(focal, undercuts, alike).withColumnRenamed("price", "focal_price")
+    sides = salt_sides(focal, materialize(undercuts, "undercuts"), alike, "listing_id")
+    return block_join(*sides, (*alike, "salt")).withColumnRenamed("price", "focal_price")
 
 
 def stream_undercut_alerts(
@@ -126,4 +133,4 @@ def stream_undercut_alerts(
         together = arrived.unionByName(earlier.withColumn("is_new", F.lit(False)))
         alerts.revise(new_undercuts(together, settings), number=number)
 
-    return feed.maintain(alerts, rows, take_in)
+    return feed.maintain(alerts, rows, take_in, [seen])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -103,19 +105,25 @@ def stream_flags(
 
     Of each batch, the focal rows and the competitors' best offers are stored by date. The markets that
     it touches are then judged again from all of their stored rows, and their flags are replaced.
+    Compaction leaves one offer per departure.
     """
     listings = listing_stream(spark, feed, settings)
+    reduced = partial(matchable_rows, rules=settings.match)
     seen = Table(
-        spark, f"{output}/listings_seen", listings.schema, partition_by=("departure_date",)
+        spark,
+        f"{output}/listings_seen",
+        listings.schema,
+        partition_by=("departure_date",),
+        condense=reduced,
     )
     flags = stage_table(spark, output, "flags")
 
     def take_in(batch: DataFrame, number: int) -> None:
-        arrived = seen.revise(matchable_rows(batch, settings.match), number=number)
+        arrived = seen.revise(reduced(batch), number=number)
         markets = materialize(arrived.select(*MARKET).distinct(), "markets")
         flags.revise(
             flag_listings(look_back(seen.read_before(number + 1), markets, MARKET), settings),
             number=number,
         )
 
-    return feed.maintain(flags, listings, take_in)
+    return feed.maintain(flags, listings, take_in, [seen])

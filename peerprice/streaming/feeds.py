@@ -33,14 +33,14 @@ class Feed:
     """A folder into which files arrive.
 
     With `every`, such as '1 minute', a job keeps watching it. Without, the job takes in what is
-    there, `files_per_batch` at a time, and ends. Its result table is compacted after every
-    `compact_every` batches.
+    there, `files_per_batch` at a time, and ends. All tables that it keeps are compacted after every
+    `compact_every` batches, so a batch reads few parts however many came before it.
     """
 
     path: str
     files_per_batch: int | None = None
     every: str | None = None
-    compact_every: int | None = None
+    compact_every: int = 8
 
     def read(
         self, spark: SparkSession, schema: StructType | str, format: str = "parquet"
@@ -68,8 +68,12 @@ class Feed:
         table: Table,
         stream: DataFrame,
         take_in: Callable[[DataFrame, int], object] | None = None,
+        side_tables: Sequence[Table] = (),
     ) -> StreamingQuery:
-        """Keep `table` current. Each batch goes to `take_in` with its number, or is upserted as it is."""
+        """Keep `table` current. Each batch goes to `take_in` with its number, or is upserted as it is.
+
+        The checkpoint lies in `_checkpoints` beside the table.
+        """
 
         def handle(batch: DataFrame, number: int) -> None:
             if take_in is None:
@@ -78,10 +82,12 @@ class Feed:
                 with short_lived_folders():
                     take_in(batch, number)
             if self.compact_every and (number + 1) % self.compact_every == 0:
-                table.compact()
+                for each in (table, *side_tables):
+                    each.compact()
 
+        root, _, name = table.path.rpartition("/")
         writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-        return self.start(table.spark, writer, f"{table.path}/_checkpoint")
+        return self.start(table.spark, writer, f"{root}/_checkpoints/{name}")
 
 
 def replay_rows(rows: DataFrame, folder: str, batches: int) -> Feed:

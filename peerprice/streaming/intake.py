@@ -20,7 +20,7 @@ from peerprice.schemas import (
     schema,
 )
 from peerprice.sources.exports import export_listings, export_records, is_accepted, rejected_records
-from peerprice.sources.inbox import BINARY_FILES, describe_files
+from peerprice.sources.inbox import BINARY_FILES, describe_files, with_sender_names
 from peerprice.sources.tables import Table
 from peerprice.streaming.feeds import Feed
 from peerprice.workspace import materialize
@@ -33,7 +33,6 @@ LEDGER = schema(
     accepted=BIGINT,
     rejected=BIGINT,
     focal_rows=BIGINT,
-    last_listing_id=BIGINT,
 )
 REJECTED_RECORDS = schema(file_id=BIGINT, file_name=STRING, record_no=INT, record=STRING)
 
@@ -45,18 +44,21 @@ def _merge_entries(parts: list[DataFrame]) -> DataFrame:
     return stack(parts).groupBy("digest").agg(
         *[F.min(name).alias(name) for name in earliest],
         *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in summed],
-        F.max("last_listing_id").alias("last_listing_id"),
     )
 
 
 class ExportIntake:
     """The `listings`, `quarantine` and `ledger` tables that CSV exports are loaded into, batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str, focal: str = Settings.focal) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, focal: str = Settings.focal, inbox: str | None = None
+    ) -> None:
         self.listings = Table(spark, f"{root}/listings", EXPORT_LISTINGS)
         self.quarantine = Table(spark, f"{root}/quarantine", REJECTED_RECORDS)
         self.ledger = Table(spark, f"{root}/ledger", LEDGER, keys=("digest",))
-        self.focal = focal
+        # Each revision holds the highest listing id given out up to its batch.
+        self._last_ids = Table(spark, f"{root}/last_ids", schema(listing_id=BIGINT))
+        self.focal, self.inbox = focal, inbox
 
     def take_in(self, deliveries: DataFrame, number: int) -> None:
         """Load one copy of each content that the ledger lacks, and count every copy in the ledger.
@@ -69,36 +71,42 @@ class ExportIntake:
             F.count("*").alias("copies"),
             F.min("received_at").alias("first_received"),
         )
-        known = self.ledger.read_before(number)
+        known = self.ledger.read_before(number).join(arrivals, "digest", "left_semi")
+        known = materialize(known, "known")
         unseen = arrivals.join(known, "digest", "left_anti").select("file_id")
         records = materialize(export_records(files.join(unseen, "file_id", "left_semi")), "records")
+        self._load(records, number)
+        tallies = self._tallies(records).join(files.select("file_id", "digest"), "file_id")
+        self.ledger.revise(_merge_entries([known, arrivals, tallies]), number=number)
 
-        after_id = known.agg(F.max("last_listing_id")).first()[0] or 0
+    def _load(self, records: DataFrame, number: int) -> None:
+        after_id = self._last_ids.revision(number - 1).first().listing_id if number else 0
         loaded = self.listings.revise(export_listings(records, after_id), number=number)
-        self.quarantine.revise(rejected_records(records), number=number)
-        tallies = self._tallies(records, loaded).join(files.select("file_id", "digest"), "file_id")
-        earlier = known.join(arrivals, "digest", "left_semi")
-        self.ledger.revise(_merge_entries([earlier, arrivals, tallies]), number=number)
-
-    def _tallies(self, records: DataFrame, loaded: DataFrame) -> DataFrame:
-        counts = records.groupBy("file_id").agg(
+        last_id = F.coalesce(F.max("listing_id"), F.lit(after_id)).alias("listing_id")
+        self._last_ids.revise(loaded.agg(last_id), number=number)
+        rejected = rejected_records(records)
+        if self.inbox:
+            rejected = with_sender_names(rejected, self.inbox)
+        self.quarantine.revise(rejected, number=number)
+
+    def _tallies(self, records: DataFrame) -> DataFrame:
+        return records.groupBy("file_id").agg(
             F.count_if(is_accepted()).alias("accepted"),
             F.count_if(~is_accepted()).alias("rejected"),
             F.count_if(is_accepted() & is_operator(self.focal)).alias("focal_rows"),
         )
-        last_ids = loaded.groupBy("file_id").agg(F.max("listing_id").alias("last_listing_id"))
-        return stack([counts, last_ids])
 
 
 def stream_ingest_exports(
     spark: SparkSession, feed: Feed, output: str, settings: Settings = Settings()
 ) -> StreamingQuery:
     """Load each CSV export that arrives exactly once. Files with equal content are one delivery."""
-    intake = ExportIntake(spark, output, settings.focal)
+    intake = ExportIntake(spark, output, settings.focal, feed.path)
     deliveries = describe_files(
         feed.read(spark, BINARY_FILES, "binaryFile").where(F.col("length") > 0)
     )
-    return feed.maintain(intake.ledger, deliveries, intake.take_in)
+    loaded = [intake.listings, intake.quarantine]
+    return feed.maintain(intake.ledger, deliveries, intake.take_in, loaded)
 
 
 def stream_listing_changes(spark: SparkSession, feed: Feed, store_root: str) -> StreamingQuery:
@@ -106,5 +114,8 @@ def stream_listing_changes(spark: SparkSession, feed: Feed, store_root: str) ->
     store = ListingStore(spark, store_root)
     store.listings.require()
     return feed.maintain(
-        store.listings, feed.read(spark, LISTING_CHANGES), lambda batch, _: store.merge(batch)
+        store.listings,
+        feed.read(spark, LISTING_CHANGES),
+        lambda batch, _: store.merge(batch),
+        [store.winners, store.changes],
     )

@@ -93,18 +93,20 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     )
 
 
-@pytest.mark.parametrize("most_hot_keys", [1, 100])
-def test_salting_spreads_hot_keys_and_keeps_every_pair(spark, monkeypatch, most_hot_keys):
-    monkeypatch.setattr(relational, "MAX_HOT_KEYS", most_hot_keys)
+def test_salting_spreads_hot_keys_and_keeps_every_pair(spark):
     left = spark.range(900).selectExpr(
         "id", "CASE WHEN id < 400 THEN NULL WHEN id < 700 THEN 1 ELSE id END AS key"
     )
     right = spark.createDataFrame(
         [(None, "a"), (None, "b"), (1, "c"), (800, "d")], "key long, name string"
     )
-    salted = relational.salt_sides(
-        left, right, relational.hot_keys(left, ["key"], rows_per_salt=50), "id"
-    )
+    salted = relational.salt_sides(left, right, ["key"], "id", pairs_per_salt=100)
     joined = relational.block_join(*salted, ["key", "salt"])
     assert joined.where("key IS NULL").select("salt").distinct().count() == 8
     assert_same_rows(joined.drop("salt"), records(relational.block_join(left, right, ["key"])))
+
+
+def test_a_few_rows_with_very_many_partners_are_salted_too(spark):
+    left, right = (spark.range(n).withColumn("key", F.lit(1)) for n in (200, 5000))
+    salted, _ = relational.salt_sides(left, right, ["key"], "id", pairs_per_salt=100_000)
+    assert salted.select("salt").distinct().count() == 10

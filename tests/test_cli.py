@@ -86,3 +86,12 @@ def test_a_query_is_stored_under_its_name(spark, tmp_path):
     write_rows(tmp_path / "listings.parquet", ROWS)
     main(["query", "--name", "modal_price", "--data", str(tmp_path), "--output", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path / "modal_price")).count() == 2
+
+
+def test_the_key_diagnostics_take_any_listings(spark, tmp_path):
+    places = ["--listings", write_rows(tmp_path / "ingested", ROWS), "--output", str(tmp_path)]
+    for job in ("diagnose-join-keys", "diagnose-key-overlap"):
+        main([job, *places, "--focal", "Alder"])
+    assert spark.read.parquet(str(tmp_path / "join_keys")).count() == 10
+    shared = spark.read.parquet(str(tmp_path / "key_overlap")).where("section = 'route_date'")
+    assert shared.first().n == 1

@@ -4,10 +4,11 @@ import datetime as dt
 from collections import defaultdict
 from statistics import fmean
 
+import pyarrow.parquet as pq
 import pytest
 
 from peerprice.config import FlagRules, Settings
-from peerprice.plans import corrections, history, ingest
+from peerprice.plans import corrections, history, ingest, releases
 from peerprice.plans.daily import output_counts, run_daily
 from peerprice.plans.reports import diagnose_match_funnel
 from peerprice.queries import analysis, intake
@@ -52,11 +53,15 @@ def test_a_stopped_run_resumes_and_a_new_run_replaces_it(spark, tmp_path):
     assert run_daily(spark, source, output, AS_OF) == ["flagging", "brief"]
     assert run_daily(spark, source, output, AS_OF) == []
     assert_stored_run(spark, output, rows)
+    assert run_daily(spark, source, output, AS_OF, write=str.upper) == ["brief"]
+    (text,) = (tmp_path / "out/brief_text").rglob("*.txt")
+    assert "written by builtins:str.upper" in text.read_text("utf-8")
 
     write_rows(tmp_path / "listings.parquet", [listing(1, "Focal"), listing(2)])
     assert run_daily(spark, source, output, AS_OF) == ["matching", "flagging", "brief"]
     counts = {"comparables": 1, "summary": 1, "flags": 1, "stats": 6, "breakdown": 0, "brief": 0}
     assert dict(output_counts(spark, output).collect()) == counts
+    assert not any((tmp_path / "out/brief_text").rglob("*.txt"))
     assert run_daily(
         spark, source, output, AS_OF, Settings(flag=FlagRules(min_gap=5)), until="matching"
     ) == ["matching"]
@@ -110,6 +115,36 @@ def test_a_stopped_merge_loses_nothing_and_older_changes_never_win(spark, tmp_pa
         *newer[:1],
     )
     assert prices() == {1: "200", 3: "100"}
+    merge(*newer)
+    assert (len(store.listings.revisions()), store.changes.read().count()) == (2, 4)
+
+
+def test_a_release_is_plain_and_current_and_survives_a_failed_one(spark, tmp_path):
+    def published(name):
+        return pq.read_table(release / name).to_pylist()
+
+    def publish():
+        releases.publish_tables(spark, f"{root}/listings", root, str(release))
+
+    root, release = str(tmp_path / "run"), tmp_path / "release"
+    rows, changes = [listing(1, "Focal", 900), listing(2)], [change(1, "delete", 0, listing(2))]
+    feed = write_rows(tmp_path / "changes.parquet", changes, "listing_changes")
+    corrections.load_store(spark, write_rows(tmp_path / "listings.parquet", rows), root)
+    run_daily(spark, f"{root}/listings", root, AS_OF, until="flagging")
+    publish()
+    corrections.merge_changes(spark, feed, root)
+    corrections.refresh_flags(spark, f"{root}/listings", feed, root)
+
+    with stop_at_write("flags"), pytest.raises(Stopped):
+        publish()
+    assert (published("listings"), published("flags")[0]["flag"]) == (rows, "FLAGGED")
+    publish()
+    assert published("listings") == rows[:1]
+    for table, name in DEFINITIONS.items():
+        assert_same_rows(spark.read.parquet(str(release / table)), expected(name, listings=rows[:1]))
+    (release / "flags/notes.txt").touch()
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        publish()
 
 
 def test_a_refresh_rewrites_only_touched_markets_and_can_be_repeated(spark, tmp_path):
@@ -292,3 +327,13 @@ def test_a_backfill_resumes_with_missing_days_and_redoes_only_what_it_is_told(sp
     assert (
         backfill(300, [1, 2], redo=[dt.date(2025, 9, 1), dt.date(2025, 9, 2)]) == {1: 300, 2: 200}
     )
+
+
+def test_a_backfill_redoes_a_day_that_has_gained_late_rows(spark, tmp_path):
+    rows = [listing(1, "Focal", 900), listing(2, "Focal", extracted_at=NOON + dt.timedelta(days=1))]
+    for listings in (rows, [*rows, listing(3)], [*rows, listing(3)]):
+        source = write_rows(tmp_path / "listings.parquet", listings)
+        stored = history.backfill_daily_runs(spark, source, str(tmp_path))
+    assert dict(stored.select("listing_id", "flag").collect()) == {1: "FLAGGED", 2: "NO COMPARABLES"}
+    table = history.flag_history(spark, str(tmp_path))
+    assert (len(table.revisions()), list(by_id(table.revision(1)))) == (2, [1])

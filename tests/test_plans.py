@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerprice.operators.flags import flag_listings
+from peerprice.plans.history import extracted_on
 from peerprice.queries import inputs
 from peerprice.queries.catalog import QUERIES
 from tests.support import configured, listing, normalized
@@ -51,6 +52,18 @@ def test_the_focal_filter_and_the_column_choice_reach_the_scan(spark, small_dir,
     )
 
 
+def test_a_backfill_step_scans_only_its_days(spark, small_dir, explain):
+    plan = explain(extracted_on(inputs.raw_listings(spark, small_dir), ["2025-09-03", "2025-09-01"]))
+    pushed = re.search("PushedFilters: .*", plan)[0]
+    assert "GreaterThanOrEqual(extracted_at,2025-09-01" in pushed
+    assert "LessThan(extracted_at,2025-09-04" in pushed
+
+
+@pytest.mark.parametrize("name", ["match_comparables", "overnight_matches"])
+def test_pair_joins_read_the_stored_sides_and_not_the_listings_again(spark, small_dir, name):
+    assert not any("listings.parquet" in path for path in QUERIES[name](spark, small_dir).inputFiles())
+
+
 def test_snapshots_are_reduced_before_their_only_shuffle(spark, small_dir, explain):
     plan = explain(QUERIES["competitor_offers"](spark, small_dir))
     assert "partial_min_by" in plan

@@ -1,5 +1,7 @@
 """Streaming jobs get rows out of order, are killed within a batch, and must still end up right."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +12,7 @@ from peerprice.streaming import alerts, benchmark, intake
 from peerprice.streaming.feeds import Feed
 from tests.export_files import HEADER, export, record
 from tests.messy import messy_changes, messy_listings
-from tests.support import assert_same_rows, expected, frame, stop_at_write, write_rows
+from tests.support import assert_same_rows, expected, frame, listing, stop_at_write, write_rows
 
 # Each job on listings, and the table that it keeps.
 JOBS = {
@@ -33,7 +35,7 @@ def kill_and_resume(start, table):
 @pytest.mark.parametrize("job", JOBS)
 def test_a_stream_equals_the_batch_result_over_all_rows_seen(spark, tmp_path, job):
     def start():
-        return job(spark, Feed(str(tmp_path / "feed")), str(tmp_path / "out"))
+        return job(spark, Feed(str(tmp_path / "feed"), compact_every=1), str(tmp_path / "out"))
 
     def assert_stored(seen):
         wanted = expected(job.__name__, listings=seen)
@@ -49,6 +51,28 @@ def test_a_stream_equals_the_batch_result_over_all_rows_seen(spark, tmp_path, jo
     assert_stored(rows)
 
 
+def test_a_batch_reads_few_parts_however_many_batches_came_before(spark, tmp_path, monkeypatch):
+    parts, stored_rows, look_back = [], [], benchmark.look_back
+
+    def watched(history, *rest):
+        parts.append(len({re.search(r"\w+/revision=\d+", path)[0] for path in history.inputFiles()}))
+        stored_rows.append(history.count())
+        return look_back(history, *rest)
+
+    monkeypatch.setattr(benchmark, "look_back", watched)
+    rows = [listing(0, "Focal", 900)]
+    rows += [listing(n, price=100 * n, srp_rank=f"{abs(n - 3) + 1}/99") for n in range(1, 9)]
+    for row in rows:
+        write_rows(tmp_path / f"feed/{row['listing_id']}.parquet", [row])
+    feed = Feed(str(tmp_path / "feed"), files_per_batch=1, compact_every=2)
+    benchmark.stream_flags(spark, feed, str(tmp_path)).awaitTermination()
+    assert parts == [1, 2, 2, 3, 2, 3, 3, 4, 2] and stored_rows[-1] == 3
+    assert_same_rows(
+        stage_table(spark, str(tmp_path), "flags").read(), expected("flagging_stage", listings=rows)
+    )
+    assert (tmp_path / "_checkpoints/flags/commits").is_dir()
+
+
 def test_the_change_stream_ends_where_one_merge_would(spark, tmp_path):
     rows = messy_listings(300)
     changes = messy_changes(rows)[::-1]
@@ -56,7 +80,7 @@ def test_the_change_stream_ends_where_one_merge_would(spark, tmp_path):
     store.load(frame(spark, rows))
     for part in range(3):
         write_rows(tmp_path / f"feed/{part}.parquet", changes[part::3], "listing_changes")
-    feed = Feed(str(tmp_path / "feed"), files_per_batch=1)
+    feed = Feed(str(tmp_path / "feed"), files_per_batch=1, compact_every=2)
     kill_and_resume(
         lambda: intake.stream_listing_changes(spark, feed, str(tmp_path / "store")), store.listings
     )

@@ -5,9 +5,10 @@ import datetime as dt
 import pytest
 
 from peerprice.plans.ingest import ingest_workbooks
+from peerprice.plans.reports import diagnose_workbooks
 from peerprice.queries import intake
 from peerprice.schemas import SOURCE_COLUMNS, SOURCE_HEADERS, WORKBOOK_LISTINGS
-from peerprice.sources.inbox import restore_inbox
+from peerprice.sources.inbox import read_inbox, restore_inbox
 from peerprice.sources.workbooks import audit_workbooks, decode_workbooks, workbook_listings
 from tests.messy import messy_listings
 from tests.support import (
@@ -126,6 +127,18 @@ def test_every_encoding_gives_the_same_row_and_bad_files_are_set_aside(spark, de
     assert sorted(quarantine) == [5, 6, 7, 8, 9, 10]
     assert quarantine[5]["reason"] == "lacks the header(s) Route Number|Total Seats"
     assert all(row["reason"] for row in quarantine.values())
+    assert {row["file_name"] for row in quarantine.values()} == {"desk: 1/ü%20.xlsx"}
+
+
+def test_the_diagnosis_tells_how_the_keys_arrive(spark, deliveries, tmp_path):
+    inbox = restore_inbox(deliveries, str(tmp_path / "inbox"))
+    report = {row[:3]: row[-2:] for row in diagnose_workbooks(spark, inbox, str(tmp_path), "Alder").collect()}
+    assert [report["type:route_number", "focal", n] for n in (1, 2)] == [("number", 4), ("text", 2)]
+    assert [report["type:departure_date", "focal", n] for n in (1, 2)] == [("number", 2), ("text", 4)]
+    assert [report["sample:is_ac", "focal", n] for n in (1, 2)] == [("true", 6), ("false", 6)]
+    assert [report["product", "focal", n] for n in (1, 2)] == [(None, 4), (None, 2)]
+    assert report["route_date", "both", 1] == (None, 0)
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 6
 
 
 def test_plain_files_need_no_id_and_a_rerun_replaces_the_table(spark, tmp_path):
@@ -136,15 +149,29 @@ def test_plain_files_need_no_id_and_a_rerun_replaces_the_table(spark, tmp_path):
     assert ingest_workbooks(spark, f"{tmp_path}/tuesday.xlsx", str(tmp_path / "out")).count() == 2
 
 
-@pytest.mark.parametrize("addressed", [True, False])
-def test_a_large_workbook_shared_among_tasks_gives_the_same_rows(spark, addressed):
+def test_files_are_numbered_by_name_wherever_the_inbox_lies(spark, tmp_path):
+    contents = {"_x.xlsx": GOOD, "a.xlsx": GOOD, "b ü.xlsx": b"", "c.xlsx": b"junk"}
+    for inbox in (tmp_path / "here/in", tmp_path / "moved 100%/in"):
+        inbox.mkdir(parents=True)
+        for name, content in {**contents, ".upload": GOOD, "_SUCCESS": b""}.items():
+            (inbox / name).write_bytes(content)
+        found = read_inbox(spark, str(inbox)).select("file_id", "file_name", "content")
+        assert sorted(found.collect()) == [
+            (n, name, content or None) for n, (name, content) in enumerate(contents.items(), 1)
+        ]
+    matched = read_inbox(spark, f"{tmp_path}/h*/in/{{a,b}}*").orderBy("file_id").collect()
+    assert [file.file_name for file in matched] == ["here/in/a.xlsx", "here/in/b ü.xlsx"]
+
+
+@pytest.mark.parametrize(
+    "addressed", [lambda _: True, lambda _: False, lambda n: n % 7 < 3], ids=["all", "none", "mixed"]
+)
+def test_row_numbers_hold_with_any_addressing(spark, addressed):
     rows = [HEADER, *[[n, *TEXTUAL[1:]] if n % 50 else [] for n in range(1000)]]
     damaged = [*rows[:500], [RawCell("><v>1</broken>")], *rows[500:]]
     books = [workbook({"Listings": sheet}, addressed=addressed) for sheet in (rows, damaged)]
     files = frame(spark, [delivery(*book) for book in enumerate(books)], "workbooks")
-    decoded = decode_workbooks(files, bytes_per_part=len(books[0]) // 3)
-    assert decoded.where("report IS NOT NULL AND report.rows > 0 AND file_id = 0").count() >= 3
-    found = workbook_listings(decoded).select("file_id", "row_no", "route_number")
+    found = workbook_listings(decode_workbooks(files)).select("file_id", "row_no", "route_number")
     assert sorted(found.collect()) == [(0, n + 2, n) for n in range(1000) if n % 50]
 
 

@@ -16,7 +16,7 @@ class RawCell(str):
 ERROR = RawCell('t="e"><v>#N/A</v>')
 
 
-def workbook(sheets, inline=False, addressed=True):
+def workbook(sheets, inline=False, addressed=lambda number: True):
     """The bytes of a workbook with the named sheets, each a list of rows. Members are stored last sheet first."""
     shared = []
 
@@ -39,7 +39,8 @@ def workbook(sheets, inline=False, addressed=True):
             for n, value in enumerate(values)
             if value is not None
         ]
-        return f'<row r="{number}">{"".join(cells)}</row>'
+        xml = f'<row r="{number}">{"".join(cells)}</row>' if values or not addressed(number + 1) else ""
+        return xml if addressed(number) else re.sub(r' r="\w+"', "", xml)
 
     parts, names, links = (
         {},
@@ -48,7 +49,6 @@ def workbook(sheets, inline=False, addressed=True):
     )
     for number, (name, rows) in zip(range(len(sheets), 0, -1), sheets.items()):
         data = "".join(row(*entry) for entry in enumerate(rows, 1))
-        data = data if addressed else re.sub(r' r="\w+"', "", data)
         parts[
             f"xl/worksheets/sheet{number}.xml"
         ] = f"<worksheet {_MAIN}><sheetData>{data}</sheetData></worksheet>"
