@@ -8,10 +8,12 @@ bytes. See Berglund and van der Merwe, "Formalizing BPE Tokenization" (2023).
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import re
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
 
@@ -41,6 +43,7 @@ PACKED_ID = np.dtype("<u4")
 ENCODING_CHUNK_BYTES = 1 << 23
 
 _WORD_CHUNK_BYTES = 1 << 18
+_LONG_WORD_BYTES = 1 << 12
 _REMEMBERED_WORDS = 1 << 18
 _NEVER = np.iinfo(np.int64).max
 _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
@@ -227,11 +230,42 @@ class Codec:
             places, lengths = remaining.values, remaining.lengths[best < _NEVER]
         return Ragged(tokens, words.bounds).keep(tokens >= 0)
 
+    def merge_long(self, word: bytes) -> np.ndarray:
+        """What `merge` gives for one word, by a heap, as a step per merge is slow for a very long one."""
+        tokens = self._byte_ids[np.frombuffer(word, np.uint8)]
+        heap = sorted(zip(self._rank(tokens[:-1], tokens[1:]).tolist(), range(len(word))))
+        tokens, merged = tokens.tolist(), self._merged.tolist()
+        before, after = list(range(-1, len(word))), list(range(1, len(word) + 1))
+
+        def rank_at(place: int) -> int | None:
+            has_pair = place >= 0 and after[place] < len(word)
+            return self._ranks.get((tokens[place], tokens[after[place]])) if has_pair else None
+
+        while heap:
+            rank, place = heapq.heappop(heap)
+            if rank_at(place) == rank:
+                tokens[place], tokens[after[place]] = merged[rank], -1
+                after[place] = after[after[place]]
+                before[after[place]] = place
+                for changed in (before[place], place):
+                    if (new_rank := rank_at(changed)) is not None:
+                        heapq.heappush(heap, (new_rank, changed))
+        return np.array([token for token in tokens if token >= 0], PACKED_ID)
+
+    @cached_property
+    def _ranks(self) -> dict[tuple[int, int], int]:
+        pairs = zip(self._lefts.tolist(), self._rights.tolist())
+        return {pair: rank for rank, pair in enumerate(pairs)}
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        proposal = self.propose(byte_rows(words))
-        failed = pa.array(~self.verify(proposal))
-        merged = self.merge(byte_rows(words.filter(failed)))
-        return pc.replace_with_mask(_packed(proposal), failed, _packed(merged))
+        rows = byte_rows(words)
+        proposal = self.propose(rows)
+        failed, is_long = ~self.verify(proposal), rows.lengths > _LONG_WORD_BYTES
+        short, long = pa.array(failed & ~is_long), pa.array(failed & is_long)
+        merged = _packed(self.merge(byte_rows(words.filter(short))))
+        encodings = pc.replace_with_mask(_packed(proposal), short, merged)
+        merged = [self.merge_long(word).tobytes() for word in words.filter(long).to_pylist()]
+        return pc.replace_with_mask(encodings, long, pa.array(merged, pa.large_binary()))
 
     def _special_spans(self, texts: Ragged) -> np.ndarray:
         data = texts.values.tobytes()

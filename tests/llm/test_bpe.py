@@ -60,6 +60,7 @@ def test_verification_passes_exactly_the_right_proposals(seed):
     codec, words = Codec(tokens, merges, {}), byte_rows(pa.array(texts))
     proposal = codec.propose(words)
     assert [row.tolist() for row in codec.merge(words)] == [*map(plain, texts)]
+    assert [codec.merge_long(text).tolist() for text in texts] == [*map(plain, texts)]
     assert [*codec.verify(proposal)] == [row.tolist() == plain(t) for row, t in zip(proposal, texts)]
     assert [row.tolist() for row in codec.encode(pa.array(texts))] == [*map(plain, texts)]
 
