@@ -6,6 +6,8 @@ tables `documents` and `labels` of the data folder.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from peerprice.llm.frames import keep_where, stored
 from peerprice.llm.jaccard_join import drop_near_duplicates
 from peerprice.llm.language import identify_language
 from peerprice.llm.packing import pack
+from peerprice.session import build_session
+from peerprice.sources.tables import write_table
 
 MIN_LANGUAGE_SCORE = 0.6
 
@@ -57,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store its pieces."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="folder that the pieces table goes into")
+    options = parser.parse_args()
+    write_table(run(build_session(), options.data), f"{options.output}/pieces")
+
+
+if __name__ == "__main__":
+    main()
