@@ -4,7 +4,7 @@ The n-grams of the corpus are ordered by their hashes, and that order is cut int
 compares two whole documents: overlaps are counted per fragment and then summed. This happens twice.
 
 1. For each document, every fragment counts the n-grams that it shares with no other one. Their sum
-   bounds its overlap with any partner, which rules out most of a corpus at six bytes per n-gram.
+   bounds its overlap with any partner, which rules out most of a corpus at eight bytes per n-gram.
 2. For each candidate pair of the remaining documents, every fragment counts the common n-grams, and
    their sum decides.
 
@@ -21,6 +21,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ from peerprice.llm.shingles import set_ids, shingle_sets
 GRAMS_PER_FRAGMENT = 2_000_000
 PAIR_FRAGMENTS = 8
 
-_POSTING_CHUNK_BYTES = 1 << 22
+_POSTING_CHUNK_BYTES = 10_000_000
 # A posting is 32 bits of an n-gram's hash, beside those that chose its fragment, and its set's number.
 _POSTING = np.dtype([("gram", "<u4"), ("owner", "<u2")])
 _SEVERAL = 0xFFFF
@@ -59,12 +60,11 @@ def _fragment_of(grams: np.ndarray, fragments: int) -> np.ndarray:
     return ((grams >> 32) * np.uint64(fragments) >> 32).view(np.int64)
 
 
-def _fragment_postings(texts: pa.Array, width: int, fragments: int) -> list:
-    """For each fragment, the n-grams of these texts and the sets that own them.
+def _fragment_postings(sets: Ragged, fragments: int) -> list:
+    """For each fragment, the postings of one batch of sets. One of these rows also lists the sets.
 
-    An n-gram that several sets have is sent once, without an owner, however frequent it is.
+    An n-gram that several of them have is sent once, without an owner, however frequent it is.
     """
-    sets = shingle_sets(texts, width)
     ids, firsts = np.unique(set_ids(sets), return_index=True)
     numbers = np.full(len(sets), _SEVERAL, np.uint64)
     numbers[firsts] = np.arange(len(ids))
@@ -72,37 +72,40 @@ def _fragment_postings(texts: pa.Array, width: int, fragments: int) -> list:
     entries = np.sort((sets.values >> 16 << 16 | owners)[owners != _SEVERAL])
     starts, counts = runs(entries >> 16)
     entries = entries[starts]
-    fragment = _fragment_of(entries, fragments)
-    cuts = np.append(runs(fragment)[0], len(entries))
-
     postings = np.empty(len(entries), _POSTING)
     postings["gram"], postings["owner"] = entries >> 16, np.where(counts > 1, _SEVERAL, entries)
-    owner_ids = []
-    for owners in Ragged(postings["owner"], cuts):
-        owned = owners != _SEVERAL
-        present = np.bincount(owners[owned], minlength=len(ids)) > 0
-        owners[owned] = np.cumsum(present)[owners[owned]] - 1
-        owner_ids.append(ids[present])
-    return [fragment[cuts[:-1]], Ragged(postings, cuts).to_binary(), owner_ids]
+
+    fragment = _fragment_of(entries, fragments)
+    cuts, batch = runs(fragment)[0], xxhash.xxh3_64_intdigest(ids) >> 1
+    listed = [None] * len(cuts)
+    listed[batch % len(cuts)] = ids
+    packed = Ragged(postings, np.append(cuts, len(entries))).to_binary()
+    return [fragment[cuts], np.full(len(cuts), batch), listed, packed]
 
 
-def _count_private(fragment: pa.Table) -> pa.Table:
-    """How many n-grams of one fragment each set has to itself.
+def _sole_owners(fragment: pa.Table) -> pa.Table:
+    """Answer each batch with the owners of those n-grams of a fragment that occur nowhere else.
 
     N-grams that agree in their shortened hashes count as shared, which only weakens the bound.
     """
     packed = byte_rows(fragment["postings"].combine_chunks())
-    postings, owner_ids = packed.values.view(_POSTING), list_rows(fragment["owner_ids"])
-    ids, numbers = np.unique(owner_ids.values, return_inverse=True)
-    places = np.repeat(owner_ids.bounds[:-1], packed.lengths // _POSTING.itemsize) + postings["owner"]
-    places[postings["owner"] == _SEVERAL] = len(numbers)
-    entries = np.append(numbers, len(ids)).astype(np.uint64)[places]
-    entries |= postings["gram"].astype(np.uint64) << 32
+    postings = packed.values.view(_POSTING)
+    entries = postings["gram"].astype(np.uint64) << 32
+    entries |= np.arange(len(entries), dtype=np.uint64)
     entries.sort()
-    entries = entries[differs_from_previous(entries)]
     first = differs_from_previous(entries >> 32)
-    sole_owners = entries[first & np.append(first[1:], True)].astype(np.uint32)
-    return pa.table({"set_id": ids, "private": np.bincount(sole_owners, minlength=len(ids) + 1)[:-1]})
+    is_sole = np.zeros(len(entries), bool)
+    is_sole[entries[first & np.append(first[1:], True)].astype(np.uint32)] = True
+    owners = Ragged(postings["owner"], packed.bounds // _POSTING.itemsize)
+    answers = owners.keep(is_sole & (owners.values != _SEVERAL)).to_binary().cast(pa.binary())
+    return fragment.select(["batch", "set_ids"]).append_column("owners", answers)
+
+
+def _private_counts(batch: pa.Table) -> pa.Table:
+    """Sum the answers of all fragments: how many n-grams each set of a batch has to itself."""
+    ids = list_rows(batch["set_ids"]).values
+    owners = byte_rows(batch["owners"].combine_chunks()).values.view(_POSTING["owner"])
+    return pa.table({"set_id": ids, "private": np.bincount(owners, minlength=len(ids))})
 
 
 def _linkable(docs: DataFrame, sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -113,16 +116,21 @@ def _linkable(docs: DataFrame, sets: DataFrame, width: int, threshold: Fraction)
     def postings(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for batch in batches:
             for texts in chunks(batch["text"], _POSTING_CHUNK_BYTES):
-                yield _fragment_postings(texts, width, fragments)
-
-    fields = "fragment long, postings binary, owner_ids array<long>"
-    by_fragment = map_batches(docs.select("text"), postings, fields).groupBy("fragment")
-    partial = by_fragment.applyInArrow(_count_private, "set_id long, private long")
-    private = partial.groupBy("set_id").agg(F.sum("private").alias("private"))
-    shared = F.col("size") - F.coalesce("private", F.lit(0))
-    return sets.join(private, "set_id", "left").where(
-        is_enough(shared, F.col("size") + shared, threshold)
+                if len((shingles := shingle_sets(texts, width)).values):
+                    yield _fragment_postings(shingles, fragments)
+
+    fields = "fragment long, batch long, set_ids array<long>, postings binary"
+    private = (
+        map_batches(docs.select("text"), postings, fields)
+        .groupBy("fragment")
+        .applyInArrow(_sole_owners, "batch long, set_ids array<long>, owners binary")
+        .groupBy("batch")
+        .applyInArrow(_private_counts, "set_id long, private long")
+        .groupBy("set_id")
+        .agg(F.min("private").alias("private"))
     )
+    shared = F.col("size") - F.col("private")
+    return sets.join(private, "set_id").where(is_enough(shared, F.col("size") + shared, threshold))
 
 
 def _segmented(texts: DataFrame, width: int) -> DataFrame:
