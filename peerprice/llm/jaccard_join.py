@@ -151,7 +151,7 @@ def _segmented(texts: DataFrame, width: int) -> DataFrame:
 def _rare_gram_postings(segmented: DataFrame, threshold: Fraction) -> DataFrame:
     """Each set under every n-gram that can be the rarest one it has in common with a linked set."""
     grams = segmented.select("set_id", "size", F.explode(F.flatten("segments")).alias("bucket"))
-    frequencies = grams.groupBy("bucket").count().where(F.col("count") > 1)
+    frequencies = stored(grams.groupBy("bucket").count().where(F.col("count") > 1), "frequencies")
     commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "bucket")
     prefixes = (
         grams.join(frequencies, "bucket")

@@ -4,6 +4,9 @@ Each member of a bucket is first tested against the bucket's most typical member
 group of near copies with one test per copy. Only members that are then still outside the centre's
 class are held against the rest of their bucket, and only where bounds leave a link possible. So the
 classes are those that testing every pair of every bucket would give.
+
+What is aggregated per bucket or class is stored before it is joined back. Adaptive execution can then
+split a hot key among tasks, which it cannot do for a join that shares a stage with the aggregate.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerprice.llm.arrays import Ragged
@@ -89,16 +92,18 @@ def _open_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     One of the two is outside the class of the bucket's centre. It is first held against the cells of
     the bucket, one per set size, and then meets the members of a promising cell lane by lane.
     """
-    centre_class = F.max_by("component", F.struct("centrality", "set_id")).alias("centre_class")
-    outsiders = members.join(members.groupBy("bucket").agg(centre_class), "bucket").where(
-        F.col("component") != F.col("centre_class")
-    )
+    bucket = Window.partitionBy("bucket")
     cells = members.groupBy("bucket", "size").agg(
-        F.max("reach").alias("best_reach"), F.ceil(F.count("*") / MEMBERS_PER_LANE).alias("lanes")
+        F.max("reach").alias("best_reach"),
+        F.ceil(F.count("*") / MEMBERS_PER_LANE).alias("lanes"),
+        F.max(F.max(F.struct("centrality", "set_id", "component"))).over(bucket).alias("centre"),
+        (F.min(F.min("component")).over(bucket) < F.max(F.max("component")).over(bucket)).alias("mixed"),
     )
+    cells = stored(cells.where("mixed"), "cells")
     probes = (
-        outsiders.select("bucket", F.struct(*_SIDE, "component").alias("a"))
+        members.select("bucket", F.struct(*_SIDE, "component").alias("a"))
         .join(cells, "bucket")
+        .where(F.col("a.component") != F.col("centre.component"))
         .where(is_enough(F.least("a.reach", "best_reach"), F.col("a.size") + F.col("size"), threshold))
         .select("bucket", "size", F.explode(F.sequence(F.lit(1), "lanes")).alias("lane"), "a")
     )
@@ -127,7 +132,7 @@ def linked_classes(
         return verified.select("left", "right")
 
     side = F.struct("centrality", *_SIDE)
-    centres = postings.groupBy("bucket").agg(F.max(side).alias("b"))
+    centres = stored(postings.groupBy("bucket").agg(F.max(side).alias("b")), "centres")
     spokes = postings.select("bucket", side.alias("a")).join(centres, "bucket")
     classes = _classes(links(_pairs(spokes.where(_may_link(threshold)))))
 
@@ -144,11 +149,9 @@ def first_of_class(profiles: DataFrame, sets: DataFrame, classes: DataFrame) ->
 
     `sets` has the `first_id` of each distinct set that is not empty. Other documents stand alone.
     """
-    placed = sets.join(classes, "set_id", "left").select(
-        "set_id", "first_id", F.coalesce("component", "set_id").alias("component")
-    )
-    firsts = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(firsts, "component").select("set_id", "component_id")
+    firsts = classes.join(sets, "set_id").groupBy("component").agg(F.min("first_id").alias("least"))
+    placed = sets.join(classes.join(stored(firsts, "firsts"), "component"), "set_id", "left")
+    named = stored(placed.select("set_id", F.coalesce("least", "first_id").alias("component_id")), "named")
     return (
         profiles.join(named, "set_id", "left")
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))

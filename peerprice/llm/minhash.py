@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -108,7 +109,8 @@ def as_hex(signature: Column | str) -> Column:
 def _shared_bands(sets: DataFrame) -> DataFrame:
     """Each set under each of its bands that another set has too, with the `count` of those sets."""
     bands = sets.withColumn("bucket", F.explode("bands")).drop("bands")
-    return bands.join(bands.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
+    shared = stored(bands.groupBy("bucket").count().where(F.col("count") > 1), "buckets")
+    return bands.join(shared, "bucket")
 
 
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
