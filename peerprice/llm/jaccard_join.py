@@ -18,6 +18,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,7 @@ from peerprice.llm.frames import (
 )
 from peerprice.llm.linking import (
     as_fraction,
+    every_link,
     first_of_class,
     is_enough,
     linked_classes,
@@ -175,20 +177,59 @@ def _summed_overlaps(pairs: DataFrame, segmented: DataFrame) -> DataFrame:
     )
 
 
-def _components(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    def profile(texts: pa.Array) -> list:
-        shingles = shingle_sets(texts, width)
-        return [shingles.lengths, set_ids(shingles)]
+class _Join:
+    """The stored steps of one join, from which its components or its links follow."""
+
+    def __init__(self, docs: DataFrame, width: int, threshold: float, doc_id: str, text: str) -> None:
+        def profile(texts: pa.Array) -> list:
+            shingles = shingle_sets(texts, width)
+            return [shingles.lengths, set_ids(shingles)]
+
+        self._threshold = as_fraction(threshold)
+        docs = docs.select(F.col(doc_id).alias("doc_id"), text_of(text).alias("text"))
+        profiles = annotate(docs, F.col("text"), profile, "n_shingles long, set_id long")
+        self._profiles = stored(profiles.drop("text"), "profiles")
+        sets = self._profiles.groupBy("set_id", F.col("n_shingles").alias("size"))
+        self._sets = sets.agg(F.min("doc_id").alias("first_id")).where(F.col("size") > 0)
+        linkable = stored(_linkable(docs, self._sets, width, self._threshold), "linkable")
+        segmented = stored(_segmented(texts_of(docs, linkable), width), "segments")
+        self._postings = stored(_rare_gram_postings(segmented, self._threshold), "postings")
+        self._overlaps = partial(_summed_overlaps, segmented=segmented)
+
+    def components(self) -> DataFrame:
+        classes = linked_classes(self._postings, self._overlaps, self._threshold)
+        return first_of_class(self._profiles, self._sets, classes)
+
+    def links(self) -> tuple[DataFrame, DataFrame]:
+        names = stored(self._sets.select("set_id", "first_id"), "representatives")
+        pairs = (
+            every_link(self._postings, self._overlaps, self._threshold)
+            .join(names.toDF("left", "one"), "left")
+            .join(names.toDF("right", "other"), "right")
+            .select(
+                F.least("one", "other").alias("left_id"),
+                F.greatest("one", "other").alias("right_id"),
+                (F.col("overlap") / (F.col("sizes") - F.col("overlap"))).alias("similarity"),
+            )
+        )
+        members = self._profiles.join(names, "set_id", "left")
+        return pairs, members.select("doc_id", F.coalesce("first_id", "doc_id").alias("same_as"))
+
+
+def jaccard_links(
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> tuple[DataFrame, DataFrame]:
+    """Every link between different sets, and the documents that have each set.
 
-    profiles = annotate(docs, F.col("text"), profile, "n_shingles long, set_id long")
-    profiles = stored(profiles.drop("text"), "profiles")
-    sets = profiles.groupBy("set_id", F.col("n_shingles").alias("size"))
-    sets = sets.agg(F.min("doc_id").alias("first_id")).where(F.col("size") > 0)
-    linkable = stored(_linkable(docs, sets, width, threshold), "linkable")
-    segmented = stored(_segmented(texts_of(docs, linkable), width), "segments")
-    postings = stored(_rare_gram_postings(segmented, threshold), "postings")
-    classes = linked_classes(postings, lambda pairs: _summed_overlaps(pairs, segmented), threshold)
-    return first_of_class(profiles, sets, classes)
+    A set is represented by its least id. The first table has `left_id`, `right_id` and `similarity`,
+    and the second each `doc_id` with its representative in `same_as`. Links and odd rows are as in
+    `jaccard_components`, which is much cheaper where thousands of documents all resemble each other.
+    """
+    return _Join(docs, width, threshold, doc_id, text).links()
 
 
 def jaccard_components(
@@ -208,9 +249,8 @@ def jaccard_components(
     input row gives one result row, also if it is repeated, and a null id is never the least of a
     component that has another. Other columns are ignored, and an empty table stays empty.
     """
-    exact = as_fraction(threshold)
-    docs = docs.select(F.col(doc_id).alias("doc_id"), text_of(text).alias("text"))
-    return stored_outcome(docs.sparkSession, "components", lambda: _components(docs, width, exact))
+    join = partial(_Join, docs, width, threshold, doc_id, text)
+    return stored_outcome(docs.sparkSession, "components", lambda: join().components())
 
 
 def _one_per_id(docs: DataFrame, doc_id: str, text: str) -> DataFrame:

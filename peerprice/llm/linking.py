@@ -28,6 +28,8 @@ MEMBERS_PER_LANE = 256
 
 _SIDE = ("set_id", "size", "reach", "sketch")
 
+Overlaps = Callable[[DataFrame], DataFrame]
+
 
 def as_fraction(threshold: float) -> Fraction:
     """A similarity threshold as the decimal it was written as, so that ties are judged exactly."""
@@ -117,9 +119,17 @@ def _open_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     return _pairs(matches.where((F.col("a.component") != F.col("b.component")) & _may_link(threshold)))
 
 
-def linked_classes(
-    postings: DataFrame, overlaps: Callable[[DataFrame], DataFrame], threshold: Fraction
-) -> DataFrame:
+def _verified(pairs: DataFrame, overlaps: Overlaps, threshold: Fraction) -> DataFrame:
+    return overlaps(pairs).where(is_enough(F.col("overlap"), F.col("sizes"), threshold))
+
+
+def every_link(postings: DataFrame, overlaps: Overlaps, threshold: Fraction) -> DataFrame:
+    """Each linked pair of sets that share a bucket. The arguments are those of `linked_classes`."""
+    alone = postings.withColumn("component", F.col("set_id"))
+    return _verified(_open_pairs(alone, threshold), overlaps, threshold)
+
+
+def linked_classes(postings: DataFrame, overlaps: Overlaps, threshold: Fraction) -> DataFrame:
     """Each `set_id` that links to another set of one of its buckets, with its `component`.
 
     A stored posting names a `bucket` and a set: its `set_id`, `size`, parity `sketch`, a `centrality`
@@ -128,8 +138,7 @@ def linked_classes(
     """
 
     def links(pairs: DataFrame) -> DataFrame:
-        verified = overlaps(pairs).where(is_enough(F.col("overlap"), F.col("sizes"), threshold))
-        return verified.select("left", "right")
+        return _verified(pairs, overlaps, threshold).select("left", "right")
 
     side = F.struct("centrality", *_SIDE)
     centres = stored(postings.groupBy("bucket").agg(F.max(side).alias("b")), "centres")

@@ -1,13 +1,24 @@
 """The exact Jaccard join, against brute force."""
 
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
 from peerprice.llm import frames, jaccard_join, linking, queries
 from peerprice.llm.definitions import TRIGRAM_COMPONENTS
-from peerprice.llm.jaccard_join import drop_near_duplicates, jaccard_components
-from tests.llm.corpus import by_sql, components, families, prose, table, tuples, with_clutter, words
+from peerprice.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_links
+from tests.llm.corpus import (
+    by_sql,
+    components,
+    families,
+    prose,
+    shingles,
+    table,
+    tuples,
+    with_clutter,
+    words,
+)
 
 
 @pytest.mark.parametrize(("seed", "width", "threshold"), [(1, 3, 0.9), (2, 5, 0.8), (3, 2, 0.75)])
@@ -20,6 +31,19 @@ def test_components_equal_those_of_brute_force(spark, monkeypatch, seed, width,
     assert dict(tuples(found.drop("n_shingles"))) == components(rows, width, threshold)
 
 
+def test_every_link_between_different_sets_is_listed(spark):
+    rows = sorted(families(4), reverse=True)
+    firsts = {frozenset(shingles(text, 5)): doc_id for doc_id, text in rows}
+    wanted = [
+        (*sorted((firsts[a], firsts[b])), len(a & b) / len(a | b))
+        for a, b in combinations(firsts, 2)
+        if 5 * len(a & b) >= 4 * len(a | b)
+    ]
+    pairs, members = jaccard_links(table(spark, rows))
+    assert sorted(tuples(pairs)) == sorted(wanted)
+    assert dict(tuples(members)) == {i: firsts[frozenset(shingles(text, 5))] for i, text in rows}
+
+
 def test_members_that_miss_the_centre_still_find_each_other(spark):
     fields = "bucket long, set_id long, size long, reach long, centrality long, sketch array<long>"
     postings = table(spark, [(0, n, 10, 10, n, [0] * 8) for n in range(1, 7)], fields)
