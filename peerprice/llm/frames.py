@@ -127,6 +127,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
+def unit_draw(hashed: Column) -> Column:
+    """A 64-bit hash as a number from 0 to 1, in the same order."""
+    return hashed / 2.0**64 + 0.5
+
+
 def range_index(value: Column, starts: Sequence[int]) -> Column:
     """How many of the ascending `starts` are at most `value`, by binary search. 0 for null."""
     if not starts:

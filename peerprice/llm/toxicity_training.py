@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerprice.llm.arrays import differs_from_previous
-from peerprice.llm.frames import annotate, chunks, map_batches, stored, text_of
+from peerprice.llm.frames import annotate, chunks, map_batches, stored, text_of, unit_draw
 from peerprice.llm.minhash import MinHash
 from peerprice.llm.shingles import shingle_hashes
 from peerprice.llm.toxicity import Lexicon, fold, folded_terms, length_features
@@ -29,7 +29,8 @@ _COPY_FINDER = MinHash(permutations=8, band_rows=2)
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The `text` of a sample of labelled documents, whether it is `toxic`, and a random `draw`."""
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-    sample = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    likely = known.where(unit_draw(F.xxhash64("doc_id")) * known.count() <= 2 * max_examples)
+    sample = likely.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     texts = docs.join(F.broadcast(sample), "doc_id")
     texts = texts.select("text", "toxic", F.xxhash64("doc_id", "text").alias("draw"))
