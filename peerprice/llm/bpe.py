@@ -128,7 +128,8 @@ class Codec:
         self._specials = list(specials)
         # Words whose encoding is known: the special tokens, then the first words met.
         self._words = pa.array(self._specials, pa.large_binary())
-        self._encodings = _packed(Ragged(np.array([*specials.values()]), np.arange(len(specials) + 1)))
+        one_id_each = Ragged(np.array([*specials.values()]), np.arange(len(specials) + 1))
+        self._encodings = _packed(one_id_each)
 
     def _reachable_tokens(self) -> np.ndarray:
         """The tokens that are the encoding of their own bytes. No others may be proposed."""

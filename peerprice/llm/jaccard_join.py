@@ -161,9 +161,8 @@ def _rare_gram_postings(segmented: DataFrame, threshold: Fraction) -> DataFrame:
         .where(is_enough(F.col("reach"), F.col("size") + F.col("reach"), threshold))
     )
     shared_share = F.max("reach").over(Window.partitionBy("set_id")) / F.col("size")
-    return prefixes.select("bucket", "set_id", "size", "reach", shared_share.alias("centrality")).join(
-        segmented.select("set_id", "sketch"), "set_id"
-    )
+    prefixes = prefixes.withColumn("centrality", shared_share).drop("count")
+    return prefixes.join(segmented.select("set_id", "sketch"), "set_id")
 
 
 def _summed_overlaps(pairs: DataFrame, segmented: DataFrame) -> DataFrame:
@@ -180,7 +179,9 @@ def _summed_overlaps(pairs: DataFrame, segmented: DataFrame) -> DataFrame:
 class _Join:
     """The stored steps of one join, from which its components or its links follow."""
 
-    def __init__(self, docs: DataFrame, width: int, threshold: float, doc_id: str, text: str) -> None:
+    def __init__(
+        self, docs: DataFrame, width: int, threshold: float, doc_id: str, text: str
+    ) -> None:
         def profile(texts: pa.Array) -> list:
             shingles = shingle_sets(texts, width)
             return [shingles.lengths, set_ids(shingles)]

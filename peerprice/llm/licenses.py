@@ -64,7 +64,8 @@ def _entry(template: Template, idf_of: pd.Series, count: int) -> _Entry:
     idf = idf_of.loc[words].to_numpy()
     rarest_first = np.argsort(-idf, kind="stable").tolist()
     pivot = next(position for position in rarest_first if position in phrases[0])
-    anchors = np.array([pivot, *(position for position in rarest_first if position != pivot)][:count])
+    rarest_first.remove(pivot)
+    anchors = np.array([pivot, *rarest_first][:count])
     return _Entry(template, words, phrases, anchors, idf[anchors])
 
 
@@ -122,7 +123,8 @@ class LicenseIndex:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Where the first key phrase of each match starts in the batch, and the match's score."""
         rules, rows = self._rules, words.row_at(postings[0])
-        found = _Alignments(postings[0] - entry.anchors[0], words.bounds[rows], words.bounds[rows + 1])
+        origins = postings[0] - entry.anchors[0]
+        found = _Alignments(origins, words.bounds[rows], words.bounds[rows + 1])
         missed = sum(
             idf * ~found.meet(positions, anchor, rules.slack)
             for positions, anchor, idf in zip(postings, entry.anchors, entry.idf)
@@ -164,7 +166,8 @@ def build_license_index(
             words = word_hashes(texts, ALPHANUMERIC)
             numbers = vocabulary.get_indexer(words.values)
             known = Ragged(numbers, words.bounds).keep(numbers >= 0)
-            np.add.at(totals, pd.unique(known.owners() * len(totals) + known.values) % len(totals), 1)
+            once_per_text = pd.unique(known.owners() * len(totals) + known.values)
+            np.add.at(totals, once_per_text % len(totals), 1)
             totals[-1] += len(texts)
         yield [np.arange(len(totals)), totals]
 

@@ -95,18 +95,20 @@ def _open_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
     the bucket, one per set size, and then meets the members of a promising cell lane by lane.
     """
     bucket = Window.partitionBy("bucket")
+    is_mixed = F.min(F.min("component")).over(bucket) < F.max(F.max("component")).over(bucket)
     cells = members.groupBy("bucket", "size").agg(
         F.max("reach").alias("best_reach"),
         F.ceil(F.count("*") / MEMBERS_PER_LANE).alias("lanes"),
         F.max(F.max(F.struct("centrality", "set_id", "component"))).over(bucket).alias("centre"),
-        (F.min(F.min("component")).over(bucket) < F.max(F.max("component")).over(bucket)).alias("mixed"),
+        is_mixed.alias("mixed"),
     )
     cells = stored(cells.where("mixed"), "cells")
+    best_overlap = F.least("a.reach", "best_reach")
     probes = (
         members.select("bucket", F.struct(*_SIDE, "component").alias("a"))
         .join(cells, "bucket")
         .where(F.col("a.component") != F.col("centre.component"))
-        .where(is_enough(F.least("a.reach", "best_reach"), F.col("a.size") + F.col("size"), threshold))
+        .where(is_enough(best_overlap, F.col("a.size") + F.col("size"), threshold))
         .select("bucket", "size", F.explode(F.sequence(F.lit(1), "lanes")).alias("lane"), "a")
     )
     partners = members.join(cells, ["bucket", "size"]).select(
@@ -116,7 +118,8 @@ def _open_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
         F.struct(*_SIDE, "component").alias("b"),
     )
     matches = probes.join(partners, ["bucket", "size", "lane"])
-    return _pairs(matches.where((F.col("a.component") != F.col("b.component")) & _may_link(threshold)))
+    are_apart = F.col("a.component") != F.col("b.component")
+    return _pairs(matches.where(are_apart & _may_link(threshold)))
 
 
 def _verified(pairs: DataFrame, overlaps: Overlaps, threshold: Fraction) -> DataFrame:
@@ -160,9 +163,9 @@ def first_of_class(profiles: DataFrame, sets: DataFrame, classes: DataFrame) ->
     """
     firsts = classes.join(sets, "set_id").groupBy("component").agg(F.min("first_id").alias("least"))
     placed = sets.join(classes.join(stored(firsts, "firsts"), "component"), "set_id", "left")
-    named = stored(placed.select("set_id", F.coalesce("least", "first_id").alias("component_id")), "named")
+    named = placed.select("set_id", F.coalesce("least", "first_id").alias("component_id"))
     return (
-        profiles.join(named, "set_id", "left")
+        profiles.join(stored(named, "named"), "set_id", "left")
         .withColumn("component_id", F.coalesce("component_id", "doc_id"))
         .drop("set_id")
     )

@@ -33,17 +33,17 @@ _IMPLIED_ENDS = {
 
 # Elements, ARIA roles and words in a class or id that mark what is not the article.
 _FURNITURE_TAGS = _words(
-    "aside audio button canvas dialog footer iframe label menu nav noembed noframes noscript object "
-    "script select style svg template textarea title video"
+    "aside audio button canvas dialog footer iframe label menu nav noembed noframes noscript "
+    "object script select style svg template textarea title video"
 )
 _FURNITURE_ROLES = _words(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search"
 )
 _FURNITURE_NAMES = _words(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies copyright discussion disqus footer gdpr masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget"
+    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies copyright discussion disqus footer gdpr masthead menu modal "
+    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
+    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
 )
 _HEADER_NAMES = _words("head header topbar")
 

@@ -115,10 +115,11 @@ def _shared_bands(sets: DataFrame) -> DataFrame:
 
 def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     shingles = sets.select("set_id", "shingles")
+    common = F.array_intersect("left_shingles", "right_shingles")
     return (
         pairs.join(shingles.toDF("left", "left_shingles"), "left")
         .join(shingles.toDF("right", "right_shingles"), "right")
-        .withColumn("overlap", F.size(F.array_intersect("left_shingles", "right_shingles")).cast("long"))
+        .withColumn("overlap", F.size(common).cast("long"))
     )
 
 
@@ -173,4 +174,4 @@ def near_duplicates(
     """
     exact = as_fraction(threshold)
     docs = docs.select(F.col(doc_id).alias("doc_id"), text_of(text).alias("text"))
-    return stored_outcome(docs.sparkSession, "components", lambda: _components(docs, minhash, exact))
+    return stored_outcome(docs.sparkSession, "classes", lambda: _components(docs, minhash, exact))

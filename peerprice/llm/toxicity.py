@@ -174,7 +174,9 @@ class Lexicon:
         return scores
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon | None = None, text: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, lexicon: Lexicon | None = None, text: str = "text"
+) -> DataFrame:
     """Add `toxicity`, from 0 to 1, and `toxic_matches`, the number of lexicon terms in the whole text.
 
     A text without a match scores 0, and so does a null or empty one. Equal texts score alike. Every

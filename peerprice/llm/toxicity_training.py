@@ -39,7 +39,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         shingles = shingle_hashes(batch, _COPY_FINDER.width)
         return [shingles.lengths, _COPY_FINDER.bands(shingles)]
 
-    return stored(annotate(texts, F.col("text"), sketch, "size long, bands array<long>"), "examples")
+    sketched = annotate(texts, F.col("text"), sketch, "size long, bands array<long>")
+    return stored(sketched, "examples")
 
 
 def _without_copies(examples: DataFrame) -> DataFrame:
@@ -56,30 +57,30 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[differs_from_previous(values)]
 
 
+def _by_group(terms: pa.Array, term: np.ndarray, group: np.ndarray) -> list:
+    counts = np.bincount(group * len(terms) + term, minlength=2 * FOLDS * len(terms))
+    counts = counts.reshape(2 * FOLDS, -1)
+    seen = counts.any(axis=0)
+    return [terms.filter(seen), *counts[:, seen]]
+
+
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """For each word and stem of a batch, the number of its texts in each `group`."""
+    """For each word and stem of a batch, the number of its texts in each `group`: fold and label."""
     for batch in batches:
         folded = [text.strip() for texts in chunks(batch["text"]) for text in fold(texts)]
         split = pc.split_pattern(pa.array(folded, pa.string()), " ")
         words, texts = split.flatten().dictionary_encode(), len(folded)
-        pairs = np.asarray(words.indices, np.int64) * texts + np.asarray(split.value_parent_indices())
-        word, text = np.divmod(_distinct(pairs), texts)
+        word, text = np.asarray(words.indices, np.int64), np.asarray(split.value_parent_indices())
+        word, text = np.divmod(_distinct(word * texts + text), texts)
         groups, lengths = np.asarray(batch["group"]), np.asarray(pc.utf8_length(words.dictionary))
-
-        def counted(terms: pa.Array, term: np.ndarray, text: np.ndarray) -> list:
-            counts = np.bincount(groups[text] * len(terms) + term, minlength=2 * FOLDS * len(terms))
-            counts = counts.reshape(2 * FOLDS, -1)
-            seen = counts.any(axis=0)
-            return [terms.filter(seen), *counts[:, seen]]
-
-        yield counted(words.dictionary, word, text)
+        yield _by_group(words.dictionary, word, groups[text])
         for length in STEM_LENGTHS:
             longer = lengths[word] > length
             word, text = word[longer], text[longer]
             stems = pc.utf8_slice_codeunits(words.dictionary, 0, length).dictionary_encode()
             pairs = _distinct(np.asarray(stems.indices, np.int64)[word] * texts + text)
             starred = pc.binary_join_element_wise(stems.dictionary, "*", "")
-            yield counted(starred, *np.divmod(pairs, texts))
+            yield _by_group(starred, pairs // texts, groups[pairs % texts])
 
 
 def _weight(folds: Sequence[int], base_rate: float) -> Column:
@@ -98,15 +99,15 @@ def _weight(folds: Sequence[int], base_rate: float) -> Column:
     return F.greatest(low, F.least(high, "prior"))
 
 
-def _lexicons(examples: DataFrame, seed: Lexicon, base_rate: float, max_terms: int) -> list[Lexicon]:
+def _lexicons(
+    examples: DataFrame, seed: Lexicon, base_rate: float, max_terms: int
+) -> list[Lexicon]:
     """One lexicon for each fold, learnt without it, and then the one learnt from all folds."""
     names = [f"n{group}" for group in range(2 * FOLDS)]
     fields = ", ".join(["term string", *(f"{name} long" for name in names)])
     counts = map_batches(examples.select("text", "group"), _term_counts, fields)
-    priors = examples.sparkSession.createDataFrame(
-        pa.table([folded_terms(list(seed.weights)), list(seed.weights.values())], ["term", "prior"]),
-        "term string, prior double",
-    )
+    seeds = pa.table({"term": folded_terms([*seed.weights]), "prior": [*seed.weights.values()]})
+    priors = examples.sparkSession.createDataFrame(seeds, "term string, prior double")
     totals = (
         counts.unionByName(priors, allowMissingColumns=True)
         .groupBy("term")
@@ -114,11 +115,12 @@ def _lexicons(examples: DataFrame, seed: Lexicon, base_rate: float, max_terms: i
         .fillna(0)
     )
     others = [[part for part in range(FOLDS) if part != left_out] for left_out in range(FOLDS + 1)]
-    weighted = totals.select("term", F.array(*(_weight(o, base_rate) for o in others)).alias("weights"))
+    weights = F.array(*(_weight(folds, base_rate) for folds in others)).alias("weights")
     best = F.array_max("weights")
-    terms = weighted.where(best >= MIN_WEIGHT).orderBy(best.desc(), "term").limit(max_terms).collect()
+    weighted = totals.select("term", weights).where(best >= MIN_WEIGHT)
+    terms = weighted.orderBy(best.desc(), "term").limit(max_terms).collect()
     return [
-        replace(seed, weights={t: weights[i] for t, weights in terms if weights[i] >= MIN_WEIGHT})
+        replace(seed, weights={term: each[i] for term, each in terms if each[i] >= MIN_WEIGHT})
         for i in range(FOLDS + 1)
     ]
 
@@ -137,7 +139,8 @@ def _calibration(examples: DataFrame, lexicons: Sequence[Lexicon], prior: Sequen
         examples.select("text", "group"), measure, "weight double, words long, toxic long"
     )
     table = measured.where(F.col("weight") > 0).toArrow()
-    weights, words, toxic = map(np.asarray, table.sort_by([(n, "ascending") for n in measured.columns]))
+    in_fixed_order = table.sort_by([(name, "ascending") for name in measured.columns])
+    weights, words, toxic = map(np.asarray, in_fixed_order)
     features, coefficients = length_features(weights, words), np.array(prior, float)
     # Steps against this bound on the curvature never overshoot, even if the classes separate.
     curvature = features.T @ features / 4 + _PRIOR_STRENGTH * np.eye(len(prior))
