@@ -66,7 +66,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     """Run the pipeline from the command line and store its pieces."""
     parser = argparse.ArgumentParser(description=__doc__)
-    parser.add_argument("--data", required=True, help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("--data", required=True, help="folder with the documents and labels tables")
     parser.add_argument("--output", required=True, help="folder that the pieces table goes into")
     options = parser.parse_args()
     write_table(run(build_session(), options.data), f"{options.output}/pieces")
