@@ -51,7 +51,8 @@ _HOMOGLYPHS = (
     "aаАαΑ bВΒ cсС dԁ eеЕεΕ hһНΗ iіІιΙı jјЈ kкКκΚ mМΜ nΝ oоОοΟ pрРρΡ qԛ sѕЅ tТτΤ uυ vν wԝω xхХχΧ "
     "yуУΥ zΖ"
 )
-_LATIN = {twin.lower(): group[0] for group in _HOMOGLYPHS.split() for twin in group[1:]}
+_TWINS = {twin: group[0] for group in _HOMOGLYPHS.split() for twin in group[1:]}
+_LATIN = {twin.lower(): letter for twin, letter in _TWINS.items()} | _TWINS
 # Digits and signs that stand in for letters. "1" serves for both "i" and "l", so "l" folds to "i" too.
 _SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
 _SIGNS = "@$!"
@@ -66,10 +67,9 @@ def _fold_character(character: str) -> int:
         return _DROPPED
     if not (character.isalnum() or unicodedata.category(character) == "Mc"):
         return ord(character) if character in _SIGNS else SPACE
-    plain = unicodedata.normalize("NFKD", character)[0].lower()[0]
-    if plain.isascii() and not plain.isalnum():
-        return SPACE
-    return ord(_LATIN.get(plain, plain).replace("l", "i"))
+    base, *rest = unicodedata.normalize("NFKD", character)
+    plain = base if base.isalnum() and all(map(unicodedata.combining, rest)) else character
+    return ord(_LATIN.get(plain, plain.lower()[0]).replace("l", "i"))
 
 
 def _read_substitutes(points: Ragged) -> None:

@@ -37,6 +37,11 @@ def test_numbers_and_longer_words_are_left_alone():
     assert matches("an a55", lexicon) == [1.0]
 
 
+def test_other_scripts_keep_their_own_letters():
+    assert matches("MOROΝ") == [0.9]
+    assert matches("바보 부부", Lexicon({"바보": 1.0})) == [1.0]
+
+
 def test_an_exception_excuses_only_its_own_words():
     assert matches("the trash can is full") == []
     assert matches("trash, trash can, idiot") == [0.4, 0.9]
