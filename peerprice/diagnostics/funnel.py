@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from peerprice.config import MatchRules, Tolerance
 from peerprice.functions.parsing import minute_of_day
 from peerprice.keys import BLOCK, MARKET, PROFILE
-from peerprice.operators.matching import band_join, gap, profiles
+from peerprice.operators.matching import band_join, gap, pair_deltas, passes, profiles
 from peerprice.operators.offers import matchable_rows, split_focal, stored_sides
 from peerprice.operators.quantiles import exact_quantiles
 from peerprice.operators.relational import block_join, one_row, present, stack
@@ -53,10 +53,13 @@ def match_funnel(
         focal.select(*by, F.col("snapshots").alias("focal_rows")),
         competitors.select(*by, F.col("snapshots").alias("offers")),
     ]
-    for depth, step in enumerate(STEPS):
-        applied = tolerances[:depth]
-        pairs = band_join(_coarsen(focal, applied), _coarsen(competitors, applied), applied)
-        parts.append(pairs.select(*by, (F.col("snapshots") * F.col("comp_snapshots")).alias(step)))
+    weight = F.col("snapshots") * F.col("comp_snapshots")
+    # The last two steps have the same grid, so one join counts both.
+    for depths in ((0,), (1,), (2, 3)):
+        joined, tested = tolerances[: depths[0]], tolerances[: depths[-1]]
+        pairs = band_join(_coarsen(focal, tested), _coarsen(competitors, tested), joined)
+        counts = [F.when(passes(tested[:depth]), weight).alias(STEPS[depth]) for depth in depths]
+        parts.append(pair_deltas(pairs, tested).select(*by, *counts))
     return (
         stack(parts)
         .groupBy(*by)
