@@ -76,8 +76,8 @@ def _seeded_runs(points: DataFrame, k: int) -> list[Centres]:
         spot = F.xxhash64(F.round("x", 9), F.round("y", 9), "run", F.lit(number))
         draw = -F.log((F.shiftrightunsigned(spot, 12) + 0.5) / 2.0**52)
         odds = F.coalesce("distance", F.lit(1.0))
-        drawn = F.max_by(F.struct("x", "y"), odds / draw)
-        for run, centre in _placed(points, runs).where(odds > 0).groupBy("run").agg(drawn).collect():
+        candidates = _placed(points, runs).where(odds > 0).groupBy("run")
+        for run, centre in candidates.agg(F.max_by(F.struct("x", "y"), odds / draw)).collect():
             runs[run].append(tuple(centre))
     return runs
 

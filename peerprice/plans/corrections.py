@@ -64,8 +64,9 @@ class ListingStore:
         if new.isEmpty():
             return
         earlier = _possibly_among(self.winners.read_before(number), new, "listing_id")
-        rivals = [new.withColumn("is_new", F.lit(True)), earlier.join(new, "listing_id", "left_semi")]
-        winners = materialize(winning_changes(stack(rivals)).where("is_new"), "winners")
+        earlier = earlier.join(new, "listing_id", "left_semi")
+        rivals = stack([new.withColumn("is_new", F.lit(True)), earlier])
+        winners = materialize(winning_changes(rivals).where("is_new"), "winners")
         self.listings.revise(winners.where(~is_withdrawal()), cleared=winners, number=number)
         self.winners.revise(winners, number=number)
         self.changes.revise(new, number=number)

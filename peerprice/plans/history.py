@@ -71,7 +71,7 @@ def backfill_daily_runs(
     for start in range(0, len(days), days_per_step):
         step = days[start : start + days_per_step]
         log.info("judging %d day(s) from %s on", len(step), step[0])
-        dates = one_row(spark).select(F.explode(F.array(*map(date_literal, step))).alias("run_date"))
+        dates = one_row(spark).withColumn("run_date", F.explode(F.array(*map(date_literal, step))))
         rows = with_run_date(normalize_listings(extracted_on(raw, step), settings.focal))
         with short_lived_folders():
             history.revise(flag_listings(rows, settings, by=["run_date"]), cleared=dates)

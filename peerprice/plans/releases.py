@@ -13,7 +13,9 @@ from peerprice.sources.stages import read_stage
 RESULTS = ("comparables", "summary", "flags", "stats", "breakdown")
 
 
-def current_tables(spark: SparkSession, listings_path: str, flags_root: str) -> dict[str, DataFrame]:
+def current_tables(
+    spark: SparkSession, listings_path: str, flags_root: str
+) -> dict[str, DataFrame]:
     """The tables of a release by name, with all merged changes and refreshes applied."""
     results = {name: read_stage(spark, flags_root, name) for name in RESULTS}
     return {"listings": read_listings(spark, listings_path), **results}

@@ -21,7 +21,8 @@ _FLAG_LINE = re.compile(
     re.MULTILINE | re.DOTALL,
 )
 _NOTE = re.compile(
-    r"^\* Route \S+ [\w ]+(?:\(warning: (?P<warning>[\w ]+)\))?; target ₹(?P<target>\S+);", re.MULTILINE
+    r"^\* Route \S+ [\w ]+(?:\(warning: (?P<warning>[\w ]+)\))?; target ₹(?P<target>\S+);",
+    re.MULTILINE,
 )
 
 # How doubtful a benchmark is: by its confidence, more with a warning, and most if it is not positive.
