@@ -7,6 +7,7 @@ over a sliding window, and the text is kept from where that sum surges to where
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
@@ -23,8 +24,9 @@ from peerprice.llm.markup import Element, Line, text_lines
 class BlockRules:
     """Lengths are summed over `window` lines, and a rise is a surge if it reaches `surge` characters.
 
-    On a page where no window does, the highest rise is the surge. A stretch is kept if it has at
-    least `min_share` of the text of the longest one.
+    On a page where no window does, the highest rise is the surge. A stretch is kept if it has the
+    title, or at least `min_share` of the text of the longest one. But threads of many containers are
+    left out after a titled stretch of several paragraphs.
     """
 
     window: int = 3
@@ -88,14 +90,32 @@ def _laid_out(lines: Sequence[Line], gap: int) -> list[Line | None]:
     return page
 
 
+def _size(stretch: Sequence[Line]) -> int:
+    return sum(line.length for line in stretch)
+
+
+def _is_thread(stretch: Sequence[Line]) -> bool:
+    """Whether no one container has most of a stretch, as with a run of comments or teasers."""
+    sizes: Counter[Element] = Counter()
+    for line in stretch:
+        sizes[line.block.container] += line.length
+    return 4 * max(sizes.values()) < 3 * sizes.total()
+
+
 def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     """The blocks of a page's main text, in page order."""
     page = _laid_out(text_lines(html), rules.window)
-    lengths = [max(line.length, 1) if line else 0 for line in page]
-    stretches = {span: sum(lengths[slice(*span)]) for span in surges_and_dives(lengths, rules)}
-    enough = rules.min_share * max(stretches.values(), default=0)
-    kept = [page[slice(*span)] for span, size in stretches.items() if size >= enough]
-    return [line.text for stretch in kept for line in stretch if line]
+    limits = surges_and_dives([max(line.length, 1) if line else 0 for line in page], rules)
+    stretches = [[line for line in page[surge:dive] if line] for surge, dive in limits]
+    enough = rules.min_share * max(map(_size, stretches), default=0)
+    blocks, has_article = [], False
+    for stretch in stretches:
+        body = [line for line in stretch if line.block.tag != "h1"]
+        is_titled = len(body) < len(stretch)
+        if is_titled or (_size(stretch) >= enough and not (has_article and _is_thread(stretch))):
+            blocks += [line.text for line in stretch]
+        has_article |= is_titled and sum(line.length >= rules.surge for line in body) > 1
+    return blocks
 
 
 def extract_main_text(

@@ -60,6 +60,13 @@ def test_furniture_is_left_out_within_and_around_the_article(furniture, tag):
     assert main_blocks(f"{piece}<{tag}>{PARAGRAPHS}{piece}{PARAGRAPHS}</{tag}>{piece}") == BODY * 2
 
 
+def test_an_unmarked_thread_is_left_out_however_long():
+    thread = "".join(f'<div class="x"><p>{prose(80, n)}</p></div>' for n in range(9))
+    page = f"<div><h1>Title</h1>{PARAGRAPHS}</div><div>{thread}</div>"
+    assert main_blocks(page) == ["Title", *BODY]
+    assert len(main_blocks(page.replace(PARAGRAPHS, f"<p>{OTHER}</p>"))) == 11
+
+
 def test_a_form_or_a_misleading_name_may_wrap_the_whole_page():
     page = f'<form><div class="sidebar-layout"><h1>Title</h1>{PARAGRAPHS}</div></form>'
     assert main_blocks(page) == ["Title", *BODY]
