@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. The two filters learn from the labelled
-tables `documents` and `labels` of the data folder.
+tables `documents` and `labels` of the data folder. Every stage reads texts whole and passes an empty
+table on. All but the last return their input's columns untouched, whatever those are called.
 """
 
 from __future__ import annotations
@@ -13,37 +14,50 @@ from pyspark.sql import functions as F
 
 from peerprice.llm import queries, toxicity
 from peerprice.llm.bpe import load_codec
-from peerprice.llm.frames import keep_where, stored
+from peerprice.llm.frames import keep_where
 from peerprice.llm.jaccard_join import drop_near_duplicates
 from peerprice.llm.language import identify_language
 from peerprice.llm.packing import pack
 from peerprice.session import build_session
 from peerprice.sources.tables import write_table
+from peerprice.workspace import relay
 
 MIN_LANGUAGE_SCORE = 0.6
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are not clearly in one of the learnt languages, or that have no letter."""
+    """Keep documents whose language score is at least `MIN_LANGUAGE_SCORE`.
+
+    Only the text counts, so repeated rows fare alike. One that is null or has no letter goes.
+    """
     model = queries.language_model(spark, sf_dir)
     is_clear = F.col("lang_score") >= MIN_LANGUAGE_SCORE
     return keep_where(docs, lambda rows: identify_language(rows, model), is_clear)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose toxicity reaches the threshold. Null and empty texts stay."""
+    """Drop documents whose toxicity reaches the threshold.
+
+    Only the text counts, so repeated rows fare alike. Null and empty texts stay.
+    """
     lexicon = queries.toxicity_lexicon(spark, sf_dir)
     is_clean = F.col("toxicity") < toxicity.THRESHOLD
     return keep_where(docs, lambda rows: toxicity.score_toxicity(rows, lexicon), is_clean)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group that five-word shingles link at a similarity of 0.8."""
+    """Keep the least id of each group that five-word shingles link at a similarity of 0.8.
+
+    Rows that share an id, null included, count as one document. Null and empty texts all stay.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them: one row per piece, with its place and its ids."""
+    """Tokenise the documents and pack them: one row per piece, with its place and its ids.
+
+    A null or empty text is the separator alone. Null ids come first, and repeated rows are all packed.
+    """
     return queries.piece_report(pack(docs, load_codec()), "packed_ids")
 
 
@@ -56,10 +70,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder."""
-    docs = queries.read_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    """Apply the stages to `documents`. Each result is kept as Parquet until the next is complete."""
+    docs, store = queries.read_table(spark, sf_dir), relay("stage")
+    for _, stage in STAGES:
+        docs = store(stage(spark, docs, sf_dir))
     return docs
 
 
