@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 
 def _words(text: str) -> frozenset[str]:
@@ -14,6 +14,7 @@ def _words(text: str) -> frozenset[str]:
 
 # HTML elements by their part in the layout.
 _VOID = _words("area base br col embed hr img input link meta param source track wbr")
+_RAW_TEXT = _words("iframe noembed noframes noscript script style textarea title")
 _CONTAINERS = _words("article aside body center div footer form header html main nav section td")
 _PROSE = _words("blockquote h1 h2 h3 h4 h5 h6 p pre")
 _OTHER_BLOCKS = _words(
@@ -47,6 +48,16 @@ _FURNITURE_NAMES = _words(
 )
 _HEADER_NAMES = _words("head header topbar")
 
+# A comment, a tag or a declaration. Each may run to the end of the page, as it does for a browser.
+# So no match is ever retried, whereas Python's own parser takes quadratic time on unclosed tags.
+_MARKUP = re.compile(
+    r"<!--(?:-?>|.*?(?:-->|\Z))"
+    r"""|<(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*)>?"""
+    r"|<[!?/][^>]*>?",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|\S*))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|["'\s])/\Z""")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes that describe an element's state or topic, such as "has-sidebar", rather than its part.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
@@ -89,9 +100,9 @@ class Line:
         return self.block.tag not in _PROSE and 4 * self.length < len(self.text)
 
 
-def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
-    element = Element(tag, attributes.get("class") or "", parent)
-    role = (attributes.get("role") or "").lower()
+def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
+    element = Element(tag, attributes.get("class", ""), parent)
+    role = attributes.get("role", "").lower()
     is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
     element.block = element if tag in _BLOCKS else parent.block
     element.container = element if tag in _CONTAINERS else parent.container
@@ -104,10 +115,10 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
         or role in _FURNITURE_ROLES
         or "hidden" in attributes
         or attributes.get("aria-hidden") == "true"
-        or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+        or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     )
     names = {tag}
-    if label := f"{element.classes} {attributes.get('id') or ''}".strip():
+    if label := f"{element.classes} {attributes.get('id', '')}".strip():
         names.update(map(str.lower, _NAME_WORDS.findall(_DESCRIPTIVE_CLASS.sub("", label))))
     element.suspect = tag not in ("html", "body") and (
         tag == "form"
@@ -117,37 +128,55 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
     return element
 
 
-class _Stripper(HTMLParser):
-    """Collects the pieces of text between block boundaries, each with its element."""
+class _Page:
+    """The `elements` of a page, and its text between block boundaries as `rows` of pieces."""
 
-    def __init__(self) -> None:
-        super().__init__()
+    def __init__(self, html: str) -> None:
         self._current = Element("")
         self._current.block = self._current.container = self._current
         self._open: Counter[str] = Counter()
         self.elements: list[Element] = []
         self.rows: list[list[tuple[str, Element]]] = [[]]
+        self._read(html)
+
+    def _read(self, html: str) -> None:
+        position = 0
+        while markup := _MARKUP.search(html, position):
+            self._add_text(html[position : markup.start()])
+            is_end, tag, attributes = markup.groups("")
+            position, tag = markup.end(), tag.lower()
+            if is_end:
+                self._end(tag)
+            elif tag:
+                self._start(tag, attributes)
+                if _SELF_CLOSING.search(attributes[-2:]):
+                    self._end(tag)
+                elif tag in _RAW_TEXT:
+                    closing = re.compile(rf"</{tag}\b", re.IGNORECASE).search(html, position)
+                    position = closing.start() if closing else len(html)
+        self._add_text(html[position:])
 
     def _break_line(self) -> None:
         if self.rows[-1]:
             self.rows.append([])
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             while self._current.block.tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
-                self.handle_endtag(self._current.block.tag)
+                self._end(self._current.block.tag)
         if tag in _BLOCKS or tag in ("br", "hr"):
             self._break_line()
         if tag in _VOID:
             return
-        self._current = element = _element(tag, dict(attrs), self._current)
+        named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        self._current = element = _element(tag, named, self._current)
         self._open[tag] += 1
         self.elements.append(element)
         if tag in ("h1", "main") and not element.furniture:
             while element and not element.holds_title:
                 element.holds_title, element = True, element.parent
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in _BLOCKS or tag == "br":
             self._break_line()
         while self._open[tag]:
@@ -156,12 +185,12 @@ class _Stripper(HTMLParser):
             if closed.tag == tag:
                 break
 
-    def handle_data(self, data: str) -> None:
-        if not self._current.furniture:
-            self.rows[-1].append((data, self._current))
+    def _add_text(self, text: str) -> None:
+        if text and not self._current.furniture:
+            self.rows[-1].append((unescape(text), self._current))
 
 
-def _resolve_suspects(page: _Stripper) -> None:
+def _resolve_suspects(page: _Page) -> None:
     """Count suspects as furniture, unless they hold a title and most of the page's text."""
     sizes: Counter[Element] = Counter()
     for text, element in (piece for row in page.rows for piece in row):
@@ -179,11 +208,7 @@ def text_lines(html: str) -> list[Line]:
 
     Lines end at block elements and line breaks, so a minified page gives the same as a formatted one.
     """
-    page = _Stripper()
-    # Browsers skip "<![...>" like a comment, whereas Python's parser can fail on it.
-    html = html.removeprefix("\ufeff").replace("<![", "<! [")
-    page.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
-    page.close()
+    page = _Page(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
     _resolve_suspects(page)
     lines = []
     for row in page.rows:

@@ -87,6 +87,11 @@ def test_no_markup_is_too_broken(parts):
     assert all(block == " ".join(block.split()) != "" for block in main_blocks("".join(parts)))
 
 
+@pytest.mark.parametrize("opening", ["<a ", '<a href="', "<!--", "<![", "<script>", "<b x= "])
+def test_a_flood_of_unclosed_markup_is_read_in_one_go(opening):
+    assert main_blocks('<p title="a > b">1 < 2</p>' + opening * 200_000) == ["1 < 2"]
+
+
 def test_odd_rows(spark):
     deep = "<div>" * 20_000 + PARAGRAPHS * 500
     rows = [(1, None), (2, ""), (None, "<nav>menu</nav>"), (4, "plain"), (4, "plain"), (5, deep)]
