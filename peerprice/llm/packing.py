@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from peerprice.llm.arrays import Ragged, bounds_of, spans
 from peerprice.llm.bpe import ENCODING_CHUNK_BYTES, PACKED_ID, Codec
-from peerprice.llm.frames import chunks, map_batches, range_index, text_of
+from peerprice.llm.frames import chunks, map_batches, range_index, stored, text_of, unit_draw
 
 # The corpus is cut into at most this many ranges of ids. Beyond that, the ranges grow instead.
-MAX_RANGES = 1 << 17
+MAX_RANGES = 1 << 16
+_DRAWS_PER_RANGE = 8
 
 _PIECE = (
     "doc_id long, start long, length long, packed_ids binary, doc_tokens long, "
@@ -157,14 +158,17 @@ def _pieces(doc_ids: pa.Array, block: Ragged, cuts: np.ndarray, first_sequence:
 
 
 def _range_starts(docs: DataFrame, range_bytes: int) -> list[int]:
-    """The ids that begin a range. A hash of the id picks them, in proportion to their text's size.
+    """The ids that begin a range: every so many of a sample that is drawn in proportion to text size.
 
-    Unlike the sampling of `repartitionByRange`, this gives the same ranges in every run.
+    A hash of the id draws it, so unlike with `repartitionByRange` every run gets the same ranges.
     """
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
-    drawn = docs.select("doc_id", (draw / (F.octet_length("text") + 1)).alias("priority")).dropna()
-    chosen = drawn.where(F.col("priority") < 1 / range_bytes).orderBy("priority", "doc_id")
-    return sorted({row.doc_id for row in chosen.limit(MAX_RANGES - 1).collect()})
+    priority = unit_draw(F.xxhash64("doc_id")) / (F.octet_length("text") + 1)
+    rate, most = _DRAWS_PER_RANGE / range_bytes, MAX_RANGES * _DRAWS_PER_RANGE
+    drawn = docs.where(priority < rate).select("doc_id", priority.alias("priority")).dropna()
+    drawn = stored(drawn, "draws")
+    chosen = drawn.where(F.col("priority") * drawn.count() < rate * most)
+    chosen = chosen.orderBy("priority", "doc_id").limit(most)
+    return np.unique(chosen.toArrow()["doc_id"])[_DRAWS_PER_RANGE::_DRAWS_PER_RANGE].tolist()
 
 
 def pack(

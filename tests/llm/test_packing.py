@@ -55,7 +55,7 @@ def test_a_document_is_cut_between_sentences_only_if_that_pays(spark, codec, tok
 
 def test_odd_rows_in_many_blocks(spark, codec, tokenizer):
     rows = [(None, "no id"), (-(2**63), None), (1, ""), (2, "same"), (2, "same"), (3, prose(9000, 1))]
-    rows += [(10**n, f"{prose(n * 9, n)}. {prose(5, n)}.\n") for n in range(1, 19)]
+    rows += [(2**n, f"{prose(n * 3, n)}. {prose(5, n)}.\n") for n in range(2, 63)]
     rules = PackingRules(window=64, block_tokens=500, range_bytes=2000)
     docs = with_clutter(table(spark, rows[::-1]), "id_range", "length")
     pieces = in_order(pack(docs, codec, rules))
