@@ -9,7 +9,7 @@ never saw, then calibrates the probabilities (Guo et al., "On Calibration of Mod
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerprice.llm.arrays import SPACE, Ragged, list_rows, runs, spaced_characters, squeeze_spaces
-from peerprice.llm.frames import annotate, broadcast_if_small, chunks, map_batches, stored, text_of
+from peerprice.llm.frames import annotate, chunks, map_batches, text_of, unit_draw
 from peerprice.operators.relational import top_rows
 
 UNDETERMINED = "und"
@@ -99,8 +99,8 @@ class LanguageModel:
     def logits(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one column per language, before calibration."""
         features, values = tf_idf(texts, self.idf)
-        sums = [Ragged(row[features.values] * values, features.bounds).sums() for row in self.weights]
-        return np.column_stack(sums).astype(float)
+        terms = (Ragged(row[features.values] * values, features.bounds) for row in self.weights)
+        return np.column_stack([language.sums() for language in terms]).astype(float)
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The likeliest language of each text and its probability."""
@@ -204,6 +204,24 @@ def _calibrated(model: LanguageModel, examples: DataFrame) -> LanguageModel:
     return replace(model, temperature=best_temperature(matrix, np.asarray(labels)))
 
 
+def _sharded_examples(
+    labelled: DataFrame, sizes: Mapping[str, int], training: Training
+) -> DataFrame:
+    """Each language's texts of least `draw`, with their `label`, in one partition for each shard."""
+    languages, wanted = sorted(sizes), training.examples_per_language
+    label = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
+    size = F.lit([sizes[language] for language in languages])[label]
+    likely = labelled.where(unit_draw(F.col("draw")) * size <= 2 * wanted)
+    distinct = likely.groupBy(label.alias("label"), "draw").agg(F.min("text").alias("text"))
+    place, share = F.col("position"), training.calibration_share
+    return (
+        top_rows(distinct, ["draw"], wanted, ["label"])
+        .repartitionById(training.shards, F.pmod("draw", F.lit(training.shards)).cast("int"))
+        .sortWithinPartitions(F.xxhash64("draw"), "label")
+        .withColumn("calibrates", F.floor(place * share) > F.floor((place - 1) * share))
+    )
+
+
 def fit_language_model(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn the languages of `docs` (doc_id, text, lang).
 
@@ -212,29 +230,17 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     example. The model does not depend on partitioning, and from no examples it learns no language.
     """
     labelled = docs.select(
-        F.xxhash64("doc_id").alias("draw"), text_of("text").alias("text"), F.col("lang").cast("string")
+        F.xxhash64("doc_id").alias("draw"),
+        text_of("text").alias("text"),
+        F.col("lang").cast("string"),
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    ids = labelled.select("lang", "draw").distinct()
-    chosen = stored(top_rows(ids, ["draw"], training.examples_per_language, ["lang"]), "examples")
-    languages = sorted(row.lang for row in chosen.select("lang").distinct().collect())
+    sizes = dict(labelled.groupBy("lang").count().collect())
+    languages = sorted(sizes)
     idf, zeros = _inverse_frequencies(labelled), np.zeros((FEATURES, len(languages)), np.float32)
     if not languages:
         return LanguageModel(languages, idf, zeros.T)
 
-    place, share = F.col("position"), training.calibration_share
-    examples = (
-        labelled.join(broadcast_if_small(chosen), ["lang", "draw"])
-        .groupBy("lang", "draw", "position")
-        .agg(F.min("text").alias("text"))
-        .repartitionById(training.shards, F.pmod("draw", F.lit(training.shards)).cast("int"))
-        .sortWithinPartitions(F.xxhash64("draw"), "lang")
-        .select(
-            "text",
-            (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("label"),
-            (F.floor(place * share) > F.floor((place - 1) * share)).alias("calibrates"),
-        )
-        .persist()
-    )
+    examples = _sharded_examples(labelled, sizes, training).persist()
     try:
         leader = Leader(zeros, zeros, training)
         for _ in range(training.passes):
