@@ -12,6 +12,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from peerprice.files import marking, replace_folder
+
 # Slots are numbered in about this many parts. Their sizes are all that is broadcast.
 SLOT_PARTS = 1 << 16
 MAX_NUMBERED_SHARDS = 1 << 20
@@ -98,3 +100,9 @@ def assign_shards(
         .select("*", part_shard.alias("shard"), F.col(first).alias("slot"))
         .drop(part, first)
     )
+
+
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Store assigned rows as one Parquet subfolder per shard, whose files ascend by `slot`."""
+    ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    replace_folder(sharded.sparkSession, folder, marking(ordered).partitionBy("shard").parquet)

@@ -4,11 +4,12 @@ import random
 import zlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from peerprice.llm import queries
-from peerprice.llm.sharding import assign_shards, jump_hash, shard_of
+from peerprice.llm.sharding import assign_shards, jump_hash, shard_of, write_shards
 from tests.llm.corpus import table, tuples, with_clutter
 
 
@@ -52,6 +53,12 @@ def test_a_hot_key_stays_together_and_slots_do_not_depend_on_partitioning(spark)
     assert_gapless(first)
 
 
+def test_a_stored_shard_is_read_in_order_of_its_slots(spark, tmp_path):
+    write_shards(assign_shards(spark.range(900), 3, "id", "id"), f"{tmp_path}/shards")
+    slots = [pq.read_table(f"{tmp_path}/shards/shard={n}")["slot"].to_pylist() for n in range(3)]
+    assert sum(map(len, slots)) == 900 and all(own == list(range(len(own))) for own in slots)
+
+
 def test_odd_rows(spark):
     rows = [(None, None), (None, ""), (1, "same"), (1, "same"), (2, "x" * 1_000_000)]
     docs = with_clutter(table(spark, rows), "shard", "slot", "count")
