@@ -19,7 +19,9 @@ from peerprice.schemas import (
 )
 from peerprice.sources.tables import Table
 
-_CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+_CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
+# A line of CSV that ends inside a quoted field.
+_OPEN_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _COPIES_PER_TASK = 100_000
 
 
@@ -70,6 +72,12 @@ def listing_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, LISTINGS, keys=("listing_id",))
 
 
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files, split among tasks unless a field has a line break, which a split could cut."""
+    has_breaks = not spark.read.text(path).where(F.col("value").rlike(_OPEN_QUOTE)).isEmpty()
+    return spark.read.csv(path, multiLine=has_breaks, **_CSV_OPTIONS)
+
+
 def read_listings(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """Raw listings from Parquet, ORC, JSON or CSV files, as declared in `LISTINGS`.
 
@@ -80,7 +88,7 @@ def read_listings(spark: SparkSession, path: str, format: str = "parquet") -> Da
     table = listing_table(spark, path)
     if table.revisions():
         return table.read()
-    found = spark.read.load(path, format, **(_CSV_OPTIONS if format == "csv" else {}))
+    found = _read_csv(spark, path) if format == "csv" else spark.read.load(path, format)
     found = found.toDF(*[SOURCE_HEADERS.get(name, name) for name in found.columns])
     require_columns(found, SOURCE_COLUMNS, path)
     rows = as_listings(found)
