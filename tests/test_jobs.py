@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import defaultdict
+from itertools import chain, pairwise
 from statistics import fmean
 
 import pyarrow.parquet as pq
@@ -246,6 +247,28 @@ def test_the_backfill_equals_one_run_per_day(spark, messy_dir, daily_flags):
     assert_same_rows(intake.backfill_daily_runs(spark, messy_dir), daily_flags)
 
 
+def test_mispriced_sales_follow_the_daily_runs(spark, messy_dir, daily_flags):
+    keys, moments = ("route_number", "departure_date", "departure_time"), defaultdict(dict)
+    verdicts = {row["listing_id"]: row for row in sorted(daily_flags, key=lambda r: -r["context_id"])}
+    for row in sorted(expected("normalize_listings", messy_dir), key=lambda r: -r["listing_id"]):
+        needed = [row[name] for name in (*keys, "extracted_at", "price", "load_factor")]
+        if row["is_focal"] and None not in needed and 0 <= row["load_factor"] <= 1:
+            if row["price"] > 0 and row["total_seats"] > 0:
+                moments[tuple(needed[:3])][row["extracted_at"]] = row
+    result, wanted = analysis.mispriced_sales(spark, messy_dir), []
+    for departure, seen in moments.items():
+        sums = {None: [0.0, 0.0], "TOO LOW": [0.0, 0.0], "TOO HIGH": [0.0, 0.0]}
+        for row, following in pairwise(seen[moment] for moment in sorted(seen)):
+            sold = max(row["available_seats"] - following["available_seats"], 0)
+            verdict = verdicts[row["listing_id"]]
+            for kind, base in {verdict["direction"]: verdict["peer_median"], None: 0}.items():
+                sums[kind][0] += sold
+                sums[kind][1] += sold * abs(row["price"] - base)
+        if len(seen) > 1:
+            wanted.append(dict(zip(result.columns, chain(departure, [len(seen)], *sums.values()))))
+    assert_same_rows(result, wanted)
+
+
 def test_streaks_follow_the_daily_runs(spark, messy_dir, daily_flags):
     keys, one_day = (
         ("route_number", "departure_date", "focal_departure_time", "direction"),
