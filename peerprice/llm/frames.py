@@ -22,7 +22,7 @@ CHUNK_BYTES = 1 << 18
 CHUNK_ROWS = 1 << 12
 MAX_BROADCAST_ROWS = 2_000_000
 
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -69,6 +69,7 @@ def annotate(
     @F.arrow_udf(schema)
     def computed(values: pa.Array) -> pa.Array:
         parts = [_record_batch(compute(part), arrow_schema) for part in chunks(values, chunk_size)]
+        pa.default_memory_pool().release_unused()
         return pa.concat_batches(parts).to_struct_array()
 
     # Behind `explode`, a later filter cannot be pushed down and run the function a second time.
@@ -91,9 +92,14 @@ def map_batches(
     """The columns `fields` that `compute` yields, piece by piece, from the batches of each task."""
     apply_defaults(rows.sparkSession, _SMALL_BATCHES)
     schema = to_arrow_schema(StructType.fromDDL(fields))
-    return rows.mapInArrow(
-        lambda batches: (_record_batch(columns, schema) for columns in compute(batches)), fields
-    )
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in compute(batches):
+            yield _record_batch(columns, schema)
+        # Workers are reused, and NumPy cannot use what Arrow's allocator holds back.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(computed, fields)
 
 
 @contextmanager

@@ -51,7 +51,7 @@ from peerprice.llm.shingles import set_ids, shingle_sets
 GRAMS_PER_FRAGMENT = 2_000_000
 PAIR_FRAGMENTS = 8
 
-_POSTING_CHUNK_BYTES = 10_000_000
+_POSTING_CHUNK_BYTES = 1 << 23
 # A posting is 32 bits of an n-gram's hash, beside those that chose its fragment, and its set's number.
 _POSTING = np.dtype([("gram", "<u4"), ("owner", "<u2")])
 _SEVERAL = 0xFFFF
