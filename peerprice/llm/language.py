@@ -11,6 +11,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -87,19 +88,37 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+class Sparse:
+    """The cells of a matrix that are not 0, which is all that has to travel to the executors."""
+
+    def __init__(self, matrix: np.ndarray) -> None:
+        self.shape, self.cells = matrix.shape, np.flatnonzero(matrix)
+        self.values = matrix.flat[self.cells]
+
+    def dense(self) -> np.ndarray:
+        """A new copy of the whole matrix."""
+        matrix = np.zeros(self.shape, self.values.dtype)
+        matrix.flat[self.cells] = self.values
+        return matrix
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """The `languages` in ascending order, the `idf` of each feature, and `weights` by language."""
 
     languages: Sequence[str]
     idf: np.ndarray
-    weights: np.ndarray
+    weights: Sparse
     temperature: float = 1.0
 
+    @cached_property
+    def _rows(self) -> np.ndarray:
+        return self.weights.dense()
+
     def logits(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one column per language, before calibration."""
         features, values = tf_idf(texts, self.idf)
-        terms = (Ragged(row[features.values] * values, features.bounds) for row in self.weights)
+        terms = (Ragged(row[features.values] * values, features.bounds) for row in self._rows)
         return np.column_stack([language.sums() for language in terms]).astype(float)
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -161,16 +180,17 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
 
 def _averaged_pass(examples: DataFrame, idf: np.ndarray, start: Leader) -> Leader:
     """Let each partition go on from `start` over its own examples, and average what they reach."""
-    rules = start.training
+    rules, state = start.training, (Sparse(start.z), Sparse(start.n))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        own = Leader(start.z.copy(), start.n.copy(), rules)
+        z, n = (part.dense() for part in state)
+        own = Leader(z.copy(), n.copy(), rules)
         for batch in batches:
             for first in range(0, len(batch), rules.batch_size):
                 step = batch.slice(first, rules.batch_size)
                 own.learn(*tf_idf(step["text"], idf), np.asarray(step["label"]))
-        moved = np.flatnonzero((own.z != start.z) | (own.n != start.n))
-        yield [moved, (own.z - start.z).flat[moved], (own.n - start.n).flat[moved]]
+        moved = np.flatnonzero((own.z != z) | (own.n != n))
+        yield [moved, (own.z - z).flat[moved], (own.n - n).flat[moved]]
 
     changes = map_batches(examples, learn, "cell long, z float, n float").groupBy("cell")
     cells, z, n = map(np.asarray, changes.sum("z", "n").toArrow())
@@ -238,14 +258,14 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     languages = sorted(sizes)
     idf, zeros = _inverse_frequencies(labelled), np.zeros((FEATURES, len(languages)), np.float32)
     if not languages:
-        return LanguageModel(languages, idf, zeros.T)
+        return LanguageModel(languages, idf, Sparse(zeros.T))
 
     examples = _sharded_examples(labelled, sizes, training).persist()
     try:
         leader = Leader(zeros, zeros, training)
         for _ in range(training.passes):
             leader = _averaged_pass(examples.where(~F.col("calibrates")), idf, leader)
-        model = LanguageModel(languages, idf, leader.weights().T.copy())
+        model = LanguageModel(languages, idf, Sparse(leader.weights().T))
         return _calibrated(model, examples.where("calibrates"))
     finally:
         examples.unpersist()

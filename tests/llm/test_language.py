@@ -79,7 +79,8 @@ def test_an_unknown_script_gets_a_low_score(model):
 
 def test_the_model_does_not_depend_on_partitioning(docs, model):
     again = fit_language_model(docs.repartition(5), QUICK)
-    assert np.array_equal(again.weights, model.weights) and again.temperature == model.temperature
+    assert np.array_equal(again.weights.dense(), model.weights.dense())
+    assert again.temperature == model.temperature
 
 
 def test_odd_rows(spark, model):
