@@ -40,9 +40,10 @@ def run_similarity_stage(
     """Store the `comparables` and `summary` tables under `output`, and return the stored summary."""
     listings = normalize_listings(read_listings(spark, listings_path), settings.focal)
     focal, offers = stored_sides(listings, settings.match, carry=("bus_type",))
-    write_stage({"comparables": comparable_pairs(focal, offers, settings.match)}, output)
+    pairs = comparable_pairs(focal, offers, settings.match)
     summary = summarize(focal, pool_stats(focal, offers, settings.match))
-    return stage_table(spark, output, "summary").overwrite(summary)
+    write_stage({"comparables": pairs, "summary": summary}, output)
+    return read_stage(spark, output, "summary")
 
 
 def flag_totals(flags: DataFrame) -> dict[str, DataFrame]:

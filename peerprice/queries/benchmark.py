@@ -8,9 +8,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerprice.config import FlagRules, MatchRules
+from peerprice.config import FlagRules, MatchRules, Settings
 from peerprice.keys import DEPARTURE, MARKET
 from peerprice.operators import briefs, context, matching, offers, peers, reports
+from peerprice.operators.flags import flag_against
 from peerprice.plans import daily, stages
 from peerprice.prose import draft_brief, text_function
 from peerprice.queries.inputs import FLAG_KEY, VERDICT, flags, listings, stored_run, table_path
@@ -34,6 +35,15 @@ def _stored_flags(spark: SparkSession, data_dir: str) -> str:
     return output
 
 
+def _stored_flags_and_pairs(spark: SparkSession, data_dir: str) -> str:
+    """A new output folder that holds the two tables that a brief rests on."""
+    output = work_folder(spark, "run")
+    sides = offers.stored_sides(listings(spark, data_dir), MatchRules(), carry=("bus_type",))
+    pairs, judged = matching.comparable_pairs(*sides), flag_against(*sides, Settings())
+    write_stage({"comparables": pairs, "flags": judged}, output)
+    return output
+
+
 def normalize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing with its fields parsed, and junk turned into nulls."""
     return listings(spark, data_dir)
@@ -136,19 +146,19 @@ def critical_flag_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_brief(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
     """Store a run, do the brief job on its flags and return the stored brief."""
-    output = stored_run(spark, data_dir)
+    output = _stored_flags_and_pairs(spark, data_dir)
     return stages.run_brief_stage(spark, output, output, as_of).drop("answer")
 
 
 def route_briefs(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
     """Write and return one brief for each route that has a critical flag."""
-    output = stored_run(spark, data_dir)
+    output = _stored_flags_and_pairs(spark, data_dir)
     return stages.run_route_briefs(spark, output, output, as_of).drop("as_of", "title", "answer")
 
 
 def brief_advice(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
     """For each critical flag, whether to move the price, and where to, or to check its pool first."""
-    output = stored_run(spark, data_dir)
+    output = _stored_flags_and_pairs(spark, data_dir)
     return stages.run_advice_stage(spark, output, output, as_of)
 
 
@@ -157,7 +167,7 @@ def brief_prose(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -
     write = text_function(spark.conf.get(TEXT_FUNCTION_SETTING, None))
     if write is draft_brief:
         log.warning("%s names no language model, so fixed rules write", TEXT_FUNCTION_SETTING)
-    output = stored_run(spark, data_dir)
+    output = _stored_flags_and_pairs(spark, data_dir)
     return stages.run_brief_stage(spark, output, output, as_of, write).select(
         "as_of",
         "critical_count",

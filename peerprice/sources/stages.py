@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from peerprice import schemas
@@ -36,9 +38,18 @@ def stage_table(spark: SparkSession, root: str, name: str) -> Table:
 
 
 def write_stage(tables: Mapping[str, DataFrame], root: str) -> None:
-    """Store each named result table under `root`, replacing that of the last run."""
-    for name, rows in tables.items():
-        stage_table(rows.sparkSession, root, name).overwrite(rows)
+    """Store each named result table under `root`, replacing that of the last run.
+
+    The tables are written side by side, so that the last tasks of one do not leave the cluster idle.
+    """
+    with ThreadPoolExecutor() as threads:
+        writes = []
+        for name, rows in tables.items():
+            table = stage_table(rows.sparkSession, root, name)
+            overwrite = inheritable_thread_target(rows.sparkSession)(table.overwrite)
+            writes.append(threads.submit(overwrite, rows))
+    for write in writes:
+        write.result()
 
 
 def read_stage(spark: SparkSession, root: str, name: str) -> DataFrame:
