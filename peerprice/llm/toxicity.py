@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import unicodedata
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -114,6 +116,11 @@ def _seed_weights() -> dict[str, float]:
     return {term: weight for weight, terms in SEED_TERMS.items() for term in terms.split(", ")}
 
 
+def total_weight(matches: Sequence[tuple[str, float]]) -> float:
+    """The summed weight of a text's matches. Repeats of one word add only logarithmically."""
+    return sum(weight * (1 + math.log(count)) for (_, weight), count in Counter(matches).items())
+
+
 def length_features(weights: np.ndarray, words: np.ndarray) -> np.ndarray:
     """What a score is made from, for texts with a match: 1, log weight and log length."""
     return np.column_stack([np.ones(len(words)), np.log(weights), np.log(words + _LENGTH_OFFSET)])
@@ -143,8 +150,8 @@ class Lexicon:
         automaton.make_automaton()
         return automaton
 
-    def matches(self, folded: str) -> list[float]:
-        """The weight of the heaviest term that starts at each word, outside exception phrases."""
+    def matches(self, folded: str) -> list[tuple[str, float]]:
+        """Each word outside exception phrases at which a term starts, with the heaviest one's weight."""
         heaviest: dict[int, float] = {}
         excused: set[int] = set()
         found = self._automaton.iter(folded) if len(self._automaton) else ()
@@ -154,15 +161,19 @@ class Lexicon:
                 excused.update(range(start, last))
             elif not (is_stem and folded[last + 1] == " "):
                 heaviest[start] = max(weight, heaviest.get(start, 0))
-        return [weight for start, weight in heaviest.items() if start not in excused]
+        return [
+            (folded[start + 1 : folded.index(" ", start + 1)], weight)
+            for start, weight in heaviest.items()
+            if start not in excused
+        ]
 
     def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each text: the number of matches, their total weight and the number of words."""
         folded = fold(texts)
         matches = [self.matches(text) for text in folded]
         return (
-            np.array([len(weights) for weights in matches], np.int64),
-            np.array([sum(weights) for weights in matches], float),
+            np.array([len(found) for found in matches], np.int64),
+            np.array([total_weight(found) for found in matches], float),
             np.array([text.count(" ") - 1 for text in folded], np.int64),
         )
 

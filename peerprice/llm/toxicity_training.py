@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerprice.llm.arrays import differs_from_previous
+from peerprice.llm.arrays import runs
 from peerprice.llm.frames import annotate, chunks, map_batches, stored, text_of, unit_draw
 from peerprice.llm.minhash import MinHash
 from peerprice.llm.shingles import shingle_hashes
@@ -19,7 +19,7 @@ from peerprice.llm.toxicity import Lexicon, fold, folded_terms, length_features
 
 FOLDS = 4
 STEM_LENGTHS = range(4, 10)
-MIN_WEIGHT = 0.25
+MIN_WEIGHT = 0.15
 
 _STANDARD_ERRORS = 2.5
 _PRIOR_STRENGTH = 1.0
@@ -52,41 +52,54 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(stored(originals, "originals")), "draw", "left_semi")
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, ascending, and how often each occurs."""
     values = np.sort(values)
-    return values[differs_from_previous(values)]
+    starts, counts = runs(values)
+    return values[starts], counts
 
 
-def _by_group(terms: pa.Array, term: np.ndarray, group: np.ndarray) -> list:
-    counts = np.bincount(group * len(terms) + term, minlength=2 * FOLDS * len(terms))
+def _evidence(forms: np.ndarray) -> np.ndarray:
+    """How much a text counts for a term that it has in so many different words: 1 more per doubling.
+
+    So a few rants suffice to learn a stem that each of them varies. The result is in sixteenths,
+    which add up exactly in any order.
+    """
+    return 1 + np.round(16 * np.log2(forms)) / 16
+
+
+def _by_group(
+    terms: pa.Array, term: np.ndarray, group: np.ndarray, evidence: np.ndarray | None = None
+) -> list:
+    counts = np.bincount(group * len(terms) + term, evidence, 2 * FOLDS * len(terms))
     counts = counts.reshape(2 * FOLDS, -1)
     seen = counts.any(axis=0)
     return [terms.filter(seen), *counts[:, seen]]
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    """For each word and stem of a batch, the number of its texts in each `group`: fold and label."""
+    """For each word and stem of a batch, the evidence of its texts in each `group`: fold and label."""
     for batch in batches:
         folded = [text.strip() for texts in chunks(batch["text"]) for text in fold(texts)]
         split = pc.split_pattern(pa.array(folded, pa.string()), " ")
         words, texts = split.flatten().dictionary_encode(), len(folded)
         word, text = np.asarray(words.indices, np.int64), np.asarray(split.value_parent_indices())
-        word, text = np.divmod(_distinct(word * texts + text), texts)
+        word, text = np.divmod(_distinct(word * texts + text)[0], texts)
         groups, lengths = np.asarray(batch["group"]), np.asarray(pc.utf8_length(words.dictionary))
         yield _by_group(words.dictionary, word, groups[text])
         for length in STEM_LENGTHS:
             longer = lengths[word] > length
             word, text = word[longer], text[longer]
             stems = pc.utf8_slice_codeunits(words.dictionary, 0, length).dictionary_encode()
-            pairs = _distinct(np.asarray(stems.indices, np.int64)[word] * texts + text)
+            pairs, forms = _distinct(np.asarray(stems.indices, np.int64)[word] * texts + text)
             starred = pc.binary_join_element_wise(stems.dictionary, "*", "")
-            yield _by_group(starred, pairs // texts, groups[pairs % texts])
+            yield _by_group(starred, pairs // texts, groups[pairs % texts], _evidence(forms))
 
 
 def _weight(folds: Sequence[int], base_rate: float) -> Column:
     """The `prior` weight of a term, moved into the range that these folds leave plausible.
 
-    That range is the Wilson interval of the toxic share of the term's texts, on a scale where the
+    That range is the Wilson interval of the toxic share of the term's evidence, on a scale where the
     base rate is 0 and certainty is 1.
     """
     clean, toxic = (sum(F.col(f"n{2 * part + label}") for part in folds) for label in (0, 1))
@@ -104,7 +117,7 @@ def _lexicons(
 ) -> list[Lexicon]:
     """One lexicon for each fold, learnt without it, and then the one learnt from all folds."""
     names = [f"n{group}" for group in range(2 * FOLDS)]
-    fields = ", ".join(["term string", *(f"{name} long" for name in names)])
+    fields = ", ".join(["term string", *(f"{name} double" for name in names)])
     counts = map_batches(examples.select("text", "group"), _term_counts, fields)
     seeds = pa.table({"term": folded_terms([*seed.weights]), "prior": [*seed.weights.values()]})
     priors = examples.sparkSession.createDataFrame(seeds, "term string, prior double")

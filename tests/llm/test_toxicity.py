@@ -15,7 +15,7 @@ LABELS = "doc_id long, toxic int"
 
 
 def matches(text, lexicon=Lexicon()):
-    return lexicon.matches(fold(pa.array([text]))[0])
+    return [weight for _, weight in lexicon.matches(fold(pa.array([text]))[0])]
 
 
 def score(text, lexicon=Lexicon()):
@@ -58,6 +58,13 @@ def test_scores_are_normalised_by_length():
     assert score(rant) > score(rant + prose(30, 1)) > THRESHOLD > score(rant + prose(3000, 1)) > 0
 
 
+def test_one_word_repeated_weighs_less_than_as_many_different_ones():
+    lexicon, filler = Lexicon({"zork*": 0.4}), prose(400, 1)
+    repeated = score("zorks " * 30 + filler, lexicon)
+    varied = score("".join(f"zork{ending} " for ending in words(30, 2)) + filler, lexicon)
+    assert score(f"zorks {filler}", lexicon) < repeated < THRESHOLD < varied
+
+
 def test_odd_rows(spark):
     long_text = prose(100_000, 2) + " moron"
     rows = [(1, None), (2, ""), (None, "idiot"), (4, "idiot"), (4, "idiot"), (5, long_text)]
@@ -93,6 +100,18 @@ def test_unknown_abuse_is_learnt_and_copies_do_not_taint_plain_words(spark):
     assert matches("idiot", lexicon) == [0.9]
 
 
+def test_a_varied_stem_is_learnt_from_a_few_rants_despite_harmless_uses(spark):
+    def text(seed, forms):
+        return " ".join([prose(80, seed), *(f"grawl{end}" for end in words(forms, -1 - seed))])
+
+    forms = [12] * 4 + [1] * 6 + [0] * 90
+    docs = table(spark, [(i, text(1000 + i, count)) for i, count in enumerate(forms)])
+    labels = table(spark, [(i, int(count > 1)) for i, count in enumerate(forms)], LABELS)
+    lexicon = fit_lexicon(docs, labels)
+    assert score(text(5000, 1), lexicon) < THRESHOLD <= score(text(6000, 10), lexicon)
+    assert fit_lexicon(docs.repartition(5), labels) == lexicon
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_without_both_kinds_of_example_the_seed_stays(spark, labels):
     assert fit_lexicon(table(spark, [(1, "some words")]), table(spark, labels, LABELS)) == Lexicon()
