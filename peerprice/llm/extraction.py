@@ -8,7 +8,7 @@ over a sliding window, and the text is kept from where that sum surges to where
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate, groupby
 from operator import attrgetter
@@ -48,73 +48,104 @@ def surges_and_dives(lengths: Sequence[int], rules: BlockRules) -> Iterator[tupl
             yield lines[0], lines[-1] + 1
 
 
-def _regions(lines: Sequence[Line]) -> list[Element | None]:
-    """The declared article, or else main part, that each line lies in, if the page's are credible."""
-    total = sum(line.length for line in lines)
-    for region_of in (attrgetter("block.article"), attrgetter("block.main")):
-        inside = [line for line in lines if region_of(line)]
-        titled = any(region_of(line).holds_title for line in inside)
-        if titled or 4 * sum(line.length for line in inside) > total:
-            return [region_of(line) for line in lines]
-    return [None] * len(lines)
+def _size(lines: Iterable[Line]) -> int:
+    return sum(line.length for line in lines)
+
+
+def _largest_share(lines: Sequence[Line], part_of: Callable[[Element], Element | None]) -> float:
+    """The largest share of the text that lies in one part of the page."""
+    sizes: Counter[Element] = Counter()
+    for line in lines:
+        if part := part_of(line.block):
+            sizes[part] += line.length
+    return max(sizes.values(), default=0) / max(_size(lines), 1)
+
+
+def _is_article(lines: Sequence[Line], rules: BlockRules) -> bool:
+    """Whether the lines have a title and several long paragraphs."""
+    body = [line for line in lines if line.block.tag != "h1"]
+    return len(body) < len(lines) and sum(line.length >= rules.surge for line in body) > 1
+
+
+def _declared(lines: Sequence[Line], landmark: str, rules: BlockRules) -> list[Line]:
+    """The lines within the page's `article` or `main` elements, as far as those are credible.
+
+    Titled ones are, and the others beside them are teasers. Untitled ones are credible if one of them
+    has a quarter of the text and no article stands outside them.
+    """
+    part_of = attrgetter(landmark)
+    inside = [line for line in lines if part_of(line.block)]
+    titled = [line for line in inside if part_of(line.block).holds_title]
+    if titled:
+        return titled if any(line.block.tag != "h1" for line in titled) else inside
+    titles = {line.block.container for line in lines if line.block.tag == "h1"}
+    if _is_article([line for line in lines if line.block.container in titles], rules):
+        return []
+    return inside if _largest_share(lines, part_of) > 0.25 else []
 
 
 def _lie_together(first: Element, second: Element) -> bool:
-    """Whether two blocks share a container, or lie in nested ones or in siblings of one kind."""
+    """Whether two blocks share a container, or lie in nested ones or in siblings of one kind.
+
+    A title also goes with the sibling that follows it, of whatever kind.
+    """
     a, b = first.container, second.container
     outer_a, outer_b = (box.parent and box.parent.container for box in (a, b))
     if a is b or outer_a is b or outer_b is a:
         return True
-    alike = outer_a is outer_b and (a.tag, a.classes) == (b.tag, b.classes)
-    return alike and bool(a.classes or first.tag == second.tag == "div")
-
-
-def _laid_out(lines: Sequence[Line], gap: int) -> list[Line | None]:
-    """The lines, with `gap` blank ones wherever the layout moves on to another part of the page."""
-    regions = _regions(lines)
-    declared = any(regions)
-    page: list[Line | None] = []
-    last_block = last_region = None
-    for line, region in zip(lines, regions):
-        if declared and not region:
-            continue
-        if region is not last_region or not (
-            declared or (last_block and _lie_together(last_block, line.block))
-        ):
-            page += [None] * gap
-        if not line.is_link_item:
-            page.append(line)
-        elif not declared:
-            page.append(None)
-        last_block, last_region = line.block, region
-    return page
-
-
-def _size(stretch: Sequence[Line]) -> int:
-    return sum(line.length for line in stretch)
+    alike = (a.tag, a.classes) == (b.tag, b.classes)
+    is_serial = a.classes or a.tag in ("article", "section") or first.tag == second.tag == "div"
+    return outer_a is outer_b and (first.tag == "h1" or (alike and bool(is_serial)))
+
+
+def _articles_laid_out(lines: Sequence[Line], rules: BlockRules) -> Iterator[Line | None]:
+    """The lines of declared articles without their link lists, with blank ones between articles."""
+    for _, article in groupby(lines, attrgetter("block.article")):
+        yield from [None] * rules.window
+        yield from (line for line in article if not line.is_link_item)
+
+
+def _laid_out(lines: Sequence[Line], rules: BlockRules) -> Iterator[Line | None]:
+    """The lines, with blank ones for link lists and wherever the layout moves on to another part.
+
+    A table or a box between the paragraphs of one container is not another part.
+    """
+    last_lines = {line.block.container: number for number, line in enumerate(lines)}
+    enclosed_until = 0
+    for number, line in enumerate(lines):
+        if number > enclosed_until and not _lie_together(lines[number - 1].block, line.block):
+            yield from [None] * rules.window
+        yield None if line.is_link_item else line
+        container = line.block.container
+        if line.length >= rules.surge and container.tag not in ("", "html", "body"):
+            enclosed_until = max(enclosed_until, last_lines[container])
+
+
+def _post_of(block: Element) -> Element:
+    return block.parent if block.parent and block.parent.tag == "li" else block.container
 
 
 def _is_thread(stretch: Sequence[Line]) -> bool:
-    """Whether no one container has most of a stretch, as with a run of comments or teasers."""
-    sizes: Counter[Element] = Counter()
-    for line in stretch:
-        sizes[line.block.container] += line.length
-    return 4 * max(sizes.values()) < 3 * sizes.total()
+    """Whether no one container or list item has most of a stretch, as with comments or teasers."""
+    return _largest_share(stretch, _post_of) < 0.75
 
 
 def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     """The blocks of a page's main text, in page order."""
-    page = _laid_out(text_lines(html), rules.window)
+    lines = text_lines(html)
+    if articles := _declared(lines, "article", rules):
+        page = list(_articles_laid_out(articles, rules))
+    else:
+        page = list(_laid_out(_declared(lines, "main", rules) or lines, rules))
     limits = surges_and_dives([max(line.length, 1) if line else 0 for line in page], rules)
     stretches = [[line for line in page[surge:dive] if line] for surge, dive in limits]
     enough = rules.min_share * max(map(_size, stretches), default=0)
     blocks, has_article = [], False
     for stretch in stretches:
-        body = [line for line in stretch if line.block.tag != "h1"]
-        is_titled = len(body) < len(stretch)
+        is_titled = any(line.block.tag == "h1" for line in stretch)
         if is_titled or (_size(stretch) >= enough and not (has_article and _is_thread(stretch))):
             blocks += [line.text for line in stretch]
-        has_article |= is_titled and sum(line.length >= rules.surge for line in body) > 1
+        has_article |= _is_article(stretch, rules)
     return blocks
 
 

@@ -16,7 +16,8 @@ def _words(text: str) -> frozenset[str]:
 _VOID = _words("area base br col embed hr img input link meta param source track wbr")
 _RAW_TEXT = _words("iframe noembed noframes noscript script style textarea title")
 _CONTAINERS = _words("article aside body center div footer form header html main nav section td")
-_PROSE = _words("blockquote h1 h2 h3 h4 h5 h6 p pre")
+_HEADINGS = _words("h1 h2 h3 h4 h5 h6")
+_PROSE = _HEADINGS | _words("blockquote p pre")
 _OTHER_BLOCKS = _words(
     "address caption dd details dialog dl dt fieldset figcaption figure hgroup li menu ol summary "
     "table tbody tfoot th thead tr ul"
@@ -47,6 +48,8 @@ _FURNITURE_NAMES = _words(
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
 )
 _HEADER_NAMES = _words("head header topbar")
+# Marks that the frame of a whole page often carries, as in "content-sidebar-wrap".
+_FRAME_MARKS = _words("form sidebar")
 
 # A comment, a tag or a declaration. Each may run to the end of the page, as it does for a browser.
 # So no match is ever retried, whereas Python's own parser takes quadratic time on unclosed tags.
@@ -60,7 +63,9 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|\S*))?""")
 _SELF_CLOSING = re.compile(r"""(?:^|["'\s])/\Z""")
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes that describe an element's state or topic, such as "has-sidebar", rather than its part.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
+_DESCRIPTIVE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:has|no|with|without|tag|category)[-_]\S*|comments[-_](?:open|closed)\b)"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to parse numbers of thousands of digits. Eight are enough to be out of range.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -70,14 +75,14 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 class Element:
     """An element, with the nearest block, container and landmarks that are or enclose it.
 
-    `suspect` is a weaker mark than `furniture`: a form or a telling name can also wrap a whole page.
+    `marks` are weaker than `furniture`: a form or a telling name can also wrap a whole page.
     """
 
     tag: str
     classes: str = ""
     parent: Element | None = None
     furniture: bool = False
-    suspect: bool = False
+    marks: frozenset[str] = frozenset()
     in_link: bool = False
     holds_title: bool = False
     block: Element | None = None
@@ -100,6 +105,24 @@ class Line:
         return self.block.tag not in _PROSE and 4 * self.length < len(self.text)
 
 
+def _marks(tag: str, attributes: dict[str, str], parent: Element) -> frozenset[str]:
+    """The words in an element's tag, classes and id that suggest furniture.
+
+    The classes of highlighted code suggest nothing, nor does a heading's id, which echoes its text.
+    """
+    if tag in ("html", "body") or parent.block.tag == "pre":
+        return frozenset()
+    anchor = "" if tag in _HEADINGS else attributes.get("id", "")
+    label = _DESCRIPTIVE_CLASS.sub("", f"{attributes.get('class', '')} {anchor}")
+    names = {tag, *map(str.lower, _NAME_WORDS.findall(label))}
+    marks = _FURNITURE_NAMES & names
+    if tag == "form":
+        marks |= {tag}
+    if not (parent.article or parent.main):
+        marks |= _HEADER_NAMES & names
+    return marks
+
+
 def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     element = Element(tag, attributes.get("class", ""), parent)
     role = attributes.get("role", "").lower()
@@ -117,14 +140,7 @@ def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
         or attributes.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     )
-    names = {tag}
-    if label := f"{element.classes} {attributes.get('id', '')}".strip():
-        names.update(map(str.lower, _NAME_WORDS.findall(_DESCRIPTIVE_CLASS.sub("", label))))
-    element.suspect = tag not in ("html", "body") and (
-        tag == "form"
-        or not names.isdisjoint(_FURNITURE_NAMES)
-        or not (parent.article or parent.main or names.isdisjoint(_HEADER_NAMES))
-    )
+    element.marks = _marks(tag, attributes, parent)
     return element
 
 
@@ -190,17 +206,26 @@ class _Page:
             self.rows[-1].append((unescape(text), self._current))
 
 
-def _resolve_suspects(page: _Page) -> None:
-    """Count suspects as furniture, unless they hold a title and most of the page's text."""
+def _resolve_marks(page: _Page) -> None:
+    """Count marked elements as furniture, unless they wrap the page.
+
+    One does if it holds a title and most of the text. On a page with neither a title nor an article,
+    so does a frame around several parts that have nearly all of the text.
+    """
     sizes: Counter[Element] = Counter()
+    parts: Counter[Element] = Counter()
     for text, element in (piece for row in page.rows for piece in row):
         sizes[element] += len(text.strip())
     total = sizes.total()
     for element in reversed(page.elements):
         sizes[element.parent] += sizes[element]
+        parts[element.parent] += parts[element] + (element.tag in _CONTAINERS and sizes[element] > 0)
+    is_bare = not any(element.holds_title or element.article for element in page.elements)
     for element in page.elements:
-        wraps_page = element.holds_title and 2 * sizes[element] > total
-        element.furniture |= element.parent.furniture or (element.suspect and not wraps_page)
+        is_frame = is_bare and element.marks <= _FRAME_MARKS and parts[element] > 1
+        share = sizes[element] / max(total, 1)
+        wraps_page = (element.holds_title and share > 0.5) or (is_frame and share > 0.9)
+        element.furniture |= element.parent.furniture or (bool(element.marks) and not wraps_page)
 
 
 def text_lines(html: str) -> list[Line]:
@@ -209,7 +234,7 @@ def text_lines(html: str) -> list[Line]:
     Lines end at block elements and line breaks, so a minified page gives the same as a formatted one.
     """
     page = _Page(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
-    _resolve_suspects(page)
+    _resolve_marks(page)
     lines = []
     for row in page.rows:
         pieces = [(text, element) for text, element in row if not element.furniture]

@@ -72,6 +72,59 @@ def test_a_form_or_a_misleading_name_may_wrap_the_whole_page():
     assert main_blocks(page) == ["Title", *BODY]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article>{story}</article><article><h3>Next</h3><p>{long}</p></article>",
+        "<div>{story}</div><div><article><p>{long}</p></article><article><p>{long}</p></article></div>",
+        "<main><div>{story}</div><div><h3>More</h3>{links}<p>{other}</p></div></main>",
+        '<main><div>{story}</div><div><div class="c">{long}</div><div class="c">{long}</div></div></main>',
+        "<div>{story}</div><div><ol><li>A<p>{long}</p></li><li>B<p>{long}</p></li></ol></div>",
+    ],
+)
+def test_unmarked_teasers_sidebars_and_comments_beside_a_titled_article_go(layout):
+    story = f"<h1>Title</h1>{PARAGRAPHS}"
+    page = layout.format(story=story, long=prose(100, 5), links=LINKS, other=OTHER)
+    assert main_blocks(page) == ["Title", *BODY]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<article class="post comments-open">{}</article>',
+        '<div class="content-sidebar-wrap"><div>{}</div><div class="sidebar">Also</div></div>',
+        "<form><div><a href='/'>Home</a></div><div>{}</div></form>",
+    ],
+)
+def test_an_untitled_article_survives_a_misleading_wrapper(layout):
+    assert main_blocks(layout.format(PARAGRAPHS)) == BODY
+
+
+@pytest.mark.parametrize("tag", ["form", 'div class="sidebar"', 'div class="ad"'])
+def test_a_page_of_furniture_alone_has_no_text(tag):
+    assert main_blocks(f"<{tag}>{PARAGRAPHS}") == []
+
+
+@pytest.mark.parametrize(
+    ("inset", "blocks"),
+    [
+        ("<table><tr><td>a<td>b<tr><td>c<td>d</table>", ["a", "b", "c", "d"]),
+        ('<pre>x = 1 <span class="token comment"># one</span></pre>', ["x = 1 # one"]),
+        ('<h2 id="related-work">Related work</h2>', ["Related work"]),
+    ],
+)
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_tables_code_and_headings_between_paragraphs_stay(inset, blocks, tag):
+    assert main_blocks(f"<{tag}>{PARAGRAPHS}{inset}<p>Last.</p></{tag}>") == [*BODY, *blocks, "Last."]
+
+
+@pytest.mark.parametrize("tag", ["main", "div"])
+def test_a_separate_title_and_short_sections_stay(tag):
+    sections = f"<section>{PARAGRAPHS}</section><section><p>Last.</p></section>"
+    page = f'<{tag}><div class="top"><h1>Title</h1></div>{sections}</{tag}>'
+    assert main_blocks(page) == ["Title", *BODY, "Last."]
+
+
 def test_a_short_declared_article_beats_longer_text_around_it():
     assert main_blocks(f"<div>{OTHER}</div><article><h1>Hi</h1><p>Bye</article>") == ["Hi", "Bye"]
 
