@@ -24,14 +24,25 @@ LICENSE_NAMES = {
     "mozilla public license": "mpl",
     "eclipse public license": "epl",
     "bsd license": "bsd",
+    "bsd-style license": "bsd",
     "isc license": "isc",
+    "boost software license": "boost",
+    "european union public licence": "eupl",
+    "mit licence": "mit",
+    "apache licence": "apache",
+    "general public licence": "gpl",
     "spdx license identifier mit": "mit",
     "spdx license identifier apache": "apache",
     "spdx license identifier gpl": "gpl",
     "spdx license identifier lgpl": "lgpl",
     "spdx license identifier agpl": "agpl",
     "spdx license identifier mpl": "mpl",
+    "spdx license identifier epl": "epl",
     "spdx license identifier bsd": "bsd",
+    "spdx license identifier isc": "isc",
+    "spdx license identifier bsl-1.0": "boost",
+    "spdx license identifier zlib": "zlib",
+    "spdx license identifier unlicense": "unlicense",
     "cc by 3.0": "cc-by",
     "cc by 4.0": "cc-by",
     "cc by-sa": "cc-by-sa",
@@ -57,6 +68,14 @@ LICENSE_NOTICES = {
     "gpl": """This program is free software: {you can redistribute it} and/or modify it under the terms
         of the {GNU General Public} License as published by the Free Software Foundation, either
         version 3 of the License, or (at your option) any later version.""",
+    "lgpl": """This library is free software; {you can redistribute it} and/or modify it under the terms
+        of the {GNU Lesser General Public} License as published by the Free Software Foundation; either
+        version 2.1 of the License, or (at your option) any later version.""",
+    "agpl": """This program is free software: {you can redistribute it} and/or modify it under the terms
+        of the {GNU Affero General Public} License as published by the Free Software Foundation, either
+        version 3 of the License, or (at your option) any later version.""",
+    "boost": """Distributed under the {Boost Software License}, Version 1.0. (See accompanying file
+        LICENSE_1_0.txt or copy at https://www.boost.org/LICENSE_1_0.txt)""",
     "bsd": """{Redistribution and use in source and binary forms}, with or without modification, {are
         permitted} provided that the following conditions are met: Redistributions of source code must
         retain the above copyright notice, this list of conditions and the following disclaimer.""",
