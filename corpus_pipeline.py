@@ -48,7 +48,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group that five-word shingles link at a similarity of 0.8.
 
-    Rows that share an id, null included, count as one document. Null and empty texts all stay.
+    Rows with the same id and text count as one document. Null and empty texts link with nothing.
     """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 

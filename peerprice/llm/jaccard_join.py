@@ -254,12 +254,17 @@ def jaccard_components(
     return stored_outcome(docs.sparkSession, "components", lambda: join().components())
 
 
-def _one_per_id(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    if docs.groupBy(F.col(doc_id).alias("id")).count().where(F.col("count") > 1).isEmpty():
-        return docs
-    place = f"place_{uuid.uuid4().hex}"
-    placed = docs.withColumn(place, F.row_number().over(Window.partitionBy(doc_id).orderBy(text)))
-    return placed.where(F.col(place) == 1).drop(place)
+def _with_unique_key(docs: DataFrame, key: str, doc_id: str, text: str) -> DataFrame:
+    """One row per id and text, with a `key` that tells them apart and ascends with the id.
+
+    Where no id is repeated, the id itself serves, and no text has to be hashed or shuffled.
+    """
+    own_id = F.col(doc_id).alias("id")
+    if docs.groupBy(own_id).count().where(F.col("count") > 1).isEmpty():
+        return docs.withColumn(key, own_id)
+    digest = F.xxhash64(text_of(text)).alias("digest")
+    keyed = docs.withColumn(key, F.struct(F.isnull(doc_id).alias("last"), own_id, digest))
+    return keyed.dropDuplicates([key])
 
 
 def drop_near_duplicates(
@@ -271,11 +276,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the least id of each component, with all of its columns.
 
-    An id names one document: of rows that share one, null included, only the row with the least
-    text is considered. Documents without words link with nothing, so they all stay.
+    Rows with the same id and text are one document. Different texts under one id, or under none, are
+    judged each on its own; a hash of the text breaks the tie if they link. Documents without words
+    link with nothing, so they all stay.
     """
-    docs = _one_per_id(docs, doc_id, text)
-    components = jaccard_components(docs, width, threshold, doc_id, text)
+    key = f"key_{uuid.uuid4().hex}"
+    keyed = _with_unique_key(docs, key, doc_id, text)
+    components = jaccard_components(keyed, width, threshold, key, text)
     copies = components.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
     copies = broadcast_if_small(copies.select("doc_id"))
-    return docs.join(copies, docs[doc_id].eqNullSafe(copies["doc_id"]), "left_anti")
+    return keyed.join(copies, keyed[key].eqNullSafe(copies["doc_id"]), "left_anti").drop(key)

@@ -82,10 +82,12 @@ def test_odd_rows(spark):
 
 def test_dropping_keeps_one_whole_row_of_each_group(spark):
     rows = [(3, "a b"), (3, "a b"), (5, "A B"), (None, "a b"), (6, None), (7, None), (8, "c"), (8, "d")]
+    rows += [(None, "e"), (None, "e"), (None, "f")]
     docs = with_clutter(table(spark, rows), "component_id", "count")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row[:2] for row in tuples(kept)) == [(3, "a b"), (6, None), (7, None), (8, "c")]
+    wanted = [(3, "a b"), (6, None), (7, None), (8, "c"), (8, "d"), (None, "e"), (None, "f")]
+    assert sorted((row[:2] for row in tuples(kept)), key=str) == wanted
 
 
 def test_the_query_agrees_with_its_definition(spark, medium_dir):
