@@ -19,7 +19,8 @@ from peerprice.llm.toxicity import Lexicon, fold, folded_terms, length_features
 
 FOLDS = 4
 STEM_LENGTHS = range(4, 10)
-MIN_WEIGHT = 0.15
+MIN_WEIGHT = 0.25
+MIN_TOXIC_TEXTS = 3
 
 _STANDARD_ERRORS = 2.5
 _PRIOR_STRENGTH = 1.0
@@ -71,10 +72,11 @@ def _evidence(forms: np.ndarray) -> np.ndarray:
 def _by_group(
     terms: pa.Array, term: np.ndarray, group: np.ndarray, evidence: np.ndarray | None = None
 ) -> list:
-    counts = np.bincount(group * len(terms) + term, evidence, 2 * FOLDS * len(terms))
-    counts = counts.reshape(2 * FOLDS, -1)
-    seen = counts.any(axis=0)
-    return [terms.filter(seen), *counts[:, seen]]
+    """The terms that occur, their evidence in each group, and their toxic texts in each fold."""
+    cells, shape = group * len(terms) + term, (2 * FOLDS, len(terms))
+    sums, texts = (np.bincount(cells, w, np.prod(shape)).reshape(shape) for w in (evidence, None))
+    seen = texts.any(axis=0)
+    return [terms.filter(seen), *sums[:, seen], *texts[1::2, seen]]
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -100,7 +102,8 @@ def _weight(folds: Sequence[int], base_rate: float) -> Column:
     """The `prior` weight of a term, moved into the range that these folds leave plausible.
 
     That range is the Wilson interval of the toxic share of the term's evidence, on a scale where the
-    base rate is 0 and certainty is 1.
+    base rate is 0 and certainty is 1. Fewer than `MIN_TOXIC_TEXTS` raise no weight, because any long
+    text has many forms of harmless stems too.
     """
     clean, toxic = (sum(F.col(f"n{2 * part + label}") for part in folds) for label in (0, 1))
     z, texts = _STANDARD_ERRORS, clean + toxic
@@ -109,7 +112,8 @@ def _weight(folds: Sequence[int], base_rate: float) -> Column:
         ((toxic + z * z / 2 + side * margin) / (texts + z * z) - base_rate) / (1 - base_rate)
         for side in (-1, 1)
     )
-    return F.greatest(low, F.least(high, "prior"))
+    is_attested = sum(F.col(f"toxic_texts{part}") for part in folds) >= MIN_TOXIC_TEXTS
+    return F.greatest(F.when(is_attested, low), F.least(high, "prior"))
 
 
 def _lexicons(
@@ -117,6 +121,7 @@ def _lexicons(
 ) -> list[Lexicon]:
     """One lexicon for each fold, learnt without it, and then the one learnt from all folds."""
     names = [f"n{group}" for group in range(2 * FOLDS)]
+    names += [f"toxic_texts{part}" for part in range(FOLDS)]
     fields = ", ".join(["term string", *(f"{name} double" for name in names)])
     counts = map_batches(examples.select("text", "group"), _term_counts, fields)
     seeds = pa.table({"term": folded_terms([*seed.weights]), "prior": [*seed.weights.values()]})
@@ -155,12 +160,14 @@ def _calibration(examples: DataFrame, lexicons: Sequence[Lexicon], prior: Sequen
     in_fixed_order = table.sort_by([(name, "ascending") for name in measured.columns])
     weights, words, toxic = map(np.asarray, in_fixed_order)
     features, coefficients = length_features(weights, words), np.array(prior, float)
+    # The pull is scaled to each feature. Otherwise a few examples could undo the length normalisation.
+    pull = _PRIOR_STRENGTH * np.maximum((features**2).sum(axis=0) / max(len(features), 1), 1)
     # Steps against this bound on the curvature never overshoot, even if the classes separate.
-    curvature = features.T @ features / 4 + _PRIOR_STRENGTH * np.eye(len(prior))
+    curvature = features.T @ features / 4 + np.diag(pull)
     step = np.inf
     while np.abs(step).max() > 1e-4:
         errors = (1 + np.tanh(features @ coefficients / 2)) / 2 - toxic
-        gradient = features.T @ errors + _PRIOR_STRENGTH * (coefficients - prior)
+        gradient = features.T @ errors + pull * (coefficients - prior)
         step = np.linalg.solve(curvature, gradient)
         coefficients -= step
     return tuple(coefficients.tolist())
