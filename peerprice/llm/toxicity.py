@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections import Counter, deque
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -18,6 +18,8 @@ from peerprice.llm.arrays import SPACE, Ragged, spaced_characters, spans, squeez
 from peerprice.llm.frames import annotate, text_of
 
 THRESHOLD = 0.3
+# Longer texts are judged by their weight per so many words, since stray matches grow with length.
+PASSAGE_WORDS = 500
 
 # English abuse to start from, by weight. A closing * stands for one or more further letters.
 SEED_TERMS = {
@@ -116,9 +118,33 @@ def _seed_weights() -> dict[str, float]:
     return {term: weight for weight, terms in SEED_TERMS.items() for term in terms.split(", ")}
 
 
-def total_weight(matches: Sequence[tuple[str, float]]) -> float:
-    """The summed weight of a text's matches. Repeats of one word add only logarithmically."""
-    return sum(weight * (1 + math.log(count)) for (_, weight), count in Counter(matches).items())
+def _damped(count: float) -> float:
+    """What a word counts for if a passage has it so often. Repeats add only logarithmically."""
+    return count if count < 1 else 1 + math.log(count)
+
+
+def mean_weight(matches: Iterable[tuple[str, float]], words: int) -> float:
+    """The weight of all matches of a text per passage. A short text is one passage."""
+    passages = max(words / PASSAGE_WORDS, 1)
+    return sum(weight * _damped(n / passages) for (_, weight), n in Counter(matches).items())
+
+
+def peak_weight(matches: Mapping[int, tuple[str, float]]) -> float:
+    """The weight of the heaviest passage, wherever it starts, from matches by ascending place."""
+    counts: Counter[tuple[str, float]] = Counter()
+
+    def change(match: tuple[str, float], step: int) -> float:
+        counts[match] += step
+        return match[1] * (_damped(counts[match]) - _damped(counts[match] - step))
+
+    passage, weight, peak = deque(), 0.0, 0.0
+    for place, match in matches.items():
+        passage.append(place)
+        weight += change(match, 1)
+        while passage[0] <= place - PASSAGE_WORDS:
+            weight += change(matches[passage.popleft()], -1)
+        peak = max(peak, weight)
+    return peak
 
 
 def length_features(weights: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -126,12 +152,21 @@ def length_features(weights: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(words)), np.log(weights), np.log(words + _LENGTH_OFFSET)])
 
 
+def passage_features(weights: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The `length_features` of the average passage of texts with these mean weights and lengths."""
+    return length_features(weights, np.minimum(words, PASSAGE_WORDS))
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Words, phrases and stems with positive `weights`, and the `exceptions` that excuse them.
 
     A score is the logistic function of `length_features` times the `calibration`. By default it
     depends on the matched weight over the square root of the length.
+
+    A text scores as its average passage does, so the same rate of matches scores the same however
+    long it goes on. Lest clean text hide a rant, what the heaviest passage has above that average
+    is scored too, against the whole length, and the higher score counts.
     """
 
     weights: Mapping[str, float] = field(default_factory=_seed_weights)
@@ -152,6 +187,10 @@ class Lexicon:
 
     def matches(self, folded: str) -> list[tuple[str, float]]:
         """Each word outside exception phrases at which a term starts, with the heaviest one's weight."""
+        return list(self._placed_matches(folded).values())
+
+    def _placed_matches(self, folded: str) -> dict[int, tuple[str, float]]:
+        """The `matches` in text order, each under the number of words before it."""
         heaviest: dict[int, float] = {}
         excused: set[int] = set()
         found = self._automaton.iter(folded) if len(self._automaton) else ()
@@ -161,26 +200,32 @@ class Lexicon:
                 excused.update(range(start, last))
             elif not (is_stem and folded[last + 1] == " "):
                 heaviest[start] = max(weight, heaviest.get(start, 0))
-        return [
-            (folded[start + 1 : folded.index(" ", start + 1)], weight)
-            for start, weight in heaviest.items()
-            if start not in excused
-        ]
-
-    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each text: the number of matches, their total weight and the number of words."""
+        placed, place, previous = {}, 0, 0
+        for start in sorted(heaviest.keys() - excused):
+            place, previous = place + folded.count(" ", previous, start), start
+            placed[place] = folded[start + 1 : folded.index(" ", start + 1)], heaviest[start]
+        return placed
+
+    def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each text: the number of matches, their mean and peak weight, and the number of words."""
         folded = fold(texts)
-        matches = [self.matches(text) for text in folded]
+        matches = [self._placed_matches(text) for text in folded]
+        words = [text.count(" ") - 1 for text in folded]
         return (
             np.array([len(found) for found in matches], np.int64),
-            np.array([total_weight(found) for found in matches], float),
-            np.array([text.count(" ") - 1 for text in folded], np.int64),
+            np.array([mean_weight(found.values(), n) for found, n in zip(matches, words)], float),
+            np.array([peak_weight(found) if found else 0 for found in matches], float),
+            np.array(words, np.int64),
         )
 
-    def scores(self, weights: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The score, from 0 to 1, of texts with these matched weights and lengths."""
+    def scores(self, weights: np.ndarray, peaks: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The score, from 0 to 1, of texts with these mean weights, peak weights and lengths."""
         scores, matched = np.zeros(len(weights)), weights > 0
-        logits = length_features(weights[matched], words[matched]) @ self.calibration
+        excess = np.maximum(peaks - weights, np.finfo(float).tiny)
+        logits = np.maximum(
+            passage_features(weights[matched], words[matched]) @ self.calibration,
+            length_features(excess[matched], words[matched]) @ self.calibration,
+        )
         scores[matched] = (1 + np.tanh(logits / 2)) / 2
         return scores
 
@@ -196,7 +241,7 @@ def score_toxicity(
     lexicon = lexicon or Lexicon()
 
     def score(texts: pa.Array) -> list:
-        matches, weights, words = lexicon.measure(texts)
-        return [lexicon.scores(weights, words), matches]
+        matches, weights, peaks, words = lexicon.measure(texts)
+        return [lexicon.scores(weights, peaks, words), matches]
 
     return annotate(docs, text_of(text), score, "toxicity double, toxic_matches long")

@@ -15,7 +15,7 @@ from peerprice.llm.arrays import runs
 from peerprice.llm.frames import annotate, chunks, map_batches, stored, text_of, unit_draw
 from peerprice.llm.minhash import MinHash
 from peerprice.llm.shingles import shingle_hashes
-from peerprice.llm.toxicity import Lexicon, fold, folded_terms, length_features
+from peerprice.llm.toxicity import Lexicon, fold, folded_terms, passage_features
 
 FOLDS = 4
 STEM_LENGTHS = range(4, 10)
@@ -150,7 +150,7 @@ def _calibration(examples: DataFrame, lexicons: Sequence[Lexicon], prior: Sequen
         for batch in batches:
             for group in range(2 * FOLDS):
                 for texts in chunks(batch["text"].filter(pc.equal(batch["group"], group))):
-                    _, weights, words = lexicons[group // 2].measure(texts)
+                    _, weights, _, words = lexicons[group // 2].measure(texts)
                     yield [weights, words, np.full(len(words), group % 2)]
 
     measured = map_batches(
@@ -159,7 +159,7 @@ def _calibration(examples: DataFrame, lexicons: Sequence[Lexicon], prior: Sequen
     table = measured.where(F.col("weight") > 0).toArrow()
     in_fixed_order = table.sort_by([(name, "ascending") for name in measured.columns])
     weights, words, toxic = map(np.asarray, in_fixed_order)
-    features, coefficients = length_features(weights, words), np.array(prior, float)
+    features, coefficients = passage_features(weights, words), np.array(prior, float)
     # The pull is scaled to each feature. Otherwise a few examples could undo the length normalisation.
     pull = _PRIOR_STRENGTH * np.maximum((features**2).sum(axis=0) / max(len(features), 1), 1)
     # Steps against this bound on the curvature never overshoot, even if the classes separate.

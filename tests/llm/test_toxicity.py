@@ -1,11 +1,13 @@
 """Toxicity scoring. All insults and their disguises here are made up for the tests."""
 
 import random
+from itertools import cycle, islice
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from peerprice.llm import queries
 from peerprice.llm.toxicity import THRESHOLD, Lexicon, fold, score_toxicity
 from peerprice.llm.toxicity_training import fit_lexicon
@@ -65,6 +67,21 @@ def test_one_word_repeated_weighs_less_than_as_many_different_ones():
     assert score(f"zorks {filler}", lexicon) < repeated < THRESHOLD < varied
 
 
+@pytest.mark.parametrize("length", [2_000, 20_000, 200_000])
+def test_a_rate_of_matches_gets_the_same_verdict_at_any_length(length):
+    lexicon, filler = Lexicon({"zork*": 0.6}), list(enumerate(words(length, 1)))
+    stray = " ".join(word if n % 500 else f"zork{word}" for n, word in filler)
+    dense = " ".join(word if n % 50 else f"zork{word[0]}" for n, word in filler)
+    assert score(stray, lexicon) < THRESHOLD < score(dense, lexicon)
+
+
+@pytest.mark.parametrize("place", [0, 9_990, 20_000])
+def test_a_rant_is_found_anywhere_in_a_long_text(place):
+    text = words(20_000, 1)
+    text[place:place] = [f"zork{ending}" for ending in words(25, 2)]
+    assert score(" ".join(text), Lexicon({"zork*": 0.9})) > THRESHOLD
+
+
 def test_odd_rows(spark):
     long_text = prose(100_000, 2) + " moron"
     rows = [(1, None), (2, ""), (None, "idiot"), (4, "idiot"), (4, "idiot"), (5, long_text)]
@@ -123,3 +140,17 @@ def test_held_out_accuracy_on_the_sample(spark, data_root):
     judged = queries.toxicity_scores(spark, data_dir).where("held_out").join(labels, "doc_id")
     counts = {(t, p): n for t, p, n in judged.groupBy("toxic", "predicted").count().collect()}
     assert counts[1, 1] >= 9 * max(counts.get((1, 0), 0), counts.get((0, 1), 0))
+
+
+def test_long_held_out_texts_stay_if_clean_and_go_if_toxic(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    docs, labels = (queries.read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    judged = queries.toxicity_scores(spark, data_dir).join(labels, "doc_id").join(docs, "doc_id")
+    parts = judged.where("held_out and predicted = toxic").orderBy("doc_id").collect()
+    rows = []
+    for kind in [(lang, toxic) for lang in ("de", "es", "fr") for toxic in (0, 1)]:
+        joined = " ".join(row.text or "" for row in parts if (row.lang, row.toxic) == kind)
+        rows.append((*kind, " ".join(islice(cycle(joined.split()), 20_000))))
+    long_docs = table(spark, rows, "lang string, toxic int, text string")
+    kept = corpus_pipeline.drop_toxic(spark, long_docs, data_dir)
+    assert sorted(tuples(kept.select("lang", "toxic"))) == [("de", 0), ("es", 0), ("fr", 0)]
