@@ -3,13 +3,15 @@
 Once the markup is stripped, an article is a stretch of long lines close together. Menus and notices
 are short lines, set apart by the blank lines that layout elements leave. So line lengths are summed
 over a sliding window, and the text is kept from where that sum surges to where it dives to nothing.
+The sums run over the whole page. Its `article` and `main` elements only trim the stretches found, and
+help to choose among them.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate, groupby
 from operator import attrgetter
 
@@ -34,6 +36,15 @@ class BlockRules:
     min_share: float = 0.4
 
 
+@dataclass(eq=False)
+class _Stretch:
+    """The `lines` of a rise, whether that `surges`, and whether the page `declared` them its text."""
+
+    lines: list[Line]
+    surges: bool
+    declared: bool
+
+
 def surges_and_dives(lengths: Sequence[int], rules: BlockRules) -> Iterator[tuple[int, int]]:
     """The first line of each rise that is a surge, and the line at which the window sum dives to 0.
 
@@ -61,17 +72,25 @@ def _largest_share(lines: Sequence[Line], part_of: Callable[[Element], Element |
     return max(sizes.values(), default=0) / max(_size(lines), 1)
 
 
+def _is_titled(lines: Iterable[Line]) -> bool:
+    return any(line.block.tag == "h1" for line in lines)
+
+
+def _is_body(lines: Iterable[Line], rules: BlockRules) -> bool:
+    """Whether the lines have several long paragraphs."""
+    return sum(line.length >= rules.surge and line.block.tag != "h1" for line in lines) > 1
+
+
 def _is_article(lines: Sequence[Line], rules: BlockRules) -> bool:
     """Whether the lines have a title and several long paragraphs."""
-    body = [line for line in lines if line.block.tag != "h1"]
-    return len(body) < len(lines) and sum(line.length >= rules.surge for line in body) > 1
+    return _is_titled(lines) and _is_body(lines, rules)
 
 
 def _declared(lines: Sequence[Line], landmark: str, rules: BlockRules) -> list[Line]:
     """The lines within the page's `article` or `main` elements, as far as those are credible.
 
     Titled ones are, and the others beside them are teasers. Untitled ones are credible if one of them
-    has a quarter of the text and no article stands outside them.
+    has a quarter of the text, and neither an article nor the page's only body stands outside them.
     """
     part_of = attrgetter(landmark)
     inside = [line for line in lines if part_of(line.block)]
@@ -81,6 +100,10 @@ def _declared(lines: Sequence[Line], landmark: str, rules: BlockRules) -> list[L
     titles = {line.block.container for line in lines if line.block.tag == "h1"}
     if _is_article([line for line in lines if line.block.container in titles], rules):
         return []
+    outside = [line for line in lines if not part_of(line.block)]
+    has_only_body = _is_body(outside, rules) and not _is_body(inside, rules)
+    if has_only_body and _size(outside) > _size(inside) and not _is_thread(outside):
+        return []
     return inside if _largest_share(lines, part_of) > 0.25 else []
 
 
@@ -98,13 +121,6 @@ def _lie_together(first: Element, second: Element) -> bool:
     return outer_a is outer_b and (first.tag == "h1" or (alike and bool(is_serial)))
 
 
-def _articles_laid_out(lines: Sequence[Line], rules: BlockRules) -> Iterator[Line | None]:
-    """The lines of declared articles without their link lists, with blank ones between articles."""
-    for _, article in groupby(lines, attrgetter("block.article")):
-        yield from [None] * rules.window
-        yield from (line for line in article if not line.is_link_item)
-
-
 def _laid_out(lines: Sequence[Line], rules: BlockRules) -> Iterator[Line | None]:
     """The lines, with blank ones for link lists and wherever the layout moves on to another part.
 
@@ -130,23 +146,81 @@ def _is_thread(stretch: Sequence[Line]) -> bool:
     return _largest_share(stretch, _post_of) < 0.75
 
 
+def _is_teaser(stretch: Sequence[Line], rules: BlockRules) -> bool:
+    """Whether a stretch is mostly a row of `article` elements, or a brief one with its own heading."""
+    inside = [line for line in stretch if line.block.article]
+    if 2 * _size(inside) <= _size(stretch):
+        return False
+    articles = [list(lines) for _, lines in groupby(inside, attrgetter("block.article"))]
+    if any(_is_body(lines, rules) for lines in articles):
+        return False
+    return len(articles) > 1 or inside[0].block.tag in ("h2", "h3", "h4", "h5", "h6")
+
+
+def _stretches(lines: Sequence[Line], rules: BlockRules) -> Iterator[_Stretch]:
+    """Every rise of the whole page, divided where it enters or leaves the declared text."""
+    page = list(_laid_out(lines, rules))
+    lengths = [max(line.length, 1) if line else 0 for line in page]
+    surges = set(surges_and_dives(lengths, rules))
+    declared = _declared(lines, "article", rules) or _declared(lines, "main", rules)
+    blocks = {line.block for line in declared}
+    for foot, dive in surges_and_dives(lengths, replace(rules, surge=0)):
+        rise = filter(None, page[foot:dive])
+        for is_declared, part in groupby(rise, lambda line: line.block in blocks):
+            yield _Stretch(list(part), (foot, dive) in surges, is_declared)
+
+
+def _candidates(stretches: Sequence[_Stretch], rules: BlockRules) -> Iterator[_Stretch]:
+    """The stretches that may be the story: those that surge, as far as the declared text allows.
+
+    A declared article vouches for its lesser rises too, and may have its title elsewhere in `main`.
+    Any other stretch outside the declared text must be longer than that, and either go on from its
+    title and lead or be a story in its own right.
+    """
+    own = [stretch for stretch in stretches if stretch.declared]
+    if not own:
+        yield from (stretch for stretch in stretches if stretch.surges)
+        return
+    longest = max(own, key=lambda stretch: _size(stretch.lines))
+    declared = [line for stretch in own for line in stretch.lines]
+    size, is_titled, is_whole = _size(declared), _is_titled(declared), _is_article(declared, rules)
+    follows_title = False
+    for stretch in stretches:
+        lines = stretch.lines
+        if stretch.declared:
+            follows_title |= _is_titled(lines)
+            fits = stretch.surges or stretch is longest or bool(lines[0].block.article)
+        elif not is_titled and _is_titled(lines) and lines[0].block.main:
+            fits = True
+        elif not stretch.surges or _size(lines) <= size or _is_teaser(lines, rules):
+            fits = False
+        elif is_whole:
+            fits = follows_title and _is_body(lines, rules) and not lines[0].block.article
+        elif follows_title or _is_titled(lines):
+            fits = True
+        else:
+            fits = not _is_thread(lines) and (_is_body(lines, rules) or not is_titled)
+        if fits:
+            yield stretch
+
+
+def _story(stretches: Sequence[_Stretch], rules: BlockRules) -> Iterator[_Stretch]:
+    """The stretches that are titled, lie in a declared article, or are long and no trailing thread."""
+    enough = rules.min_share * max((_size(stretch.lines) for stretch in stretches), default=0)
+    has_article = False
+    for stretch in stretches:
+        lines = stretch.lines
+        is_certain = _is_titled(lines) or (stretch.declared and lines[0].block.article)
+        if is_certain or (_size(lines) >= enough and not (has_article and _is_thread(lines))):
+            yield stretch
+        has_article |= _is_article(lines, rules)
+
+
 def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     """The blocks of a page's main text, in page order."""
-    lines = text_lines(html)
-    if articles := _declared(lines, "article", rules):
-        page = list(_articles_laid_out(articles, rules))
-    else:
-        page = list(_laid_out(_declared(lines, "main", rules) or lines, rules))
-    limits = surges_and_dives([max(line.length, 1) if line else 0 for line in page], rules)
-    stretches = [[line for line in page[surge:dive] if line] for surge, dive in limits]
-    enough = rules.min_share * max(map(_size, stretches), default=0)
-    blocks, has_article = [], False
-    for stretch in stretches:
-        is_titled = any(line.block.tag == "h1" for line in stretch)
-        if is_titled or (_size(stretch) >= enough and not (has_article and _is_thread(stretch))):
-            blocks += [line.text for line in stretch]
-        has_article |= _is_article(stretch, rules)
-    return blocks
+    stretches = list(_stretches(text_lines(html), rules))
+    story = _story(list(_candidates(stretches, rules)), rules)
+    return [line.text for stretch in story for line in stretch.lines]
 
 
 def extract_main_text(

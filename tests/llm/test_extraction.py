@@ -129,6 +129,37 @@ def test_a_short_declared_article_beats_longer_text_around_it():
     assert main_blocks(f"<div>{OTHER}</div><article><h1>Hi</h1><p>Bye</article>") == ["Hi", "Bye"]
 
 
+@pytest.mark.parametrize("lead", ["Lead.", OTHER])
+@pytest.mark.parametrize("body", ["div", "section", "article", 'div itemprop="articleBody"'])
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_a_story_may_go_on_outside_the_element_with_its_title_and_lead(tag, body, lead):
+    page = f"<{tag}><h1>Title</h1><p>{lead}</p></{tag}><{body}>{PARAGRAPHS}</{body.split()[0]}>"
+    assert main_blocks(f"{page}<div>Imprint</div>") == ["Title", lead, *BODY]
+
+
+def test_a_declared_teaser_does_not_displace_an_undeclared_story():
+    page = f"<div><h2>Title</h2>{PARAGRAPHS}</div><article><p>{prose(40, 5)}</p></article>"
+    assert main_blocks(page) == ["Title", *BODY]
+
+
+def test_only_a_surge_continues_a_declared_article():
+    page = f"<article><h1>Title</h1><p>Lead.</p></article><div><p>{OTHER}</p></div>"
+    assert main_blocks(page) == ["Title", "Lead.", OTHER]
+    long_page = page.replace("<article>", f"<div>{prose(200, 1)}</div><article>")
+    assert main_blocks(long_page, BlockRules(surge=500)) == ["Title", "Lead."]
+
+
+@pytest.mark.parametrize("count", [1, 3])
+def test_teasers_do_not_continue_a_brief_article(count):
+    teasers = f"<article><h3>Next</h3><p>{prose(100, 5)}</p></article>" * count
+    assert main_blocks(f"<article><h1>Title</h1><p>{OTHER}</p></article>{teasers}") == ["Title", OTHER]
+
+
+def test_short_parts_of_a_declared_article_stay():
+    page = f"<article><h1>Title</h1>{LINKS}<div>{PARAGRAPHS}</div>{LINKS}<p>Last.</p></article>"
+    assert main_blocks(page) == ["Title", *BODY, "Last."]
+
+
 def test_references_white_space_and_unclosed_tags():
     page = "<p> a&amp;b &lt;i&gt;\n\t&#233;&nbsp;un<b>bro</b>ken <b>x<br><p>&#" + "9" * 5000 + ";"
     assert main_blocks(page) == ["a&b <i> é unbroken x", "\ufffd"]
@@ -161,3 +192,8 @@ def test_sample_pages_give_exactly_their_articles(spark, medium_dir):
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page_id, url, text, len(text)))
     assert tuples(queries.page_texts(spark, medium_dir)) == expected
+
+
+def test_sample_pages_give_the_same_without_their_article_tag(spark, medium_dir):
+    for (page,) in queries.read_table(spark, medium_dir, "pages").select("html").collect():
+        assert main_blocks(re.sub("<(/?)article>", r"<\1div>", page)) == main_blocks(page)
