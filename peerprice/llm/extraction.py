@@ -28,7 +28,8 @@ class BlockRules:
 
     On a page where no window does, the highest rise is the surge. A stretch is kept if it has the
     title, or at least `min_share` of the text of the longest one. But threads of many containers are
-    left out after a titled stretch of several paragraphs.
+    left out after a titled stretch of several paragraphs. A stretch in the story's own container
+    only has to surge.
     """
 
     window: int = 3
@@ -216,11 +217,32 @@ def _story(stretches: Sequence[_Stretch], rules: BlockRules) -> Iterator[_Stretc
         has_article |= _is_article(lines, rules)
 
 
+def _home_of(block: Element) -> Element:
+    """The container of a block. A section counts as a part of the container around it."""
+    container = block.container
+    return container.parent.container if container.tag == "section" else container
+
+
+def _homes(stretch: Sequence[Line], rules: BlockRules) -> set[Element]:
+    """The containers with a surge's worth of a stretch's text, or else the one with most of it."""
+    sizes: Counter[Element] = Counter()
+    for line in stretch:
+        sizes[_home_of(line.block)] += line.length
+    needed = min(rules.surge, max(sizes.values()))
+    return {home for home, size in sizes.items() if size >= needed}
+
+
 def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     """The blocks of a page's main text, in page order."""
     stretches = list(_stretches(text_lines(html), rules))
-    story = _story(list(_candidates(stretches, rules)), rules)
-    return [line.text for stretch in story for line in stretch.lines]
+    story = set(_story(list(_candidates(stretches, rules)), rules))
+    homes = {home for stretch in story for home in _homes(stretch.lines, rules)}
+    return [
+        line.text
+        for stretch in stretches
+        if stretch in story or (stretch.surges and homes & _homes(stretch.lines, rules))
+        for line in stretch.lines
+    ]
 
 
 def extract_main_text(

@@ -160,6 +160,16 @@ def test_short_parts_of_a_declared_article_stay():
     assert main_blocks(page) == ["Title", *BODY, "Last."]
 
 
+@pytest.mark.parametrize("part", ["<p>{}</p>", "<section><p>{}</p></section>", "{}<br>"])
+@pytest.mark.parametrize("tag", ["div", "main"])
+def test_a_short_stretch_stays_in_the_container_of_the_story_but_not_elsewhere(tag, part):
+    texts = [prose(40, 1), prose(460, 2), prose(90, 3)]
+    story = f"<{tag}><h1>Title</h1>{LINKS.join(map(part.format, texts))}</{tag}>"
+    page = f"{story}<div><p>{prose(90, 4)}</p></div>"
+    assert main_blocks(page) == ["Title", *texts]
+    assert main_blocks(page.replace("<h1>Title</h1>", "")) == texts
+
+
 def test_references_white_space_and_unclosed_tags():
     page = "<p> a&amp;b &lt;i&gt;\n\t&#233;&nbsp;un<b>bro</b>ken <b>x<br><p>&#" + "9" * 5000 + ";"
     assert main_blocks(page) == ["a&b <i> é unbroken x", "\ufffd"]
