@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
-from string import Formatter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +11,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from peerprice.config import Settings
 from peerprice.functions.dates import display_date
-from peerprice.functions.numeric import INFINITY, round_scaled
 from peerprice.functions.rules import CRITICAL
+from peerprice.functions.text import fill, number_text
 from peerprice.operators.flags import filter_flags
 from peerprice.operators.relational import stack, top_rows
+from peerprice.prose import draft_brief, draft_entry
 
 TextFunction = Callable[[str], str]
 
@@ -47,25 +47,6 @@ Where a pool has a warning, ask that it be validated before any price action.
 Use only the figures above."""
 
 
-def _fill(template: str, **fields: Column | str) -> Column:
-    """`str.format` over columns. A plain string stands for itself."""
-    parts = []
-    for text, name, _, _ in Formatter().parse(template):
-        parts.append(F.lit(text))
-        if name:
-            parts.append(F.coalesce(F.lit(fields[name]).cast("string"), F.lit("N/A")))
-    return F.concat(*parts)
-
-
-def _number(value: Column, places: int = 0) -> Column:
-    digits = F.format_string(f"%.{places}f", round_scaled(value, places))
-    return (
-        F.when(value == INFINITY, "inf")
-        .when(value == -INFINITY, "-inf")
-        .when(value.isNotNull(), digits)
-    )
-
-
 def top_critical(
     flags: DataFrame, k: int = Settings.brief_size, by: Sequence[str] = ()
 ) -> DataFrame:
@@ -76,18 +57,18 @@ def top_critical(
 
 def flag_lines(flags: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Add `line`, which tells the facts of a flag in one line of text."""
-    line = _fill(
+    line = fill(
         LINE_TEMPLATE,
         route=F.col("route_number"),
         date=display_date(F.col("departure_date")),
         time=F.col("focal_departure_time"),
         product=F.col("focal_product"),
         focal=settings.focal,
-        price=_number(F.col("focal_price")),
-        median=_number(F.col("peer_median")),
-        pct=_number(F.col("price_diff_pct"), 1),
+        price=number_text(F.col("focal_price")),
+        median=number_text(F.col("peer_median")),
+        pct=number_text(F.col("price_diff_pct"), 1),
         direction=F.col("direction"),
-        load=F.concat(_number(F.col("load_factor") * 100), F.lit("%")),
+        load=F.concat(number_text(F.col("load_factor") * 100), F.lit("%")),
         top_share=f"{settings.flag.top_rank_fraction * 100:g}",
         is_top_rank=F.when(F.col("is_top_rank"), "True").otherwise("False"),
         confidence=F.col("confidence"),
@@ -97,14 +78,14 @@ def flag_lines(flags: DataFrame, settings: Settings = Settings()) -> DataFrame:
 
 def advice_notes(advised: DataFrame) -> DataFrame:
     """Add `note`, which tells the advice on a flag in one line of text."""
-    note = _fill(
+    note = fill(
         NOTE_TEMPLATE,
         route=F.col("route_number"),
         advice=F.col("advice"),
         warning=F.coalesce(F.concat(F.lit(" (warning: "), "warning", F.lit(")")), F.lit("")),
-        target=_number(F.col("target_price")),
-        low=_number(F.col("peer_min")),
-        high=_number(F.col("peer_max")),
+        target=number_text(F.col("target_price")),
+        low=number_text(F.col("peer_min")),
+        high=number_text(F.col("peer_max")),
     )
     return advised.withColumn("note", note)
 
@@ -112,9 +93,13 @@ def advice_notes(advised: DataFrame) -> DataFrame:
 def flag_digest(
     flags: DataFrame, settings: Settings = Settings(), by: Sequence[str] = ()
 ) -> DataFrame:
-    """For each group of advised critical flags: their number, the number shown, its lines and notes."""
+    """For each group of advised critical flags: their number, the number shown, its lines and notes.
+
+    The `draft` is what fixed rules make of the flags shown.
+    """
     shown = advice_notes(flag_lines(top_critical(flags, settings.brief_size, by), settings))
-    entries = shown.select(*by, F.struct("position", "line", "note").alias("entry"))
+    entry = F.struct("position", "line", "note", draft_entry().alias("draft"))
+    entries = shown.select(*by, entry.alias("entry"))
     in_order = F.sort_array(F.collect_list("entry"))
     counts = filter_flags(flags, severity=CRITICAL).groupBy(*by).count()
     digests = stack([entries, counts]).groupBy(*by).agg(
@@ -122,6 +107,7 @@ def flag_digest(
         F.count("entry").alias("shown_count"),
         F.array_join(in_order["line"], "\n").alias("digest"),
         F.array_join(in_order["note"], "\n").alias("notes"),
+        draft_brief(in_order["draft"]).alias("draft"),
     )
     return digests.where(F.col("critical_count") > 0)
 
@@ -138,30 +124,35 @@ def brief_requests(
     return digests.select(
         F.lit(as_of).alias("as_of"),
         "*",
-        _fill(template, date=date, focal=focal, **facts).alias("request"),
-        _fill(TITLE_TEMPLATE, date=date, focal=focal.upper()).alias("title"),
+        fill(template, date=date, focal=focal, **facts).alias("request"),
+        fill(TITLE_TEMPLATE, date=date, focal=focal.upper()).alias("title"),
     ).drop("notes")
 
 
-def writer_name(write: TextFunction) -> str:
-    """The name of a text function, like 'package.module:function'."""
-    write = getattr(write, "func", write)
+def writer_name(write: TextFunction | None) -> str:
+    """The name of a text function, like 'package.module:function', or else that of the fixed rules."""
+    write = draft_brief if write is None else getattr(write, "func", write)
     named = write if hasattr(write, "__qualname__") else type(write)
     return f"{getattr(named, '__module__', None) or 'builtins'}:{named.__qualname__}"
 
 
-def generate_briefs(requests: DataFrame, write: TextFunction) -> DataFrame:
+def generate_briefs(requests: DataFrame, write: TextFunction | None = None) -> DataFrame:
     """Add the `answer` of `write` to each request, and the `brief`: that answer under its heading.
 
     `write` runs on the executors every time the result is computed, so store it if calls are costly.
+    Without it, the `draft` of each request is the answer.
     """
 
     def answer(batches):
         for batch in batches:
             yield batch.assign(answer=batch["request"].map(write))
 
-    answered = requests.mapInPandas(
-        answer, StructType([*requests.schema, StructField("answer", StringType())])
-    )
+    if write is None:
+        answered = requests.withColumn("answer", F.col("draft")).drop("draft")
+    else:
+        requests = requests.drop("draft")
+        answered = requests.mapInPandas(
+            answer, StructType([*requests.schema, StructField("answer", StringType())])
+        )
     parts = {"title": F.col("title"), "writer": writer_name(write), "answer": F.col("answer")}
-    return answered.withColumn("brief", _fill(BRIEF_TEMPLATE, **parts))
+    return answered.withColumn("brief", fill(BRIEF_TEMPLATE, **parts))

@@ -20,7 +20,6 @@ from peerprice.plans.stages import (
     run_similarity_stage,
     withdraw_brief,
 )
-from peerprice.prose import draft_brief
 from peerprice.sources.listings import listing_table
 from peerprice.sources.stages import STAGE_SCHEMAS, read_stage, stage_table
 
@@ -44,7 +43,7 @@ def run_daily(
     output: str,
     as_of: dt.date,
     settings: Settings = Settings(),
-    write: TextFunction = draft_brief,
+    write: TextFunction | None = None,
     until: str = "brief",
     resume: bool = True,
 ) -> list[str]:
@@ -99,7 +98,7 @@ def run_from_workbooks(
     output: str,
     as_of: dt.date,
     settings: Settings = Settings(),
-    write: TextFunction = draft_brief,
+    write: TextFunction | None = None,
 ) -> DataFrame:
     """Ingest a folder of workbooks and do the daily run over all of them together.
 

@@ -25,7 +25,6 @@ from peerprice.operators.offers import split_focal, stored_sides
 from peerprice.operators.peers import pool_stats, summarize
 from peerprice.operators.relational import spread
 from peerprice.operators.reports import flag_breakdown, flag_stats
-from peerprice.prose import draft_brief
 from peerprice.schemas import ADVICE, BRIEF
 from peerprice.sources.handoff import write_brief, write_csv
 from peerprice.sources.listings import read_listings
@@ -90,7 +89,7 @@ def run_brief_stage(
     flags_root: str,
     output: str,
     as_of: dt.date,
-    write: TextFunction = draft_brief,
+    write: TextFunction | None = None,
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Have `write` brief the worst stored flags; store the `brief` table and its text in `brief_text`.
@@ -112,7 +111,7 @@ def run_advice_stage(
     flags_root: str,
     output: str,
     as_of: dt.date,
-    write: TextFunction = draft_brief,
+    write: TextFunction | None = None,
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Store the brief and the `advice` table: a pool warning and a target for every critical flag.
@@ -133,7 +132,7 @@ def run_route_briefs(
     flags_root: str,
     output: str,
     as_of: dt.date,
-    write: TextFunction = draft_brief,
+    write: TextFunction | None = None,
     settings: Settings = Settings(),
 ) -> DataFrame:
     """Store one brief per route with a critical flag, in `route_briefs` and as texts in `route_brief_texts`."""

@@ -1,85 +1,102 @@
-"""Text functions, which answer a request for a brief.
+"""The prose of a brief.
 
-Any picklable function from text to text will do, such as one that calls a language model.
-`draft_brief` is the one used when none is given.
+Any picklable function from text to text can answer a request, such as one that calls a language
+model. When none is given, `draft_brief` writes from the flags' own columns by fixed rules.
 """
 
 from __future__ import annotations
 
 import pkgutil
-import re
-import sys
 from collections.abc import Callable
 
-from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_FLAG_LINE = re.compile(
-    r"^- Route: (?P<route>\S+) \| Date: (?P<date>[^|]+) \| Dep: (?P<time>.*?)"
-    r" \| Product: (?P<product>\S+) \|.*? WAP: ₹(?P<price>\S+) \| Peer Median: ₹(?P<median>\S+)"
-    r" \| Diff: \S+ \| Direction: TOO (?P<side>\w+) \| Load Factor: (?P<load>\S+)"
-    r" \| Top \S+ Rank: (?P<top>\w+) \| Confidence: (?P<confidence>\w+)$",
-    re.MULTILINE | re.DOTALL,
+from peerprice.functions.dates import display_date
+from peerprice.functions.numeric import round_scaled
+from peerprice.functions.rules import TOO_HIGH
+from peerprice.functions.text import fill, number_text
+
+_ADVICE_TEMPLATE = (
+    "{position}. Route {route}, {date} at {time}, {product}\n"
+    "   Diagnosis: ₹{price} is ₹{gap} {where} the peer median of ₹{median},"
+    " with {confidence} confidence. The load is {load} and the bus ranks {rank} the results.\n"
+    "   Action: {action}."
 )
-_NOTE = re.compile(
-    r"^\* Route \S+ [\w ]+(?:\(warning: (?P<warning>[\w ]+)\))?; target ₹(?P<target>\S+);",
-    re.MULTILINE,
+_DRAFT_TEMPLATE = (
+    "Of the {shown} widest gaps, {high} are overpriced and {low} underpriced.\n"
+    "They lie on {routes} route(s), and {doubtful} of them have a doubtful benchmark.\n\n"
+    "{advice}Priority order: {priority} (soundest benchmarks first, then widest gaps)."
 )
 
 # How doubtful a benchmark is: by its confidence, more with a warning, and most if it is not positive.
-_DOUBT = {"HIGH": 0, "MEDIUM": 1, "LOW": 2}
-_WARNED, _IMPLAUSIBLE = 3, 4
-
-
-def _doubt(flag: dict) -> int:
-    if float(flag["median"]) <= 0:
-        return _IMPLAUSIBLE
-    return _WARNED if flag["warning"] else _DOUBT[flag["confidence"]]
-
-
-def _action(flag: dict) -> str:
-    if _doubt(flag) == _IMPLAUSIBLE:
-        return "leave the price as it is and have the peers' prices corrected"
-    move = f"{'lower' if flag['side'] == 'HIGH' else 'raise'} the price to ₹{flag['target']}"
-    if flag["warning"]:
-        return f"validate the pool ({flag['warning']}), and only if it holds {move}"
-    return f"check the few peers first, then {move}" if flag["confidence"] == "LOW" else move
+_SOUND, _FAIR, _THIN, _WARNED, _IMPLAUSIBLE = range(5)
 
 
-def _advice(number: int, flag: dict) -> str:
-    gap = f"₹{abs(float(flag['price']) - float(flag['median'])):.0f}"
-    where = "above" if flag["side"] == "HIGH" else "below"
-    load = "unknown" if flag["load"] == "N/A" else flag["load"]
-    rank = "near the top of" if flag["top"] == "True" else "further down"
+def _doubt() -> Column:
     return (
-        f"{number}. Route {flag['route']}, {flag['date']} at {flag['time']}, {flag['product']}\n"
-        f"   Diagnosis: ₹{flag['price']} is {gap} {where} the peer median of ₹{flag['median']},"
-        f" with {flag['confidence'].lower()} confidence."
-        f" The load is {load} and the bus ranks {rank} the results.\n"
-        f"   Action: {_action(flag)}."
+        F.when(round_scaled(F.col("peer_median"), 0) <= 0, _IMPLAUSIBLE)
+        .when(F.col("warning").isNotNull(), _WARNED)
+        .when(F.col("confidence") == "HIGH", _SOUND)
+        .when(F.col("confidence") == "MEDIUM", _FAIR)
+        .otherwise(_THIN)
     )
 
 
-def draft_brief(request: str) -> str:
-    """Write the summary, the advice per flag and the priority order by fixed rules."""
-    facts = zip(_FLAG_LINE.finditer(request), _NOTE.finditer(request))
-    flags = {n: line.groupdict() | note.groupdict() for n, (line, note) in enumerate(facts, 1)}
-    high = sum(flag["side"] == "HIGH" for flag in flags.values())
-    low = len(flags) - high
-    routes = {flag["route"] for flag in flags.values()}
-    doubtful = sum(_doubt(flag) >= _DOUBT["LOW"] for flag in flags.values())
-    summary = (
-        f"Of the {len(flags)} widest gaps, {high} are overpriced and {low} underpriced.\n"
-        f"They lie on {len(routes)} route(s), and {doubtful} of them have a doubtful benchmark."
+def _action(is_high: Column, doubt: Column) -> Column:
+    move = fill(
+        "{verb} the price to ₹{target}",
+        verb=F.when(is_high, "lower").otherwise("raise"),
+        target=number_text(F.col("target_price")),
+    )
+    validate = "validate the pool ({warning}), and only if it holds {move}"
+    return (
+        F.when(doubt == _IMPLAUSIBLE, "leave the price as it is and have the peers' prices corrected")
+        .when(doubt == _WARNED, fill(validate, warning=F.col("warning"), move=move))
+        .when(doubt == _THIN, fill("check the few peers first, then {move}", move=move))
+        .otherwise(move)
     )
-    priority = ", ".join(map(str, sorted(flags, key=lambda number: _doubt(flags[number]))))
-    order = f"Priority order: {priority} (soundest benchmarks first, then widest gaps)."
-    return "\n\n".join([summary, *(_advice(*entry) for entry in flags.items()), order])
 
 
-def text_function(name: str | None) -> Callable[[str], str]:
-    """The function named like 'package.module:function', or `draft_brief` if there is no name."""
-    return pkgutil.resolve_name(name) if name else draft_brief
+def draft_entry() -> Column:
+    """For an advised flag with a `position`: its diagnosis and action, and what ranks and counts it."""
+    price, median = (round_scaled(F.col(name), 0) for name in ("focal_price", "peer_median"))
+    is_high, doubt = F.col("direction") == TOO_HIGH, _doubt()
+    text = fill(
+        _ADVICE_TEMPLATE,
+        position=F.col("position"),
+        route=F.col("route_number"),
+        date=display_date(F.col("departure_date")),
+        time=F.col("focal_departure_time"),
+        product=F.col("focal_product"),
+        price=number_text(price),
+        gap=number_text(F.abs(price - median)),
+        where=F.when(is_high, "above").otherwise("below"),
+        median=number_text(median),
+        confidence=F.lower("confidence"),
+        load=F.coalesce(F.concat(number_text(F.col("load_factor") * 100), F.lit("%")), F.lit("unknown")),
+        rank=F.when(F.col("is_top_rank"), "near the top of").otherwise("further down"),
+        action=_action(is_high, doubt),
+    )
+    facts = (doubt.alias("doubt"), "position", "route_number", is_high.alias("is_high"))
+    return F.struct(*facts, text.alias("text"))
+
+
+def draft_brief(entries: Column) -> Column:
+    """The summary, the advice per flag and the priority order, from each `draft_entry` in order."""
+    high = F.size(F.filter(entries, lambda entry: entry["is_high"]))
+    return fill(
+        _DRAFT_TEMPLATE,
+        shown=F.size(entries),
+        high=high,
+        low=F.size(entries) - high,
+        routes=F.size(F.array_distinct(entries["route_number"])),
+        doubtful=F.size(F.filter(entries, lambda entry: entry["doubt"] >= _THIN)),
+        advice=F.array_join(F.array_append(entries["text"], ""), "\n\n"),
+        priority=F.array_join(F.sort_array(entries)["position"].cast("array<string>"), ", "),
+    )
 
 
-# Executors then need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def text_function(name: str | None) -> Callable[[str], str] | None:
+    """The function named like 'package.module:function', or None if there is no name."""
+    return pkgutil.resolve_name(name) if name else None

@@ -13,7 +13,7 @@ from peerprice.keys import DEPARTURE, MARKET
 from peerprice.operators import briefs, context, matching, offers, peers, reports
 from peerprice.operators.flags import flag_against
 from peerprice.plans import daily, stages
-from peerprice.prose import draft_brief, text_function
+from peerprice.prose import text_function
 from peerprice.queries.inputs import FLAG_KEY, VERDICT, flags, listings, stored_run, table_path
 from peerprice.sources.handoff import read_csv
 from peerprice.sources.stages import read_stage, write_stage
@@ -165,7 +165,7 @@ def brief_advice(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE)
 def brief_prose(spark: SparkSession, data_dir: str, as_of: dt.date = RUN_DATE) -> DataFrame:
     """The analyst's prose on the worst flags, and its `writer`: the session's model, or fixed rules."""
     write = text_function(spark.conf.get(TEXT_FUNCTION_SETTING, None))
-    if write is draft_brief:
+    if write is None:
         log.warning("%s names no language model, so fixed rules write", TEXT_FUNCTION_SETTING)
     output = _stored_flags_and_pairs(spark, data_dir)
     return stages.run_brief_stage(spark, output, output, as_of, write).select(
