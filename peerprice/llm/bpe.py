@@ -310,10 +310,11 @@ def _byte_alphabet() -> dict[int, int]:
     return {byte: byte for byte in visible} | dict(enumerate(hidden, 256))
 
 
-def load_codec(path: str | None = None) -> Codec:
+def load_codec(path: str | None = None, match_specials: bool = True) -> Codec:
     """Read a byte-level BPE tokenizer file, by default `$TOKENIZER_DIR/byte_bpe_50k.json`.
 
-    Executors need no copy of the file. A file that asks for other processing is refused.
+    Executors need no copy of the file. A file that asks for other processing is refused. Without
+    `match_specials`, the spelling of a special token is encoded like any other text.
     """
     path = path or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     spec = json.loads(Path(path).read_text("utf-8"))
@@ -336,14 +337,15 @@ def load_codec(path: str | None = None) -> Codec:
     return Codec(
         [by_id.get(index, b"") for index in range(max(by_id) + 1)],
         [(vocabulary[left], vocabulary[right]) for left, right in pairs],
-        specials,
+        specials if match_specials else {},
     )
 
 
 def encode(docs: DataFrame, codec: Codec, text: str = "text") -> DataFrame:
     """Add `ids`, the tokens of each whole text. A null or empty text has none.
 
-    Every row is kept, repeated or not, and so is every column but an earlier `ids`.
+    Every row is kept, repeated or not, and so is every column but an earlier `ids`. An empty table
+    stays empty.
     """
     return annotate(
         docs,
@@ -368,6 +370,8 @@ def round_trip(docs: DataFrame, codec: Codec, text: str = "text") -> DataFrame:
     """`encode` and `decode` in one pass: add `n_tokens`, `packed_ids` and `decoded`.
 
     `packed_ids` holds the ids as little-endian unsigned 32-bit integers, as training loaders read them.
+    A null or empty text has no ids and decodes to '', and a long one is read whole. Every row is kept,
+    repeated or not, and so is every column but earlier ones of these names. An empty table stays empty.
     """
 
     def both_ways(texts: pa.Array) -> list:
