@@ -1,4 +1,8 @@
-"""What the corpus operators share on the Spark side: batch functions, stored steps and id ranges."""
+"""What the corpus operators share on the Spark side: batch functions, stored steps and id ranges.
+
+Unless the session has chosen a size, the batch functions limit its Arrow batches to 4 MB. Spark reads
+that setting only when a result is computed, so it stays set afterwards.
+"""
 
 from __future__ import annotations
 
@@ -32,9 +36,13 @@ def text_of(column: str) -> Column:
 
 
 def chunks(values: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive slices of at most `size` bytes, or list elements. A larger value stays whole."""
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    bounds = bounds_of(np.asarray(measure(values).fill_null(0)))
+    """Consecutive slices of at most `size` bytes, or list elements. A larger value stays whole.
+
+    A struct is measured by its first field.
+    """
+    bulk = values.field(0) if pa.types.is_struct(values.type) else values
+    measure = pc.list_value_length if pa.types.is_list(bulk.type) else pc.binary_length
+    bounds = bounds_of(np.asarray(measure(bulk).fill_null(0)))
     start = 0
     while start < len(values):
         end = int(np.searchsorted(bounds, bounds[start] + size, side="right")) - 1

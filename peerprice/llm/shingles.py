@@ -33,15 +33,18 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def word_hashes(texts: pa.Array, word_bytes: bytes = NOT_WHITE_SPACE) -> Ragged:
-    """A hash of each word of each text, with A-Z lower-cased. Words are read eight bytes at once."""
+def word_hashes(
+    texts: pa.Array, word_bytes: bytes = NOT_WHITE_SPACE, keep_case: bool = False
+) -> Ragged:
+    """A hash of each word of each text, by default with A-Z lower-cased. It reads eight bytes at once."""
     raw = byte_rows(texts)
-    lowered = raw.values.tobytes().lower() + bytes(8)
+    padded = raw.values.tobytes() + bytes(8)
     starts, ends = word_spans(Ragged(translate(raw.values, word_bytes), raw.bounds))
     counts = (ends - starts.values + 7) >> 3
     places = spans(starts.values, counts, step=8)
     remaining = np.repeat(ends, counts) - places
-    blocks = np.ndarray(len(raw.values), "<u8", lowered, strides=1)[places]
+    blocks = np.ndarray(len(raw.values), "<u8", padded if keep_case else padded.lower(), strides=1)
+    blocks = blocks[places]
     blocks &= _FIRST_BYTES[np.minimum(remaining, 8)]
     blocks += remaining.view(np.uint64) * _GOLDEN_RATIO
     totals = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(blocks))])
