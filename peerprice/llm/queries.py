@@ -5,17 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerprice.llm import bit_sliced, bpe, toxicity
+from peerprice.llm import alignment, bit_sliced, bpe, toxicity
 from peerprice.llm.extraction import extract_main_text
 from peerprice.llm.frames import stored
 from peerprice.llm.jaccard_join import jaccard_components
 from peerprice.llm.language import LanguageModel, fit_language_model, identify_language
 from peerprice.llm.licenses import build_license_index, license_labels, scan_licenses
+from peerprice.llm.merkle import build_manifest
 from peerprice.llm.packing import pack
+from peerprice.llm.pieces import load_pieces
 from peerprice.llm.sharding import assign_shards, shard_of
+from peerprice.llm.substrings import remove_repeats
 from peerprice.llm.toxicity_training import fit_lexicon
 
 SHARDS = 24
+REPEAT_WORDS = 35
 # The templates whose places the licence report counts on their own.
 BASE_LICENSE_NAMES = ("mit license", "apache license", "general public license")
 
@@ -128,3 +132,29 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def trigram_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component under the exact join of three-word shingles at a similarity of 0.9."""
     return jaccard_components(read_table(spark, data_dir), width=3, threshold=0.9)
+
+
+def audit_report(docs: DataFrame, later: DataFrame) -> DataFrame:
+    """Each document's place in the manifest of `docs`, and whether its row in `later` still verifies."""
+    siblings = F.transform("proof", lambda step: F.concat(step["left"], step["right"]))
+    proof = F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256")
+    audited = build_manifest(docs).audit(later)
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens align, and how usual its links are."""
+    docs = read_table(spark, data_dir)
+    aligner = alignment.Aligner(bpe.load_codec(match_specials=False), load_pieces())
+    sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    counts = alignment.count_links(docs, aligner)
+    rows = alignment.align_with_support(docs, aligner, counts, [*sizes, digest.alias("groups_sha256")])
+    return rows.select(*sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 35 words, and a digest of what it keeps."""
+    cleaned = remove_repeats(read_table(spark, data_dir), REPEAT_WORDS)
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
