@@ -24,6 +24,21 @@ def spans(starts: np.ndarray, counts: np.ndarray, step: int = 1) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], counts) + np.arange(0, bounds[-1], step)
 
 
+def products(
+    left: np.ndarray, right: np.ndarray, step: int = 1 << 18
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For two sides with rows of these lengths, the positions of all pairs within each row.
+
+    They come in order, about `step` at a time.
+    """
+    firsts, widths = np.repeat(bounds_of(right)[:-1], left), np.repeat(right, left)
+    before = bounds_of(widths)
+    starts = np.searchsorted(before, np.arange(0, before[-1], step))
+    for start, end in pairwise([*starts, len(widths)]):
+        counts = widths[start:end]
+        yield np.repeat(np.arange(start, end), counts), spans(firsts[start:end], counts)
+
+
 def differs_from_previous(values: np.ndarray) -> np.ndarray:
     """Whether each value is the first of a run of equal values."""
     first = np.ones(len(values), bool)

@@ -8,9 +8,10 @@ compares two whole documents: overlaps are counted per fragment and then summed.
 2. For each candidate pair of the remaining documents, every fragment counts the common n-grams, and
    their sum decides.
 
-Candidates share one of their rarest n-grams, as any two linked sets must. See Rong et al., "Fast and
-Scalable Distributed Set Similarity Joins for Big Data Analytics" (ICDE 2017). N-grams and sets are
-told apart by 64-bit hashes; nothing else is approximate.
+Candidates share one of their rarest n-grams, as any two linked sets must. Before their n-grams move,
+each fragment bounds their overlap by its sizes and its sketches, and the bounds are summed too. See
+Rong et al., "Fast and Scalable Distributed Set Similarity Joins for Big Data Analytics" (ICDE 2017).
+N-grams and sets are told apart by 64-bit hashes; nothing else is approximate.
 """
 
 from __future__ import annotations
@@ -23,10 +24,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerprice.llm.arrays import Ragged, byte_rows, differs_from_previous, list_rows, runs
+from peerprice.llm.bucket_keys import (
+    as_fraction,
+    equal_fragment_postings,
+    is_enough,
+    rare_shingle_postings,
+)
 from peerprice.llm.frames import (
     annotate,
     broadcast_if_small,
@@ -36,20 +43,12 @@ from peerprice.llm.frames import (
     stored_outcome,
     text_of,
 )
-from peerprice.llm.linking import (
-    as_fraction,
-    every_link,
-    first_of_class,
-    is_enough,
-    linked_classes,
-    parity_sketches,
-    texts_of,
-)
+from peerprice.llm.linking import Linker, first_of_class, texts_of
 from peerprice.llm.shingles import set_ids, shingle_sets
+from peerprice.llm.sketches import FRAGMENTS, fragment_of, parity_sketches
 
 # The first count has as many fragments as it takes to keep each near this size.
 GRAMS_PER_FRAGMENT = 2_000_000
-PAIR_FRAGMENTS = 8
 
 _POSTING_CHUNK_BYTES = 1 << 23
 # A posting is 32 bits of an n-gram's hash, beside those that chose its fragment, and its set's number.
@@ -57,11 +56,6 @@ _POSTING = np.dtype([("gram", "<u4"), ("owner", "<u2")])
 _SEVERAL = 0xFFFF
 
 
-def _fragment_of(grams: np.ndarray, fragments: int) -> np.ndarray:
-    """Which of equally wide stretches of the hash order each n-gram lies in."""
-    return ((grams >> 32) * np.uint64(fragments) >> 32).view(np.int64)
-
-
 def _fragment_postings(sets: Ragged, fragments: int) -> list:
     """For each fragment, the postings of one batch of sets. One of these rows also lists the sets.
 
@@ -77,7 +71,7 @@ def _fragment_postings(sets: Ragged, fragments: int) -> list:
     postings = np.empty(len(entries), _POSTING)
     postings["gram"], postings["owner"] = entries >> 16, np.where(counts > 1, _SEVERAL, entries)
 
-    fragment = _fragment_of(entries, fragments)
+    fragment = fragment_of(entries, fragments)
     cuts, batch = runs(fragment)[0], xxhash.xxh3_64_intdigest(ids) >> 1
     listed = [None] * len(cuts)
     listed[batch % len(cuts)] = ids
@@ -140,38 +134,23 @@ def _segmented(texts: DataFrame, width: int) -> DataFrame:
 
     def segment(batch: pa.Array) -> list:
         sets = shingle_sets(batch, width)
-        numbers = sets.owners() * PAIR_FRAGMENTS + _fragment_of(sets.values, PAIR_FRAGMENTS)
-        cuts = np.searchsorted(numbers, np.arange(len(sets) * PAIR_FRAGMENTS + 1))
+        numbers = sets.owners() * FRAGMENTS + fragment_of(sets.values, FRAGMENTS)
+        cuts = np.searchsorted(numbers, np.arange(len(sets) * FRAGMENTS + 1))
         segments = Ragged(sets.values.view(np.int64), cuts).to_lists()
-        per_set = pa.FixedSizeListArray.from_arrays(segments, PAIR_FRAGMENTS)
+        per_set = pa.FixedSizeListArray.from_arrays(segments, FRAGMENTS)
         return [set_ids(sets), sets.lengths, parity_sketches(sets), per_set]
 
-    fields = "set_id long, size long, sketch array<long>, segments array<array<long>>"
+    fields = "set_id long, size long, sketch binary, segments array<array<long>>"
     return annotate(texts, F.col("text"), segment, fields).drop("text").dropDuplicates(["set_id"])
 
 
-def _rare_gram_postings(segmented: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each set under every n-gram that can be the rarest one it has in common with a linked set."""
-    grams = segmented.select("set_id", "size", F.explode(F.flatten("segments")).alias("bucket"))
-    frequencies = stored(grams.groupBy("bucket").count().where(F.col("count") > 1), "frequencies")
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "bucket")
-    prefixes = (
-        grams.join(frequencies, "bucket")
-        .withColumn("reach", F.row_number().over(commonest_first).cast("long"))
-        .where(is_enough(F.col("reach"), F.col("size") + F.col("reach"), threshold))
-    )
-    shared_share = F.max("reach").over(Window.partitionBy("set_id")) / F.col("size")
-    prefixes = prefixes.withColumn("centrality", shared_share).drop("count")
-    return prefixes.join(segmented.select("set_id", "sketch"), "set_id")
-
-
 def _summed_overlaps(pairs: DataFrame, segmented: DataFrame) -> DataFrame:
     """Count the common n-grams of each pair in each fragment, and sum them as `overlap`."""
     segments = segmented.select("set_id", F.posexplode("segments"))
     return (
         pairs.join(segments.toDF("left", "fragment", "left_grams"), "left")
         .join(segments.toDF("right", "fragment", "right_grams"), ["right", "fragment"])
-        .groupBy("left", "right", "sizes")
+        .groupBy(*pairs.columns)
         .agg(F.sum(F.size(F.array_intersect("left_grams", "right_grams"))).alias("overlap"))
     )
 
@@ -194,17 +173,19 @@ class _Join:
         self._sets = sets.agg(F.min("doc_id").alias("first_id")).where(F.col("size") > 0)
         linkable = stored(_linkable(docs, self._sets, width, self._threshold), "linkable")
         segmented = stored(_segmented(texts_of(docs, linkable), width), "segments")
-        self._postings = stored(_rare_gram_postings(segmented, self._threshold), "postings")
-        self._overlaps = partial(_summed_overlaps, segmented=segmented)
+        segmented = segmented.withColumn("shingles", F.flatten("segments"))
+        self._postings = stored(rare_shingle_postings(segmented, self._threshold), "postings")
+        self._linker = Linker(
+            segmented, _summed_overlaps, self._threshold, [equal_fragment_postings]
+        )
 
     def components(self) -> DataFrame:
-        classes = linked_classes(self._postings, self._overlaps, self._threshold)
-        return first_of_class(self._profiles, self._sets, classes)
+        return first_of_class(self._profiles, self._sets, self._linker.classes(self._postings))
 
     def links(self) -> tuple[DataFrame, DataFrame]:
         names = stored(self._sets.select("set_id", "first_id"), "representatives")
         pairs = (
-            every_link(self._postings, self._overlaps, self._threshold)
+            self._linker.links(self._postings)
             .join(names.toDF("left", "one"), "left")
             .join(names.toDF("right", "other"), "right")
             .select(

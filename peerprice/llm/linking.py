@@ -1,9 +1,13 @@
 """Classes of similar shingle sets from bucket lists, without forming all pairs of a bucket.
 
-Each member of a bucket is first tested against the bucket's most typical member. That connects a
-group of near copies with one test per copy. Only members that are then still outside the centre's
-class are held against the rest of their bucket, and only where bounds leave a link possible. So the
-classes are those that testing every pair of every bucket would give.
+1. Each member of a bucket is tested against the bucket's most typical member. That connects a group
+   of near copies with one test per copy.
+2. Members that are then still in different classes have to meet, as far as their sizes allow a link.
+   Where that would take many tests each, they are put into new buckets by a second, exact key.
+3. Every test starts from sketches, in tiles of a few hundred sets a side. Only the pairs that pass
+   leave their task, and only their shingles are compared.
+
+No bucket is capped, so no link is lost that testing every pair of every bucket would find.
 
 What is aggregated per bucket or class is stored before it is joined back. Adaptive execution can then
 split a hot key among tasks, which it cannot do for a join that shares a stage with the aggregate.
@@ -11,149 +15,229 @@ split a hot key among tasks, which it cannot do for a join that shares a stage w
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerprice.llm.arrays import Ragged
-from peerprice.llm.frames import broadcast_if_small, stored
+from peerprice.llm.arrays import products
+from peerprice.llm.bucket_keys import is_enough
+from peerprice.llm.frames import broadcast_if_small, map_batches, stored, stored_outcome
+from peerprice.llm.sketches import Sketches, overlap_bounds
 from peerprice.operators.components import connected_components
+from peerprice.operators.relational import stack
 
-SKETCH_WORDS = 8
 MEMBERS_PER_LANE = 256
+# A contest is crowded if both of its sides have more members than this.
+CROWD = 64
+# The shingles of a set are sent to one more task for every so many pairs that it is verified in.
+PAIRS_PER_COPY = 32
 
-_SIDE = ("set_id", "size", "reach", "sketch")
-
-Overlaps = Callable[[DataFrame], DataFrame]
-
-
-def as_fraction(threshold: float) -> Fraction:
-    """A similarity threshold as the decimal it was written as, so that ties are judged exactly."""
-    if not 0 < threshold <= 1:
-        raise ValueError("a similarity threshold must be above 0 and at most 1")
-    return Fraction(threshold).limit_denominator(1_000_000)
-
-
-def is_enough(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
-    """Whether two sets with this overlap and this sum of sizes reach the Jaccard threshold."""
-    return overlap * threshold.denominator >= (sizes - overlap) * threshold.numerator
-
-
-def parity_sketches(sets: Ragged) -> pa.Array:
-    """A bitmap per set, in which each element flips one bit.
+# In a lane, a set takes the room of one more member for every so many shingles.
+_SHINGLES_PER_MEMBER = 2048
 
-    Two sets differ in at least as many elements as their bitmaps differ in bits. See Sandes et al.,
-    "Bitmap Filter: Speeding up Exact Set Similarity Joins with Bitwise Operations" (2017).
-    """
-    bits = 64 * SKETCH_WORDS
-    flips = sets.owners() * bits + (sets.values & bits - 1).view(np.int64)
-    parities = np.bincount(flips, minlength=len(sets) * bits).astype(np.uint8) & 1
-    words = np.packbits(parities).view(np.int64)
-    return Ragged(words, np.arange(len(sets) + 1) * SKETCH_WORDS).to_lists()
+Overlaps = Callable[[DataFrame, DataFrame], DataFrame]
+BucketKey = Callable[[DataFrame, Fraction], DataFrame]
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The texts of the documents that a stored table names as `first_id`."""
+    """The texts of the documents that a stored table names, each once, as `first_id`."""
     ids = broadcast_if_small(wanted.select("first_id"))
     return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("text")
 
 
-def _may_link(threshold: Fraction) -> Column:
-    """Whether the postings `a` and `b` leave room for a link."""
-    a, b = F.col("a"), F.col("b")
-    sizes = a["size"] + b["size"]
-    differing = sum(
-        F.bit_count(a["sketch"][word].bitwiseXOR(b["sketch"][word])) for word in range(SKETCH_WORDS)
-    )
-    return (
-        (a["set_id"] != b["set_id"])
-        & is_enough(F.least(a["reach"], b["reach"]), sizes, threshold)
-        & is_enough(F.shiftright(sizes - differing, 1), sizes, threshold)
-    )
-
-
-def _pairs(matches: DataFrame) -> DataFrame:
-    return matches.select(
-        F.least("a.set_id", "b.set_id").alias("left"),
-        F.greatest("a.set_id", "b.set_id").alias("right"),
-        (F.col("a.size") + F.col("b.size")).alias("sizes"),
-    ).distinct()
-
-
 def _classes(links: DataFrame) -> DataFrame:
     return connected_components(links, "left", "right").withColumnRenamed("node", "set_id")
 
 
-def _open_pairs(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of a bucket that lie in different classes and may still link.
+def _with_lanes(entrants: DataFrame) -> DataFrame:
+    """Add the size and the lanes of both sides to the entrants of each `contest` that has two sides.
 
-    One of the two is outside the class of the bucket's centre. It is first held against the cells of
-    the bucket, one per set size, and then meets the members of a promising cell lane by lane.
+    In a contest, every entrant that `is_left` is tested against every one that `is_right`.
     """
-    bucket = Window.partitionBy("bucket")
-    is_mixed = F.min(F.min("component")).over(bucket) < F.max(F.max("component")).over(bucket)
-    cells = members.groupBy("bucket", "size").agg(
-        F.max("reach").alias("best_reach"),
-        F.ceil(F.count("*") / MEMBERS_PER_LANE).alias("lanes"),
-        F.max(F.max(F.struct("centrality", "set_id", "component"))).over(bucket).alias("centre"),
-        is_mixed.alias("mixed"),
-    )
-    cells = stored(cells.where("mixed"), "cells")
-    best_overlap = F.least("a.reach", "best_reach")
-    probes = (
-        members.select("bucket", F.struct(*_SIDE, "component").alias("a"))
-        .join(cells, "bucket")
-        .where(F.col("a.component") != F.col("centre.component"))
-        .where(is_enough(best_overlap, F.col("a.size") + F.col("size"), threshold))
-        .select("bucket", "size", F.explode(F.sequence(F.lit(1), "lanes")).alias("lane"), "a")
-    )
-    partners = members.join(cells, ["bucket", "size"]).select(
-        "bucket",
+    room = 1 + F.floor(F.col("size") / _SHINGLES_PER_MEMBER)
+    figures = []
+    for side in ("left", "right"):
+        lanes = F.ceil(F.sum(F.when(F.col(f"is_{side}"), room)) / MEMBERS_PER_LANE)
+        figures += [F.count_if(f"is_{side}").alias(f"{side}s"), lanes.alias(f"{side}_lanes")]
+    entrants = stored(entrants, "entrants")
+    contests = entrants.groupBy("contest").agg(*figures).where(F.least("lefts", "rights") > 0)
+    return entrants.join(stored(contests, "contests"), "contest")
+
+
+def count_tests(entrants: DataFrame) -> int:
+    """How many pairs of sketches these entrants and their rivals make."""
+    return entrants.where("is_left").agg(F.sum("rights")).first()[0] or 0
+
+
+def _spokes(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """One contest per centre of a bucket, against the members of all of its buckets."""
+    centre = F.max(F.struct("centrality", "set_id", "size", "reach")).alias("centre")
+    members = postings.join(stored(postings.groupBy("bucket").agg(centre), "centres"), "bucket")
+    most, sizes = F.least("reach", "centre.reach"), F.col("size") + F.col("centre.size")
+    is_centre = F.col("set_id") == F.col("centre.set_id")
+    entrants = members.where(is_centre | is_enough(most, sizes, threshold)).select(
+        F.col("centre.set_id").alias("contest"),
+        is_centre.alias("is_left"),
+        (~is_centre).alias("is_right"),
+        "set_id",
         "size",
-        (F.pmod("set_id", "lanes") + 1).alias("lane"),
-        F.struct(*_SIDE, "component").alias("b"),
+        F.col("size").alias("reach"),
+        F.col("set_id").alias("component"),
     )
-    matches = probes.join(partners, ["bucket", "size", "lane"])
-    are_apart = F.col("a.component") != F.col("b.component")
-    return _pairs(matches.where(are_apart & _may_link(threshold)))
-
-
-def _verified(pairs: DataFrame, overlaps: Overlaps, threshold: Fraction) -> DataFrame:
-    return overlaps(pairs).where(is_enough(F.col("overlap"), F.col("sizes"), threshold))
+    return _with_lanes(entrants.distinct())
 
 
-def every_link(postings: DataFrame, overlaps: Overlaps, threshold: Fraction) -> DataFrame:
-    """Each linked pair of sets that share a bucket. The arguments are those of `linked_classes`."""
-    alone = postings.withColumn("component", F.col("set_id"))
-    return _verified(_open_pairs(alone, threshold), overlaps, threshold)
+def _open_contests(postings: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
+    """Contests that cover each pair of a bucket that lies in different classes and may still link.
 
-
-def linked_classes(postings: DataFrame, overlaps: Overlaps, threshold: Fraction) -> DataFrame:
-    """Each `set_id` that links to another set of one of its buckets, with its `component`.
-
-    A stored posting names a `bucket` and a set: its `set_id`, `size`, parity `sketch`, a `centrality`
-    that is high for a typical member, and its `reach`, the largest overlap that this bucket has to
-    find for it. `overlaps` adds the exact `overlap` to pairs of `left`, `right` and `sizes`.
+    One of the two is outside the bucket's largest class. And their slacks add up to 0 or more, where
+    slack is the reach that a set has beyond what a link with an equally large one takes.
     """
+    members = postings.join(classes, "set_id", "left")
+    members = stored(members.withColumn("component", F.coalesce("component", "set_id")), "members")
+    above, below = threshold.numerator, threshold.denominator
+    slack = F.col("reach") * (above + below) - F.col("size") * 2 * above
+    best = {"slack": slack, "best_reach": F.col("reach"), "smallness": -F.col("size")}
+    parties = members.groupBy("bucket", "component").agg(
+        F.count("*").alias("count"), *[F.max(value).alias(name) for name, value in best.items()]
+    )
+    buckets = parties.groupBy("bucket").agg(
+        F.count("*").alias("classes"),
+        F.max_by("component", "count").alias("largest"),
+        *[F.max(name).alias(name) for name in best],
+    )
+    hopeful = members.join(stored(buckets.where("classes > 1"), "mixed"), "bucket").where(
+        (slack + F.col("slack") >= 0)
+        & is_enough(F.least("reach", "best_reach"), F.col("size") - F.col("smallness"), threshold)
+    )
 
-    def links(pairs: DataFrame) -> DataFrame:
-        return _verified(pairs, overlaps, threshold).select("left", "right")
+    def contest(number: int, is_left: Column, is_right: Column) -> Column:
+        name = F.xxhash64("bucket", F.lit(number)).alias("contest")
+        return F.struct(name, is_left.alias("is_left"), is_right.alias("is_right"))
 
-    side = F.struct("centrality", *_SIDE)
-    centres = stored(postings.groupBy("bucket").agg(F.max(side).alias("b")), "centres")
-    spokes = postings.select("bucket", side.alias("a")).join(centres, "bucket")
-    classes = _classes(links(_pairs(spokes.where(_may_link(threshold)))))
+    is_outside, has_slack = F.col("component") != F.col("largest"), slack >= 0
+    contests = F.array(
+        contest(0, is_outside & has_slack, F.lit(True)),
+        contest(1, ~is_outside & has_slack, is_outside & ~has_slack),
+    )
+    entrants = hopeful.select(F.inline(contests), "set_id", "size", "reach", "component")
+    return _with_lanes(entrants.where("is_left or is_right"))
+
+
+def _test_tiles(tiles: pa.RecordBatch, threshold: Fraction) -> Iterator[list]:
+    """The pairs of each tile's `left` and `right` lane whose reach and sketches leave room for a link."""
+    lanes = tiles["left"], tiles["right"]
+    members = [lane.flatten() for lane in lanes]
+    sketches = [Sketches(side.field("sketch")) for side in members]
+    names = ("set_id", "size", "reach", "component", "is_left")
+    a, b = ({name: np.asarray(side.field(name)) for name in names} for side in members)
+    for i, j in products(*(np.asarray(lane.value_lengths()) for lane in lanes)):
+        sizes = a["size"][i] + b["size"][j]
+        is_mirror = b["is_left"][j] & (b["set_id"][j] < a["set_id"][i])
+        wanted = (a["component"][i] != b["component"][j]) & ~is_mirror
+        wanted &= is_enough(np.minimum(a["reach"][i], b["reach"][j]), sizes, threshold)
+        i, j, sizes = i[wanted], j[wanted], sizes[wanted]
+        passes = is_enough(overlap_bounds(*sketches, i, j), sizes, threshold)
+        ids = a["set_id"][i[passes]], b["set_id"][j[passes]]
+        yield [np.minimum(*ids), np.maximum(*ids), sizes[passes]]
+
+
+def _plausible_pairs(entrants: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of all contests that pass by their sketches, as `left`, `right` and `sizes`."""
+    member = F.struct("set_id", "size", "reach", "component", "is_left", "sketch")
+
+    def lanes(side: str, other: str) -> DataFrame:
+        own = entrants.where(f"is_{side}").join(sets.select("set_id", "sketch"), "set_id")
+        lane = F.pmod("set_id", f"{side}_lanes").alias(f"{side}_lane")
+        listed = own.groupBy("contest", lane, f"{other}_lanes").agg(F.collect_list(member).alias(side))
+        opposite = F.explode(F.sequence(F.lit(0), F.col(f"{other}_lanes") - 1))
+        return listed.withColumn(f"{other}_lane", opposite).hint("merge")
+
+    def tested(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            yield from _test_tiles(batch, threshold)
+
+    tiles = lanes("left", "right").join(lanes("right", "left"), ["contest", "left_lane", "right_lane"])
+    pairs = map_batches(tiles.select("left", "right"), tested, "left long, right long, sizes long")
+    return stored(pairs.distinct(), "pairs")
+
+
+@dataclass(frozen=True)
+class Linker:
+    """Finds the links among stored `sets`, which have a `set_id`, `size`, `sketch` and `shingles`.
+
+    `overlaps` takes pairs with the ids `left` and `right`, and such sets, and adds the exact `overlap`.
+    The `second_keys` are tried in turn on crowded buckets, and each is used if it saves tests.
+    """
 
-    members = postings.join(classes, "set_id", "left")
-    members = stored(members.withColumn("component", F.coalesce("component", "set_id")), "members")
-    open_pairs = stored(_open_pairs(members, threshold), "open-pairs")
-    if open_pairs.isEmpty():
-        return classes
-    return _classes(links(open_pairs).union(classes.select("set_id", "component")))
+    sets: DataFrame
+    overlaps: Overlaps
+    threshold: Fraction
+    second_keys: Sequence[BucketKey] = ()
+
+    def classes(self, postings: DataFrame) -> DataFrame:
+        """Each `set_id` that links to another set of one of its buckets, with its `component`.
+
+        A stored posting names a `bucket` and a set: its `set_id`, its `size`, a `centrality` that is
+        high for a typical member, and its `reach`, the largest overlap that the bucket has to find.
+        """
+        spokes = _plausible_pairs(_spokes(postings, self.threshold), self.sets, self.threshold)
+        classes = _classes(self._verified(spokes))
+        open_pairs = self._open_pairs(postings, classes)
+        if open_pairs.isEmpty():
+            return classes
+        links = self._verified(open_pairs).select("left", "right")
+        return _classes(links.union(classes.select("set_id", "component")))
+
+    def links(self, postings: DataFrame) -> DataFrame:
+        """Each linked pair of sets that share a bucket, with the sum of its `sizes` and its `overlap`."""
+        no_classes = postings.select("set_id", F.col("set_id").alias("component")).limit(0)
+        return self._verified(self._open_pairs(postings, no_classes))
+
+    def _open_pairs(self, postings: DataFrame, classes: DataFrame) -> DataFrame:
+        is_crowded = F.least("lefts", "rights") > CROWD
+        entrants, settled = _open_contests(postings, classes, self.threshold), []
+        # Sets that link at half or less may differ in most of their shingles, which no key can use.
+        for key in self.second_keys if 2 * self.threshold > 1 else ():
+            crowd = entrants.where(is_crowded)
+            if not (tests := count_tests(crowd)):
+                break
+            again = self._regrouped(crowd, key, classes)
+            if count_tests(again) < tests:
+                settled.append(entrants.where(~is_crowded))
+                entrants = again
+        return _plausible_pairs(stack([*settled, entrants]), self.sets, self.threshold)
+
+    def _regrouped(self, crowd: DataFrame, key: BucketKey, classes: DataFrame) -> DataFrame:
+        def contests() -> DataFrame:
+            ids = broadcast_if_small(stored(crowd.select("set_id").distinct(), "crowd"))
+            postings = key(self.sets.join(ids, "set_id", "left_semi"), self.threshold)
+            return _open_contests(postings, classes, self.threshold)
+
+        return stored_outcome(crowd.sparkSession, "regrouped", contests)
+
+    def _verified(self, pairs: DataFrame) -> DataFrame:
+        """The stored pairs that link. A set with many pairs takes part in them under several aliases."""
+        ends = pairs.select(F.explode(F.array("left", "right")).alias("set_id"))
+        needed = ends.groupBy("set_id").agg(F.ceil(F.count("*") / PAIRS_PER_COPY).alias("copies"))
+        hot = broadcast_if_small(stored(needed.where("copies > 1"), "hot-sets"))
+        copies = F.coalesce("copies", F.lit(1))
+        sets = self.sets.join(hot, "set_id", "left")
+        sets = sets.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+        sets = sets.withColumn("set_id", F.xxhash64("set_id", "copy"))
+        pairs = pairs.withColumnsRenamed({"left": "left_set", "right": "right_set"})
+        for side, other in (("left", "right"), ("right", "left")):
+            alias = F.xxhash64(f"{side}_set", F.pmod(f"{other}_set", copies))
+            pairs = pairs.join(hot.toDF(f"{side}_set", "copies"), f"{side}_set", "left")
+            pairs = pairs.withColumn(side, alias).drop("copies")
+        links = self.overlaps(pairs, sets)
+        links = links.where(is_enough(F.col("overlap"), F.col("sizes"), self.threshold))
+        return links.selectExpr("left_set as left", "right_set as right", "sizes", "overlap")
 
 
 def first_of_class(profiles: DataFrame, sets: DataFrame, classes: DataFrame) -> DataFrame:

@@ -17,15 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerprice.llm.arrays import Ragged
+from peerprice.llm.bucket_keys import as_fraction, equal_fragment_postings, rare_shingle_postings
 from peerprice.llm.frames import annotate, chunks, stored, stored_outcome, text_of
-from peerprice.llm.linking import (
-    as_fraction,
-    first_of_class,
-    linked_classes,
-    parity_sketches,
-    texts_of,
-)
+from peerprice.llm.linking import Linker, first_of_class, texts_of
 from peerprice.llm.shingles import mix, set_ids, shingle_hashes, shingle_sets
+from peerprice.llm.sketches import parity_sketches
 
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:
@@ -79,7 +75,7 @@ def with_signatures(
 
     By default this adds `signature` for `text`. Texts are read whole, and those with the same words,
     whatever their spacing and the case of A-Z, have the same signature. So do all null and empty
-    ones. Every row is kept, and so is every column that is not replaced.
+    ones. Every row is kept, and so is every column that is not replaced. An empty table stays empty.
     """
     texts = texts or {"signature": "text"}
 
@@ -135,24 +131,23 @@ def _components(docs: DataFrame, minhash: MinHash, threshold: Fraction) -> DataF
 
     profiles = annotate(docs, F.col("text"), profile, "set_id long, size long, bands array<long>")
     profiles = stored(profiles.drop("text"), "profiles")
-    sets = profiles.where(F.col("size") > 0).groupBy("set_id")
+    sets = profiles.where(F.col("size") > 0).groupBy("set_id", "size")
     sets = sets.agg(F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
     banded = stored(_shared_bands(sets), "bands")
 
-    fields = "set_id long, size long, sketch array<long>, shingles array<long>"
-    contents = annotate(texts_of(docs, banded), F.col("text"), content, fields)
+    fields = "set_id long, size long, sketch binary, shingles array<long>"
+    wanted = stored(banded.select("first_id").distinct(), "candidates")
+    contents = annotate(texts_of(docs, wanted), F.col("text"), content, fields)
     contents = stored(contents.drop("text").dropDuplicates(["set_id"]), "shingles")
-    postings = banded.join(contents, "set_id").select(
+    postings = banded.select(
         "bucket",
         "set_id",
         "size",
-        "sketch",
         F.col("size").alias("reach"),
         F.sum("count").over(Window.partitionBy("set_id")).alias("centrality"),
     )
-    classes = linked_classes(
-        stored(postings, "postings"), lambda pairs: _overlaps(pairs, contents), threshold
-    )
+    second_keys = [rare_shingle_postings, equal_fragment_postings]
+    classes = Linker(contents, _overlaps, threshold, second_keys).classes(stored(postings, "postings"))
     return first_of_class(profiles.select("doc_id", "set_id"), sets, classes)
 
 
@@ -166,8 +161,9 @@ def near_duplicates(
     """Each document's `doc_id` and `component_id`, the least id that it reaches by verified links.
 
     Two documents link if their signatures share a band and the exact Jaccard similarity of their
-    shingles is at least `threshold`; a tie links. No bucket is capped, and equal sets are handled
-    once. Shingles are stored only for the documents that share a band.
+    shingles is at least `threshold`; a tie links. No bucket is capped: the members of crowded ones are
+    regrouped by exact keys, which can only find more true links. Equal sets are handled once, and
+    shingles are stored only for the documents that share a band.
 
     A null or empty text links with nothing. Every input row gives one result row, also if it is
     repeated or its id is null. Other columns are ignored, and an empty table stays empty.

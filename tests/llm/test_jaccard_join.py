@@ -1,6 +1,5 @@
 """The exact Jaccard join, against brute force."""
 
-from fractions import Fraction
 from itertools import combinations
 
 import pytest
@@ -24,6 +23,8 @@ from tests.llm.corpus import (
 @pytest.mark.parametrize(("seed", "width", "threshold"), [(1, 3, 0.9), (2, 5, 0.8), (3, 2, 0.75)])
 def test_components_equal_those_of_brute_force(spark, monkeypatch, seed, width, threshold):
     monkeypatch.setattr(linking, "MEMBERS_PER_LANE", 2)
+    monkeypatch.setattr(linking, "PAIRS_PER_COPY", 2)
+    monkeypatch.setattr(linking, "CROWD", seed)
     monkeypatch.setattr(jaccard_join, "GRAMS_PER_FRAGMENT", 500)
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     rows = families(seed)
@@ -44,14 +45,6 @@ def test_every_link_between_different_sets_is_listed(spark):
     assert dict(tuples(members)) == {i: firsts[frozenset(shingles(text, 5))] for i, text in rows}
 
 
-def test_members_that_miss_the_centre_still_find_each_other(spark):
-    fields = "bucket long, set_id long, size long, reach long, centrality long, sketch array<long>"
-    postings = table(spark, [(0, n, 10, 10, n, [0] * 8) for n in range(1, 7)], fields)
-    links = table(spark, [(5, 6, 10), (4, 5, 10), (1, 2, 10)], "left long, right long, overlap long")
-    classes = linking.linked_classes(postings, lambda p: p.join(links, ["left", "right"]), Fraction(1))
-    assert dict(tuples(classes)) == {1: 1, 2: 1, 4: 4, 5: 4, 6: 4}
-
-
 def test_a_large_group_of_near_copies_costs_about_one_pair_each(spark, monkeypatch):
     counts, summed = [], jaccard_join._summed_overlaps
 
