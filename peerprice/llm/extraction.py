@@ -4,7 +4,7 @@ Once the markup is stripped, an article is a stretch of long lines close togethe
 are short lines, set apart by the blank lines that layout elements leave. So line lengths are summed
 over a sliding window, and the text is kept from where that sum surges to where it dives to nothing.
 The sums run over the whole page. Its `article` and `main` elements only trim the stretches found, and
-help to choose among them.
+help to choose among them. Class names and ids are weighed against the same sums, in `furniture`.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from peerprice.llm.frames import annotate, text_of
-from peerprice.llm.markup import Element, Line, text_lines
+from peerprice.llm.furniture import Weighing, link_lists
+from peerprice.llm.markup import HEADINGS, PAGE_TAGS, Element, Line, text_lines
 
 
 @dataclass(frozen=True)
@@ -46,13 +47,17 @@ class _Stretch:
     declared: bool
 
 
+def _window_sums(lengths: Sequence[int], window: int) -> list[int]:
+    totals = [0, *accumulate(lengths)]
+    return [totals[min(i + window, len(lengths))] - totals[i] for i in range(len(lengths))]
+
+
 def surges_and_dives(lengths: Sequence[int], rules: BlockRules) -> Iterator[tuple[int, int]]:
     """The first line of each rise that is a surge, and the line at which the window sum dives to 0.
 
     A surge is dated from the foot of its rise, which keeps a heading or a short opening paragraph.
     """
-    totals = [0, *accumulate(lengths)]
-    sums = [totals[min(i + rules.window, len(lengths))] - totals[i] for i in range(len(lengths))]
+    sums = _window_sums(lengths, rules.window)
     needed = min(rules.surge, max(sums, default=0))
     for has_text, lines in groupby(range(len(sums)), key=lambda line: sums[line] > 0):
         lines = list(lines)
@@ -117,9 +122,8 @@ def _lie_together(first: Element, second: Element) -> bool:
     outer_a, outer_b = (box.parent and box.parent.container for box in (a, b))
     if a is b or outer_a is b or outer_b is a:
         return True
-    alike = (a.tag, a.classes) == (b.tag, b.classes)
     is_serial = a.classes or a.tag in ("article", "section") or first.tag == second.tag == "div"
-    return outer_a is outer_b and (first.tag == "h1" or (alike and bool(is_serial)))
+    return outer_a is outer_b and (first.tag == "h1" or (a.kind == b.kind and bool(is_serial)))
 
 
 def _laid_out(lines: Sequence[Line], rules: BlockRules) -> Iterator[Line | None]:
@@ -128,23 +132,19 @@ def _laid_out(lines: Sequence[Line], rules: BlockRules) -> Iterator[Line | None]
     A table or a box between the paragraphs of one container is not another part.
     """
     last_lines = {line.block.container: number for number, line in enumerate(lines)}
-    enclosed_until = 0
+    links, enclosed_until = link_lists(lines, rules.window), 0
     for number, line in enumerate(lines):
         if number > enclosed_until and not _lie_together(lines[number - 1].block, line.block):
             yield from [None] * rules.window
-        yield None if line.is_link_item else line
+        yield None if number in links else line
         container = line.block.container
-        if line.length >= rules.surge and container.tag not in ("", "html", "body"):
+        if line.length >= rules.surge and container.tag not in PAGE_TAGS:
             enclosed_until = max(enclosed_until, last_lines[container])
 
 
-def _post_of(block: Element) -> Element:
-    return block.parent if block.parent and block.parent.tag == "li" else block.container
-
-
 def _is_thread(stretch: Sequence[Line]) -> bool:
     """Whether no one container or list item has most of a stretch, as with comments or teasers."""
-    return _largest_share(stretch, _post_of) < 0.75
+    return _largest_share(stretch, attrgetter("post")) < 0.75
 
 
 def _is_teaser(stretch: Sequence[Line], rules: BlockRules) -> bool:
@@ -217,34 +217,52 @@ def _story(stretches: Sequence[_Stretch], rules: BlockRules) -> Iterator[_Stretc
         has_article |= _is_article(lines, rules)
 
 
-def _home_of(block: Element) -> Element:
-    """The container of a block. A section counts as a part of the container around it."""
-    container = block.container
-    return container.parent.container if container.tag == "section" else container
-
-
 def _homes(stretch: Sequence[Line], rules: BlockRules) -> set[Element]:
     """The containers with a surge's worth of a stretch's text, or else the one with most of it."""
     sizes: Counter[Element] = Counter()
     for line in stretch:
-        sizes[_home_of(line.block)] += line.length
+        sizes[line.block.home] += line.length
     needed = min(rules.surge, max(sizes.values()))
     return {home for home, size in sizes.items() if size >= needed}
 
 
-def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
-    """The blocks of a page's main text, in page order."""
-    stretches = list(_stretches(text_lines(html), rules))
+def _main_lines(lines: Sequence[Line], rules: BlockRules) -> list[Line]:
+    stretches = list(_stretches(lines, rules))
     story = set(_story(list(_candidates(stretches, rules)), rules))
     homes = {home for stretch in story for home in _homes(stretch.lines, rules)}
     return [
-        line.text
+        line
         for stretch in stretches
         if stretch in story or (stretch.surges and homes & _homes(stretch.lines, rules))
         for line in stretch.lines
     ]
 
 
+def _with_title(story: list[Line], lines: Sequence[Line]) -> list[Line]:
+    """Give an untitled story the title from a headline box before it, or the one that leads into it."""
+    if not story or _is_titled(story):
+        return story
+    before = lines[: lines.index(story[0])]
+    titles = [line for line in before if line.block.in_headline and line.block.tag == "h1"]
+    if not titles and story[0].block.tag not in HEADINGS and _is_titled(before[-1:]):
+        titles = [line for line in before[-1:] if line.length]
+    return [*(line for line in titles if line.block is titles[-1].block), *story]
+
+
+def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
+    """The blocks of a page's main text, in page order."""
+
+    def surges(lines: Sequence[Line]) -> bool:
+        sums = _window_sums([line.length for line in lines], rules.window)
+        return max(sums, default=0) >= rules.surge
+
+    page = Weighing(text_lines(html), surges)
+    story = _main_lines(lines := page.undisputed(), rules)
+    if page.has_hints:
+        story = _main_lines(lines := page.around(story), rules)
+    return [line.text for line in _with_title(story, lines)]
+
+
 def extract_main_text(
     pages: DataFrame, rules: BlockRules = BlockRules(), separator: str = " ", html: str = "html"
 ) -> DataFrame:
@@ -253,7 +271,8 @@ def extract_main_text(
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are
     left out, and white space within a block becomes one space. Broken markup is read as far as it
     goes, and a null or empty page, or one without an article, gives ''. Stretches of equal length
-    are all kept. So is every row, repeated or not, and every column but an earlier `text`.
+    are all kept. So is every row, repeated or not, and every column but an earlier `text`. An empty
+    table stays empty.
     """
 
     def extract(batch: pa.Array) -> list:

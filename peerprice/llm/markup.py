@@ -6,23 +6,24 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
+from itertools import count
 
-
-def _words(text: str) -> frozenset[str]:
-    return frozenset(text.split())
-
+from peerprice.llm.element_names import CLAIM, Evidence, read_names, word_set
 
 # HTML elements by their part in the layout.
-_VOID = _words("area base br col embed hr img input link meta param source track wbr")
-_RAW_TEXT = _words("iframe noembed noframes noscript script style textarea title")
-_CONTAINERS = _words("article aside body center div footer form header html main nav section td")
-_HEADINGS = _words("h1 h2 h3 h4 h5 h6")
-_PROSE = _HEADINGS | _words("blockquote p pre")
-_OTHER_BLOCKS = _words(
+_VOID = word_set("area base br col embed hr img input link meta param source track wbr")
+_RAW_TEXT = word_set("iframe noembed noframes noscript script style textarea title")
+_CONTAINERS = word_set("article aside body center div footer form header html main nav section td")
+HEADINGS = word_set("h1 h2 h3 h4 h5 h6")
+_PROSE = HEADINGS | word_set("blockquote p pre")
+_OTHER_BLOCKS = word_set(
     "address caption dd details dialog dl dt fieldset figcaption figure hgroup li menu ol summary "
     "table tbody tfoot th thead tr ul"
 )
 _BLOCKS = _CONTAINERS | _PROSE | _OTHER_BLOCKS
+_LISTINGS = word_set("dl ol table ul")
+_ENTRIES = word_set("caption dd dt figcaption li td th")
+PAGE_TAGS = frozenset(["", "html", "body"])
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -33,23 +34,14 @@ _IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# Elements, ARIA roles and words in a class or id that mark what is not the article.
-_FURNITURE_TAGS = _words(
+# Elements and ARIA roles that are never part of the article.
+_FURNITURE_TAGS = word_set(
     "aside audio button canvas dialog footer iframe label menu nav noembed noframes noscript "
     "object script select style svg template textarea title video"
 )
-_FURNITURE_ROLES = _words(
+_FURNITURE_ROLES = word_set(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search"
 )
-_FURNITURE_NAMES = _words(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright discussion disqus footer gdpr masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
-)
-_HEADER_NAMES = _words("head header topbar")
-# Marks that the frame of a whole page often carries, as in "content-sidebar-wrap".
-_FRAME_MARKS = _words("form sidebar")
 
 # A comment, a tag or a declaration. Each may run to the end of the page, as it does for a browser.
 # So no match is ever retried, whereas Python's own parser takes quadratic time on unclosed tags.
@@ -61,11 +53,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|\S*))?""")
 _SELF_CLOSING = re.compile(r"""(?:^|["'\s])/\Z""")
-_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Classes that describe an element's state or topic, such as "has-sidebar", rather than its part.
-_DESCRIPTIVE_CLASS = re.compile(
-    r"(?<!\S)(?:(?:has|no|with|without|tag|category)[-_]\S*|comments[-_](?:open|closed)\b)"
-)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to parse numbers of thousands of digits. Eight are enough to be out of range.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -73,31 +60,52 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False)
 class Element:
-    """An element, with the nearest block, container and landmarks that are or enclose it.
+    """An element and its `number` in page order, with the nearest ones of each sort that are or hold it.
 
-    `marks` are weaker than `furniture`: a form or a telling name can also wrap a whole page.
+    `furniture` is certain. For a `named` element there is only `evidence`, which its text may outweigh.
     """
 
     tag: str
     classes: str = ""
     parent: Element | None = None
+    number: int = 0
     furniture: bool = False
-    marks: frozenset[str] = frozenset()
+    evidence: Evidence = Evidence()
+    is_inner_article: bool = False
     in_link: bool = False
+    in_headline: bool = False
     holds_title: bool = False
     block: Element | None = None
     container: Element | None = None
+    listing: Element | None = None
     article: Element | None = None
     main: Element | None = None
+    named: Element | None = None
+
+    @property
+    def kind(self) -> tuple[str, str]:
+        """What the elements of a series have in common."""
+        return self.tag, self.classes
+
+    @property
+    def home(self) -> Element:
+        """The element's container. A section counts as a part of the container around it."""
+        return self.container.parent.container if self.container.tag == "section" else self.container
+
+    @property
+    def post(self) -> Element:
+        """What would be one post, if this block lay in a thread: its list item or its container."""
+        return self.parent if self.parent and self.parent.tag == "li" else self.container
 
 
 @dataclass(frozen=True)
 class Line:
-    """The `text` of a block, and its `length` without the text of links."""
+    """The `text` of a block, its `length` without links, and the `named` element that has all of it."""
 
     text: str
     length: int
     block: Element
+    named: Element | None
 
     @property
     def is_link_item(self) -> bool:
@@ -105,30 +113,22 @@ class Line:
         return self.block.tag not in _PROSE and 4 * self.length < len(self.text)
 
 
-def _marks(tag: str, attributes: dict[str, str], parent: Element) -> frozenset[str]:
-    """The words in an element's tag, classes and id that suggest furniture.
+def _evidence(tag: str, attributes: dict[str, str], parent: Element) -> Evidence:
+    """What an element's names say. Within running text they say nothing, nor does a heading's id."""
+    is_inline = tag not in _BLOCKS and (parent.block.tag in _PROSE or parent.block.tag in _ENTRIES)
+    if tag in PAGE_TAGS or is_inline or parent.block.tag == "pre":
+        return Evidence()
+    anchor = "" if tag in HEADINGS else attributes.get("id", "")
+    return read_names(tag, attributes.get("class", ""), anchor, bool(parent.article or parent.main))
 
-    The classes of highlighted code suggest nothing, nor does a heading's id, which echoes its text.
-    """
-    if tag in ("html", "body") or parent.block.tag == "pre":
-        return frozenset()
-    anchor = "" if tag in _HEADINGS else attributes.get("id", "")
-    label = _DESCRIPTIVE_CLASS.sub("", f"{attributes.get('class', '')} {anchor}")
-    names = {tag, *map(str.lower, _NAME_WORDS.findall(label))}
-    marks = _FURNITURE_NAMES & names
-    if tag == "form":
-        marks |= {tag}
-    if not (parent.article or parent.main):
-        marks |= _HEADER_NAMES & names
-    return marks
-
-
-def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
-    element = Element(tag, attributes.get("class", ""), parent)
+
+def _element(tag: str, attributes: dict[str, str], parent: Element, number: int) -> Element:
+    element = Element(tag, attributes.get("class", ""), parent, number)
     role = attributes.get("role", "").lower()
     is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
     element.block = element if tag in _BLOCKS else parent.block
     element.container = element if tag in _CONTAINERS else parent.container
+    element.listing = element if tag in _LISTINGS else parent.listing
     element.article = parent.article or (element if is_article else None)
     element.main = parent.main or (element if "main" in (tag, role) else None)
     element.in_link = parent.in_link or (tag == "a" and "href" in attributes)
@@ -140,18 +140,22 @@ def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
         or attributes.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     )
-    element.marks = _marks(tag, attributes, parent)
+    element.is_inner_article = "article" in (tag, role) and parent.article is not None
+    evidence = _evidence(tag, attributes, parent)
+    element.evidence = evidence._replace(weight=CLAIM) if element.is_inner_article else evidence
+    element.named = element if element.evidence.weight else parent.named
+    element.in_headline = parent.in_headline or evidence.is_headline
     return element
 
 
 class _Page:
-    """The `elements` of a page, and its text between block boundaries as `rows` of pieces."""
+    """The text of a page between block boundaries, as `rows` of pieces with their elements."""
 
     def __init__(self, html: str) -> None:
         self._current = Element("")
         self._current.block = self._current.container = self._current
         self._open: Counter[str] = Counter()
-        self.elements: list[Element] = []
+        self._numbers = count(1)
         self.rows: list[list[tuple[str, Element]]] = [[]]
         self._read(html)
 
@@ -185,9 +189,8 @@ class _Page:
         if tag in _VOID:
             return
         named = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        self._current = element = _element(tag, named, self._current)
+        self._current = element = _element(tag, named, self._current, next(self._numbers))
         self._open[tag] += 1
-        self.elements.append(element)
         if tag in ("h1", "main") and not element.furniture:
             while element and not element.holds_title:
                 element.holds_title, element = True, element.parent
@@ -206,39 +209,17 @@ class _Page:
             self.rows[-1].append((unescape(text), self._current))
 
 
-def _resolve_marks(page: _Page) -> None:
-    """Count marked elements as furniture, unless they wrap the page.
-
-    One does if it holds a title and most of the text. On a page with neither a title nor an article,
-    so does a frame around several parts that have nearly all of the text.
-    """
-    sizes: Counter[Element] = Counter()
-    parts: Counter[Element] = Counter()
-    for text, element in (piece for row in page.rows for piece in row):
-        sizes[element] += len(text.strip())
-    total = sizes.total()
-    for element in reversed(page.elements):
-        sizes[element.parent] += sizes[element]
-        parts[element.parent] += parts[element] + (element.tag in _CONTAINERS and sizes[element] > 0)
-    is_bare = not any(element.holds_title or element.article for element in page.elements)
-    for element in page.elements:
-        is_frame = is_bare and element.marks <= _FRAME_MARKS and parts[element] > 1
-        share = sizes[element] / max(total, 1)
-        wraps_page = (element.holds_title and share > 0.5) or (is_frame and share > 0.9)
-        element.furniture |= element.parent.furniture or (bool(element.marks) and not wraps_page)
-
-
 def text_lines(html: str) -> list[Line]:
-    """The lines of a page without its markup and marked furniture, with character references decoded.
+    """The lines of a page without its markup and certain furniture, with character references decoded.
 
     Lines end at block elements and line breaks, so a minified page gives the same as a formatted one.
     """
     page = _Page(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff")))
-    _resolve_marks(page)
     lines = []
-    for row in page.rows:
-        pieces = [(text, element) for text, element in row if not element.furniture]
+    for pieces in page.rows:
         if text := " ".join("".join(text for text, _ in pieces).split()):
             linked = sum(len(" ".join(text.split())) for text, element in pieces if element.in_link)
-            lines.append(Line(text, len(text) - linked, pieces[0][1].block))
+            block, names = pieces[0][1].block, {element.named for text, element in pieces if text.strip()}
+            named = names.pop() if len(names) == 1 else block.named
+            lines.append(Line(text, len(text) - linked, block, named))
     return lines

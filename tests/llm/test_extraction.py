@@ -170,6 +170,118 @@ def test_a_short_stretch_stays_in_the_container_of_the_story_but_not_elsewhere(t
     assert main_blocks(page.replace("<h1>Title</h1>", "")) == texts
 
 
+@pytest.mark.parametrize("name", ["discussion", "related-work", "social-impact", "ad-hoc-networks"])
+@pytest.mark.parametrize("text", ["Brief.", OTHER])
+@pytest.mark.parametrize("tag", ["article", "main", "div", "body"])
+def test_a_section_may_be_named_after_its_topic(tag, text, name):
+    section = f'<section id="{name}"><h2>More</h2><p>{text}</p></section>'
+    page = f"<{tag}><h1>Title</h1>{PARAGRAPHS}{section}</{tag}>"
+    assert main_blocks(page) == ["Title", *BODY, "More", text]
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        f'<section id="related-reading"><h2>More</h2>{LINKS}</section>',
+        f'<section id="discussion"><h2>Talk</h2><div class="comment"><p>{OTHER}</p></div></section>',
+        f'<section id="discussion"><div><p>{OTHER}</p></div><div><p>{OTHER}</p></div></section>',
+        f'<section id="comments"><h2>Comments</h2><p>{OTHER}</p></section>',
+        '<div class="newsletter-teaser">Sign up today!</div>',
+        '<span class="ad">Advertisement</span>',
+        f'<div class="cookie-notice">{OTHER}</div>',
+    ],
+)
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_name_prevails_over_links_threads_and_short_boxes(tag, part):
+    assert main_blocks(f"<{tag}>{PARAGRAPHS}{part}{PARAGRAPHS}{part}</{tag}>") == BODY * 2
+
+
+def test_a_name_prevails_over_prose_away_from_the_story():
+    notice = f'<div id="cookie-policy"><p>{prose(70, 4)}</p></div>'
+    assert main_blocks(f"{notice}<div>{PARAGRAPHS}</div>{notice}") == BODY
+    assert main_blocks(f"{notice}{PARAGRAPHS}{notice}") == BODY
+
+
+@pytest.mark.parametrize("name", ["share-price", "comment", "ad"])
+@pytest.mark.parametrize("tag", ["p", "div", "li"])
+def test_a_name_never_removes_a_piece_of_a_line(tag, name):
+    line = f'<{tag}>The <span class="{name}">$41.20</span> close</{tag}>'
+    assert main_blocks(f"<article>{PARAGRAPHS}{line}</article>") == [*BODY, "The $41.20 close"]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<h1>Title</h1><div class="story ad-free">{}</div>',
+        '<div><h1>Title</h1></div><div><div class="story ad-free">{}</div></div>',
+        '<div class="entry-header"><h1>Title</h1></div><article>{}</article>',
+        '<div class="entry-header"><h1>Title</h1></div><div class="entry-content">{}</div>',
+        '<header class="site"><h1>Site</h1></header><article><h2>Title</h2>{}</article>',
+        "<div><h1>Title</h1></div><article>{}</article>",
+        "<div><header><h1>Title</h1></header>{}</div>",
+        "<form><div><h2>Title</h2>{}</div></form>",
+        "<form><article><h2>Title</h2>{}</article></form>",
+        "<article><h1>Title</h1><article>{}</article></article>",
+    ],
+)
+def test_a_story_and_its_title_outweigh_misleading_wrappers(layout):
+    page = f"<body><div>{LINKS}</div>{layout.format(PARAGRAPHS)}<footer>Imprint</footer></body>"
+    assert main_blocks(page) == ["Title", *BODY]
+
+
+def test_a_form_without_a_surge_is_no_page():
+    assert main_blocks("<form><h2>Sign in</h2><div>Forgot your password?</div></form>") == []
+
+
+@pytest.mark.parametrize(
+    "inset",
+    [
+        '<table><tr><td><a href="/">a</a><td>b</table>',
+        '<table><tr><td><a href="/">a</a><td><a href="/">b</a></table>',
+        '<ul><li>a<li><a href="/">b</a></ul>',
+        '<ol><li><a href="/">a</a><li><a href="/">b</a></ol>',
+    ],
+)
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_linked_cells_and_items_between_paragraphs_stay(tag, inset):
+    ends = '<ul><li><a href="/">Previous</a><li><a href="/">Next</a></ul>'
+    page = f"<{tag}>{ends}{PARAGRAPHS}{inset}{PARAGRAPHS}{ends}</{tag}>"
+    assert main_blocks(page) == [*BODY, "a", "b", *BODY]
+
+
+@pytest.mark.parametrize("count", [1, 6])
+@pytest.mark.parametrize("story", [BODY, ["Brief."]])
+def test_articles_nested_in_the_story_are_its_thread(story, count):
+    thread = "".join(f"<article><p>Reader</p><p>{prose(90, n)}</p></article>" for n in range(count))
+    page = f"<article><h1>Title</h1><p>{'<p>'.join(story)}<section>{thread}</section></article>"
+    assert main_blocks(page) == ["Title", *story]
+
+
+def test_stretches_of_equal_length_are_all_kept():
+    assert main_blocks(f"<div><p>one</p></div>{LINKS}<div><p>two</p></div>") == ["one", "two"]
+
+
+def plain_line_blocks(source_lines, rules):
+    """The textbook method, on a page that has one element per line of its source."""
+    lines = [re.sub("<a .*</a>|<[^>]*>", "", line) for line in source_lines]
+    sums = [sum(map(len, lines[at : at + rules.window])) for at in range(len(lines) + 1)]
+    kept, foot = [], 0
+    for at, total in enumerate(sums):
+        if not total:
+            if max(sums[foot : at + 1]) >= min(rules.surge, max(sums)):
+                kept += filter(None, lines[foot:at])
+            foot = at
+    return kept
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([0, 0, 0, 0, 1, 3, 8, 15, 60]), max_size=40), st.integers(1, 4))
+def test_pages_without_telling_markup_give_what_the_plain_method_gives(sizes, window):
+    link, rules = '<div><a href="/">elsewhere</a></div>', BlockRules(window=window)
+    source = [f"<p>{prose(size, n)}</p>" if size else link for n, size in enumerate(sizes)]
+    assert main_blocks("\n".join(source), rules) == plain_line_blocks(source, rules)
+
+
 def test_references_white_space_and_unclosed_tags():
     page = "<p> a&amp;b &lt;i&gt;\n\t&#233;&nbsp;un<b>bro</b>ken <b>x<br><p>&#" + "9" * 5000 + ";"
     assert main_blocks(page) == ["a&b <i> é unbroken x", "\ufffd"]
