@@ -5,16 +5,17 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import Counter, deque
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from operator import itemgetter
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from peerprice.llm.arrays import SPACE, Ragged, spaced_characters, spans, squeeze_spaces, word_spans
+from peerprice.llm.arrays import SPACE, Ragged, spaced_characters, spans, word_spans
 from peerprice.llm.frames import annotate, text_of
 
 THRESHOLD = 0.3
@@ -62,6 +63,9 @@ _SUBSTITUTES = str.maketrans("0134578@$!", "oieastbasi")
 _SIGNS = "@$!"
 _SUBSTITUTED = np.array([_SUBSTITUTES.get(point, point) for point in range(ord("A"))], np.uint32)
 _DROPPED = 0
+# What ends a sentence or a clause. Each folds to a line feed, which no phrase can span.
+_STOPS = ".,:;?…\n\r\u2028\u2029。、，：；！？؟।"
+_STOP = ord("\n")
 # Words added to every length, so that a text of two words is not judged by a rate of one in two.
 _LENGTH_OFFSET = 10
 
@@ -70,48 +74,77 @@ def _fold_character(character: str) -> int:
     if unicodedata.category(character) in ("Mn", "Me", "Cf"):
         return _DROPPED
     if not (character.isalnum() or unicodedata.category(character) == "Mc"):
-        return ord(character) if character in _SIGNS else SPACE
+        return ord(character) if character in _SIGNS else _STOP if character in _STOPS else SPACE
     base, *rest = unicodedata.normalize("NFKD", character)
     plain = base if base.isalnum() and all(map(unicodedata.combining, rest)) else character
     return ord(_LATIN.get(plain, plain.lower()[0]).replace("l", "i"))
 
 
+def _runs_of(points: Ragged, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The wanted places, and for each whether its run begins a word and whether it ends one."""
+    starts, ends = word_spans(Ragged(wanted, points.bounds))
+    lengths = ends - starts.values
+    gaps = (np.repeat(points.values[beside] <= SPACE, lengths) for beside in (starts.values - 1, ends))
+    return spans(starts.values, lengths), *gaps
+
+
 def _read_substitutes(points: Ragged) -> None:
     """Turn signs and digits into the letters they stand for, in place.
 
-    Signs count only inside a word, or as a leading "$". Digits count only in a word with a letter.
+    Digits count only in a word with a letter, and a closing "!" is a stop. Other signs at either end
+    of a word may or may not be letters, so they stay as they are.
     """
     values = points.values
+    places, _, is_last = _runs_of(points, values == ord("!"))
+    values[places[is_last]] = _STOP
+
     is_sign = np.logical_or.reduce([values == ord(sign) for sign in _SIGNS])
-    starts, ends = word_spans(Ragged(is_sign, points.bounds))
-    starts = starts.values
-    loose = (values[ends] == SPACE) | (values[starts - 1] == SPACE) & (values[starts] != ord("$"))
-    values[spans(starts[loose], (ends - starts)[loose])] = SPACE
+    places, is_first, is_last = _runs_of(points, is_sign)
+    values[places[is_first & is_last]] = SPACE
+    doubtful = places[is_first ^ is_last]
+    signs = values[doubtful]
 
-    starts, ends = word_spans(Ragged((values > SPACE) & (values < ord("A")), points.bounds))
-    starts = starts.values
-    attached = (values[ends] != SPACE) | (values[starts - 1] != SPACE)
-    places = spans(starts[attached], (ends - starts)[attached])
-    values[places] = _SUBSTITUTED[values[places]]
+    places, is_first, is_last = _runs_of(points, (values > SPACE) & (values < ord("A")))
+    attached = places[~(is_first & is_last)]
+    values[attached] = _SUBSTITUTED[values[attached]]
+    values[doubtful] = signs
 
 
 def fold(texts: pa.Array) -> list[str]:
-    """Each text as plain lower-case words, with one space around each of them.
+    """Each text as plain lower-case words with one gap around each: a space, or a line feed for a stop.
 
     Accents, invisible characters, full-width and styled forms, look-alike letters of other scripts
-    and digits or signs used as letters are all undone.
+    and digits or signs used as letters are all undone. `readings` resolves the signs that are left.
     """
     points = spaced_characters(texts, _fold_character)
     if not points.values.all():
         points = points.keep(points.values != _DROPPED)
     _read_substitutes(points)
-    return [row.tobytes().decode("utf-32-le") for row in squeeze_spaces(points)]
+    wanted = points.values > SPACE
+    wanted[1:] |= points.values[:-1] > SPACE
+    wanted[points.bounds[:-1]] = True
+    squeezed, stops = points.keep(wanted), np.flatnonzero(points.values == _STOP)
+    squeezed.values[stops - np.searchsorted(np.flatnonzero(~wanted), stops, side="right")] = _STOP
+    return [row.tobytes().decode("utf-32-le") for row in squeezed]
+
+
+def readings(folded: str) -> list[str]:
+    """A folded text without the signs at the ends of words and, if it has any, with them as letters."""
+    bare = lettered = folded
+    for sign in _SIGNS:
+        bare, lettered = bare.replace(sign, ""), lettered.replace(sign, sign.translate(_SUBSTITUTES))
+    return [bare] if bare == lettered else [bare, lettered]
+
+
+def plain_words(reading: str) -> str:
+    """The words of one reading, with a space between each two."""
+    return reading.replace("\n", " ").strip()
 
 
 def folded_terms(terms: Sequence[str]) -> list[str]:
     """Lexicon entries in the form in which they are matched."""
-    folded = fold(pa.array(terms, pa.string()))
-    return [plain.strip() + "*" * term.endswith("*") for term, plain in zip(terms, folded)]
+    plain = (plain_words(readings(text)[-1]) for text in fold(pa.array(terms, pa.string())))
+    return [words + "*" * term.endswith("*") for term, words in zip(terms, plain)]
 
 
 def _seed_weights() -> dict[str, float]:
@@ -161,6 +194,8 @@ def passage_features(weights: np.ndarray, words: np.ndarray) -> np.ndarray:
 class Lexicon:
     """Words, phrases and stems with positive `weights`, and the `exceptions` that excuse them.
 
+    A phrase, whether term or exception, counts only within one clause.
+
     A score is the logistic function of `length_features` times the `calibration`. By default it
     depends on the matched weight over the square root of the length.
 
@@ -189,28 +224,35 @@ class Lexicon:
         """Each word outside exception phrases at which a term starts, with the heaviest one's weight."""
         return list(self._placed_matches(folded).values())
 
+    def _entries_in(self, reading: str) -> Iterator[tuple[int, int, str, float | None]]:
+        """Each term or exception within a clause: its place, its number of words, the first, its weight."""
+        plain = reading.replace("\n", " ")
+        found = self._automaton.iter(plain) if len(self._automaton) else ()
+        hits = [(last + 1 - length, last, is_stem, weight) for last, (length, is_stem, weight) in found]
+        place = previous = 0
+        for start, last, is_stem, weight in sorted(hits, key=itemgetter(0)):
+            place, previous = place + plain.count(" ", previous, start), start
+            if "\n" not in reading[start + 1 : last] and not (is_stem and plain[last + 1] == " "):
+                word = plain[start + 1 : plain.index(" ", start + 1)]
+                yield place, plain.count(" ", start, last), word, weight
+
     def _placed_matches(self, folded: str) -> dict[int, tuple[str, float]]:
-        """The `matches` in text order, each under the number of words before it."""
-        heaviest: dict[int, float] = {}
+        """The `matches` of either reading in text order, each under the number of words before it."""
+        heaviest: dict[int, tuple[str, float]] = {}
         excused: set[int] = set()
-        found = self._automaton.iter(folded) if len(self._automaton) else ()
-        for last, (length, is_stem, weight) in found:
-            start = last + 1 - length
-            if weight is None:
-                excused.update(range(start, last))
-            elif not (is_stem and folded[last + 1] == " "):
-                heaviest[start] = max(weight, heaviest.get(start, 0))
-        placed, place, previous = {}, 0, 0
-        for start in sorted(heaviest.keys() - excused):
-            place, previous = place + folded.count(" ", previous, start), start
-            placed[place] = folded[start + 1 : folded.index(" ", start + 1)], heaviest[start]
-        return placed
+        for reading in readings(folded):
+            for place, words, word, weight in self._entries_in(reading):
+                if weight is None:
+                    excused.update(range(place, place + words))
+                elif place not in heaviest or weight > heaviest[place][1]:
+                    heaviest[place] = word, weight
+        return {place: heaviest[place] for place in sorted(heaviest.keys() - excused)}
 
     def measure(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """For each text: the number of matches, their mean and peak weight, and the number of words."""
         folded = fold(texts)
         matches = [self._placed_matches(text) for text in folded]
-        words = [text.count(" ") - 1 for text in folded]
+        words = [text.count(" ") + text.count("\n") - 1 for text in folded]
         return (
             np.array([len(found) for found in matches], np.int64),
             np.array([mean_weight(found.values(), n) for found, n in zip(matches, words)], float),
@@ -236,7 +278,8 @@ def score_toxicity(
     """Add `toxicity`, from 0 to 1, and `toxic_matches`, the number of lexicon terms in the whole text.
 
     A text without a match scores 0, and so does a null or empty one. Equal texts score alike. Every
-    row is kept, repeated or not, and so is every column but earlier ones of these two names.
+    row is kept, repeated or not, and so is every column but earlier ones of these two names. An empty
+    table stays empty.
     """
     lexicon = lexicon or Lexicon()
 

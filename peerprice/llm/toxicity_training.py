@@ -15,7 +15,14 @@ from peerprice.llm.arrays import runs
 from peerprice.llm.frames import annotate, chunks, map_batches, stored, text_of, unit_draw
 from peerprice.llm.minhash import MinHash
 from peerprice.llm.shingles import shingle_hashes
-from peerprice.llm.toxicity import Lexicon, fold, folded_terms, passage_features
+from peerprice.llm.toxicity import (
+    Lexicon,
+    fold,
+    folded_terms,
+    passage_features,
+    plain_words,
+    readings,
+)
 
 FOLDS = 4
 STEM_LENGTHS = range(4, 10)
@@ -82,7 +89,8 @@ def _by_group(
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
     """For each word and stem of a batch, the evidence of its texts in each `group`: fold and label."""
     for batch in batches:
-        folded = [text.strip() for texts in chunks(batch["text"]) for text in fold(texts)]
+        folded = [text for texts in chunks(batch["text"]) for text in fold(texts)]
+        folded = [plain_words(readings(text)[0]) for text in folded]
         split = pc.split_pattern(pa.array(folded, pa.string()), " ")
         words, texts = split.flatten().dictionary_encode(), len(folded)
         word, text = np.asarray(words.indices, np.int64), np.asarray(split.value_parent_indices())
@@ -98,6 +106,10 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             yield _by_group(starred, pairs // texts, groups[pairs % texts], _evidence(forms))
 
 
+def _is_attested(folds: Sequence[int]) -> Column:
+    return sum(F.col(f"toxic_texts{part}") for part in folds) >= MIN_TOXIC_TEXTS
+
+
 def _weight(folds: Sequence[int], base_rate: float) -> Column:
     """The `prior` weight of a term, moved into the range that these folds leave plausible.
 
@@ -112,13 +124,10 @@ def _weight(folds: Sequence[int], base_rate: float) -> Column:
         ((toxic + z * z / 2 + side * margin) / (texts + z * z) - base_rate) / (1 - base_rate)
         for side in (-1, 1)
     )
-    is_attested = sum(F.col(f"toxic_texts{part}") for part in folds) >= MIN_TOXIC_TEXTS
-    return F.greatest(F.when(is_attested, low), F.least(high, "prior"))
+    return F.greatest(F.when(_is_attested(folds), low), F.least(high, "prior"))
 
 
-def _lexicons(
-    examples: DataFrame, seed: Lexicon, base_rate: float, max_terms: int
-) -> list[Lexicon]:
+def _lexicons(examples: DataFrame, seed: Lexicon, base_rate: float) -> list[Lexicon]:
     """One lexicon for each fold, learnt without it, and then the one learnt from all folds."""
     names = [f"n{group}" for group in range(2 * FOLDS)]
     names += [f"toxic_texts{part}" for part in range(FOLDS)]
@@ -134,9 +143,9 @@ def _lexicons(
     )
     others = [[part for part in range(FOLDS) if part != left_out] for left_out in range(FOLDS + 1)]
     weights = F.array(*(_weight(folds, base_rate) for folds in others)).alias("weights")
-    best = F.array_max("weights")
-    weighted = totals.select("term", weights).where(best >= MIN_WEIGHT)
-    terms = weighted.orderBy(best.desc(), "term").limit(max_terms).collect()
+    # Most terms are in too few toxic texts, which is much cheaper to see than their weights.
+    weighted = totals.where(_is_attested(range(FOLDS)) | (F.col("prior") > 0)).select("term", weights)
+    terms = sorted(weighted.where(F.array_max("weights") >= MIN_WEIGHT).collect())
     return [
         replace(seed, weights={term: each[i] for term, each in terms if each[i] >= MIN_WEIGHT})
         for i in range(FOLDS + 1)
@@ -174,17 +183,13 @@ def _calibration(examples: DataFrame, lexicons: Sequence[Lexicon], prior: Sequen
 
 
 def fit_lexicon(
-    docs: DataFrame,
-    labels: DataFrame,
-    seed: Lexicon | None = None,
-    max_examples: int = 100_000,
-    max_terms: int = 100_000,
+    docs: DataFrame, labels: DataFrame, seed: Lexicon | None = None, max_examples: int = 100_000
 ) -> Lexicon:
     """Extend and reweigh the `seed` lexicon from `docs` (doc_id, text) and `labels` (doc_id, toxic).
 
-    At most `max_examples` labelled documents are used, chosen by a hash of their ids, and the lexicon
-    keeps at most the `max_terms` heaviest terms. A word or stem of any language enters it if the
-    texts that contain it are toxic far more often than others.
+    At most `max_examples` labelled documents are used, chosen by a hash of their ids. A word or stem
+    of any language enters the lexicon if the texts that contain it are toxic far more often than
+    others. Every such term is kept.
 
     Labels other than 0 and 1, and null ids, are ignored. A document labelled both ways is toxic.
     Without examples of both kinds, as with empty tables, the seed is returned as it is.
@@ -198,5 +203,5 @@ def fit_lexicon(
     if base_rate in (None, 0, 1):
         return seed
     examples = examples.withColumn("group", F.pmod("draw", F.lit(FOLDS)) * 2 + F.col("toxic"))
-    *held_out, learnt = _lexicons(examples, seed, base_rate, max_terms)
+    *held_out, learnt = _lexicons(examples, seed, base_rate)
     return replace(learnt, calibration=_calibration(examples, held_out, seed.calibration))

@@ -1,10 +1,13 @@
 """Toxicity scoring. All insults and their disguises here are made up for the tests."""
 
 import random
+import re
 from itertools import cycle, islice
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -49,6 +52,47 @@ def test_an_exception_excuses_only_its_own_words():
     assert matches("trash, trash can, idiot") == [0.4, 0.9]
 
 
+@pytest.mark.parametrize(
+    "text",
+    ["what an @sshole", "you are an !diot", "what an @$$hole!", "such a dumba$$!", "you $tupid"]
+    + ["You are trash. Can you leave", "You are trash, can you leave", "You are trash!\nCan you leave"],
+)
+def test_neither_a_sign_at_the_edge_nor_a_phrase_across_a_stop_hides_abuse(text):
+    assert len(matches(text)) == 1 and score(text) > 0.2
+
+
+@pytest.mark.parametrize("text", ["the trash can", "@name", "!important", "$455", "It was shut. Up we go"])
+def test_harmless_signs_and_phrases_score_nothing(text):
+    assert score(text, Lexicon({**Lexicon().weights, "ass": 1.0})) == 0
+
+
+SMALL = Lexicon({"as": 0.3, "sia": 0.5, "ao*": 0.4, "as it": 0.8}, ["as to", "o sia o"])
+
+
+def plain_matches(text):
+    """The weights that `SMALL` finds, by trying each entry at each word of each clause."""
+    heaviest, excused, letters = {}, set(), str.maketrans("01457@$!l", "oiastasii")
+    clauses = re.split(r"[.,\n]|!+(?![\w@$!])", text.lower())
+    tokens = [(n, word) for n, part in enumerate(clauses) for word in re.findall(r"[\w@$!]+", part)]
+    tokens = [(n, word) for n, word in tokens if word.strip("@$!")]
+    for read in (lambda word: word.strip("@$!"), str):
+        spelled = [read(w).translate(letters) if re.search("[a-z]", w) else "#" for _, w in tokens]
+        for entry, weight in [*SMALL.weights.items(), *dict.fromkeys(SMALL.exceptions).items()]:
+            size = len(entry.split())
+            for at in range(len(tokens) - size + 1):
+                found = re.fullmatch(entry.replace("*", ".+"), " ".join(spelled[at : at + size]))
+                if found and tokens[at][0] == tokens[at + size - 1][0]:
+                    heaviest[at] = max(weight or 0, heaviest.get(at, 0))
+                    excused.update(() if weight else range(at, at + size))
+    return [heaviest[at] for at in sorted(heaviest.keys() - excused)]
+
+
+@settings(deadline=None, max_examples=2000)
+@given(st.lists(st.sampled_from([*"aAsSilto057@$!.,-\n", *" " * 8, "as ", " sia ", " to", " it", "o "])))
+def test_the_automaton_finds_what_a_plain_matcher_finds(parts):
+    assert matches("".join(parts), SMALL) == plain_matches("".join(parts))
+
+
 def test_each_word_counts_once_with_its_heaviest_term():
     lexicon = Lexicon({"zork*": 0.3, "zorked": 0.8, "zorked out": 0.5})
     assert matches("zork zorks zorked out zorked", lexicon) == [0.3, 0.8, 0.8]
@@ -129,6 +173,15 @@ def test_a_varied_stem_is_learnt_from_a_few_rants_despite_harmless_uses(spark):
     assert fit_lexicon(docs.repartition(5), labels) == lexicon
 
 
+def test_every_telling_term_is_kept_however_many_there_are(spark):
+    abuse = [f"{word}u{word}" for word in words(30_000, 1)]
+    texts = [" ".join(random.Random(n).sample(abuse, len(abuse))) for n in range(8)]
+    texts += [f"{prose(300, n)} " * 2000 for n in range(4)]
+    labels = table(spark, [(n, int(n < 8)) for n in range(12)], LABELS)
+    learnt = fit_lexicon(table(spark, enumerate(texts)), labels).weights
+    assert len(learnt) > 100_000 and learnt.keys() >= set(abuse)
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0)], [(1, 1)]])
 def test_without_both_kinds_of_example_the_seed_stays(spark, labels):
     assert fit_lexicon(table(spark, [(1, "some words")]), table(spark, labels, LABELS)) == Lexicon()
@@ -151,6 +204,8 @@ def test_long_held_out_texts_stay_if_clean_and_go_if_toxic(spark, data_root):
     for kind in [(lang, toxic) for lang in ("de", "es", "fr") for toxic in (0, 1)]:
         joined = " ".join(row.text or "" for row in parts if (row.lang, row.toxic) == kind)
         rows.append((*kind, " ".join(islice(cycle(joined.split()), 20_000))))
+    short = ["what an @sshole", "you are an !diot", "You are trash. Can you leave"]
+    rows += [("en", 1, text) for text in short] + [("en", 0, "@name, the trash can")]
     long_docs = table(spark, rows, "lang string, toxic int, text string")
     kept = corpus_pipeline.drop_toxic(spark, long_docs, data_dir)
-    assert sorted(tuples(kept.select("lang", "toxic"))) == [("de", 0), ("es", 0), ("fr", 0)]
+    assert sorted(tuples(kept.select("lang", "toxic"))) == [("de", 0), ("en", 0), ("es", 0), ("fr", 0)]
