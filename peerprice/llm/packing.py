@@ -2,6 +2,10 @@
 
 Documents are laid end to end in order of their ids. The stream is cut at document or sentence
 boundaries so that padding plus the penalties for truncated documents is least.
+
+A hash of the id draws documents in proportion to their size, and every few draws end a range, which
+is packed on its own. A task gets a sector of whole ranges and finds their ends by counting the draws
+as it reads. So ranges have the same size in any corpus, and the texts are shuffled once.
 """
 
 from __future__ import annotations
@@ -21,9 +25,10 @@ from pyspark.sql import functions as F
 from peerprice.llm.arrays import Ragged, bounds_of, spans
 from peerprice.llm.bpe import ENCODING_CHUNK_BYTES, PACKED_ID, Codec
 from peerprice.llm.frames import chunks, map_batches, range_index, stored, text_of, unit_draw
+from peerprice.operators.sequences import running_totals
 
-# The corpus is cut into at most this many ranges of ids. Beyond that, the ranges grow instead.
-MAX_RANGES = 1 << 16
+# The work is shared out in at most this many sectors. Their number has no effect on the result.
+MAX_SECTORS = 1 << 16
 _DRAWS_PER_RANGE = 8
 
 _PIECE = (
@@ -87,15 +92,15 @@ def best_cuts(places: Sequence[int], penalties: Sequence[int], window: int) -> l
 class _Packer:
     """Packs the sorted documents of one task, a block at a time."""
 
-    def __init__(self, codec: Codec, rules: PackingRules) -> None:
-        self._codec, self._rules = codec, rules
+    def __init__(self, codec: Codec, rules: PackingRules, draws_per_sector: int) -> None:
+        self._codec, self._rules, self._draws_per_sector = codec, rules, draws_per_sector
         self._always_ends, self._ends_before_space, self._starts_with_space = (
             np.asarray(pc.match_substring_regex(codec.tokens, pattern))
             for pattern in (_ALWAYS_ENDS, _ENDS_BEFORE_SPACE, r"^\s")
         )
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for id_range, documents in groupby(self._encoded(batches), itemgetter(0)):
+        for id_range, documents in groupby(self._in_ranges(batches), itemgetter(0)):
             first_sequence = id_range << 32
             for doc_ids, block in self._blocks(documents):
                 cuts = np.array(best_cuts(*self._candidates(block), self._rules.window))
@@ -106,7 +111,18 @@ class _Packer:
         for batch in batches:
             parts = map(self._codec.encode, chunks(batch["text"], ENCODING_CHUNK_BYTES))
             ids = (row for part in parts for row in part)
-            yield from zip(batch["id_range"].to_pylist(), batch["doc_id"].to_pylist(), ids)
+            yield from zip(*batch.select(["sector", "doc_id", "is_drawn"]).to_pydict().values(), ids)
+
+    def _in_ranges(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """The range, id and tokens of each document. Its range follows from the drawn ids before it."""
+        for sector, documents in groupby(self._encoded(batches), itemgetter(0)):
+            draws = sector * self._draws_per_sector
+            for doc_id, namesakes in groupby(documents, itemgetter(1)):
+                any_drawn = False
+                for *_, is_drawn, ids in namesakes:
+                    any_drawn |= is_drawn
+                    yield draws // _DRAWS_PER_RANGE, doc_id, ids
+                draws += any_drawn
 
     def _blocks(self, documents: Iterable[tuple]) -> Iterator[tuple[pa.Array, Ragged]]:
         separator = np.array([self._rules.separator_id], PACKED_ID)
@@ -157,18 +173,13 @@ def _pieces(doc_ids: pa.Array, block: Ragged, cuts: np.ndarray, first_sequence:
     ]
 
 
-def _range_starts(docs: DataFrame, range_bytes: int) -> list[int]:
-    """The ids that begin a range: every so many of a sample that is drawn in proportion to text size.
-
-    A hash of the id draws it, so unlike with `repartitionByRange` every run gets the same ranges.
-    """
-    priority = unit_draw(F.xxhash64("doc_id")) / (F.octet_length("text") + 1)
-    rate, most = _DRAWS_PER_RANGE / range_bytes, MAX_RANGES * _DRAWS_PER_RANGE
-    drawn = docs.where(priority < rate).select("doc_id", priority.alias("priority")).dropna()
-    drawn = stored(drawn, "draws")
-    chosen = drawn.where(F.col("priority") * drawn.count() < rate * most)
-    chosen = chosen.orderBy("priority", "doc_id").limit(most)
-    return np.unique(chosen.toArrow()["doc_id"])[_DRAWS_PER_RANGE::_DRAWS_PER_RANGE].tolist()
+def _sectors(docs: DataFrame) -> tuple[list[int], int]:
+    """The ids that begin a sector, and the number of drawn ids in each: that of some whole ranges."""
+    drawn = stored(docs.where("is_drawn").select("doc_id").distinct(), "draws")
+    draws = _DRAWS_PER_RANGE * (drawn.count() // (_DRAWS_PER_RANGE * MAX_SECTORS) + 1)
+    ends = running_totals(drawn, ["doc_id"], {"number": F.lit(1)}).where(F.col("number") % draws == 0)
+    starts = ends.select(F.try_add("doc_id", F.lit(1))).dropna()
+    return sorted(start for (start,) in starts.collect()), draws
 
 
 def pack(
@@ -189,14 +200,21 @@ def pack(
     ignored, and an empty table gives no pieces. The result does not depend on partitioning.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_of(text).alias("text"))
-    id_range = range_index(F.col("doc_id"), _range_starts(docs, rules.range_bytes))
-    ranges = docs.withColumn("id_range", id_range).repartition("id_range")
-    ordered = ranges.sortWithinPartitions("id_range", "doc_id", "text")
-    return map_batches(ordered, _Packer(codec, rules), _PIECE)
+    chance = (F.octet_length("text") + 1.0) * _DRAWS_PER_RANGE / rules.range_bytes
+    is_drawn = F.col("doc_id").isNotNull() & (unit_draw(F.xxhash64("doc_id")) < chance)
+    docs = docs.withColumn("is_drawn", is_drawn)
+    starts, draws_per_sector = _sectors(docs)
+    sectors = docs.withColumn("sector", range_index(F.col("doc_id"), starts)).repartition("sector")
+    ordered = sectors.sortWithinPartitions("sector", "doc_id", "text")
+    return map_batches(ordered, _Packer(codec, rules, draws_per_sector), _PIECE)
 
 
 def sequences(pieces: DataFrame, window: int = PackingRules.window, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its `length` without padding, and `packed_ids` padded to the window."""
+    """One row per sequence: its `length` without padding, and `packed_ids` padded to the window.
+
+    `pieces` are those of `pack` with the same window, so none is null or repeated. Other columns are
+    ignored, and no pieces give no sequences.
+    """
     in_order = F.array_sort(F.collect_list(F.struct("offset", "packed_ids")))["packed_ids"]
     joined = F.aggregate(in_order, F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
     padding = F.lit(np.array(pad_id, PACKED_ID).tobytes())

@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from peerprice.llm import queries
+from peerprice.llm import packing, queries
 from peerprice.llm.packing import PackingRules, best_cuts, pack, sequences
 from tests.llm.corpus import prose, table, tuples, with_clutter
 
@@ -57,7 +57,7 @@ def test_odd_rows_in_many_blocks(spark, codec, tokenizer):
     rows = [(None, "no id"), (-(2**63), None), (1, ""), (2, "same"), (2, "same"), (3, prose(9000, 1))]
     rows += [(2**n, f"{prose(n * 3, n)}. {prose(5, n)}.\n") for n in range(2, 63)]
     rules = PackingRules(window=64, block_tokens=500, range_bytes=2000)
-    docs = with_clutter(table(spark, rows[::-1]), "id_range", "length")
+    docs = with_clutter(table(spark, rows[::-1]), "sector", "is_drawn", "length")
     pieces = in_order(pack(docs, codec, rules))
     assert pieces == in_order(pack(docs.repartition(5), codec, rules))
     assert len({piece.sequence_id >> 32 for piece in pieces}) > 2
@@ -74,6 +74,16 @@ def test_odd_rows_in_many_blocks(spark, codec, tokenizer):
         assert offsets == (0, *accumulate(lengths))[:-1] and sum(lengths) <= 64
 
 
+def test_a_corpus_with_more_ranges_than_sectors_is_packed_the_same(spark, codec, monkeypatch):
+    docs = table(spark, [(n // 2, prose(5 + n % 40, n)) for n in range(1200)])
+    rules = PackingRules(window=64, range_bytes=3000)
+    pieces = in_order(pack(docs, codec, rules))
+    assert len({piece.sequence_id >> 32 for piece in pieces}) > 4 * 7
+    for sectors in (1, 7):
+        monkeypatch.setattr(packing, "MAX_SECTORS", sectors)
+        assert in_order(pack(docs, codec, rules)) == pieces
+
+
 def test_an_empty_table_gives_no_pieces(spark, codec):
     assert tuples(pack(table(spark, []), codec)) == []
 
