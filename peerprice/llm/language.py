@@ -276,6 +276,6 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text")
 
     A text that is null or has no letter is 'und' with score 0, as is every text for a model without
     languages. A tie goes to the first language in ascending order. Every row is kept, repeated or
-    not, and so is every column but earlier ones of these two names.
+    not, and so is every column but earlier ones of these two names. An empty table stays empty.
     """
     return annotate(docs, text_of(text), model.predict, "lang_pred string, lang_score double")

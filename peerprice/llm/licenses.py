@@ -187,7 +187,7 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex, text: str = "text") -> D
     Matches may overlap, and those with one start are in the order of the templates.
 
     A null or empty text has no words and no matches. Every row is kept, repeated or not, and so is
-    every column but earlier ones of these two names.
+    every column but earlier ones of these two names. An empty table stays empty.
     """
     return annotate(docs, text_of(text), index.scan, f"n_words long, license_matches {_MATCHES}")
 

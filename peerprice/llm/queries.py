@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from peerprice.llm import alignment, bit_sliced, bpe, toxicity
 from peerprice.llm.extraction import extract_main_text
-from peerprice.llm.frames import stored
+from peerprice.llm.frames import broadcast_if_small, stored, text_of
 from peerprice.llm.jaccard_join import jaccard_components
 from peerprice.llm.language import LanguageModel, fit_language_model, identify_language
 from peerprice.llm.licenses import build_license_index, license_labels, scan_licenses
 from peerprice.llm.merkle import build_manifest
+from peerprice.llm.minhash import as_hex, likeness, near_duplicates, with_signatures
 from peerprice.llm.packing import pack
 from peerprice.llm.pieces import load_pieces
 from peerprice.llm.sharding import assign_shards, shard_of
@@ -129,6 +130,26 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return piece_report(pack(read_table(spark, data_dir), bpe.load_codec()))
 
 
+def fingerprint_report(docs: DataFrame, versions: DataFrame) -> DataFrame:
+    """The fingerprint of each text of `versions`, and its likeness to `edited_text` and `next_text`.
+
+    `component_id` comes from the band join with verified Jaccard similarity over all of `docs`.
+    """
+    copies = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id"))
+    signed = with_signatures(versions, {"own": "text", "edited": "edited_text", "next": "next_text"})
+    report = signed.select(
+        "doc_id",
+        F.length(text_of("text")).cast("long").alias("n_chars"),
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        as_hex("own").alias("fingerprint"),
+        as_hex("edited").alias("edited_fingerprint"),
+        likeness("own", "edited").alias("near_edited"),
+        likeness("own", "next").alias("near_next"),
+    )
+    classed = report.join(broadcast_if_small(copies), "doc_id", "left")
+    return classed.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
+
 def trigram_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's component under the exact join of three-word shingles at a similarity of 0.9."""
     return jaccard_components(read_table(spark, data_dir), width=3, threshold=0.9)

@@ -103,6 +103,9 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Store assigned rows as one Parquet subfolder per shard, whose files ascend by `slot`."""
+    """Store assigned rows as one Parquet subfolder per shard, whose files ascend by `slot`.
+
+    Every row is written with all of its columns, null or repeated. A shard without rows gets no folder.
+    """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     replace_folder(sharded.sparkSession, folder, marking(ordered).partitionBy("shard").parquet)

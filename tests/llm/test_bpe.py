@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from peerprice.llm import queries
 from peerprice.llm.arrays import byte_rows, list_rows
-from peerprice.llm.bpe import Codec, decode, encode, load_codec
+from peerprice.llm.bpe import Codec, decode, encode, load_codec, round_trip
 from tests.llm.corpus import prose, table, tuples, with_clutter
 
 PARTS = [" ", "  ", "\n", "\t", "\xa0", "\u3000", "\x1c", "\x85", "'", "s", "re", "ll", "S", "aa", "é"]
@@ -76,7 +76,9 @@ def test_odd_rows(spark, codec, tokenizer):
     docs = with_clutter(table(spark, [(None, text) for text in texts]), "ids", "decoded")
     result = decode(encode(docs, codec), codec).select("ids", "decoded")
     assert tuples(result) == [(ids_of(tokenizer, text), text or "") for text in texts]
-    assert decode(encode(docs.limit(0), codec), codec).count() == 0
+    both_ways = round_trip(docs, codec).select("n_tokens", "decoded")
+    assert tuples(both_ways) == [(len(ids_of(tokenizer, text)), text or "") for text in texts]
+    assert decode(encode(docs.limit(0), codec), codec).count() == round_trip(docs.limit(0), codec).count() == 0
 
 
 def test_null_and_unknown_ids_are_skipped(spark, codec):

@@ -1,6 +1,9 @@
 """The pipeline, on the sample documents plus planted ones that are made up for the test."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from peerprice.llm.queries import read_table
@@ -30,13 +33,15 @@ def inputs_seen(monkeypatch):
     return seen
 
 
-def test_each_stage_removes_its_planted_documents(spark, small_dir, tmp_path, inputs_seen):
+def test_each_stage_removes_its_planted_documents(spark, small_dir, tmp_path, inputs_seen, tokenizer):
     sample, labels = read_table(spark, small_dir), read_table(spark, small_dir, "labels")
     clean = sample.join(labels.where("toxic = 0 AND quality = 1"), "doc_id").orderBy("doc_id").collect()
     text = next(doc.text for doc in clean if doc.lang == "en" and doc.n_chars > 2000)
     planted = [(1001, None), (1002, ""), (1003, "12345 !!!"), (1004, "これは知らない文字です")]
     planted += [(1005, f"{text[:600]} stup1d m0r0n, w0rthless idi0t"), (1006, text), (1006, text)]
     planted += [(1007, f"{text} and the end"), (None, text)]
+    long_text = " ".join(random.Random(1).choices(text.split(), k=150_000))
+    planted += [(1008, long_text)]
     docs = sample.unionByName(table(spark, planted), allowMissingColumns=True)
     docs = with_clutter(docs, "lang_score", "toxicity", "component_id", "offset")
 
@@ -44,11 +49,18 @@ def test_each_stage_removes_its_planted_documents(spark, small_dir, tmp_path, in
 
     assert [columns for columns, _ in inputs_seen] == [docs.columns] * 4
     survivors = [{i for i in ids if i is None or i > 1000} for _, ids in inputs_seen[1:]]
-    assert survivors == [{1005, 1006, 1007, None}, {1006, 1007, None}, set()]
+    assert survivors == [{1005, 1006, 1007, 1008, None}, {1006, 1007, 1008, None}, {1008}]
+    assert sum(p.length for p in pieces if p.doc_id == 1008) == len(tokenizer.encode(long_text)) + 1
     assert {doc.doc_id for doc in clean} <= set(inputs_seen[2][1])
     assert sorted(piece.doc_id for piece in pieces if piece.start == 0) == sorted(inputs_seen[3][1])
 
 
+def test_a_corpus_without_language_labels_is_refused(spark, small_dir, tmp_path):
+    docs = read_table(spark, small_dir).withColumn("lang", F.lit(None).cast("string"))
+    with pytest.raises(ValueError, match="language to learn from"):
+        corpus_pipeline.run(spark, data_folder(tmp_path, docs, read_table(spark, small_dir, "labels")))
+
+
 def test_empty_tables_give_no_pieces(spark, small_dir, tmp_path):
     docs, labels = (read_table(spark, small_dir, name).limit(0) for name in ("documents", "labels"))
     assert corpus_pipeline.run(spark, data_folder(tmp_path, docs, labels)).count() == 0

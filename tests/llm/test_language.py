@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from peerprice.llm import queries
 from peerprice.llm.arrays import Ragged
 from peerprice.llm.language import (
+    FEATURES,
+    LanguageModel,
     Leader,
+    Sparse,
     Training,
     best_temperature,
     fit_language_model,
@@ -60,6 +63,34 @@ def test_one_step_follows_the_ftrl_formulas():
     assert leader.weights() == pytest.approx(np.array([[0.4, -0.4], [0, 0], [0, 0]]))
 
 
+def test_training_equals_a_dense_loop_over_spelled_out_grams(spark):
+    rows = [(n, sentence(lang, n, 4), lang) for n, lang in enumerate([*SYLLABLES] * 5)]
+    rules = Training(calibration_share=0, shards=1, passes=3, batch_size=len(rows))
+    padded = [f" {text} " for _, text, _ in rows]
+    bags = [Counter(t[i : i + n] for n in (1, 2, 3) for i in range(len(t) - n + 1)) for t in padded]
+    counts = np.array([[bag[gram] for gram in sorted(set().union(*bags))] for bag in bags])
+    idf = 1 + np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0)))
+    inputs = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
+    inputs /= np.linalg.norm(inputs, axis=1, keepdims=True)
+    z, n, weights = np.zeros((3, inputs.shape[1], 3))
+    for _ in range(rules.passes):
+        odds = np.exp(inputs @ weights)
+        gradient = inputs.T @ (odds / odds.sum(axis=1, keepdims=True) - np.tile(np.eye(3), (5, 1)))
+        z += gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / rules.rate * weights
+        n += gradient**2
+        step = (rules.damping + np.sqrt(n)) / rules.rate + rules.l2
+        weights = np.where(abs(z) > rules.l1, (np.sign(z) * rules.l1 - z) / step, 0)
+
+    model = fit_language_model(table(spark, rows, FIELDS), rules)
+    assert model.logits(pa.array(padded)) == pytest.approx(inputs @ weights, abs=1e-3)
+
+
+def test_a_tie_goes_to_the_first_language():
+    undecided = LanguageModel(["aa", "bb"], np.ones(FEATURES), Sparse(np.zeros((2, FEATURES))))
+    languages, scores = undecided.predict(pa.array(["text"]))
+    assert (languages.to_pylist(), scores.tolist()) == (["aa"], [0.5])
+
+
 def test_the_temperature_undoes_overconfidence():
     draw = np.random.default_rng(0)
     logits = draw.normal(size=(20_000, 3))

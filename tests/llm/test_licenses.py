@@ -55,6 +55,30 @@ def test_anchors_are_the_words_that_are_rare_in_the_corpus(spark):
     assert found(index, "grant scarce unusual", "common usual grant") == [{"own": 1.0}, {}]
 
 
+def test_matches_with_slack_equal_those_of_a_sliding_search(spark):
+    # Without a corpus all words weigh the same, and the first one of the first key phrase is the pivot.
+    template, rules = Template("own", "own", "a {b c} d e {f g} h"), ScanRules(slack=2, min_score=0.7)
+    index, draw = build_license_index(table(spark, []), [template], rules), random.Random(1)
+
+    def sliding(split):
+        def stands(phrase, place, slack=rules.slack):
+            starts = range(max(place - slack, 0), place + slack + 1)
+            return any(split[start : start + len(phrase)] == [*phrase] for start in starts)
+
+        for origin in range(-1, len(split)):
+            score = sum(stands(word, origin + place) for place, word in enumerate("abcdefgh")) / 8
+            if stands("bc", origin + 1, 0) and stands("fg", origin + 5) and score >= rules.min_score:
+                yield origin + 1, score
+
+    def garbled(word):
+        return draw.choices([[word], [], [word, "x"], ["x", "x", draw.choice("abcdefgh")]], [12, 1, 1, 1])[0]
+
+    texts = [[each for word in "abcdefgh" * (n % 4) for each in garbled(word)] for n in range(1000)]
+    matches = index.scan(pa.array([*map(" ".join, texts)]))[1]
+    assert [[match[2:] for match in row] for row in matches] == [[*sliding(text)] for text in texts]
+    assert len({match[3] for row in matches for match in row}) == 3
+
+
 def test_a_template_needs_a_key_phrase(spark):
     with pytest.raises(ValueError, match="key phrase"):
         build_license_index(table(spark, []), [Template("bare", "bare", "no braces")])

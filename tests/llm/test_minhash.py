@@ -1,8 +1,13 @@
 """MinHash signatures, and near duplicates against brute force."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from peerprice.llm.minhash import as_hex, likeness, near_duplicates, with_signatures
+from peerprice.llm import queries
+from peerprice.llm.arrays import Ragged
+from peerprice.llm.minhash import MinHash, as_hex, likeness, near_duplicates, with_signatures
+from peerprice.llm.shingles import shingle_hashes
 from tests.llm.corpus import components, families, prose, shingles, table, tuples, with_clutter
 
 
@@ -16,6 +21,27 @@ def test_likeness_estimates_the_jaccard_similarity(spark):
     assert max(map(abs, errors)) < 0.15 and abs(sum(errors)) / len(errors) < 0.03
 
 
+def test_a_signature_is_the_plain_minimum_under_each_permutation():
+    minhash = MinHash()
+    at_zero, at_one = minhash.signatures(Ragged(np.array([0, 1], np.uint64), np.arange(3))).tolist()
+    permutations = [((one - zero) % 2**32, zero) for zero, one in zip(at_zero, at_one)]
+    assert len(set(permutations)) == 128 and all(factor % 2 for factor, _ in permutations)
+    texts = [prose(length, length) for length in (0, 1, 5, 0, 6, 300)]
+    for text, signature in zip(texts, minhash.signatures(shingle_hashes(pa.array(texts), 5)).tolist()):
+        runs = pa.array(["", *map(" ".join, shingles(text, 5))])
+        hashes = shingle_hashes(runs, 5).values.tolist()
+        least = [min(((a * x + b) % 2**32 for x in hashes), default=2**32 - 1) for a, b in permutations]
+        assert signature == least
+
+
+def test_the_report_compares_each_text_with_its_two_counterparts(spark):
+    rows = [(1, "a b", "a b", "c"), (2, "A b", "x", "a b"), (3, None, "", None)]
+    versions = table(spark, rows, "doc_id long, text string, edited_text string, next_text string")
+    report = queries.fingerprint_report(versions, versions).orderBy("doc_id")
+    found = report.select("n_chars", "near_edited", "near_next", "component_id")
+    assert tuples(found) == [(3, 1, 0, 1), (3, 0, 1, 1), (0, 1, 1, 3)]
+
+
 def test_signatures_of_odd_rows(spark):
     start = prose(50_000, 1)
     texts = [None, "", " \n", "One two", "one  TWO", "two one", start, f"{start} {prose(50_000, 2)}"]
