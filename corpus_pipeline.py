@@ -29,8 +29,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep documents whose language score is at least `MIN_LANGUAGE_SCORE`.
 
     Only the text counts, so repeated rows fare alike. One that is null or has no letter goes.
+    Without a single language label to learn from, every text would go, so that is an error.
     """
     model = queries.language_model(spark, sf_dir)
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError(f"no document in {sf_dir} has a language to learn from")
     is_clear = F.col("lang_score") >= MIN_LANGUAGE_SCORE
     return keep_where(docs, lambda rows: identify_language(rows, model), is_clear)
 
