@@ -11,30 +11,31 @@ needed to carry embeddings or logits from one model over to another.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerprice.llm.arrays import Ragged, bounds_of, byte_rows, differs_from_previous, runs, spans
-from peerprice.llm.frames import annotate, chunks, map_batches, stored, text_of
+from peerprice.llm.arrays import Ragged, bounds_of, byte_rows, products, runs, spans
+from peerprice.llm.frames import annotate, stored, text_of
 
-# The counts of at most this many id pairs, the most frequent, are broadcast. All others are joined.
-MAX_BROADCAST_PAIRS = 1 << 20
-LINKS_PER_STEP = 1 << 20
+# The counts of at most this many id pairs, the most frequent, are broadcast. All others are shuffled.
+MAX_BROADCAST_PAIRS = 1_000_000
+LINKS_PER_STEP = 1 << 18
 
 _CHUNK_BYTES = 1 << 21
 # In a group with more tokens of one side, equal ids are counted before they are paired.
 _LARGE_GROUP = 16
-_ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string"
+_PAIR = ["a_id", "b_id"]
+_ALIGNED = (
+    "n_a long, n_b long, n_groups long, n_links long, groups string, "
+    "links array<struct<a_id: int, b_id: int, times: long>>"
+)
 
 
 class Tokenizer(Protocol):
@@ -100,6 +101,14 @@ def _tallied(groups: Ragged) -> tuple[Ragged, np.ndarray]:
     return groups.keep(counts > 0), counts[counts > 0]
 
 
+def _summed(keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The distinct keys, ascending, above the sums of their weights. Most weights are 1."""
+    ordered, heavy = np.sort(keys), np.flatnonzero(weights > 1)
+    firsts, sums = runs(ordered)
+    np.add.at(sums, np.searchsorted(ordered[firsts], keys[heavy]), weights[heavy] - 1)
+    return np.stack([ordered[firsts], sums])
+
+
 @dataclass(frozen=True)
 class Groups:
     """The ids that each group has on side `a` and on side `b`, and the `bounds` of each text's groups."""
@@ -114,18 +123,18 @@ class Groups:
         links = Ragged(self.a.lengths * self.b.lengths, self.bounds)
         return [*tokens, links.lengths, links.sums()]
 
-    def links(self, b_size: int) -> Iterator[tuple[Ragged, np.ndarray]]:
-        """Step by step, each text's pairs as `a * b_size + b`, and how many links each stands for."""
+    def links(self, a_size: int, b_size: int) -> pa.Array:
+        """For each text, its distinct pairs of linked ids and the number of `times` that each is linked."""
         (a, a_counts), (b, b_counts) = _tallied(self.a), _tallied(self.b)
-        firsts, widths = np.repeat(b.bounds[:-1], a.lengths), np.repeat(b.lengths, a.lengths)
-        before = bounds_of(widths)
-        steps = np.searchsorted(before, np.arange(0, before[-1], LINKS_PER_STEP))
-        for start, end in pairwise([*steps, len(widths)]):
-            at_a = np.repeat(np.arange(start, end), widths[start:end])
-            at_b = spans(firsts[start:end], widths[start:end])
-            pairs = a.values[at_a].astype(np.int64) * b_size + b.values[at_b]
-            bounds = before[a.bounds[self.bounds].clip(start, end)] - before[start]
-            yield Ragged(pairs, bounds), a_counts[at_a] * b_counts[at_b]
+        texts = Ragged(a.values, a.bounds[self.bounds])
+        a_keys = (texts.owners() * a_size + a.values) * b_size
+        parts = [np.empty((2, 0), np.int64)]
+        for at_a, at_b in products(a.lengths, b.lengths, LINKS_PER_STEP):
+            parts.append(_summed(a_keys[at_a] + b.values[at_b], a_counts[at_a] * b_counts[at_b]))
+        keys, times = _summed(*np.concatenate(parts, axis=1))
+        owners, a_ids, b_ids = np.unravel_index(keys, (len(texts), a_size, b_size))
+        pairs = pa.StructArray.from_arrays([a_ids, b_ids, times], [*_PAIR, "times"])
+        return Ragged(pairs, np.searchsorted(owners, np.arange(len(texts) + 1))).to_lists()
 
 
 @dataclass(frozen=True)
@@ -180,14 +189,18 @@ class Aligner:
 def align(docs: DataFrame, aligner: Aligner, text: str = "text") -> DataFrame:
     """Add each whole text's `groups`, as `a1,a2|b1;a3|b2,b3`, and `n_a`, `n_b`, `n_groups`, `n_links`.
 
-    A text that is null or empty, or that the tokens of a side do not spell byte for byte, has zeros
-    and ''. Every row is kept, repeated or not, and so is every column but earlier ones of these
-    names. An empty table stays empty. `parse_groups` turns the groups into arrays.
+    `links` lists each `a_id` and `b_id` that the text links, with the number of `times`. So a long
+    group costs no entry per link. `parse_groups` turns the groups into arrays.
+
+    A text that is null or empty, or that the tokens of a side do not spell byte for byte, has zeros,
+    '' and no links. Every row is kept, repeated or not, and so is every column but earlier ones of
+    these names. An empty table stays empty.
     """
 
     def aligned(texts: pa.Array) -> list:
         groups = aligner.groups(texts)
-        return [*groups.sizes(), aligner.spell(groups)]
+        links = groups.links(len(aligner.a.tokens), len(aligner.b.tokens))
+        return [*groups.sizes(), aligner.spell(groups), links]
 
     return annotate(docs, text_of(text), aligned, _ALIGNED, _CHUNK_BYTES)
 
@@ -202,97 +215,41 @@ def parse_groups(groups: Column | str) -> Column:
     return F.transform(F.array_remove(F.split(groups, ";"), ""), sides)
 
 
-def count_links(docs: DataFrame, aligner: Aligner, text: str = "text") -> DataFrame:
-    """For each linked `a_id` and `b_id`, the number of `documents` that link them, over all rows.
+def count_links(aligned: DataFrame) -> DataFrame:
+    """For each `a_id` and `b_id` in the `links` of aligned rows, the number of `documents` that have it.
 
     A pair `is_best` if no pair of its A id has more; ties all are. A repeated row counts each time,
     and a text without groups not at all. The table cannot outgrow the product of the vocabularies.
     """
-    b_size = len(aligner.b.tokens)
-
-    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            for texts in chunks(batch["text"], _CHUNK_BYTES):
-                held = np.empty(0, np.int64)
-                for pairs, _ in aligner.groups(texts).links(b_size):
-                    held = np.sort(np.append(held, pairs.values * len(texts) + pairs.owners()))
-                    held = held[differs_from_previous(held)]
-                firsts, documents = runs(held // len(texts))
-                yield [*np.divmod(held[firsts] // len(texts), b_size), documents]
-
-    texts = docs.select(text_of(text).alias("text"))
-    parts = map_batches(texts, partial_counts, "a_id int, b_id int, documents long")
-    counts = parts.groupBy("a_id", "b_id").agg(F.sum("documents").alias("documents"))
+    pairs = aligned.select(F.inline("links")).groupBy(*_PAIR).agg(F.count("*").alias("documents"))
     highest = F.max("documents").over(Window.partitionBy("a_id"))
-    return stored(counts.withColumn("is_best", F.col("documents") == highest), "link-counts")
+    return stored(pairs.withColumn("is_best", F.col("documents") == highest), "link-counts")
 
 
-@dataclass(frozen=True)
-class _FrequentPairs:
-    """The part of the link counts that every task holds."""
-
-    pairs: pd.Index
-    is_best: np.ndarray
-    documents: np.ndarray
-
-    def support(self, groups: Groups, b_size: int) -> list:
-        """For each text: its best links and its sum of counts among these pairs, and its other links."""
-        texts = len(groups.bounds) - 1
-        totals = np.zeros((2, texts), np.int64)
-        others = [np.empty((3, 0), np.int64)]
-        for pairs, links in groups.links(b_size):
-            found = self.pairs.get_indexer(pairs.values)
-            missing = np.flatnonzero(found < 0)
-            others.append(np.stack([pairs.row_at(missing), pairs.values[missing], links[missing]]))
-            for total, values in zip(totals, (self.is_best, self.documents)):
-                total += Ragged(np.append(values, 0)[found] * links, pairs.bounds).sums()
-        owners, *columns = np.concatenate(others, axis=1)
-        rest = pa.StructArray.from_arrays(columns, ["pair", "links"])
-        return [*totals, Ragged(rest, np.searchsorted(owners, np.arange(texts + 1))).to_lists()]
-
-
-def _add_rare_links(rows: DataFrame, rare: str, counts: DataFrame) -> DataFrame:
-    """Look up the links listed in the column `rare` by a join, and add them to the sums of their rows."""
+def _with_counts(links: DataFrame, counts: DataFrame) -> DataFrame:
+    """Join links with their counts. The frequent pairs, which would skew a shuffle, are broadcast."""
+    if counts.count() <= MAX_BROADCAST_PAIRS:
+        return links.join(F.broadcast(counts), _PAIR)
+    frequent = counts.orderBy(F.desc("documents")).limit(MAX_BROADCAST_PAIRS)
+    frequent = F.broadcast(stored(frequent, "frequent-pairs"))
+    rare = links.join(frequent, _PAIR, "left_anti")
+    return links.join(frequent, _PAIR).unionByName(rare.join(counts, _PAIR))
+
+
+def with_support(aligned: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Replace the `links` of aligned rows by how well the `counts`, by default their own, support them.
+
+    `n_best` is the number of a row's links whose pair is best, and `count_sum` the sum of the pairs'
+    documents over all its links. A pair that the counts lack counts 0, and so does a row without links.
+
+    Every row is kept, repeated or not, and so is every other column but earlier ones of these names.
+    They are stored on the way, so drop those that are not needed first. An empty table stays empty.
+    """
     number = f"row_{uuid.uuid4().hex}"
-    rows = stored(rows.withColumn(number, F.monotonically_increasing_id()), "alignments")
     terms = {"n_best": F.col("is_best").cast("long"), "count_sum": F.col("documents")}
-    sums = F.struct(*[F.sum(term * F.col("links")).alias(name) for name, term in terms.items()])
-    found = rows.select(number, F.inline(rare)).join(counts, "pair")
-    joined = rows.drop(rare).join(found.groupBy(number).agg(sums.alias(rare)), number, "left")
-    totals = {name: F.col(name) + F.coalesce(F.col(rare)[name], F.lit(0)) for name in terms}
-    return joined.withColumns(totals).drop(number, rare)
-
-
-def align_with_support(
-    docs: DataFrame,
-    aligner: Aligner,
-    counts: DataFrame,
-    keep: Sequence[Column | str] | None = None,
-    text: str = "text",
-) -> DataFrame:
-    """`align`, and add how well the table `counts` of `count_links` supports each text's links.
-
-    `n_best` is the number of its links whose pair is best, and `count_sum` the sum of their pairs'
-    documents over all its links. A pair that the table lacks counts 0. Odd rows fare as in `align`.
-
-    With `keep`, only those columns or expressions of the aligned rows stay beside the two sums. That
-    spares storing the texts and groups when the table is too large to be broadcast whole.
-    """
-    b_size, rare = len(aligner.b.tokens), f"rare_{uuid.uuid4().hex}"
-    pair = (F.col("a_id").cast("long") * b_size + F.col("b_id")).alias("pair")
-    counts = counts.select(pair, "is_best", "documents")
-    is_whole = counts.count() <= MAX_BROADCAST_PAIRS
-    top = counts if is_whole else counts.orderBy(F.desc("documents")).limit(MAX_BROADCAST_PAIRS)
-    pairs, *values = map(np.asarray, top.toArrow().columns)
-    frequent = docs.sparkSession.sparkContext.broadcast((pd.Index(pairs), *values))
-
-    def supported(texts: pa.Array) -> list:
-        groups = aligner.groups(texts)
-        support = _FrequentPairs(*frequent.value).support(groups, b_size)
-        return [*groups.sizes(), aligner.spell(groups), *support]
-
-    fields = f"{_ALIGNED}, n_best long, count_sum long, {rare} array<struct<pair: long, links: long>>"
-    rows = annotate(docs, text_of(text), supported, fields, _CHUNK_BYTES)
-    if keep is not None:
-        rows = rows.select(*keep, "n_best", "count_sum", rare)
-    return rows.drop(rare) if is_whole else _add_rare_links(rows, rare, counts)
+    rows = stored(aligned.drop(*terms).withColumn(number, F.monotonically_increasing_id()), "aligned")
+    links = rows.select(number, F.inline("links"))
+    counted = _with_counts(links, count_links(rows) if counts is None else counts).groupBy(number)
+    sums = counted.agg(*[F.sum(term * F.col("times")).alias(name) for name, term in terms.items()])
+    supported = rows.drop("links").join(sums, number, "left").drop(number)
+    return supported.withColumns({name: F.coalesce(name, F.lit(0)) for name in terms})

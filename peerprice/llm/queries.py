@@ -169,9 +169,8 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     aligner = alignment.Aligner(bpe.load_codec(match_specials=False), load_pieces())
     sizes = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    counts = alignment.count_links(docs, aligner)
-    rows = alignment.align_with_support(docs, aligner, counts, [*sizes, digest.alias("groups_sha256")])
-    return rows.select(*sizes, "n_best", "count_sum", "groups_sha256")
+    aligned = alignment.align(docs, aligner).select(*sizes, "links", digest.alias("groups_sha256"))
+    return alignment.with_support(aligned).select(*sizes, "n_best", "count_sum", "groups_sha256")
 
 
 def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from peerprice.llm import alignment, queries
-from peerprice.llm.alignment import Aligner, align, align_with_support, count_links, parse_groups
+from peerprice.llm.alignment import Aligner, align, count_links, parse_groups, with_support
 from peerprice.llm.bpe import load_codec
 from peerprice.llm.pieces import load_pieces
 from tests.llm.corpus import prose, table, tuples, with_clutter
@@ -104,9 +104,8 @@ def test_any_batch_is_grouped_as_the_libraries_tokenise_it(aligner, plain_groups
 
 def test_a_long_group_is_paired_by_its_distinct_ids(aligner):
     groups = aligner.groups(pa.array(["bc" * 20_000]))
-    steps = list(groups.links(len(aligner.b.tokens)))
-    assert sum(links.sum() for _, links in steps) == groups.sizes()[3][0] > 10**8
-    assert sum(len(links) for _, links in steps) < 100
+    (links,) = groups.links(len(aligner.a.tokens), len(aligner.b.tokens)).to_pylist()
+    assert sum(link["times"] for link in links) == groups.sizes()[3][0] > 10**8 and len(links) < 100
 
 
 @pytest.mark.parametrize("broadcast", [0, 40, 10**6])
@@ -116,9 +115,9 @@ def test_odd_rows_get_the_same_sums_however_much_is_broadcast(
     monkeypatch.setattr(alignment, "MAX_BROADCAST_PAIRS", broadcast)
     monkeypatch.setattr(alignment, "LINKS_PER_STEP", 1000)
     texts = [*ODD_TEXTS, prose(30_000, 1), *(prose(50, n) for n in range(20))]
-    docs = with_clutter(table(spark, [(None, text) for text in texts]), "groups", "n_best", "pair")
-    found = align_with_support(docs, aligner, count_links(docs.repartition(3), aligner))
-    assert found.columns[:5] == ["doc_id", "text", "pair", "a.b", "row"] and len(found.columns) == 12
+    docs = with_clutter(table(spark, [(None, text) for text in texts]), "groups", "n_best", "a_id")
+    found = with_support(align(docs.repartition(3), aligner))
+    assert found.columns[:5] == ["doc_id", "text", "a_id", "a.b", "row"] and len(found.columns) == 12
     found = found.select("text", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
     wanted = [(text, *row) for text, row in zip(texts, plain_report([*map(plain_groups, texts)]))]
     assert Counter(tuples(found)) == Counter(wanted)
@@ -131,10 +130,10 @@ def test_groups_can_be_read_as_arrays(spark, aligner, plain_groups):
 
 
 def test_an_empty_table_has_no_counts_and_supports_nothing(spark, aligner):
-    docs = table(spark, [(1, "some words")])
-    counts = count_links(docs.limit(0), aligner)
-    assert tuples(counts) == tuples(align_with_support(docs.limit(0), aligner, counts)) == []
-    assert tuples(align_with_support(docs, aligner, counts, ["n_links"])) == [(2, 0, 0)]
+    aligned = align(table(spark, [(1, "some words")]), aligner).select("n_links", "links")
+    counts = count_links(aligned.limit(0))
+    assert tuples(counts) == tuples(with_support(aligned.limit(0))) == []
+    assert tuples(with_support(aligned, counts)) == [(2, 0, 0)]
 
 
 def test_the_query_on_the_sample(spark, small_dir, plain_groups):
