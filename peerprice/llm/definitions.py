@@ -1,4 +1,4 @@
-"""Plain DuckDB SQL for what some queries return. It forms every pair, and is used to test them."""
+"""Plain DuckDB SQL for what some queries return. It forms every pair or window, and is used to test them."""
 
 NEAREST_EMBEDDINGS = """
 WITH vectors AS (
@@ -42,3 +42,27 @@ WITH RECURSIVE split AS (
 SELECT doc_id, len(shingles) AS n_shingles, component_id
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
 """
+
+TEXTS_WITHOUT_REPEATS = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), words AS (
+    SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split
+), windows AS (
+    SELECT doc_id, place, word, count(*) OVER ahead = 35 AS is_whole,
+        string_agg(word, ' ') OVER ahead AS passage
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
+), counted AS (
+    SELECT doc_id, place, word, is_whole AND count(*) OVER (PARTITION BY passage) > 1 AS is_repeat
+    FROM windows
+), judged AS (
+    SELECT doc_id, place, word,
+        bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS is_removed
+    FROM counted
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT is_removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""

@@ -78,7 +78,8 @@ def test_odd_rows(spark, codec, tokenizer):
     assert tuples(result) == [(ids_of(tokenizer, text), text or "") for text in texts]
     both_ways = round_trip(docs, codec).select("n_tokens", "decoded")
     assert tuples(both_ways) == [(len(ids_of(tokenizer, text)), text or "") for text in texts]
-    assert decode(encode(docs.limit(0), codec), codec).count() == round_trip(docs.limit(0), codec).count() == 0
+    assert decode(encode(docs.limit(0), codec), codec).count() == 0
+    assert round_trip(docs.limit(0), codec).count() == 0
 
 
 def test_null_and_unknown_ids_are_skipped(spark, codec):

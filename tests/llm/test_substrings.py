@@ -1,6 +1,5 @@
 """Suffix automata and the removal of repeats, against counting every window."""
 
-import hashlib
 import random
 import re
 from collections import Counter
@@ -12,9 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from peerprice.llm import queries, substrings
+from peerprice.llm.definitions import TEXTS_WITHOUT_REPEATS
 from peerprice.llm.substrings import remove_repeats
 from peerprice.llm.suffix_automaton import build_automaton
-from tests.llm.corpus import families, prose, table, tuples, with_clutter, words
+from tests.llm.corpus import by_sql, families, prose, table, tuples, with_clutter, words
 
 SYMBOLS = st.lists(st.sampled_from([-(2**63), 0, 2**63 - 1]), max_size=14)
 
@@ -95,10 +95,6 @@ def test_boilerplate_in_every_document_costs_a_few_visits_each_and_no_large_shar
     assert sizes[0] < 2 * 2000 and sizes[1] < 400
 
 
-def test_the_query_on_the_sample(spark, medium_dir):
-    docs = queries.read_table(spark, medium_dir).orderBy("doc_id").collect()
-    wanted = [
-        (doc.doc_id, total, removed, hashlib.sha256(kept.encode()).hexdigest())
-        for doc, (total, removed, _, kept) in zip(docs, plain_removal([doc.text for doc in docs], 35))
-    ]
-    assert sorted(tuples(queries.texts_without_repeats(spark, medium_dir))) == wanted
+def test_the_query_agrees_with_its_definition(spark, medium_dir):
+    result = sorted(tuples(queries.texts_without_repeats(spark, medium_dir)))
+    assert result == by_sql(TEXTS_WITHOUT_REPEATS, medium_dir, "documents")
