@@ -14,7 +14,13 @@ from peerprice.operators.normalize import has_plausible_load, is_operator
 from peerprice.operators.offers import best_offers, recency_order, split_focal
 from peerprice.operators.peers import size_and_median
 from peerprice.operators.quantiles import exact_quantiles
-from peerprice.operators.relational import block_join, first_per_group, present, where_parsed
+from peerprice.operators.relational import (
+    block_join,
+    first_per_group,
+    present,
+    salt_sides,
+    where_parsed,
+)
 from peerprice.workspace import materialize
 
 _DECILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -36,10 +42,11 @@ def all_operator_benchmark(listings: DataFrame, rules: MatchRules = MatchRules()
         best_offers(listings.where(present("operator_name", *MARKET)), rules)
         .where(F.col("price") > 0)
     )
+    offers = materialize(offers, "offers")
     # Both sides are the whole table, which is far larger in memory than its files suggest.
-    offers = materialize(offers, "offers").hint("merge")
+    sides = [side.hint("merge") for side in salt_sides(offers, offers, BLOCK, "listing_id")]
     pools = (
-        band_join(offers, offers, rules.tolerances)
+        band_join(*sides, rules.tolerances, (*BLOCK, "salt"))
         .where(F.col("operator_name") != F.col("comp_operator"))
         .groupBy("listing_id")
         .agg(*size_and_median())

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from peerprice.config import MatchRules, Tolerance
 from peerprice.functions.parsing import minute_of_day
 from peerprice.keys import BLOCK, MARKET, PROFILE
-from peerprice.operators.matching import band_join, gap, pair_deltas, passes, profiles
+from peerprice.operators.matching import band_join, gap, pair_deltas, passes, profiles, project_side
 from peerprice.operators.offers import matchable_rows, split_focal, stored_sides
 from peerprice.operators.quantiles import exact_quantiles
-from peerprice.operators.relational import block_join, one_row, present, stack
+from peerprice.operators.relational import block_join, one_row, present, salt_sides, stack
 from peerprice.workspace import materialize
 
 # The diagnosis is stricter than matching: a narrower rating window, on the unrounded gap.
@@ -76,24 +76,23 @@ def gap_histogram(
     """For each `gap`, the number of `pairs` with equal keys at each `delta`.
 
     Both sides are `profiles`. Each gap is taken on its own, so a block costs no more than its distinct
-    minutes or ratings on one side times those on the other, whatever its number of rows.
+    minutes or ratings on one side times those on the other, whatever its number of rows. A block with
+    many of those is shared among tasks.
     """
-
-    def values(counted: DataFrame, prefix: str) -> DataFrame:
-        long = (
-            counted.unpivot([*BLOCK, "snapshots"], [t.column for t in tolerances], "gap", "value")
-            .where(present("value"))
-        )
-        counts = long.groupBy(*BLOCK, "gap", F.col("value").alias(f"{prefix}value"))
-        return counts.agg(F.sum("snapshots").alias(f"{prefix}rows"))
-
+    labelled = {True: focal, False: competitors}.items()
+    sides = stack(side.withColumn("is_focal", F.lit(is_focal)) for is_focal, side in labelled)
+    long = sides.unpivot([*BLOCK, "is_focal", "snapshots"], [t.column for t in tolerances], "gap", "value")
+    keys = (*BLOCK, "gap")
+    values = long.where(present("value")).groupBy(*keys, "is_focal", "value")
+    own, other = split_focal(materialize(values.agg(F.sum("snapshots").alias("rows")), "values"))
     delta = F.coalesce(
         *[
             F.when(F.col("gap") == t.column, gap(F.col("value"), F.col("comp_value"), t))
             for t in tolerances
         ]
     )
-    pairs = block_join(values(focal, ""), values(competitors, "comp_"), (*BLOCK, "gap"))
+    salted = salt_sides(own, project_side(other, "comp_", keys), keys, "value")
+    pairs = block_join(*salted, (*keys, "salt"))
     return pairs.groupBy(*by, "gap", delta.alias("delta")).agg(
         F.sum(F.col("rows") * F.col("comp_rows")).alias("pairs")
     )

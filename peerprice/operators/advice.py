@@ -28,13 +28,15 @@ def advise(flags: DataFrame, comparables: DataFrame, rules: FlagRules = FlagRule
     Confidence never lifts a warning, since repeated snapshots make even one competitor look like many.
     A pool that `comparables` lacks has null `operators` and is judged by its prices alone.
     """
-    sellers = comparables.where(present("comp_price")).select(*POOL, "comp_operator").distinct()
+    critical = filter_flags(flags, severity=CRITICAL)
+    pairs = block_join(comparables.where(present("comp_price")), critical, POOL, "left_semi")
+    sellers = pairs.select(*POOL, "comp_operator").distinct()
     pools = sellers.groupBy(*POOL).agg(F.count("*").alias("operators"))
     warning = F.when(F.col("operators") == 1, "single operator").when(
         F.col("peer_min") == F.col("peer_max"), "flat pool"
     )
     move = F.when(F.col("direction") == TOO_HIGH, "reduce").otherwise("increase")
-    return block_join(filter_flags(flags, severity=CRITICAL), pools, POOL, "left").withColumns(
+    return block_join(critical, pools, POOL, "left").withColumns(
         {
             "warning": warning,
             "advice": F.when(warning.isNotNull(), "validate pool").otherwise(move),

@@ -93,10 +93,10 @@ def salt_sides(
     sides = stack([left.select(*keys, F.lit(1).alias("_left")), right.select(*keys)])
     lefts, rights = F.count("_left"), F.count_if(F.col("_left").isNull())
     needed = F.least(lefts, F.ceil(lefts / pairs_per_salt * rights)).alias("salts")
-    hot = sides.groupBy(*keys).agg(needed).where(F.col("salts") > 1)
+    hot = materialize(sides.groupBy(*keys).agg(needed).where(F.col("salts") > 1), "hot-keys")
     if hot.isEmpty():
         return left.withColumn("salt", F.lit(0)), right.withColumn("salt", F.lit(0))
-    hot, salts = materialize(hot, "hot-keys"), F.coalesce("salts", F.lit(1))
+    salts = F.coalesce("salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return block_join(side, hot, keys, "left").withColumn("salt", salt).drop("salts")

@@ -3,15 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
+from peerprice.analytics import market
 from peerprice.analytics.neighbours import competitive_sets
 from peerprice.analytics.timelines import asof_peer_prices, price_periods
 from peerprice.diagnostics import funnel
+from peerprice.operators import relational
 from peerprice.operators.flags import flag_listings
 from peerprice.operators.matching import match_comparables
 from peerprice.operators.normalize import normalize_listings
+from peerprice.queries.catalog import QUERIES
 from peerprice.streaming.alerts import new_undercuts
 from peerprice.workspace import materialize
-from tests.support import by_id, frame, listing
+from tests.support import assert_same_rows, by_id, expected, frame, listing, write_tables
 
 SEARCHES = 60_000
 SEARCHES_PER_PRICE = 1_000
@@ -80,3 +83,26 @@ def test_a_search_that_is_repeated_throughout_alerts_only_on_its_one_cheap_row(l
         }
     )
     assert tally(new_undercuts(repeated), "comp_listing_id") == [(1, SEARCHES)]
+
+
+@pytest.mark.parametrize(
+    ("name", "module"), [("all_operator_benchmark", market), ("gap_distribution", funnel)]
+)
+def test_a_block_of_many_different_buses_is_salted(spark, tmp_path, monkeypatch, name, module):
+    shares = []
+
+    def watched(left, right, keys, row_id):
+        sides = relational.salt_sides(left, right, keys, row_id, pairs_per_salt=2_000)
+        salted = relational.block_join(*(side.select(*keys, "salt") for side in sides), (*keys, "salt"))
+        shares.extend(row["count"] for row in tally(salted, *keys, "salt"))
+        return sides
+
+    monkeypatch.setattr(module, "salt_sides", watched)
+    rows = [
+        listing(n, f"Rival {n}" if n % 2 else "Focal", 300 + n, journey_duration_min=str(450 + n / 16))
+        | {"departure_time": f"{12 + n // 60}:{n % 60:02}", "route_number": 1 + (n > 590)}
+        for n in range(600)
+    ]
+    data_dir = write_tables(tmp_path, listings=rows)
+    assert_same_rows(QUERIES[name](spark, data_dir), expected(name, data_dir))
+    assert sum(shares) > 100_000 and max(shares) < 10_000
