@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 SUCCESS = "_SUCCESS"
+PENDING = "_pending"
 
 # What Spark leaves in an output folder: data files and hidden entries, also in partition folders.
 _SPARK_OUTPUT = re.compile(r"part-[0-9]+-|[_.]")
@@ -18,7 +19,7 @@ _PARTITION = re.compile(r"\w+=")
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -70,6 +71,17 @@ def _move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """The names of the entries of a folder, none if there is no such folder."""
+    system, location = _locate(spark, folder)
+    entries = system.listStatus(location) if system.isDirectory(location) else ()
+    return {entry.getPath().getName() for entry in entries}
+
+
+def _stamp() -> str:
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+
+
 def swap_in(
     spark: SparkSession, folder: str, write: Callable[[str], None], subfolders: Collection[str] = ()
 ) -> None:
@@ -81,7 +93,7 @@ def swap_in(
     parent, _, name = qualified(spark, folder).rpartition("/")
     if is_taken := exists(spark, folder):
         _require_output(spark, folder, subfolders)
-    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}"
+    stamp = _stamp()
     staging = f"{parent}/_staging-{stamp}"
     remove_staging = make_temporary_folder(spark, staging)
     try:
@@ -101,6 +113,74 @@ def replace_folder(spark: SparkSession, folder: str, write: Callable[[str], None
         write(folder)
 
 
+class PartitionOverwrite:
+    """Spark's dynamic partition overwrite, but safe against a stop and able to empty a partition.
+
+    Spark deletes a partition before it moves the new one in, and forgets the new one if it is stopped
+    in between. Here the new partitions wait in `_pending` until all are in place, so `finish` can
+    complete the move. A replaced partition is removed only if this very object wrote it. Any other
+    moves to `_replaced` beside the folder.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self._written: dict[str, set[str]] = {}
+
+    def __call__(self, write: Callable[[str], None], exactly: Collection[str] | None) -> list[str]:
+        """Put the partitions that `write` makes in the place of their namesakes, and return them.
+
+        If the partitions are named `exactly`, no other may be written, and unwritten ones vanish.
+        """
+        self.finish()
+        spark, staging = self._spark, f"{self._folder}/_staging-{_stamp()}"
+        remove_staging = make_temporary_folder(spark, staging)
+        try:
+            write(staged := f"{staging}/rows")
+            made = set(filter(_PARTITION.match, names_in(spark, staged)))
+            if exactly is not None and (stray := made.difference(exactly)):
+                raise ValueError(f"rows for {self._folder} lie in the untouched partition {min(stray)}")
+            for name in set(exactly or ()) - made:
+                system, location = _locate(spark, f"{staged}/{name}")
+                system.mkdirs(location)
+            self._written[PENDING] = names_in(spark, staged)
+            _move(spark, staged, f"{self._folder}/{PENDING}")
+        finally:
+            remove_staging()
+        return self.finish()
+
+    def finish(self) -> list[str]:
+        """Move any pending partitions into place, and return them."""
+        spark, pending = self._spark, f"{self._folder}/{PENDING}"
+        if not exists(spark, pending):
+            return []
+        parent, _, name = qualified(spark, self._folder).rpartition("/")
+        shelf, moved = f"{parent}/_replaced/{name}-{_stamp()}", []
+        waiting = list(filter(_PARTITION.match, names_in(spark, pending)))
+        while waiting:
+            partition = waiting.pop()
+            content = names_in(spark, f"{pending}/{partition}")
+            if inner := [f"{partition}/{name}" for name in content if _PARTITION.match(name)]:
+                waiting += inner
+                continue
+            self._vacate(partition, shelf)
+            if content:
+                _move(spark, f"{pending}/{partition}", f"{self._folder}/{partition}")
+                self._written[partition] = content
+                moved.append(partition)
+        touch(spark, f"{self._folder}/{SUCCESS}")
+        self._vacate(PENDING, shelf)
+        return moved
+
+    def _vacate(self, name: str, shelf: str) -> None:
+        spark, folder = self._spark, f"{self._folder}/{name}"
+        system, location = _locate(spark, folder)
+        own = self._written.pop(name, None)
+        if own is not None and names_in(spark, folder) <= own:
+            system.delete(location, True)
+        elif system.exists(location):
+            _move(spark, folder, f"{shelf}/{name}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Leave an empty marker file."""
     system, location = _locate(spark, path)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from peerprice import files
 from peerprice.config import Settings
 from peerprice.keys import MARKET
 from peerprice.operators.changes import (
@@ -21,59 +22,83 @@ from peerprice.operators.offers import split_focal
 from peerprice.operators.peers import peer_stats, summarize
 from peerprice.operators.relational import block_join, stack
 from peerprice.plans.stages import flag_totals
-from peerprice.schemas import BIGINT, LISTING_CHANGES, TIMESTAMP, schema
+from peerprice.schemas import BIGINT, BOOLEAN, DATE, LISTING_CHANGES, schema
 from peerprice.sources.listings import listing_table, read_changes, read_listings
-from peerprice.sources.stages import stage_table, write_stage
-from peerprice.sources.tables import Table, no_rows
+from peerprice.sources.stages import PER_MARKET, stage_table, write_stage
+from peerprice.sources.tables import INCREMENTAL, Table, no_rows
 from peerprice.workspace import materialize
 
+# Where a listing stood before a merge, if it `existed`, and whether that was its first merge.
+_FORMER = schema(
+    listing_id=BIGINT, route_number=BIGINT, departure_date=DATE, existed=BOOLEAN, is_first=BOOLEAN
+)
+
+
+def _within_range(rows: DataFrame, key: str) -> Column:
+    """Whether `key` is within the range that these rows span, which lets a scan skip files."""
+    return F.col(key).between(*map(F.lit, rows.agg(F.min(key), F.max(key)).first()))
+
 
-def _possibly_among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` is within the range that `others` span, which lets the scan skip files."""
-    return rows.where(F.col(key).between(*map(F.lit, others.agg(F.min(key), F.max(key)).first())))
+def _former_places(spark: SparkSession, listings_path: str) -> Table:
+    return Table(spark, f"{listings_path.rstrip('/')}_former_places", _FORMER)
 
 
 class ListingStore:
-    """A stored `listings` table that takes in changes, with the log of all `changes` it has taken.
+    """A `listings` table by date that takes in changes, with the log of all `changes` it has taken.
 
-    `winners` names the latest change of each listing, so that an older one that arrives late loses.
+    The log lets an older change that arrives late lose. A second log keeps the `former` market of
+    each replaced row, which a refresh has to judge again. Both only grow, and repeats do no harm.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        stamp = schema(listing_id=BIGINT, change_id=BIGINT, changed_at=TIMESTAMP)
         self.listings = listing_table(spark, f"{root}/listings")
-        self.winners = Table(spark, f"{root}/winners", stamp, condense=winning_changes)
         self.changes = Table(spark, f"{root}/changes", LISTING_CHANGES)
+        self.former = _former_places(spark, self.listings.path)
 
     def load(self, raw: DataFrame) -> None:
-        """Start over from these raw listings, with an empty log."""
+        """Start over from these raw listings, with empty logs."""
         self.listings.overwrite(raw)
-        for table in (self.winners, self.changes):
-            if table.exists():
-                table.overwrite(no_rows(raw.sparkSession, table.schema))
+        self.listings.mark(INCREMENTAL)
+        for log in (self.former, self.changes):
+            if files.exists(log.spark, log.path):
+                log.overwrite(no_rows(log.spark, log.schema))
 
     def merge(self, changes: DataFrame) -> None:
-        """Take in changes, in any order. Only changed rows are written, and for a repeat nothing is.
+        """Take in changes, in any order. Only the dates that they touch are rewritten; for a repeat, none.
 
-        The log is written last. Until then, another merge writes the same revisions over again.
+        The changes are logged last. Until then, another merge does the same over again.
         """
-        self.listings.require()
-        number = len(self.changes.revisions())
-        logged = _possibly_among(self.changes.read_before(number), changes, "change_id")
+        self.listings.recover()
+        stored, log = self.listings.read(), self.changes.read_or_empty()
+        logged = log.where(_within_range(changes, "change_id"))
         new = materialize(changes.join(logged, "change_id", "left_anti").distinct(), "changes")
         if new.isEmpty():
             return
-        earlier = _possibly_among(self.winners.read_before(number), new, "listing_id")
-        earlier = earlier.join(new, "listing_id", "left_semi")
+        is_near = _within_range(new, "listing_id")
+
+        def concerning(rows: DataFrame, changed: DataFrame) -> DataFrame:
+            return rows.where(is_near).join(changed, "listing_id", "left_semi")
+
+        earlier = concerning(log, new).select("listing_id", "change_id", "changed_at")
         rivals = stack([new.withColumn("is_new", F.lit(True)), earlier])
         winners = materialize(winning_changes(rivals).where("is_new"), "winners")
-        self.listings.revise(winners.where(~is_withdrawal()), cleared=winners, number=number)
-        self.winners.revise(winners, number=number)
-        self.changes.revise(new, number=number)
+        held = concerning(stored, winners).select("listing_id", *MARKET, F.lit(True).alias("existed"))
+        noted = concerning(self.former.read_or_empty(), winners).select("listing_id").distinct()
+        places = (
+            winners.select("listing_id")
+            .join(held, "listing_id", "left")
+            .join(noted.withColumn("is_first", F.lit(False)), "listing_id", "left")
+        )
+        places = materialize(places.fillna({"existed": False, "is_first": True}), "places")
+        self.former.append(places)
+        rows = winners.where(~is_withdrawal())
+        self.listings.merge(rows, stack([places.where("existed"), rows]))
+        self.changes.append(new)
 
     def outcomes(self) -> DataFrame:
         """What became of each changed listing, beside its stored row, which is null if it is gone."""
-        outcomes = change_outcomes(self.listings.read_before(0), self.changes.read_or_empty())
+        loaded = self.former.read_or_empty().where("is_first and existed").distinct()
+        outcomes = change_outcomes(loaded, self.changes.read_or_empty())
         return outcomes.join(self.listings.read(), "listing_id", "left")
 
 
@@ -89,11 +114,6 @@ def merge_changes(spark: SparkSession, changes_path: str, store_root: str) -> Da
     return store.listings.read()
 
 
-def _every_version(current: DataFrame, table: Table) -> DataFrame:
-    """All rows that a listing table has held, so also those that merged changes have replaced."""
-    return table.read_before(0).unionByName(table.revision_rows()) if table.revisions() else current
-
-
 def refresh_flags(
     spark: SparkSession,
     listings_path: str,
@@ -103,25 +123,24 @@ def refresh_flags(
 ) -> DataFrame:
     """Update a stored run over `listings_path` for all changes made since, and return the stored flags.
 
-    Only markets that a change touches are matched and judged again, and only their rows are written.
-    They are computed from the inputs alone, so the refresh can be repeated, also after a stop.
+    Only markets that a change touches are matched and judged again, and only their dates are rewritten.
+    Their rows are computed from the inputs alone, so the refresh can be repeated, also after a stop.
     It makes no difference whether the changes have been merged into the listings yet.
     """
-    comparables, summary, flags = (
-        stage_table(spark, output, name) for name in ("comparables", "summary", "flags")
-    )
-    for table in (comparables, summary, flags):
+    tables = comparables, summary, flags = [stage_table(spark, output, name) for name in PER_MARKET]
+    for table in tables:
+        table.recover()
         table.require()
     raw, changes = read_listings(spark, listings_path), read_changes(spark, changes_path)
-    versions = _every_version(raw, listing_table(spark, listings_path))
-    markets = materialize(touched_markets(versions, changes), "markets")
+    replaced = _former_places(spark, listings_path).read_or_empty().where("existed")
+    markets = materialize(touched_markets(stack([raw, replaced]), changes), "markets")
     current = apply_changes(block_join(raw, markets, MARKET, "left_semi"), changes)
     listings = materialize(normalize_listings(current, settings.focal), "touched")
     focal, _ = split_focal(listings)
 
-    pairs = comparables.revise(match_comparables(listings, settings.match), cleared=markets)
-    benchmarked = summary.revise(summarize(focal, peer_stats(pairs)), cleared=markets)
-    flags.revise(flag_prices(benchmarked, focal, settings.flag), cleared=markets)
+    pairs = comparables.merge(match_comparables(listings, settings.match), markets)
+    benchmarked = summary.merge(summarize(focal, peer_stats(pairs)), markets)
+    flags.merge(flag_prices(benchmarked, focal, settings.flag), markets)
     refreshed = flags.read()
     write_stage(flag_totals(refreshed), output)
     return refreshed

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from peerprice import files
 from peerprice.config import Settings
-from peerprice.operators.briefs import TextFunction, writer_name
+from peerprice.operators.briefs import TextFunction
 from peerprice.operators.relational import block_join, stack
 from peerprice.plans.ingest import ingest_workbooks
 from peerprice.plans.stages import (
@@ -20,8 +20,8 @@ from peerprice.plans.stages import (
     run_similarity_stage,
     withdraw_brief,
 )
-from peerprice.sources.listings import listing_table
 from peerprice.sources.stages import STAGE_SCHEMAS, read_stage, stage_table
+from peerprice.sources.tables import INCREMENTAL
 
 log = logging.getLogger(__name__)
 
@@ -49,14 +49,14 @@ def run_daily(
 ) -> list[str]:
     """Run the stages up to and including `until`, and return the names of those that had to run.
 
-    A run is identified by its input files, settings and date, and its brief also by the name of
-    `write`. It marks each table it finishes. With `resume`, a stage whose tables all carry this
-    run's mark is skipped. Tables of any other run, and half-written ones, are replaced.
+    A run is identified by its input files, settings and date, and marks each table it finishes.
+    With `resume`, a stage whose tables all carry this run's mark is skipped. Tables of any other run,
+    and half-written or refreshed ones, are replaced. Nothing tells what a function will answer, so
+    with `write` the brief is always written afresh.
     """
     if until not in STAGE_OUTPUTS:
         raise ValueError(f"unknown stage {until!r}; choose from {', '.join(STAGE_OUTPUTS)}")
-    revisions = listing_table(spark, listings_path).revisions()
-    identity = (files.fingerprint(spark, listings_path), revisions, settings, as_of)
+    mark = _mark(files.fingerprint(spark, listings_path), settings, as_of)
 
     def brief() -> None:
         if run_brief_stage(spark, output, output, as_of, write, settings).isEmpty():
@@ -70,15 +70,16 @@ def run_daily(
     ran = []
     for stage, run in stages.items():
         tables = [stage_table(spark, output, name) for name in STAGE_OUTPUTS[stage]]
-        mark = _mark(identity, writer_name(write) if stage == "brief" else None)
-        if resume and not ran and all(table.is_marked(mark) for table in tables):
+        is_repeatable = stage != "brief" or write is None
+        is_finished = all(t.is_marked(mark) and not t.is_marked(INCREMENTAL) for t in tables)
+        if resume and not ran and is_repeatable and is_finished:
             log.info("%s is already finished", stage)
         else:
             log.info("running %s", stage)
             run()
             ran.append(stage)
             for table in tables:
-                if table.exists():
+                if is_repeatable and table.exists():
                     table.mark(mark)
         if stage == until:
             break

@@ -64,8 +64,9 @@ def backfill_daily_runs(
     day as part of every key, and is stored whole or not at all, so a stopped backfill resumes.
     """
     raw, history = read_listings(spark, listings_path), flag_history(spark, output)
+    history.recover()
     contents = materialize(_day_contents(raw), "days")
-    judged = Table(spark, f"{output}/judged_days", contents.schema, keys=("run_date",))
+    judged = Table(spark, f"{output}/judged_days", contents.schema)
     due = contents.subtract(judged.read_or_empty()).select(F.col("run_date").cast("string"))
     days = sorted({*(day for (day,) in due.collect()), *map(str, redo)})
     for start in range(0, len(days), days_per_step):
@@ -74,8 +75,9 @@ def backfill_daily_runs(
         dates = one_row(spark).withColumn("run_date", F.explode(F.array(*map(date_literal, step))))
         rows = with_run_date(normalize_listings(extracted_on(raw, step), settings.focal))
         with short_lived_folders():
-            history.revise(flag_listings(rows, settings, by=["run_date"]), cleared=dates)
-        judged.revise(contents.join(dates, "run_date"), cleared=dates)
+            history.merge(flag_listings(rows, settings, by=["run_date"]), dates)
+        others = judged.read_or_empty().join(dates, "run_date", "left_anti")
+        judged.overwrite(others.unionByName(contents.join(dates, "run_date")))
     return history.read_or_empty()
 
 

@@ -12,6 +12,7 @@ from peerprice.keys import MARKET
 from peerprice.models.holdout import Evaluation
 from peerprice.operators.normalize import normalize_listings
 from peerprice.plans.ingest import open_workbooks
+from peerprice.session import side_by_side
 from peerprice.sources.listings import read_listings
 from peerprice.sources.tables import write_table
 from peerprice.sources.workbooks import cell_kinds, workbook_listings
@@ -51,8 +52,12 @@ def diagnose_match_funnel(
 ) -> DataFrame:
     """Store the strict `match_funnel` and the `gap_distribution` behind it, and return the funnel."""
     counted = funnel.strict_profiles(normalize_listings(read_listings(spark, listings_path), focal))
-    write_table(funnel.gap_distribution(counted), f"{output}/gap_distribution")
-    return write_table(funnel.strict_funnel(counted), f"{output}/match_funnel")
+    stored, _ = side_by_side(
+        spark,
+        lambda: write_table(funnel.strict_funnel(counted), f"{output}/match_funnel"),
+        lambda: write_table(funnel.gap_distribution(counted), f"{output}/gap_distribution"),
+    )
+    return stored
 
 
 def store_evaluation(evaluation: Evaluation, output: str) -> DataFrame:

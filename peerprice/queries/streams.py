@@ -37,9 +37,8 @@ def stream_competitor_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's crawl volume and price levels in six-hour windows."""
-    return benchmark.route_prices_table(
-        spark, _replay_listings(spark, data_dir, benchmark.stream_route_prices)
-    ).read()
+    output = _replay_listings(spark, data_dir, benchmark.stream_route_prices)
+    return benchmark.route_prices_table(spark, output).read().drop("window_date")
 
 
 def stream_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,4 +80,5 @@ def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
         deliveries(spark, data_dir, "csv_exports"), work_folder(spark, "inbox"), REPLAY_BATCHES
     )
     intake.stream_ingest_exports(spark, feed, output).awaitTermination()
-    return intake.ExportIntake(spark, output).ledger.read_or_empty().drop("digest")
+    ledger = intake.ExportIntake(spark, output).ledger.read_or_empty()
+    return ledger.drop("digest", "last_batch", "bucket")

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _AT_START = {
@@ -32,6 +35,14 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return unset
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """The results of jobs that run at once, so that the last tasks of one do not leave the cluster idle."""
+    targets = [inheritable_thread_target(spark)(job) for job in jobs]
+    with ThreadPoolExecutor() as threads:
+        running = [threads.submit(copy_context().run, target) for target in targets]
+    return [job.result() for job in running]
+
+
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Settings in `conf`, or from spark-submit, win over the `DEFAULTS`."""
     builder = SparkSession.builder.appName("peerprice").config(map={**_AT_START, **(conf or {})})

@@ -2,6 +2,9 @@
 
 A file named like `7000@2025-08-20T20_43_45@monday.xlsx` states its id and its time of arrival. Any
 other file gets an id from its name within the inbox, so that moving the inbox changes nothing.
+
+Spark's file sources skip empty files and names that begin with an underscore. So executors list the
+inbox and fetch its files themselves, for batch and streaming jobs alike.
 """
 
 from __future__ import annotations
@@ -9,46 +12,30 @@ from __future__ import annotations
 import re
 import uuid
 from fnmatch import fnmatchcase
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructType
 
 from peerprice import files
-from peerprice.operators.relational import one_row, spread, stack
+from peerprice.operators.relational import one_row, spread
 from peerprice.operators.sequences import running_totals
-from peerprice.schemas import require_columns
+from peerprice.schemas import require_columns, schema
 from peerprice.sources.tables import write_table
 from peerprice.workspace import materialize
 
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+ENTRY = "name string, length bigint, modified timestamp"
 
 _STAMPED_NAME = r"^(?:.*/)?(-?[0-9]+)@([0-9T_.-]+)@"
 _WILDCARD = re.compile(r"[*?\[{]")
-_ENTRY = "name string, is_file boolean, content binary"
 # A restored file shows as much of its name as any file system takes. The whole name is in `_names`.
 _SHOWN_CHARACTERS = 150
-
-
-def _described(found: DataFrame, name: Column) -> DataFrame:
-    stated_id, stated_time = (
-        F.nullif(F.regexp_extract(name, _STAMPED_NAME, group), F.lit("")) for group in (1, 2)
-    )
-    arrival = F.translate(stated_time, "_", ":").try_cast("timestamp_ntz")
-    return found.select(
-        stated_id.try_cast("bigint").alias("file_id"),
-        F.regexp_replace(name, _STAMPED_NAME, "").alias("file_name"),
-        F.coalesce(arrival, F.col("modificationTime").cast("timestamp_ntz")).alias("received_at"),
-        "content",
-    )
-
-
-def describe_files(found: DataFrame) -> DataFrame:
-    """Deliveries from a stream of `binaryFile` rows. A file that states no id gets its name's hash."""
-    deliveries = _described(found, F.substring_index("path", "/", -1))
-    return deliveries.withColumn("file_id", F.coalesce("file_id", F.xxhash64("file_name")))
+_ENTRIES_PER_BATCH = 10_000
 
 
 def _address(folder: str) -> str:
@@ -64,68 +51,105 @@ def _alternatives(pattern: str) -> list[str]:
     return [each for option in spelled_out for each in _alternatives(option)]
 
 
-def _descend(entries: DataFrame, base: str, pattern: str) -> DataFrame:
-    """Replace each folder by its matching subfolders and by those files that Spark's scan skips.
+def describe(entries: DataFrame) -> DataFrame:
+    """Each entry's `name`, the `file_id` that it states or null, its `file_name` and `received_at`."""
+    stated_id, stated_time = (
+        F.nullif(F.regexp_extract("name", _STAMPED_NAME, group), F.lit("")) for group in (1, 2)
+    )
+    arrival = F.translate(stated_time, "_", ":").try_cast("timestamp_ntz")
+    return entries.select(
+        "name",
+        stated_id.try_cast("bigint").alias("file_id"),
+        F.regexp_replace("name", _STAMPED_NAME, "").alias("file_name"),
+        F.coalesce(arrival, F.col("modified").cast("timestamp_ntz")).alias("received_at"),
+    )
+
 
-    These are the empty files and those that begin with an underscore. Success markers and names that
-    begin with a dot, as checksums and unfinished uploads do, are not deliveries.
+class Inbox:
+    """A folder or a glob: the fixed folder that it starts from, and a pattern for each level below."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        parts = files.qualified(spark, location).split("/")
+        self.is_folder = files.is_folder(spark, location)
+        wildcards = (n for n, part in enumerate(parts) if _WILDCARD.search(part))
+        fixed = len(parts) if self.is_folder else next(wildcards, len(parts) - 1)
+        self._spark, self._address = spark, _address("/".join(parts[:fixed]))
+        self._patterns = [*parts[fixed:], "*"]
+
+    def entries(self) -> DataFrame:
+        """The `name` within the inbox, the `length` and the time `modified` of each delivered file.
+
+        Success markers and names that begin with a dot, as checksums and unfinished uploads do, are
+        not deliveries. Of the subfolders that no pattern names, only those like `day=3` are entered.
+        """
+        found = one_row(self._spark).select(F.lit(""), F.lit(None).cast("bigint"), F.now())
+        found = found.toDF("name", "length", "modified")
+        for depth, pattern in enumerate(self._patterns, 1):
+            shared_out = spread(found, "name") if depth > 1 else found
+            found = self._descend(shared_out, pattern, is_last=depth == len(self._patterns))
+        return found
+
+    def _descend(self, found: DataFrame, pattern: str, is_last: bool) -> DataFrame:
+        """Replace each folder, which is an entry without a length, by its matching entries."""
+        address, patterns, marker = self._address, _alternatives(pattern), files.SUCCESS
+
+        def children(system, root, folder):
+            for child in system.get_file_info(FileSelector(f"{root}/{folder}")):
+                own = child.base_name
+                name = f"{folder}/{own}".lstrip("/")
+                if own[0] == "." or own == marker or not any(fnmatchcase(own, p) for p in patterns):
+                    continue
+                if child.is_file:
+                    yield {"name": name, "length": child.size, "modified": child.mtime}
+                elif is_last and "=" in own:
+                    yield from children(system, root, name)
+                elif not is_last and own[0] != "_":
+                    yield {"name": name}
+
+        def descend(batches):
+            system, root = FileSystem.from_uri(address)
+            for batch in batches:
+                is_folder = batch["length"].is_null()
+                yield batch.filter(batch["length"].is_valid()).cast(layout)
+                folders = batch["name"].filter(is_folder).to_pylist()
+                listed = (entry for folder in folders for entry in children(system, root, folder))
+                while chunk := list(islice(listed, step)):
+                    yield pa.RecordBatch.from_pylist(chunk, layout)
+
+        layout, step = to_arrow_schema(StructType.fromDDL(ENTRY)), _ENTRIES_PER_BATCH
+        return found.mapInArrow(descend, ENTRY)
+
+    def fetch(self, described: DataFrame) -> DataFrame:
+        """Replace each `name` by the `content` of that file, which is null if it has not a single byte."""
+        address, kept = self._address, described.drop("name").schema
+
+        def read(batches):
+            system, root = FileSystem.from_uri(address)
+            for batch in batches:
+                for number, name in enumerate(batch["name"].to_pylist()):
+                    with system.open_input_file(f"{root}/{name}") as file:
+                        content = pa.array([file.read() or None], pa.binary())
+                    yield batch.slice(number, 1).drop_columns("name").append_column("content", content)
+
+        return spread(described, "name").mapInArrow(read, schema(kept, content=BinaryType()))
+
+
+def read_inbox(spark: SparkSession, location: str) -> DataFrame:
+    """Every file in a folder, or that matches a glob. A file without a single byte has null content.
+
+    Files that state no id get the ids after the stated ones, in order of their names.
     """
-    address, patterns, marker = _address(base), _alternatives(pattern), files.SUCCESS
-
-    def children(system, root, name):
-        for child in system.get_file_info(FileSelector(f"{root}/{name}")):
-            own = child.base_name
-            if own[0] == "." or own == marker or not any(fnmatchcase(own, p) for p in patterns):
-                continue
-            entry = {"name": f"{name}/{own}".lstrip("/"), "is_file": child.is_file}
-            if child.is_file and own[0] == "_":
-                with system.open_input_file(child.path) as file:
-                    yield {**entry, "content": file.read()}
-            elif not child.size and own[0] != "_":
-                yield entry
-
-    def descend(batches):
-        system, root = FileSystem.from_uri(address)
-        for batch in batches:
-            for entry in batch.to_pylist():
-                for found in [entry] if entry["is_file"] else children(system, root, entry["name"]):
-                    yield pa.RecordBatch.from_pylist([found], batch.schema)
-
-    return spread(entries, "name").mapInArrow(descend, _ENTRY)
-
-
-def _base_and_patterns(spark: SparkSession, inbox: str) -> tuple[str, list[str]]:
-    """The fixed folder that an inbox starts from, and a glob for each level below it."""
-    parts = files.qualified(spark, inbox).split("/")
-    whole = len(parts) if files.is_folder(spark, inbox) else len(parts) - 1
-    fixed = next((n for n, part in enumerate(parts) if _WILDCARD.search(part)), whole)
-    return "/".join(parts[:fixed]), [*parts[fixed:], "*"]
-
-
-def _numbered(deliveries: DataFrame) -> DataFrame:
-    """Give the files that state no id the ids after the stated ones, in order of their names."""
-    is_plain = F.col("file_id").isNull()
-    last_id, plain = deliveries.agg(F.max("file_id"), F.count_if(is_plain)).first()
-    if not plain:
-        return deliveries
-    names = deliveries.where(is_plain).select("file_name")
-    numbers = running_totals(names, ["file_name"], {"number": F.lit(1)})
-    file_id = F.coalesce("file_id", F.col("number") + (last_id or 0))
-    numbered = deliveries.join(numbers, "file_name", "left").withColumn("file_id", file_id)
-    return numbered.select(*deliveries.columns)
-
-
-def read_inbox(spark: SparkSession, inbox: str) -> DataFrame:
-    """Every file in a folder, or that matches a glob. A file without a single byte has null content."""
-    base, patterns = _base_and_patterns(spark, inbox)
-    scanned = spark.read.format("binaryFile").schema(BINARY_FILES).load(inbox)
-    scanned = scanned.withColumn("name", F.substr("path", F.lit(len(base) + 2)))
-    skipped = one_row(spark).select(F.lit(""), F.lit(False), F.lit(None).cast("binary"))
-    skipped = skipped.toDF("name", "is_file", "content")
-    for pattern in patterns:
-        skipped = _descend(skipped, base, pattern)
-    found = stack([scanned, materialize(skipped.where("is_file"), "skipped")])
-    return _numbered(_described(found, F.col("name")))
+    inbox, tally, is_plain = Inbox(spark, location), Observation(), F.col("file_id").isNull()
+    figures = F.max("file_id").alias("last_id"), F.count_if(is_plain).alias("plain")
+    found = materialize(describe(inbox.entries()).observe(tally, *figures), "inbox")
+    last_id = tally.get["last_id"]
+    if tally.get["plain"]:
+        numbers = running_totals(found.where(is_plain), ["name"], {"number": F.lit(1)})
+        numbered = numbers.withColumn("file_id", F.col("number") + (last_id or 0)).drop("number")
+        found = found.where(~is_plain).unionByName(numbered)
+    elif last_id is None and not inbox.is_folder:
+        raise FileNotFoundError(f"no file matches {location}")
+    return inbox.fetch(found)
 
 
 def with_sender_names(rows: DataFrame, inbox: str) -> DataFrame:

@@ -17,7 +17,7 @@ from peerprice.schemas import (
     SOURCE_HEADERS,
     require_columns,
 )
-from peerprice.sources.tables import Table
+from peerprice.sources.tables import BY_DATE, INCREMENTAL, Table
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
 # A line of CSV that ends inside a quoted field.
@@ -68,25 +68,32 @@ def with_listing_ids(rows: DataFrame) -> DataFrame:
 
 
 def listing_table(spark: SparkSession, path: str) -> Table:
-    """The Parquet listings at `path`, as a table whose rows can be revised by id."""
-    return Table(spark, path, LISTINGS, keys=("listing_id",))
+    """The Parquet listings at `path`, as a table by date whose rows can be replaced by id."""
+    return Table(spark, path, LISTINGS, keys=("listing_id",), partition_by=BY_DATE)
 
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files, split among tasks unless a field has a line break, which a split could cut."""
-    has_breaks = not spark.read.text(path).where(F.col("value").rlike(_OPEN_QUOTE)).isEmpty()
-    return spark.read.csv(path, multiLine=has_breaks, **_CSV_OPTIONS)
+    """CSV files, each split among tasks unless it has a line break in a field, which a split could cut."""
+    file = F.col("_metadata.file_path")
+    open_lines = spark.read.text(path).where(F.col("value").rlike(_OPEN_QUOTE))
+    with_breaks = [name for (name,) in open_lines.select(file).distinct().collect()]
+    by_line = spark.read.csv(path, **_CSV_OPTIONS)
+    if not with_breaks:
+        return by_line
+    by_file = spark.read.csv(path, by_line.schema, multiLine=True, **_CSV_OPTIONS)
+    has_breaks = file.isin(with_breaks)
+    return by_line.where(~has_breaks).unionByName(by_file.where(has_breaks))
 
 
 def read_listings(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """Raw listings from Parquet, ORC, JSON or CSV files, as declared in `LISTINGS`.
 
     Columns may go by their source headers or by our names. A missing source column is an error, but
-    `extracted_at` and `listing_id` are optional. A table that a merge or a stream has revised is
-    read with its revisions.
+    `extracted_at` and `listing_id` are optional. A table that merges or a stream keep current is
+    refused while one of their writes is half done.
     """
     table = listing_table(spark, path)
-    if table.revisions():
+    if table.is_marked(INCREMENTAL):
         return table.read()
     found = _read_csv(spark, path) if format == "csv" else spark.read.load(path, format)
     found = found.toDF(*[SOURCE_HEADERS.get(name, name) for name in found.columns])

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from peerprice import schemas
 from peerprice.keys import MARKET
-from peerprice.sources.tables import Table
+from peerprice.session import side_by_side
+from peerprice.sources.tables import BY_DATE, Table
 
 STAGE_SCHEMAS = {
     "comparables": schemas.COMPARABLES,
@@ -21,35 +21,21 @@ STAGE_SCHEMAS = {
     "brief": schemas.BRIEF,
 }
 
-# These can be revised market by market. Those that analysts look things up in are stored by date.
-_PER_MARKET = ("comparables", "summary", "flags")
-_BY_DATE = ("comparables", "flags")
+# These are stored by date, and can be brought up to date market by market.
+PER_MARKET = ("comparables", "summary", "flags")
 
 
 def stage_table(spark: SparkSession, root: str, name: str) -> Table:
     """The result table `name` in the output folder `root`."""
-    return Table(
-        spark,
-        f"{root}/{name}",
-        STAGE_SCHEMAS[name],
-        keys=MARKET if name in _PER_MARKET else (),
-        partition_by=("departure_date",) if name in _BY_DATE else (),
-    )
+    layout = {"keys": MARKET, "partition_by": BY_DATE} if name in PER_MARKET else {}
+    return Table(spark, f"{root}/{name}", STAGE_SCHEMAS[name], **layout)
 
 
 def write_stage(tables: Mapping[str, DataFrame], root: str) -> None:
-    """Store each named result table under `root`, replacing that of the last run.
-
-    The tables are written side by side, so that the last tasks of one do not leave the cluster idle.
-    """
-    with ThreadPoolExecutor() as threads:
-        writes = []
-        for name, rows in tables.items():
-            table = stage_table(rows.sparkSession, root, name)
-            overwrite = inheritable_thread_target(rows.sparkSession)(table.overwrite)
-            writes.append(threads.submit(overwrite, rows))
-    for write in writes:
-        write.result()
+    """Store the named result tables under `root` side by side, replacing those of the last run."""
+    spark = next(iter(tables.values())).sparkSession
+    writes = [partial(stage_table(spark, root, name).overwrite, rows) for name, rows in tables.items()]
+    side_by_side(spark, *writes)
 
 
 def read_stage(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -1,20 +1,25 @@
-"""Parquet tables that a job can replace, or revise in part, without readers seeing half of it."""
+"""Plain Parquet tables that a job can replace whole, or partition by partition."""
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from peerprice import files
-from peerprice.operators.relational import block_join, stack
-from peerprice.schemas import BIGINT, BOOLEAN, schema
+from peerprice.operators.relational import block_join
+from peerprice.workspace import materialize
 
-_SINGLE, _FOLDED = "_revisions", "_compacted"
+BY_DATE = ("departure_date",)
+BY_BATCH = ("batch",)
+# The mark of a table that is kept current in parts, and so is not the output of one run.
+INCREMENTAL = "INCREMENTAL"
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTableError(FileNotFoundError):
@@ -30,19 +35,12 @@ def no_rows(spark: SparkSession, columns: StructType) -> DataFrame:
     )
 
 
-def _run_start(end: int) -> int:
-    """Where the run of revisions before `end` begins: at `end` without its lowest binary one."""
-    return end & (end - 1)
-
-
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder, plus revisions numbered from 0 in its `_revisions` subfolder.
+    """A Parquet folder that holds exactly its current rows, so that any tool can read it as it is.
 
-    A revision replaces all earlier rows of the `keys` it mentions; without `keys` it only adds rows.
-    It is one Spark write and counts once that write is complete. So a change costs as much as the
-    rows it touches, a stop loses nothing, and writing the latest revision again changes nothing.
-    A table has one writer at a time. Compaction passes rows through `condense`, if there is one.
+    Rows are replaced by their `keys`, and only the partitions in which that happens are listed, read
+    and written. A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -50,54 +48,46 @@ class Table:
     schema: StructType
     keys: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
-    condense: Callable[[DataFrame], DataFrame] | None = None
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, revisions included, and return it as stored."""
-        self._write(rows.select(*self.schema.names), self.path)
-        return self._scan_base()
+        """Replace the whole table and return it as stored."""
+        files.replace_folder(self.spark, self.path, self._writer(rows).parquet)
+        return self._scan([""])
 
-    def revise(
-        self, rows: DataFrame, cleared: DataFrame | None = None, number: int | None = None
-    ) -> DataFrame:
-        """Store `rows` as revision `number`, by default the next one, and return them as stored.
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. A job that is stopped and repeated may add them twice."""
+        self._writer(rows).mode("append").parquet(self.path)
 
-        Keys in `cleared` lose their earlier rows even if `rows` has none for them.
-        """
-        if number is None:
-            number = len(self.revisions())
-        elif number and not self._has(_SINGLE, number - 1):
-            raise MissingTableError(f"{self.path} lacks revision {number - 1}; was it replaced?")
-        self._write(self._entries(rows, cleared), self._folder(_SINGLE, number))
-        return self.revision(number)
+    def add_batch(self, rows: DataFrame, number: int) -> DataFrame:
+        """Store rows in partitions of their `batch`, which a replay replaces, and return them as stored."""
+        if self.partition_by[-1:] != BY_BATCH:
+            raise ValueError(f"{self.path} is not partitioned by batch")
+        return self._replace(rows.withColumn("batch", F.lit(number)))
 
-    def compact(self) -> None:
-        """Fold the revisions into one run for each binary one of their count.
+    def merge(self, rows: DataFrame, touched: DataFrame, where: Column | None = None) -> DataFrame:
+        """Put `rows` in the place of the stored rows that have the keys of `touched` and meet `where`.
 
-        So readers merge few parts, and a row is rewritten only when the run it lies in doubles.
+        `touched` must be cheap to read, and name the partitions of the old rows as well as of the new
+        ones. A partition without rows vanishes. Returns what is now stored under the touched keys.
         """
-        end = len(self.revisions())
-        while end and not self._has(_FOLDED, end - 1):
-            entries = self._scan_parts(self._parts(_run_start(end), end))
-            entries = self._unsuperseded(entries, entries)
-            rows = self._live(entries)
-            cleared = entries.where("_cleared") if self.keys else None
-            folded = self._entries(self.condense(rows) if self.condense else rows, cleared)
-            self._write(folded, self._folder(_FOLDED, end - 1))
-            end = _run_start(end)
-
-    def revisions(self) -> range:
-        """The numbers of the complete revisions. They have no gaps, so no folder has to be listed."""
-        limit = 1
-        while self._has(_SINGLE, limit - 1):
-            limit *= 2
-        return range(
-            bisect_left(range(limit - 1), True, limit // 2, key=lambda n: not self._has(_SINGLE, n))
-        )
+        partitions = self._partitions_of(touched)
+        if self.keys != self.partition_by:
+            kept = block_join(self._read_partitions(partitions), touched, self.keys, "left_anti", where)
+            rows = kept.unionByName(rows.select(*self.schema.names))
+        return block_join(self._replace(rows, partitions), touched, self.keys, "left_semi")
+
+    def upsert(self, rows: DataFrame) -> None:
+        """`merge` rows whose keys always stay in the same partition."""
+        rows = materialize(rows.select(*self.schema.names), "upserts")
+        self.merge(rows, rows)
+
+    def recover(self) -> None:
+        """Complete a write that was stopped while it moved its partitions in. Only a writer may."""
+        self._overwrite_partitions.finish()
 
     def exists(self) -> bool:
         """Whether any write to the table has finished."""
-        return files.is_complete(self.spark, self.path) or self._has(_SINGLE, 0)
+        return self._holds(files.SUCCESS)
 
     def require(self) -> None:
         """Stop unless the table exists."""
@@ -105,13 +95,12 @@ class Table:
             raise MissingTableError(f"no finished table at {self.path}")
 
     def mark(self, label: str) -> None:
-        """Label the table's present content, for example with the run that wrote it."""
+        """Label the table, for example with the run that wrote it, until it is replaced whole."""
         files.touch(self.spark, f"{self.path}/_{label}")
 
     def is_marked(self, label: str) -> bool:
-        """Whether the table got this label and has been neither replaced nor revised since."""
-        is_whole = files.is_complete(self.spark, self.path) and not self.revisions()
-        return is_whole and files.exists(self.spark, f"{self.path}/_{label}")
+        """Whether the table has this label."""
+        return self._holds(f"_{label}")
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -120,76 +109,52 @@ class Table:
 
     def read_or_empty(self) -> DataFrame:
         """The current rows, none if nothing has been stored yet."""
-        return self.read_before(len(self.revisions()))
-
-    def read_before(self, number: int) -> DataFrame:
-        """The rows as they were before revision `number`, none if nothing was stored by then."""
-        has_base = files.is_complete(self.spark, self.path)
-        base = self._scan_base() if has_base else no_rows(self.spark, self.schema)
-        if not number:
-            return base
-        revised = self._scan_parts(self._parts(0, number))
-        entries = self._entries(base).withColumn("revision", F.lit(-1)).unionByName(revised)
-        return self._live(self._unsuperseded(entries, revised))
-
-    def revision(self, number: int) -> DataFrame:
-        """The rows that one revision wrote."""
-        return self._live(self._scan_parts([(_SINGLE, number)]))
-
-    def revision_rows(self) -> DataFrame:
-        """Every row that a revision has written, superseded or not, and a row for each cleared key."""
-        parts = [(_SINGLE, number) for number in self.revisions()]
-        rows = self._scan_parts(parts) if parts else no_rows(self.spark, self.schema)
-        return rows.select(*self.schema.names)
-
-    def _folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{kind}/revision={number}"
-
-    def _has(self, kind: str, number: int) -> bool:
-        is_folder = files.is_folder(self.spark, self.path)
-        return is_folder and files.is_complete(self.spark, self._folder(kind, number))
-
-    def _parts(self, start: int, end: int) -> list[tuple[str, int]]:
-        """The fewest stored parts that cover these revisions, each by its kind and last number."""
-        parts = []
-        while end > start:
-            is_folded = self._has(_FOLDED, end - 1)
-            parts.append((_FOLDED if is_folded else _SINGLE, end - 1))
-            end = _run_start(end) if is_folded else end - 1
-        return parts
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        if self.partition_by:
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = files.marking(rows).partitionBy(*self.partition_by)
-        files.replace_folder(self.spark, folder, writer.parquet)
-
-    def _scan_base(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-
-    def _scan_parts(self, parts: Sequence[tuple[str, int]]) -> DataFrame:
-        return stack(
-            self.spark.read.schema(schema(self.schema, _cleared=BOOLEAN, revision=BIGINT))
-            .option("basePath", f"{self.path}/{kind}")
-            .parquet(*[self._folder(*part) for part in parts if part[0] == kind])
-            for kind in dict(parts)
-        )
-
-    def _entries(self, rows: DataFrame, cleared: DataFrame | None = None) -> DataFrame:
-        entries = [rows.select(*self.schema.names, F.lit(False).alias("_cleared"))]
-        if cleared is not None:
-            entries.append(cleared.select(*self.keys, F.lit(True).alias("_cleared")))
-        return stack(entries)
-
-    def _unsuperseded(self, entries: DataFrame, revised: DataFrame) -> DataFrame:
-        if not self.keys:
-            return entries
-        latest = revised.groupBy(*self.keys).agg(F.max("revision").alias("_latest"))
-        is_older = F.col("revision") < F.col("_latest")
-        return block_join(entries, latest, self.keys, "left_anti", is_older)
-
-    def _live(self, entries: DataFrame) -> DataFrame:
-        return entries.where(~F.col("_cleared")).select(*self.schema.names)
+        return self._scan([""] if self.exists() else [])
+
+    def read_batch(self, number: int) -> DataFrame:
+        """The rows of one batch of a table that is partitioned by batch alone."""
+        return self._read_partitions([f"batch={number}"])
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows under the distinct keys of `wanted`, from the partitions that it names.
+
+        They come with those of its columns that the table lacks.
+        """
+        stored = self._read_partitions(self._partitions_of(wanted))
+        return block_join(stored, wanted.drop(*{*self.schema.names} - {*self.keys}), self.keys)
+
+    @cached_property
+    def _overwrite_partitions(self) -> files.PartitionOverwrite:
+        return files.PartitionOverwrite(self.spark, self.path)
+
+    def _replace(self, rows: DataFrame, exactly: Collection[str] | None = None) -> DataFrame:
+        self.mark(INCREMENTAL)
+        return self._scan(self._overwrite_partitions(self._writer(rows).parquet, exactly))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.select(*dict.fromkeys([*self.schema.names, *self.partition_by]))
+        if varying := [name for name in self.partition_by if name not in BY_BATCH]:
+            rows = rows.hint("rebalance", *varying)
+        return files.marking(rows).partitionBy(*self.partition_by)
+
+    def _partitions_of(self, rows: DataFrame) -> list[str]:
+        name = self.partition_by[0]
+        values = rows.select(F.col(name).cast("string")).distinct().collect()
+        return [f"{name}={value or _NULL_PARTITION}" for (value,) in values]
+
+    def _read_partitions(self, partitions: Collection[str]) -> DataFrame:
+        return self._scan([name for name in partitions if files.exists(self.spark, f"{self.path}/{name}")])
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        if self._holds(files.PENDING):
+            raise MissingTableError(f"a write to {self.path} is half done; its job has to finish first")
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{name}" for name in folders]).select(*self.schema.names)
+
+    def _holds(self, name: str) -> bool:
+        return files.is_folder(self.spark, self.path) and files.exists(self.spark, f"{self.path}/{name}")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

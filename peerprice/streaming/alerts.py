@@ -20,9 +20,9 @@ from peerprice.operators.relational import (
     where_parsed,
 )
 from peerprice.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, schema
-from peerprice.sources.tables import Table
+from peerprice.sources.tables import BY_BATCH, BY_DATE, Table
 from peerprice.streaming.benchmark import listing_stream
-from peerprice.streaming.feeds import Feed, look_back
+from peerprice.streaming.feeds import Feed
 from peerprice.workspace import materialize
 
 PRICE_JUMPS = schema(
@@ -50,7 +50,7 @@ UNDERCUTS = schema(
 
 def price_jumps_table(spark: SparkSession, output: str) -> Table:
     """The table that `stream_price_jumps` keeps."""
-    return Table(spark, f"{output}/price_jumps", PRICE_JUMPS, keys=("listing_id",))
+    return Table(spark, f"{output}/price_jumps", PRICE_JUMPS, DEPARTURE, BY_DATE)
 
 
 def stream_price_jumps(
@@ -62,32 +62,29 @@ def stream_price_jumps(
     is judged again from the earliest moment that a batch adds to it, and no further back.
     """
     sightings = price_sightings(listing_stream(spark, feed, settings))
-    seen = Table(spark, f"{output}/prices_seen", sightings.schema, partition_by=("departure_date",))
+    seen = Table(spark, f"{output}/prices_seen", sightings.schema, DEPARTURE, BY_DATE + BY_BATCH)
     alerts = price_jumps_table(spark, output)
     is_affected = F.col("extracted_at") >= F.col("since")
 
     def take_in(batch: DataFrame, number: int) -> None:
-        arrived = seen.revise(batch, number=number)
+        arrived = seen.add_batch(batch, number)
         touched = materialize(
             arrived.groupBy(*DEPARTURE).agg(F.min("extracted_at").alias("since")), "departures"
         )
-        history = look_back(seen.read_before(number + 1), touched, DEPARTURE)
+        history = seen.lookup(touched)
         # All unaffected sightings of a departure form one group, of which only the latest is needed.
         grouped = history.withColumn("moment", F.when(is_affected, F.col("extracted_at")))
         # Among equal times the lowest id wins, which is the greatest once its bits are inverted.
         latest_first_seen = F.struct("extracted_at", F.bitwise_not("listing_id"))
         moments = first_per_group(grouped, (*DEPARTURE, "moment"), latest_first_seen, last=True)
-        outdated = block_join(
-            alerts.read_before(number), touched, DEPARTURE, "left_semi", is_affected
-        )
-        alerts.revise(price_jumps(moments, settings.flag), cleared=outdated, number=number)
+        alerts.merge(price_jumps(moments, settings.flag), touched, is_affected)
 
     return feed.maintain(alerts, sightings, take_in, [seen])
 
 
 def undercuts_table(spark: SparkSession, output: str) -> Table:
     """The table that `stream_undercut_alerts` appends to."""
-    return Table(spark, f"{output}/undercuts", UNDERCUTS)
+    return Table(spark, f"{output}/undercuts", UNDERCUTS, partition_by=BY_BATCH)
 
 
 def new_undercuts(rows: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -123,14 +120,13 @@ def stream_undercut_alerts(
         .transform(where_parsed, present("price") & (F.col("is_focal") | is_rival))
         .select("listing_id", "is_focal", "operator_name", *PROFILE, "extracted_at", "price")
     )
-    seen = Table(spark, f"{output}/searches_seen", rows.schema, partition_by=("departure_date",))
+    numbered = schema(rows.schema, batch=BIGINT)
+    seen = Table(spark, f"{output}/searches_seen", numbered, SEARCH, BY_DATE + BY_BATCH)
     alerts = undercuts_table(spark, output)
 
     def take_in(batch: DataFrame, number: int) -> None:
-        arrived = seen.revise(batch, number=number).withColumn("is_new", F.lit(True))
-        searches = materialize(arrived.select(*SEARCH).distinct(), "searches")
-        earlier = look_back(seen.read_before(number), searches, SEARCH)
-        together = arrived.unionByName(earlier.withColumn("is_new", F.lit(False)))
-        alerts.revise(new_undercuts(together, settings), number=number)
+        searches = materialize(seen.add_batch(batch, number).select(*SEARCH).distinct(), "searches")
+        together = seen.lookup(searches).withColumn("is_new", F.col("batch") == number)
+        alerts.add_batch(new_undercuts(together.drop("batch"), settings), number)
 
     return feed.maintain(alerts, rows, take_in, [seen])

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,8 +20,8 @@ from peerprice.operators.offers import (
 from peerprice.operators.relational import first_per_group, present
 from peerprice.schemas import BIGINT, DATE, DOUBLE, INT, LISTINGS, STRING, TIMESTAMP, schema
 from peerprice.sources.stages import stage_table
-from peerprice.sources.tables import Table
-from peerprice.streaming.feeds import Feed, look_back
+from peerprice.sources.tables import BY_DATE, Table
+from peerprice.streaming.feeds import Feed
 from peerprice.workspace import materialize
 
 OFFERS = schema(
@@ -45,6 +43,7 @@ ROUTE_PRICES = schema(
     focal_mean=DOUBLE,
     comp_mean=DOUBLE,
     comp_min=DOUBLE,
+    window_date=DATE,
 )
 
 
@@ -55,7 +54,7 @@ def listing_stream(spark: SparkSession, feed: Feed, settings: Settings) -> DataF
 
 def offers_table(spark: SparkSession, output: str) -> Table:
     """The table that `stream_competitor_offers` keeps."""
-    return Table(spark, f"{output}/offers", OFFERS, keys=DEPARTURE)
+    return Table(spark, f"{output}/offers", OFFERS, DEPARTURE, BY_DATE)
 
 
 def stream_competitor_offers(
@@ -71,9 +70,8 @@ def stream_competitor_offers(
 
 def route_prices_table(spark: SparkSession, output: str) -> Table:
     """The table that `stream_route_prices` keeps."""
-    return Table(
-        spark, f"{output}/route_prices", ROUTE_PRICES, keys=("route_number", "window_start")
-    )
+    keys = ("route_number", "window_start")
+    return Table(spark, f"{output}/route_prices", ROUTE_PRICES, keys, ("window_date",))
 
 
 def stream_route_prices(
@@ -93,9 +91,9 @@ def stream_route_prices(
         F.avg(F.when(~is_focal, price)).alias("comp_mean"),
         F.min(F.when(~is_focal, price)).alias("comp_min"),
     )
-    return feed.maintain(
-        route_prices_table(spark, output), windows.withColumn("window_start", F.col("window.start"))
-    )
+    start = F.col("window.start")
+    dated = windows.withColumns({"window_start": start, "window_date": start.cast("date")})
+    return feed.maintain(route_prices_table(spark, output), dated)
 
 
 def stream_flags(
@@ -103,27 +101,18 @@ def stream_flags(
 ) -> StreamingQuery:
     """Keep the `flags` table equal to a full run over all listings seen so far.
 
-    Of each batch, the focal rows and the competitors' best offers are stored by date. The markets that
-    it touches are then judged again from all of their stored rows, and their flags are replaced.
-    Compaction leaves one offer per departure.
+    The focal rows and each competitor departure's best offer so far are stored by date. The markets
+    that a batch touches are judged again from all of their stored rows, and their flags are replaced.
     """
     listings = listing_stream(spark, feed, settings)
-    reduced = partial(matchable_rows, rules=settings.match)
-    seen = Table(
-        spark,
-        f"{output}/listings_seen",
-        listings.schema,
-        partition_by=("departure_date",),
-        condense=reduced,
-    )
+    seen = Table(spark, f"{output}/listings_seen", listings.schema, MARKET, BY_DATE)
     flags = stage_table(spark, output, "flags")
 
-    def take_in(batch: DataFrame, number: int) -> None:
-        arrived = seen.revise(reduced(batch), number=number)
+    def take_in(batch: DataFrame, _: int) -> None:
+        arrived = materialize(matchable_rows(batch, settings.match), "arrived")
         markets = materialize(arrived.select(*MARKET).distinct(), "markets")
-        flags.revise(
-            flag_listings(look_back(seen.read_before(number + 1), markets, MARKET), settings),
-            number=number,
-        )
+        earlier = seen.lookup(markets).join(arrived, "listing_id", "left_anti")
+        known = seen.merge(matchable_rows(earlier.unionByName(arrived), settings.match), markets)
+        flags.merge(flag_listings(known, settings), markets)
 
     return feed.maintain(flags, listings, take_in, [seen])

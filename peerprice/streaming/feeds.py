@@ -7,12 +7,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from peerprice.functions.dates import date_literal
-from peerprice.operators.relational import block_join
 from peerprice.session import apply_defaults
 from peerprice.sources.inbox import restore_inbox
 from peerprice.sources.tables import Table
@@ -33,14 +30,12 @@ class Feed:
     """A folder into which files arrive.
 
     With `every`, such as '1 minute', a job keeps watching it. Without, the job takes in what is
-    there, `files_per_batch` at a time, and ends. All tables that it keeps are compacted after every
-    `compact_every` batches, so a batch reads few parts however many came before it.
+    there, `files_per_batch` at a time, and ends.
     """
 
     path: str
     files_per_batch: int | None = None
     every: str | None = None
-    compact_every: int = 8
 
     def read(
         self, spark: SparkSession, schema: StructType | str, format: str = "parquet"
@@ -72,19 +67,19 @@ class Feed:
     ) -> StreamingQuery:
         """Keep `table` current. Each batch goes to `take_in` with its number, or is upserted as it is.
 
-        The checkpoint lies in `_checkpoints` beside the table.
+        After a stop Spark hands over the last batch again, so `take_in` must bear being repeated. The
+        checkpoint lies in `_checkpoints` beside the table.
         """
 
         def handle(batch: DataFrame, number: int) -> None:
-            if take_in is None:
-                table.revise(batch, number=number)
-            else:
-                with short_lived_folders():
+            with short_lived_folders():
+                if take_in:
                     take_in(batch, number)
-            if self.compact_every and (number + 1) % self.compact_every == 0:
-                for each in (table, *side_tables):
-                    each.compact()
+                else:
+                    table.upsert(batch)
 
+        for each in (table, *side_tables):
+            each.recover()
         root, _, name = table.path.rpartition("/")
         writer = stream.writeStream.outputMode("update").foreachBatch(handle)
         return self.start(table.spark, writer, f"{root}/_checkpoints/{name}")
@@ -101,16 +96,3 @@ def replay_rows(rows: DataFrame, folder: str, batches: int) -> Feed:
 def replay_deliveries(deliveries: DataFrame, folder: str, batches: int) -> Feed:
     """Restore archived deliveries as a feed of about so many batches."""
     return Feed(restore_inbox(deliveries, folder), math.ceil(deliveries.count() / batches))
-
-
-def look_back(history: DataFrame, touched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `history` under the distinct `keys` that a batch has `touched`, joined to those.
-
-    Only the date partitions of these keys are read.
-    """
-    date = F.col("departure_date")
-    days = [day for (day,) in touched.select(date.cast("string")).distinct().collect()]
-    wanted = date.isin([date_literal(day) for day in days if day])
-    if None in days:
-        wanted |= date.isNull()
-    return block_join(history.where(wanted), touched, keys)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from peerprice.config import Settings
 from peerprice.operators.normalize import is_operator
@@ -20,11 +21,13 @@ from peerprice.schemas import (
     schema,
 )
 from peerprice.sources.exports import export_listings, export_records, is_accepted, rejected_records
-from peerprice.sources.inbox import BINARY_FILES, describe_files, with_sender_names
-from peerprice.sources.tables import Table
+from peerprice.sources.inbox import with_sender_names
+from peerprice.sources.tables import BY_BATCH, Table
+from peerprice.streaming.arrivals import Arrivals
 from peerprice.streaming.feeds import Feed
 from peerprice.workspace import materialize
 
+LEDGER_BUCKETS = 16
 LEDGER = schema(
     digest=STRING,
     file_id=BIGINT,
@@ -33,6 +36,8 @@ LEDGER = schema(
     accepted=BIGINT,
     rejected=BIGINT,
     focal_rows=BIGINT,
+    last_batch=BIGINT,
+    bucket=INT,
 )
 REJECTED_RECORDS = schema(file_id=BIGINT, file_name=STRING, record_no=INT, record=STRING)
 
@@ -53,17 +58,21 @@ class ExportIntake:
     def __init__(
         self, spark: SparkSession, root: str, focal: str = Settings.focal, inbox: str | None = None
     ) -> None:
-        self.listings = Table(spark, f"{root}/listings", EXPORT_LISTINGS)
-        self.quarantine = Table(spark, f"{root}/quarantine", REJECTED_RECORDS)
-        self.ledger = Table(spark, f"{root}/ledger", LEDGER, keys=("digest",))
-        # Each revision holds the highest listing id given out up to its batch.
-        self._last_ids = Table(spark, f"{root}/last_ids", schema(listing_id=BIGINT))
+        def by_batch(name: str, columns: StructType) -> Table:
+            return Table(spark, f"{root}/{name}", columns, partition_by=BY_BATCH)
+
+        self.listings = by_batch("listings", EXPORT_LISTINGS)
+        self.quarantine = by_batch("quarantine", REJECTED_RECORDS)
+        # Each batch holds the highest listing id given out so far.
+        self.last_ids = by_batch("last_ids", schema(listing_id=BIGINT))
+        self.ledger = Table(spark, f"{root}/ledger", LEDGER, ("bucket", "digest"), ("bucket",))
         self.focal, self.inbox = focal, inbox
 
     def take_in(self, deliveries: DataFrame, number: int) -> None:
         """Load one copy of each content that the ledger lacks, and count every copy in the ledger.
 
-        All of it follows from the batch and the ledger before it, so a replay writes the same again.
+        The ledger is written last, and names the batch. Until then a replay writes the same again,
+        and afterwards it does nothing. Only the buckets of the batch's digests are read.
         """
         files = materialize(deliveries.withColumn("digest", F.sha2("content", 256)), "deliveries")
         arrivals = files.groupBy("digest").agg(
@@ -71,23 +80,27 @@ class ExportIntake:
             F.count("*").alias("copies"),
             F.min("received_at").alias("first_received"),
         )
-        known = self.ledger.read_before(number).join(arrivals, "digest", "left_semi")
-        known = materialize(known, "known")
+        bucket = (F.crc32("digest") % LEDGER_BUCKETS).cast("int")
+        known = self.ledger.lookup(arrivals.select("digest", bucket.alias("bucket")))
+        if not known.where(F.col("last_batch") == number).isEmpty():
+            return
         unseen = arrivals.join(known, "digest", "left_anti").select("file_id")
         records = materialize(export_records(files.join(unseen, "file_id", "left_semi")), "records")
         self._load(records, number)
         tallies = self._tallies(records).join(files.select("file_id", "digest"), "file_id")
-        self.ledger.revise(_merge_entries([known, arrivals, tallies]), number=number)
+        entries = _merge_entries([known, arrivals, tallies])
+        last_batch = F.lit(number).cast("bigint")
+        self.ledger.upsert(entries.withColumns({"last_batch": last_batch, "bucket": bucket}))
 
     def _load(self, records: DataFrame, number: int) -> None:
-        after_id = self._last_ids.revision(number - 1).first().listing_id if number else 0
-        loaded = self.listings.revise(export_listings(records, after_id), number=number)
+        after_id = self.last_ids.read_batch(number - 1).first().listing_id if number else 0
+        loaded = self.listings.add_batch(export_listings(records, after_id), number)
         last_id = F.coalesce(F.max("listing_id"), F.lit(after_id)).alias("listing_id")
-        self._last_ids.revise(loaded.agg(last_id), number=number)
+        self.last_ids.add_batch(loaded.agg(last_id), number)
         rejected = rejected_records(records)
         if self.inbox:
             rejected = with_sender_names(rejected, self.inbox)
-        self.quarantine.revise(rejected, number=number)
+        self.quarantine.add_batch(rejected, number)
 
     def _tallies(self, records: DataFrame) -> DataFrame:
         return records.groupBy("file_id").agg(
@@ -102,20 +115,15 @@ def stream_ingest_exports(
 ) -> StreamingQuery:
     """Load each CSV export that arrives exactly once. Files with equal content are one delivery."""
     intake = ExportIntake(spark, output, settings.focal, feed.path)
-    deliveries = describe_files(
-        feed.read(spark, BINARY_FILES, "binaryFile").where(F.col("length") > 0)
-    )
-    loaded = [intake.listings, intake.quarantine]
-    return feed.maintain(intake.ledger, deliveries, intake.take_in, loaded)
+    arrivals = Arrivals(spark, feed, f"{output}/_checkpoints/arrivals")
+    side_tables = [intake.listings, intake.quarantine, intake.last_ids]
+    return arrivals.maintain(intake.ledger, intake.take_in, side_tables)
 
 
 def stream_listing_changes(spark: SparkSession, feed: Feed, store_root: str) -> StreamingQuery:
     """Merge the change feed into a loaded `ListingStore`, whatever the order and however often repeated."""
     store = ListingStore(spark, store_root)
+    store.listings.recover()
     store.listings.require()
-    return feed.maintain(
-        store.listings,
-        feed.read(spark, LISTING_CHANGES),
-        lambda batch, _: store.merge(batch),
-        [store.winners, store.changes],
-    )
+    changes = feed.read(spark, LISTING_CHANGES)
+    return feed.maintain(store.listings, changes, lambda batch, _: store.merge(batch))

@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 from contextlib import contextmanager
+from itertools import count
 from unittest import mock
 
 import duckdb
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType
 
-from peerprice import schemas
+from peerprice import files, schemas
 from peerprice.operators.normalize import normalize_listings
 from peerprice.queries.definitions import definition
 
@@ -161,12 +162,12 @@ class Stopped(Exception):
     """Stands for a job being killed."""
 
 
-def stop_at_write(place):
+def stop_at_write(place, skip=0):
     """Kill a job just before it finishes writing to a folder whose path has these consecutive parts."""
-    write = DataFrameWriter.parquet
+    write, writes = DataFrameWriter.parquet, count()
 
     def interrupted(writer, path, **options):
-        if f"/{place}/" not in f"{path}/":
+        if f"/{place}/" not in f"{path}/" or next(writes) < skip:
             return write(writer, path, **options)
         write(
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False),
@@ -176,3 +177,20 @@ def stop_at_write(place):
         raise Stopped(path)
 
     return mock.patch.object(DataFrameWriter, "parquet", interrupted)
+
+
+def stop_at_move(table, skip=0):
+    """Kill a job when it has taken a partition of this table away and not yet moved the new one in."""
+    move, moves = files._move, count()
+
+    def interrupted(spark, source, target):
+        if f"/{table}/{files.PENDING}/" in source and next(moves) >= skip:
+            raise Stopped(source)
+        move(spark, source, target)
+
+    return mock.patch.object(files, "_move", interrupted)
+
+
+def data_files(folder):
+    """The names of the Parquet files in each partition of a table."""
+    return {part.name: {file.name for file in part.rglob("*.parquet")} for part in folder.glob("*=*")}

@@ -73,13 +73,13 @@ def test_a_stream_runs_to_the_end_of_its_feed(spark, tmp_path):
             str(tmp_path),
             "--focal",
             "Alder",
-            "--compact-every",
+            "--files-per-batch",
             "1",
         ]
     )
     offers = offers_table(spark, str(tmp_path)).read()
     assert [row.operator_name for row in offers.collect()] == ["Birch"]
-    assert all("_compacted" in path for path in offers.inputFiles())
+    assert spark.read.parquet(str(tmp_path / "offers")).count() == 1
 
 
 def test_a_query_is_stored_under_its_name(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import defaultdict
+from functools import partial
 from itertools import chain, pairwise
 from statistics import fmean
 
@@ -14,7 +15,7 @@ from peerprice.plans.daily import output_counts, run_daily
 from peerprice.plans.reports import diagnose_match_funnel
 from peerprice.queries import analysis, intake
 from peerprice.schemas import SchemaError
-from peerprice.sources.stages import read_stage
+from peerprice.sources.stages import PER_MARKET, read_stage
 from tests.messy import messy_listings
 from tests.support import (
     DAY,
@@ -23,10 +24,12 @@ from tests.support import (
     assert_same_rows,
     by_id,
     change,
+    data_files,
     expected,
     frame,
     listing,
     read_rows,
+    stop_at_move,
     stop_at_write,
     write_rows,
 )
@@ -57,6 +60,11 @@ def test_a_stopped_run_resumes_and_a_new_run_replaces_it(spark, tmp_path):
     assert run_daily(spark, source, output, AS_OF, write=str.upper) == ["brief"]
     (text,) = (tmp_path / "out/brief_text").rglob("*.txt")
     assert "written by builtins:str.upper" in text.read_text("utf-8")
+    for answer in ("first answer", "second answer"):
+        assert run_daily(spark, source, output, AS_OF, write=partial(str.format, answer)) == ["brief"]
+        (text,) = (tmp_path / "out/brief_text").rglob("*.txt")
+        assert answer in text.read_text("utf-8")
+    assert run_daily(spark, source, output, AS_OF) == ["brief"]
 
     write_rows(tmp_path / "listings.parquet", [listing(1, "Focal"), listing(2)])
     assert run_daily(spark, source, output, AS_OF) == ["matching", "flagging", "brief"]
@@ -116,8 +124,35 @@ def test_a_stopped_merge_loses_nothing_and_older_changes_never_win(spark, tmp_pa
         *newer[:1],
     )
     assert prices() == {1: "200", 3: "100"}
+    written = data_files(tmp_path / "listings")
     merge(*newer)
-    assert (len(store.listings.revisions()), store.changes.read().count()) == (2, 4)
+    assert (data_files(tmp_path / "listings"), store.changes.read().count()) == (written, 4)
+
+
+@pytest.mark.parametrize("stop", [partial(stop_at_move, "listings", 1), partial(stop_at_write, "changes")])
+def test_a_restarted_merge_moves_rows_between_dates_and_leaves_other_dates_alone(spark, tmp_path, stop):
+    days = [DAY + dt.timedelta(n) for n in range(4)]
+    rows = [listing(n, departure_date=day) for n, day in enumerate([*days[:3], days[0]])]
+    changes = [
+        change(1, "update", 0, listing(1, departure_date=days[0])),
+        change(2, "update", 0, listing(3, departure_date=None)),
+        change(3, "insert", 0, listing(9, departure_date=days[3])),
+    ]
+    feed = write_rows(tmp_path / "feed.parquet", changes, "listing_changes")
+    corrections.load_store(spark, write_rows(tmp_path / "source.parquet", rows), str(tmp_path))
+    before = data_files(tmp_path / "listings")
+    with stop(), pytest.raises(Stopped):
+        corrections.merge_changes(spark, feed, str(tmp_path))
+    corrections.merge_changes(spark, feed, str(tmp_path))
+
+    tables, after = {"listings": rows, "listing_changes": changes}, data_files(tmp_path / "listings")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/listings"), expected("apply_listing_changes", **tables))
+    assert [name for name in before if before[name] == after.get(name)] == [f"departure_date={days[2]}"]
+    assert f"departure_date={days[1]}" not in after
+    outcomes = corrections.ListingStore(spark, str(tmp_path)).outcomes()
+    assert_same_rows(
+        outcomes.select("listing_id", "changes", "outcome"), expected("stream_listing_changes", **tables)
+    )
 
 
 def test_a_release_is_plain_and_current_and_survives_a_failed_one(spark, tmp_path):
@@ -148,32 +183,44 @@ def test_a_release_is_plain_and_current_and_survives_a_failed_one(spark, tmp_pat
         publish()
 
 
-def test_a_refresh_rewrites_only_touched_markets_and_can_be_repeated(spark, tmp_path):
-    next_day = DAY + dt.timedelta(days=1)
+def test_a_refresh_rewrites_only_touched_markets_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    next_day, quiet_day, emptied_day = (DAY + dt.timedelta(days) for days in (1, 2, 3))
     rows = [
-        listing(10 * n + side, name, price, route_number=route)
-        for n, route in enumerate([1, 2, 3, None])
+        listing(10 * n + side, name, price, route_number=route, departure_date=day)
+        for n, (route, day) in enumerate(zip([1, 2, 3, None, 1, 1], [*[DAY] * 4, quiet_day, emptied_day]))
         for side, (name, price) in enumerate([("Focal", 900), ("Rival", 500)])
     ]
     changes = [
         change(1, "delete", 0, {"listing_id": 0}),
         change(2, "update", 0, listing(11, route_number=2, departure_date=next_day)),
         change(3, "update", 0, listing(31, price=800, route_number=None)),
+        change(4, "delete", 0, {"listing_id": 50}),
     ]
     source, output = write_rows(tmp_path / "listings.parquet", rows), str(tmp_path / "out")
     feed = write_rows(tmp_path / "changes.parquet", changes, "listing_changes")
     run_daily(spark, source, output, AS_OF, until="flagging")
+    before = {name: data_files(tmp_path / "out" / name) for name in PER_MARKET}
     with stop_at_write("flags"), pytest.raises(Stopped):
         corrections.refresh_flags(spark, source, feed, output)
+    with stop_at_move("summary"), pytest.raises(Stopped):
+        corrections.refresh_flags(spark, source, feed, output)
+    judged, summarize = set(), corrections.summarize
+
+    def watched(focal, stats):
+        judged.update(focal.select("route_number", "departure_date").collect())
+        return summarize(focal, stats)
+
+    monkeypatch.setattr(corrections, "summarize", watched)
     corrections.refresh_flags(spark, source, feed, output)
-    assert_stored_run(
-        spark, output, expected("apply_listing_changes", listings=rows, listing_changes=changes)
-    )
-    rewritten = (
-        spark.read.parquet(f"{output}/summary/_revisions/revision=1")
-        .select("route_number", "departure_date")
-    )
-    assert set(rewritten.collect()) == {(1, DAY), (2, DAY), (2, next_day), (None, DAY)}
+    assert judged == {(2, DAY), (None, DAY)}
+    current = expected("apply_listing_changes", listings=rows, listing_changes=changes)
+    assert_stored_run(spark, output, current)
+    for name, files in before.items():
+        wanted = expected(DEFINITIONS[name], listings=current)
+        assert_same_rows(spark.read.parquet(f"{output}/{name}"), wanted)
+        after = data_files(tmp_path / "out" / name)
+        assert after.keys() == {f"departure_date={day}" for day in (DAY, quiet_day)}
+        assert [day for day in after if after[day] == files[day]] == [f"departure_date={quiet_day}"]
 
 
 def test_a_refresh_finds_the_old_market_of_a_change_that_is_already_merged(spark, tmp_path):
@@ -344,7 +391,7 @@ def test_a_backfill_resumes_with_missing_days_and_redoes_only_what_it_is_told(sp
         stored = history.backfill_daily_runs(spark, source, str(tmp_path / "out"), **options)
         return dict(stored.select("listing_id", "focal_price").collect())
 
-    with stop_at_write("revision=1"), pytest.raises(Stopped):
+    with stop_at_write("flag_history", skip=1), pytest.raises(Stopped):
         backfill(100, [0, 1, 2], days_per_step=2)
     assert backfill(200, [0, 1, 2]) == {0: 100, 1: 100, 2: 200}
     assert (
@@ -354,9 +401,11 @@ def test_a_backfill_resumes_with_missing_days_and_redoes_only_what_it_is_told(sp
 
 def test_a_backfill_redoes_a_day_that_has_gained_late_rows(spark, tmp_path):
     rows = [listing(1, "Focal", 900), listing(2, "Focal", extracted_at=NOON + dt.timedelta(days=1))]
+    versions = []
     for listings in (rows, [*rows, listing(3)], [*rows, listing(3)]):
         source = write_rows(tmp_path / "listings.parquet", listings)
         stored = history.backfill_daily_runs(spark, source, str(tmp_path))
+        versions.append(data_files(tmp_path / "flag_history"))
     assert dict(stored.select("listing_id", "flag").collect()) == {1: "FLAGGED", 2: "NO COMPARABLES"}
-    table = history.flag_history(spark, str(tmp_path))
-    assert (len(table.revisions()), list(by_id(table.revision(1)))) == (2, [1])
+    first, second, third = versions
+    assert [day for day in first if first[day] != second[day]] == ["run_date=2025-09-01"] and second == third

@@ -1,6 +1,9 @@
 """Streaming jobs get rows out of order, are killed within a batch, and must still end up right."""
 
+import datetime as dt
 import re
+import time
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,11 +11,23 @@ from pyspark.errors import StreamingQueryException
 from peerprice.plans.corrections import ListingStore
 from peerprice.sources.listings import read_listings
 from peerprice.sources.stages import stage_table
+from peerprice.sources.tables import Table
 from peerprice.streaming import alerts, benchmark, intake
 from peerprice.streaming.feeds import Feed
 from tests.export_files import HEADER, export, record
 from tests.messy import messy_changes, messy_listings
-from tests.support import assert_same_rows, expected, frame, listing, stop_at_write, write_rows
+from tests.support import (
+    DAY,
+    NOON,
+    assert_same_rows,
+    data_files,
+    expected,
+    frame,
+    listing,
+    stop_at_move,
+    stop_at_write,
+    write_rows,
+)
 
 # Each job on listings, and the table that it keeps.
 JOBS = {
@@ -24,10 +39,11 @@ JOBS = {
 }
 
 
-def kill_and_resume(start, table):
-    """Kill a job in the last write of its second batch, then run it to its end."""
-    with stop_at_write(f"{table.path.rpartition('/')[2]}/_revisions/revision=1"):
-        with pytest.raises(StreamingQueryException, match="Stopped"):
+def kill_and_resume(start, table, skip=0):
+    """Kill a job in its write to `table`, and again while it moves that in. Then run it to its end."""
+    name = table.path.rpartition("/")[2]
+    for stop in (stop_at_write(name, skip), stop_at_move(name)):
+        with stop, pytest.raises(StreamingQueryException, match="Stopped"):
             start().awaitTermination()
     start().awaitTermination()
 
@@ -35,11 +51,11 @@ def kill_and_resume(start, table):
 @pytest.mark.parametrize("job", JOBS)
 def test_a_stream_equals_the_batch_result_over_all_rows_seen(spark, tmp_path, job):
     def start():
-        return job(spark, Feed(str(tmp_path / "feed"), compact_every=1), str(tmp_path / "out"))
+        return job(spark, Feed(str(tmp_path / "feed")), str(tmp_path / "out"))
 
     def assert_stored(seen):
         wanted = expected(job.__name__, listings=seen)
-        assert_same_rows(table.read().select(*wanted[0]), wanted)
+        assert_same_rows(spark.read.parquet(table.path).select(*wanted[0]), wanted)
 
     rows, table = messy_listings(900), JOBS[job](spark, str(tmp_path / "out"))
     write_rows(tmp_path / "feed/1.parquet", rows[:700])
@@ -51,22 +67,50 @@ def test_a_stream_equals_the_batch_result_over_all_rows_seen(spark, tmp_path, jo
     assert_stored(rows)
 
 
-def test_a_batch_reads_few_parts_however_many_batches_came_before(spark, tmp_path, monkeypatch):
-    parts, stored_rows, look_back = [], [], benchmark.look_back
+@pytest.fixture
+def reads(monkeypatch):
+    """For each look at stored partitions: the table's name, the partition of each file, the row count."""
+    seen, read = [], Table._read_partitions
 
-    def watched(history, *rest):
-        parts.append(len({re.search(r"\w+/revision=\d+", path)[0] for path in history.inputFiles()}))
-        stored_rows.append(history.count())
-        return look_back(history, *rest)
+    def watched(table, partitions):
+        rows = read(table, partitions)
+        found = [re.search(r"\w+=[^/]+", path)[0] for path in rows.inputFiles()]
+        seen.append((table.path.rpartition("/")[2], found, rows.count()))
+        return rows
 
-    monkeypatch.setattr(benchmark, "look_back", watched)
+    monkeypatch.setattr(Table, "_read_partitions", watched)
+    return seen
+
+
+def test_a_batch_reads_and_rewrites_only_the_alerts_of_its_own_dates(spark, tmp_path, reads):
+    def deliver(hour, days):
+        place = {"extracted_at": NOON + dt.timedelta(hours=hour), "price": 500 * hour}
+        rows = [listing(10 * hour + n, departure_date=DAY + dt.timedelta(n), **place) for n in days]
+        write_rows(tmp_path / f"feed/{hour}.parquet", rows)
+
+    def run():
+        alerts.stream_price_jumps(spark, Feed(str(tmp_path / "feed")), str(tmp_path)).awaitTermination()
+        return data_files(tmp_path / "price_jumps")
+
+    deliver(1, range(3))
+    deliver(2, range(3))
+    before = run()
+    reads.clear()
+    deliver(3, [0])
+    after, own = run(), f"departure_date={DAY}"
+    assert {name: set(found) for name, found, _ in reads} == {"prices_seen": {own}, "price_jumps": {own}}
+    assert len(after) == 3 and [name for name in after if after[name] != before[name]] == [own]
+
+
+def test_a_batch_reads_few_parts_however_many_batches_came_before(spark, tmp_path, reads):
     rows = [listing(0, "Focal", 900)]
     rows += [listing(n, price=100 * n, srp_rank=f"{abs(n - 3) + 1}/99") for n in range(1, 9)]
     for row in rows:
         write_rows(tmp_path / f"feed/{row['listing_id']}.parquet", [row])
-    feed = Feed(str(tmp_path / "feed"), files_per_batch=1, compact_every=2)
+    feed = Feed(str(tmp_path / "feed"), files_per_batch=1)
     benchmark.stream_flags(spark, feed, str(tmp_path)).awaitTermination()
-    assert parts == [1, 2, 2, 3, 2, 3, 3, 4, 2] and stored_rows[-1] == 3
+    assert max(len(found) for _, found, _ in reads) == 1 and max(count for *_, count in reads) == 2
+    assert not (tmp_path / "_replaced").exists()
     assert_same_rows(
         stage_table(spark, str(tmp_path), "flags").read(), expected("flagging_stage", listings=rows)
     )
@@ -80,10 +124,9 @@ def test_the_change_stream_ends_where_one_merge_would(spark, tmp_path):
     store.load(frame(spark, rows))
     for part in range(3):
         write_rows(tmp_path / f"feed/{part}.parquet", changes[part::3], "listing_changes")
-    feed = Feed(str(tmp_path / "feed"), files_per_batch=1, compact_every=2)
-    kill_and_resume(
-        lambda: intake.stream_listing_changes(spark, feed, str(tmp_path / "store")), store.listings
-    )
+    feed = Feed(str(tmp_path / "feed"), files_per_batch=1)
+    start = partial(intake.stream_listing_changes, spark, feed, str(tmp_path / "store"))
+    kill_and_resume(start, store.listings, skip=1)
     assert_same_rows(
         store.listings.read(),
         expected("apply_listing_changes", listings=rows, listing_changes=changes),
@@ -118,3 +161,40 @@ def test_an_export_is_loaded_once_however_late_its_copy_comes(spark, tmp_path):
         "file_id", "copies", "day(first_received)", "accepted", "rejected", "focal_rows"
     )
     assert sorted(ledger.collect()) == [(3, 2, 2, 2, 1, 1), (4, 1, 3, 1, 0, 0)]
+
+
+def test_a_name_never_hides_an_export_and_a_batch_reads_one_bucket_for_it(spark, tmp_path, reads):
+    def routes_after(names):
+        for route, name in names.items():
+            (inbox / name).write_text(export(HEADER, record(str(route))))
+        intake.stream_ingest_exports(spark, Feed(str(inbox)), str(tmp_path / "out")).awaitTermination()
+        return sorted(row.route_number for row in spark.read.parquet(f"{tmp_path}/out/listings").collect())
+
+    (inbox := tmp_path / "inbox").mkdir()
+    names = {1: "a.csv", 2: "_b.csv", 3: "c 100% [ü].csv", 4: "d=1.csv", 5: "e", 6: ".unfinished"}
+    assert routes_after(names) == [1, 2, 3, 4, 5]
+    reads.clear()
+    assert routes_after({1: "_copy.csv"}) == [1, 2, 3, 4, 5]
+    assert len({part for name, found, _ in reads if name == "ledger" for part in found}) == 1
+    ledger = spark.read.parquet(f"{tmp_path}/out/ledger")
+    assert sorted(row.copies for row in ledger.collect()) == [1, 1, 1, 1, 2] and len(ledger.inputFiles()) > 1
+
+
+def test_a_watched_inbox_takes_in_later_files_and_leaves_no_query_behind(spark, tmp_path):
+    def wait_until(condition):
+        deadline = time.monotonic() + 120
+        while not condition():
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    (inbox := tmp_path / "inbox").mkdir()
+    job = intake.stream_ingest_exports(spark, Feed(str(inbox), every="1 second"), str(tmp_path / "out"))
+    try:
+        (inbox / ".upload").write_text(export(HEADER, record("7")))
+        (inbox / ".upload").rename(inbox / "_late.csv")
+        wait_until(lambda: data_files(tmp_path / "out/ledger"))
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    wait_until(lambda: not spark.streams.active)
+    assert [row.route_number for row in read_listings(spark, f"{tmp_path}/out/listings").collect()] == [7]
