@@ -26,17 +26,19 @@ _TOPICS = word_set(
 )
 _TOPICS_AND_HEADERS = _TOPICS | word_set("head header topbar")
 # Words for the story and for its title.
-_STORY = word_set("article entry post story")
+_STORY = word_set("article entry page post story")
 _TITLES = word_set("head header headline title")
 # Words for a box or its place, which leave a name's meaning as it is.
 _LAYOUT = _STORY | word_set(
     "area articles bar block body bottom box button buttons container content global inline inner "
-    "item items js layout leaderboard left link links list main native outer page panel posts "
+    "item items js layout leaderboard left link links list main native outer panel posts "
     "primary reader right secondary section site slot sticky stories text thread top unit user "
     "wrap wrapper zone"
 )
 
 _WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# What follows the name of a component in that of its part or variant, as in "newsletter__button".
+_COMPONENT_SUFFIX = re.compile("__|--")
 # Classes that describe an element's state or topic, such as "has-sidebar", rather than its part.
 _DESCRIPTIVE = re.compile(r"(?:has|no|with|without|tag|category)[-_]|comments[-_](?:open|closed)\b")
 
@@ -49,10 +51,18 @@ class Evidence(NamedTuple):
     is_headline: bool = False
 
 
+def _subject(name: str) -> str:
+    """What a compound name is a kind of: its last word, but for those of layout and version marks."""
+    words = map(str.lower, _WORDS.findall(_COMPONENT_SUFFIX.split(name)[0]))
+    return ["", *(word for word in words if len(word) > 1 and word not in _LAYOUT)][-1]
+
+
 def read_names(tag: str, classes: str, anchor: str, in_landmark: bool) -> Evidence:
     """The evidence of an element's strongest name. A header is furniture only outside the landmarks.
 
-    A topic alone is a claim only as a class, and not for a section. Ids often just echo a heading.
+    A word for furniture is a claim as the subject of a name: "blog-sidebar" is one, "ad-free" is not.
+    A topic is one only alone in a class, or beside another. Ids, and all names of sections, often
+    just echo a heading.
     """
     if tag == "form":
         return Evidence(CLAIM, frozenset([tag]))
@@ -64,7 +74,11 @@ def read_names(tag: str, classes: str, anchor: str, in_landmark: bool) -> Eviden
         if words & _STORY and words & _TITLES:
             words, is_headline = words - _TITLES, True
         sure, topical = _FURNITURE & words, topics & words
-        if (sure or topical) and not _DESCRIPTIVE.match(name):
-            is_claim = words - _LAYOUT == sure | topical and (sure or len(topical) + is_class > 1)
-            strongest, telling = max(strongest, CLAIM if is_claim else HINT), telling | sure | topical
+        if not (sure or topical) or _DESCRIPTIVE.match(name):
+            continue
+        if words - _LAYOUT == sure | topical:
+            is_claim = bool(sure) or len(topical) + is_class > 1
+        else:
+            is_claim = tag != "section" and _subject(name) in sure
+        strongest, telling = max(strongest, CLAIM if is_claim else HINT), telling | sure | topical
     return Evidence(strongest, telling, is_headline)

@@ -114,13 +114,14 @@ def _declared(lines: Sequence[Line], landmark: str, rules: BlockRules) -> list[L
 
 
 def _lie_together(first: Element, second: Element) -> bool:
-    """Whether two blocks share a container, or lie in nested ones or in siblings of one kind.
+    """Whether two blocks lie in one container or its sections, in nested ones or in like siblings.
 
     A title also goes with the sibling that follows it, of whatever kind.
     """
     a, b = first.container, second.container
     outer_a, outer_b = (box.parent and box.parent.container for box in (a, b))
-    if a is b or outer_a is b or outer_b is a:
+    are_sections = a.home is b.home and (a.kind == b.kind or a.home in (a, b))
+    if are_sections or outer_a is b or outer_b is a:
         return True
     is_serial = a.classes or a.tag in ("article", "section") or first.tag == second.tag == "div"
     return outer_a is outer_b and (first.tag == "h1" or (a.kind == b.kind and bool(is_serial)))

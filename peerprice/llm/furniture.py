@@ -71,8 +71,9 @@ class Weighing:
     def __init__(self, lines: Lines, surges: Callable[[Lines], bool]) -> None:
         self._lines, self._surges, self._parts = lines, surges, _parts(lines, surges)
         self._plain = sum(line.length for line in lines)
-        unnamed = [line for line in lines if not line.named]
-        self._is_declared = any(line.block.article or line.block.tag == "h1" for line in unnamed)
+        unclaimed = self._admitted(lambda element, _: element.evidence.weight == HINT)
+        self._has_surge = surges(unclaimed)
+        self._is_declared = any(line.block.article or line.block.tag == "h1" for line in unclaimed)
         self._posts = Counter(element.article for element in self._parts if element.is_inner_article)
         self._own_text: dict[Element | None, list[Line]] = defaultdict(list)
         for line in lines:
@@ -94,6 +95,8 @@ class Weighing:
         homes = {home for line in story for home in (line.block.home, line.block.article) if home}
         kinds = Counter(post.kind for post in {line.block.post for line in story})
         size, is_titled = sum(line.length for line in story), any(x.block.tag == "h1" for x in story)
+        paragraphs = [line for line in story if line.block.tag not in HEADINGS]
+        is_whole = is_titled and sum(self._surges([line]) for line in paragraphs) > 1
         span = range(story[0].block.number, story[-1].block.number) if story else ()
 
         def belongs(element: Element, part: _Part) -> bool:
@@ -106,14 +109,15 @@ class Weighing:
             home = element.parent.article or element.parent.home
             is_editorial = element.tag in _EDITORIAL
             is_beside = home.tag not in PAGE_TAGS or element.tag == "section"
-            if home in homes and (is_beside or element.number in span):
-                return part.surges or is_editorial or (element.holds_title and not is_titled)
-            return part.surges and part.prose > size
+            is_within = home in homes and (is_beside or element.number in span)
+            if is_within and (part.surges or is_editorial or (element.holds_title and not is_titled)):
+                return True
+            return part.prose > size and not is_whole and (part.surges or not paragraphs)
 
         return self._admitted(lambda *named: self._is_wrapper(*named) or belongs(*named))
 
     def _is_wrapper(self, element: Element, part: _Part) -> bool:
-        """Whether a part has the title and most text, or is a frame around nearly all of a page.
+        """Whether a part has the title and most text, or is a frame outside which there is no story.
 
         An article within another is a reader's post, unless the outer one is no more than its head.
         """
@@ -123,15 +127,30 @@ class Weighing:
             outer, is_alone = self._own_text[element.article], self._posts[element.article] == 1
             is_body = is_alone and part.surges and len(part.lines) > 2
             return not element.evidence.words and (not outer or (is_body and not self._surges(outer)))
-        is_frame = element.evidence.words <= _FRAMES and part.is_divided and part.surges
-        return is_frame and not self._is_declared and part.plain > 0.9 * self._plain
+        has_story = part.surges or sum(line.block.tag == "p" for line in part.lines) > 1
+        is_frame = element.evidence.words <= _FRAMES and part.is_divided and has_story
+        has_no_rival = element.holds_title or not self._has_surge or part.plain > 0.9 * self._plain
+        return is_frame and has_no_rival and not self._is_declared
 
     def _admitted(self, outweighs: Callable[[Element, _Part], bool]) -> list[Line]:
+        """The lines of the parts that outweigh their names. A thread takes its heading with it."""
         admitted: set[Element | None] = {None}
         for element, part in self._parts.items():
             if element.parent.named in admitted and outweighs(element, part):
                 admitted.add(element)
-        return [line for line in self._lines if line.named in admitted]
+        left_out = self._parts.keys() - admitted
+        threads = {part for part in left_out if part.is_inner_article or part.evidence.words & _THREADS}
+        following = [*(line.named for line in self._lines[1:]), None]
+        return [
+            line
+            for line, after in zip(self._lines, following)
+            if line.named in admitted and not (after in threads and _heads(line.block, after))
+        ]
+
+
+def _heads(block: Element, thread: Element) -> bool:
+    """Whether a block is the subheading of the very element that holds a thread."""
+    return block.tag in HEADINGS - {"h1"} and block.parent is thread.parent and thread.block is thread
 
 
 def link_lists(lines: Lines, window: int) -> set[int]:

@@ -63,6 +63,7 @@ class Element:
     """An element and its `number` in page order, with the nearest ones of each sort that are or hold it.
 
     `furniture` is certain. For a `named` element there is only `evidence`, which its text may outweigh.
+    A `home` is a container other than a section, which counts as a part of the container around it.
     """
 
     tag: str
@@ -77,6 +78,7 @@ class Element:
     holds_title: bool = False
     block: Element | None = None
     container: Element | None = None
+    home: Element | None = None
     listing: Element | None = None
     article: Element | None = None
     main: Element | None = None
@@ -87,11 +89,6 @@ class Element:
         """What the elements of a series have in common."""
         return self.tag, self.classes
 
-    @property
-    def home(self) -> Element:
-        """The element's container. A section counts as a part of the container around it."""
-        return self.container.parent.container if self.container.tag == "section" else self.container
-
     @property
     def post(self) -> Element:
         """What would be one post, if this block lay in a thread: its list item or its container."""
@@ -128,6 +125,7 @@ def _element(tag: str, attributes: dict[str, str], parent: Element, number: int)
     is_article = "article" in (tag, role) or attributes.get("itemprop") == "articleBody"
     element.block = element if tag in _BLOCKS else parent.block
     element.container = element if tag in _CONTAINERS else parent.container
+    element.home = element if tag in _CONTAINERS and tag != "section" else parent.home
     element.listing = element if tag in _LISTINGS else parent.listing
     element.article = parent.article or (element if is_article else None)
     element.main = parent.main or (element if "main" in (tag, role) else None)
@@ -153,7 +151,7 @@ class _Page:
 
     def __init__(self, html: str) -> None:
         self._current = Element("")
-        self._current.block = self._current.container = self._current
+        self._current.block = self._current.container = self._current.home = self._current
         self._open: Counter[str] = Counter()
         self._numbers = count(1)
         self.rows: list[list[tuple[str, Element]]] = [[]]

@@ -177,6 +177,8 @@ def test_a_section_may_be_named_after_its_topic(tag, text, name):
     section = f'<section id="{name}"><h2>More</h2><p>{text}</p></section>'
     page = f"<{tag}><h1>Title</h1>{PARAGRAPHS}{section}</{tag}>"
     assert main_blocks(page) == ["Title", *BODY, "More", text]
+    nested = page.replace(section, f"<section><section>{section}</section></section>")
+    assert main_blocks(nested) == main_blocks(page)
 
 
 @pytest.mark.parametrize(
@@ -189,6 +191,9 @@ def test_a_section_may_be_named_after_its_topic(tag, text, name):
         '<div class="newsletter-teaser">Sign up today!</div>',
         '<span class="ad">Advertisement</span>',
         f'<div class="cookie-notice">{OTHER}</div>',
+        f'<div class="partner-ad">{OTHER}</div>',
+        f'<div class="c-newsletter__call">{OTHER}</div>',
+        f'<ol class="blog-comments-v2"><li>{OTHER}</ol>',
     ],
 )
 @pytest.mark.parametrize("tag", ["article", "div"])
@@ -220,6 +225,8 @@ def test_a_name_never_removes_a_piece_of_a_line(tag, name):
         "<div><h1>Title</h1></div><article>{}</article>",
         "<div><header><h1>Title</h1></header>{}</div>",
         "<form><div><h2>Title</h2>{}</div></form>",
+        f'<form><div><h2>Title</h2>{{}}</div></form><div class="footer">{OTHER}</div>',
+        f'<div class="content-sidebar-wrap"><h1>Title</h1>{{}}</div><div id="comments">{OTHER * 9}</div>',
         "<form><article><h2>Title</h2>{}</article></form>",
         "<article><h1>Title</h1><article>{}</article></article>",
     ],
@@ -229,7 +236,15 @@ def test_a_story_and_its_title_outweigh_misleading_wrappers(layout):
     assert main_blocks(page) == ["Title", *BODY]
 
 
-def test_a_form_without_a_surge_is_no_page():
+@pytest.mark.parametrize(
+    "layout",
+    ['<h1>Title</h1><div class="story ad-free">{}</div>', "<form><div><h2>Title</h2>{}</div></form>"],
+)
+def test_a_brief_story_outweighs_a_wrapper_if_the_page_has_no_other(layout):
+    assert main_blocks(layout.format("<p>First.<p>Second.")) == ["Title", "First.", "Second."]
+
+
+def test_a_form_without_a_story_is_no_page():
     assert main_blocks("<form><h2>Sign in</h2><div>Forgot your password?</div></form>") == []
 
 
@@ -253,7 +268,7 @@ def test_linked_cells_and_items_between_paragraphs_stay(tag, inset):
 @pytest.mark.parametrize("story", [BODY, ["Brief."]])
 def test_articles_nested_in_the_story_are_its_thread(story, count):
     thread = "".join(f"<article><p>Reader</p><p>{prose(90, n)}</p></article>" for n in range(count))
-    page = f"<article><h1>Title</h1><p>{'<p>'.join(story)}<section>{thread}</section></article>"
+    page = f"<article><h1>Title</h1><p>{'<p>'.join(story)}<section><h2>Talk</h2>{thread}</section></article>"
     assert main_blocks(page) == ["Title", *story]
 
 
