@@ -184,7 +184,7 @@ def _tile_paths(entries: DataFrame, fanout: int) -> DataFrame:
     """For each tile of leaves, the `subroot` of its tree and the `path` from its top to the root."""
     tiers, subroots = _climb(entries.withColumnRenamed("leaf", "digest"), fanout)
     crown = {"tree": F.lit(0), "position": F.col("tree"), "size": F.lit(subroots.count())}
-    upper_tiers, root = _climb(subroots.withColumns(crown), fanout)
+    upper_tiers, root = _climb(stored(subroots.withColumns(crown), "subroots"), fanout)
     above = _descend(upper_tiers, root.select("tree", F.array().cast(_PATH).alias("path")), fanout)
     paths = _descend(tiers[1:], above.select(F.col("position").alias("tree"), "path"), fanout)
     named = paths.join(subroots.toDF("tree", "subroot"), "tree")
