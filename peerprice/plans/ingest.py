@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from peerprice.diagnostics.quality import with_problems
 from peerprice.files import marking, replace_folder
 from peerprice.schemas import EXPORT_LISTINGS, WORKBOOK_LISTINGS
+from peerprice.session import side_by_side
 from peerprice.sources import exports, workbooks
 from peerprice.sources.inbox import read_inbox, with_sender_names
 from peerprice.sources.listings import read_listings
@@ -15,17 +16,25 @@ from peerprice.sources.tables import Table, write_table
 from peerprice.workspace import materialize
 
 
-def open_workbooks(
-    spark: SparkSession, inbox: str, output: str, sheet: str = workbooks.LISTINGS_SHEET
-) -> DataFrame:
-    """The decoded cells of all workbooks in `inbox`. Unusable files are quarantined under `output`."""
-    decoded = materialize(workbooks.decode_workbooks(read_inbox(spark, inbox), sheet), "cells")
+def _decoded(spark: SparkSession, inbox: str, sheet: str) -> DataFrame:
+    return materialize(read_inbox(spark, inbox, workbooks.decoder(sheet)), "cells")
+
+
+def _quarantine_workbooks(decoded: DataFrame, inbox: str, output: str) -> None:
     rejected = workbooks.workbook_reports(decoded).where(
         ~F.col("status").isin(workbooks.OK, workbooks.EMPTY)
     )
     reason = F.coalesce("error", F.concat(F.lit("lacks the header(s) "), "missing_headers"))
     rejected = rejected.select("file_id", "file_name", "status", reason.alias("reason"))
     write_table(with_sender_names(rejected, inbox), f"{output}/quarantine")
+
+
+def open_workbooks(
+    spark: SparkSession, inbox: str, output: str, sheet: str = workbooks.LISTINGS_SHEET
+) -> DataFrame:
+    """The decoded cells of all workbooks in `inbox`. Unusable files are quarantined under `output`."""
+    decoded = _decoded(spark, inbox, sheet)
+    _quarantine_workbooks(decoded, inbox, output)
     return decoded
 
 
@@ -36,8 +45,13 @@ def ingest_workbooks(
 
     Files that cannot be read, or that lack a source header, are quarantined with the reason.
     """
-    listings = workbooks.workbook_listings(open_workbooks(spark, inbox, output, sheet))
-    return Table(spark, f"{output}/listings", WORKBOOK_LISTINGS).overwrite(listings)
+    decoded, table = _decoded(spark, inbox, sheet), Table(spark, f"{output}/listings", WORKBOOK_LISTINGS)
+    listings, _ = side_by_side(
+        spark,
+        lambda: table.overwrite(workbooks.workbook_listings(decoded)),
+        lambda: _quarantine_workbooks(decoded, inbox, output),
+    )
+    return listings
 
 
 def ingest_csv_exports(spark: SparkSession, inbox: str, output: str) -> DataFrame:

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable, Iterator
 from fnmatch import fnmatchcase
 from itertools import islice
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,6 +28,7 @@ from peerprice import files
 from peerprice.operators.relational import one_row, spread
 from peerprice.operators.sequences import running_totals
 from peerprice.schemas import require_columns, schema
+from peerprice.session import side_by_side
 from peerprice.sources.tables import write_table
 from peerprice.workspace import materialize
 
@@ -38,6 +41,13 @@ _SHOWN_CHARACTERS = 150
 _ENTRIES_PER_BATCH = 10_000
 
 
+class Decoder(NamedTuple):
+    """A `function` from Arrow batches of deliveries to batches with this `schema`."""
+
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    schema: StructType
+
+
 def _address(folder: str) -> str:
     """A qualified Hadoop path in the form that Arrow's file systems take."""
     return quote(folder.replace("s3a://", "s3://", 1), safe=":/@")
@@ -119,9 +129,13 @@ class Inbox:
         layout, step = to_arrow_schema(StructType.fromDDL(ENTRY)), _ENTRIES_PER_BATCH
         return found.mapInArrow(descend, ENTRY)
 
-    def fetch(self, described: DataFrame) -> DataFrame:
-        """Replace each `name` by the `content` of that file, which is null if it has not a single byte."""
-        address, kept = self._address, described.drop("name").schema
+    def fetch(self, described: DataFrame, decoder: Decoder | None = None) -> DataFrame:
+        """Replace each `name` by the `content` of that file, which is null if it has not a single byte.
+
+        With a `decoder`, the task that reads a file also decodes it, and only the result reaches Spark.
+        """
+        address, plain = self._address, schema(described.drop("name").schema, content=BinaryType())
+        decode, result = decoder or Decoder(iter, plain)
 
         def read(batches):
             system, root = FileSystem.from_uri(address)
@@ -131,10 +145,10 @@ class Inbox:
                         content = pa.array([file.read() or None], pa.binary())
                     yield batch.slice(number, 1).drop_columns("name").append_column("content", content)
 
-        return spread(described, "name").mapInArrow(read, schema(kept, content=BinaryType()))
+        return spread(described, "name").mapInArrow(lambda batches: decode(read(batches)), result)
 
 
-def read_inbox(spark: SparkSession, location: str) -> DataFrame:
+def read_inbox(spark: SparkSession, location: str, decoder: Decoder | None = None) -> DataFrame:
     """Every file in a folder, or that matches a glob. A file without a single byte has null content.
 
     Files that state no id get the ids after the stated ones, in order of their names.
@@ -149,7 +163,7 @@ def read_inbox(spark: SparkSession, location: str) -> DataFrame:
         found = found.where(~is_plain).unionByName(numbered)
     elif last_id is None and not inbox.is_folder:
         raise FileNotFoundError(f"no file matches {location}")
-    return inbox.fetch(found)
+    return inbox.fetch(found, decoder)
 
 
 def with_sender_names(rows: DataFrame, inbox: str) -> DataFrame:
@@ -184,6 +198,7 @@ def restore_inbox(deliveries: DataFrame, inbox: str) -> str:
 
     def save(batches):
         system, folder = FileSystem.from_uri(address)
+        system.create_dir(folder)
         for batch in batches:
             for file_name, content in zip(batch["name"].to_pylist(), batch["content"]):
                 unfinished = f"{folder}/.{uuid.uuid4().hex}"
@@ -192,9 +207,12 @@ def restore_inbox(deliveries: DataFrame, inbox: str) -> str:
                 system.move(unfinished, f"{folder}/{file_name}")
             yield batch.select(["name"])
 
-    write_table(deliveries.select("file_id", "file_name"), f"{inbox}/_names")
     named = spread(deliveries, "file_id").select(
         name.alias("name"), F.col("content").cast("binary")
     )
-    named.mapInArrow(save, "name string").write.format("noop").mode("append").save()
+    side_by_side(
+        deliveries.sparkSession,
+        named.mapInArrow(save, "name string").write.format("noop").mode("append").save,
+        lambda: write_table(deliveries.select("file_id", "file_name"), f"{inbox}/_names"),
+    )
     return inbox

@@ -26,6 +26,7 @@ from peerprice.schemas import (
     schema,
 )
 from peerprice.sources import xlsx
+from peerprice.sources.inbox import Decoder
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -34,6 +35,7 @@ LISTINGS_SHEET = "Listings"
 OK, EMPTY, MISSING_HEADERS, UNREADABLE = "ok", "empty", "missing_headers", "unreadable"
 
 _ROWS_PER_BATCH = 5_000
+_DELIVERED = ["file_id", "file_name", "content"]
 _REPORT = schema(
     file_name=STRING,
     sheet_name=STRING,
@@ -53,7 +55,12 @@ def decode_workbooks(deliveries: DataFrame, sheet: str = LISTINGS_SHEET) -> Data
     are read, so a file may still turn out to be broken after some of them. Use `workbook_reports` and
     `workbook_listings` to take the result apart.
     """
-    headers, layout = SOURCE_HEADERS, to_arrow_schema(_DECODED)
+    return deliveries.select(*_DELIVERED).mapInArrow(*decoder(sheet))
+
+
+def decoder(sheet: str = LISTINGS_SHEET) -> Decoder:
+    """The work of `decode_workbooks`, for a task that reads the files itself."""
+    headers, delivered, layout = SOURCE_HEADERS, _DELIVERED, to_arrow_schema(_DECODED)
 
     def data_rows(rows, report):
         columns = {}
@@ -82,12 +89,12 @@ def decode_workbooks(deliveries: DataFrame, sheet: str = LISTINGS_SHEET) -> Data
         yield {"file_id": file_id, "report": report}
 
     def decode_batches(batches):
-        found = (file for batch in batches for file in zip(*batch.columns))
+        found = (file for batch in batches for file in zip(*batch.select(delivered).columns))
         decoded = (row for file in found for row in decode(*[field.as_py() for field in file]))
         while chunk := list(islice(decoded, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, layout)
 
-    return deliveries.select("file_id", "file_name", "content").mapInArrow(decode_batches, _DECODED)
+    return Decoder(decode_batches, _DECODED)
 
 
 def workbook_reports(decoded: DataFrame) -> DataFrame:
