@@ -8,17 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from peerprice.config import Settings
 from peerprice.keys import DEPARTURE, MARKET
-from peerprice.operators.flags import flag_listings
+from peerprice.operators.flags import flag_against
 from peerprice.operators.normalize import normalize_listings
-from peerprice.operators.offers import (
-    OFFER_FIELDS,
-    matchable_rows,
-    rank_order,
-    require_reviews,
-    split_focal,
-)
-from peerprice.operators.relational import first_per_group, present
+from peerprice.operators.offers import OFFER_FIELDS, rank_order, require_reviews, split_focal
+from peerprice.operators.relational import first_per_group, present, where_parsed
 from peerprice.schemas import BIGINT, DATE, DOUBLE, INT, LISTINGS, STRING, TIMESTAMP, schema
+from peerprice.session import side_by_side
 from peerprice.sources.stages import stage_table
 from peerprice.sources.tables import BY_DATE, Table
 from peerprice.streaming.feeds import Feed
@@ -96,6 +91,12 @@ def stream_route_prices(
     return feed.maintain(route_prices_table(spark, output), dated)
 
 
+def _condensed(listings: DataFrame) -> DataFrame:
+    """Each focal row once, however often it comes, and each competitor departure's best snapshot."""
+    told_apart = listings.withColumn("focal_id", F.when(F.col("is_focal"), F.col("listing_id")))
+    return first_per_group(told_apart, (*DEPARTURE, "focal_id"), rank_order()).drop("focal_id")
+
+
 def stream_flags(
     spark: SparkSession, feed: Feed, output: str, settings: Settings = Settings()
 ) -> StreamingQuery:
@@ -104,15 +105,20 @@ def stream_flags(
     The focal rows and each competitor departure's best offer so far are stored by date. The markets
     that a batch touches are judged again from all of their stored rows, and their flags are replaced.
     """
-    listings = listing_stream(spark, feed, settings)
+    is_matchable = F.col("is_focal") | (F.col("reviews") >= settings.match.min_reviews)
+    listings = where_parsed(listing_stream(spark, feed, settings), is_matchable)
+    listings = listings.withColumn("bus_type", F.when(F.col("is_focal"), F.col("bus_type")))
     seen = Table(spark, f"{output}/listings_seen", listings.schema, MARKET, BY_DATE)
     flags = stage_table(spark, output, "flags")
 
     def take_in(batch: DataFrame, _: int) -> None:
-        arrived = materialize(matchable_rows(batch, settings.match), "arrived")
+        arrived = materialize(_condensed(batch), "arrived")
         markets = materialize(arrived.select(*MARKET).distinct(), "markets")
-        earlier = seen.lookup(markets).join(arrived, "listing_id", "left_anti")
-        known = seen.merge(matchable_rows(earlier.unionByName(arrived), settings.match), markets)
-        flags.merge(flag_listings(known, settings), markets)
+        known = materialize(_condensed(seen.lookup(markets).unionByName(arrived)), "known")
+        side_by_side(
+            spark,
+            lambda: seen.merge(known, markets),
+            lambda: flags.merge(flag_against(*split_focal(known), settings), markets),
+        )
 
     return feed.maintain(flags, listings, take_in, [seen])
