@@ -22,7 +22,7 @@ from peerprice.operators.flags import flag_prices
 from peerprice.operators.matching import comparable_pairs
 from peerprice.operators.normalize import normalize_listings
 from peerprice.operators.offers import split_focal, stored_sides
-from peerprice.operators.peers import pool_stats, summarize
+from peerprice.operators.peers import peer_stats, summarize
 from peerprice.operators.relational import spread
 from peerprice.operators.reports import flag_breakdown, flag_stats
 from peerprice.schemas import ADVICE, BRIEF
@@ -36,13 +36,15 @@ from peerprice.workspace import materialize
 def run_similarity_stage(
     spark: SparkSession, listings_path: str, output: str, settings: Settings = Settings()
 ) -> DataFrame:
-    """Store the `comparables` and `summary` tables under `output`, and return the stored summary."""
+    """Store the `comparables` and `summary` tables under `output`, and return the stored summary.
+
+    There is one salted band join. The benchmarks are aggregated from the pairs that it stored.
+    """
     listings = normalize_listings(read_listings(spark, listings_path), settings.focal)
     focal, offers = stored_sides(listings, settings.match, carry=("bus_type",))
-    pairs = comparable_pairs(focal, offers, settings.match)
-    summary = summarize(focal, pool_stats(focal, offers, settings.match))
-    write_stage({"comparables": pairs, "summary": summary}, output)
-    return read_stage(spark, output, "summary")
+    comparables, summary = (stage_table(spark, output, name) for name in ("comparables", "summary"))
+    pairs = comparables.overwrite(comparable_pairs(focal, offers, settings.match))
+    return summary.overwrite(summarize(focal, peer_stats(pairs)))
 
 
 def flag_totals(flags: DataFrame) -> dict[str, DataFrame]:
