@@ -13,12 +13,19 @@ _AT_START = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stages and batches repeat the same steps, so their generated code is kept and compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # The jobs add no classes to their session, so executors need not ask the driver for any.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Shuffled rows are small but costly to aggregate and to write, so small stages keep several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A listing takes about ten times more room in memory than in Parquet. So splits are kept small
     # enough to sort without spilling, and file sizes are scaled up before Spark decides to broadcast.
     "spark.sql.files.maxPartitionBytes": "32m",
