@@ -24,8 +24,6 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Shuffled rows are small but costly to aggregate and to write, so small stages keep several tasks.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # A listing takes about ten times more room in memory than in Parquet. So splits are kept small
     # enough to sort without spilling, and file sizes are scaled up before Spark decides to broadcast.
     "spark.sql.files.maxPartitionBytes": "32m",
