@@ -35,6 +35,8 @@ from peerprice.workspace import materialize
 ENTRY = "name string, length bigint, modified timestamp"
 
 _STAMPED_NAME = r"^(?:.*/)?(-?[0-9]+)@([0-9T_.-]+)@"
+# Checksums, unfinished uploads and success markers.
+_NO_DELIVERY = re.compile(r"\..*|.*\._COPYING_|_SUCCESS", re.DOTALL)
 _WILDCARD = re.compile(r"[*?\[{]")
 # A restored file shows as much of its name as any file system takes. The whole name is in `_names`.
 _SHOWN_CHARACTERS = 150
@@ -89,8 +91,8 @@ class Inbox:
     def entries(self) -> DataFrame:
         """The `name` within the inbox, the `length` and the time `modified` of each delivered file.
 
-        Success markers and names that begin with a dot, as checksums and unfinished uploads do, are
-        not deliveries. Of the subfolders that no pattern names, only those like `day=3` are entered.
+        Success markers, Hadoop's unfinished copies and names that begin with a dot are not deliveries.
+        Of the subfolders that no pattern names, only those like `day=3` are entered.
         """
         found = one_row(self._spark).select(F.lit(""), F.lit(None).cast("bigint"), F.now())
         found = found.toDF("name", "length", "modified")
@@ -101,13 +103,13 @@ class Inbox:
 
     def _descend(self, found: DataFrame, pattern: str, is_last: bool) -> DataFrame:
         """Replace each folder, which is an entry without a length, by its matching entries."""
-        address, patterns, marker = self._address, _alternatives(pattern), files.SUCCESS
+        address, patterns, ignored = self._address, _alternatives(pattern), _NO_DELIVERY
 
         def children(system, root, folder):
             for child in system.get_file_info(FileSelector(f"{root}/{folder}")):
                 own = child.base_name
                 name = f"{folder}/{own}".lstrip("/")
-                if own[0] == "." or own == marker or not any(fnmatchcase(own, p) for p in patterns):
+                if ignored.fullmatch(own) or not any(fnmatchcase(own, p) for p in patterns):
                     continue
                 if child.is_file:
                     yield {"name": name, "length": child.size, "modified": child.mtime}

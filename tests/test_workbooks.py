@@ -153,7 +153,7 @@ def test_files_are_numbered_by_name_wherever_the_inbox_lies(spark, tmp_path):
     contents = {"_x.xlsx": GOOD, "a.xlsx": GOOD, "b ü.xlsx": b"", "c.xlsx": b"junk"}
     for inbox in (tmp_path / "here/in", tmp_path / "moved 100%/in"):
         inbox.mkdir(parents=True)
-        for name, content in {**contents, ".upload": GOOD, "_SUCCESS": b""}.items():
+        for name, content in {**contents, ".upload": GOOD, "d._COPYING_": GOOD, "_SUCCESS": b""}.items():
             (inbox / name).write_bytes(content)
         found = read_inbox(spark, str(inbox)).select("file_id", "file_name", "content")
         assert sorted(found.collect()) == [
@@ -163,6 +163,15 @@ def test_files_are_numbered_by_name_wherever_the_inbox_lies(spark, tmp_path):
     assert [file.file_name for file in matched] == ["here/in/a.xlsx", "here/in/b ü.xlsx"]
 
 
+def test_partition_folders_of_an_inbox_are_entered_and_a_glob_must_match(spark, tmp_path):
+    for name in ("day=1/desk=a/x.xlsx", "done/y.xlsx"):
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_bytes(GOOD)
+    assert [file.file_name for file in read_inbox(spark, str(tmp_path)).collect()] == ["day=1/desk=a/x.xlsx"]
+    with pytest.raises(FileNotFoundError):
+        read_inbox(spark, f"{tmp_path}/*.csv")
+
+
 @pytest.mark.parametrize(
     "addressed", [lambda _: True, lambda _: False, lambda n: n % 7 < 3], ids=["all", "none", "mixed"]
 )
