@@ -41,6 +41,7 @@ _WILDCARD = re.compile(r"[*?\[{]")
 # A restored file shows as much of its name as any file system takes. The whole name is in `_names`.
 _SHOWN_CHARACTERS = 150
 _ENTRIES_PER_BATCH = 10_000
+_BYTES_PER_TASK = 32 << 20
 
 
 class Decoder(NamedTuple):
@@ -64,13 +65,14 @@ def _alternatives(pattern: str) -> list[str]:
 
 
 def describe(entries: DataFrame) -> DataFrame:
-    """Each entry's `name`, the `file_id` that it states or null, its `file_name` and `received_at`."""
+    """Each entry's `name` and `length`, the `file_id` it states or null, `file_name` and `received_at`."""
     stated_id, stated_time = (
         F.nullif(F.regexp_extract("name", _STAMPED_NAME, group), F.lit("")) for group in (1, 2)
     )
     arrival = F.translate(stated_time, "_", ":").try_cast("timestamp_ntz")
     return entries.select(
         "name",
+        "length",
         stated_id.try_cast("bigint").alias("file_id"),
         F.regexp_replace("name", _STAMPED_NAME, "").alias("file_name"),
         F.coalesce(arrival, F.col("modified").cast("timestamp_ntz")).alias("received_at"),
@@ -132,11 +134,17 @@ class Inbox:
         return found.mapInArrow(descend, ENTRY)
 
     def fetch(self, described: DataFrame, decoder: Decoder | None = None) -> DataFrame:
-        """Replace each `name` by the `content` of that file, which is null if it has not a single byte.
+        """Replace `name` and `length` by the `content` of the file, null if it has not a single byte.
+
+        The entries are read twice, since their bytes decide the number of tasks.
 
         With a `decoder`, the task that reads a file also decodes it, and only the result reaches Spark.
         """
-        address, plain = self._address, schema(described.drop("name").schema, content=BinaryType())
+        count, size = described.agg(F.count("*"), F.sum("length")).first()
+        cores = self._spark.sparkContext.defaultParallelism
+        tasks = min(max(cores, (size or 0) // _BYTES_PER_TASK), count or 1)
+        shared_out = described.drop("length").repartition(tasks)
+        address, plain = self._address, schema(shared_out.drop("name").schema, content=BinaryType())
         decode, result = decoder or Decoder(iter, plain)
 
         def read(batches):
@@ -147,7 +155,7 @@ class Inbox:
                         content = pa.array([file.read() or None], pa.binary())
                     yield batch.slice(number, 1).drop_columns("name").append_column("content", content)
 
-        return spread(described, "name").mapInArrow(lambda batches: decode(read(batches)), result)
+        return shared_out.mapInArrow(lambda batches: decode(read(batches)), result)
 
 
 def read_inbox(spark: SparkSession, location: str, decoder: Decoder | None = None) -> DataFrame:
