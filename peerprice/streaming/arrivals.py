@@ -23,6 +23,7 @@ from peerprice.workspace import materialize, short_lived_folders, work_folder
 
 log = logging.getLogger(__name__)
 
+_NAMES_PER_TASK = 1_000_000
 # The watcher of a job that was just stopped may still be at work when its successor starts.
 _noting = threading.Lock()
 
@@ -41,11 +42,12 @@ class Arrivals:
             new = self._inbox.entries().where(F.col("length") > 0)
             if has_lists := files.exists(spark, folder):
                 new = new.join(spark.read.schema(ENTRY).parquet(folder), "name", "left_anti")
-                new = materialize(new, "arrivals")
-            if not (has_lists and new.isEmpty()):
-                writer = new.hint("rebalance").sortWithinPartitions("modified", "name").write
-                writer.option("maxRecordsPerFile", self._feed.files_per_batch or 0)
-                writer.mode("append").parquet(folder)
+            new = materialize(new, "arrivals")
+            if (count := new.count()) or not has_lists:
+                # Every list is a batch, so their number must not follow the session's partitioning.
+                shares = new.repartition(count // _NAMES_PER_TASK + 1)
+                writer = shares.sortWithinPartitions("modified", "name").write.mode("append")
+                writer.option("maxRecordsPerFile", self._feed.files_per_batch or 0).parquet(folder)
 
     def maintain(
         self, table: Table, take_in: Callable[[DataFrame, int], None], side_tables: Sequence[Table]

@@ -13,6 +13,7 @@ from peerprice.sources.listings import read_listings
 from peerprice.sources.stages import stage_table
 from peerprice.sources.tables import Table
 from peerprice.streaming import alerts, benchmark, intake
+from peerprice.streaming.arrivals import Arrivals
 from peerprice.streaming.feeds import Feed
 from tests.export_files import HEADER, export, record
 from tests.messy import messy_changes, messy_listings
@@ -20,6 +21,7 @@ from tests.support import (
     DAY,
     NOON,
     assert_same_rows,
+    configured,
     data_files,
     expected,
     frame,
@@ -180,6 +182,17 @@ def test_a_name_never_hides_an_export_and_a_batch_reads_one_bucket_for_it(spark,
     assert sorted(row.copies for row in ledger.collect()) == [1, 1, 1, 1, 2] and len(ledger.inputFiles()) > 1
 
 
+def test_the_number_of_export_batches_does_not_follow_the_partitioning(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for number in range(30):
+        (inbox / f"{number}.csv").write_text("x")
+    unmerged = {"spark.sql.shuffle.partitions": 50, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with configured(spark, unmerged):
+        for _ in range(2):
+            Arrivals(spark, Feed(str(inbox), files_per_batch=12), str(tmp_path / "lists")).note()
+    assert len(spark.read.parquet(str(tmp_path / "lists")).inputFiles()) == 3
+
+
 def test_a_watched_inbox_takes_in_later_files_and_leaves_no_query_behind(spark, tmp_path):
     def wait_until(condition):
         deadline = time.monotonic() + 120
