@@ -4,6 +4,9 @@ The weights are trained with follow-the-regularised-leader under an elastic-net
 al., "Ad Click Prediction: a View from the Trenches", 2013). Shards of the examples are learnt in
 parallel and their states averaged after each pass. A temperature, fitted on examples that training
 never saw, then calibrates the probabilities (Guo et al., "On Calibration of Modern Neural Networks").
+
+A language has weights only for the n-grams that its own examples contain. These cells are the model's
+support. Training state and model grow with it, not with the features times the languages.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +22,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerprice.llm.arrays import SPACE, Ragged, list_rows, runs, spaced_characters, squeeze_spaces
+from peerprice.llm.arrays import (
+    SPACE,
+    Ragged,
+    list_rows,
+    runs,
+    spaced_characters,
+    spans,
+    squeeze_spaces,
+)
 from peerprice.llm.frames import annotate, chunks, map_batches, text_of, unit_draw
 from peerprice.operators.relational import top_rows
 
@@ -27,6 +38,8 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 3
 FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
+# A column with more values than this does not hold languages, and is refused.
+MAX_LANGUAGES = 1000
 
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
@@ -88,18 +101,21 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+@dataclass(frozen=True)
 class Sparse:
-    """The cells of a matrix that are not 0, which is all that has to travel to the executors."""
+    """A matrix of this `shape` with `values` in its ascending `cells`, counted row by row, and else 0."""
 
-    def __init__(self, matrix: np.ndarray) -> None:
-        self.shape, self.cells = matrix.shape, np.flatnonzero(matrix)
-        self.values = matrix.flat[self.cells]
+    shape: tuple[int, int]
+    cells: np.ndarray
+    values: np.ndarray
 
-    def dense(self) -> np.ndarray:
-        """A new copy of the whole matrix."""
-        matrix = np.zeros(self.shape, self.values.dtype)
-        matrix.flat[self.cells] = self.values
-        return matrix
+    def rows(self) -> Iterator[np.ndarray]:
+        """Each row written out, one at a time."""
+        height, width = self.shape
+        for start, end in pairwise(np.searchsorted(self.cells, np.arange(height + 1) * width)):
+            row = np.zeros(width, self.values.dtype)
+            row[self.cells[start:end] % width] = self.values[start:end]
+            yield row
 
 
 @dataclass(frozen=True)
@@ -111,14 +127,10 @@ class LanguageModel:
     weights: Sparse
     temperature: float = 1.0
 
-    @cached_property
-    def _rows(self) -> np.ndarray:
-        return self.weights.dense()
-
     def logits(self, texts: pa.Array) -> np.ndarray:
         """One row per text and one column per language, before calibration."""
         features, values = tf_idf(texts, self.idf)
-        terms = (Ragged(row[features.values] * values, features.bounds) for row in self._rows)
+        terms = (Ragged(row[features.values] * values, features.bounds) for row in self.weights.rows())
         return np.column_stack([language.sums() for language in terms]).astype(float)
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -134,30 +146,56 @@ class LanguageModel:
 
 @dataclass(frozen=True)
 class Leader:
-    """The state of FTRL-Proximal: adjusted sums of gradients `z` and sums of their squares `n`."""
+    """The state of FTRL-Proximal: adjusted sums of gradients `z` and sums of their squares `n`.
 
+    Both have one value for each entry of the `support`, which lists the languages of each feature.
+    """
+
+    support: Ragged
+    languages: int
     z: np.ndarray
     n: np.ndarray
     training: Training
 
-    def weights(self, features: np.ndarray | slice = slice(None)) -> np.ndarray:
-        """The weights that minimise the regularised loss so far. The L1 penalty leaves most at 0."""
-        z, n, rules = self.z[features], self.n[features], self.training
+    @classmethod
+    def untrained(cls, cells: np.ndarray, shape: tuple[int, int], training: Training) -> Leader:
+        """The state before any example, for these ascending cells of a matrix of features by languages."""
+        features, languages = shape
+        bounds = np.searchsorted(cells, np.arange(features + 1) * languages)
+        support = Ragged((cells % languages).astype(np.int16), bounds)
+        return cls(support, languages, *np.zeros((2, len(cells)), np.float32), training)
+
+    def weights(self, entries: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The weights that minimise the regularised loss so far. The L1 penalty leaves many at 0."""
+        z, n, rules = self.z[entries], self.n[entries], self.training
         shrunk = np.sign(z) * np.maximum(np.abs(z) - rules.l1, 0)
         return -shrunk / ((rules.damping + np.sqrt(n)) / rules.rate + rules.l2)
 
+    def by_language(self) -> Sparse:
+        """The weights that are not 0, in one row for each language."""
+        shape, weights = (self.languages, len(self.support)), self.weights()
+        kept = np.flatnonzero(weights)
+        cells = np.ravel_multi_index((self.support.values[kept], self.support.row_at(kept)), shape)
+        order = np.argsort(cells)
+        return Sparse(shape, cells[order], weights[kept[order]])
+
     def learn(self, features: Ragged, values: np.ndarray, labels: np.ndarray) -> None:
         """Take one step on a small batch of examples, touching only the features that it has."""
         active, columns = np.unique(features.values, return_inverse=True)
         inputs = np.zeros((len(labels), len(active)), np.float32)
         inputs[features.owners(), columns] = values
-        weights = self.weights(active)
-        errors = _softmax(inputs @ weights)
+        firsts = self.support.bounds[active]
+        counts = self.support.bounds[active + 1] - firsts
+        entries = spans(firsts, counts)
+        places = np.repeat(np.arange(len(active)) * self.languages, counts) + self.support.values[entries]
+        block = np.zeros((len(active), self.languages), np.float32)
+        block.ravel()[places] = weights = self.weights(entries)
+        errors = _softmax(inputs @ block)
         errors[np.arange(len(labels)), labels] -= 1
-        gradient, before = inputs.T @ errors, self.n[active]
-        self.n[active] = before + gradient * gradient
-        tightening = (np.sqrt(self.n[active]) - np.sqrt(before)) / self.training.rate
-        self.z[active] += gradient - tightening * weights
+        gradient, before = (inputs.T @ errors).ravel()[places], self.n[entries]
+        self.n[entries] = after = before + gradient * gradient
+        tightening = (np.sqrt(after) - np.sqrt(before)) / self.training.rate
+        self.z[entries] += gradient - tightening * weights
 
 
 def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
@@ -178,25 +216,38 @@ def _inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return (1 + np.log((1 + frequencies.max()) / (1 + frequencies))).astype(np.float32)
 
 
+def _supported_cells(examples: DataFrame, languages: int) -> np.ndarray:
+    """The cells of a matrix of features by languages that some example has, ascending."""
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            for rows in chunks(batch.sort_by("label").to_struct_array()):
+                features, _ = gram_counts(rows.field("text"))
+                labels = np.repeat(np.asarray(rows.field("label")), features.lengths)
+                yield [pc.unique(features.values * languages + labels)]
+
+    found = map_batches(examples.select("text", "label"), cells, "cell long")
+    return np.sort(np.asarray(found.distinct().toArrow()["cell"]))
+
+
 def _averaged_pass(examples: DataFrame, idf: np.ndarray, start: Leader) -> Leader:
     """Let each partition go on from `start` over its own examples, and average what they reach."""
-    rules, state = start.training, (Sparse(start.z), Sparse(start.n))
+    rules = start.training
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        z, n = (part.dense() for part in state)
-        own = Leader(z.copy(), n.copy(), rules)
+        own = replace(start, z=start.z.copy(), n=start.n.copy())
         for batch in batches:
             for first in range(0, len(batch), rules.batch_size):
                 step = batch.slice(first, rules.batch_size)
                 own.learn(*tf_idf(step["text"], idf), np.asarray(step["label"]))
-        moved = np.flatnonzero((own.z != z) | (own.n != n))
-        yield [moved, (own.z - z).flat[moved], (own.n - n).flat[moved]]
-
-    changes = map_batches(examples, learn, "cell long, z float, n float").groupBy("cell")
-    cells, z, n = map(np.asarray, changes.sum("z", "n").toArrow())
-    mixed = Leader(start.z.copy(), start.n.copy(), rules)
-    mixed.z.flat[cells] += z / rules.shards
-    mixed.n.flat[cells] += n / rules.shards
+        moved = np.flatnonzero((own.z != start.z) | (own.n != start.n))
+        yield [moved, own.z[moved] - start.z[moved], own.n[moved] - start.n[moved]]
+
+    changes = map_batches(examples, learn, "entry long, z float, n float").groupBy("entry")
+    entries, z, n = map(np.asarray, changes.sum("z", "n").toArrow())
+    mixed = replace(start, z=start.z.copy(), n=start.n.copy())
+    mixed.z[entries] += z / rules.shards
+    mixed.n[entries] += n / rules.shards
     return mixed
 
 
@@ -248,24 +299,28 @@ def fit_language_model(docs: DataFrame, training: Training = Training()) -> Lang
     Rows without a `lang` or without a letter are ignored. Document frequencies are counted over all
     others, and the weights are fitted on the sample that `training` bounds. A repeated id gives one
     example. The model does not depend on partitioning, and from no examples it learns no language.
+    More than `MAX_LANGUAGES` values of `lang` are an error.
     """
     labelled = docs.select(
         F.xxhash64("doc_id").alias("draw"),
         text_of("text").alias("text"),
         F.col("lang").cast("string"),
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(labelled.groupBy("lang").count().collect())
-    languages = sorted(sizes)
-    idf, zeros = _inverse_frequencies(labelled), np.zeros((FEATURES, len(languages)), np.float32)
+    sizes = dict(labelled.groupBy("lang").count().head(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    languages, idf = sorted(sizes), _inverse_frequencies(labelled)
     if not languages:
-        return LanguageModel(languages, idf, Sparse(zeros.T))
+        return LanguageModel(languages, idf, Sparse((0, FEATURES), np.empty(0, int), np.empty(0)))
 
     examples = _sharded_examples(labelled, sizes, training).persist()
     try:
-        leader = Leader(zeros, zeros, training)
+        lessons = examples.where(~F.col("calibrates"))
+        cells = _supported_cells(lessons, len(languages))
+        leader = Leader.untrained(cells, (FEATURES, len(languages)), training)
         for _ in range(training.passes):
-            leader = _averaged_pass(examples.where(~F.col("calibrates")), idf, leader)
-        model = LanguageModel(languages, idf, Sparse(leader.weights().T))
+            leader = _averaged_pass(lessons, idf, leader)
+        model = LanguageModel(languages, idf, leader.by_language())
         return _calibrated(model, examples.where("calibrates"))
     finally:
         examples.unpersist()

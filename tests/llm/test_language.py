@@ -1,7 +1,10 @@
 """Language identification, on languages that are made up from syllables."""
 
+import pickle
 import random
 import re
+import string
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -9,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from peerprice.llm import language as language_module
 from peerprice.llm import queries
 from peerprice.llm.arrays import Ragged
 from peerprice.llm.language import (
@@ -34,6 +38,10 @@ def sentence(language, seed, length=12):
     return " ".join("".join(draw.choices(syllables, k=3)) for _ in range(length))
 
 
+def dense(matrix):
+    return np.stack([*matrix.rows()])
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     rows = [(n, sentence(lang, n), lang) for n, lang in enumerate([*SYLLABLES] * 40)]
@@ -57,10 +65,10 @@ def test_grams_are_counted_within_each_text():
 
 def test_one_step_follows_the_ftrl_formulas():
     rules = Training(rate=2.0, damping=1.0, l1=0.1, l2=0.25)
-    leader = Leader(np.zeros((3, 2)), np.zeros((3, 2)), rules)
+    leader = Leader.untrained(np.arange(6), (3, 2), rules)
     leader.learn(Ragged(np.array([0, 2]), np.array([0, 2])), np.array([1.0, 0.1]), np.array([0]))
     # The gradient of feature 0 is 0.5, so its weight is (0.5 - 0.1) / ((1 + 0.5) / 2 + 0.25).
-    assert leader.weights() == pytest.approx(np.array([[0.4, -0.4], [0, 0], [0, 0]]))
+    assert dense(leader.by_language()).T == pytest.approx(np.array([[0.4, -0.4], [0, 0], [0, 0]]))
 
 
 def test_training_equals_a_dense_loop_over_spelled_out_grams(spark):
@@ -73,9 +81,11 @@ def test_training_equals_a_dense_loop_over_spelled_out_grams(spark):
     inputs = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
     inputs /= np.linalg.norm(inputs, axis=1, keepdims=True)
     z, n, weights = np.zeros((3, inputs.shape[1], 3))
+    targets = np.tile(np.eye(3), (5, 1))
+    is_supported = counts.T @ targets > 0
     for _ in range(rules.passes):
         odds = np.exp(inputs @ weights)
-        gradient = inputs.T @ (odds / odds.sum(axis=1, keepdims=True) - np.tile(np.eye(3), (5, 1)))
+        gradient = inputs.T @ (odds / odds.sum(axis=1, keepdims=True) - targets) * is_supported
         z += gradient - (np.sqrt(n + gradient**2) - np.sqrt(n)) / rules.rate * weights
         n += gradient**2
         step = (rules.damping + np.sqrt(n)) / rules.rate + rules.l2
@@ -86,7 +96,8 @@ def test_training_equals_a_dense_loop_over_spelled_out_grams(spark):
 
 
 def test_a_tie_goes_to_the_first_language():
-    undecided = LanguageModel(["aa", "bb"], np.ones(FEATURES), Sparse(np.zeros((2, FEATURES))))
+    zeros = Sparse((2, FEATURES), np.empty(0, int), np.empty(0))
+    undecided = LanguageModel(["aa", "bb"], np.ones(FEATURES), zeros)
     languages, scores = undecided.predict(pa.array(["text"]))
     assert (languages.to_pylist(), scores.tolist()) == (["aa"], [0.5])
 
@@ -110,10 +121,41 @@ def test_an_unknown_script_gets_a_low_score(model):
 
 def test_the_model_does_not_depend_on_partitioning(docs, model):
     again = fit_language_model(docs.repartition(5), QUICK)
-    assert np.array_equal(again.weights.dense(), model.weights.dense())
+    assert np.array_equal(dense(again.weights), dense(model.weights))
     assert again.temperature == model.temperature
 
 
+def test_two_hundred_languages_are_learnt_and_told_apart_in_little_memory(spark, monkeypatch):
+    def text(number, seed):
+        own, draw = random.Random(number), random.Random(f"{number} {seed}")
+        syllables = ["".join(own.choices(string.ascii_lowercase, k=2)) for _ in range(20)]
+        return " ".join("".join(draw.choices(syllables, k=3)) for _ in range(30))
+
+    sizes, averaged_pass = [], language_module._averaged_pass
+
+    def measuring(examples, idf, start):
+        sizes.append(len(pickle.dumps(start)))
+        return averaged_pass(examples, idf, start)
+
+    monkeypatch.setattr(language_module, "_averaged_pass", measuring)
+    rows = [(n, text(n % 200, n), f"l{n % 200:03}") for n in range(2000)]
+    model = fit_language_model(table(spark, rows, FIELDS), QUICK)
+    unseen = pa.array([text(number, -1) for number in range(200)])
+    tracemalloc.start()
+    found, _ = model.predict(unseen)
+    sizes.append(tracemalloc.get_traced_memory()[1])
+    tracemalloc.stop()
+    assert found.to_pylist() == model.languages
+    one_dense_matrix = FEATURES * 200 * 4
+    assert max(sizes) < one_dense_matrix / 20
+
+
+def test_a_column_of_too_many_languages_is_refused(docs, monkeypatch):
+    monkeypatch.setattr(language_module, "MAX_LANGUAGES", 2)
+    with pytest.raises(ValueError, match="more than 2 values"):
+        fit_language_model(docs, QUICK)
+
+
 def test_odd_rows(spark, model):
     late_turn = "ka " + sentence("cc", 1, 50_000)
     rows = [(1, None), (2, ""), (None, "12 ?!"), (4, "kakita"), (4, "kakita"), (5, late_turn)]
