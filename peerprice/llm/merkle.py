@@ -5,14 +5,14 @@ with the `root`. Digests are lower-case hex text, and a parent is the digest of
 
 A tree is cut into tiles of a few levels. Their tops are the nodes of the next tier of tiles, and so
 on upward; then each tile is handed the path from its top to the root. So a task holds one tile and
-one path at a time, however large a source is, and nothing but counts reaches the driver.
+one path at a time, however large a source is, and only counts and the root reach the driver.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 
 from peerprice import files
 from peerprice.llm.frames import map_batches, stored, stored_outcome
-from peerprice.operators.relational import block_join
+from peerprice.operators.relational import block_join, one_row, stack
 from peerprice.operators.sequences import running_totals
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 MAX_TILE_NODES = 1024
 
 _TILE = ["tree", "tile"]
+_LEAF = ["source", "doc_id", "leaf"]
 _PATH = "array<struct<slot: int, children: array<string>>>"
 _PROOF = "array<struct<left: string, right: string>>"
 
@@ -106,6 +107,10 @@ class Layout:
         framed = [F.concat(F.octet_length(v).cast("string"), F.lit(":"), v) for v in values]
         return F.sha2(F.concat(*[F.coalesce(field, F.lit("-")) for field in framed]), 256)
 
+    def leaves(self, docs: DataFrame) -> DataFrame:
+        """The `source`, `doc_id` and `leaf` of each row."""
+        return docs.select(F.col(self.source).cast("string"), self.doc_id, self.leaf()).toDF(*_LEAF)
+
 
 def fold_proof(leaf: Column | str, proof: Column | str) -> Column:
     """The root that a leaf and its proof lead to, for a recipient who has no manifest."""
@@ -166,18 +171,16 @@ def _descend(tiers: Sequence[DataFrame], above: DataFrame, fanout: int) -> DataF
     return paths
 
 
-def _entries(docs: DataFrame, layout: Layout) -> DataFrame:
-    """Each row's `leaf`, the number of its source's `tree`, and its `position` among `size` leaves."""
-    source = F.col(layout.source).cast("string").alias("source")
-    leaves = docs.select(F.col(layout.doc_id).alias("doc_id"), source, layout.leaf().alias("leaf"))
-    order = ["source", "doc_id", "leaf", "copy"]
+def _entries(leaves: DataFrame, fanout: int) -> DataFrame:
+    """Each `leaf` with the number of its source's `tree`, and its `position` among `size` leaves."""
+    order = [*_LEAF, "copy"]
     leaves = stored(leaves.withColumn("copy", F.monotonically_increasing_id()), "leaves")
     sizes = leaves.groupBy("source").agg(F.count("*").alias("size"))
     trees = running_totals(sizes, ["source"], {"trees": F.lit(1), "end": F.col("size")})
     ranked = block_join(running_totals(leaves, order, {"rank": F.lit(1)}), trees, ["source"])
     position = F.col("rank") - (F.col("end") - F.col("size")) - 1
     placed = ranked.withColumns({"tree": F.col("trees") - 1, "position": position})
-    return _tiled(placed.select(*order[:-1], "tree", "position", "size"), layout.fanout)
+    return _tiled(placed.select(*_LEAF, "tree", "position", "size"), fanout)
 
 
 def _tile_paths(entries: DataFrame, fanout: int) -> DataFrame:
@@ -191,6 +194,12 @@ def _tile_paths(entries: DataFrame, fanout: int) -> DataFrame:
     return named.withColumnRenamed("position", "tile")
 
 
+def _recorded_root() -> Column:
+    """The root at which a tile's path ends. It does not depend on what the tile's entries say."""
+    top = F.try_element_at("path", F.lit(-1))["children"]
+    return F.coalesce(F.sha2(F.array_join(top, ""), 256), "subroot")
+
+
 @dataclass(frozen=True)
 class Manifest:
     """The `entries` of a dataset, one per row, and the `paths` from their tiles to the root."""
@@ -199,6 +208,13 @@ class Manifest:
     paths: DataFrame
     layout: Layout
 
+    def root(self) -> str | None:
+        """The one digest to publish, None without entries. Paths that disagree on it are an error."""
+        least, greatest = self.paths.agg(F.min(_recorded_root()), F.max(_recorded_root())).first()
+        if least != greatest:
+            raise ValueError("the paths of the manifest end at different roots")
+        return least
+
     def proofs(self) -> DataFrame:
         """Each entry's `doc_id`, `leaf`, `subroot`, `root` and `proof`.
 
@@ -207,11 +223,14 @@ class Manifest:
         unchallenged = self.entries.withColumn("found", F.lit(None).cast("string"))
         return self._folded(unchallenged).drop("folded_root")
 
-    def audit(self, docs: DataFrame) -> DataFrame:
+    def audit(self, docs: DataFrame, root: str | None = None) -> DataFrame:
         """The `proofs`, with the `folded_root` that each entry's row in `docs` leads to, and `verified`.
 
         An entry's row is one with the same leaf, or else the changed row with its id; of several, the
         one with the least leaf. Without any, `folded_root` is null and the entry is not verified.
+
+        A forged entry fails together with the others of its tile, whose proofs it spoils. Pass the
+        published `root` to also expose a manifest that was forged as a whole.
         """
         offered = docs.select(F.col(self.layout.doc_id), self.layout.leaf()).toDF("doc_id", "leaf")
         offered = stored(offered.dropDuplicates(["leaf"]), "offered")
@@ -221,7 +240,8 @@ class Manifest:
         paired = block_join(self.entries.join(intact, "leaf", "left"), changed, ["doc_id"], "left")
         found = F.when(F.col("is_intact"), F.col("leaf")).otherwise(F.col("changed"))
         folded = self._folded(paired.withColumn("found", found))
-        return folded.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
+        trusted = F.col("root") if root is None else F.lit(root)
+        return folded.withColumn("verified", F.col("folded_root").eqNullSafe(trusted))
 
     def unlisted(self, docs: DataFrame) -> DataFrame:
         """The rows of `docs`, with all their columns, that were added or changed since the manifest."""
@@ -229,9 +249,37 @@ class Manifest:
         wrapped = docs.select(F.struct("*").alias("row"), self.layout.leaf().alias("leaf"))
         return wrapped.join(leaves, "leaf", "left_anti").select("row.*")
 
+    def updated(self, docs: DataFrame, removed: DataFrame | None = None) -> Manifest:
+        """The manifest after the ids of `removed` have gone and `docs` have replaced the rows of their ids.
+
+        It equals that of the whole new dataset, but no other text is read. A null id is an id like any
+        other, a repeated row is a leaf each time, and empty tables change nothing.
+        """
+        leaves = stored(self.layout.leaves(docs), "new-leaves")
+        gone = leaves.select("doc_id")
+        if removed is not None:
+            gone = gone.union(removed.select(self.layout.doc_id))
+        kept = block_join(self.entries.select(*_LEAF), gone.distinct(), ["doc_id"], "left_anti")
+        return _over(kept.unionByName(leaves), self.layout)
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each `doc_id` whose rows differ, with its `change`: 'added', 'removed' or, if both, 'changed'.
+
+        Sources whose subroot is the same are skipped. One more copy of a row counts as added.
+        """
+        sides = [self._outside(earlier).withColumn("step", F.lit(1))]
+        sides += [earlier._outside(self).withColumn("step", F.lit(-1))]
+        net = stack(sides).groupBy("doc_id", "leaf").agg(F.sum("step").alias("net")).where("net != 0")
+        change = F.when(F.min("net") > 0, "added").when(F.max("net") < 0, "removed").otherwise("changed")
+        return net.groupBy("doc_id").agg(change.alias("change"))
+
     def write(self, folder: str) -> None:
-        """Store the manifest as two Parquet tables, which take the place of an earlier one together."""
-        tables = {"entries": self.entries, "paths": self.paths}
+        """Store the manifest as three Parquet tables, which take the place of an earlier one together."""
+        settings = asdict(self.layout) | {"fields": [*self.layout.fields]}
+        layout = one_row(self.entries.sparkSession).withColumns(
+            {name: F.lit(value) for name, value in settings.items()}
+        )
+        tables = {"entries": self.entries, "paths": self.paths, "layout": layout}
 
         def write_tables(target: str) -> None:
             for name, rows in tables.items():
@@ -239,14 +287,19 @@ class Manifest:
 
         files.swap_in(self.entries.sparkSession, folder, write_tables, subfolders=tuple(tables))
 
+    def _outside(self, other: Manifest) -> DataFrame:
+        """The leaves under the subroots that the other manifest lacks."""
+        tiles = self.paths.join(other.paths.where("tile = 0").select("subroot"), "subroot", "left_anti")
+        return self.entries.join(tiles.select(*_TILE), _TILE, "left_semi").select("doc_id", "leaf")
+
     def _folded(self, entries: DataFrame) -> DataFrame:
         """Rebuild each tile's parents and those above it, and fold each `found` leaf through them."""
         fanout = self.layout.fanout
 
         def prove(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             for batch in batches:
-                rows = zip(batch["nodes"], batch["subroot"].to_pylist(), batch["path"].to_pylist())
-                for tile, (nodes, subroot, steps) in zip(_tiles_of(batch, fanout), rows):
+                rows = zip(batch["nodes"], *(batch[name].to_pylist() for name in ("subroot", "root", "path")))
+                for tile, (nodes, subroot, root, steps) in zip(_tiles_of(batch, fanout), rows):
                     upper = [(Parent(step["children"]), step["slot"]) for step in steps]
                     paths = [path + upper for path in tile.paths()]
                     found = nodes.values.field("found").to_pylist()
@@ -254,7 +307,7 @@ class Manifest:
                         nodes.values.field("doc_id"),
                         nodes.values.field("digest"),
                         [subroot] * len(paths),
-                        [fold(tile.top, upper)] * len(paths),
+                        [root] * len(paths),
                         [[parent.siblings[slot] for parent, slot in path] for path in paths],
                         [leaf and fold(leaf, path) for leaf, path in zip(found, paths)],
                     ]
@@ -264,7 +317,15 @@ class Manifest:
             f"doc_id {dict(entries.dtypes)['doc_id']}, leaf string, subroot string, root string, "
             f"proof {_PROOF}, folded_root string"
         )
-        return map_batches(tiles.join(self.paths, _TILE), prove, fields)
+        rooted = self.paths.withColumn("root", _recorded_root())
+        return map_batches(tiles.join(rooted, _TILE), prove, fields)
+
+
+def _over(leaves: DataFrame, layout: Layout) -> Manifest:
+    spark = leaves.sparkSession
+    entries = stored_outcome(spark, "entries", lambda: _entries(leaves, layout.fanout))
+    paths = stored_outcome(spark, "paths", lambda: _tile_paths(entries, layout.fanout))
+    return Manifest(entries, paths, layout)
 
 
 def build_manifest(docs: DataFrame, layout: Layout = Layout()) -> Manifest:
@@ -277,13 +338,11 @@ def build_manifest(docs: DataFrame, layout: Layout = Layout()) -> Manifest:
     ordered by their leaves, and a repeated row is a leaf each time. A null field and an empty one
     differ. Other columns are ignored, and an empty table gives a manifest without entries.
     """
-    spark = docs.sparkSession
-    entries = stored_outcome(spark, "entries", lambda: _entries(docs, layout))
-    paths = stored_outcome(spark, "paths", lambda: _tile_paths(entries, layout.fanout))
-    return Manifest(entries, paths, layout)
+    return _over(layout.leaves(docs), layout)
 
 
-def read_manifest(spark: SparkSession, folder: str, layout: Layout = Layout()) -> Manifest:
-    """A manifest that was built with this layout and written to `folder`."""
-    entries, paths = (spark.read.parquet(f"{folder}/{name}") for name in ("entries", "paths"))
-    return Manifest(entries, paths, layout)
+def read_manifest(spark: SparkSession, folder: str) -> Manifest:
+    """The manifest that was written to `folder`, with the layout that it was built with."""
+    entries, paths, layout = (spark.read.parquet(f"{folder}/{name}") for name in ("entries", "paths", "layout"))
+    settings = layout.first().asDict()
+    return Manifest(entries, paths, Layout(**settings | {"fields": tuple(settings["fields"])}))

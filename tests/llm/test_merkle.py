@@ -1,5 +1,7 @@
 """The Merkle manifest, against a tree that is hashed in plain Python."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +56,45 @@ def test_a_stored_manifest_exposes_changed_missing_and_added_rows(spark, tmp_pat
     assert {row[:5] for row in tuples(stored.unlisted(docs))} == {changed, moved, added}
 
 
+@pytest.fixture(scope="module")
+def release(spark):
+    rows = documents({"a": 11, "b": 4, "c": 3}) + [(None, "b", "en", 1, "x")]
+    return rows, build_manifest(table(spark, rows, FIELDS), Layout(fanout=2))
+
+
+def test_a_forged_entry_or_manifest_does_not_cover_for_a_forged_row(spark, release):
+    rows, built = release
+    # The forged text is made up for the test.
+    forged = (*rows[0][:-1], "forged")
+    docs = table(spark, [forged, *rows[1:]], FIELDS)
+    patched = replace(built, entries=built.entries.replace(leaf_of(rows[0]), leaf_of(forged), "leaf"))
+    failed = patched.audit(docs).where("not verified").select("doc_id")
+    assert set(tuples(failed)) == {row[:1] for row in rows if row[1] == "a"}
+
+    published, rebuilt = built.root(), build_manifest(docs, built.layout)
+    assert published == manifest(rows, 2)[0][3]
+    assert tuples(built.audit(docs, published).where("not verified").select("doc_id")) == [forged[:1]]
+    assert rebuilt.audit(docs, published).where("verified").isEmpty()
+    with pytest.raises(ValueError, match="different roots"):
+        replace(built, paths=built.paths.unionByName(rebuilt.paths)).root()
+
+
+def test_an_update_equals_a_new_manifest_and_its_changes_are_listed(spark, tmp_path, release):
+    rows, built = release
+    built.write(str(tmp_path / "manifest"))
+    earlier = read_manifest(spark, str(tmp_path / "manifest"))
+    assert earlier.layout == built.layout
+
+    new = [(*rows[0][:-1], None), (rows[1][0], None, *rows[1][2:]), rows[2], rows[3], rows[3]]
+    new += [(999, "d", "en", 0, "")]
+    docs = with_clutter(table(spark, new, FIELDS), "leaf")
+    later = earlier.updated(docs, table(spark, [rows[4], rows[-1]], FIELDS))
+    assert_proofs(later, new + rows[5:-1], 2)
+    wanted = {rows[0][0]: "changed", rows[1][0]: "changed", rows[3][0]: "added", 999: "added"}
+    assert dict(tuples(later.changes_since(earlier))) == wanted | {rows[4][0]: "removed", None: "removed"}
+    assert later.changes_since(later).isEmpty()
+
+
 def test_odd_rows(spark):
     rows = [(None,) * 5, (None,) * 5, (1, "s", None, 0, ""), (1, "s", None, 0, None), (1, "s", "-", -1, "-")]
     rows += [(None, "s", "de", 1, "ä😀"), (2, "s", "en", 9, prose(200_000, 1))] + [(3, "s", "en", 1, "x")] * 7
@@ -67,4 +108,5 @@ def test_a_lone_row_is_its_own_root_and_an_empty_table_has_no_entries(spark):
     rows = documents({"a": 1})
     docs, leaf = table(spark, rows, FIELDS), leaf_of(rows[0])
     assert tuples(build_manifest(docs).audit(docs)) == [(-500, leaf, leaf, leaf, [], leaf, True)]
-    assert tuples(build_manifest(docs.limit(0)).audit(docs)) == []
+    empty = build_manifest(docs.limit(0))
+    assert tuples(empty.audit(docs)) == [] and empty.root() is None
