@@ -12,17 +12,16 @@ from peerprice.functions.dates import MINUTES_PER_DAY
 from peerprice.functions.numeric import divide
 from peerprice.keys import BLOCK, MARKET, PROFILE
 from peerprice.operators.components import connected_components
-from peerprice.operators.matching import band_join, pair_deltas, passes, profiles, salted_band_join
+from peerprice.operators.matching import (
+    pair_deltas,
+    passes,
+    profile_pairs,
+    profiles,
+    salted_band_join,
+)
 from peerprice.operators.offers import matchable_rows, split_focal, stored_sides
 from peerprice.operators.peers import size_and_median
-from peerprice.operators.relational import (
-    block_join,
-    first_per_group,
-    present,
-    salt_sides,
-    stack,
-    top_rows,
-)
+from peerprice.operators.relational import block_join, first_per_group, present, stack, top_rows
 from peerprice.workspace import materialize
 
 WIDENING_FACTORS = (1.0, 1.5, 2.0, 3.0, 4.0)
@@ -48,8 +47,7 @@ def nearest_peers(listings: DataFrame, rules: MatchRules = MatchRules(), k: int
     )
 
     def closest(rows: DataFrame, tolerances: Sequence[Tolerance]) -> DataFrame:
-        sides = salt_sides(rows, offers, BLOCK, "profile_id")
-        pairs = pair_deltas(band_join(*sides, tolerances, (*BLOCK, "salt")), rules.tolerances)
+        pairs = pair_deltas(profile_pairs(rows, offers, tolerances), rules.tolerances)
         measured = pairs.select(
             "profile_id", "due", "comp_listing_id", distance.alias("distance"), "comp_price"
         )
@@ -76,7 +74,7 @@ def _pools_by_factor(
     """The pool of each profile at each `factor`, from one match at the widest of them."""
     admitting = [F.when(passes(rules.widened(each).tolerances), float(each)) for each in factors]
     return (
-        band_join(buses, offers, rules.widened(max(factors)).tolerances)
+        profile_pairs(buses, offers, rules.widened(max(factors)).tolerances)
         .withColumn("factor", F.explode(F.array(*admitting)))
         .where(present("factor"))
         .groupBy(*PROFILE, "factor")
@@ -150,7 +148,7 @@ def competitive_sets(listings: DataFrame, rules: MatchRules = MatchRules()) -> D
         matchable_rows(listings, rules).select("listing_id", "is_focal", *PROFILE), "members"
     )
     nodes = profiles(members, "is_focal")
-    links = band_join(*split_focal(nodes), rules.tolerances)
+    links = profile_pairs(*split_focal(nodes), rules.tolerances)
     components = (
         connected_components(links, "profile_id", "comp_profile_id")
         .toDF("profile_id", "set_id")

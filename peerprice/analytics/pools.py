@@ -10,8 +10,8 @@ from peerprice.config import MatchRules, Settings
 from peerprice.functions.rules import FLAGGED, TOO_HIGH, pool_confidence
 from peerprice.keys import BLOCK, MARKET, POOL, PROFILE
 from peerprice.operators.flags import filter_flags, flag_against
-from peerprice.operators.matching import band_join, profiles
-from peerprice.operators.offers import focal_and_offers, stored_sides
+from peerprice.operators.matching import profile_pairs, profiles
+from peerprice.operators.offers import stored_sides
 from peerprice.operators.peers import pool_members
 from peerprice.operators.quantiles import exact_quantiles
 from peerprice.operators.relational import block_join, present
@@ -25,11 +25,11 @@ def _operator_count() -> Column:
 
 def listing_pools(listings: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Each focal listing's own pool beside the reported one, which every snapshot adds to."""
-    focal, offers = focal_and_offers(listings, settings.match)
+    focal, offers = stored_sides(listings, settings.match)
     own_key, shared_key = (*PROFILE, "departure_time"), (*BLOCK, "departure_time")
     buses = profiles(focal, "departure_time")
     own = (
-        band_join(buses, offers.where(present("price")), settings.match.tolerances)
+        profile_pairs(buses, offers.where(present("price")), settings.match.tolerances)
         .groupBy(*own_key, "snapshots")
         .agg(
             F.count("*").alias("own_pool"),
@@ -105,7 +105,7 @@ def budget_peer_audit(
     budget = levels.where(F.col("level") < budget_below).select(
         F.col("operator_name").alias("comp_operator"), "level"
     )
-    pairs = band_join(profiles(focal.where(present(*MARKET))), offers, settings.match.tolerances)
+    pairs = profile_pairs(profiles(focal.where(present(*MARKET))), offers, settings.match.tolerances)
     pools = block_join(pairs, budget, ["comp_operator"], "left").groupBy(*PROFILE).agg(
         F.count("*").alias("peers"),
         F.count("level").alias("budget_peers"),
@@ -133,9 +133,9 @@ def budget_peer_audit(
 
 def rival_scorecard(listings: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """For each competitor: how often it is a peer, and how often and how far it undercuts."""
-    focal, offers = (side.where(F.col("price") > 0) for side in focal_and_offers(listings, rules))
+    focal, offers = (side.where(F.col("price") > 0) for side in stored_sides(listings, rules))
     pairs = (
-        band_join(profiles(focal, "price"), offers, rules.tolerances)
+        profile_pairs(profiles(focal, "price"), offers, rules.tolerances)
         .select("profile_id", "snapshots", "route_number", "price", "comp_operator", "comp_price")
         .transform(materialize, "pairs")
     )

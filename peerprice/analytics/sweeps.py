@@ -12,8 +12,8 @@ from peerprice.config import FlagRules, MatchRules
 from peerprice.functions.numeric import INFINITY
 from peerprice.functions.rules import FLAGGED
 from peerprice.operators.flags import judge
-from peerprice.operators.matching import band_join, profiles
-from peerprice.operators.offers import focal_and_offers
+from peerprice.operators.matching import profile_pairs, profiles
+from peerprice.operators.offers import stored_sides
 from peerprice.operators.peers import price_deviation
 from peerprice.operators.relational import all_of, one_row
 from peerprice.operators.reports import flag_counts
@@ -49,8 +49,8 @@ def tolerance_sweep(
         "rating_window": rating_windows,
     }
     widest = replace(rules, **{name: max(values) for name, values in grid.items()})
-    focal, offers = focal_and_offers(listings, rules)
-    pairs = _for_each(band_join(profiles(focal), offers, widest.tolerances), grid)
+    focal, offers = stored_sides(listings, rules)
+    pairs = _for_each(profile_pairs(profiles(focal), offers, widest.tolerances), grid)
     admitted = pairs.where(
         all_of(F.col(t.delta) <= F.col(limit) for t, limit in zip(widest.tolerances, grid))
     )

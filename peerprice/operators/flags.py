@@ -11,7 +11,7 @@ from peerprice.config import FlagRules, Settings
 from peerprice.functions import rules as R
 from peerprice.functions.numeric import round_scaled
 from peerprice.operators.context import attach_context, focal_context, mark_top_rank
-from peerprice.operators.offers import focal_and_offers
+from peerprice.operators.offers import focal_and_offers, stored_apart
 from peerprice.operators.peers import pool_stats, summarize
 from peerprice.operators.relational import all_of, select_output
 from peerprice.schemas import FLAGS
@@ -63,7 +63,7 @@ def flag_against(
     by: Sequence[str] = (),
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The flags of `focal` rows, which are read three times, when compared with the given offers."""
+    """The flags of `focal` rows when compared with the given offers. Both are read several times."""
     summary = summarize(focal, pool_stats(focal, offers, settings.match, by), by)
     return flag_prices(summary, focal, settings.flag, by, carry)
 
@@ -75,8 +75,8 @@ def flag_listings(
     carry: Sequence[str] = (),
 ) -> DataFrame:
     """Go from normalised listings to flags, reading them once per side. Rows that differ in `by` never meet."""
-    focal, offers = focal_and_offers(listings, settings.match, by)
-    return flag_against(materialize(focal, "focal"), offers, settings, by, carry)
+    focal, offers = stored_apart(*focal_and_offers(listings, settings.match, by))
+    return flag_against(focal, offers, settings, by, carry)
 
 
 def filter_flags(

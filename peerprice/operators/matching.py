@@ -96,6 +96,17 @@ def band_join(
     return within_tolerance(block_join(rows, offers, (*keys, *cells)).drop(*cells), tolerances)
 
 
+def profile_pairs(
+    buses: DataFrame, offers: DataFrame, tolerances: Sequence[Tolerance], keys: Sequence[str] = BLOCK
+) -> DataFrame:
+    """A `band_join` of `profiles` with offers, in which a block of many different buses is salted.
+
+    Both sides are counted for that, so they should come from stored rows.
+    """
+    sides = salt_sides(buses, offers, keys, "profile_id")
+    return band_join(*sides, tolerances, (*keys, "salt")).drop("salt")
+
+
 def salted_band_join(
     rows: DataFrame, offers: DataFrame, tolerances: Sequence[Tolerance]
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from peerprice.config import MatchRules
 from peerprice.keys import DEPARTURE
 from peerprice.operators.relational import first_per_group, stack, where_parsed
+from peerprice.session import side_by_side
 from peerprice.workspace import materialize
 
 # What matching needs to know about an offer besides its departure.
@@ -80,6 +82,12 @@ def focal_and_offers(
     return focal, best_offers(competitors, rules, by, carry)
 
 
+def stored_apart(focal: DataFrame, offers: DataFrame) -> list[DataFrame]:
+    """Both sides, each with just its own columns, computed at the same time and only once."""
+    writes = partial(materialize, focal, "focal"), partial(materialize, offers, "offers")
+    return side_by_side(focal.sparkSession, *writes)
+
+
 def matchable_rows(
     listings: DataFrame, rules: MatchRules = MatchRules(), carry: Sequence[str] = ()
 ) -> DataFrame:

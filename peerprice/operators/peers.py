@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from peerprice.config import MatchRules
 from peerprice.functions.numeric import divide, exact_mean, round_scaled
 from peerprice.keys import BLOCK, MARKET, POOL
-from peerprice.operators.matching import band_join, profiles, project_side
+from peerprice.operators.matching import profile_pairs, profiles, project_side
 from peerprice.operators.relational import block_join, present
 from peerprice.schemas import SUMMARY
 
@@ -50,7 +50,7 @@ def pool_members(
 ) -> DataFrame:
     """The comparable pairs under their `POOL` key, each standing for `snapshots` equal pairs."""
     buses = profiles(focal.where(present(*MARKET)), "departure_time", *by)
-    pairs = band_join(buses, offers.where(present(*MARKET)), rules.tolerances, (*BLOCK, *by))
+    pairs = profile_pairs(buses, offers.where(present(*MARKET)), rules.tolerances, (*BLOCK, *by))
     return pairs.withColumnsRenamed(
         {"departure_time": "focal_departure_time", "product": "focal_product"}
     )

@@ -12,7 +12,7 @@ from peerprice.functions.numeric import finite, round_scaled
 from peerprice.functions.rules import CRITICAL, FLAGGED, NO_COMPARABLES, TOO_HIGH, TOO_LOW
 from peerprice.keys import DEPARTURE
 from peerprice.operators.flags import filter_flags, flag_against
-from peerprice.operators.matching import band_join, profiles
+from peerprice.operators.matching import profile_pairs, profiles
 from peerprice.operators.offers import stored_sides
 from peerprice.operators.quantiles import exact_quantiles
 from peerprice.operators.relational import first_per_group, present, stack, where_parsed
@@ -77,7 +77,7 @@ def headline_metrics(listings: DataFrame, settings: Settings = Settings()) -> Da
     )
     parts = [
         listings.agg(F.count_if("is_focal").alias("focal_rows"), F.count("*").alias("rows")),
-        band_join(profiles(focal), offers, settings.match.tolerances)
+        profile_pairs(profiles(focal), offers, settings.match.tolerances)
         .agg(F.sum("snapshots").alias("pairs")),
         exact_quantiles(per_deviation, [], "pct", {"median": 0.5}, weight="flag_rows"),
         per_deviation,

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerprice.config import FlagRules, MatchRules, Settings
-from peerprice.keys import DEPARTURE, MARKET
+from peerprice.keys import DEPARTURE, MARKET, PROFILE
 from peerprice.operators import briefs, context, matching, offers, peers, reports
 from peerprice.operators.flags import flag_against
 from peerprice.plans import daily, stages
@@ -62,7 +62,8 @@ def match_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peer_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peer price benchmark of each focal departure and product."""
-    return peers.pool_stats(*offers.focal_and_offers(listings(spark, data_dir)), MatchRules())
+    rules, needed = MatchRules(), ("listing_id", *PROFILE, "departure_time", "price")
+    return peers.pool_stats(*offers.stored_sides(listings(spark, data_dir), rules, needed), rules)
 
 
 def focal_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from peerprice.analytics import market
 from peerprice.analytics.neighbours import competitive_sets
 from peerprice.analytics.timelines import asof_peer_prices, price_periods
 from peerprice.diagnostics import funnel
-from peerprice.operators import relational
+from peerprice.operators import matching, relational
 from peerprice.operators.flags import flag_listings
 from peerprice.operators.matching import match_comparables
 from peerprice.operators.normalize import normalize_listings
@@ -18,6 +18,19 @@ from tests.support import assert_same_rows, by_id, expected, frame, listing, wri
 
 SEARCHES = 60_000
 SEARCHES_PER_PRICE = 1_000
+QUERIES_ON_PROFILE_PAIRS = (
+    "peer_stats",
+    "flag_breakdown",
+    "headline_metrics",
+    "listing_pools",
+    "thin_pool_audit",
+    "budget_peer_audit",
+    "rival_scorecard",
+    "tolerance_sweep",
+    "nearest_peers",
+    "widen_until_confident",
+    "competitive_sets",
+)
 
 
 @pytest.fixture(scope="module")
@@ -86,7 +99,9 @@ def test_a_search_that_is_repeated_throughout_alerts_only_on_its_one_cheap_row(l
 
 
 @pytest.mark.parametrize(
-    ("name", "module"), [("all_operator_benchmark", market), ("gap_distribution", funnel)]
+    ("name", "module"),
+    [("all_operator_benchmark", market), ("gap_distribution", funnel)]
+    + [(name, matching) for name in QUERIES_ON_PROFILE_PAIRS],
 )
 def test_a_block_of_many_different_buses_is_salted(spark, tmp_path, monkeypatch, name, module):
     shares = []
@@ -100,8 +115,8 @@ def test_a_block_of_many_different_buses_is_salted(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(module, "salt_sides", watched)
     rows = [
         listing(n, f"Rival {n}" if n % 2 else "Focal", 300 + n, journey_duration_min=str(450 + n / 16))
-        | {"departure_time": f"{12 + n // 60}:{n % 60:02}", "route_number": 1 + (n > 590)}
-        for n in range(600)
+        | {"departure_time": f"{12 + n // 60}:{n % 60:02}", "route_number": 1 + (n > 690)}
+        for n in range(700)
     ]
     data_dir = write_tables(tmp_path, listings=rows)
     assert_same_rows(QUERIES[name](spark, data_dir), expected(name, data_dir))
