@@ -13,9 +13,9 @@ from peerprice.functions.dates import epoch_seconds
 from peerprice.functions.rules import FLAGGED, TOO_HIGH, TOO_LOW, is_clear_gap
 from peerprice.keys import BLOCK, DEPARTURE, MARKET, POOL, PROFILE, SEARCH
 from peerprice.operators.flags import filter_flags
-from peerprice.operators.matching import band_join, profiles
+from peerprice.operators.matching import profile_pairs, profiles
 from peerprice.operators.normalize import has_plausible_load
-from peerprice.operators.offers import require_reviews, split_focal
+from peerprice.operators.offers import require_reviews, split_focal, stored_apart
 from peerprice.operators.peers import size_and_median
 from peerprice.operators.relational import block_join, first_per_group, present, where_parsed
 from peerprice.operators.sequences import time_slice, with_neighbour
@@ -219,7 +219,8 @@ def asof_peer_prices(
 
     A competitor snapshot holds until the next one, or for `max_age`. That period is filed in time
     slots about as long as itself, and a focal moment looks into its slot of every size. So it meets
-    a bounded number of snapshots of each bus, however often the route is searched.
+    a bounded number of snapshots of each bus, however often the route is searched. A slot with many
+    different buses is shared among tasks.
     """
     focal, competitors = split_focal(listings.where(present(*SEARCH)))
     time, longest = F.col("extracted_at"), max(max_age.total_seconds(), 1.0)
@@ -230,14 +231,15 @@ def asof_peer_prices(
         .transform(with_neighbour, DEPARTURE, "extracted_at", "replaced_at", time, later=True)
         .withColumn("expires_at", time + max_age)
         .where(present("price"))
-        .transform(_file_periods, longest)
+        .select(*PROFILE, "extracted_at", "replaced_at", "expires_at", "price")
     )
-    moments = _file_moments(profiles(focal, "extracted_at"), longest)
+    moments, periods = stored_apart(profiles(focal, "extracted_at"), periods)
+    filed = _file_moments(moments, longest), _file_periods(periods, longest)
 
     is_fresh = time.between(F.col("comp_extracted_at"), F.col("comp_expires_at"))
     is_latest = F.col("comp_replaced_at").isNull() | (time < F.col("comp_replaced_at"))
     pools = (
-        band_join(moments, periods, rules.tolerances, (*BLOCK, "fineness", "slot"), axes=1)
+        profile_pairs(*filed, rules.tolerances, (*BLOCK, "fineness", "slot"), axes=1)
         .where(is_fresh & is_latest)
         .groupBy(*PROFILE, "extracted_at")
         .agg(*size_and_median())

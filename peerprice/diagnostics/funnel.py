@@ -7,6 +7,7 @@ side is reduced to counts per distinct value, and a pair of values stands for th
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,15 @@ from pyspark.sql import functions as F
 from peerprice.config import MatchRules, Tolerance
 from peerprice.functions.parsing import minute_of_day
 from peerprice.keys import BLOCK, MARKET, PROFILE
-from peerprice.operators.matching import band_join, gap, pair_deltas, passes, profiles, project_side
+from peerprice.operators.matching import (
+    band_join,
+    gap,
+    pair_deltas,
+    passes,
+    profile_pairs,
+    profiles,
+    project_side,
+)
 from peerprice.operators.offers import matchable_rows, split_focal, stored_sides
 from peerprice.operators.quantiles import exact_quantiles
 from peerprice.operators.relational import block_join, one_row, present, salt_sides, stack
@@ -54,10 +63,12 @@ def match_funnel(
         competitors.select(*by, F.col("snapshots").alias("offers")),
     ]
     weight = F.col("snapshots") * F.col("comp_snapshots")
-    # The last two steps have the same grid, so one join counts both.
-    for depths in ((0,), (1,), (2, 3)):
+    # The last two steps have the same grid, so one join counts both. Only that one needs a salt: a
+    # cell has room for few whole minutes, but for any number of durations and ratings.
+    salted_join = partial(profile_pairs, identity=F.struct(*[t.column for t in tolerances]))
+    for depths, join in (((0,), band_join), ((1,), band_join), ((2, 3), salted_join)):
         joined, tested = tolerances[: depths[0]], tolerances[: depths[-1]]
-        pairs = band_join(_coarsen(focal, tested), _coarsen(competitors, tested), joined)
+        pairs = join(_coarsen(focal, tested), _coarsen(competitors, tested), joined)
         counts = [F.when(passes(tested[:depth]), weight).alias(STEPS[depth]) for depth in depths]
         parts.append(pair_deltas(pairs, tested).select(*by, *counts))
     return (
@@ -210,17 +221,19 @@ def route_gap_quartiles(listings: DataFrame, rules: MatchRules = MatchRules()) -
 def _without_benchmark(focal: DataFrame, priced: DataFrame, rules: MatchRules) -> DataFrame:
     """The focal rows of departures and products for which no snapshot matches a priced offer."""
     pool = (*BLOCK, "departure_time")
-    matches = band_join(profiles(focal, "departure_time"), priced, rules.tolerances)
+    matches = profile_pairs(profiles(focal, "departure_time"), priced, rules.tolerances)
     return block_join(focal, matches.select(*pool).distinct(), pool, "left_anti")
 
 
 def _tests_passed(buses: DataFrame, offers: DataFrame, rules: MatchRules) -> DataFrame:
     """For each profile, how many of the tolerances in a row some offer `passed`, if any."""
-    reached = []
-    for depth in range(1, len(rules.tolerances) + 1):
-        applied = rules.tolerances[:depth]
-        pairs = band_join(buses, _coarsen(offers, applied), applied)
-        reached.append(pairs.select("profile_id", F.lit(depth).alias("passed")))
+    tests = rules.tolerances
+    timely = band_join(buses, _coarsen(offers, tests[:1]), tests[:1])
+    near = pair_deltas(profile_pairs(buses, _coarsen(offers, tests), tests[:2]), tests)
+    reached = [
+        timely.select("profile_id", F.lit(1).alias("passed")),
+        near.select("profile_id", F.when(passes(tests), 3).otherwise(2).alias("passed")),
+    ]
     return stack(reached).groupBy("profile_id").agg(F.max("passed").alias("passed"))
 
 

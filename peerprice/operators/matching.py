@@ -97,14 +97,20 @@ def band_join(
 
 
 def profile_pairs(
-    buses: DataFrame, offers: DataFrame, tolerances: Sequence[Tolerance], keys: Sequence[str] = BLOCK
+    buses: DataFrame,
+    offers: DataFrame,
+    tolerances: Sequence[Tolerance],
+    keys: Sequence[str] = BLOCK,
+    axes: int = 2,
+    identity: Column | str = "profile_id",
 ) -> DataFrame:
     """A `band_join` of `profiles` with offers, in which a block of many different buses is salted.
 
-    Both sides are counted for that, so they should come from stored rows.
+    `identity` tells the buses of a block apart. Both sides are counted first, so they should come
+    from stored rows.
     """
-    sides = salt_sides(buses, offers, keys, "profile_id")
-    return band_join(*sides, tolerances, (*keys, "salt")).drop("salt")
+    sides = salt_sides(buses, offers, keys, identity)
+    return band_join(*sides, tolerances, (*keys, "salt"), axes).drop("salt")
 
 
 def salted_band_join(

@@ -81,7 +81,7 @@ def salt_sides(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    row_id: str,
+    row_id: Column | str,
     pairs_per_salt: int = PAIRS_PER_SALT,
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides of a join a `salt` column that spreads keys with many pairs over many tasks.

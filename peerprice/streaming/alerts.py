@@ -10,7 +10,7 @@ from peerprice.analytics.timelines import price_jumps, price_sightings
 from peerprice.config import Settings
 from peerprice.functions.rules import is_clear_gap
 from peerprice.keys import DEPARTURE, PROFILE, SEARCH
-from peerprice.operators.matching import band_join
+from peerprice.operators.matching import profile_pairs
 from peerprice.operators.offers import split_focal
 from peerprice.operators.relational import (
     block_join,
@@ -91,13 +91,14 @@ def new_undercuts(rows: DataFrame, settings: Settings = Settings()) -> DataFrame
     """The pairs of a focal row and a clearly cheaper peer in its search, of which a row `is_new`.
 
     Repeated focal rows are compared once, and only the pairs that raise an alert are expanded again.
+    Both joins share a search with many pairs among tasks.
     """
     alike = (*PROFILE, "extracted_at", "price", "is_new")
     focal, rivals = split_focal(rows)
-    buses = focal.select(*alike).distinct()
+    buses, keys = focal.select(*alike).distinct(), (*SEARCH, "product")
     saving = F.col("price") - F.col("comp_price")
     undercuts = (
-        band_join(buses, rivals, settings.match.tolerances, (*SEARCH, "product"))
+        profile_pairs(buses, rivals, settings.match.tolerances, keys, identity=F.struct(*alike))
         .where(F.col("is_new") | F.col("comp_is_new"))
         .where(is_clear_gap(saving, F.col("comp_price"), settings.flag))
     )

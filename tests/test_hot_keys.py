@@ -30,6 +30,11 @@ QUERIES_ON_PROFILE_PAIRS = (
     "nearest_peers",
     "widen_until_confident",
     "competitive_sets",
+    "diagnose_match_funnel",
+    "route_match_funnel",
+    "no_comparables_reasons",
+    "asof_peer_prices",
+    "stream_undercut_alerts",
 )
 
 
@@ -98,12 +103,8 @@ def test_a_search_that_is_repeated_throughout_alerts_only_on_its_one_cheap_row(l
     assert tally(new_undercuts(repeated), "comp_listing_id") == [(1, SEARCHES)]
 
 
-@pytest.mark.parametrize(
-    ("name", "module"),
-    [("all_operator_benchmark", market), ("gap_distribution", funnel)]
-    + [(name, matching) for name in QUERIES_ON_PROFILE_PAIRS],
-)
-def test_a_block_of_many_different_buses_is_salted(spark, tmp_path, monkeypatch, name, module):
+def watch_salts(monkeypatch, module):
+    """Make a module aim at 2,000 pairs a salt. The list returned fills with the pairs of each salt."""
     shares = []
 
     def watched(left, right, keys, row_id):
@@ -113,11 +114,35 @@ def test_a_block_of_many_different_buses_is_salted(spark, tmp_path, monkeypatch,
         return sides
 
     monkeypatch.setattr(module, "salt_sides", watched)
-    rows = [
+    return shares
+
+
+def different_buses():
+    return [
         listing(n, f"Rival {n}" if n % 2 else "Focal", 300 + n, journey_duration_min=str(450 + n / 16))
         | {"departure_time": f"{12 + n // 60}:{n % 60:02}", "route_number": 1 + (n > 690)}
         for n in range(700)
     ]
-    data_dir = write_tables(tmp_path, listings=rows)
+
+
+@pytest.mark.parametrize(
+    ("name", "module"),
+    [("all_operator_benchmark", market), ("gap_distribution", funnel)]
+    + [(name, matching) for name in QUERIES_ON_PROFILE_PAIRS],
+)
+def test_a_block_of_many_different_buses_is_salted(spark, tmp_path, monkeypatch, name, module):
+    shares = watch_salts(monkeypatch, module)
+    data_dir = write_tables(tmp_path, listings=different_buses())
     assert_same_rows(QUERIES[name](spark, data_dir), expected(name, data_dir))
     assert sum(shares) > 100_000 and max(shares) < 10_000
+
+
+def test_a_salted_block_of_buses_without_peers_names_the_test_that_each_failed(spark, tmp_path, monkeypatch):
+    shares = watch_salts(monkeypatch, matching)
+    flaws = {0: {"departure_time": "3:00"}, 2: {"journey_duration_min": "900"}, 4: {"total_ratings": "2"}}
+    rows = [row | flaws.get(row["listing_id"] % 6, {}) for row in different_buses()]
+    data_dir = write_tables(tmp_path, listings=rows)
+    reasons = materialize(QUERIES["no_comparables_reasons"](spark, data_dir), "reasons")
+    assert_same_rows(reasons, expected("no_comparables_reasons", data_dir))
+    assert dict(tally(reasons, "reason")) == {"time": 117, "duration": 117, "rating": 116}
+    assert sum(shares) > 200_000 and max(shares) < 10_000
