@@ -133,12 +133,17 @@ def stored_outcome(spark: SparkSession, label: str, steps: Callable[[], DataFram
         return outcome(spark, label, steps)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether a stored table of a few numbers per row has few enough rows to be broadcast."""
+    return rows.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a stored table of a few numbers per row for broadcast if it has few enough rows.
 
     A larger one is joined by a shuffle, with the same result.
     """
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(rows) else rows
 
 
 def unit_draw(hashed: Column) -> Column:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from peerprice.llm.arrays import products
 from peerprice.llm.bucket_keys import is_enough
 from peerprice.llm.frames import broadcast_if_small, map_batches, stored, stored_outcome
+from peerprice.llm.lookups import listed_rows
 from peerprice.llm.sketches import Sketches, overlap_bounds
 from peerprice.operators.components import connected_components
 from peerprice.operators.relational import stack
@@ -46,8 +47,7 @@ BucketKey = Callable[[DataFrame, Fraction], DataFrame]
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The texts of the documents that a stored table names, each once, as `first_id`."""
-    ids = broadcast_if_small(wanted.select("first_id"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("text")
+    return listed_rows(docs, wanted.select(F.col("first_id").alias("doc_id")), "doc_id").select("text")
 
 
 def _classes(links: DataFrame) -> DataFrame:

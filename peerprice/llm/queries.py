@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from peerprice.llm import alignment, bit_sliced, bpe, toxicity
 from peerprice.llm.extraction import extract_main_text
-from peerprice.llm.frames import broadcast_if_small, stored, text_of
+from peerprice.llm.frames import stored, text_of
 from peerprice.llm.jaccard_join import jaccard_components
 from peerprice.llm.language import LanguageModel, fit_language_model, identify_language
 from peerprice.llm.licenses import build_license_index, license_labels, scan_licenses
+from peerprice.llm.lookups import with_listed
 from peerprice.llm.merkle import build_manifest
 from peerprice.llm.minhash import as_hex, likeness, near_duplicates, with_signatures
 from peerprice.llm.packing import pack
@@ -136,8 +137,9 @@ def fingerprint_report(docs: DataFrame, versions: DataFrame) -> DataFrame:
     `component_id` comes from the band join with verified Jaccard similarity over all of `docs`.
     """
     copies = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id"))
-    signed = with_signatures(versions, {"own": "text", "edited": "edited_text", "next": "next_text"})
-    report = signed.select(
+    texts = {"own": "text", "edited": "edited_text", "next": "next_text"}
+    classed = with_listed(versions.select("doc_id", *texts.values()), copies, "doc_id")
+    return with_signatures(classed, texts).select(
         "doc_id",
         F.length(text_of("text")).cast("long").alias("n_chars"),
         F.sha2("edited_text", 256).alias("edited_sha256"),
@@ -145,9 +147,8 @@ def fingerprint_report(docs: DataFrame, versions: DataFrame) -> DataFrame:
         as_hex("edited").alias("edited_fingerprint"),
         likeness("own", "edited").alias("near_edited"),
         likeness("own", "next").alias("near_next"),
+        F.coalesce("component_id", "doc_id").alias("component_id"),
     )
-    classed = report.join(broadcast_if_small(copies), "doc_id", "left")
-    return classed.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def trigram_components(spark: SparkSession, data_dir: str) -> DataFrame:
