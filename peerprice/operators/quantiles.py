@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerprice.operators.relational import block_join
+from peerprice.operators.relational import block_join, split_by_size
 
 # Values are bucketed on a logarithmic scale. A bucket spans about one part in this many.
 _RESOLUTION = 4096
@@ -33,6 +33,44 @@ def _value_at(target: Column) -> Column:
     return F.when(low == high, low).otherwise(low * (1 - beyond) + high * beyond)
 
 
+def _weight_before(order: str, *partition: str) -> Column:
+    earlier = (
+        Window.partitionBy(*partition)
+        .orderBy(order)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return F.coalesce(F.sum("_weight").over(earlier), F.lit(0))
+
+
+def _placed(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Add the weight that lies `_before` a row in its group, and the group's `_total`."""
+    total = F.sum("_weight").over(Window.partitionBy(*keys))
+    return rows.withColumns({"_before": _weight_before(order, *keys), "_total": total})
+
+
+def _placed_by_bucket(values: DataFrame, keys: Sequence[str], targets: Iterable[Column]) -> DataFrame:
+    """The distinct values of the buckets that hold a target, `_placed` among all values of their group."""
+    counts = (
+        values.groupBy(*keys, "_value")
+        .agg(F.sum("_weight").alias("_weight"))
+        .withColumn(
+            "_bucket", F.rint(F.signum("_value") * F.log1p(F.abs("_value")) * _RESOLUTION) + 0.0
+        )
+    )
+    indexes = F.array(*[end(target) for target in targets for end in (F.floor, F.ceil)])
+    buckets = (
+        counts.groupBy(*keys, "_bucket")
+        .agg(F.sum("_weight").alias("_weight"))
+        .transform(_placed, keys, "_bucket")
+        .where(F.exists(indexes, _holds))
+        .drop("_weight")
+    )
+    return (
+        block_join(counts, buckets, (*keys, "_bucket"))
+        .withColumn("_before", F.col("_before") + _weight_before("_value", *keys, "_bucket"))
+    )
+
+
 def exact_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
@@ -40,6 +78,7 @@ def exact_quantiles(
     fractions: Mapping[str, float],
     weight: str | None = None,
     interpolate: bool = True,
+    mostly_small: bool = False,
 ) -> DataFrame:
     """One row per group that has a non-null `value`, with a column for each named fraction.
 
@@ -48,41 +87,26 @@ def exact_quantiles(
 
     The built-in `percentile` holds all distinct values of a group in one task's memory. Here they
     are counted per narrow bucket, and only the few buckets that hold a quantile are ever sorted.
+    Buckets save nothing in a small group. So if groups are `mostly_small`, their rows are counted
+    first, and the small ones are sorted whole after one shuffle. The result is the same.
     """
-    number = F.col(value).cast("double")
-    counts = (
-        rows.where(number.isNotNull())
-        .groupBy(*keys, number.alias("_value"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("_weight"))
-        .withColumn(
-            "_bucket", F.rint(F.signum("_value") * F.log1p(F.abs("_value")) * _RESOLUTION) + 0.0
-        )
-    )
-
-    def weight_before(order: str, *partition: str) -> Column:
-        earlier = (
-            Window.partitionBy(*partition)
-            .orderBy(order)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        return F.coalesce(F.sum("_weight").over(earlier), F.lit(0))
-
+    number, times = F.col(value).cast("double") + 0.0, F.col(weight) if weight else F.lit(1)
     targets = {
         name: _target(F.col("_total"), fraction, interpolate)
         for name, fraction in fractions.items()
     }
-    indexes = F.array(*[end(target) for target in targets.values() for end in (F.floor, F.ceil)])
-    total = F.sum("_weight").over(Window.partitionBy(*keys))
-    buckets = (
-        counts.groupBy(*keys, "_bucket")
-        .agg(F.sum("_weight").alias("_weight"))
-        .withColumns({"_before": weight_before("_bucket", *keys), "_total": total})
-        .where(F.exists(indexes, _holds))
-        .drop("_weight")
-    )
-    return (
-        block_join(counts, buckets, (*keys, "_bucket"))
-        .withColumn("_before", F.col("_before") + weight_before("_value", *keys, "_bucket"))
-        .groupBy(*keys)
-        .agg(*[_value_at(target).alias(name) for name, target in targets.items()])
-    )
+
+    def values(part: DataFrame) -> DataFrame:
+        return part.where(number.isNotNull()).select(*keys, number.alias("_value"), times.alias("_weight"))
+
+    def quantiles(placed: DataFrame) -> DataFrame:
+        return placed.groupBy(*keys).agg(*[_value_at(target).alias(name) for name, target in targets.items()])
+
+    def by_bucket(part: DataFrame) -> DataFrame:
+        return quantiles(_placed_by_bucket(values(part), keys, targets.values()))
+
+    if not mostly_small:
+        return by_bucket(rows)
+    small, large = split_by_size(rows, keys)
+    sorted_whole = quantiles(_placed(values(small), keys, "_value"))
+    return sorted_whole if large is None else sorted_whole.unionByName(by_bucket(large))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from peerprice.workspace import materialize
 
 PAIRS_PER_SALT = 2_000_000
+# A group of up to this many rows is a small part of one task's work.
+SMALL_GROUP_ROWS = 50_000
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
@@ -107,6 +109,16 @@ def salt_sides(
     )
 
 
+def split_by_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of small groups, and those of the others, if there are any. The keys are read once more."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    large = materialize(sizes.where(F.col("_rows") > SMALL_GROUP_ROWS), "large-groups")
+    if large.isEmpty():
+        return rows, None
+    listed = F.broadcast(large)
+    return block_join(rows, listed, keys, "left_anti"), block_join(rows, listed, keys, "left_semi")
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Column, *aggregates: Column, last: bool = False
 ) -> DataFrame:

@@ -20,7 +20,8 @@ from peerprice.operators.matching import match_comparables
 from peerprice.operators.normalize import normalize_listings
 from peerprice.operators.offers import split_focal
 from peerprice.operators.peers import peer_stats, summarize
-from peerprice.operators.relational import block_join, stack
+from peerprice.operators.relational import stack
+from peerprice.operators.screening import screened_join
 from peerprice.plans.stages import flag_totals
 from peerprice.schemas import BIGINT, BOOLEAN, DATE, LISTING_CHANGES, schema
 from peerprice.sources.listings import listing_table, read_changes, read_listings
@@ -134,7 +135,7 @@ def refresh_flags(
     raw, changes = read_listings(spark, listings_path), read_changes(spark, changes_path)
     replaced = _former_places(spark, listings_path).read_or_empty().where("existed")
     markets = materialize(touched_markets(stack([raw, replaced]), changes), "markets")
-    current = apply_changes(block_join(raw, markets, MARKET, "left_semi"), changes)
+    current = apply_changes(screened_join(raw, markets, MARKET, "left_semi"), changes)
     listings = materialize(normalize_listings(current, settings.focal), "touched")
     focal, _ = split_focal(listings)
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -40,6 +42,33 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str
     return unset
 
 
+class _TemporaryDefaults:
+    """Defaults that hold within a block. Where blocks run side by side, the last one takes them back."""
+
+    def __init__(self, defaults: Mapping[str, str]) -> None:
+        self._defaults, self._blocks = defaults, 0
+        self._lock, self._undo = Lock(), ExitStack()
+
+    @contextmanager
+    def __call__(self, spark: SparkSession) -> Iterator[None]:
+        with self._lock:
+            for key in apply_defaults(spark, self._defaults):
+                self._undo.callback(spark.conf.unset, key)
+            self._blocks += 1
+        try:
+            yield
+        finally:
+            with self._lock:
+                self._blocks -= 1
+                if not self._blocks:
+                    self._undo.close()
+
+
+# A task of a partitioned write keeps a file open per partition. Spark would otherwise sort the task's
+# rows first, and spill them. It still sorts what is left once a task has met this many partitions.
+unsorted_writes = _TemporaryDefaults({"spark.sql.maxConcurrentOutputFileWriters": "32"})
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """The results of jobs that run at once, so that the last tasks of one do not leave the cluster idle."""
     targets = [inheritable_thread_target(spark)(job) for job in jobs]

@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from peerprice import files
-from peerprice.operators.relational import block_join
+from peerprice.operators.screening import screened_join
+from peerprice.session import unsorted_writes
 from peerprice.workspace import materialize
 
 BY_DATE = ("departure_date",)
 BY_BATCH = ("batch",)
 # The mark of a table that is kept current in parts, and so is not the output of one run.
 INCREMENTAL = "INCREMENTAL"
+# A merge compacts the partitions that it rewrites if their files hold fewer rows than this on average.
+COMPACT_BELOW_ROWS = 10_000
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -62,19 +65,24 @@ class Table:
         """Store rows in partitions of their `batch`, which a replay replaces, and return them as stored."""
         if self.partition_by[-1:] != BY_BATCH:
             raise ValueError(f"{self.path} is not partitioned by batch")
-        return self._replace(rows.withColumn("batch", F.lit(number)))
+        return self._replace(self._writer(rows.withColumn("batch", F.lit(number))).parquet)
 
     def merge(self, rows: DataFrame, touched: DataFrame, where: Column | None = None) -> DataFrame:
         """Put `rows` in the place of the stored rows that have the keys of `touched` and meet `where`.
 
         `touched` must be cheap to read, and name the partitions of the old rows as well as of the new
         ones. A partition without rows vanishes. Returns what is now stored under the touched keys.
+
+        The rows that stay are written by the task that reads them. They are shuffled along with the
+        new ones only when their files have become small.
         """
         partitions = self._partitions_of(touched)
-        if self.keys != self.partition_by:
-            kept = block_join(self._read_partitions(partitions), touched, self.keys, "left_anti", where)
-            rows = kept.unionByName(rows.select(*self.schema.names))
-        return block_join(self._replace(rows, partitions), touched, self.keys, "left_semi")
+        if self.keys == self.partition_by:
+            write = self._writer(rows).parquet
+        else:
+            stored = self._read_partitions(partitions)
+            write = partial(self._write_merged, rows.select(*self.schema.names), stored, touched, where)
+        return screened_join(self._replace(write, partitions), touched, self.keys, "left_semi")
 
     def upsert(self, rows: DataFrame) -> None:
         """`merge` rows whose keys always stay in the same partition."""
@@ -115,27 +123,49 @@ class Table:
         """The rows of one batch of a table that is partitioned by batch alone."""
         return self._read_partitions([f"batch={number}"])
 
+    def read_near(self, wanted: DataFrame) -> DataFrame:
+        """All rows of the partitions that `wanted` names."""
+        return self._read_partitions(self._partitions_of(wanted))
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The stored rows under the distinct keys of `wanted`, from the partitions that it names.
 
         They come with those of its columns that the table lacks.
         """
-        stored = self._read_partitions(self._partitions_of(wanted))
-        return block_join(stored, wanted.drop(*{*self.schema.names} - {*self.keys}), self.keys)
+        listed = wanted.drop(*{*self.schema.names} - {*self.keys})
+        return screened_join(self.read_near(wanted), listed, self.keys)
 
     @cached_property
     def _overwrite_partitions(self) -> files.PartitionOverwrite:
         return files.PartitionOverwrite(self.spark, self.path)
 
-    def _replace(self, rows: DataFrame, exactly: Collection[str] | None = None) -> DataFrame:
+    def _replace(self, write: Callable[[str], None], exactly: Collection[str] | None = None) -> DataFrame:
         self.mark(INCREMENTAL)
-        return self._scan(self._overwrite_partitions(self._writer(rows).parquet, exactly))
+        return self._scan(self._overwrite_partitions(write, exactly))
+
+    def _write_merged(
+        self, rows: DataFrame, stored: DataFrame, touched: DataFrame, where: Column | None, folder: str
+    ) -> None:
+        if not (parts := len(stored.inputFiles())):
+            self._writer(rows).parquet(folder)
+            return
+        kept = screened_join(stored, touched, self.keys, "left_anti", where)
+        if stored.count() < parts * COMPACT_BELOW_ROWS:
+            self._writer(kept.unionByName(rows)).parquet(folder)
+            return
+        merged = kept.unionByName(self._gathered(rows))
+        with unsorted_writes(merged.sparkSession):
+            files.marking(merged).partitionBy(*self.partition_by).parquet(folder)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return files.marking(self._gathered(rows)).partitionBy(*self.partition_by)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The table's columns, with the rows of a partition in few tasks, and so in few files."""
         rows = rows.select(*dict.fromkeys([*self.schema.names, *self.partition_by]))
         if varying := [name for name in self.partition_by if name not in BY_BATCH]:
             rows = rows.hint("rebalance", *varying)
-        return files.marking(rows).partitionBy(*self.partition_by)
+        return rows
 
     def _partitions_of(self, rows: DataFrame) -> list[str]:
         name = self.partition_by[0]
