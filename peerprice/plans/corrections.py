@@ -21,7 +21,7 @@ from peerprice.operators.normalize import normalize_listings
 from peerprice.operators.offers import split_focal
 from peerprice.operators.peers import peer_stats, summarize
 from peerprice.operators.relational import stack
-from peerprice.operators.screening import screened_join
+from peerprice.operators.screening import screen, screened_join
 from peerprice.plans.stages import flag_totals
 from peerprice.schemas import BIGINT, BOOLEAN, DATE, LISTING_CHANGES, schema
 from peerprice.sources.listings import listing_table, read_changes, read_listings
@@ -78,7 +78,7 @@ class ListingStore:
         is_near = _within_range(new, "listing_id")
 
         def concerning(rows: DataFrame, changed: DataFrame) -> DataFrame:
-            return rows.where(is_near).join(changed, "listing_id", "left_semi")
+            return screened_join(rows.where(is_near), changed, ["listing_id"], "left_semi")
 
         earlier = concerning(log, new).select("listing_id", "change_id", "changed_at")
         rivals = stack([new.withColumn("is_new", F.lit(True)), earlier])
@@ -99,8 +99,9 @@ class ListingStore:
     def outcomes(self) -> DataFrame:
         """What became of each changed listing, beside its stored row, which is null if it is gone."""
         loaded = self.former.read_or_empty().where("is_first and existed").distinct()
-        outcomes = change_outcomes(loaded, self.changes.read_or_empty())
-        return outcomes.join(self.listings.read(), "listing_id", "left")
+        log = self.changes.read_or_empty()
+        likely, _ = screen(self.listings.read(), log, ["listing_id"])
+        return change_outcomes(loaded, log).join(likely, "listing_id", "left")
 
 
 def load_store(spark: SparkSession, listings_path: str, store_root: str) -> None:
