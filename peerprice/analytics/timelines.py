@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,13 @@ from peerprice.operators.matching import profile_pairs, profiles
 from peerprice.operators.normalize import has_plausible_load
 from peerprice.operators.offers import require_reviews, split_focal, stored_apart
 from peerprice.operators.peers import size_and_median
-from peerprice.operators.relational import block_join, first_per_group, present, where_parsed
+from peerprice.operators.relational import (
+    block_join,
+    first_per_group,
+    present,
+    split_by_size,
+    where_parsed,
+)
 from peerprice.operators.sequences import time_slice, with_neighbour
 
 SNAPSHOT = (*DEPARTURE, "extracted_at")
@@ -95,6 +101,17 @@ def one_per_moment(rows: DataFrame) -> DataFrame:
     return first_per_group(rows, SNAPSHOT, F.col("listing_id"))
 
 
+def along_timelines(rows: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply `steps`, whose joins, groups and windows all have the departure among their keys.
+
+    One shuffle by departure serves them all. Only in markets with very many rows does each step
+    shuffle by its own keys, so that no task gets the whole timeline of a much-searched bus.
+    """
+    ordinary, crowded = split_by_size(rows, MARKET)
+    result = steps(ordinary.repartition(*DEPARTURE))
+    return result if crowded is None else result.unionByName(steps(crowded))
+
+
 def mispriced_sales(focal: DataFrame, history: DataFrame) -> DataFrame:
     """The seats that each focal departure sold, and what selling them while flagged cost or gained.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from peerprice.analytics.timelines import price_jumps, price_sightings
+from peerprice.analytics.timelines import along_timelines, price_jumps, price_sightings
 from peerprice.config import Settings
 from peerprice.functions.rules import is_clear_gap
 from peerprice.keys import DEPARTURE, PROFILE, SEARCH
@@ -19,6 +19,7 @@ from peerprice.operators.relational import (
     salt_sides,
     where_parsed,
 )
+from peerprice.operators.screening import screen
 from peerprice.schemas import BIGINT, DATE, DOUBLE, STRING, TIMESTAMP, schema
 from peerprice.sources.tables import BY_BATCH, BY_DATE, Table
 from peerprice.streaming.benchmark import listing_stream
@@ -66,18 +67,23 @@ def stream_price_jumps(
     alerts = price_jumps_table(spark, output)
     is_affected = F.col("extracted_at") >= F.col("since")
 
-    def take_in(batch: DataFrame, number: int) -> None:
-        arrived = seen.add_batch(batch, number)
-        touched = materialize(
-            arrived.groupBy(*DEPARTURE).agg(F.min("extracted_at").alias("since")), "departures"
-        )
-        history = seen.lookup(touched)
+    def judged(history: DataFrame) -> DataFrame:
         # All unaffected sightings of a departure form one group, of which only the latest is needed.
         grouped = history.withColumn("moment", F.when(is_affected, F.col("extracted_at")))
         # Among equal times the lowest id wins, which is the greatest once its bits are inverted.
         latest_first_seen = F.struct("extracted_at", F.bitwise_not("listing_id"))
         moments = first_per_group(grouped, (*DEPARTURE, "moment"), latest_first_seen, last=True)
-        alerts.merge(price_jumps(moments, settings.flag), touched, is_affected)
+        return price_jumps(moments, settings.flag)
+
+    def take_in(batch: DataFrame, number: int) -> None:
+        arrived = seen.add_batch(batch, number)
+        touched = materialize(
+            arrived.groupBy(*DEPARTURE).agg(F.min("extracted_at").alias("since")), "departures"
+        )
+        likely, _ = screen(seen.read_near(touched), touched, DEPARTURE)
+        # A sighting has no null key, and only a plain join can use the shuffle by departure.
+        jumps = along_timelines(likely, lambda rows: judged(rows.join(touched, list(DEPARTURE))))
+        alerts.merge(jumps, touched, is_affected)
 
     return feed.maintain(alerts, sightings, take_in, [seen])
 
