@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peerprice.diagnostics.quality import with_problems
 from peerprice.files import marking, replace_folder
 from peerprice.schemas import EXPORT_LISTINGS, WORKBOOK_LISTINGS
-from peerprice.session import side_by_side
+from peerprice.session import side_by_side, unsorted_writes
 from peerprice.sources import exports, workbooks
 from peerprice.sources.inbox import read_inbox, with_sender_names
 from peerprice.sources.listings import read_listings
@@ -73,12 +73,13 @@ def validate_listings(
     """Sort raw listings into `verdict=clean` and `verdict=quarantine` in `output/validated`; return both.
 
     Rows stay as they are, and a quarantined one also lists its `problems`. It is one pass and one
-    write, so every row lands in exactly one of the two.
+    write, so every row lands in exactly one of the two. Nothing is shuffled or sorted.
     """
     verdict = F.when(F.col("problems").isNull(), "clean").otherwise("quarantine")
     checked = with_problems(read_listings(spark, listings_path)).withColumn("verdict", verdict)
     folder = f"{output}/validated"
-    replace_folder(spark, folder, marking(checked).partitionBy("verdict").parquet)
+    with unsorted_writes(spark):
+        replace_folder(spark, folder, marking(checked).partitionBy("verdict").parquet)
     stored = spark.read.schema(checked.schema).parquet(folder)
     clean, quarantined = (
         stored.where(F.col("verdict") == name).drop("verdict") for name in ("clean", "quarantine")
