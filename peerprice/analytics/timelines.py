@@ -15,7 +15,7 @@ from peerprice.keys import BLOCK, DEPARTURE, MARKET, POOL, PROFILE, SEARCH
 from peerprice.operators.flags import filter_flags
 from peerprice.operators.matching import profile_pairs, profiles
 from peerprice.operators.normalize import has_plausible_load
-from peerprice.operators.offers import require_reviews, split_focal, stored_apart
+from peerprice.operators.offers import require_reviews, split_focal
 from peerprice.operators.peers import size_and_median
 from peerprice.operators.relational import (
     block_join,
@@ -24,7 +24,9 @@ from peerprice.operators.relational import (
     split_by_size,
     where_parsed,
 )
+from peerprice.operators.screening import screen
 from peerprice.operators.sequences import time_slice, with_neighbour
+from peerprice.workspace import materialize
 
 SNAPSHOT = (*DEPARTURE, "extracted_at")
 
@@ -237,20 +239,27 @@ def asof_peer_prices(
     A competitor snapshot holds until the next one, or for `max_age`. That period is filed in time
     slots about as long as itself, and a focal moment looks into its slot of every size. So it meets
     a bounded number of snapshots of each bus, however often the route is searched. A slot with many
-    different buses is shared among tasks.
+    different buses is shared among tasks. Markets and blocks without a focal row are screened out
+    before they are shuffled.
     """
     focal, competitors = split_focal(listings.where(present(*SEARCH)))
     time, longest = F.col("extracted_at"), max(max_age.total_seconds(), 1.0)
+    moments = materialize(profiles(focal, "extracted_at"), "focal")
+    competitors, _ = screen(competitors, moments, MARKET)
+
+    def until_replaced(rows: DataFrame) -> DataFrame:
+        return with_neighbour(one_per_moment(rows), DEPARTURE, "extracted_at", "replaced_at", time, later=True)
+
     periods = (
         require_reviews(competitors, rules.min_reviews)
         .select(*SNAPSHOT, "listing_id", "product", "dep_min", "duration", "rating", "price")
-        .transform(one_per_moment)
-        .transform(with_neighbour, DEPARTURE, "extracted_at", "replaced_at", time, later=True)
-        .withColumn("expires_at", time + max_age)
+        .transform(along_timelines, until_replaced)
         .where(present("price"))
-        .select(*PROFILE, "extracted_at", "replaced_at", "expires_at", "price")
+        .select(*PROFILE, "extracted_at", "replaced_at", "price")
     )
-    moments, periods = stored_apart(profiles(focal, "extracted_at"), periods)
+    # A snapshot of any product ends the period before it, so blocks can be screened only now.
+    periods, _ = screen(periods, moments, BLOCK)
+    periods = materialize(periods, "offers").withColumn("expires_at", time + max_age)
     filed = _file_moments(moments, longest), _file_periods(periods, longest)
 
     is_fresh = time.between(F.col("comp_extracted_at"), F.col("comp_expires_at"))
