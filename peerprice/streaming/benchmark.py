@@ -94,7 +94,19 @@ def stream_route_prices(
 def _condensed(listings: DataFrame) -> DataFrame:
     """Each focal row once, however often it comes, and each competitor departure's best snapshot."""
     told_apart = listings.withColumn("focal_id", F.when(F.col("is_focal"), F.col("listing_id")))
-    return first_per_group(told_apart, (*DEPARTURE, "focal_id"), rank_order()).drop("focal_id")
+    # Grouping sorts the rows, which is quickest if the first key alone tells the groups apart.
+    hashed = told_apart.withColumn("_hash", F.hash(*DEPARTURE, "focal_id"))
+    return first_per_group(hashed, ("_hash", *DEPARTURE, "focal_id"), rank_order()).drop("_hash", "focal_id")
+
+
+def _matchable(raw: DataFrame, settings: Settings) -> DataFrame:
+    """The normalised rows that take part in matching. A competitor's holds only what an offer needs."""
+    is_focal = F.col("is_focal")
+    is_matchable = is_focal | (F.col("reviews") >= settings.match.min_reviews)
+    listings = normalize_listings(raw, settings.focal)
+    of_focal = [name for name in listings.columns if name not in ("is_focal", *DEPARTURE, *OFFER_FIELDS)]
+    narrowed = listings.withColumns({name: F.when(is_focal, F.col(name)) for name in of_focal})
+    return where_parsed(narrowed, is_matchable)
 
 
 def stream_flags(
@@ -105,14 +117,12 @@ def stream_flags(
     The focal rows and each competitor departure's best offer so far are stored by date. The markets
     that a batch touches are judged again from all of their stored rows, and their flags are replaced.
     """
-    is_matchable = F.col("is_focal") | (F.col("reviews") >= settings.match.min_reviews)
-    listings = where_parsed(listing_stream(spark, feed, settings), is_matchable)
-    listings = listings.withColumn("bus_type", F.when(F.col("is_focal"), F.col("bus_type")))
-    seen = Table(spark, f"{output}/listings_seen", listings.schema, MARKET, BY_DATE)
+    raw = feed.read(spark, LISTINGS)
+    seen = Table(spark, f"{output}/listings_seen", _matchable(raw, settings).schema, MARKET, BY_DATE)
     flags = stage_table(spark, output, "flags")
 
     def take_in(batch: DataFrame, _: int) -> None:
-        arrived = materialize(_condensed(batch), "arrived")
+        arrived = _matchable(batch, settings)
         markets = materialize(arrived.select(*MARKET).distinct(), "markets")
         known = materialize(_condensed(seen.lookup(markets).unionByName(arrived)), "known")
         side_by_side(
@@ -121,4 +131,4 @@ def stream_flags(
             lambda: flags.merge(flag_against(*split_focal(known), settings), markets),
         )
 
-    return feed.maintain(flags, listings, take_in, [seen])
+    return feed.maintain(flags, raw, take_in, [seen])
